@@ -1,0 +1,59 @@
+"""A durable sequence of small JSON records, on any file system that Spark can write to."""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Journal:
+    """Numbered records in one folder. Each appears whole or not at all, and none is ever changed.
+
+    A journal has one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._folder = self._path(folder)
+        self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __len__(self) -> int:
+        """Records are numbered without gaps, so a search finds the last without a listing."""
+        present, absent = 0, 1
+        while self._files.exists(self._file(absent)):
+            present, absent = absent, absent * 2
+        while absent - present > 1:
+            middle = (present + absent) // 2
+            if self._files.exists(self._file(middle)):
+                present = middle
+            else:
+                absent = middle
+        return present
+
+    def latest(self) -> dict | None:
+        """The last record, or None if there is none yet."""
+        count = len(self)
+        if count == 0:
+            return None
+        stream = self._files.open(self._file(count))
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def append(self, record: dict) -> None:
+        """Writes the record under a draft name, then gives it the next number by renaming it."""
+        draft = self._path(self._folder, f"draft-{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(json.dumps(record, indent=1).encode())
+        finally:
+            stream.close()
+        target = self._file(len(self) + 1)
+        if not self._files.rename(draft, target):
+            raise OSError(f"Could not create {target.toString()}; is another run writing here?")
+
+    def _file(self, number: int):
+        return self._path(self._folder, f"{number:010}.json")
