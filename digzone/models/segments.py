@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from digzone.operators.lineage import materialize_counting
+from digzone.operators.lineage import materialize
 from digzone.plans.refresh.columns import pooled_totals
 from digzone.plans.refresh.tallies import LAYERS, tally
 from digzone.settings import EXTRACT, Settings
@@ -42,11 +42,11 @@ def segment_projects(
     """
     catalog = Catalog(spark, source, settings)
     totals = pooled_totals(tally(catalog, LAYERS), LAYERS).source.where("project_id IS NOT NULL")
-    projects, count = materialize_counting(
+    projects = materialize(
         totals.selectExpr("project_id", *(f"{formula} AS {name}" for name, formula in FIGURES.items()))
     )
     projects = projects.withColumn("scores", _standard_scores(projects))
-    if count:
+    if not projects.isEmpty():
         vectors = projects.withColumn("features", array_to_vector("scores"))
         model = KMeans(k=segments, seed=SEED, tol=0.01).fit(vectors.orderBy("project_id"))
         projects, centres = model.transform(vectors), [centre.tolist() for centre in model.clusterCenters()]

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from digzone.operators.keyed import lookup
-from digzone.operators.lineage import materialize, materialize_counting
+from digzone.operators.lineage import materialize
 
 EDGES_PER_TASK = 2_000_000
 
@@ -36,16 +36,16 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """
     if "graph" not in edges.columns:
         edges = edges.withColumn("graph", F.lit(0))
-    edges, count = materialize_counting(edges.select("graph", "a", "b"))
+    edges = materialize(edges.select("graph", "a", "b"))
     cores = edges.sparkSession.sparkContext.defaultParallelism
-    tasks, passes = max(math.ceil(count / edges_per_task), cores), []
+    tasks, passes = max(math.ceil(edges.count() / edges_per_task), cores), []
     while tasks:
         labels = materialize(_label_locally(edges, tasks, seed=len(passes)))
         passes.append(labels.groupBy("graph", "node").agg(F.min("label").alias("component")))
         if tasks == 1:
             break
-        edges, count = materialize_counting(_disagreements(labels))
-        tasks = math.ceil(count / edges_per_task)
+        edges = materialize(_disagreements(labels))
+        tasks = math.ceil(edges.count() / edges_per_task)
 
     result = passes.pop()
     for earlier in reversed(passes):

@@ -17,7 +17,7 @@ from digzone.functions.planar import Box, Point, as_columns, double
 from digzone.operators.components import connected_components
 from digzone.operators.grid import CELL, ROUNDING_SLACK, Grid
 from digzone.operators.keyed import lookup, union_all
-from digzone.operators.lineage import materialize, materialize_counting
+from digzone.operators.lineage import materialize
 from digzone.operators.spatial_join import join_cells
 
 # Two boxes are compared point by point once one of them has at most this many points.
@@ -116,13 +116,14 @@ def _cell_links(core: DataFrame, cells: DataFrame, grid: Grid, radius: float) ->
     links = []
     while True:
         possible = pairs.where(f"{gap} <= {double(radius)}").selectExpr("*", verdict)
-        pairs, to_split = materialize_counting(possible, F.col("verdict") == "split")
+        pairs = materialize(possible)
+        undecided = pairs.where("verdict = 'split'")
         links.append(pairs.where("verdict = 'linked'").select("a", "b"))
         links.append(_compare(pairs.where("verdict = 'compare'"), _in_cells(core, grid), radius))
-        if not to_split:
+        if undecided.isEmpty():
             return union_all(links).distinct()
         links = [materialize(union_all(links).distinct())]
-        undecided = pairs.where("verdict = 'split'").join(links[0], ["a", "b"], "left_anti")
+        undecided = undecided.join(links[0], ["a", "b"], "left_anti")
         finer = Grid(grid.size / SPLIT)
         parts = _boxes(core, finer).selectExpr("struct(*) AS item", f"{_cell(grid, Point.named('first.'))} AS cell")
         pairs, grid = _expand(undecided, parts), finer

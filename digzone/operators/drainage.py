@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from digzone.operators.keyed import lookup, union_all
-from digzone.operators.lineage import materialize, materialize_counting
+from digzone.operators.lineage import materialize
 from digzone.operators.routes import follow_chains
 from digzone.operators.sequences import max_before
 from digzone.operators.spatial_join import join_cells
@@ -127,10 +127,10 @@ def _side_links(links: DataFrame, intervals: DataFrame) -> DataFrame:
 
 def _follow_side_links(seeds: DataFrame, side_links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The intervals of the seeds, and of all nodes that reach them through side links."""
-    frontier, count = materialize_counting(seeds)
+    frontier = materialize(seeds)
     reached = [frontier]
     buckets = f"explode(sequence(start div {BUCKET_STEPS}, end div {BUCKET_STEPS})) AS bucket"
-    while count:
+    while not frontier.isEmpty():
         entering = (
             join_cells(frontier.selectExpr("*", buckets), side_links, ["tree", "bucket"])
             .where("joins_at BETWEEN start AND end")
@@ -139,6 +139,6 @@ def _follow_side_links(seeds: DataFrame, side_links: DataFrame, keys: Sequence[s
             .distinct()
         )
         new = entering.join(union_all(reached), [*keys, "node"], "left_anti")
-        frontier, count = materialize_counting(new)
+        frontier = materialize(new)
         reached.append(frontier)
     return union_all(reached)

@@ -30,13 +30,16 @@ def segments(layer: DataFrame) -> DataFrame:
     """One row per segment of every shape that is not void.
 
     Beside the layer's attributes it has ``srid``, ``on_ring`` (the shape is a polygon),
-    ``path_no``, ``vertex_no`` and the ends ``x1``, ``y1``, ``x2``, ``y2``.
+    ``path_no``, ``vertex_no`` and the ends ``x1``, ``y1``, ``x2``, ``y2``. Every path is connected,
+    since each vertex of a point shape is numbered as a path of its own.
     """
+    is_point = "shape.kind = 'point'"
+    paths = f"if({is_point}, array({shapes.VERTICES}), shape.paths)"
     # No coordinate is null here; coalesce tells Spark so, and spares a check at every later use.
     ends = Segment(*(f"coalesce({name}, 0D)" for name in ("tail.x", "tail.y", "head.x", "head.y")))
     return (
         layer.where(~shapes.is_void())
-        .selectExpr("*", "posexplode(shape.paths) AS (path_no, path)")
+        .selectExpr("*", f"posexplode({paths}) AS (path_no, path)")
         .selectExpr("*", "posexplode(path) AS (vertex_no, tail)")
         .selectExpr("*", f"{shapes.SEGMENT_END} AS head")
         .where("head IS NOT NULL")
@@ -44,8 +47,8 @@ def segments(layer: DataFrame) -> DataFrame:
             *attributes(layer),
             "shape.srid",
             "shape.kind <=> 'polygon' AS on_ring",
-            "path_no",
-            "vertex_no",
+            f"if({is_point}, vertex_no, path_no) AS path_no",
+            f"if({is_point}, 0, vertex_no) AS vertex_no",
             *planar.as_columns(ends),
         )
     )

@@ -9,6 +9,7 @@ handled on its own, in Arrow batches, because no built-in can trace a ring.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from digzone.functions import shapes
+from digzone.operators.grid import attributes
 
 # The tolerance is spent in these shares on the spacing of scan lines and on dropping vertices.
 SCAN_SHARE, THINNING_SHARE = 0.7, 0.28
@@ -34,18 +36,26 @@ def offset_shapes(layer: DataFrame, distance: float, tolerance: float) -> DataFr
     if not 0 < tolerance < distance:
         raise ValueError("The tolerance must lie between 0 and the distance")
 
-    @F.arrow_udf(layer.schema["shape"].dataType["paths"].dataType, F.ArrowUDFType.SCALAR)
-    def outline(edges: pa.Array, filled: pa.Array) -> pa.Array:
-        rings = [
-            _outline(np.reshape(own.values.to_numpy(), (-1, 4)), fill.as_py(), distance, tolerance)
-            for own, fill in zip(edges, filled)
-        ]
-        return pa.array(rings, pa.list_(pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()}))))
-
-    edges = F.flatten(F.expr(shapes.each_segment(f"array({', '.join(shapes.SEGMENT)})")))
-    paths = outline(edges, F.col("shape.kind") == "polygon")
-    drawn = layer.where(~shapes.is_void())
-    return drawn.withColumn("shape", shapes.make_shape("polygon", F.col("shape.srid"), paths))
+    vertex = pa.struct({"x": pa.float64(), "y": pa.float64()})
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            outlines = [
+                _outline(edges.values.to_numpy().reshape(-1, 4), filled.as_py(), distance, tolerance)
+                for edges, filled in zip(batch["edges"], batch["filled"])
+            ]
+            paths = pa.array(outlines, pa.list_(pa.list_(vertex)))
+            yield batch.drop_columns(["edges", "filled"]).append_column("paths", paths)
+
+    kept = [*attributes(layer), "shape.srid"]
+    edges = shapes.each_segment(f"array({', '.join(shapes.SEGMENT)})")
+    return (
+        layer.where(~shapes.is_void())
+        .selectExpr(*kept, f"flatten({edges}) AS edges", "shape.kind = 'polygon' AS filled")
+        .mapInArrow(draw, layer.select(*kept, "shape.paths").schema)
+        .withColumn("shape", shapes.make_shape("polygon", F.col("srid"), F.col("paths")))
+        .select(layer.columns)
+    )
 
 
 def _outline(edges: np.ndarray, filled: bool, distance: float, tolerance: float) -> list[list[tuple]]:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from digzone.functions import planar, shapes
-from digzone.functions.planar import Segment, as_columns
+from digzone.functions.planar import Point, Segment, as_columns
 from digzone.operators.grid import CELL, Grid, attributes
 from digzone.operators.keyed import lookup
 from digzone.operators.lineage import materialize
@@ -62,6 +62,11 @@ def _covered_area(pieces: DataFrame, keys: Sequence[str], depth: int, grid: Grid
     spans = f"inline(array({', '.join(_spans(grid))})) AS (first, last, flips)"
     events = (
         join_cells(pieces, _walls(pieces, grid), [*keys, *CELL])
+        .selectExpr(
+            "*",
+            f"{_lead(WALL.start, OTHER.start, 'l.y1 >= r.y1')} AS lead_below",
+            f"{_lead(WALL.end, OTHER.end, 'l.y2 <= r.y2')} AS lead_above",
+        )
         .selectExpr("r.*", "l.member AS flipped", spans)
         .where("first IS NOT NULL AND greatest(first, low) < least(last, high)")
         .selectExpr(
@@ -107,6 +112,13 @@ def _walls(pieces: DataFrame, grid: Grid) -> DataFrame:
     ).where(f"low < high AND (x1 != x2 OR {grid.index('x1')} = cell_x)")
 
 
+def _lead(wall_end: Point, other_end: Point, at_other_end: str) -> str:
+    """How far the other edge is right of the wall, taken at a vertex so that the sign is exact."""
+    from_wall = f"try_divide(-{planar.side(WALL, other_end)}, {WALL.dy})"
+    from_other = f"try_divide({planar.side(OTHER, wall_end)}, {OTHER.dy})"
+    return f"if({at_other_end}, {from_wall}, {from_other})"
+
+
 def _spans(grid: Grid) -> list[str]:
     """The ranges of height over which a piece flips the point just left of a wall.
 
@@ -119,21 +131,14 @@ def _spans(grid: Grid) -> list[str]:
     def span(condition: str, first: str, last: str, flips: int = 1) -> str:
         return f"struct(CASE WHEN {condition} THEN {first} END AS a, {last} AS b, {flips} AS c)"
 
-    def lead(wall_end: planar.Point, other_end: planar.Point, at_other_end: str) -> str:
-        """How far the other edge is right of the wall, at a vertex so that the sign is exact."""
-        from_wall = f"try_divide(-{planar.side(WALL, other_end)}, {WALL.dy})"
-        return f"if({at_other_end}, {from_wall}, try_divide({planar.side(OTHER, wall_end)}, {OTHER.dy}))"
-
     bottom, top = "greatest(l.y1, r.y1)", "least(l.y2, r.y2)"
-    below = lead(WALL.start, OTHER.start, "l.y1 >= r.y1")
-    above = lead(WALL.end, OTHER.end, "l.y2 <= r.y2")
-    crossing = f"{bottom} + ({top} - {bottom}) * try_divide({below}, {below} - {above})"
-    coincides_first = f"{below} = 0 AND {above} = 0 AND {other_order} < {wall_order}"
+    crossing = f"{bottom} + ({top} - {bottom}) * try_divide(lead_below, lead_below - lead_above)"
+    coincides_first = f"lead_below = 0 AND lead_above = 0 AND {other_order} < {wall_order}"
     return [
         span(
-            f"{bottom} < {top} AND ({below} < 0 OR {above} < 0 OR {coincides_first})",
-            f"if({below} <= 0, {bottom}, {crossing})",
-            f"if({above} <= 0, {top}, {crossing})",
+            f"{bottom} < {top} AND (lead_below < 0 OR lead_above < 0 OR {coincides_first})",
+            f"if(lead_below <= 0, {bottom}, {crossing})",
+            f"if(lead_above <= 0, {top}, {crossing})",
         ),
         span("l.past_spine", "low", "high"),
         span(f"l.x1 < {cell.min_x} AND l.y1 < {cell.max_y}", "low", "l.y1"),

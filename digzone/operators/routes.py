@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from digzone.operators.keyed import lookup
-from digzone.operators.lineage import materialize, materialize_counting
+from digzone.operators.lineage import materialize
 
 # Each pass ends with a write, so several jumps share one.
 JUMPS_PER_PASS = 3
@@ -34,15 +34,12 @@ def follow_chains(steps: DataFrame, summed: Sequence[str] = (), least: Sequence[
         *(f"coalesce({name} + onward_{name}, {name}) AS {name}" for name in summed),
         *(f"least({name}, onward_{name}) AS {name}" for name in least),
     ]
-    is_open = F.col("next").isNotNull()
-    rows, still_open = materialize_counting(steps.withColumn("last", F.col("node")), is_open)
-    open_before = None
-    while still_open and still_open != open_before:
+    rows, open_before = materialize(steps.withColumn("last", F.col("node"))), 0
+    while (still_open := rows.where("next IS NOT NULL").count()) not in (0, open_before):
         onward = rows.selectExpr("node AS next", *(f"{name} AS onward_{name}" for name in carried))
         for _ in range(JUMPS_PER_PASS):
             rows = lookup(rows, onward, ["next"]).selectExpr(*advanced)
-        open_before = still_open
-        rows, still_open = materialize_counting(rows, is_open)
+        rows, open_before = materialize(rows), still_open
     return rows
 
 
@@ -63,13 +60,14 @@ def shortest_routes(links: DataFrame, targets: DataFrame) -> DataFrame:
             allowMissingColumns=True,
         )
     )
-    improvements = True
-    while improvements:
+    settled = False
+    while not settled:
         ahead = materialize(_ways_on(rows))
         rows = rows.withColumn("improved", F.lit(False))
         for _ in range(JUMPS_PER_PASS):
             rows = _jump(rows, ahead)
-        rows, improvements = materialize_counting(rows, F.col("improved"))
+        rows = materialize(rows)
+        settled = rows.where("improved").isEmpty()
     reached = ahead.where("onward_cost IS NOT NULL")
     return reached.selectExpr("next AS node", "onward_cost AS cost", "onward_arrival.*")
 

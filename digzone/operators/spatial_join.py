@@ -130,10 +130,9 @@ def pair_distances(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataF
 
 
 def _distances(pairs: DataFrame, keys: list[str], grid: Grid | None, in_reach: str) -> DataFrame:
-    ends = [f"{side}.{name} AS {side}_{name}" for side in "lr" for name in Segment._fields]
-    gaps = planar.end_distances(Segment.named("l_"), Segment.named("r_"))
+    gaps = planar.end_distances(LEFT, RIGHT)
     return (
-        pairs.selectExpr(*keys, *ends, *_evidence(grid), f"{in_reach} AS in_reach")
+        pairs.selectExpr(*keys, *LEFT, *RIGHT, *_evidence(grid), f"{in_reach} AS in_reach")
         .where("in_reach OR right_flips OR left_flips")
         .groupBy(keys)
         .agg(

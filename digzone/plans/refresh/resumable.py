@@ -17,7 +17,7 @@ from digzone.plans.refresh.tallies import tally
 from digzone.session import concurrently
 from digzone.settings import EXTRACT, Settings
 from digzone.sources.catalog import Catalog, Source
-from digzone.sources.journal import Journal
+from digzone.sources.files import Journal
 from digzone.sources.snapshots import SnapshotTable
 
 log = logging.getLogger(__name__)

@@ -1,0 +1,4 @@
+SELECT buffer_id,
+    count(*) FILTER (network = 'sani') AS sani_pipes_estimate,
+    count(*) FILTER (network = 'storm') AS storm_pipes_estimate
+FROM $buffer_line_pairs GROUP BY buffer_id

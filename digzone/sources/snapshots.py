@@ -5,11 +5,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from digzone.sources.journal import Journal
+from digzone.sources.files import Folder, Journal
 
 WHOLE = "all"
 
@@ -64,17 +64,9 @@ class SnapshotTable:
         Parts named in ``emptied`` are replaced even if no row falls in them. Parts are folders,
         so there should be thousands of them at most.
         """
-        folder, written = _new_folder(), Observation()
-        (
-            rows.withColumn("part", part)
-            .hint("rebalance", "part")
-            .observe(written, F.collect_set("part").alias("parts"))
-            .write.partitionBy("part")
-            .parquet(f"{self.root}/{folder}")
-        )
+        fresh = _write_parts(rows.withColumn("part", part).hint("rebalance", "part"), self.root)
         earlier = (self._journal.latest() or {}).get("parts", {})
-        kept = {name: path for name, path in earlier.items() if name not in emptied}
-        fresh = {name: f"{folder}/part={name}" for name in written.get["parts"]}
+        kept = {name: folder for name, folder in earlier.items() if name not in emptied}
         self._publish(rows.schema, kept | fresh, properties)
 
     @classmethod
@@ -82,13 +74,10 @@ class SnapshotTable:
         cls, rows: DataFrame, root: str, table: Column, names: Collection[str]
     ) -> list[SnapshotTable]:
         """Replaces the tables ``names`` under ``root`` in one pass; ``table`` names each row's."""
-        folder, written = _new_folder(), Observation()
-        routed = rows.withColumn("part", table).observe(written, F.collect_set("part").alias("parts"))
-        routed.write.partitionBy("part").parquet(f"{root}/{folder}")
+        written = _write_parts(rows.withColumn("part", table), root)
         tables = [cls(rows.sparkSession, f"{root}/{name}") for name in names]
         for name, target in zip(names, tables):
-            parts = {WHOLE: f"../{folder}/part={name}"} if name in written.get["parts"] else {}
-            target._publish(rows.schema, parts, {})
+            target._publish(rows.schema, {WHOLE: f"../{written[name]}"} if name in written else {}, {})
         return tables
 
     def _publish(self, schema: StructType, parts: dict[str, str], properties: dict) -> None:
@@ -97,3 +86,11 @@ class SnapshotTable:
 
 def _new_folder() -> str:
     return f"data/{uuid.uuid4().hex}"
+
+
+def _write_parts(rows: DataFrame, root: str) -> dict[str, str]:
+    """Writes rows by their column ``part``, and returns the folder of each part under ``root``."""
+    folder = _new_folder()
+    rows.write.partitionBy("part").parquet(f"{root}/{folder}")
+    names = Folder(rows.sparkSession, f"{root}/{folder}").names("part=*")
+    return {name.removeprefix("part="): f"{folder}/{name}" for name in names}

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from digzone.operators.lineage import materialize_observing
+from digzone.operators.lineage import materialize
 from digzone.sources.snapshots import SnapshotTable
 from digzone.streaming.runner import StreamOptions, for_each_batch, no_rows, run_streams
 
@@ -51,7 +51,8 @@ class RunningTotals:
         bucket = F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("string")
         rows = self._fold(self.prepare(batch))
         if self.table.version:
-            changes, touched = materialize_observing(rows, F.collect_set(bucket))
+            changes = materialize(rows)
+            touched = changes.select(F.collect_set(bucket)).first()[0]
             rows = self._fold(changes.unionByName(self.table.read(touched)))
         self.table.replace_parts(rows, bucket, batch=number, buckets=buckets)
 
