@@ -31,6 +31,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for job in (
         full.refresh_project_buffers,
         full.refresh_change_log,
+        resumable.resumable_refresh,
         resumable.refresh_resume_after_stop,
         incremental.incremental_inspection_refresh,
         partial.sync_project_information,

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,11 +52,27 @@ def append_to(rows: DataFrame, folder: str) -> DataStreamWriter:
 def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that hands each batch and its number to ``handle``, as a frame of the main session.
 
-    A stateful stream runs in a session of its own, without the adaptive execution that the joins
-    count on to split crowded cells. A union takes the session of its first frame.
+    The batch is computed whole first: a stream's state advances only then, and ``handle`` may skip
+    a batch. A stateful stream also runs in a session of its own, without the adaptive execution
+    that joins count on to split crowded cells; a union takes the session of its first frame.
     """
     nothing = no_rows(rows.sparkSession, rows.schema)
-    return rows.writeStream.foreachBatch(lambda batch, number: handle(nothing.union(batch), number))
+
+    def process(batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            batch.count()
+            handle(nothing.union(batch), number)
+
+    return rows.writeStream.foreachBatch(process)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keeps a frame for the length of a block, so that a stream leaves nothing behind per batch."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

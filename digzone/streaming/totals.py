@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from digzone.operators.lineage import materialize
 from digzone.sources.snapshots import SnapshotTable
-from digzone.streaming.runner import StreamOptions, for_each_batch, no_rows, run_streams
+from digzone.streaming.runner import StreamOptions, cached, for_each_batch, no_rows, run_streams
 
 
 @dataclass(frozen=True)
@@ -50,11 +50,12 @@ class RunningTotals:
             return
         bucket = F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("string")
         rows = self._fold(self.prepare(batch))
-        if self.table.version:
-            changes = materialize(rows)
-            touched = changes.select(F.collect_set(bucket)).first()[0]
-            rows = self._fold(changes.unionByName(self.table.read(touched)))
-        self.table.replace_parts(rows, bucket, batch=number, buckets=buckets)
+        with ExitStack() as stack:
+            if self.table.version:
+                changes = stack.enter_context(cached(rows))
+                touched = changes.select(F.collect_set(bucket)).first()[0]
+                rows = self._fold(changes.unionByName(self.table.read(touched)))
+            self.table.replace_parts(rows, bucket, batch=number, buckets=buckets)
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         merged = [aggregate(name).alias(name) for name, aggregate in self.combine.items()]

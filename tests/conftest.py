@@ -8,6 +8,7 @@ import pytest
 from digzone.session import build_session
 from tests.support.tables import write_tables
 from tests.support.untidy import untidy_tables
+from tests.support.worked_example import TABLES
 
 
 @pytest.fixture(scope="session")
@@ -62,3 +63,13 @@ def town() -> str:
 def untidy(tmp_path_factory) -> str:
     """A small district in which everything that the tables allow goes wrong somewhere."""
     return write_tables(tmp_path_factory.mktemp("untidy"), **untidy_tables(seed=1))
+
+
+@pytest.fixture
+def example(tmp_path) -> str:
+    return write_tables(tmp_path / "example", **TABLES)
+
+
+@pytest.fixture
+def output(tmp_path) -> str:
+    return str(tmp_path / "output")
