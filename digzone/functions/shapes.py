@@ -45,6 +45,11 @@ def is_void() -> Column:
         false)""")
 
 
+def is_placed() -> Column:
+    """Whether the shape can meet anything: it is not void and has an SRID."""
+    return ~is_void() & F.col("shape.srid").isNotNull()
+
+
 def relabelled(srid: int) -> Column:
     """The shape with the same coordinates under another SRID. A null shape stays null."""
     return F.col("shape").withField("srid", F.lit(srid))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import calendar
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HOUR_SECONDS = 3600
+SECOND, HOUR = timedelta(seconds=1), timedelta(hours=1)
 EPOCH = datetime(1970, 1, 1)
 
 
@@ -33,15 +33,19 @@ def month_ends(first: date, last: date) -> list[datetime]:
     return ends
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """The exact seconds on the clock between two timestamps, as a decimal."""
-    return (end - start).cast("decimal(18, 6)")
+def micros(duration: timedelta) -> int:
+    return duration // timedelta(microseconds=1)
 
 
-def period_number(moment: Column, seconds: int) -> Column:
+def micros_between(start: Column, end: Column) -> Column:
+    """The microseconds on the clock between two timestamps."""
+    return ((end - start).cast("decimal(18, 6)") * micros(SECOND)).cast("bigint")
+
+
+def period_number(moment: Column, length: timedelta) -> Column:
     """Numbers consecutive periods of a fixed length, to split a long history of one key."""
-    elapsed = F.floor(seconds_between(timestamp(EPOCH), moment)).cast("bigint")
-    return F.floor(elapsed / seconds)
+    elapsed = micros_between(timestamp(EPOCH), moment)
+    return F.call_function("div", elapsed - F.pmod(elapsed, micros(length)), F.lit(micros(length)))
 
 
 def moments_before(column: str, moments: Sequence[datetime], or_at: bool = False) -> str:

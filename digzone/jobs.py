@@ -31,6 +31,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for job in (
         full.refresh_project_buffers,
         full.refresh_change_log,
+        full.unpooled_buffer_summary,
         resumable.resumable_refresh,
         resumable.refresh_resume_after_stop,
         incremental.incremental_inspection_refresh,
@@ -88,9 +89,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         audits.project_key_audit,
         audits.polygon_validity_report,
         audits.pipe_end_topology_check,
+        audits.duplicate_assets,
+        audits.misplaced_inspections,
         network.pipe_network_components,
         network.downstream_distance_to_plant,
         network.project_upstream_pipes,
+        network.pump_station_catchments,
+        network.pipe_constrictions,
         call_streams.stream_request_ingest,
         call_streams.stream_work_request_counts,
         call_streams.stream_call_surges,

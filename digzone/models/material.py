@@ -77,18 +77,22 @@ def _votes_of_others(members: DataFrame) -> DataFrame:
         .groupBy(*group, F.col("known_material").alias("material"))
         .agg(F.count("*").alias("pipes"))
     )
-    # One more is kept than will vote, because leaving a pipe out can push its material down.
-    leading = (
-        top_per_group(counts, group, [F.desc("pipes"), "material"], VOTES_PER_GROUP + 1, "rank")
-        .groupBy(group)
-        .agg(F.collect_list(F.struct("pipes", "material")).alias("leading"))
-        .join(counts.groupBy(group).agg(F.sum("pipes").alias("known")), group)
-    )
-    without_own = "struct(int(m.material <=> known_material) - m.pipes AS minus_pipes, m.material)"
-    others = f"slice(sort_array(transform(leading, m -> {without_own})), 1, {VOTES_PER_GROUP})"
-    share = f"nullif(-minus_pipes, 0) / (known - int(known_material IS NOT NULL) + {DOUBT})"
+    # A reserve is kept, because leaving a pipe out can push its material out of the lead.
+    ranked = top_per_group(counts, group, [F.desc("pipes"), "material"], VOTES_PER_GROUP + 1, "rank")
+    entries = F.sort_array(F.collect_list(F.expr("struct(-pipes AS minus_pipes, material)")))
+    leading = ranked.groupBy(group).agg(entries.alias("leading"))
+    sizes = counts.groupBy(group).agg(F.sum("pipes").alias("known"))
+
+    own_place = "int(array_position(leading.material, known_material)) - 1"
+    without_own = "struct(get(leading, own_place).minus_pipes + 1 AS minus_pipes, known_material AS material)"
+    falls_out = f"own_place >= 0 AND {without_own} > get(leading, {VOTES_PER_GROUP})"
+    others = "nullif(-minus_pipes - int(place <=> own_place), 0)"
+    share = f"{others} / (known - int(known_material IS NOT NULL) + {DOUBT})"
     return (
-        lookup(members, leading, group)
-        .selectExpr("*", f"inline_outer({others})")
+        lookup(members, leading.join(sizes, group), group)
+        .selectExpr("*", f"{own_place} AS own_place", f"if({falls_out}, own_place, {VOTES_PER_GROUP}) AS left_out")
+        .selectExpr("*", "posexplode_outer(leading) AS (place, entry)")
+        .where("place IS DISTINCT FROM left_out")
+        .select("*", "entry.*")
         .selectExpr(*members.columns, "material", f"weight * {share} AS vote")
     )

@@ -30,12 +30,13 @@ def nearest(origins: DataFrame, targets: DataFrame, count: int, grid: Grid = Gri
     1. Ties go to the target with the least attributes.
     """
     origin_keys, target_keys = attributes(origins), attributes(targets)
+    origins, targets = origins.where(shapes.is_placed()), targets.where(shapes.is_placed())
     # Of the targets drawn on top of each other, only the first few can be anyone's nearest.
-    targets = materialize(top_per_group(_placed(targets), ["shape"], target_keys, count, "copy"))
+    targets = materialize(top_per_group(targets, ["shape"], target_keys, count, "copy"))
     boxes = targets.selectExpr(*target_keys, "shape.srid", *as_columns(shapes.EXTENT))
 
     outline = ", ".join(as_columns(shapes.FIRST_VERTEX) + as_columns(shapes.EXTENT))
-    search = _placed(origins).selectExpr(*origin_keys, "shape.srid", f"struct({outline}) AS origin")
+    search = origins.selectExpr(*origin_keys, "shape.srid", f"struct({outline}) AS origin")
     state, parent = search.columns, ["srid"]
     for number, level in enumerate(_levels(boxes, grid)):
         cell = [f"x_{number}", f"y_{number}"]
@@ -54,10 +55,6 @@ def nearest(origins: DataFrame, targets: DataFrame, count: int, grid: Grid = Gri
     return top_per_group(measured, origin_keys, order, count, "rank")
 
 
-def _placed(layer: DataFrame) -> DataFrame:
-    return layer.where(~shapes.is_void() & F.col("shape.srid").isNotNull())
-
-
 def _levels(boxes: DataFrame, grid: Grid) -> list[Grid]:
     """The pyramid's grids from the top, where a few cells span all targets."""
     span = boxes.selectExpr("greatest(max(min_x) - min(min_x), max(min_y) - min(min_y), 0D)").first()[0]

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from digzone.functions.times import period_number, seconds_between
+from digzone.functions.times import micros, micros_between, period_number
 from digzone.operators.lineage import materialize
 
 
@@ -63,23 +64,23 @@ def as_of_join(
     return answered.where("asks").select(*rows.columns, name)
 
 
-def sessions(events: DataFrame, key: str, at: str, gap_seconds: int, **counts: Column) -> DataFrame:
-    """One row per run of a key's events in which no gap is longer than ``gap_seconds``.
+def sessions(events: DataFrame, key: str, at: str, gap: timedelta, **counts: Column) -> DataFrame:
+    """One row per run of a key's events in which no pause is longer than ``gap``.
 
     It has the key, the ``first`` and ``last`` time, and for each of ``counts`` the number of events
     that satisfy it. Events within one gap-long period always share a session, so they are combined
     before the shuffle, and a key's window holds at most one row per period however busy it is.
     """
-    period = period_number(F.col(at), gap_seconds).alias("period")
+    period = period_number(F.col(at), gap).alias("period")
     periods = events.groupBy(key, period).agg(
         F.min(at).alias("first"),
         F.max(at).alias("last"),
         *(F.count_if(condition).alias(name) for name, condition in counts.items()),
     )
     timeline = Window.partitionBy(key).orderBy("period")
-    pause = seconds_between(F.lag("last").over(timeline), F.col("first"))
+    pause = micros_between(F.lag("last").over(timeline), F.col("first"))
     return (
-        periods.withColumn("breaks", pause > gap_seconds)
+        periods.withColumn("breaks", pause > micros(gap))
         .withColumn("session", F.count_if("breaks").over(timeline))
         .groupBy(key, "session")
         .agg(

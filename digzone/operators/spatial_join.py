@@ -81,10 +81,13 @@ def spatial_join(left: DataFrame, right: DataFrame, grid: Grid = Grid()) -> Data
     The result has the attributes of both layers and ``edges_meet``, which is false when one
     shape lies inside the other without touching its rings. Pass the denser layer as ``right``.
     """
-    keys = attributes(left) + attributes(right)
+    return meeting_shapes(piece_pairs(left, right, grid), attributes(left) + attributes(right), grid)
+
+
+def meeting_shapes(pairs: DataFrame, keys: list[str], grid: Grid) -> DataFrame:
+    """Adds up ``piece_pairs`` to one row, with ``edges_meet``, per pair of shapes that meet."""
     return (
-        piece_pairs(left, right, grid)
-        .selectExpr(*keys, *_evidence(grid))
+        pairs.selectExpr(*keys, *_evidence(grid))
         .where("touch OR right_flips OR left_flips")
         .groupBy(keys)
         .agg(F.bool_or("touch").alias("edges_meet"), F.expr(_ENCLOSED).alias("enclosed"))

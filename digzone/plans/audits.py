@@ -10,8 +10,10 @@ from digzone.functions.codes import code
 from digzone.functions.planar import Point
 from digzone.operators.grid import CELL
 from digzone.operators.keyed import lookup, union_all
-from digzone.operators.spatial_join import LEFT, RIGHT, join_cells
+from digzone.operators.lineage import materialize
+from digzone.operators.spatial_join import LEFT, RIGHT, join_cells, pair_distances
 from digzone.operators.zonal import zonal_tally
+from digzone.plans.inventory import ASSET_TABLES
 from digzone.plans.refresh.columns import LISTED_COLUMNS, own_list
 from digzone.plans.refresh.tallies import LAYERS
 from digzone.settings import EXTRACT, Settings
@@ -112,19 +114,15 @@ def pipe_end_topology_check(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, tolerance_ft: float = 1.0
 ) -> DataFrame:
     """The pipe ends that name no known structure, or lie too far from the one they name."""
-    catalog, key = Catalog(spark, source, settings), ["network", "structure_id"]
+    catalog, key = Catalog(spark, source, settings), views.STRUCTURE
     usable_srid = F.when(~shapes.is_void(), F.col("shape.srid"))
-    ends = (
-        views.both_networks(catalog, "lines")
-        .withColumn("pipe_srid", usable_srid)
-        .selectExpr(
-            *PIPE,
-            "pipe_srid",
-            f"""stack(2,
-                'upstream', upstream_structure_id, {", ".join(shapes.FIRST_VERTEX)},
-                'downstream', downstream_structure_id, {", ".join(shapes.LAST_VERTEX)}
-            ) AS (pipe_end, structure_id, x, y)""",
-        )
+    vertex = Point(*(f"if(flows_in, {a}, {b})" for a, b in zip(shapes.LAST_VERTEX, shapes.FIRST_VERTEX)))
+    ends = views.pipe_ends(catalog).select(
+        *key,
+        "line_id",
+        F.expr("if(flows_in, 'downstream', 'upstream') AS pipe_end"),
+        usable_srid.alias("pipe_srid"),
+        *map(F.expr, planar.as_columns(vertex)),
     )
     structures = views.both_networks(catalog, "structures").select(
         *key, "shape", usable_srid.alias("structure_srid"), F.lit(True).alias("is_known")
@@ -142,3 +140,60 @@ def pipe_end_topology_check(
         .where(F.coalesce(F.col("gap_ft") > tolerance_ft, F.lit(True)))
         .select(*PIPE, "pipe_end", "structure_id", problem.alias("problem"), "gap_ft")
     )
+
+
+def duplicate_assets(spark: SparkSession, source: Source, settings: Settings = EXTRACT) -> DataFrame:
+    """The pipes and structures that are drawn again under another id, and so inflate the counts.
+
+    A copy has the same kind, SRID and vertices as the ``original_id``, the least id with them,
+    and may be drawn backwards.
+    """
+    catalog, drawing = Catalog(spark, source, settings), ["layer", "drawing"]
+    either_way = "least(shape.paths, reverse(transform(shape.paths, path -> reverse(path))))"
+    assets = union_all(
+        catalog.table(table)
+        .where(shapes.is_placed())
+        .selectExpr(
+            f"'{table}' AS layer",
+            f"{record_column(table)} AS feature_id",
+            f"struct(shape.kind, shape.srid, {either_way} AS paths) AS drawing",
+        )
+        for table in ASSET_TABLES.values()
+    )
+    repeated = (
+        assets.groupBy(drawing)
+        .agg(F.min("feature_id").alias("original_id"), F.count("*").alias("drawings"))
+        .where("drawings > 1")
+    )
+    copies = lookup(assets, repeated, drawing, "inner").where("feature_id != original_id")
+    return copies.select("layer", "feature_id", "original_id", "drawings")
+
+
+def misplaced_inspections(
+    spark: SparkSession, source: Source, settings: Settings = EXTRACT, tolerance_ft: float = 10.0
+) -> DataFrame:
+    """The inspections that are not drawn on the pipe they name.
+
+    The refresh places an inspection by its shape and the detail reports by its pipe id, so these
+    are the ones on which the two disagree. ``problem`` is the first that applies of ``no_pipe``,
+    ``unknown_pipe``, ``not_comparable`` (a void shape or another SRID) and ``apart``.
+    """
+    catalog = Catalog(spark, source, settings)
+    inspections = materialize(
+        views.both_networks(catalog, "inspections").select(*PIPE, "inspection_id", "shape").distinct()
+    )
+    pipes = views.pipe_shapes(catalog)
+    named = inspections.select(*PIPE, F.struct("network", "inspection_id").alias("inspection"), "shape")
+    measured = pair_distances(named.drop("shape"), pipes, named.select("inspection", "shape"))
+    problem = (
+        F.when(F.col("line_id").isNull(), "no_pipe")
+        .when(F.col("is_known").isNull(), "unknown_pipe")
+        .when(F.col("distance").isNull(), "not_comparable")
+        .when(F.expr(planar.comparable("distance")) > tolerance_ft, "apart")
+    )
+    return (
+        lookup(named, pipes.select(*PIPE, F.lit(True).alias("is_known")), PIPE)
+        .join(measured.select("inspection", "distance"), "inspection", "left")
+        .select("inspection.*", "line_id", problem.alias("problem"), F.col("distance").alias("distance_ft"))
+        .where("problem IS NOT NULL")
+    )

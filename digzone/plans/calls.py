@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from digzone.functions import shapes
 from digzone.functions.codes import code
 from digzone.functions.planar import Point, as_columns, double
-from digzone.functions.times import HOUR_SECONDS, seconds_between, timestamp, years_before
+from digzone.functions.times import HOUR, micros, micros_between, timestamp, years_before
 from digzone.operators.density import density_clusters
 from digzone.operators.keyed import lookup
 from digzone.operators.lineage import materialize
@@ -53,7 +53,7 @@ def repeat_call_episodes(
         calls,
         "address_id",
         "request_date",
-        gap_hours * HOUR_SECONDS,
+        gap_hours * HOUR,
         call_count=F.lit(True),
         sanitary_calls=F.col("line") == views.BUSINESS_LINES["sani"],
         storm_calls=F.col("line") == views.BUSINESS_LINES["storm"],
@@ -185,7 +185,7 @@ def approx_closing_time_quantiles(
 ) -> DataFrame:
     """Estimates typical and worst hours to close a call, by line of business and place."""
     catalog = Catalog(spark, source, settings)
-    hours = seconds_between(F.col("request_date"), F.col("closed_date")).cast("double") / HOUR_SECONDS
+    hours = micros_between(F.col("request_date"), F.col("closed_date")) / micros(HOUR)
     closed = (
         catalog.layer("work_requests")
         .where("closed_date >= request_date")

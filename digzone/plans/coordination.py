@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from digzone.functions import shapes
 from digzone.functions.codes import LEAST_SEVERE_GRADE, code, grade
-from digzone.operators.components import connected_components
 from digzone.operators.keyed import lookup, union_all
 from digzone.operators.lineage import materialize
 from digzone.operators.ranking import top_per_group
 from digzone.operators.spatial_join import sites, spatial_anti_join, spatial_join
+from digzone.operators.touching import touching_groups
 from digzone.settings import EXTRACT, Settings
 from digzone.sources import views
 from digzone.sources.catalog import Catalog, Source
@@ -58,9 +58,13 @@ def project_schedule_conflicts(
         .where("anticipated_construction_start IS NOT NULL")
         .select("buffer_id", "project_id", code("project_type").alias("project_type"), day.alias("day"), "shape")
     )
-    located, touching = _touching_sites(catalog, scheduled)
+    places = materialize(sites(scheduled, "buffer_id"))
+    meeting = spatial_join(places, places.withColumnRenamed("site_id", "other_site_id"), catalog.grid)
+    touching = meeting.where("site_id <= other_site_id")
+
     # Buffers drawn on the same ground are paired only with those of adjoining periods.
-    located = located.withColumn("period", F.floor(F.col("day") / (within_days + 1)))
+    period = F.floor(F.col("day") / (within_days + 1))
+    located = lookup(scheduled, places, ["shape"], "inner").drop("shape").withColumn("period", period)
     others = located.toDF(*(f"other_{name}" for name in located.columns))
     near = lookup(touching, located, ["site_id"], "inner").withColumn(
         "other_period", F.expr("explode(sequence(period - 1, period + 1))")
@@ -84,11 +88,11 @@ def overlapping_buffer_groups(spark: SparkSession, source: Source, settings: Set
     """Groups buffers that touch, directly or through others, into work zones."""
     catalog = Catalog(spark, source, settings)
     buffers = catalog.layer("project_buffers").select("buffer_id", "project_id", "shape")
-    located, touching = _touching_sites(catalog, buffers)
-    groups = connected_components(touching.toDF("a", "b").where("a != b"))
+    places = materialize(sites(buffers, "buffer_id"))
+    groups = places.join(touching_groups(places, "site_id", catalog.grid), "site_id")
     members = materialize(
-        lookup(located, groups.withColumnRenamed("node", "site_id"), ["site_id"]).selectExpr(
-            "buffer_id", "project_id", "coalesce(component, site_id, buffer_id) AS group_id"
+        lookup(buffers, groups, ["shape"]).selectExpr(
+            "buffer_id", "project_id", "coalesce(group, buffer_id) AS group_id"
         )
     )
     sizes = members.groupBy("group_id").agg(
@@ -97,14 +101,5 @@ def overlapping_buffer_groups(spark: SparkSession, source: Source, settings: Set
     return lookup(members, sizes, ["group_id"]).select("buffer_id", *sizes.columns)
 
 
-def _touching_sites(catalog: Catalog, buffers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The buffers with the ``site_id`` of their shape, and each pair of sites that meet, once."""
-    placed = buffers.where(~shapes.is_void() & F.col("shape.srid").isNotNull())
-    places = materialize(sites(placed, "buffer_id"))
-    pairs = spatial_join(places, places.withColumnRenamed("site_id", "other_site_id"), catalog.grid)
-    touching = pairs.where("site_id <= other_site_id").select("site_id", "other_site_id")
-    return lookup(buffers, places, ["shape"]).drop("shape"), touching
-
-
 def _high_conduits(catalog: Catalog) -> DataFrame:
     return catalog.layer("priority_lines").where(views.has_code("priority", views.HIGH_PRIORITY))

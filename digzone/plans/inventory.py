@@ -38,14 +38,14 @@ def network_length_rollup(spark: SparkSession, source: Source, settings: Setting
     measures = {
         "pipe_count": F.count("*"),
         "void_count": F.count_if(F.col("length_ft").isNull()),
-        "length_ft": F.coalesce(F.sum("length_ft"), F.lit(0.0)),
+        "length_ft": F.sum("length_ft"),
     }
     pipes = labelled_pipes(Catalog(spark, source, settings))
     groups = pipes.groupBy(levels).agg(*(total.alias(name) for name, total in measures.items()))
     sums = [F.sum(name).alias(name) for name in measures]
-    # A rollup of no rows is empty, but the grand total is always wanted.
-    nothing = spark.sql("SELECT 0L AS pipe_count, 0L AS void_count, 0D AS length_ft")
-    return union_all([groups.rollup(levels).agg(*sums), nothing]).groupBy(levels).agg(*sums)
+    # The grand total is taken apart, because a rollup of no rows would have none.
+    subtotals = groups.rollup(levels).agg(*sums).where("network IS NOT NULL")
+    return union_all([subtotals, groups.agg(*sums)]).fillna(0)
 
 
 def pipe_length_by_attributes(spark: SparkSession, source: Source, settings: Settings = EXTRACT) -> DataFrame:

@@ -85,9 +85,9 @@ def build_buffers_from_boundaries(
     """Draws and stores a buffer around each project outline, and returns its area and extent."""
     catalog = Catalog(spark, source, settings)
     # Drawing costs far more than reading, so the work is spread by row and not by file.
-    outlines = catalog.layer("project_boundaries")
-    tasks = max(outlines.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    drawn = offset_shapes(outlines.repartition(tasks, "boundary_id"), distance_ft, tolerance_ft)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    outlines = catalog.layer("project_boundaries").repartition(tasks, "boundary_id")
+    drawn = offset_shapes(outlines, distance_ft, tolerance_ft)
     written = catalog.output_table(output).replace(drawn)
     extents = written.selectExpr("* EXCEPT (shape)", *as_columns(shapes.EXTENT))
     return extents.join(areas(written.select("boundary_id", "shape"), catalog.grid), "boundary_id").selectExpr(

@@ -11,6 +11,7 @@ from digzone.operators.drainage import upstream_totals
 from digzone.operators.keyed import lookup
 from digzone.operators.lineage import materialize
 from digzone.operators.routes import shortest_routes
+from digzone.operators.spatial_join import spatial_join
 from digzone.settings import EXTRACT, Settings
 from digzone.sources import views
 from digzone.sources.catalog import Catalog, Source
@@ -62,6 +63,43 @@ def project_upstream_pipes(spark: SparkSession, source: Source, settings: Settin
     )
 
 
+def pump_station_catchments(spark: SparkSession, source: Source, settings: Settings = EXTRACT) -> DataFrame:
+    """Sizes the sanitary network that drains to each pump station, and backs up if it stops."""
+    catalog = Catalog(spark, source, settings)
+    stations = catalog.table("sani_structures").where(views.has_code("structure_type", views.PUMP_STATION))
+    # Everything that reaches a station would reach a pipe that leaves it.
+    outlets = stations.selectExpr("structure_id", "structure_id AS node", "bigint(NULL) AS next", "0D AS length")
+    upstream = upstream_totals(_sanitary_flows(catalog), outlets, ["structure_id"])
+    return (
+        stations.join(upstream, "structure_id", "left")
+        .selectExpr("structure_id", "pipes AS upstream_pipes", "length AS upstream_ft")
+        .fillna(0)
+    )
+
+
+def pipe_constrictions(spark: SparkSession, source: Source, settings: Settings = EXTRACT) -> DataFrame:
+    """The structures where the widest pipe out is narrower than the widest pipe in.
+
+    Such places back up first, and are worth widening while a project has the street open.
+    ``buffer_count`` is the number of buffers that touch the structure.
+    """
+    catalog, key = Catalog(spark, source, settings), views.STRUCTURE
+    widths = (
+        views.pipe_ends(catalog)
+        .groupBy(key)
+        .agg(
+            F.expr("max(diameter_in) FILTER (WHERE flows_in) AS widest_in"),
+            F.expr("max(diameter_in) FILTER (WHERE NOT flows_in) AS widest_out"),
+        )
+        .where("widest_out < widest_in")
+    )
+    narrow = materialize(views.both_networks(catalog, "structures").join(widths, key))
+    met = spatial_join(views.buffer_shapes(catalog), narrow.select(*key, "shape"), catalog.grid)
+    return narrow.join(met.groupBy(key).count(), key, "left").selectExpr(
+        *widths.columns, "coalesce(count, 0) AS buffer_count"
+    )
+
+
 def _sanitary_flows(catalog: Catalog) -> DataFrame:
     return catalog.layer("sani_lines").select(
         "line_id",

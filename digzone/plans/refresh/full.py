@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from digzone.functions.times import timestamp_text
 from digzone.operators.lineage import materialize
-from digzone.plans.refresh.columns import refreshed
+from digzone.plans.refresh.columns import pooled_totals, primary_attributes, refreshed
 from digzone.plans.refresh.tallies import LAYERS, tally
 from digzone.settings import EXTRACT, Settings
 from digzone.sources.catalog import Catalog, Source
-from digzone.sources.schemas import SUMMARY_COLUMNS, TIME
+from digzone.sources.schemas import SPATIAL_TABLES, SUMMARY_COLUMNS, TIME
+from digzone.sources.views import NETWORKS
 
 
 def run_refresh(
@@ -39,6 +40,19 @@ def summary_columns(buffers: DataFrame) -> DataFrame:
     return buffers.drop("shape", "edited_at")
 
 
+def unpooled_buffer_summary(spark: SparkSession, source: Source, settings: Settings = EXTRACT) -> DataFrame:
+    """The refresh's counts, ratings and primary attributes for each buffer by itself.
+
+    It shows which part of a project its figures come from, and covers buffers without an id.
+    """
+    catalog = Catalog(spark, source, settings)
+    catalog.check(SPATIAL_TABLES)
+    alone = catalog.table("project_buffers").withColumn("project_id", F.col("buffer_id"))
+    tallies = materialize(tally(catalog, LAYERS, alone))
+    totals, primary = pooled_totals(tallies, LAYERS), primary_attributes(tallies, NETWORKS)
+    return totals.source.join(primary.source, "project_id").withColumnRenamed("project_id", "buffer_id")
+
+
 def refresh_change_log(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, output: str | None = None
 ) -> DataFrame:

@@ -11,9 +11,7 @@ from digzone.settings import EXTRACT, Settings
 from digzone.sources import views
 from digzone.sources.catalog import Catalog, Source
 from digzone.sources.snapshots import SnapshotTable
-from digzone.sources.views import NETWORKS, PIPE, PROJECT
-
-STRUCTURE = ["network", "structure_id"]
+from digzone.sources.views import NETWORKS, PIPE, PROJECT, STRUCTURE
 
 
 def line_detail_report(
@@ -43,10 +41,8 @@ def structure_detail_report(
 ) -> DataFrame:
     """Each structure that a project touches, with the pipes that end there; one table per network."""
     catalog = Catalog(spark, source, settings)
-    ends = "stack(2, downstream_structure_id, true, upstream_structure_id, false)"
     connections = (
-        views.both_networks(catalog, "lines")
-        .selectExpr("network", "diameter_in", f"{ends} AS (structure_id, flows_in)")
+        views.pipe_ends(catalog)
         .groupBy(STRUCTURE)
         .agg(
             F.count_if("flows_in").alias("pipes_in"),

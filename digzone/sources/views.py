@@ -20,6 +20,7 @@ NETWORKS = ("sani", "storm")
 # A project is the buffers that share an id and a type; ids alone repeat between types.
 PROJECT = ["project_id", "project_type"]
 PIPE = ["network", "line_id"]
+STRUCTURE = ["network", "structure_id"]
 
 # The codes that jobs select by.
 BUSINESS_LINES = {"sani": "Sanitary", "storm": "Storm"}
@@ -52,6 +53,12 @@ def pipes(catalog: Catalog) -> DataFrame:
     return both_networks(catalog, "lines").withColumn("length_ft", shapes.length())
 
 
+def pipe_ends(catalog: Catalog) -> DataFrame:
+    """Two rows per pipe: the ``structure_id`` at each end, and whether the pipe ``flows_in``."""
+    ends = "stack(2, downstream_structure_id, true, upstream_structure_id, false)"
+    return both_networks(catalog, "lines").selectExpr("*", f"{ends} AS (structure_id, flows_in)")
+
+
 def plausible_install_year(settings: Settings) -> Column:
     """A pipe's year of installation; null for placeholders such as 0 and 9999."""
     year = F.col("install_year")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from digzone.functions import shapes
 from digzone.functions.codes import code
-from digzone.functions.times import HOUR_SECONDS, month_text, period_number, seconds_between
+from digzone.functions.times import HOUR, SECOND, micros, micros_between, month_text, period_number
 from digzone.operators.keyed import union_all
 from digzone.operators.spatial_join import sites, spatial_join
 from digzone.plans.refresh.columns import CALL_COUNTS, call_count
@@ -146,7 +146,7 @@ def stream_call_followup_inspections(
     The join key is the pipe and a period as long as the wait, so a call is compared with two
     periods of its pipe's inspections instead of with their whole history.
     """
-    catalog, wait = Catalog(spark, source, settings), within_hours * HOUR_SECONDS
+    catalog, wait = Catalog(spark, source, settings), within_hours * HOUR
     folder = catalog.output_folder(output)
     period = period_number(F.col("request_date"), wait)
     calls = (
@@ -163,11 +163,11 @@ def stream_call_followup_inspections(
         .dropDuplicates(["inspection_id"])
         .withColumn("period", period_number(F.col("inspection_date"), wait))
     )
-    waited = seconds_between(F.col("request_date"), F.col("inspection_date"))
+    waited = micros_between(F.col("request_date"), F.col("inspection_date"))
     matches = (
         calls.join(inspections, ["line_id", "period"])
-        .where(waited.between(0, wait))
-        .withColumn("wait_seconds", F.floor(waited).cast("bigint"))
+        .where(waited.between(0, micros(wait)))
+        .withColumn("wait_seconds", F.floor(waited / micros(SECOND)))
         .select("request_id", "inspection_id", "line_id", "quick_rating", "wait_seconds")
     )
     run_streams(folder, options, matches=append_to(matches, f"{folder}/matches"))

@@ -19,7 +19,8 @@ from digzone.settings import EXTRACT, Settings
 from digzone.sources.catalog import Locations
 from digzone.sources.schemas import SCHEMAS, SchemaError
 from digzone.sources.snapshots import SnapshotTable
-from tests.support.tables import assert_matches_statement, line, rows, write_file, write_tables
+from digzone.statements import statement
+from tests.support.tables import assert_matches_statement, assert_same_rows, line, rows, run_sql, write_file, write_tables
 from tests.support.untidy import redrawn_tables, untidy_tables
 from tests.support.worked_example import EXPECTED, STORED, TABLES
 
@@ -168,3 +169,13 @@ def test_incremental_runs_build_on_each_other(spark, example, output):
     assert next_day == [(False, "5100"), (False, "stored"), (True, "1100"), (True, "1100"), (False, "stored")]
     with pytest.raises(ValueError, match="before the last run"):
         run(EXTRACT)
+
+
+def test_unpooled_figures_are_those_of_buffers_with_ids_of_their_own(spark, untidy, tmp_path):
+    tables = untidy_tables(seed=1)
+    alone = [buffer | {"project_id": buffer["buffer_id"]} for buffer in tables["project_buffers"]]
+    folder = write_tables(tmp_path, **tables | {"project_buffers": alone})
+    found = full.unpooled_buffer_summary(spark, untidy)
+    expected = run_sql(folder, statement("refresh_project_buffers")).select(found.columns)
+    assert len(found.columns) == 20
+    assert_same_rows(rows(found), rows(expected))

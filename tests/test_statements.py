@@ -6,7 +6,7 @@ import pytest
 
 from digzone.jobs import JOBS
 from digzone.statements import FILES
-from tests.support.tables import assert_matches_statement
+from tests.support.tables import assert_matches_statement, write_tables
 
 
 @pytest.mark.parametrize("district", ["untidy", "village"])
@@ -14,3 +14,9 @@ from tests.support.tables import assert_matches_statement
 def test_job_matches_its_statement(spark, request, name, district):
     folder = request.getfixturevalue(district)
     assert_matches_statement(JOBS[name](spark, folder), folder, name)
+
+
+@pytest.mark.parametrize("name", sorted(set(JOBS) - {"resumable_refresh"}))
+def test_job_runs_on_empty_tables(spark, tmp_path, name):
+    grand_totals = name == "network_length_rollup"
+    assert JOBS[name](spark, write_tables(tmp_path)).toArrow().num_rows == grand_totals
