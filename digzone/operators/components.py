@@ -10,22 +10,20 @@ Contractions" (2018).
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from digzone.operators.keyed import lookup
+from digzone.operators.in_task import label_components
+from digzone.operators.keyed import lookup, union_all
 from digzone.operators.lineage import materialize
 
+# What one task may hold: of edges to label with NumPy, and of rows to trace in Python.
 EDGES_PER_TASK = 2_000_000
-
-# The helpers below travel with their tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ROWS_PER_TASK = 500_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -56,6 +54,36 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return result
 
 
+def solve_by_component(
+    rows: DataFrame,
+    in_task: Callable[[pa.Table], pa.Table],
+    schema: StructType | str,
+    distributed: Callable[[DataFrame], DataFrame],
+    rows_per_task: int,
+) -> DataFrame:
+    """Solves a problem on links from ``node`` to ``next`` for each connected component apart.
+
+    Most networks fall into many modest systems, which a task can trace at once where a cluster
+    would need dozens of shuffles. So components of up to ``rows_per_task`` rows are dealt into
+    buckets of about that size for ``in_task``, and only larger ones go to ``distributed``. Either
+    end of a row may be null; a row with neither is left out.
+    """
+    rows = materialize(rows.selectExpr("*", "coalesce(node, next) AS a").where("a IS NOT NULL"))
+    components = connected_components(rows.selectExpr("a", "coalesce(next, node) AS b"))
+    labelled = materialize(lookup(rows, components.selectExpr("node AS a", "component"), ["a"]))
+    sizes = labelled.groupBy("component").count()
+    total, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+
+    buckets = max(math.ceil(total / rows_per_task), rows.sparkSession.sparkContext.defaultParallelism)
+    modest, results = labelled.withColumn("bucket", F.pmod(F.xxhash64("component"), buckets)), []
+    if largest > rows_per_task:
+        large = materialize(sizes.where(F.col("count") > rows_per_task))
+        results.append(distributed(lookup(labelled, large, ["component"], "left_semi")))
+        modest = lookup(modest, large, ["component"], "left_anti")
+    dealt = modest.repartition(2 * buckets, "bucket").groupBy("bucket")
+    return union_all([dealt.applyInArrow(in_task, schema), *results])
+
+
 def _label_locally(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     """Files each edge under one of its ends, chosen afresh in each pass, and labels each share.
 
@@ -66,7 +94,7 @@ def _label_locally(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     return (
         edges.selectExpr("graph", f"if({swap}, b, a) AS a", f"if({swap}, a, b) AS b")
         .repartitionByRange(tasks, "graph", "a", "b")
-        .mapInArrow(_label_share, "graph int, node bigint, label bigint")
+        .mapInArrow(label_components, "graph int, node bigint, label bigint")
     )
 
 
@@ -74,27 +102,3 @@ def _disagreements(labels: DataFrame) -> DataFrame:
     """Edges between the labels that different tasks gave to one node."""
     least = F.min("label").over(Window.partitionBy("graph", "node"))
     return labels.select("graph", F.col("label").alias("a"), least.alias("b")).where("a != b").distinct()
-
-
-def _label_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    graphs, a, b = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
-    for graph in np.unique(graphs):
-        ends = np.concatenate([a[graphs == graph], b[graphs == graph]])
-        nodes, numbers = np.unique(ends, return_inverse=True)
-        labels = nodes[_least_connected(len(nodes), *np.split(numbers, 2))]
-        yield pa.record_batch({"graph": np.full(len(nodes), graph), "node": nodes, "label": labels})
-
-
-def _least_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Hooks each root onto its least neighbour and flattens the trees, until no edge is left."""
-    root = np.arange(count)
-    while len(a):
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(flatter := root[root], root):
-            root = flatter
-        apart = root[a] != root[b]
-        a, b = root[a[apart]], root[b[apart]]
-    return root

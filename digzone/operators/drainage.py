@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from digzone.operators import in_task
+from digzone.operators.components import ROWS_PER_TASK, solve_by_component
 from digzone.operators.keyed import lookup, union_all
 from digzone.operators.lineage import materialize
 from digzone.operators.routes import follow_chains
@@ -24,36 +26,46 @@ BUCKET_STEPS = 1024
 
 # Lengths are subtracted from each other, so they are kept exact, in billionths.
 LENGTH_UNITS = 1e9
+EXACT = "decimal(38, 0)"
 
 
-def upstream_totals(pipes: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upstream_totals(
+    pipes: DataFrame, chosen: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """For each group of ``chosen`` pipes, the other pipes from which water reaches one of them.
 
     A pipe flows from ``node`` to ``next``, either of which may be null, and has a ``length``.
     ``chosen`` has the same columns and the ``keys`` of its groups, with each pipe once per group.
     The result has the ``keys``, the number of upstream ``pipes`` and their ``length``, each pipe
-    counted once. A group whose pipes name no node has no row.
+    counted once. A group with nothing upstream may have no row.
     """
-    exact_length = (F.col("length") * LENGTH_UNITS).cast("decimal(38, 0)")
-    pipes = materialize(pipes.select("node", "next", exact_length.alias("length")))
-    chosen = chosen.select(*keys, "node", "next", exact_length.alias("length"))
+    flow = ["node", "next", (F.col("length") * LENGTH_UNITS).cast(EXACT).alias("length")]
+    rows = union_all([pipes.select(*flow), chosen.select(*flow, F.struct(*keys).alias("group"))])
+    schema = rows.selectExpr("group", "next AS pipes", "length").schema.toNullable()
+    return (
+        solve_by_component(rows, in_task.upstream_totals, schema, _totals_by_joins, rows_per_task)
+        .groupBy("group")
+        .agg(F.sum("pipes").alias("pipes"), (F.sum("length") / LENGTH_UNITS).alias("length"))
+        .select("group.*", "pipes", "length")
+    )
+
 
+def _totals_by_joins(rows: DataFrame) -> DataFrame:
+    """Rows that add up to each group's totals. Chosen pipes are the rows that have a ``group``."""
+    rows = materialize(rows)
+    pipes, chosen = rows.where("group IS NULL"), rows.where("group IS NOT NULL")
     links = pipes.where("node != next").select("node", "next")
     forest = materialize(_spanning_forest(links))
     intervals = materialize(_intervals(pipes, forest))
-    seeds = lookup(chosen.select(*keys, "node").distinct(), intervals, ["node"], "inner")
-    reached = _follow_side_links(seeds, _side_links(links, intervals), keys)
+    seeds = lookup(chosen.select("group", "node").distinct(), intervals, ["node"], "inner")
+    reached = _follow_side_links(seeds, _side_links(links, intervals))
 
     # A chosen pipe that drains to a reached node is in that node's totals, and is taken out again.
     own = lookup(chosen, intervals.selectExpr("node AS next", "tree", "start"), ["next"], "inner")
-    own = own.selectExpr(*keys, "tree", "start", "true AS is_own", "-1L AS pipes", "-length AS length")
+    own = own.selectExpr("group", "tree", "start", "true AS is_own", "-1L AS pipes", "-length AS length")
     entries = union_all([reached.drop("node").withColumn("is_own", F.lit(False)), own])
-    entries = max_before(entries, [*keys, "tree"], ["start", "is_own"], F.col("end"), "covered_to")
-    return (
-        entries.where("is_own = coalesce(start < covered_to, false)")
-        .groupBy(*keys)
-        .agg(F.sum("pipes").alias("pipes"), (F.sum("length") / LENGTH_UNITS).alias("length"))
-    )
+    entries = max_before(entries, ["group", "tree"], ["start", "is_own"], F.col("end"), "covered_to")
+    return entries.where("is_own = coalesce(start < covered_to, false)").select("group", "pipes", "length")
 
 
 def _spanning_forest(links: DataFrame) -> DataFrame:
@@ -125,7 +137,7 @@ def _side_links(links: DataFrame, intervals: DataFrame) -> DataFrame:
     )
 
 
-def _follow_side_links(seeds: DataFrame, side_links: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _follow_side_links(seeds: DataFrame, side_links: DataFrame) -> DataFrame:
     """The intervals of the seeds, and of all nodes that reach them through side links."""
     frontier = materialize(seeds)
     reached = [frontier]
@@ -135,10 +147,10 @@ def _follow_side_links(seeds: DataFrame, side_links: DataFrame, keys: Sequence[s
             join_cells(frontier.selectExpr("*", buckets), side_links, ["tree", "bucket"])
             .where("joins_at BETWEEN start AND end")
             .where("source.tree != tree OR source.start NOT BETWEEN start AND end")
-            .select(*keys, "source.*")
+            .select("group", "source.*")
             .distinct()
         )
-        new = entering.join(union_all(reached), [*keys, "node"], "left_anti")
+        new = entering.join(union_all(reached), ["group", "node"], "left_anti")
         frontier = materialize(new)
         reached.append(frontier)
     return union_all(reached)

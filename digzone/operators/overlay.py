@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 from digzone.functions import planar, shapes
 from digzone.functions.planar import Point, Segment, as_columns
 from digzone.operators.grid import CELL, Grid, attributes
-from digzone.operators.keyed import lookup
+from digzone.operators.keyed import lookup, union_all
 from digzone.operators.lineage import materialize
 from digzone.operators.spatial_join import join_cells, sites
 
 WALL, OTHER = Segment.named("r."), Segment.named("l.")
+EDGE = ["member", "path_no", "vertex_no"]
+
+# About this many shapes of the tallest pile are in the first share that a union looks at.
+FIRST_SHARE, SHARE_GROWTH = 16, 8
 
 # Sums are taken from an x near the shapes, so that large coordinates cost no precision.
 _ORIGIN = f"{shapes.FIRST_VERTEX.x} AS origin"
@@ -28,15 +32,31 @@ _ORIGIN = f"{shapes.FIRST_VERTEX.x} AS origin"
 
 def areas(layer: DataFrame, grid: Grid = Grid()) -> DataFrame:
     """The attributes and ``area`` of each shape. One that encloses nothing may have no row."""
-    pieces = grid.pieces(_polygons(layer).selectExpr("*", "0 AS member", _ORIGIN))
-    return _covered_area(pieces, attributes(layer), 1, grid)
+    keys = attributes(layer)
+    pieces = _upward_pieces(_polygons(layer).selectExpr("*", "0 AS member", _ORIGIN), keys, grid)
+    return _area(_classified(_walls(pieces, grid), pieces, keys, grid), keys)
 
 
 def union_areas(layer: DataFrame, keys: Sequence[str], member: str, grid: Grid = Grid()) -> DataFrame:
-    """For each group of shapes with the same ``keys``, the ``area`` that any of them covers."""
+    """For each group of shapes with the same ``keys``, the ``area`` that any of them covers.
+
+    Where many shapes are piled up, edges are first compared with a small random share of them,
+    then with larger ones. Each share buries most of what is left, so the work is near linear.
+    """
     distinct = sites(_polygons(layer), member, by=tuple(keys)).withColumnRenamed("site_id", "member")
     origins = _polygons(layer).groupBy(*keys).agg(F.expr(f"min({shapes.FIRST_VERTEX.x}) AS origin"))
-    return _covered_area(grid.pieces(lookup(distinct, origins, keys, "inner")), keys, 1, grid)
+    pieces = _upward_pieces(lookup(distinct, origins, keys, "inner"), keys, grid)
+    piles = pieces.groupBy(*keys, *CELL).agg(F.count_distinct("member").alias("members"))
+    tallest = piles.selectExpr("greatest(max(members), 1)").first()[0]
+
+    # The shares are ranges of a hash, each ending SHARE_GROWTH times as far as the one before.
+    chance, limit, done = F.pmod(F.xxhash64("member"), tallest), FIRST_SHARE, 0
+    walls = _walls(pieces, grid)
+    while done < tallest:
+        share = pieces.where(chance.between(done, limit - 1))
+        walls = _classified(materialize(walls) if done else walls, share, keys, grid).where("in_others = 0")
+        done, limit = limit, limit * SHARE_GROWTH
+    return _area(walls, keys)
 
 
 def overlap_areas(pairs: DataFrame, left: DataFrame, right: DataFrame, grid: Grid = Grid()) -> DataFrame:
@@ -45,71 +65,72 @@ def overlap_areas(pairs: DataFrame, left: DataFrame, right: DataFrame, grid: Gri
     first = _polygons(left).selectExpr("* EXCEPT (shape)", "shape AS first", _ORIGIN)
     both = lookup(lookup(pairs, first, attributes(left), "inner"), _polygons(right), attributes(right), "inner")
     members = both.selectExpr(*keys, "origin", "posexplode(array(first, shape)) AS (member, shape)")
-    return _covered_area(grid.pieces(members), keys, 2, grid)
+    pieces = _upward_pieces(members, keys, grid)
+    return _area(_classified(_walls(pieces, grid), pieces, keys, grid).where("in_others = 1"), keys)
 
 
 def _polygons(layer: DataFrame) -> DataFrame:
     return layer.where((F.col("shape.kind") == "polygon") & ~shapes.is_void())
 
 
-def _covered_area(pieces: DataFrame, keys: Sequence[str], depth: int, grid: Grid) -> DataFrame:
-    """For each group of polygon pieces, the area inside at least ``depth`` of its members."""
+def _upward_pieces(members: DataFrame, keys: Sequence[str], grid: Grid) -> DataFrame:
     upward = Segment("if(y1 < y2, x1, x2)", "least(y1, y2)", "if(y1 < y2, x2, x1)", "greatest(y1, y2)")
-    described = [*keys, *CELL, "member", "path_no", "vertex_no"]
-    pieces = materialize(pieces.selectExpr(*described, "origin", "past_spine", *as_columns(upward)))
+    kept = [*keys, *CELL, *EDGE, "origin", "past_spine"]
+    return materialize(grid.pieces(members).selectExpr(*kept, *as_columns(upward)))
+
+
+def _walls(pieces: DataFrame, grid: Grid) -> DataFrame:
+    """The stretches over which edges rise within a cell, from the height ``low`` to ``high``."""
+    edge, cell = Segment.named(), grid.cell
+    at_borders = f"{planar.height_at_x(edge, cell.min_x)}, {planar.height_at_x(edge, cell.max_x)}"
+    return pieces.selectExpr(
+        "* EXCEPT (past_spine)",
+        f"greatest(y1, {cell.min_y}, least({at_borders})) AS low",
+        f"least(y2, {cell.max_y}, greatest({at_borders})) AS high",
+        "0L AS in_own",
+    ).where(f"low < high AND (x1 != x2 OR {grid.index('x1')} = cell_x)")
+
 
-    # Going up a wall, the point just left of it enters or leaves a member at each of these heights.
-    spans = f"inline(array({', '.join(_spans(grid))})) AS (first, last, flips)"
-    events = (
-        join_cells(pieces, _walls(pieces, grid), [*keys, *CELL])
+def _classified(walls: DataFrame, pieces: DataFrame, keys: Sequence[str], grid: Grid) -> DataFrame:
+    """Cuts walls where the point just left of them enters or leaves a member of ``pieces``.
+
+    Each stretch says whether that point is ``in_own`` member, and ``in_others`` how many.
+    """
+    spans = (
+        join_cells(pieces, walls, [*keys, *CELL])
         .selectExpr(
             "*",
             f"{_lead(WALL.start, OTHER.start, 'l.y1 >= r.y1')} AS lead_below",
             f"{_lead(WALL.end, OTHER.end, 'l.y2 <= r.y2')} AS lead_above",
         )
-        .selectExpr("r.*", "l.member AS flipped", spans)
+        .selectExpr("r.*", "l.member AS flipped", f"inline(array({', '.join(_spans(grid))}))")
         .where("first IS NOT NULL AND greatest(first, low) < least(last, high)")
-        .selectExpr(
-            *described,
-            "flipped",
-            "flips",
-            "origin",
-            *Segment._fields,
-            "explode(array(greatest(first, low), least(last, high))) AS y",
-        )
-        .selectExpr(*described, "flipped", "flips", "y", f"{_from_origin()} AS x")
-        .repartition(*described)
     )
+    flips = spans.selectExpr(*walls.columns, "flipped", "explode(array(greatest(first, low), last)) AS y")
+    wall = [*keys, *CELL, *EDGE, "low"]
+    events = union_all([walls.withColumn("y", F.col("low")), flips.where("y < high")]).repartition(*wall)
+
     so_far = (Window.unboundedPreceding, Window.currentRow)
-    per_member = Window.partitionBy(*described, "flipped").orderBy("y").rowsBetween(*so_far)
-    up_the_wall = Window.partitionBy(*described).orderBy("y")
-    enters = F.col("flips") * (F.sum("flips").over(per_member) % 2 * 2 - 1)
-    own = F.expr("if(flipped = member, enters, 0)")
-    stretches = events.withColumn("enters", enters).select(
-        *keys,
-        F.sum("enters").over(up_the_wall.rowsBetween(*so_far)).alias("inside"),
-        F.sum(own).over(up_the_wall.rowsBetween(*so_far)).alias("inside_own"),
-        (F.lead("y").over(up_the_wall) - F.col("y")).alias("height"),
-        ((F.lead("x").over(up_the_wall) + F.col("x")) / 2).alias("middle"),
+    per_member = Window.partitionBy(*wall, "flipped").orderBy("y")
+    upwards = Window.partitionBy(*wall).orderBy("y")
+    enters = F.row_number().over(per_member) % 2 * 2 - 1
+    own, others = F.expr("if(flipped = member, enters, 0)"), F.expr("if(flipped != member, enters, 0)")
+    stretches = events.withColumn("enters", enters).withColumns(
+        {
+            "in_own": F.col("in_own") + F.sum(own).over(upwards.rowsBetween(*so_far)),
+            "in_others": F.sum(others).over(upwards.rowsBetween(*so_far)),
+            "high": F.coalesce(F.lead("y").over(upwards), "high"),
+            "low": F.col("y"),
+        }
     )
-    # A wall bounds the region where its own member decides whether the depth is reached.
-    bounding = stretches.where(f"height > 0 AND inside - inside_own = {depth - 1}")
-    return bounding.groupBy(*keys).agg(F.expr("sum((2 * inside_own - 1) * height * middle) AS area"))
-
-
-def _from_origin() -> str:
-    return planar.x_at_height(Segment("(x1 - origin)", "y1", "(x2 - origin)", "y2"), "y")
+    return stretches.where("low < high").select(*walls.drop("in_others").columns, "in_others")
 
 
-def _walls(pieces: DataFrame, grid: Grid) -> DataFrame:
-    """The pieces that rise within their cell, from the height ``low`` to ``high``."""
-    edge, cell = Segment.named(), grid.cell
-    at_borders = f"{planar.height_at_x(edge, cell.min_x)}, {planar.height_at_x(edge, cell.max_x)}"
-    return pieces.selectExpr(
-        "*",
-        f"greatest(y1, {cell.min_y}, least({at_borders})) AS low",
-        f"least(y2, {cell.max_y}, greatest({at_borders})) AS high",
-    ).where(f"low < high AND (x1 != x2 OR {grid.index('x1')} = cell_x)")
+def _area(boundary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Adds up what lies left of the walls where the region ends, less that where it begins."""
+    from_origin = Segment("(x1 - origin)", "y1", "(x2 - origin)", "y2")
+    middle = planar.x_at_height(from_origin, "(low + high) / 2")
+    return boundary.groupBy(*keys).agg(F.expr(f"sum((2 * in_own - 1) * (high - low) * {middle}) AS area"))
 
 
 def _lead(wall_end: Point, other_end: Point, at_other_end: str) -> str:
@@ -122,14 +143,14 @@ def _lead(wall_end: Point, other_end: Point, at_other_end: str) -> str:
 def _spans(grid: Grid) -> list[str]:
     """The ranges of height over which a piece flips the point just left of a wall.
 
-    These are the terms of ``Grid.flips`` as functions of height. The wall paired with itself adds
-    a range that flips nothing and marks its two ends.
+    These are the terms of ``Grid.flips`` as functions of height. Of two edges that coincide, the
+    one that comes first counts as the left one.
     """
     cell = grid.cell
-    wall_order, other_order = (f"({p}member, {p}path_no, {p}vertex_no)" for p in ("r.", "l."))
+    wall_order, other_order = (f"({', '.join(side + name for name in EDGE)})" for side in ("r.", "l."))
 
-    def span(condition: str, first: str, last: str, flips: int = 1) -> str:
-        return f"struct(CASE WHEN {condition} THEN {first} END AS a, {last} AS b, {flips} AS c)"
+    def span(condition: str, first: str, last: str) -> str:
+        return f"struct(CASE WHEN {condition} THEN {first} END AS first, {last} AS last)"
 
     bottom, top = "greatest(l.y1, r.y1)", "least(l.y2, r.y2)"
     crossing = f"{bottom} + ({top} - {bottom}) * try_divide(lead_below, lead_below - lead_above)"
@@ -143,5 +164,4 @@ def _spans(grid: Grid) -> list[str]:
         span("l.past_spine", "low", "high"),
         span(f"l.x1 < {cell.min_x} AND l.y1 < {cell.max_y}", "low", "l.y1"),
         span(f"l.x2 < {cell.min_x} AND l.y2 < {cell.max_y}", "low", "l.y2"),
-        span(f"{other_order} = {wall_order}", "low", "high", flips=0),
     ]

@@ -51,7 +51,7 @@ def downstream_distance_to_plant(
 def project_upstream_pipes(spark: SparkSession, source: Source, settings: Settings = EXTRACT) -> DataFrame:
     """Sizes the sanitary network that drains through each project and depends on it during work."""
     catalog = Catalog(spark, source, settings)
-    flows = materialize(_sanitary_flows(catalog))
+    flows = _sanitary_flows(catalog)
     touched = materialize(views.touched_by_projects(catalog, flows))
     upstream = upstream_totals(flows, touched, PROJECT)
     return (

@@ -14,6 +14,9 @@ from digzone.operators.components import connected_components
 from digzone.operators.routes import follow_chains, shortest_routes
 from tests.support.tables import assert_same_rows, rows
 
+# With the first limit only the tiniest components fit in a task, with the second all do.
+ROWS_PER_TASK = [2, 100_000]
+
 
 @pytest.fixture(scope="module")
 def links() -> list[tuple[int, int, float]]:
@@ -65,7 +68,8 @@ def test_chains_are_followed_to_their_end_and_cycles_stay_open(spark):
     assert found.count() == 3000
 
 
-def test_shortest_routes_equal_those_of_dijkstra(spark, links):
+@pytest.mark.parametrize("rows_per_task", ROWS_PER_TASK)
+def test_shortest_routes_equal_those_of_dijkstra(spark, links, rows_per_task):
     targets = [links[position][1] for position in (100, 598, 950)] + [42]
     feeders = defaultdict(list)
     for a, b, length in links:
@@ -85,11 +89,13 @@ def test_shortest_routes_equal_those_of_dijkstra(spark, links):
     found = shortest_routes(
         spark.createDataFrame(links, "node bigint, next bigint, cost double"),
         spark.createDataFrame(zip(targets), "node bigint"),
+        rows_per_task,
     )
     assert_same_rows(rows(found), [(node, float(by_length[node][0]), *by_hops[node]) for node in by_hops])
 
 
-def test_upstream_totals_equal_a_search_from_every_group(spark, links, monkeypatch):
+@pytest.mark.parametrize("rows_per_task", ROWS_PER_TASK)
+def test_upstream_totals_equal_a_search_from_every_group(spark, links, monkeypatch, rows_per_task):
     monkeypatch.setattr(drainage, "BUCKET_STEPS", 16)
     pipes = [*links, (None, links[5][0], 3.0), (links[7][1], None, 4.0)]
     ending_at = defaultdict(list)
@@ -104,7 +110,7 @@ def test_upstream_totals_equal_a_search_from_every_group(spark, links, monkeypat
     columns = "node bigint, next bigint, length double"
     chosen = [(key, *pipes[number]) for key, group in enumerate(groups) for number in group]
     found = drainage.upstream_totals(
-        spark.createDataFrame(pipes, columns), spark.createDataFrame(chosen, f"key int, {columns}"), ["key"]
+        spark.createDataFrame(pipes, columns), spark.createDataFrame(chosen, f"key int, {columns}"), ["key"], rows_per_task
     )
     expected = [(key, len(own), sum(pipes[n][2] for n in own)) for key, own in enumerate(above) if own]
     assert_same_rows(rows(found.where("pipes != 0 OR length != 0")), expected)

@@ -8,9 +8,10 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from digzone.operators.offset import offset_shapes
-from digzone.operators.overlay import areas
+from digzone.operators.overlay import areas, union_areas
 from digzone.plans import measures
 from digzone.settings import EXTRACT
 from digzone.sources.snapshots import SnapshotTable
@@ -88,6 +89,12 @@ def test_project_footprint_area(spark, request, district, cell_size):
     assert_same_rows(rows(found), expected, tolerance=1e-6)
 
 
+def test_the_union_of_a_tall_pile(spark):
+    steps = [box(n / 4, n / 4, n / 4 + 300, n / 4 + 300) for n in range(400)]
+    pile = layer(spark, "id", steps + steps[:50]).withColumn("pile", F.lit(1))
+    assert_same_rows(rows(union_areas(pile, ["pile"], "id")), [(1, 300**2 + 399 * (300**2 - 299.75**2))])
+
+
 @pytest.mark.parametrize(("district", "cell_size"), CASES)
 def test_pipe_length_inside_buffers(spark, request, district, cell_size):
     folder = request.getfixturevalue(district)
