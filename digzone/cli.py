@@ -21,7 +21,13 @@ from digzone.streaming.runner import StreamOptions
 # Credentials come from the environment, so that they show in no process list.
 JDBC_VARIABLES = {"user": "DIGZONE_JDBC_USER", "password": "DIGZONE_JDBC_PASSWORD"}
 
-PARSERS = {int: int, float: float, str: str, date: date.fromisoformat, datetime: datetime.fromisoformat}
+PARSERS = {
+    int: int,
+    float: float,
+    str: str,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:

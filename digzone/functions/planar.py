@@ -96,12 +96,14 @@ def clamp(value: str, low: str, high: str) -> str:
 
 def side(segment: Segment, point: Point) -> str:
     """Positive if the point is left of the segment's line, negative if right, zero if on it."""
-    return f"({segment.dx} * ({point.y} - {segment.y1}) - {segment.dy} * ({point.x} - {segment.x1}))"
+    to_point = Segment(*segment.start, *point)
+    return f"({segment.dx} * {to_point.dy} - {segment.dy} * {to_point.dx})"
 
 
 def projection(segment: Segment, point: Point) -> str:
     """How far along the segment the point lies: 0 at its start, its squared length at its end."""
-    return f"({segment.dx} * ({point.x} - {segment.x1}) + {segment.dy} * ({point.y} - {segment.y1}))"
+    to_point = Segment(*segment.start, *point)
+    return f"({segment.dx} * {to_point.dx} + {segment.dy} * {to_point.dy})"
 
 
 def boxes_meet(a: Box, b: Box) -> str:

@@ -21,7 +21,9 @@ def timestamp(moment: datetime) -> Column:
 def years_before(moment: datetime, years: int) -> datetime:
     """The same day and time some calendar years earlier; 29 February falls back to the 28th."""
     year = moment.year - years
-    return moment.replace(year=year, day=min(moment.day, calendar.monthrange(year, moment.month)[1]))
+    return moment.replace(
+        year=year, day=min(moment.day, calendar.monthrange(year, moment.month)[1])
+    )
 
 
 def month_ends(first: date, last: date) -> list[datetime]:

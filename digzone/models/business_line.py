@@ -45,7 +45,9 @@ def classify_request_business_line(
     )
     text = F.lower(F.coalesce("description", F.lit("")))
     worded = calls.withColumn("words", F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0))
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES, binary=True)
+    hashing = HashingTF(
+        inputCol="words", outputCol="features", numFeatures=WORD_FEATURES, binary=True
+    )
     predicted = _predict(hashing.transform(worded))
     return predicted.select("request_id", "known_line", "data_role", "predicted_line", "confidence")
 
@@ -55,7 +57,9 @@ def _predict(calls: DataFrame) -> DataFrame:
     seen = sorted(line for (line,) in training.select("known_line").distinct().collect())
     if len(seen) < 2:
         options = seen or LINES
-        return calls.withColumns({"predicted_line": F.lit(options[0]), "confidence": F.lit(1 / len(options))})
+        return calls.withColumns(
+            {"predicted_line": F.lit(options[0]), "confidence": F.lit(1 / len(options))}
+        )
     label = F.array_position(F.lit(seen), F.col("known_line")) - 1
     model = NaiveBayes().fit(training.withColumn("label", label))
     return model.transform(calls).withColumns(

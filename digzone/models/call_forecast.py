@@ -34,17 +34,25 @@ def forecast_project_calls(
         "previous_level": _level_before(year - 1),
         "level": _level_before(year),
     }
-    calls = catalog.layer("work_requests").select("request_id", F.year("request_date").alias("year"), "shape")
+    calls = catalog.layer("work_requests").select(
+        "request_id", F.year("request_date").alias("year"), "shape"
+    )
     places = sites(
         calls.where(F.col("year") <= year).distinct(),
         "request_id",
         *(measure.alias(name) for name, measure in measures.items()),
     )
-    totals = views.touched_by_projects(catalog, places).groupBy(PROJECT).agg(*(F.sum(m).alias(m) for m in measures))
+    totals = (
+        views.touched_by_projects(catalog, places)
+        .groupBy(PROJECT)
+        .agg(*(F.sum(m).alias(m) for m in measures))
+    )
     history = materialize(views.projects(catalog).join(totals, PROJECT, "left").fillna(0))
 
     outcome, predictor = F.log1p(previous), F.log1p("previous_level")
-    slope, intercept = history.select(F.regr_slope(outcome, predictor), F.regr_intercept(outcome, predictor)).first()
+    slope, intercept = history.select(
+        F.regr_slope(outcome, predictor), F.regr_intercept(outcome, predictor)
+    ).first()
     if slope is None:
         slope, intercept = 1.0, 0.0
     forecast = F.round(F.greatest(F.expm1(intercept + slope * F.log1p("level")), F.lit(0.0)), 6)
@@ -54,4 +62,6 @@ def forecast_project_calls(
 def _level_before(year: int) -> Column:
     """Aggregate: the smoothed calls per year up to the end of the year before."""
     years_back = year - 1 - F.col("year")
-    return F.sum(F.when(years_back >= 0, (1 - YEARLY_DECAY) * F.pow(F.lit(YEARLY_DECAY), years_back)))
+    return F.sum(
+        F.when(years_back >= 0, (1 - YEARLY_DECAY) * F.pow(F.lit(YEARLY_DECAY), years_back))
+    )

@@ -34,13 +34,17 @@ def predict_severe_pipe_defects(
     catalog = Catalog(spark, source, settings)
     scored_at = years_before(catalog.settings.as_of, horizon_years)
     date = F.col("inspection_date")
-    earlier = _known_at(catalog, years_before(scored_at, horizon_years), date < timestamp(scored_at))
+    earlier = _known_at(
+        catalog, years_before(scored_at, horizon_years), date < timestamp(scored_at)
+    )
     training = materialize(earlier.where("later_severe IS NOT NULL"))
     pipes = _known_at(catalog, scored_at, date <= timestamp(catalog.settings.as_of))
 
     severe, examples = training.selectExpr("count_if(later_severe)", "count(*)").first()
     if severe in (0, examples):
-        return pipes.select("line_id", "later_severe", F.lit((severe + 1) / (examples + 2)).alias("risk"))
+        return pipes.select(
+            "line_id", "later_severe", F.lit((severe + 1) / (examples + 2)).alias("risk")
+        )
     labelled = _with_features(training).withColumn("label", F.col("later_severe").cast("double"))
     model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(labelled)
     risk = vector_to_array("probability")[1].alias("risk")
@@ -57,7 +61,9 @@ def _known_at(catalog: Catalog, moment: datetime, usable: Column) -> DataFrame:
         .distinct()
         .groupBy("line_id")
         .agg(
-            F.max(F.when(before, F.struct("inspection_date", "inspection_id", "grade"))).alias("last"),
+            F.max(
+                F.when(before, F.struct("inspection_date", "inspection_id", "grade"))
+            ).alias("last"),
             F.avg(F.when(before, F.col("grade"))).alias("mean_grade"),
             F.bool_or(F.when(~before, F.col("grade") >= LEAST_SEVERE_GRADE)).alias("later_severe"),
         )
@@ -84,6 +90,8 @@ def _known_at(catalog: Catalog, moment: datetime, usable: Column) -> DataFrame:
 
 
 def _with_features(pipes: DataFrame) -> DataFrame:
-    hasher = FeatureHasher(inputCols=CATEGORIES, outputCol="categories", numFeatures=CATEGORY_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=CATEGORIES, outputCol="categories", numFeatures=CATEGORY_FEATURES
+    )
     assembler = VectorAssembler(inputCols=[*MEASURES, "categories"], outputCol="features")
     return assembler.transform(hasher.transform(pipes))

@@ -35,7 +35,9 @@ VOTES_PER_GROUP = 3
 DOUBT = 2
 
 
-def impute_pipe_material(spark: SparkSession, source: Source, settings: Settings = EXTRACT) -> DataFrame:
+def impute_pipe_material(
+    spark: SparkSession, source: Source, settings: Settings = EXTRACT
+) -> DataFrame:
     """Predicts the material of every pipe from its age, size and surroundings.
 
     Each group of peers votes with the shares of materials among its *other* members. A pipe's own
@@ -58,13 +60,18 @@ def impute_pipe_material(spark: SparkSession, source: Source, settings: Settings
         for name, shared, weight in PEER_GROUPS
     )
     described = [*PIPE, "known_material"]
-    members = pipes.selectExpr(*described, f"inline(array_distinct(array({groups})))").where("peers IS NOT NULL")
+    members = pipes.selectExpr(*described, f"inline(array_distinct(array({groups})))").where(
+        "peers IS NOT NULL"
+    )
     winners = (
         _votes_of_others(members)
         .groupBy(*described, "material")
         .agg(F.round(F.sum("vote"), 9).alias("score"))
         .groupBy(described)
-        .agg(best(F.col("score"), F.col("material"), where=F.col("score").isNotNull()).alias("winner"))
+        .agg(
+            best(F.col("score"), F.col("material"), where=F.col("score").isNotNull())
+            .alias("winner")
+        )
     )
     return winners.selectExpr(*described, "winner.label AS predicted_material")
 
@@ -78,19 +85,26 @@ def _votes_of_others(members: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("pipes"))
     )
     # A reserve is kept, because leaving a pipe out can push its material out of the lead.
-    ranked = top_per_group(counts, group, [F.desc("pipes"), "material"], VOTES_PER_GROUP + 1, "rank")
+    ranked = top_per_group(
+        counts, group, [F.desc("pipes"), "material"], VOTES_PER_GROUP + 1, "rank"
+    )
     entries = F.sort_array(F.collect_list(F.expr("struct(-pipes AS minus_pipes, material)")))
     leading = ranked.groupBy(group).agg(entries.alias("leading"))
     sizes = counts.groupBy(group).agg(F.sum("pipes").alias("known"))
 
     own_place = "int(array_position(leading.material, known_material)) - 1"
-    without_own = "struct(get(leading, own_place).minus_pipes + 1 AS minus_pipes, known_material AS material)"
+    one_fewer = "get(leading, own_place).minus_pipes + 1"
+    without_own = f"struct({one_fewer} AS minus_pipes, known_material AS material)"
     falls_out = f"own_place >= 0 AND {without_own} > get(leading, {VOTES_PER_GROUP})"
     others = "nullif(-minus_pipes - int(place <=> own_place), 0)"
     share = f"{others} / (known - int(known_material IS NOT NULL) + {DOUBT})"
     return (
         lookup(members, leading.join(sizes, group), group)
-        .selectExpr("*", f"{own_place} AS own_place", f"if({falls_out}, own_place, {VOTES_PER_GROUP}) AS left_out")
+        .selectExpr(
+            "*",
+            f"{own_place} AS own_place",
+            f"if({falls_out}, own_place, {VOTES_PER_GROUP}) AS left_out",
+        )
         .selectExpr("*", "posexplode_outer(leading) AS (place, entry)")
         .where("place IS DISTINCT FROM left_out")
         .select("*", "entry.*")

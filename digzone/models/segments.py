@@ -43,13 +43,17 @@ def segment_projects(
     catalog = Catalog(spark, source, settings)
     totals = pooled_totals(tally(catalog, LAYERS), LAYERS).source.where("project_id IS NOT NULL")
     projects = materialize(
-        totals.selectExpr("project_id", *(f"{formula} AS {name}" for name, formula in FIGURES.items()))
+        totals.selectExpr(
+            "project_id", *(f"{formula} AS {name}" for name, formula in FIGURES.items())
+        )
     )
     projects = projects.withColumn("scores", _standard_scores(projects))
     if not projects.isEmpty():
         vectors = projects.withColumn("features", array_to_vector("scores"))
         model = KMeans(k=segments, seed=SEED, tol=0.01).fit(vectors.orderBy("project_id"))
-        projects, centres = model.transform(vectors), [centre.tolist() for centre in model.clusterCenters()]
+        projects, centres = model.transform(vectors), [
+            centre.tolist() for centre in model.clusterCenters()
+        ]
     else:
         projects, centres = projects.withColumn("prediction", F.lit(0)), [[0.0] * len(FIGURES)]
 
@@ -62,7 +66,9 @@ def segment_projects(
         "project_id",
         of_own_centre([by_activity.index(centre) + 1 for centre in centres]).alias("segment"),
         of_own_centre([_profile(centre) for centre in centres]).alias("profile"),
-        F.round(F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap)), 6).alias("distance"),
+        F.round(
+            F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap)), 6
+        ).alias("distance"),
         *FIGURES,
     )
 
@@ -70,7 +76,9 @@ def segment_projects(
 def _standard_scores(projects: DataFrame) -> Column:
     logs = [F.log1p(name) for name in FIGURES]
     moments = projects.select(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    return F.array(*((log - (mean or 0.0)) / (spread or 1.0) for log, (mean, spread) in zip(logs, moments)))
+    return F.array(
+        *((log - (mean or 0.0)) / (spread or 1.0) for log, (mean, spread) in zip(logs, moments))
+    )
 
 
 def _profile(centre: Sequence[float]) -> str:

@@ -74,7 +74,9 @@ def solve_by_component(
     sizes = labelled.groupBy("component").count()
     total, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
 
-    buckets = max(math.ceil(total / rows_per_task), rows.sparkSession.sparkContext.defaultParallelism)
+    buckets = max(
+        math.ceil(total / rows_per_task), rows.sparkSession.sparkContext.defaultParallelism
+    )
     modest, results = labelled.withColumn("bucket", F.pmod(F.xxhash64("component"), buckets)), []
     if largest > rows_per_task:
         large = materialize(sizes.where(F.col("count") > rows_per_task))
@@ -101,4 +103,8 @@ def _label_locally(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
 def _disagreements(labels: DataFrame) -> DataFrame:
     """Edges between the labels that different tasks gave to one node."""
     least = F.min("label").over(Window.partitionBy("graph", "node"))
-    return labels.select("graph", F.col("label").alias("a"), least.alias("b")).where("a != b").distinct()
+    return (
+        labels.select("graph", F.col("label").alias("a"), least.alias("b"))
+        .where("a != b")
+        .distinct()
+    )

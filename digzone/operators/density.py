@@ -44,7 +44,9 @@ def density_clusters(records: DataFrame, radius: float, min_neighbours: int) ->
     clusters = connected_components(_cell_links(core, cells, fine, radius))
     named = cells.selectExpr("cell", "first.id AS node").join(clusters, "node", "left")
     named = named.selectExpr("cell", "coalesce(component, node) AS cluster")
-    core = materialize(lookup(_in_cells(core, fine), named, ["cell"], "inner").select("x", "y", "cluster"))
+    core = materialize(
+        lookup(_in_cells(core, fine), named, ["cell"], "inner").select("x", "y", "cluster")
+    )
 
     border = (
         _neighbours(places.where("NOT is_core"), core, radius)
@@ -92,11 +94,15 @@ def _boxes(core: DataFrame, grid: Grid) -> DataFrame:
     """For each cell, the number of its core points, their bounds and the ``first`` of them."""
     bounds = as_columns(Box("x", "y", "x", "y").merged())
     first = "struct(min(id) AS id, min_by(x, id) AS x, min_by(y, id) AS y) AS first"
-    return _in_cells(core, grid).groupBy("cell").agg(*map(F.expr, ["count(*) AS points", first, *bounds]))
+    return (
+        _in_cells(core, grid)
+        .groupBy("cell")
+        .agg(*map(F.expr, ["count(*) AS points", first, *bounds]))
+    )
 
 
 def _cell_links(core: DataFrame, cells: DataFrame, grid: Grid, radius: float) -> DataFrame:
-    """Edges ``a``-``b`` between the cells that hold neighbouring core points, by their least ids."""
+    """Edges ``a``-``b`` between the cells with neighbouring core points, by their least ids."""
     steps = math.floor(radius / grid.size) + 1
     offsets = ", ".join(
         f"struct(cell.x + {dx} AS x, cell.y + {dy} AS y)"
@@ -112,7 +118,8 @@ def _cell_links(core: DataFrame, cells: DataFrame, grid: Grid, radius: float) ->
 
     gap = planar.box_distance(Box.named("one."), Box.named("two."))
     verdict = f"""CASE WHEN {_within("one.first.", "two.first.", radius)} THEN 'linked'
-        WHEN least(one.points, two.points) <= {FEW_POINTS} THEN 'compare' ELSE 'split' END AS verdict"""
+        WHEN least(one.points, two.points) <= {FEW_POINTS} THEN 'compare'
+        ELSE 'split' END AS verdict"""
     links = []
     while True:
         possible = pairs.where(f"{gap} <= {double(radius)}").selectExpr("*", verdict)
@@ -125,7 +132,9 @@ def _cell_links(core: DataFrame, cells: DataFrame, grid: Grid, radius: float) ->
         links = [materialize(union_all(links).distinct())]
         undecided = undecided.join(links[0], ["a", "b"], "left_anti")
         finer = Grid(grid.size / SPLIT)
-        parts = _boxes(core, finer).selectExpr("struct(*) AS item", f"{_cell(grid, Point.named('first.'))} AS cell")
+        parts = _boxes(core, finer).selectExpr(
+            "struct(*) AS item", f"{_cell(grid, Point.named('first.'))} AS cell"
+        )
         pairs, grid = _expand(undecided, parts), finer
 
 

@@ -62,10 +62,16 @@ def _totals_by_joins(rows: DataFrame) -> DataFrame:
 
     # A chosen pipe that drains to a reached node is in that node's totals, and is taken out again.
     own = lookup(chosen, intervals.selectExpr("node AS next", "tree", "start"), ["next"], "inner")
-    own = own.selectExpr("group", "tree", "start", "true AS is_own", "-1L AS pipes", "-length AS length")
+    own = own.selectExpr(
+        "group", "tree", "start", "true AS is_own", "-1L AS pipes", "-length AS length"
+    )
     entries = union_all([reached.drop("node").withColumn("is_own", F.lit(False)), own])
-    entries = max_before(entries, ["group", "tree"], ["start", "is_own"], F.col("end"), "covered_to")
-    return entries.where("is_own = coalesce(start < covered_to, false)").select("group", "pipes", "length")
+    entries = max_before(
+        entries, ["group", "tree"], ["start", "is_own"], F.col("end"), "covered_to"
+    )
+    return entries.where("is_own = coalesce(start < covered_to, false)").select(
+        "group", "pipes", "length"
+    )
 
 
 def _spanning_forest(links: DataFrame) -> DataFrame:
@@ -80,7 +86,7 @@ def _spanning_forest(links: DataFrame) -> DataFrame:
 
 
 def _intervals(pipes: DataFrame, forest: DataFrame) -> DataFrame:
-    """For each node its ``tree``, its ``start`` and ``end`` on the walk, and its subtree's totals."""
+    """Each node's ``tree``, its ``start`` and ``end`` on the walk, and its subtree's totals."""
     previous_sibling = max_before(forest, ["parent"], ["node"], F.col("node"), "sibling")
     nodes = (
         union_all(

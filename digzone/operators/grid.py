@@ -62,7 +62,8 @@ def _spine() -> str:
 
     low, high = shapes.EXTENT.min_y, shapes.EXTENT.max_y
     spine = Segment(x_of_vertex_at(low), low, x_of_vertex_at(high), high)
-    return f"CASE WHEN shape.kind = 'polygon' THEN struct({', '.join(planar.as_columns(spine))}) END"
+    fields = ", ".join(planar.as_columns(spine))
+    return f"CASE WHEN shape.kind = 'polygon' THEN struct({fields}) END"
 
 
 @dataclass(frozen=True)

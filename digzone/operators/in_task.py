@@ -78,10 +78,20 @@ def upstream_totals(rows: pa.Table) -> pa.Table:
             for start, end in zip(bounds[::2], bounds[1::2]):
                 entering = side_links[bisect_left(joins_at, start) : bisect_left(joins_at, end)]
                 nodes.update(node for _, node in entering)
-        own = [size for _, node, size in chosen if node in spans and bisect_right(bounds, spans[node][0]) % 2]
+        own = [
+            size
+            for _, node, size in chosen
+            if node in spans and bisect_right(bounds, spans[node][0]) % 2
+        ]
         pairs = list(zip(bounds[::2], bounds[1::2]))
         pipes = sum(end - start for start, end in pairs) - len(own)
-        found.append((group, pipes, sum(length_before[end] - length_before[start] for start, end in pairs) - sum(own)))
+        found.append(
+            (
+                group,
+                pipes,
+                sum(length_before[end] - length_before[start] for start, end in pairs) - sum(own),
+            )
+        )
     return _table(found, group=rows["group"].type, pipes=pa.int64(), length=rows["length"].type)
 
 

@@ -63,7 +63,9 @@ def apply_updates(target: DataFrame, key: str, *updates: Update) -> DataFrame:
             applies &= update.where
         for name in _assigned(update, key):
             kept = F.lit(update.defaults[name]) if name in update.defaults else F.col(name)
-            values[name] = F.when(applies, F.col(f"{slot}.{name}")).otherwise(values.get(name, kept))
+            values[name] = F.when(applies, F.col(f"{slot}.{name}")).otherwise(
+                values.get(name, kept)
+            )
     return lookup(target, incoming, [key]).withColumns(values).selectExpr(*target.columns)
 
 

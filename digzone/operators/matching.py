@@ -32,7 +32,9 @@ def match_by_ends(
         .agg(F.min(other_key).alias(other_key), F.count("*").alias("copies"))
     )
     both_ways = _ends(lines, key).selectExpr(
-        key, "srid", "stack(2, true, x1, y1, x2, y2, false, x2, y2, x1, y1) AS (as_drawn, x1, y1, x2, y2)"
+        key,
+        "srid",
+        "stack(2, true, x1, y1, x2, y2, false, x2, y2, x1, y1) AS (as_drawn, x1, y1, x2, y2)",
     )
     pairs = join_cells(
         _in_cells(targets, grid, 0.0),
@@ -42,7 +44,9 @@ def match_by_ends(
     offset, turned = _offset(LEFT, RIGHT), _offset(LEFT, Segment(*RIGHT.end, *RIGHT.start))
     closest = best(-F.expr(planar.comparable("offset")), F.col(other_key), "offset")
     return (
-        pairs.selectExpr(key, other_key, "copies", "as_drawn", f"{offset} AS offset", f"{turned} AS turned")
+        pairs.selectExpr(
+            key, other_key, "copies", "as_drawn", f"{offset} AS offset", f"{turned} AS turned"
+        )
         .where("offset < turned OR offset = turned AND as_drawn")
         .where(f"{planar.comparable('offset')} <= {double(limit)}")
         .groupBy(key)
@@ -63,4 +67,5 @@ def _in_cells(ends: DataFrame, grid: Grid, margin: float) -> DataFrame:
 
 
 def _offset(a: Segment, b: Segment) -> str:
-    return f"greatest({planar.point_distance(a.start, b.start)}, {planar.point_distance(a.end, b.end)})"
+    starts, ends = planar.point_distance(a.start, b.start), planar.point_distance(a.end, b.end)
+    return f"greatest({starts}, {ends})"

@@ -57,7 +57,9 @@ def nearest(origins: DataFrame, targets: DataFrame, count: int, grid: Grid = Gri
 
 def _levels(boxes: DataFrame, grid: Grid) -> list[Grid]:
     """The pyramid's grids from the top, where a few cells span all targets."""
-    span = boxes.selectExpr("greatest(max(min_x) - min(min_x), max(min_y) - min(min_y), 0D)").first()[0]
+    span = boxes.selectExpr(
+        "greatest(max(min_x) - min(min_x), max(min_y) - min(min_y), 0D)"
+    ).first()[0]
     sizes = [grid.size * FAN_OUT**2]
     while sizes[-1] * FAN_OUT < span:
         sizes.append(sizes[-1] * FAN_OUT)

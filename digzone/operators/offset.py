@@ -41,7 +41,9 @@ def offset_shapes(layer: DataFrame, distance: float, tolerance: float) -> DataFr
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             outlines = [
-                _outline(edges.values.to_numpy().reshape(-1, 4), filled.as_py(), distance, tolerance)
+                _outline(
+                    edges.values.to_numpy().reshape(-1, 4), filled.as_py(), distance, tolerance
+                )
                 for edges, filled in zip(batch["edges"], batch["filled"])
             ]
             paths = pa.array(outlines, pa.list_(pa.list_(vertex)))
@@ -58,7 +60,9 @@ def offset_shapes(layer: DataFrame, distance: float, tolerance: float) -> DataFr
     )
 
 
-def _outline(edges: np.ndarray, filled: bool, distance: float, tolerance: float) -> list[list[tuple]]:
+def _outline(
+    edges: np.ndarray, filled: bool, distance: float, tolerance: float
+) -> list[list[tuple]]:
     spacing = tolerance * SCAN_SHARE
     line, x = _interval_ends(*_scan(edges, filled, distance, spacing))
     rings = (np.column_stack([x[ring], line[ring] * spacing]) for ring in _rings(line, x))
@@ -68,13 +72,15 @@ def _outline(edges: np.ndarray, filled: bool, distance: float, tolerance: float)
 def _scan(edges: np.ndarray, filled: bool, distance: float, spacing: float) -> tuple:
     """The line number, left and right of each interval that an edge or the interior covers."""
     first = np.ceil((edges[:, 1::2].min(axis=1) - distance) / spacing).astype(np.int64)
-    counts = np.floor((edges[:, 1::2].max(axis=1) + distance) / spacing).astype(np.int64) - first + 1
+    counts = (
+        np.floor((edges[:, 1::2].max(axis=1) + distance) / spacing).astype(np.int64) - first + 1
+    )
     line = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
     x1, y1, x2, y2 = np.repeat(edges.T, counts, axis=1)
     y, dx, dy = line * spacing, x2 - x1, y2 - y1
 
     def farthest(direction: int) -> np.ndarray:
-        """The reach is greatest from the point of the edge whose normal meets the line, or an end."""
+        """An edge reaches farthest from where its normal just meets the line, or from an end."""
         with np.errstate(divide="ignore", invalid="ignore"):
             along = (y - y1 + direction * distance * np.sign(dy) * dx / np.hypot(dx, dy)) / dy
         along = np.where(dy == 0, direction * dx > 0, np.clip(along, 0, 1))

@@ -37,13 +37,17 @@ def areas(layer: DataFrame, grid: Grid = Grid()) -> DataFrame:
     return _area(_classified(_walls(pieces, grid), pieces, keys, grid), keys)
 
 
-def union_areas(layer: DataFrame, keys: Sequence[str], member: str, grid: Grid = Grid()) -> DataFrame:
+def union_areas(
+    layer: DataFrame, keys: Sequence[str], member: str, grid: Grid = Grid()
+) -> DataFrame:
     """For each group of shapes with the same ``keys``, the ``area`` that any of them covers.
 
     Where many shapes are piled up, edges are first compared with a small random share of them,
     then with larger ones. Each share buries most of what is left, so the work is near linear.
     """
-    distinct = sites(_polygons(layer), member, by=tuple(keys)).withColumnRenamed("site_id", "member")
+    distinct = sites(_polygons(layer), member, by=tuple(keys)).withColumnRenamed(
+        "site_id", "member"
+    )
     origins = _polygons(layer).groupBy(*keys).agg(F.expr(f"min({shapes.FIRST_VERTEX.x}) AS origin"))
     pieces = _upward_pieces(lookup(distinct, origins, keys, "inner"), keys, grid)
     piles = pieces.groupBy(*keys, *CELL).agg(F.count_distinct("member").alias("members"))
@@ -54,16 +58,25 @@ def union_areas(layer: DataFrame, keys: Sequence[str], member: str, grid: Grid =
     walls = _walls(pieces, grid)
     while done < tallest:
         share = pieces.where(chance.between(done, limit - 1))
-        walls = _classified(materialize(walls) if done else walls, share, keys, grid).where("in_others = 0")
+        walls = _classified(
+            materialize(walls) if done else walls, share, keys, grid
+        ).where("in_others = 0")
         done, limit = limit, limit * SHARE_GROWTH
     return _area(walls, keys)
 
 
-def overlap_areas(pairs: DataFrame, left: DataFrame, right: DataFrame, grid: Grid = Grid()) -> DataFrame:
+def overlap_areas(
+    pairs: DataFrame, left: DataFrame, right: DataFrame, grid: Grid = Grid()
+) -> DataFrame:
     """For ``pairs`` of the attributes of two layers, the ``area`` that lies in both shapes."""
     keys = attributes(left) + attributes(right)
     first = _polygons(left).selectExpr("* EXCEPT (shape)", "shape AS first", _ORIGIN)
-    both = lookup(lookup(pairs, first, attributes(left), "inner"), _polygons(right), attributes(right), "inner")
+    both = lookup(
+        lookup(pairs, first, attributes(left), "inner"),
+        _polygons(right),
+        attributes(right),
+        "inner",
+    )
     members = both.selectExpr(*keys, "origin", "posexplode(array(first, shape)) AS (member, shape)")
     pieces = _upward_pieces(members, keys, grid)
     return _area(_classified(_walls(pieces, grid), pieces, keys, grid).where("in_others = 1"), keys)
@@ -74,7 +87,9 @@ def _polygons(layer: DataFrame) -> DataFrame:
 
 
 def _upward_pieces(members: DataFrame, keys: Sequence[str], grid: Grid) -> DataFrame:
-    upward = Segment("if(y1 < y2, x1, x2)", "least(y1, y2)", "if(y1 < y2, x2, x1)", "greatest(y1, y2)")
+    upward = Segment(
+        "if(y1 < y2, x1, x2)", "least(y1, y2)", "if(y1 < y2, x2, x1)", "greatest(y1, y2)"
+    )
     kept = [*keys, *CELL, *EDGE, "origin", "past_spine"]
     return materialize(grid.pieces(members).selectExpr(*kept, *as_columns(upward)))
 
@@ -106,15 +121,24 @@ def _classified(walls: DataFrame, pieces: DataFrame, keys: Sequence[str], grid:
         .selectExpr("r.*", "l.member AS flipped", f"inline(array({', '.join(_spans(grid))}))")
         .where("first IS NOT NULL AND greatest(first, low) < least(last, high)")
     )
-    flips = spans.selectExpr(*walls.columns, "flipped", "explode(array(greatest(first, low), last)) AS y")
+    # Where one edge takes over from the next, two flips cancel and the wall stays in one stretch.
+    flips = (
+        spans.selectExpr("*", "explode(array(greatest(first, low), last)) AS y")
+        .where("y < high")
+        .groupBy(*walls.columns, "flipped", "y")
+        .count()
+        .where("count % 2 = 1")
+    )
     wall = [*keys, *CELL, *EDGE, "low"]
-    events = union_all([walls.withColumn("y", F.col("low")), flips.where("y < high")]).repartition(*wall)
+    events = union_all([walls.withColumn("y", F.col("low")), flips]).repartition(*wall)
 
     so_far = (Window.unboundedPreceding, Window.currentRow)
     per_member = Window.partitionBy(*wall, "flipped").orderBy("y")
     upwards = Window.partitionBy(*wall).orderBy("y")
     enters = F.row_number().over(per_member) % 2 * 2 - 1
-    own, others = F.expr("if(flipped = member, enters, 0)"), F.expr("if(flipped != member, enters, 0)")
+    own, others = F.expr("if(flipped = member, enters, 0)"), F.expr(
+        "if(flipped != member, enters, 0)"
+    )
     stretches = events.withColumn("enters", enters).withColumns(
         {
             "in_own": F.col("in_own") + F.sum(own).over(upwards.rowsBetween(*so_far)),
@@ -130,7 +154,9 @@ def _area(boundary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Adds up what lies left of the walls where the region ends, less that where it begins."""
     from_origin = Segment("(x1 - origin)", "y1", "(x2 - origin)", "y2")
     middle = planar.x_at_height(from_origin, "(low + high) / 2")
-    return boundary.groupBy(*keys).agg(F.expr(f"sum((2 * in_own - 1) * (high - low) * {middle}) AS area"))
+    return boundary.groupBy(*keys).agg(
+        F.expr(f"sum((2 * in_own - 1) * (high - low) * {middle}) AS area")
+    )
 
 
 def _lead(wall_end: Point, other_end: Point, at_other_end: str) -> str:
@@ -147,7 +173,9 @@ def _spans(grid: Grid) -> list[str]:
     one that comes first counts as the left one.
     """
     cell = grid.cell
-    wall_order, other_order = (f"({', '.join(side + name for name in EDGE)})" for side in ("r.", "l."))
+    wall_order, other_order = (
+        f"({', '.join(side + name for name in EDGE)})" for side in ("r.", "l.")
+    )
 
     def span(condition: str, first: str, last: str) -> str:
         return f"struct(CASE WHEN {condition} THEN {first} END AS first, {last} AS last)"

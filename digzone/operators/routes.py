@@ -21,7 +21,9 @@ from digzone.operators.lineage import materialize
 JUMPS_PER_PASS = 3
 
 
-def follow_chains(steps: DataFrame, summed: Sequence[str] = (), least: Sequence[str] = ()) -> DataFrame:
+def follow_chains(
+    steps: DataFrame, summed: Sequence[str] = (), least: Sequence[str] = ()
+) -> DataFrame:
     """Follows ``next`` from every ``node`` until it is null.
 
     ``steps`` has one row per node, and a ``next`` without a row ends the chain. The ``summed``
@@ -45,15 +47,21 @@ def follow_chains(steps: DataFrame, summed: Sequence[str] = (), least: Sequence[
     return rows
 
 
-def shortest_routes(links: DataFrame, targets: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def shortest_routes(
+    links: DataFrame, targets: DataFrame, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """The best routes to any of the ``targets`` along links ``node`` to ``next`` with a ``cost``.
 
     One row per ``node`` that has a route: the least total ``cost``, the fewest ``hops`` on any
     route, and the least ``target`` that is so few hops away. Costs must not be negative.
     """
-    rows = union_all([links.where("node != next").select("node", "next", "cost"), targets.select("node")])
+    rows = union_all(
+        [links.where("node != next").select("node", "next", "cost"), targets.select("node")]
+    )
     schema = "node bigint, cost double, hops int, target bigint"
-    return solve_by_component(rows, in_task.shortest_routes, schema, _routes_by_jumping, rows_per_task)
+    return solve_by_component(
+        rows, in_task.shortest_routes, schema, _routes_by_jumping, rows_per_task
+    )
 
 
 def _routes_by_jumping(rows: DataFrame) -> DataFrame:

@@ -81,7 +81,9 @@ def spatial_join(left: DataFrame, right: DataFrame, grid: Grid = Grid()) -> Data
     The result has the attributes of both layers and ``edges_meet``, which is false when one
     shape lies inside the other without touching its rings. Pass the denser layer as ``right``.
     """
-    return meeting_shapes(piece_pairs(left, right, grid), attributes(left) + attributes(right), grid)
+    return meeting_shapes(
+        piece_pairs(left, right, grid), attributes(left) + attributes(right), grid
+    )
 
 
 def meeting_shapes(pairs: DataFrame, keys: list[str], grid: Grid) -> DataFrame:
@@ -96,19 +98,25 @@ def meeting_shapes(pairs: DataFrame, keys: list[str], grid: Grid) -> DataFrame:
     )
 
 
-def spatial_left_join(left: DataFrame, right: DataFrame, key: str, grid: Grid = Grid()) -> DataFrame:
+def spatial_left_join(
+    left: DataFrame, right: DataFrame, key: str, grid: Grid = Grid()
+) -> DataFrame:
     """``spatial_join``, plus one row with nulls for each ``key`` of ``left`` that meets nothing."""
     pairs = spatial_join(left.select(key, "shape"), right, grid)
     return lookup(pairs, left.drop("shape"), [key], "right")
 
 
-def spatial_anti_join(left: DataFrame, right: DataFrame, key: str, grid: Grid = Grid()) -> DataFrame:
+def spatial_anti_join(
+    left: DataFrame, right: DataFrame, key: str, grid: Grid = Grid()
+) -> DataFrame:
     """The rows of ``left``, told apart by ``key``, that meet nothing in ``right``."""
     met = spatial_join(left.select(key, "shape"), right, grid).select(key).distinct()
     return left.join(met, key, "left_anti")
 
 
-def distance_join(left: DataFrame, right: DataFrame, limit: float, grid: Grid = Grid()) -> DataFrame:
+def distance_join(
+    left: DataFrame, right: DataFrame, limit: float, grid: Grid = Grid()
+) -> DataFrame:
     """One row for each pair of shapes of one SRID that are at most ``limit`` apart.
 
     The result has the attributes of both layers, ``meets``, and the unrounded ``distance``

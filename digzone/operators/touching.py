@@ -28,7 +28,9 @@ def touching_groups(layer: DataFrame, key: str, grid: Grid = Grid()) -> DataFram
     placed = layer.where(shapes.is_placed()).selectExpr(f"{key} AS a", "shape")
     by_chance = [F.xxhash64("a"), "a"]
     starts = grid.locate(placed, shapes.FIRST_VERTEX)
-    leaders = materialize(top_per_group(starts, CELL, by_chance, LEADERS_PER_CELL, "rank").select("a", "shape"))
+    leaders = materialize(
+        top_per_group(starts, CELL, by_chance, LEADERS_PER_CELL, "rank").select("a", "shape")
+    )
     links = spatial_join(leaders, placed.toDF("b", "shape"), grid).select("a", "b")
     groups = _components(links.union(placed.select("a", "a")))
 
@@ -46,7 +48,14 @@ def _components(links: DataFrame) -> DataFrame:
 
 def _links_between_groups(members: DataFrame, grid: Grid) -> DataFrame:
     pieces, cell = grid.pieces(members), ["srid", *CELL]
-    largest = pieces.groupBy(*cell, "group").count().groupBy(cell).agg(F.max_by("group", "count").alias("group"))
+    largest = (
+        pieces.groupBy(*cell, "group")
+        .count()
+        .groupBy(cell)
+        .agg(F.max_by("group", "count").alias("group"))
+    )
     outsiders = lookup(pieces, materialize(largest), [*cell, "group"], "left_anti")
-    pairs = join_cells(outsiders, pieces.withColumnRenamed("a", "b"), cell).where("l.group != r.group")
+    pairs = join_cells(outsiders, pieces.withColumnRenamed("a", "b"), cell).where(
+        "l.group != r.group"
+    )
     return meeting_shapes(pairs, ["a", "b"], grid).select("a", "b")

@@ -23,13 +23,19 @@ from digzone.sources.schemas import SPATIAL_TABLES, record_column
 from digzone.sources.views import PIPE
 
 
-def srid_mismatch_losses(spark: SparkSession, source: Source, settings: Settings = EXTRACT) -> DataFrame:
+def srid_mismatch_losses(
+    spark: SparkSession, source: Source, settings: Settings = EXTRACT
+) -> DataFrame:
     """How many features of each layer a buffer misses only because an SRID is wrong or missing."""
     catalog = Catalog(spark, source, settings)
     catalog.check(SPATIAL_TABLES)
 
     def regardless_of_srid(table: str, key: str, stored_srid: str) -> DataFrame:
-        columns = [f"{record_column(table)} AS {key}", f"string(shape.srid) AS {stored_srid}", "shape"]
+        columns = [
+            f"{record_column(table)} AS {key}",
+            f"string(shape.srid) AS {stored_srid}",
+            "shape",
+        ]
         return catalog.relabel(catalog.layer(table).selectExpr(*columns))
 
     buffers = regardless_of_srid("project_buffers", "buffer_id", "buffer_srid")
@@ -45,7 +51,9 @@ def srid_mismatch_losses(spark: SparkSession, source: Source, settings: Settings
     )
 
 
-def project_key_audit(spark: SparkSession, source: Source, settings: Settings = EXTRACT) -> DataFrame:
+def project_key_audit(
+    spark: SparkSession, source: Source, settings: Settings = EXTRACT
+) -> DataFrame:
     """Reconciles the buffers with the two project lists.
 
     It shows entries without a buffer, buffers without an entry, entries whose rows disagree, and
@@ -83,11 +91,15 @@ def project_key_audit(spark: SparkSession, source: Source, settings: Settings =
     )
 
 
-def polygon_validity_report(spark: SparkSession, source: Source, settings: Settings = EXTRACT) -> DataFrame:
+def polygon_validity_report(
+    spark: SparkSession, source: Source, settings: Settings = EXTRACT
+) -> DataFrame:
     """Checks buffers and outlines for unclosed, too short and crossing rings."""
     catalog, key = Catalog(spark, source, settings), ["layer", "feature_id"]
     polygons = union_all(
-        catalog.table(table).selectExpr(f"'{table}' AS layer", f"{record_column(table)} AS feature_id", "shape")
+        catalog.table(table).selectExpr(
+            f"'{table}' AS layer", f"{record_column(table)} AS feature_id", "shape"
+        )
         for table in ("project_buffers", "project_boundaries")
     ).where((F.col("shape.kind") == "polygon") & ~shapes.is_void())
 
@@ -98,7 +110,9 @@ def polygon_validity_report(spark: SparkSession, source: Source, settings: Setti
         .groupBy(key)
         .agg(F.count("*").alias("crossings"))
     )
-    rings = polygons.selectExpr(*key, "filter(shape.paths, ring -> size(ring) > 0) AS rings").selectExpr(
+    rings = polygons.selectExpr(
+        *key, "filter(shape.paths, ring -> size(ring) > 0) AS rings"
+    ).selectExpr(
         *key,
         "size(rings) AS ring_count",
         "size(flatten(rings)) AS vertex_count",
@@ -107,7 +121,9 @@ def polygon_validity_report(spark: SparkSession, source: Source, settings: Setti
         """size(filter(transform(rings, ring -> array_remove(ring, ring[0])),
             rest -> size(rest) = 0 OR size(array_remove(rest, rest[0])) = 0)) AS short_rings""",
     )
-    return rings.join(crossed, key, "left").selectExpr(*rings.columns, "crossings IS NOT NULL AS edges_cross")
+    return rings.join(crossed, key, "left").selectExpr(
+        *rings.columns, "crossings IS NOT NULL AS edges_cross"
+    )
 
 
 def pipe_end_topology_check(
@@ -116,7 +132,9 @@ def pipe_end_topology_check(
     """The pipe ends that name no known structure, or lie too far from the one they name."""
     catalog, key = Catalog(spark, source, settings), views.STRUCTURE
     usable_srid = F.when(~shapes.is_void(), F.col("shape.srid"))
-    vertex = Point(*(f"if(flows_in, {a}, {b})" for a, b in zip(shapes.LAST_VERTEX, shapes.FIRST_VERTEX)))
+    vertex = Point(
+        *(f"if(flows_in, {a}, {b})" for a, b in zip(shapes.LAST_VERTEX, shapes.FIRST_VERTEX))
+    )
     ends = views.pipe_ends(catalog).select(
         *key,
         "line_id",
@@ -127,7 +145,9 @@ def pipe_end_topology_check(
     structures = views.both_networks(catalog, "structures").select(
         *key, "shape", usable_srid.alias("structure_srid"), F.lit(True).alias("is_known")
     )
-    distance = F.when(F.col("pipe_srid") == F.col("structure_srid"), shapes.distance_from(Point.named()))
+    distance = F.when(
+        F.col("pipe_srid") == F.col("structure_srid"), shapes.distance_from(Point.named())
+    )
     problem = (
         F.when(F.col("structure_id").isNull(), "no_reference")
         .when(F.col("is_known").isNull(), "unknown_structure")
@@ -142,7 +162,9 @@ def pipe_end_topology_check(
     )
 
 
-def duplicate_assets(spark: SparkSession, source: Source, settings: Settings = EXTRACT) -> DataFrame:
+def duplicate_assets(
+    spark: SparkSession, source: Source, settings: Settings = EXTRACT
+) -> DataFrame:
     """The pipes and structures that are drawn again under another id, and so inflate the counts.
 
     A copy has the same kind, SRID and vertices as the ``original_id``, the least id with them,
@@ -180,10 +202,14 @@ def misplaced_inspections(
     """
     catalog = Catalog(spark, source, settings)
     inspections = materialize(
-        views.both_networks(catalog, "inspections").select(*PIPE, "inspection_id", "shape").distinct()
+        views.both_networks(catalog, "inspections")
+        .select(*PIPE, "inspection_id", "shape")
+        .distinct()
     )
     pipes = views.pipe_shapes(catalog)
-    named = inspections.select(*PIPE, F.struct("network", "inspection_id").alias("inspection"), "shape")
+    named = inspections.select(
+        *PIPE, F.struct("network", "inspection_id").alias("inspection"), "shape"
+    )
     measured = pair_distances(named.drop("shape"), pipes, named.select("inspection", "shape"))
     problem = (
         F.when(F.col("line_id").isNull(), "no_pipe")
@@ -194,6 +220,11 @@ def misplaced_inspections(
     return (
         lookup(named, pipes.select(*PIPE, F.lit(True).alias("is_known")), PIPE)
         .join(measured.select("inspection", "distance"), "inspection", "left")
-        .select("inspection.*", "line_id", problem.alias("problem"), F.col("distance").alias("distance_ft"))
+        .select(
+            "inspection.*",
+            "line_id",
+            problem.alias("problem"),
+            F.col("distance").alias("distance_ft"),
+        )
         .where("problem IS NOT NULL")
     )

@@ -58,10 +58,14 @@ def repeat_call_episodes(
         sanitary_calls=F.col("line") == views.BUSINESS_LINES["sani"],
         storm_calls=F.col("line") == views.BUSINESS_LINES["storm"],
     )
-    return episodes.where("call_count >= 2").withColumnsRenamed({"first": "first_call", "last": "last_call"})
+    return episodes.where("call_count >= 2").withColumnsRenamed(
+        {"first": "first_call", "last": "last_call"}
+    )
 
 
-def capital_project_call_effect(spark: SparkSession, source: Source, settings: Settings = EXTRACT) -> DataFrame:
+def capital_project_call_effect(
+    spark: SparkSession, source: Source, settings: Settings = EXTRACT
+) -> DataFrame:
     """Calls inside each capital project's outlines in the 365 days before and after the work.
 
     Only projects that finished at least a year before the as-of time are compared.
@@ -77,7 +81,9 @@ def capital_project_call_effect(spark: SparkSession, source: Source, settings: S
     calls = catalog.layer("work_requests").where("request_date IS NOT NULL")
     places = materialize(sites(calls, "request_id"))
     outlines = lookup(catalog.layer("project_boundaries"), finished, [key], "inner")
-    covered = spatial_join(outlines, places, catalog.grid).drop("boundary_id", "edges_meet").distinct()
+    covered = (
+        spatial_join(outlines, places, catalog.grid).drop("boundary_id", "edges_meet").distinct()
+    )
 
     year = "INTERVAL 365 DAYS"
     dated = calls.select("request_id", "request_date", "shape").distinct()
@@ -85,8 +91,12 @@ def capital_project_call_effect(spark: SparkSession, source: Source, settings: S
         lookup(dated, lookup(covered, places, ["site_id"], "inner"), ["shape"], "inner")
         .groupBy(key)
         .agg(
-            F.expr(f"count_if(request_date >= start_date - {year} AND request_date < start_date)").alias("calls_before"),
-            F.expr(f"count_if(request_date > finish_date AND request_date <= finish_date + {year})").alias("calls_after"),
+            F.expr(
+                f"count_if(request_date >= start_date - {year} AND request_date < start_date)"
+            ).alias("calls_before"),
+            F.expr(
+                f"count_if(request_date > finish_date AND request_date <= finish_date + {year})"
+            ).alias("calls_after"),
         )
     )
     return finished.join(counts, key, "left").fillna(0, ["calls_before", "calls_after"])
@@ -97,14 +107,18 @@ def request_hotspot_grid(
 ) -> DataFrame:
     """Recent calls on a map of squares, with those nearby and whether any buffer reaches there."""
     catalog, size, square = Catalog(spark, source, settings), double(square_ft), ["east", "north"]
-    position = [f"floor({value} / {size}) AS {name}" for name, value in zip(square, shapes.FIRST_VERTEX)]
+    position = [
+        f"floor({value} / {size}) AS {name}" for name, value in zip(square, shapes.FIRST_VERTEX)
+    ]
     squares = materialize(
         views.recent_calls(catalog)
         .where(~shapes.is_void())
         .selectExpr("request_id", "address_id", *position)
         .distinct()
         .groupBy(square)
-        .agg(F.count("*").alias("call_count"), F.count_distinct("address_id").alias("address_count"))
+        .agg(
+            F.count("*").alias("call_count"), F.count_distinct("address_id").alias("address_count")
+        )
     )
     nearby = (
         squares.selectExpr("explode(sequence(east - 1, east + 1)) AS east", "north", "call_count")
@@ -117,7 +131,9 @@ def request_hotspot_grid(
         for dx, dy in ((0, 0), (1, 0), (1, 1), (0, 1))
     ]
     outline = shapes.make_shape("polygon", F.lit(settings.srid), shapes.single_path(*corners))
-    reached = spatial_join(views.buffer_shapes(catalog), squares.select(*square, outline.alias("shape")), catalog.grid)
+    reached = spatial_join(
+        views.buffer_shapes(catalog), squares.select(*square, outline.alias("shape")), catalog.grid
+    )
     return (
         squares.join(nearby, square)
         .join(reached.groupBy(square).agg(F.count("*").alias("buffers")), square, "left")
@@ -175,8 +191,12 @@ def approx_distinct_call_addresses(
         spatial_join(buffers, places, catalog.grid)
         .groupBy("project_type", "call_year")
         .agg(pair_count, F.hll_sketch_agg("address_id", SKETCH_BITS).alias("sketch"))
-        .groupingSets([["project_type", "call_year"], ["project_type"]], "project_type", "call_year")
-        .agg(pair_count, F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("addresses_estimate"))
+        .groupingSets(
+            [["project_type", "call_year"], ["project_type"]], "project_type", "call_year"
+        )
+        .agg(
+            pair_count, F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("addresses_estimate")
+        )
     )
 
 
@@ -189,10 +209,19 @@ def approx_closing_time_quantiles(
     closed = (
         catalog.layer("work_requests")
         .where("closed_date >= request_date")
-        .select("request_id", code("line_of_business").alias("line_of_business"), hours.alias("hours"), "shape")
+        .select(
+            "request_id",
+            code("line_of_business").alias("line_of_business"),
+            hours.alias("hours"),
+            "shape",
+        )
     )
     places = materialize(sites(closed, "request_id"))
-    met = spatial_join(views.buffer_shapes(catalog), places, catalog.grid).select("site_id").distinct()
+    met = (
+        spatial_join(views.buffer_shapes(catalog), places, catalog.grid)
+        .select("site_id")
+        .distinct()
+    )
     quantiles = F.percentile_approx("hours", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         lookup(closed.distinct(), places.join(met, "site_id"), ["shape"])

@@ -28,11 +28,15 @@ def project_need_ranking(
     severe = catalog.layer("sani_inspections").where(grade() >= LEAST_SEVERE_GRADE)
     signs = {
         "severe_inspections": views.record_sites(severe, "inspection_id"),
-        "high_conduits": _high_conduits(catalog).selectExpr("conduit_id AS site_id", "1L AS weight", "shape"),
+        "high_conduits": _high_conduits(catalog).selectExpr(
+            "conduit_id AS site_id", "1L AS weight", "shape"
+        ),
         "recent_calls": views.record_sites(views.recent_calls(catalog), "request_id"),
     }
     order = [*map(F.desc, signs), "project_id"]
-    ranked = top_per_group(views.project_totals(catalog, signs), ["project_type"], order, count, "need_rank")
+    ranked = top_per_group(
+        views.project_totals(catalog, signs), ["project_type"], order, count, "need_rank"
+    )
     return ranked.select("project_type", "project_id", "need_rank", *signs)
 
 
@@ -56,15 +60,25 @@ def project_schedule_conflicts(
     scheduled = (
         catalog.layer("project_buffers")
         .where("anticipated_construction_start IS NOT NULL")
-        .select("buffer_id", "project_id", code("project_type").alias("project_type"), day.alias("day"), "shape")
+        .select(
+            "buffer_id",
+            "project_id",
+            code("project_type").alias("project_type"),
+            day.alias("day"),
+            "shape",
+        )
     )
     places = materialize(sites(scheduled, "buffer_id"))
-    meeting = spatial_join(places, places.withColumnRenamed("site_id", "other_site_id"), catalog.grid)
+    meeting = spatial_join(
+        places, places.withColumnRenamed("site_id", "other_site_id"), catalog.grid
+    )
     touching = meeting.where("site_id <= other_site_id")
 
     # Buffers drawn on the same ground are paired only with those of adjoining periods.
     period = F.floor(F.col("day") / (within_days + 1))
-    located = lookup(scheduled, places, ["shape"], "inner").drop("shape").withColumn("period", period)
+    located = (
+        lookup(scheduled, places, ["shape"], "inner").drop("shape").withColumn("period", period)
+    )
     others = located.toDF(*(f"other_{name}" for name in located.columns))
     near = lookup(touching, located, ["site_id"], "inner").withColumn(
         "other_period", F.expr("explode(sequence(period - 1, period + 1))")
@@ -84,7 +98,9 @@ def project_schedule_conflicts(
     )
 
 
-def overlapping_buffer_groups(spark: SparkSession, source: Source, settings: Settings = EXTRACT) -> DataFrame:
+def overlapping_buffer_groups(
+    spark: SparkSession, source: Source, settings: Settings = EXTRACT
+) -> DataFrame:
     """Groups buffers that touch, directly or through others, into work zones."""
     catalog = Catalog(spark, source, settings)
     buffers = catalog.layer("project_buffers").select("buffer_id", "project_id", "shape")

@@ -57,7 +57,9 @@ def lookback_counts(catalog: Catalog, moments: Sequence[datetime]) -> DataFrame:
         F.count("*").alias("weight"),
         by=("is_call", "since", "until"),
     )
-    changes = spatial_join(buffers.select("buffer_id", "project_id", "shape"), spans, catalog.grid).selectExpr(
+    changes = spatial_join(
+        buffers.select("buffer_id", "project_id", "shape"), spans, catalog.grid
+    ).selectExpr(
         "project_id", "is_call", "stack(2, since, weight, until, -weight) AS (step, change)"
     )
     every_step = F.explode(F.sequence(F.lit(0), F.lit(len(moments) - 1)))
@@ -72,7 +74,9 @@ def lookback_counts(catalog: Catalog, moments: Sequence[datetime]) -> DataFrame:
             F.expr("sum(if(is_call, change, 0)) AS recent_call_count"),
             F.expr("sum(if(NOT is_call, change, 0)) AS stale_inspection_count"),
         )
-        .select("project_id", as_of.alias("as_of"), *(F.sum(c).over(so_far).alias(c) for c in COUNTS))
+        .select(
+            "project_id", as_of.alias("as_of"), *(F.sum(c).over(so_far).alias(c) for c in COUNTS)
+        )
     )
 
 
@@ -82,6 +86,7 @@ def _counted_spans(catalog: Catalog, moments: Sequence[datetime]) -> DataFrame:
     call_cutoffs = [years_before(moment, settings.call_years) for moment in moments]
     stale_cutoffs = [years_before(moment, settings.inspection_years) for moment in moments]
     known = moments_before("loaded_at", moments)
+    stale = moments_before("inspection_date", stale_cutoffs, or_at=True)
     # An undated row has no cutoff before it: such a call never counts, such an inspection always.
     calls = catalog.layer("work_requests").selectExpr(
         "request_id AS record",
@@ -94,7 +99,7 @@ def _counted_spans(catalog: Catalog, moments: Sequence[datetime]) -> DataFrame:
         "inspection_id AS record",
         "shape",
         "false AS is_call",
-        f"greatest({known}, {moments_before('inspection_date', stale_cutoffs, or_at=True)}) AS since",
+        f"greatest({known}, {stale}) AS since",
         f"{len(moments)} AS until",
     )
     return calls.unionByName(inspections)

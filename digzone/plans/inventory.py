@@ -32,7 +32,9 @@ def labelled_pipes(catalog: Catalog) -> DataFrame:
     return views.pipes(catalog).select(*PIPE, *labels, "length_ft", "shape")
 
 
-def network_length_rollup(spark: SparkSession, source: Source, settings: Settings = EXTRACT) -> DataFrame:
+def network_length_rollup(
+    spark: SparkSession, source: Source, settings: Settings = EXTRACT
+) -> DataFrame:
     """All pipes by network, maintainer and material, with subtotals and a grand total."""
     levels = ["network", "maintenance", "material"]
     measures = {
@@ -48,7 +50,9 @@ def network_length_rollup(spark: SparkSession, source: Source, settings: Setting
     return union_all([subtotals, groups.agg(*sums)]).fillna(0)
 
 
-def pipe_length_by_attributes(spark: SparkSession, source: Source, settings: Settings = EXTRACT) -> DataFrame:
+def pipe_length_by_attributes(
+    spark: SparkSession, source: Source, settings: Settings = EXTRACT
+) -> DataFrame:
     """The pipes that each project id touches, by network, maintainer and material as typed.
 
     These are the groups behind the refresh's primary maintainer and material.
@@ -57,7 +61,9 @@ def pipe_length_by_attributes(spark: SparkSession, source: Source, settings: Set
     return pipe_groups(tallies, NETWORKS)
 
 
-def primary_attributes_by_pipe(spark: SparkSession, source: Source, settings: Settings = EXTRACT) -> DataFrame:
+def primary_attributes_by_pipe(
+    spark: SparkSession, source: Source, settings: Settings = EXTRACT
+) -> DataFrame:
     """Each project's maintainer with the most pipes and material with the most length.
 
     This is the plain reading of "primary"; the refresh ranks maintainer-material groups instead.
@@ -65,13 +71,17 @@ def primary_attributes_by_pipe(spark: SparkSession, source: Source, settings: Se
     catalog, keys = Catalog(spark, source, settings), [*PROJECT, "network"]
     totals = (
         views.touched_by_projects(catalog, labelled_pipes(catalog))
-        .groupingSets([[*keys, "maintenance"], [*keys, "material"]], *keys, "maintenance", "material")
+        .groupingSets(
+            [[*keys, "maintenance"], [*keys, "material"]], *keys, "maintenance", "material"
+        )
         .agg(F.count("*").alias("pipes"), F.sum("length_ft").alias("length_ft"))
     )
     maintenance, material = F.col("maintenance"), F.col("material")
     length = F.expr(planar.comparable("length_ft"))
     winners = totals.groupBy(keys).agg(
-        best(F.col("pipes"), maintenance, "pipes", where=maintenance.isNotNull()).alias("maintainer"),
+        best(
+            F.col("pipes"), maintenance, "pipes", where=maintenance.isNotNull()
+        ).alias("maintainer"),
         best(length, material, "length_ft", where=material.isNotNull()).alias("material"),
     )
     return winners.selectExpr(
@@ -83,14 +93,18 @@ def primary_attributes_by_pipe(spark: SparkSession, source: Source, settings: Se
     )
 
 
-def project_distinct_assets(spark: SparkSession, source: Source, settings: Settings = EXTRACT) -> DataFrame:
+def project_distinct_assets(
+    spark: SparkSession, source: Source, settings: Settings = EXTRACT
+) -> DataFrame:
     """Each project's assets, capital projects and recent calls, each counted once.
 
     The refresh pools buffers by id and counts a feature again for every buffer; this does neither.
     """
     catalog = Catalog(spark, source, settings)
     layers = {
-        column: catalog.layer(table).selectExpr(f"{record_column(table)} AS site_id", "1L AS weight", "shape")
+        column: catalog.layer(table).selectExpr(
+            f"{record_column(table)} AS site_id", "1L AS weight", "shape"
+        )
         for column, table in ASSET_TABLES.items()
     }
     layers["recent_calls"] = views.record_sites(views.recent_calls(catalog), "request_id")
@@ -100,4 +114,6 @@ def project_distinct_assets(spark: SparkSession, source: Source, settings: Setti
         .agg(F.count_distinct("universal_project_id").alias("capital_projects"))
     )
     totals = views.project_totals(catalog, layers).join(capital, PROJECT, "left").fillna(0)
-    return totals.select(*PROJECT, "buffer_count", *ASSET_TABLES, "capital_projects", "recent_calls")
+    return totals.select(
+        *PROJECT, "buffer_count", *ASSET_TABLES, "capital_projects", "recent_calls"
+    )

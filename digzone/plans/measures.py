@@ -23,7 +23,9 @@ LEAST_AREA_SQFT = 0.001
 LEAST_LENGTH_FT = 0.000001
 
 
-def capital_overlap_area(spark: SparkSession, source: Source, settings: Settings = EXTRACT) -> DataFrame:
+def capital_overlap_area(
+    spark: SparkSession, source: Source, settings: Settings = EXTRACT
+) -> DataFrame:
     """How much of each buffer lies inside each capital project outline that it touches."""
     catalog = Catalog(spark, source, settings)
     buffers, grid = views.buffer_shapes(catalog), catalog.grid
@@ -39,10 +41,14 @@ def capital_overlap_area(spark: SparkSession, source: Source, settings: Settings
     )
 
 
-def project_footprint_area(spark: SparkSession, source: Source, settings: Settings = EXTRACT) -> DataFrame:
+def project_footprint_area(
+    spark: SparkSession, source: Source, settings: Settings = EXTRACT
+) -> DataFrame:
     """The ground that each project covers, counting overlaps between its own buffers once."""
     catalog = Catalog(spark, source, settings)
-    buffers = views.project_shapes(catalog).where(~shapes.is_void() & (F.col("shape.srid") == settings.srid))
+    buffers = views.project_shapes(catalog).where(
+        ~shapes.is_void() & (F.col("shape.srid") == settings.srid)
+    )
     counts = buffers.groupBy(PROJECT).agg(F.count("*").alias("buffer_count"))
     summed = areas(buffers, catalog.grid).groupBy(PROJECT).agg(F.sum("area").alias("summed_sqft"))
     several = lookup(buffers, counts.where("buffer_count > 1"), PROJECT, "left_semi")
@@ -58,7 +64,9 @@ def project_footprint_area(spark: SparkSession, source: Source, settings: Settin
     )
 
 
-def pipe_length_inside_buffers(spark: SparkSession, source: Source, settings: Settings = EXTRACT) -> DataFrame:
+def pipe_length_inside_buffers(
+    spark: SparkSession, source: Source, settings: Settings = EXTRACT
+) -> DataFrame:
     """The pipe length really inside each buffer, beside the whole length that the refresh uses."""
     catalog = Catalog(spark, source, settings)
     pipes = views.pipes(catalog).select(*PIPE, "length_ft", "shape")
@@ -90,7 +98,9 @@ def build_buffers_from_boundaries(
     drawn = offset_shapes(outlines, distance_ft, tolerance_ft)
     written = catalog.output_table(output).replace(drawn)
     extents = written.selectExpr("* EXCEPT (shape)", *as_columns(shapes.EXTENT))
-    return extents.join(areas(written.select("boundary_id", "shape"), catalog.grid), "boundary_id").selectExpr(
+    return extents.join(
+        areas(written.select("boundary_id", "shape"), catalog.grid), "boundary_id"
+    ).selectExpr(
         "boundary_id", "universal_project_id", "area AS area_sqft", *shapes.EXTENT._fields
     )
 

@@ -18,8 +18,10 @@ from digzone.sources.catalog import Catalog, Source
 from digzone.sources.views import NETWORKS, PIPE, PROJECT
 
 
-def pipe_network_components(spark: SparkSession, source: Source, settings: Settings = EXTRACT) -> DataFrame:
-    """Splits each network into connected systems, named by their least pipe, to expose fragments."""
+def pipe_network_components(
+    spark: SparkSession, source: Source, settings: Settings = EXTRACT
+) -> DataFrame:
+    """Splits each network into connected systems, named by their least pipe, to show fragments."""
     graph = F.array_position(F.lit(list(NETWORKS)), F.col("network")).cast("int")
     edges = views.both_networks(Catalog(spark, source, settings), "lines").select(
         *PIPE,
@@ -29,7 +31,9 @@ def pipe_network_components(spark: SparkSession, source: Source, settings: Setti
     )
     systems = connected_components(edges.where("a IS NOT NULL")).withColumnRenamed("node", "a")
     members = materialize(lookup(edges, systems, ["graph", "a"]).select(*PIPE, "component"))
-    sizes = members.groupBy("network", "component").agg(F.min("line_id").alias("least"), F.count("*").alias("pipes"))
+    sizes = members.groupBy("network", "component").agg(
+        F.min("line_id").alias("least"), F.count("*").alias("pipes")
+    )
     return lookup(members, sizes, ["network", "component"]).selectExpr(
         *PIPE, "coalesce(least, line_id) AS component_id", "coalesce(pipes, 1) AS component_pipes"
     )
@@ -41,14 +45,18 @@ def downstream_distance_to_plant(
     """Each sanitary structure's flow distance to a treatment plant; null if it is cut off."""
     catalog = Catalog(spark, source, settings)
     structures = catalog.table("sani_structures").withColumnRenamed("structure_id", "node")
-    plants = structures.where(views.has_code("structure_type", views.TREATMENT_PLANT)).select("node")
+    plants = structures.where(
+        views.has_code("structure_type", views.TREATMENT_PLANT)
+    ).select("node")
     routes = shortest_routes(_sanitary_flows(catalog).withColumnRenamed("length", "cost"), plants)
     return structures.join(routes, "node", "left").selectExpr(
         "node AS structure_id", "cost AS distance_ft", "hops AS pipe_hops", "target AS plant_id"
     )
 
 
-def project_upstream_pipes(spark: SparkSession, source: Source, settings: Settings = EXTRACT) -> DataFrame:
+def project_upstream_pipes(
+    spark: SparkSession, source: Source, settings: Settings = EXTRACT
+) -> DataFrame:
     """Sizes the sanitary network that drains through each project and depends on it during work."""
     catalog = Catalog(spark, source, settings)
     flows = _sanitary_flows(catalog)
@@ -63,12 +71,18 @@ def project_upstream_pipes(spark: SparkSession, source: Source, settings: Settin
     )
 
 
-def pump_station_catchments(spark: SparkSession, source: Source, settings: Settings = EXTRACT) -> DataFrame:
+def pump_station_catchments(
+    spark: SparkSession, source: Source, settings: Settings = EXTRACT
+) -> DataFrame:
     """Sizes the sanitary network that drains to each pump station, and backs up if it stops."""
     catalog = Catalog(spark, source, settings)
-    stations = catalog.table("sani_structures").where(views.has_code("structure_type", views.PUMP_STATION))
+    stations = catalog.table("sani_structures").where(
+        views.has_code("structure_type", views.PUMP_STATION)
+    )
     # Everything that reaches a station would reach a pipe that leaves it.
-    outlets = stations.selectExpr("structure_id", "structure_id AS node", "bigint(NULL) AS next", "0D AS length")
+    outlets = stations.selectExpr(
+        "structure_id", "structure_id AS node", "bigint(NULL) AS next", "0D AS length"
+    )
     upstream = upstream_totals(_sanitary_flows(catalog), outlets, ["structure_id"])
     return (
         stations.join(upstream, "structure_id", "left")
@@ -77,7 +91,9 @@ def pump_station_catchments(spark: SparkSession, source: Source, settings: Setti
     )
 
 
-def pipe_constrictions(spark: SparkSession, source: Source, settings: Settings = EXTRACT) -> DataFrame:
+def pipe_constrictions(
+    spark: SparkSession, source: Source, settings: Settings = EXTRACT
+) -> DataFrame:
     """The structures where the widest pipe out is narrower than the widest pipe in.
 
     Such places back up first, and are worth widening while a project has the street open.

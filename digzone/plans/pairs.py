@@ -14,20 +14,30 @@ from digzone.sources import views
 from digzone.sources.catalog import Catalog, Source
 
 
-def buffer_structure_pairs(spark: SparkSession, source: Source, settings: Settings = EXTRACT) -> DataFrame:
+def buffer_structure_pairs(
+    spark: SparkSession, source: Source, settings: Settings = EXTRACT
+) -> DataFrame:
     """Every structure in or on each buffer, and one empty row for a buffer that has none."""
     catalog = Catalog(spark, source, settings)
-    structures = views.both_networks(catalog, "structures").select("network", "structure_id", "shape")
+    structures = views.both_networks(catalog, "structures").select(
+        "network", "structure_id", "shape"
+    )
     return _with_buffers(catalog, structures).withColumnRenamed("edges_meet", "on_edge")
 
 
-def buffer_line_pairs(spark: SparkSession, source: Source, settings: Settings = EXTRACT) -> DataFrame:
+def buffer_line_pairs(
+    spark: SparkSession, source: Source, settings: Settings = EXTRACT
+) -> DataFrame:
     """Every pipe inside, crossing or touching each buffer, and one empty row if there is none."""
     catalog = Catalog(spark, source, settings)
-    return _with_buffers(catalog, views.pipe_shapes(catalog)).withColumnRenamed("edges_meet", "meets_edge")
+    return _with_buffers(catalog, views.pipe_shapes(catalog)).withColumnRenamed(
+        "edges_meet", "meets_edge"
+    )
 
 
-def buffer_boundary_pairs(spark: SparkSession, source: Source, settings: Settings = EXTRACT) -> DataFrame:
+def buffer_boundary_pairs(
+    spark: SparkSession, source: Source, settings: Settings = EXTRACT
+) -> DataFrame:
     """Every project outline that meets each buffer, and one empty row if there is none."""
     catalog = Catalog(spark, source, settings)
     return _with_buffers(catalog, catalog.layer("project_boundaries"))
@@ -37,7 +47,9 @@ def _with_buffers(catalog: Catalog, layer: DataFrame) -> DataFrame:
     return spatial_left_join(views.buffer_shapes(catalog), layer, "buffer_id", catalog.grid)
 
 
-def approx_buffer_pipe_counts(spark: SparkSession, source: Source, settings: Settings = EXTRACT) -> DataFrame:
+def approx_buffer_pipe_counts(
+    spark: SparkSession, source: Source, settings: Settings = EXTRACT
+) -> DataFrame:
     """Screens buffers by their number of pipes in each network, without pooling.
 
     Screening may count pipes up to 50 feet away as long as it misses none. The counts here are
@@ -48,12 +60,19 @@ def approx_buffer_pipe_counts(spark: SparkSession, source: Source, settings: Set
     counts = (
         spatial_join(buffers, views.pipe_shapes(catalog), catalog.grid)
         .groupBy("buffer_id")
-        .agg(*(F.count_if(F.col("network") == n).alias(f"{n}_pipes_estimate") for n in views.NETWORKS))
+        .agg(
+            *(
+                F.count_if(F.col("network") == n).alias(f"{n}_pipes_estimate")
+                for n in views.NETWORKS
+            )
+        )
     )
     return buffers.drop("shape").join(counts, "buffer_id", "left").fillna(0)
 
 
-def sani_storm_crossings(spark: SparkSession, source: Source, settings: Settings = EXTRACT) -> DataFrame:
+def sani_storm_crossings(
+    spark: SparkSession, source: Source, settings: Settings = EXTRACT
+) -> DataFrame:
     """The sanitary and storm pipes that meet, and how many buffers touch both of a pair."""
     catalog = Catalog(spark, source, settings)
     sani, storm = (
@@ -65,9 +84,15 @@ def sani_storm_crossings(spark: SparkSession, source: Source, settings: Settings
         spark, lambda layers: materialize(spatial_join(*layers, catalog.grid)), joins
     )
     on_sani, on_storm = (
-        touched.where(F.col("network") == network).selectExpr(f"line_id AS {network}_line_id", "buffer_id")
+        touched.where(F.col("network") == network).selectExpr(
+            f"line_id AS {network}_line_id", "buffer_id"
+        )
         for network in views.NETWORKS
     )
     near_sani = lookup(crossings, on_sani, ["sani_line_id"])
-    near_both = lookup(near_sani, on_storm.withColumn("both", F.lit(True)), ["storm_line_id", "buffer_id"])
-    return near_both.groupBy("sani_line_id", "storm_line_id").agg(F.count("both").alias("buffer_count"))
+    near_both = lookup(
+        near_sani, on_storm.withColumn("both", F.lit(True)), ["storm_line_id", "buffer_id"]
+    )
+    return near_both.groupBy("sani_line_id", "storm_line_id").agg(
+        F.count("both").alias("buffer_count")
+    )

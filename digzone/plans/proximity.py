@@ -24,7 +24,9 @@ def pipes_near_buffers(
 ) -> DataFrame:
     """The pipes that just miss a buffer and could still be hit by the work."""
     catalog = Catalog(spark, source, settings)
-    near = distance_join(views.buffer_shapes(catalog), views.pipe_shapes(catalog), within_ft, catalog.grid)
+    near = distance_join(
+        views.buffer_shapes(catalog), views.pipe_shapes(catalog), within_ft, catalog.grid
+    )
     return near.where("NOT meets").selectExpr("buffer_id", *PIPE, "distance AS distance_ft")
 
 
@@ -41,10 +43,14 @@ def nearest_pipe_per_request(
         wanted = F.when(code("line_of_business") == line, network).otherwise(wanted)
     calls = catalog.layer("work_requests").select("request_id", wanted.alias("wanted"), "shape")
     places = materialize(sites(calls, "request_id", by=("wanted",)))
-    pipes = sites(views.pipe_shapes(catalog), "line_id", by=("network",)).withColumnRenamed("site_id", "line_id")
+    pipes = sites(views.pipe_shapes(catalog), "line_id", by=("network",)).withColumnRenamed(
+        "site_id", "line_id"
+    )
 
     near = distance_join(pipes, places, within_ft, catalog.grid).where("wanted IN ('any', network)")
-    closest = top_per_group(near, ["site_id"], [F.expr(planar.comparable("distance")), *PIPE], 1, "rank")
+    closest = top_per_group(
+        near, ["site_id"], [F.expr(planar.comparable("distance")), *PIPE], 1, "rank"
+    )
     answers = places.join(closest.drop("wanted"), "site_id")
     assigned = lookup(calls.distinct(), answers, ["shape", "wanted"])
     return assigned.selectExpr("request_id", *PIPE, "distance AS distance_ft")
@@ -55,9 +61,15 @@ def nearest_pump_stations(
 ) -> DataFrame:
     """The sanitary pump stations nearest to each buffer, however far, for planning a bypass."""
     catalog = Catalog(spark, source, settings)
-    stations = catalog.layer("sani_structures").where(views.has_code("structure_type", views.PUMP_STATION))
-    found = nearest(views.buffer_shapes(catalog), stations.select("structure_id", "shape"), count, catalog.grid)
-    return found.selectExpr("buffer_id", "rank AS nearness_rank", "structure_id", "distance AS distance_ft")
+    stations = catalog.layer("sani_structures").where(
+        views.has_code("structure_type", views.PUMP_STATION)
+    )
+    found = nearest(
+        views.buffer_shapes(catalog), stations.select("structure_id", "shape"), count, catalog.grid
+    )
+    return found.selectExpr(
+        "buffer_id", "rank AS nearness_rank", "structure_id", "distance AS distance_ft"
+    )
 
 
 def match_conduits_to_pipes(
@@ -66,7 +78,9 @@ def match_conduits_to_pipes(
     """Links each ranked conduit, which has no pipe id, to the sanitary pipe with the same ends."""
     catalog = Catalog(spark, source, settings)
     conduits = catalog.layer("priority_lines")
-    matches = match_by_ends(conduits, "conduit_id", catalog.layer("sani_lines"), "line_id", within_ft)
+    matches = match_by_ends(
+        conduits, "conduit_id", catalog.layer("sani_lines"), "line_id", within_ft
+    )
     return conduits.join(matches, "conduit_id", "left").selectExpr(
         "conduit_id", "coalesce(candidates, 0) AS candidate_count", "line_id", "offset AS offset_ft"
     )

@@ -68,7 +68,7 @@ def own_list(settings: Settings) -> Column:
 
 
 def listed_information(catalog: Catalog) -> list[Update]:
-    """Names and planned dates from the lists. Of several rows for an id, the greatest wins whole."""
+    """Names and dates from the lists. Of several rows for an id, the greatest wins whole."""
     updates = []
     for name, copied in LISTED_COLUMNS.items():
         entry = F.struct(*(F.col(source).alias(target) for target, source in copied.items()))

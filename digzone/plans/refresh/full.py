@@ -25,7 +25,9 @@ def run_refresh(
     """
     catalog = Catalog(spark, source, settings)
     catalog.check()
-    table = refreshed(catalog, catalog.table("project_buffers"), materialize(tally(catalog, LAYERS)))
+    table = refreshed(
+        catalog, catalog.table("project_buffers"), materialize(tally(catalog, LAYERS))
+    )
     return catalog.output_table(output).replace(table, **catalog.settings.as_record())
 
 
@@ -40,7 +42,9 @@ def summary_columns(buffers: DataFrame) -> DataFrame:
     return buffers.drop("shape", "edited_at")
 
 
-def unpooled_buffer_summary(spark: SparkSession, source: Source, settings: Settings = EXTRACT) -> DataFrame:
+def unpooled_buffer_summary(
+    spark: SparkSession, source: Source, settings: Settings = EXTRACT
+) -> DataFrame:
     """The refresh's counts, ratings and primary attributes for each buffer by itself.
 
     It shows which part of a project its figures come from, and covers buffers without an id.
@@ -50,7 +54,9 @@ def unpooled_buffer_summary(spark: SparkSession, source: Source, settings: Setti
     alone = catalog.table("project_buffers").withColumn("project_id", F.col("buffer_id"))
     tallies = materialize(tally(catalog, LAYERS, alone))
     totals, primary = pooled_totals(tallies, LAYERS), primary_attributes(tallies, NETWORKS)
-    return totals.source.join(primary.source, "project_id").withColumnRenamed("project_id", "buffer_id")
+    return totals.source.join(primary.source, "project_id").withColumnRenamed(
+        "project_id", "buffer_id"
+    )
 
 
 def refresh_change_log(

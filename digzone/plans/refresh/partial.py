@@ -128,7 +128,9 @@ def _refresh_totals(catalog: Catalog, layer: str, output: str | None) -> DataFra
 
 
 def _refresh_count(catalog: Catalog, layer: str, output: str | None) -> DataFrame:
-    tallies = tally_features(catalog, {layer: features(catalog, layer).select("feature_id", "shape")})
+    tallies = tally_features(
+        catalog, {layer: features(catalog, layer).select("feature_id", "shape")}
+    )
     return _merge(catalog, columns.pooled_totals(tallies, [layer]), output)
 
 

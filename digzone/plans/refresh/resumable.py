@@ -83,7 +83,9 @@ class ResumableRefresh:
 
     def current(self) -> DataFrame:
         """What readers see: the table last published, or the stored buffers before the first."""
-        return self._target.read() if self._target.version else self._catalog.table("project_buffers")
+        return (
+            self._target.read() if self._target.version else self._catalog.table("project_buffers")
+        )
 
     def _section(self, name: str) -> SnapshotTable:
         return SnapshotTable(self._catalog.spark, f"{self._target.root}/_runs/{self.run_id}/{name}")
@@ -96,7 +98,7 @@ class ResumableRefresh:
 def resumable_refresh(
     spark: SparkSession, source: Source, output: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """Runs a full refresh in stored sections, or finishes the one that was stopped at ``output``."""
+    """Runs a full refresh in stored sections, or finishes the one stopped at ``output``."""
     return summary_columns(ResumableRefresh(spark, source, output, settings).finish())
 
 

@@ -24,7 +24,10 @@ def line_detail_report(
         .select(*PIPE, "inspection_id", "inspection_date", "quick_rating")
         .distinct()
         .groupBy(PIPE)
-        .agg(F.count("*").alias("inspections"), views.latest_inspection(catalog.settings).alias("last"))
+        .agg(
+            F.count("*").alias("inspections"),
+            views.latest_inspection(catalog.settings).alias("last"),
+        )
     )
     touched = views.touched_by_projects(catalog, labelled_pipes(catalog))
     report = lookup(touched, history, PIPE).selectExpr(
@@ -39,7 +42,7 @@ def line_detail_report(
 def structure_detail_report(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, output: str | None = None
 ) -> DataFrame:
-    """Each structure that a project touches, with the pipes that end there; one table per network."""
+    """Each structure that a project touches, with its pipes in and out; one table per network."""
     catalog = Catalog(spark, source, settings)
     connections = (
         views.pipe_ends(catalog)

@@ -32,11 +32,15 @@ def stage_spatial_layers(
     def stage(name: str) -> DataFrame:
         destination = F.expr("if(status = 'ok', 'ok', 'quarantine')")
         rows = _with_status(catalog, name)
-        tables = SnapshotTable.replace_split(rows, f"{folder}/{name}", destination, ["ok", "quarantine"])
+        tables = SnapshotTable.replace_split(
+            rows, f"{folder}/{name}", destination, ["ok", "quarantine"]
+        )
         written = union_all(table.read() for table in tables)
         return written.selectExpr(f"'{name}' AS layer", "status", "was_relabelled", "shape")
 
-    extent = Box(*(f"if(status IN ('ok', 'foreign_srid'), {bound}, NULL)" for bound in shapes.EXTENT))
+    extent = Box(
+        *(f"if(status IN ('ok', 'foreign_srid'), {bound}, NULL)" for bound in shapes.EXTENT)
+    )
     return (
         union_all(concurrently(spark, stage, SPATIAL_TABLES))
         .groupBy("layer", "status")
@@ -50,14 +54,18 @@ def stage_spatial_layers(
 
 def _with_status(catalog: Catalog, name: str) -> DataFrame:
     is_foreign = F.col("shape").isNotNull() & ~F.col("shape.srid").eqNullSafe(catalog.settings.srid)
-    rows = catalog.table(name).withColumn("was_relabelled", is_foreign & (name in RELABELLED_TABLES))
+    rows = catalog.table(name).withColumn(
+        "was_relabelled", is_foreign & (name in RELABELLED_TABLES)
+    )
     status = (
         F.when(F.col("shape").isNull(), "null_shape")
         .when(shapes.is_void(), "void_shape")
         .when(is_foreign, "foreign_srid")
         .otherwise("ok")
     )
-    return (catalog.relabel(rows) if name in RELABELLED_TABLES else rows).withColumn("status", status)
+    return (
+        catalog.relabel(rows) if name in RELABELLED_TABLES else rows
+    ).withColumn("status", status)
 
 
 def stage_capital_boundaries(

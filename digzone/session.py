@@ -24,7 +24,9 @@ CONFIG = {
 }
 
 
-def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, config: Mapping[str, str] | None = None
+) -> SparkSession:
     """Starts a session, or returns the running one. Leave ``master`` unset under spark-submit."""
     builder = SparkSession.builder.appName("digzone").config(map={**CONFIG, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()

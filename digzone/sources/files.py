@@ -39,7 +39,9 @@ class Folder:
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._at(name)):
-            raise FileExistsError(f"{self._at(name).toString()} exists; is another run writing here?")
+            raise FileExistsError(
+                f"{self._at(name).toString()} exists; is another run writing here?"
+            )
 
     def _at(self, name: str):
         return self._path(self._folder, name)

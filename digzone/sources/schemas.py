@@ -125,7 +125,13 @@ SPATIAL_TABLES = tuple(name for name, schema in SCHEMAS.items() if "shape" in sc
 
 # Their systems draw in the district's coordinates but do not record an SRID reliably.
 RELABELLED_TABLES = frozenset(
-    {"sani_inspections", "storm_inspections", "project_boundaries", "work_requests", "priority_lines"}
+    {
+        "sani_inspections",
+        "storm_inspections",
+        "project_boundaries",
+        "work_requests",
+        "priority_lines",
+    }
 )
 
 

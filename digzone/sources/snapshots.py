@@ -6,7 +6,6 @@ import uuid
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from digzone.sources.files import Folder, Journal
@@ -77,11 +76,15 @@ class SnapshotTable:
         written = _write_parts(rows.withColumn("part", table), root)
         tables = [cls(rows.sparkSession, f"{root}/{name}") for name in names]
         for name, target in zip(names, tables):
-            target._publish(rows.schema, {WHOLE: f"../{written[name]}"} if name in written else {}, {})
+            target._publish(
+                rows.schema, {WHOLE: f"../{written[name]}"} if name in written else {}, {}
+            )
         return tables
 
     def _publish(self, schema: StructType, parts: dict[str, str], properties: dict) -> None:
-        self._journal.append({"properties": properties, "parts": parts, "schema": schema.jsonValue()})
+        self._journal.append(
+            {"properties": properties, "parts": parts, "schema": schema.jsonValue()}
+        )
 
 
 def _new_folder() -> str:

@@ -33,7 +33,7 @@ EARLIEST_INSTALL_YEAR = 1800
 
 
 def both_networks(catalog: Catalog, kind: str) -> DataFrame:
-    """The sanitary and storm ``lines``, ``structures`` or ``inspections``, with their ``network``."""
+    """All ``lines``, ``structures`` or ``inspections``, each with its ``network``."""
     return union_all(
         catalog.layer(f"{network}_{kind}").select(F.lit(network).alias("network"), "*")
         for network in NETWORKS
@@ -119,7 +119,7 @@ def capital_boundaries(catalog: Catalog) -> DataFrame:
 
 
 def is_recent_call(settings: Settings) -> Column:
-    """Whether a call is dated after the look-back's cutoff. Future dates count, missing ones don't."""
+    """Whether a call is dated after the cutoff. Future dates count, and missing ones do not."""
     return F.col("request_date") > timestamp(settings.call_cutoff)
 
 

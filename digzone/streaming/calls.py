@@ -50,7 +50,9 @@ def stream_request_ingest(
         calls=append_to(tables["calls"], f"{folder}/calls").partitionBy("request_month"),
         quarantine=append_to(tables["quarantine"], f"{folder}/quarantine"),
     )
-    stored = union_all(spark.read.schema(rows.schema).parquet(f"{folder}/{name}") for name, rows in tables.items())
+    stored = union_all(
+        spark.read.schema(rows.schema).parquet(f"{folder}/{name}") for name, rows in tables.items()
+    )
     return stored.select("request_id", "status", "request_month", "shape.srid")
 
 
@@ -69,11 +71,17 @@ def stream_work_request_counts(
     catalog = Catalog(spark, source, settings)
     buffers = catalog.layer("project_buffers").where("project_id IS NOT NULL")
     line = code("line_of_business")
-    kinds = {name.lower(): line == name for name in CALL_COUNTS.values()} | {"uncategorised": line.isNull()}
+    kinds = {name.lower(): line == name for name in CALL_COUNTS.values()} | {
+        "uncategorised": line.isNull()
+    }
 
     def pairs(calls: DataFrame) -> DataFrame:
-        places = sites(calls, "request_id", *(F.count_if(test).alias(kind) for kind, test in kinds.items()))
-        return spatial_join(buffers.select("buffer_id", "project_id", "shape"), places, catalog.grid)
+        places = sites(
+            calls, "request_id", *(F.count_if(test).alias(kind) for kind, test in kinds.items())
+        )
+        return spatial_join(
+            buffers.select("buffer_id", "project_id", "shape"), places, catalog.grid
+        )
 
     totals = RunningTotals(
         catalog.output_table(output),

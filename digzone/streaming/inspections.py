@@ -30,7 +30,13 @@ def stream_pipe_latest_condition(
     arriving = union_all(
         catalog.stream(f"{network}_inspections", options.files_per_batch)
         .where("line_id IS NOT NULL")
-        .select(F.lit(network).alias("network"), "line_id", "inspection_id", "inspection_date", "quick_rating")
+        .select(
+            F.lit(network).alias("network"),
+            "line_id",
+            "inspection_id",
+            "inspection_date",
+            "quick_rating",
+        )
         for network in NETWORKS
     )
 
@@ -47,7 +53,9 @@ def stream_pipe_latest_condition(
         prepare=by_pipe,
         combine={"inspection_count": F.sum, "worst": F.max, "last": F.max},
     )
-    return condition.follow(arriving.dropDuplicates(["network", "inspection_id"]), options).selectExpr(
+    return condition.follow(
+        arriving.dropDuplicates(["network", "inspection_id"]), options
+    ).selectExpr(
         *PIPE,
         "inspection_count",
         f"coalesce(worst, '{FAULTLESS_RATING}') AS max_quick_rating",

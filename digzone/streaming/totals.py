@@ -35,7 +35,9 @@ class RunningTotals:
     combine: Mapping[str, Callable[[str], Column]]
     derived: Mapping[str, Column] = field(default_factory=dict)
 
-    def follow(self, stream: DataFrame, options: StreamOptions, **beside: DataStreamWriter) -> DataFrame:
+    def follow(
+        self, stream: DataFrame, options: StreamOptions, **beside: DataStreamWriter
+    ) -> DataFrame:
         """Runs the stream into the table, with any writers ``beside`` it, and returns the table."""
         buckets = self.table.properties.get("buckets", options.buckets)
         upsert = for_each_batch(stream, lambda batch, number: self.add(batch, number, buckets))

@@ -54,7 +54,9 @@ class Figure:
     def length_inside(self, zone: Figure) -> float:
         total = 0.0
         for edge in self.edges:
-            cuts = sorted({Fraction(0), Fraction(1), *(t for f in zone.edges for t in _contacts(edge, f))})
+            cuts = sorted(
+                {Fraction(0), Fraction(1), *(t for f in zone.edges for t in _contacts(edge, f))}
+            )
             share = sum(b - a for a, b in pairwise(cuts) if zone.holds(_along(edge, (a + b) / 2)))
             total += share * math.dist(*edge)
         return total
@@ -72,7 +74,9 @@ def area(figures: Sequence[Figure], rule: Callable[[Iterable[bool]], bool] = any
     total = Fraction(0)
     for left, right in pairwise(sorted(xs)):
         middle, inside = (left + right) / 2, [False] * len(figures)
-        crossings = sorted((y, n) for n, f in enumerate(figures) if f.filled for y in f.heights_at(middle))
+        crossings = sorted(
+            (y, n) for n, f in enumerate(figures) if f.filled for y in f.heights_at(middle)
+        )
         for (y, number), (above, _) in pairwise(crossings):
             inside[number] = not inside[number]
             total += (above - y) * (right - left) * rule(inside)
@@ -120,5 +124,7 @@ def _contacts(e: Edge, f: Edge) -> list[Fraction]:
     (ex, ey), (fx, fy) = ((b[0] - a[0], b[1] - a[1]) for a, b in (e, f))
     candidates = [*e, *f]
     if determinant := ex * fy - ey * fx:
-        candidates = [_along(e, ((f[0][0] - e[0][0]) * fy - (f[0][1] - e[0][1]) * fx) / determinant)]
+        candidates = [
+            _along(e, ((f[0][0] - e[0][0]) * fy - (f[0][1] - e[0][1]) * fx) / determinant)
+        ]
     return [_position(p, e) for p in candidates if _lies_on(p, e) and _lies_on(p, f)]

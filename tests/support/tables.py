@@ -41,7 +41,9 @@ def box(x1: float, y1: float, x2: float, y2: float, srid: int | None = SRID) ->
 
 def layer(spark: SparkSession, key: str, shapes: Sequence[dict | None]) -> DataFrame:
     """A layer whose ``key`` is each shape's position in the list."""
-    return spark.createDataFrame(list(enumerate(shapes)), f"{key} bigint, shape {SHAPE.simpleString()}")
+    return spark.createDataFrame(
+        list(enumerate(shapes)), f"{key} bigint, shape {SHAPE.simpleString()}"
+    )
 
 
 def write_file(path: Path, table: str, records: Sequence[dict]) -> None:
@@ -77,7 +79,9 @@ def rows(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], tolerance: float = 1e-7) -> None:
+def assert_same_rows(
+    actual: Iterable[tuple], expected: Iterable[tuple], tolerance: float = 1e-7
+) -> None:
     """Compares rows in any order, and floats within a tolerance."""
 
     def order(row: tuple) -> list[str]:

@@ -41,7 +41,12 @@ LANDMARKS = [
 NUDGES = [timedelta(0)] * 3 + [
     sign * step
     for sign in (1, -1)
-    for step in (timedelta(microseconds=1), timedelta(days=7), timedelta(days=30), timedelta(days=365))
+    for step in (
+        timedelta(microseconds=1),
+        timedelta(days=7),
+        timedelta(days=30),
+        timedelta(days=365),
+    )
 ]
 
 
@@ -66,10 +71,16 @@ class Untidy(random.Random):
 
         def vertex() -> tuple:
             off_lattice = self.choices([0, 1 / 16, 1, 10, 18], [16, 1, 1, 1, 1])[0]
-            return x + self.randint(-size, size) * STEP + off_lattice, y + self.randint(-size, size) * STEP
+            return x + self.randint(
+                -size, size
+            ) * STEP + off_lattice, y + self.randint(-size, size) * STEP
 
         def path() -> list[tuple]:
-            counts = {"point": [1, 1, 1, 2], "line": [1, 2, 2, 2, 3, 5], "polygon": [1, 2, 3, 4, 5, 7]}
+            counts = {
+                "point": [1, 1, 1, 2],
+                "line": [1, 2, 2, 2, 3, 5],
+                "polygon": [1, 2, 3, 4, 5, 7],
+            }
             return [vertex() for _ in range(self.choice(counts[kind]))]
 
         paths = [path() for _ in range(self.choices([1, 2, 3], [8, 2, 1])[0])]
@@ -122,7 +133,9 @@ def untidy_tables(seed: int) -> dict[str, list[dict]]:
             "buffer_id",
             dice.shapes("polygon", 70),
             project_id=lambda: dice.maybe(dice.choice([*range(18), 7, 7, 7, 123456789012])),
-            project_type=lambda: dice.code("County", "County", "High Priority Storm", "Café & 100%"),
+            project_type=lambda: dice.code(
+                "County", "County", "High Priority Storm", "Café & 100%"
+            ),
             edited_at=lambda: dice.maybe(dice.moment(), 0.7),
             **{column: stored[kind] for column, kind in SUMMARY_COLUMNS.items()},
         ),
@@ -181,7 +194,9 @@ def untidy_tables(seed: int) -> dict[str, list[dict]]:
         tables[f"{network}_structures"] = dice.table(
             "structure_id",
             dice.shapes("point", 90),
-            structure_type=lambda: dice.code(*["Manhole"] * 3, *["Pump Station"] * 3, "Treatment Plant"),
+            structure_type=lambda: dice.code(
+                *["Manhole"] * 3, *["Pump Station"] * 3, "Treatment Plant"
+            ),
         )
         repeated[f"{network}_inspections"] = dice.table(
             "inspection_id",
@@ -194,7 +209,9 @@ def untidy_tables(seed: int) -> dict[str, list[dict]]:
             loaded_at=dice.moment,
         )
     for conduit, pipe in zip(tables["priority_lines"][:25], tables["sani_lines"]):
-        conduit["shape"] = _redrawn(pipe["shape"], *dice.choice([(0, 0), (6, 8), (0, 10.0625), (-3, 1)]))
+        conduit["shape"] = _redrawn(
+            pipe["shape"], *dice.choice([(0, 0), (6, 8), (0, 10.0625), (-3, 1)])
+        )
     return tables | {table: dice.with_repeats(rows) for table, rows in repeated.items()}
 
 
@@ -202,7 +219,9 @@ def _redrawn(drawn: dict | None, dx: float, dy: float) -> dict | None:
     """The shape moved and drawn backwards; a void one as it is."""
     if drawn is None or any(drawn["paths"] is void for void in VOID_PATHS):
         return drawn
-    paths = [[(v["x"] + dx, v["y"] + dy) for v in reversed(path)] for path in reversed(drawn["paths"])]
+    paths = [
+        [(v["x"] + dx, v["y"] + dy) for v in reversed(path)] for path in reversed(drawn["paths"])
+    ]
     return shape(drawn["kind"], *paths, srid=drawn["srid"])
 
 

@@ -61,7 +61,9 @@ TABLES = {
         ("City", "PVC", "Force Main", line(*PIPES[4])),
         ("", None, "Gravity", line(*PIPES[5])),
     ),
-    "storm_lines": numbered("line_id", "maintenance material shape", ("County", "CMP", line(*CULVERT))),
+    "storm_lines": numbered(
+        "line_id", "maintenance material shape", ("County", "CMP", line(*CULVERT))
+    ),
     "sani_structures": numbered(
         "structure_id",
         "structure_type shape",
@@ -90,7 +92,9 @@ TABLES = {
         (10, box(-50, -50, 150, 150, srid=0)),
         (11, box(10, 10, 20, 20, srid=0)),
     ),
-    "project_registry": numbered("row", "universal_project_id is_capital_project", (10, "Y"), (11, "N")),
+    "project_registry": numbered(
+        "row", "universal_project_id is_capital_project", (10, "Y"), (11, "N")
+    ),
     "work_requests": numbered(
         "request_id",
         "request_date line_of_business shape",
@@ -140,7 +144,8 @@ REFRESHED = {
     "has_force_main": ["Yes", "No", "No", "No", "Yes"],
 } | {
     f"{network.lower()}_{asset.lower()}_detail_report": [
-        f"https://reports.example/?/{network}{asset}Detail&SharePointId={project}&ProjectType={kind}"
+        f"https://reports.example/?/{network}{asset}Detail"
+        f"&SharePointId={project}&ProjectType={kind}"
         for project, kind in zip((1, 2, 3, 3), ("County", "High%20Priority%20Storm") * 2)
     ]
     + [None]

@@ -24,10 +24,14 @@ def test_two_crowds_that_only_one_pair_can_join(spark, bridge, clusters):
     dice = np.random.default_rng(1)
     diagonal = np.arange(0, 60, 0.125)[:, None] * [1, 1]
     elsewhere = dice.integers(-3000, -2100, (300, 2))
-    points = dice.permutation(np.vstack([diagonal, diagonal + [-71, 71], *bridge, elsewhere, elsewhere[:40]]))
+    points = dice.permutation(
+        np.vstack([diagonal, diagonal + [-71, 71], *bridge, elsewhere, elsewhere[:40]])
+    )
     expected = brute_force(points)
     assert len({cluster for n, _, cluster in expected if points[n, 0] > -1000}) == clusters
 
     records = [(n, x, y) for n, (x, y) in enumerate(points.tolist())]
-    found = density_clusters(spark.createDataFrame(records, "id bigint, x double, y double"), 100, 10)
+    found = density_clusters(
+        spark.createDataFrame(records, "id bigint, x double, y double"), 100, 10
+    )
     assert_same_rows(rows(found), expected)

@@ -6,7 +6,11 @@ import math
 
 import pytest
 
-from digzone.plans.calls import QUANTILES, approx_closing_time_quantiles, approx_distinct_call_addresses
+from digzone.plans.calls import (
+    QUANTILES,
+    approx_closing_time_quantiles,
+    approx_distinct_call_addresses,
+)
 from digzone.statements import statement
 from tests.support.tables import rows, run_sql
 

@@ -24,7 +24,11 @@ def links() -> list[tuple[int, int, float]]:
     dice = random.Random(3)
     chain = list(pairwise(range(600)))
     hub = [(leaf, 300) for leaf in range(600, 900)]
-    long_loop = [*pairwise(range(900, 1000)), (999, 900), *((tail, tail - 1) for tail in range(1000, 1050))]
+    long_loop = [
+        *pairwise(range(900, 1000)),
+        (999, 900),
+        *((tail, tail - 1) for tail in range(1000, 1050)),
+    ]
     tree = [(node, dice.randrange(max(1100, node - 9), node)) for node in range(1101, 1400)]
     splits = [(dice.randrange(1100, 1400), dice.randrange(1100, 1400)) for _ in range(12)]
     ladder = [(node, node + step) for node in range(1400, 1420) for step in (1, 2)]
@@ -60,7 +64,9 @@ def test_components_whatever_fits_in_a_task(spark, links, edges_per_task):
 
 def test_chains_are_followed_to_their_end_and_cycles_stay_open(spark):
     steps = spark.range(3000).selectExpr(
-        "id AS node", "CASE id WHEN 9 THEN 0 WHEN 2999 THEN NULL ELSE id + 1 END AS next", "1L AS steps"
+        "id AS node",
+        "CASE id WHEN 9 THEN 0 WHEN 2999 THEN NULL ELSE id + 1 END AS next",
+        "1L AS steps",
     )
     found = follow_chains(steps, summed=["steps"])
     ended = found.where("next IS NULL").select("node", "last", "steps")
@@ -91,7 +97,9 @@ def test_shortest_routes_equal_those_of_dijkstra(spark, links, rows_per_task):
         spark.createDataFrame(zip(targets), "node bigint"),
         rows_per_task,
     )
-    assert_same_rows(rows(found), [(node, float(by_length[node][0]), *by_hops[node]) for node in by_hops])
+    assert_same_rows(
+        rows(found), [(node, float(by_length[node][0]), *by_hops[node]) for node in by_hops]
+    )
 
 
 @pytest.mark.parametrize("rows_per_task", ROWS_PER_TASK)
@@ -110,7 +118,12 @@ def test_upstream_totals_equal_a_search_from_every_group(spark, links, monkeypat
     columns = "node bigint, next bigint, length double"
     chosen = [(key, *pipes[number]) for key, group in enumerate(groups) for number in group]
     found = drainage.upstream_totals(
-        spark.createDataFrame(pipes, columns), spark.createDataFrame(chosen, f"key int, {columns}"), ["key"], rows_per_task
+        spark.createDataFrame(pipes, columns),
+        spark.createDataFrame(chosen, f"key int, {columns}"),
+        ["key"],
+        rows_per_task,
     )
-    expected = [(key, len(own), sum(pipes[n][2] for n in own)) for key, own in enumerate(above) if own]
+    expected = [
+        (key, len(own), sum(pipes[n][2] for n in own)) for key, own in enumerate(above) if own
+    ]
     assert_same_rows(rows(found.where("pipes != 0 OR length != 0")), expected)

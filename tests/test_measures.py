@@ -48,7 +48,9 @@ def test_areas_follow_the_even_odd_rule(spark):
     holed = shape("polygon", ring(0, 0, 2000, 2000), ring(500, 500, 1500, 1500))
     bow_tie = shape("polygon", [(0, 0), (10, 10), (10, 0), (0, 10)])
     drawn_twice = shape("polygon", ring(0, 0, 10, 10), ring(0, 0, 10, 10))
-    found = dict(rows(areas(layer(spark, "id", [holed, bow_tie, drawn_twice, line((0, 0), (5, 5))]))))
+    found = dict(
+        rows(areas(layer(spark, "id", [holed, bow_tie, drawn_twice, line((0, 0), (5, 5))])))
+    )
     assert [found.get(number, 0) for number in range(4)] == [3_000_000, 50, 0, 0]
 
 
@@ -61,7 +63,11 @@ def test_capital_overlap_area(spark, request, district, cell_size):
         if (row["is_capital_project"] or "").rstrip(" ") == "Y"
     } - {None}
     outlines = figures(folder, "project_boundaries", "boundary_id", relabel=True)
-    chosen = [r["boundary_id"] for r in read_table(folder, "project_boundaries") if r["universal_project_id"] in capital]
+    chosen = [
+        r["boundary_id"]
+        for r in read_table(folder, "project_boundaries")
+        if r["universal_project_id"] in capital
+    ]
     expected = [
         (buffer_id, other, or_zero(area([buffer, outlines[other]], all)), or_zero(area([buffer])))
         for buffer_id, buffer in figures(folder, "project_buffers", "buffer_id").items()
@@ -79,7 +85,10 @@ def test_project_footprint_area(spark, request, district, cell_size):
     projects = defaultdict(list)
     for row in read_table(folder, "project_buffers"):
         figure = Figure(row["shape"])
-        if None not in (row["project_id"], row["project_type"]) and figure.edges and figure.srid == SRID:
+        if None not in (
+            row["project_id"],
+            row["project_type"],
+        ) and figure.edges and figure.srid == SRID:
             projects[row["project_id"], row["project_type"].rstrip(" ")].append(figure)
     expected = [
         (*project, len(members), or_zero(sum(area([m]) for m in members)), or_zero(area(members)))
@@ -92,7 +101,9 @@ def test_project_footprint_area(spark, request, district, cell_size):
 def test_the_union_of_a_tall_pile(spark):
     steps = [box(n / 4, n / 4, n / 4 + 300, n / 4 + 300) for n in range(400)]
     pile = layer(spark, "id", steps + steps[:50]).withColumn("pile", F.lit(1))
-    assert_same_rows(rows(union_areas(pile, ["pile"], "id")), [(1, 300**2 + 399 * (300**2 - 299.75**2))])
+    assert_same_rows(
+        rows(union_areas(pile, ["pile"], "id")), [(1, 300**2 + 399 * (300**2 - 299.75**2))]
+    )
 
 
 @pytest.mark.parametrize(("district", "cell_size"), CASES)
@@ -104,8 +115,12 @@ def test_pipe_length_inside_buffers(spark, request, district, cell_size):
         for buffer_id, buffer in figures(folder, "project_buffers", "buffer_id").items():
             if met := [pipe for pipe in pipes if buffer.meets(pipe)]:
                 inside = sum(pipe.length_inside(buffer) for pipe in met)
-                expected.append((buffer_id, network, len(met), sum(pipe.length for pipe in met), inside))
-    found = measures.pipe_length_inside_buffers(spark, folder, replace(EXTRACT, cell_size=cell_size))
+                expected.append(
+                    (buffer_id, network, len(met), sum(pipe.length for pipe in met), inside)
+                )
+    found = measures.pipe_length_inside_buffers(
+        spark, folder, replace(EXTRACT, cell_size=cell_size)
+    )
     assert_same_rows(rows(found), expected)
 
 
@@ -135,8 +150,12 @@ def distances(figure: Figure, points: np.ndarray) -> np.ndarray:
 def test_drawn_buffers_keep_their_tolerance(spark, request, tmp_path, district):
     folder, dice = request.getfixturevalue(district), random.Random(5)
     result = records(measures.build_buffers_from_boundaries(spark, folder, output=str(tmp_path)))
-    stored = {row["boundary_id"]: row["shape"] for row in records(SnapshotTable(spark, tmp_path).read())}
-    outlines = {n: f for n, f in figures(folder, "project_boundaries", "boundary_id").items() if f.edges}
+    stored = {
+        row["boundary_id"]: row["shape"] for row in records(SnapshotTable(spark, tmp_path).read())
+    }
+    outlines = {
+        n: f for n, f in figures(folder, "project_boundaries", "boundary_id").items() if f.edges
+    }
     assert sorted(row["boundary_id"] for row in result) == sorted(stored) == sorted(outlines)
 
     for row in result:
@@ -147,9 +166,13 @@ def test_drawn_buffers_keep_their_tolerance(spark, request, tmp_path, district):
             + dice.uniform(90, 125) * np.exp(1j * dice.uniform(0, 7))
             for a, b in dice.choices(outline.edges, k=4000)
         ]
-        own_rim = [complex(*a) + t * (complex(*b) - complex(*a)) for a, b in drawn.edges for t in (0, 0.5)]
+        own_rim = [
+            complex(*a) + t * (complex(*b) - complex(*a)) for a, b in drawn.edges for t in (0, 0.5)
+        ]
         anywhere = [
-            complex(dice.uniform(row["min_x"], row["max_x"]), dice.uniform(row["min_y"], row["max_y"]))
+            complex(
+                dice.uniform(row["min_x"], row["max_x"]), dice.uniform(row["min_y"], row["max_y"])
+            )
             for _ in range(1000)
         ]
         probes = np.array(near_the_rim + anywhere)
@@ -158,7 +181,12 @@ def test_drawn_buffers_keep_their_tolerance(spark, request, tmp_path, district):
         assert np.abs(distances(outline, np.array(own_rim)) - 100).max() <= 2
 
         xs, ys = zip(*(vertex for edge in outline.edges for vertex in edge))
-        margins = [min(xs) - row["min_x"], min(ys) - row["min_y"], row["max_x"] - max(xs), row["max_y"] - max(ys)]
+        margins = [
+            min(xs) - row["min_x"],
+            min(ys) - row["min_y"],
+            row["max_x"] - max(xs),
+            row["max_y"] - max(ys),
+        ]
         assert all(98 <= margin <= 102 for margin in margins)
         assert row["area_sqft"] == pytest.approx(area([drawn]), rel=1e-9)
 
@@ -169,7 +197,12 @@ def test_close_islands_merge_and_small_holes_close(spark):
     small_hole = shape("polygon", ring(0, 0, 900, 900), ring(400, 400, 550, 550))
     wide_hole = shape("polygon", ring(0, 0, 900, 900), ring(100, 100, 800, 800))
     drawn = offset_shapes(layer(spark, "id", [islands, far_islands, small_hole, wide_hole]), 100, 2)
-    assert sorted(rows(drawn.selectExpr("id", "size(shape.paths)"))) == [(0, 1), (1, 2), (2, 1), (3, 2)]
+    assert sorted(rows(drawn.selectExpr("id", "size(shape.paths)"))) == [
+        (0, 1),
+        (1, 2),
+        (2, 1),
+        (3, 2),
+    ]
 
 
 def test_the_tolerance_must_be_less_than_the_distance(spark):

@@ -6,7 +6,6 @@ from collections import Counter
 from datetime import datetime
 
 import numpy as np
-import pytest
 
 from digzone.models.business_line import LINES, classify_request_business_line
 from digzone.models.call_forecast import forecast_project_calls
@@ -15,7 +14,14 @@ from digzone.models.material import impute_pipe_material
 from digzone.models.segments import FIGURES, segment_projects
 from digzone.sources.catalog import Locations
 from digzone.statements import statement
-from tests.support.tables import assert_same_rows, read_table, rows, run_sql, write_file, write_tables
+from tests.support.tables import (
+    assert_same_rows,
+    read_table,
+    rows,
+    run_sql,
+    write_file,
+    write_tables,
+)
 
 
 def with_table(folder: str, tmp_path, table: str, records: list[dict]) -> Locations:
@@ -30,12 +36,20 @@ def gain_over_commonest(known, predicted) -> float:
 def test_business_lines_are_predicted_for_unseen_calls_in_either_case(spark, town, tmp_path):
     calls = read_table(town, "work_requests")
     shouted = [
-        call | {"request_id": -1 - call["request_id"], "line_of_business": None, "description": text.upper()}
+        call | {
+            "request_id": -1 - call["request_id"],
+            "line_of_business": None,
+            "description": text.upper(),
+        }
         for call in calls[:500]
         if (text := call["description"]) and text.isascii()
     ]
     source = with_table(town, tmp_path, "work_requests", calls + shouted)
-    found = classify_request_business_line(spark, source).toPandas().set_index("request_id", verify_integrity=True)
+    found = (
+        classify_request_business_line(spark, source)
+        .toPandas()
+        .set_index("request_id", verify_integrity=True)
+    )
     test = found[found.data_role == "test"]
     assert len(found) == len({call["request_id"] for call in calls + shouted})
     assert gain_over_commonest(test.known_line, test.predicted_line) >= 0.1
@@ -57,7 +71,9 @@ def test_risk_ranks_later_defects_without_seeing_them(spark, town, tmp_path):
         for row in read_table(town, "sani_inspections")
         if row["inspection_date"] and row["inspection_date"] < datetime(2021, 1, 15)
     ]
-    blind = predict_severe_pipe_defects(spark, with_table(town, tmp_path, "sani_inspections", earlier))
+    blind = predict_severe_pipe_defects(
+        spark, with_table(town, tmp_path, "sani_inspections", earlier)
+    )
     assert np.allclose(blind.orderBy("line_id").toPandas().risk, found.risk)
 
 
@@ -65,7 +81,8 @@ def test_every_untidy_pipe_has_a_risk_and_the_right_outcome(spark, untidy):
     found = rows(predict_severe_pipe_defects(spark, untidy))
     outcomes = """
         SELECT l.line_id, bool_or(quick_rating[1] >= '4') FROM sani_lines l
-        LEFT JOIN sani_inspections i ON i.line_id = l.line_id AND regexp_matches(quick_rating, '^[0-5]')
+        LEFT JOIN sani_inspections i ON i.line_id = l.line_id
+            AND regexp_matches(quick_rating, '^[0-5]')
             AND inspection_date BETWEEN TIMESTAMP '2021-01-15' AND TIMESTAMP '2024-01-15'
         GROUP BY ALL"""
     assert_same_rows([row[:2] for row in found], rows(run_sql(untidy, outcomes)))
@@ -80,10 +97,17 @@ def test_materials_are_predicted_in_each_network(spark, town):
 
 
 def test_a_pipe_never_predicts_its_own_material(spark, tmp_path):
-    alike = {"install_year": 1990, "diameter_in": 8, "upstream_structure_id": 1, "downstream_structure_id": 1}
+    alike = {
+        "install_year": 1990,
+        "diameter_in": 8,
+        "upstream_structure_id": 1,
+        "downstream_structure_id": 1,
+    }
     folder = write_tables(
         tmp_path,
-        sani_lines=[alike | {"line_id": n, "material": material} for n, material in enumerate("ABCDEF")],
+        sani_lines=[
+            alike | {"line_id": n, "material": material} for n, material in enumerate("ABCDEF")
+        ],
         storm_lines=[{"line_id": 0, "material": "CMP "}, {"line_id": 1, "material": "UNK"}],
     )
     found = sorted(rows(impute_pipe_material(spark, folder)))
@@ -93,7 +117,10 @@ def test_a_pipe_never_predicts_its_own_material(spark, tmp_path):
 def test_the_forecast_beats_last_year_and_ignores_the_year_itself(spark, town, tmp_path):
     result = forecast_project_calls(spark, town)
     found = result.toPandas()
-    errors = [((np.log1p(c) - np.log1p(found.calls_2023)) ** 2).mean() for c in (found.forecast_2023, found.calls_2022)]
+    errors = [
+        ((np.log1p(c) - np.log1p(found.calls_2023)) ** 2).mean()
+        for c in (found.forecast_2023, found.calls_2022)
+    ]
     assert errors[0] < errors[1] and (found.forecast_2023 >= 0).all()
 
     counts = f"""
@@ -102,10 +129,15 @@ def test_the_forecast_beats_last_year_and_ignores_the_year_itself(spark, town, t
             count(DISTINCT request_id) FILTER (year(request_date) = 2023)
         FROM ({statement("project_members")})
         LEFT JOIN ({statement("buffer_features")}) USING (buffer_id)
-        LEFT JOIN work_requests ON layer = 'work_requests' AND feature_id = request_id GROUP BY ALL"""
+        LEFT JOIN work_requests ON layer = 'work_requests' AND feature_id = request_id
+        GROUP BY ALL"""
     assert_same_rows(rows(result.drop("forecast_2023")), rows(run_sql(town, counts)))
 
-    earlier = [c for c in read_table(town, "work_requests") if c["request_date"] and c["request_date"].year < 2023]
+    earlier = [
+        c
+        for c in read_table(town, "work_requests")
+        if c["request_date"] and c["request_date"].year < 2023
+    ]
     blind = forecast_project_calls(spark, with_table(town, tmp_path, "work_requests", earlier))
     assert_same_rows(rows(blind.drop("calls_2023")), rows(result.drop("calls_2023")))
 

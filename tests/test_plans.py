@@ -43,12 +43,16 @@ def as_if_large(configure):
     )
 
 
-@pytest.mark.parametrize("name", ["buffer_line_pairs", "sani_inspection_summary", "pipes_near_buffers"])
+@pytest.mark.parametrize(
+    "name", ["buffer_line_pairs", "sani_inspection_summary", "pipes_near_buffers"]
+)
 def test_geometry_runs_as_a_compiled_equi_join(spark, village, executed, name):
     result = JOBS[name](spark, village)
     plan = executed(result)
     assert re.search(r"\*\(\d+\) SortMergeJoin \[srid#\d+, cell_x#\d+L, cell_y#\d+L\]", plan)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|SinglePartition", plan)
+    assert not re.search(
+        "CartesianProduct|BroadcastNestedLoopJoin|EvalPython|SinglePartition", plan
+    )
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", executed(result, "codegen"))
     assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
 
@@ -60,7 +64,9 @@ def test_filters_and_columns_reach_the_scan(spark, village, executed):
 
 
 def test_a_ranking_is_cut_short_before_its_shuffle(spark, village, executed):
-    assert re.search("WindowGroupLimit.*Partial", executed(JOBS["project_need_ranking"](spark, village)))
+    assert re.search(
+        "WindowGroupLimit.*Partial", executed(JOBS["project_need_ranking"](spark, village))
+    )
 
 
 def test_a_crowded_cell_is_split(spark, executed, as_if_large):
@@ -72,6 +78,8 @@ def test_a_crowded_cell_is_split(spark, executed, as_if_large):
 
 
 def test_writing_a_summary_back_to_a_hot_key_is_split(spark, executed, as_if_large):
-    target = spark.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 7, id) AS key", "xxhash64(id) AS total")
+    target = spark.range(30_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 7, id) AS key", "xxhash64(id) AS total"
+    )
     summary = target.groupBy("key").agg(F.count("*").alias("total"))
     assert "SortMergeJoin(skew=true)" in executed(apply_updates(target, "key", Update(summary)))

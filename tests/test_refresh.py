@@ -20,7 +20,15 @@ from digzone.sources.catalog import Locations
 from digzone.sources.schemas import SCHEMAS, SchemaError
 from digzone.sources.snapshots import SnapshotTable
 from digzone.statements import statement
-from tests.support.tables import assert_matches_statement, assert_same_rows, line, rows, run_sql, write_file, write_tables
+from tests.support.tables import (
+    assert_matches_statement,
+    assert_same_rows,
+    line,
+    rows,
+    run_sql,
+    write_file,
+    write_tables,
+)
 from tests.support.untidy import redrawn_tables, untidy_tables
 from tests.support.worked_example import EXPECTED, STORED, TABLES
 
@@ -33,7 +41,9 @@ def values(buffers) -> dict[str, list]:
 
 def failing_on_write(function):
     """The function, with a result that raises once Spark computes it."""
-    return lambda *args: function(*args).where(F.raise_error(F.col("buffer_id").cast("string")).isNull())
+    return lambda *args: function(*args).where(
+        F.raise_error(F.col("buffer_id").cast("string")).isNull()
+    )
 
 
 def test_the_worked_example_is_refreshed_in_place_and_then_stays_the_same(spark, example, output):
@@ -67,7 +77,8 @@ def test_every_setting_takes_effect(spark, example, output):
     assert found["project_name"] == ["stored", "Wrong type", "Culvert", "Oak Ave", "stored"]
     assert found["sani_no_inspection_count"][0] == 1
     assert found["storm_fo_call_count"] == [0] * 5
-    assert found["sani_line_detail_report"][0] == "r/SaniLineDetail&SharePointId=1&ProjectType=County"
+    link = found["sani_line_detail_report"][0]
+    assert link == "r/SaniLineDetail&SharePointId=1&ProjectType=County"
     elsewhere = partial.capital_project_count(spark, example, replace(EXTRACT, srid=2269))
     assert dict(rows(elsewhere))[1] == 0
 
@@ -88,7 +99,9 @@ def test_a_failed_run_leaves_the_previous_table(spark, example, output, monkeypa
 def test_a_bad_column_stops_the_run_before_it_writes(spark, example, output, damage):
     path = f"{example}/storm_lines.parquet"
     table = pq.read_table(path).drop_columns("install_year")
-    pq.write_table(table.append_column("install_year", [["1999"]]) if damage == "mistyped" else table, path)
+    pq.write_table(
+        table.append_column("install_year", [["1999"]]) if damage == "mistyped" else table, path
+    )
     with pytest.raises(SchemaError, match="storm_lines: install_year should be int"):
         full.run_refresh(spark, example, output)
     assert not Path(output).exists()
@@ -112,7 +125,10 @@ def test_a_flag_is_kept_only_if_the_layer_has_no_candidate_at_all(spark, tmp_pat
 
 def test_a_change_log_replaces_only_that_of_its_own_as_of_time(spark, example, output):
     later = replace(EXTRACT, as_of=datetime(2030, 1, 1))
-    counts = [full.refresh_change_log(spark, example, s, output).count() for s in (EXTRACT, later, EXTRACT)]
+    counts = [
+        full.refresh_change_log(spark, example, s, output).count()
+        for s in (EXTRACT, later, EXTRACT)
+    ]
     changed = sum(new != STORED[column] for column, news in EXPECTED.items() for new in news)
     assert counts[0] == counts[2] == changed
     assert SnapshotTable(spark, output).read().count() == counts[0] + counts[1]
@@ -132,7 +148,9 @@ def test_a_stopped_refresh_goes_on_without_redoing_anything(spark, example, outp
     restarted, joined, tally = ResumableRefresh(spark, example, output), [], resumable.tally
     assert restarted.settings == EXTRACT and restarted.pending == [second, third]
     assert values(restarted.current()) == AS_STORED
-    monkeypatch.setattr(resumable, "tally", lambda c, layers: joined.append(layers) or tally(c, layers))
+    monkeypatch.setattr(
+        resumable, "tally", lambda c, layers: joined.append(layers) or tally(c, layers)
+    )
     assert values(restarted.finish()) == EXPECTED
     assert values(ResumableRefresh(spark, example, output).finish()) == EXPECTED
     assert sorted(joined) == sorted([SECTIONS[second], SECTIONS[third]])
@@ -166,7 +184,13 @@ def test_incremental_runs_build_on_each_other(spark, example, output):
     inspections = [*TABLES["sani_inspections"][1:], arrived | {"shape": line((210, 5), (220, 5))}]
     write_file(Path(example, "sani_inspections.parquet"), "sani_inspections", inspections)
     next_day = run(replace(EXTRACT, as_of=datetime(2024, 1, 16)))
-    assert next_day == [(False, "5100"), (False, "stored"), (True, "1100"), (True, "1100"), (False, "stored")]
+    assert next_day == [
+        (False, "5100"),
+        (False, "stored"),
+        (True, "1100"),
+        (True, "1100"),
+        (False, "stored"),
+    ]
     with pytest.raises(ValueError, match="before the last run"):
         run(EXTRACT)
 

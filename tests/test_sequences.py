@@ -16,7 +16,12 @@ from tests.support.tables import assert_same_rows, rows
 
 @pytest.fixture
 def many_blocks(configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "20"})
+    configure(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "20",
+        }
+    )
 
 
 def test_max_before_equals_a_plain_window(spark, many_blocks):
@@ -31,7 +36,10 @@ def test_max_before_equals_a_plain_window(spark, many_blocks):
 def test_as_of_join_with_ties_nulls_and_one_busy_moment(spark, many_blocks):
     dice = random.Random(2)
     asked, history = (
-        [(dice.choice([1, 1, 1, 2, key]), dice.choice([None, 5, 5, dice.randrange(12)]), n) for n in range(300)]
+        [
+            (dice.choice([1, 1, 1, 2, key]), dice.choice([None, 5, 5, dice.randrange(12)]), n)
+            for n in range(300)
+        ]
         for key in (3, None)
     )
     found = as_of_join(
@@ -47,12 +55,20 @@ def test_as_of_join_with_ties_nulls_and_one_busy_moment(spark, many_blocks):
         known = [(s, n) for k, s, n in history if k == key and None not in (s, at) and s <= at]
         return max(known)[1] if known else None
 
-    assert dict(rows(found.select("question", "last.answer"))) == {n: last(key, at) for key, at, n in asked}
+    assert dict(rows(found.select("question", "last.answer"))) == {
+        n: last(key, at) for key, at, n in asked
+    }
 
 
 def test_a_gap_of_exactly_the_limit_continues_a_session(spark):
     start, week = datetime(1969, 12, 20), timedelta(days=7)
-    moments = [start, start, start + week, start + 2 * week, start + 3 * week + timedelta(microseconds=1)]
+    moments = [
+        start,
+        start,
+        start + week,
+        start + 2 * week,
+        start + 3 * week + timedelta(microseconds=1),
+    ]
     events = spark.createDataFrame([(1, moment) for moment in moments], "key int, at timestamp_ntz")
     found = sessions(events, "key", "at", week, events_in_it=F.lit(True))
     assert sorted(rows(found)) == [(1, start, moments[3], 4), (1, moments[4], moments[4], 1)]

@@ -28,12 +28,17 @@ def remote(spark, untidy) -> Locations:
         table = Catalog(spark, untidy).table(name)
         table.write.jdbc(url, name)
         # Spark stores text there as large objects, which cannot be compared.
-        columns = [f'CAST("{c}" AS VARCHAR(99)) AS "{c}"' if kind == "string" else f'"{c}"' for c, kind in table.dtypes]
+        columns = [
+            f'CAST("{c}" AS VARCHAR(99)) AS "{c}"' if kind == "string" else f'"{c}"'
+            for c, kind in table.dtypes
+        ]
         tables[name] = JdbcTable(url, f"(SELECT {', '.join(columns)} FROM {name}) AS entries")
     return Locations(untidy, tables)
 
 
-@pytest.mark.parametrize("job", [staging.stage_capital_boundaries, partial.sync_project_information])
+@pytest.mark.parametrize(
+    "job", [staging.stage_capital_boundaries, partial.sync_project_information]
+)
 def test_a_database_table_gives_the_same_result_as_files(spark, untidy, remote, job):
     assert_matches_statement(job(spark, remote), untidy, job.__name__)
 
@@ -73,25 +78,35 @@ def test_staging_splits_every_layer_and_a_rerun_replaces_it(spark, untidy, examp
     staging.stage_spatial_layers(spark, example, output=output)
     staging.stage_spatial_layers(spark, untidy, output=output)
     for name in SPATIAL_TABLES:
-        usable, aside = (SnapshotTable(spark, f"{output}/{name}/{part}").read() for part in ("ok", "quarantine"))
-        usable, aside = (Counter(status for (status,) in rows(part.select("status"))) for part in (usable, aside))
+        usable, aside = (
+            SnapshotTable(spark, f"{output}/{name}/{part}").read() for part in ("ok", "quarantine")
+        )
+        usable, aside = (
+            Counter(status for (status,) in rows(part.select("status"))) for part in (usable, aside)
+        )
         assert set(usable) == {"ok"} and "ok" not in aside
         assert usable.total() + aside.total() == len(read_table(untidy, name))
     staged = Locations(untidy, {"work_requests": f"{output}/work_requests/ok"})
-    assert_matches_statement(partial.work_request_counts(spark, staged), untidy, "work_request_counts")
+    assert_matches_statement(
+        partial.work_request_counts(spark, staged), untidy, "work_request_counts"
+    )
 
 
 def test_a_report_replaces_one_table_per_network(spark, untidy, example, output):
     reports.structure_detail_report(spark, untidy, output=output)
     reports.structure_detail_report(spark, example, output=output)
-    assert [SnapshotTable(spark, f"{output}/{network}").read().count() for network in views.NETWORKS] == [3, 1]
+    assert [
+        SnapshotTable(spark, f"{output}/{network}").read().count() for network in views.NETWORKS
+    ] == [3, 1]
 
 
 def test_backfilling_one_month_leaves_the_others(spark, untidy, example, output):
     history.lookback_backfill(spark, example, output=output)
     month = ["--first-month", "2020-02-01", "--last-month", "2020-02-01"]
     main(["lookback_backfill", untidy, "--output", output, *month])
-    projects = dict(rows(SnapshotTable(spark, output).read().groupBy(F.col("as_of").cast("string")).count()))
+    projects = dict(
+        rows(SnapshotTable(spark, output).read().groupBy(F.col("as_of").cast("string")).count())
+    )
     assert projects.pop("2020-02-29 00:00:00") > 3
     assert list(projects.values()) == [3] * 47
 

@@ -21,7 +21,10 @@ HOLED = shape("polygon", ring(0, 0, 3000, 3000), ring(1000, 1000, 2000, 2000))
 @pytest.mark.parametrize(("seed", "cell_size"), [(1, 16), (2, 64), (3, 512), (4, 2**20)])
 def test_any_mix_of_kinds_on_any_grid(spark, seed, cell_size):
     dice = Untidy(seed)
-    left, right = ([s for kind in ("point", "line", "polygon") for s in dice.shapes(kind, 45, reach=12)] for _ in "lr")
+    left, right = (
+        [s for kind in ("point", "line", "polygon") for s in dice.shapes(kind, 45, reach=12)]
+        for _ in "lr"
+    )
     figures = product(enumerate(map(Figure, left)), enumerate(map(Figure, right)))
     expected = [(a, b, one.touches(other)) for (a, one), (b, other) in figures if one.meets(other)]
     found = spatial_join(layer(spark, "a", left), layer(spark, "b", right), Grid(cell_size))
@@ -44,11 +47,18 @@ def test_holes_touches_and_near_misses(spark):
         (point(600, 600, srid=2269), None),
     ]
     found = spatial_join(layer(spark, "a", [HOLED]), layer(spark, "b", [case for case, _ in cases]))
-    assert dict(rows(found.drop("a"))) == {n: edge for n, (_, edge) in enumerate(cases) if edge is not None}
+    assert dict(rows(found.drop("a"))) == {
+        n: edge for n, (_, edge) in enumerate(cases) if edge is not None
+    }
 
 
 def test_distance_is_measured_to_edges_and_includes_the_limit(spark):
-    others = [line((1050, 1400), (1060, 1600)), point(3030, 3040), point(3030, 3040.0625), point(600, 600)]
+    others = [
+        line((1050, 1400), (1060, 1600)),
+        point(3030, 3040),
+        point(3030, 3040.0625),
+        point(600, 600),
+    ]
     found = distance_join(layer(spark, "a", [HOLED]), layer(spark, "b", others), 50)
     assert sorted(rows(found.drop("a"))) == [(0, False, 50.0), (1, False, 50.0), (3, True, 0.0)]
 
@@ -77,15 +87,23 @@ def test_nearest_across_crowds_and_empty_country(spark):
     dice = Untidy(6)
 
     def scattered(count: int) -> list[tuple]:
-        return [(dice.randint(-r, r), dice.randint(-r, r)) for r in dice.choices([3, 900, 80_000, 7_000_000], k=count)]
+        return [
+            (dice.randint(-r, r), dice.randint(-r, r))
+            for r in dice.choices([3, 900, 80_000, 7_000_000], k=count)
+        ]
 
     origins, targets = scattered(80), scattered(400)
     expected = [
         (a, b, distance, rank)
         for a, origin in enumerate(origins)
-        for rank, (distance, b) in enumerate(sorted((math.dist(origin, t), b) for b, t in enumerate(targets))[:4], 1)
+        for rank, (distance, b) in enumerate(
+            sorted((math.dist(origin, t), b) for b, t in enumerate(targets))[:4], 1
+        )
     ]
-    layers = (layer(spark, key, [point(*p) for p in points]) for key, points in zip("ab", (origins, targets)))
+    layers = (
+        layer(spark, key, [point(*p) for p in points])
+        for key, points in zip("ab", (origins, targets))
+    )
     assert_same_rows(rows(nearest(*layers, count=4)), expected)
 
 
@@ -99,4 +117,6 @@ def test_touching_groups_are_whole_however_few_shapes_lead(spark, monkeypatch):
             least, greatest = sorted([groups[a], groups[b]])
             groups = {n: least if group == greatest else group for n, group in groups.items()}
     assert 5 < len(set(groups.values())) < len(groups) - 50
-    assert dict(rows(touching.touching_groups(layer(spark, "id", shapes), "id", Grid(1024)))) == groups
+    assert dict(
+        rows(touching.touching_groups(layer(spark, "id", shapes), "id", Grid(1024)))
+    ) == groups

@@ -45,7 +45,9 @@ def test_a_stream_restarted_between_deliveries_ends_with_the_whole_result(
     inbox = Inbox(untidy, tmp_path)
 
     def run():
-        return JOBS[name](spark, inbox.locations, output=output, options=StreamOptions(files_per_batch=1))
+        return JOBS[name](
+            spark, inbox.locations, output=output, options=StreamOptions(files_per_batch=1)
+        )
 
     assert run().isEmpty()
     inbox.receive_third(2)
@@ -66,22 +68,35 @@ def test_a_batch_replayed_after_a_crash_is_not_counted_twice(spark, untidy, outp
         patch.setattr(RunningTotals, "add", add_then_crash)
         calls.stream_call_surges(spark, untidy, output=output)
     assert SnapshotTable(spark, output).version == 1
-    assert_matches_statement(calls.stream_call_surges(spark, untidy, output=output), untidy, "stream_call_surges")
+    assert_matches_statement(
+        calls.stream_call_surges(spark, untidy, output=output), untidy, "stream_call_surges"
+    )
 
 
 def test_a_count_falls_when_the_first_categorised_call_arrives(spark, example, tmp_path, output):
-    inbox, call = Inbox(example, tmp_path), {"request_date": datetime(2023, 1, 1), "shape": point(5, 5)}
+    inbox, call = Inbox(example, tmp_path), {
+        "request_date": datetime(2023, 1, 1),
+        "shape": point(5, 5),
+    }
     inbox.receive("work_requests", [call | {"request_id": number} for number in range(3)])
-    assert rows(calls.stream_work_request_counts(spark, inbox.locations, output=output)) == [(1, 3, 3)]
+    assert rows(
+        calls.stream_work_request_counts(spark, inbox.locations, output=output)
+    ) == [(1, 3, 3)]
     inbox.receive("work_requests", [call | {"request_id": 3, "line_of_business": "Storm "}])
-    assert rows(calls.stream_work_request_counts(spark, inbox.locations, output=output)) == [(1, 3, 1)]
+    assert rows(
+        calls.stream_work_request_counts(spark, inbox.locations, output=output)
+    ) == [(1, 3, 1)]
 
 
 def test_ingested_calls_are_kept_by_month_with_all_their_columns(spark, example, output):
     calls.stream_request_ingest(spark, example, output=output)
     months = sorted(path.name for path in Path(output, "calls").glob("request_month=*"))
-    assert months == [f"request_month={month}" for month in ("2019-01", "2020-01", "2022-01", "2023-06")]
-    assert set(read_table(example, "work_requests")[0]) <= set(spark.read.parquet(f"{output}/calls").columns)
+    assert months == [
+        f"request_month={month}" for month in ("2019-01", "2020-01", "2022-01", "2023-06")
+    ]
+    assert set(read_table(example, "work_requests")[0]) <= set(
+        spark.read.parquet(f"{output}/calls").columns
+    )
 
 
 def test_list_rows_without_an_id_are_set_aside(spark, untidy, output):
