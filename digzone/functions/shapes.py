@@ -23,26 +23,22 @@ EXTENT = Box(
     f"array_max({VERTICES}.x)",
     f"array_max({VERTICES}.y)",
 )
+HAS_KNOWN_KIND = "shape.kind IN ('point', 'line', 'polygon')"
 
-# The far end of the segment that starts at vertex `vertex_no` of `path`. Rings close on
-# themselves, a point or lone vertex is a segment of zero length, and a line's last vertex has none.
-SEGMENT_END = """get(path, CASE
-    WHEN shape.kind = 'point' THEN vertex_no
-    WHEN shape.kind = 'polygon' OR size(path) = 1 THEN (vertex_no + 1) % size(path)
-    ELSE vertex_no + 1 END)"""
+# What the formula given to `each_segment` is written in.
 SEGMENT = Segment("a.x", "a.y", "b.x", "b.y")
 
 
+def are_finite(values: str) -> str:
+    """Whether an array holds only finite numbers; null if it or one of them is null."""
+    not_finite = "array(double('NaN'), double('Infinity'), double('-Infinity'))"
+    return f"NOT arrays_overlap({values}, {not_finite})"
+
+
 def is_void() -> Column:
     """Whether the shape is null, of unknown kind, empty, or has a missing or non-finite part."""
-    # A null path makes flatten null, and a null vertex or coordinate makes arrays_overlap null.
-    return F.expr(f"""NOT coalesce(
-        shape.kind IN ('point', 'line', 'polygon')
-        AND size({VERTICES}) > 0
-        AND NOT arrays_overlap(
-            concat({VERTICES}.x, {VERTICES}.y),
-            array(double('NaN'), double('Infinity'), double('-Infinity'))),
-        false)""")
+    finite = are_finite(f"concat({VERTICES}.x, {VERTICES}.y)")
+    return F.expr(f"({HAS_KNOWN_KIND} AND size({VERTICES}) > 0 AND {finite}) IS NOT TRUE")
 
 
 def is_placed() -> Column:
@@ -50,6 +46,11 @@ def is_placed() -> Column:
     return ~is_void() & F.col("shape.srid").isNotNull()
 
 
+def is_polygon() -> Column:
+    """Whether the shape is a polygon and not void."""
+    return (F.col("shape.kind") == "polygon") & ~is_void()
+
+
 def relabelled(srid: int) -> Column:
     """The shape with the same coordinates under another SRID. A null shape stays null."""
     return F.col("shape").withField("srid", F.lit(srid))
@@ -61,8 +62,12 @@ def vertex_count() -> Column:
 
 
 def each_segment(formula: str) -> str:
-    """An array with ``formula`` evaluated for every ``SEGMENT`` of the shape."""
-    ends = f"transform(path, (vertex, vertex_no) -> coalesce({SEGMENT_END}, vertex))"
+    """An array with ``formula`` evaluated for the ``SEGMENT`` that starts at each vertex.
+
+    Rings close on themselves. From a point, and from a line's last vertex, it has zero length.
+    """
+    last_end = "slice(path, if(shape.kind = 'polygon', 1, -1), 1)"
+    ends = f"if(shape.kind = 'point', path, concat(slice(path, 2, size(path)), {last_end}))"
     return f"flatten(transform(shape.paths, path -> zip_with(path, {ends}, (a, b) -> {formula})))"
 
 

@@ -50,18 +50,19 @@ def forecast_project_calls(
     history = materialize(views.projects(catalog).join(totals, PROJECT, "left").fillna(0))
 
     outcome, predictor = F.log1p(previous), F.log1p("previous_level")
-    slope, intercept = history.select(
-        F.regr_slope(outcome, predictor), F.regr_intercept(outcome, predictor)
-    ).first()
+    # Rounded, so that the order in which the sums were taken leaves no trace in the forecast.
+    fit = [
+        F.round(estimate(outcome, predictor), 6) for estimate in (F.regr_slope, F.regr_intercept)
+    ]
+    slope, intercept = history.select(fit).first()
     if slope is None:
         slope, intercept = 1.0, 0.0
-    forecast = F.round(F.greatest(F.expm1(intercept + slope * F.log1p("level")), F.lit(0.0)), 6)
+    forecast = F.greatest(F.expm1(intercept + slope * F.log1p("level")), F.lit(0.0))
     return history.select(*PROJECT, previous, actual, forecast.alias(f"forecast_{year}"))
 
 
 def _level_before(year: int) -> Column:
-    """Aggregate: the smoothed calls per year up to the end of the year before."""
+    """Aggregate: the smoothed calls per year up to the end of the year before, summed exactly."""
     years_back = year - 1 - F.col("year")
-    return F.sum(
-        F.when(years_back >= 0, (1 - YEARLY_DECAY) * F.pow(F.lit(YEARLY_DECAY), years_back))
-    )
+    weight = F.when(years_back >= 0, (1 - YEARLY_DECAY) * F.pow(F.lit(YEARLY_DECAY), years_back))
+    return F.sum(weight.cast("decimal(8, 6)"))

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from digzone.operators.keyed import spread
 from digzone.operators.lineage import materialize
 from digzone.plans.refresh.columns import pooled_totals
 from digzone.plans.refresh.tallies import LAYERS, tally
@@ -42,37 +43,38 @@ def segment_projects(
     """
     catalog = Catalog(spark, source, settings)
     totals = pooled_totals(tally(catalog, LAYERS), LAYERS).source.where("project_id IS NOT NULL")
-    projects = materialize(
-        totals.selectExpr(
-            "project_id", *(f"{formula} AS {name}" for name, formula in FIGURES.items())
-        )
+    figures = [f"{formula} AS {name}" for name, formula in FIGURES.items()]
+    projects = materialize(totals.selectExpr("project_id", *figures))
+    projects, centres = _cluster(
+        projects.withColumn("scores", _standard_scores(projects)), segments
     )
-    projects = projects.withColumn("scores", _standard_scores(projects))
-    if not projects.isEmpty():
-        vectors = projects.withColumn("features", array_to_vector("scores"))
-        model = KMeans(k=segments, seed=SEED, tol=0.01).fit(vectors.orderBy("project_id"))
-        projects, centres = model.transform(vectors), [
-            centre.tolist() for centre in model.clusterCenters()
-        ]
-    else:
-        projects, centres = projects.withColumn("prediction", F.lit(0)), [[0.0] * len(FIGURES)]
 
     def of_own_centre(values: list) -> Column:
         return F.lit(values)[F.col("prediction")]
 
     by_activity = sorted(centres, key=sum)
     gaps = F.zip_with("scores", of_own_centre(centres), lambda a, b: (a - b) ** 2)
+    distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap))
     return projects.select(
         "project_id",
         of_own_centre([by_activity.index(centre) + 1 for centre in centres]).alias("segment"),
         of_own_centre([_profile(centre) for centre in centres]).alias("profile"),
-        F.round(
-            F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap)), 6
-        ).alias("distance"),
+        F.round(distance, 6).alias("distance"),
         *FIGURES,
     )
 
 
+def _cluster(projects: DataFrame, count: int) -> tuple[DataFrame, list[list[float]]]:
+    """The projects with the number of their centre as ``prediction``, and the centres."""
+    if projects.isEmpty():
+        return projects.withColumn("prediction", F.lit(0)), [[0.0] * len(FIGURES)]
+    vectors = projects.withColumn("features", array_to_vector("scores"))
+    # The seed picks starting points by position, so the rows are put in a fixed order.
+    ordered = spread(vectors, "project_id").sortWithinPartitions("project_id")
+    model = KMeans(k=count, seed=SEED, tol=0.01).fit(ordered)
+    return model.transform(vectors), [centre.tolist() for centre in model.clusterCenters()]
+
+
 def _standard_scores(projects: DataFrame) -> Column:
     logs = [F.log1p(name) for name in FIGURES]
     moments = projects.select(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()

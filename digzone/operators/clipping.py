@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from digzone.functions import planar
 from digzone.functions.planar import Point, Segment
 from digzone.operators.grid import Grid, attributes
-from digzone.operators.spatial_join import piece_pairs, start_flips
+from digzone.operators.spatial_join import TOUCH, piece_pairs, start_flips, start_marks
 
 EDGE, LINE = Segment.named("l."), Segment.named("r.")
 
@@ -34,27 +34,18 @@ def length_inside(zones: DataFrame, lines: DataFrame, grid: Grid = Grid()) -> Da
     one zone's edges are ever gathered in a list.
     """
     keys = attributes(zones) + attributes(lines)
+    flips = f"{grid.flips('l.', LINE.start)} AND {grid.holds(LINE.start)}"
     by_segment = (
         piece_pairs(zones, lines, grid)
-        .selectExpr(
-            *keys,
-            "r.path_no",
-            "r.vertex_no",
-            f"{planar.point_distance(LINE.start, LINE.end)} AS segment_length",
-            f"{planar.segments_meet(EDGE, LINE)} AS touch",
-            f"{grid.flips('l.', LINE.start)} AND {grid.holds(LINE.start)} AS flips",
-            f"{start_flips('l.', 'r.', grid)} AS zone_flips",
-            "struct(l.x1, l.y1, l.x2, l.y2, l.path_no, l.vertex_no, l.on_ring) AS l",
-            "struct(r.x1, r.y1, r.x2, r.y2) AS r",
-        )
-        .where("touch OR flips OR zone_flips")
-        .groupBy(*keys, "path_no", "vertex_no", "segment_length")
+        .where(f"{TOUCH} OR {flips} OR {start_flips('l.', 'r.', grid)}")
+        .groupBy(*keys, "r.path_no", "r.vertex_no")
         .agg(
-            F.expr("bool_or(touch) AS touch"),
-            F.expr("count_if(flips) % 2 = 1 AS starts_inside"),
-            F.expr("bit_xor(if(zone_flips, xxhash64(l.path_no), 0)) AS zone_marks"),
+            F.expr(f"max({planar.point_distance(LINE.start, LINE.end)}) AS segment_length"),
+            F.expr(f"bool_or({TOUCH}) AS touch"),
+            F.expr(f"count_if({flips}) % 2 = 1 AS starts_inside"),
+            F.expr(f"{start_marks('l.', 'r.', grid)} AS zone_marks"),
             # A set, because a segment may meet one edge in several cells.
-            F.expr(f"collect_set(CASE WHEN touch THEN {_contact()} END) AS contacts"),
+            F.expr(f"collect_set(CASE WHEN {TOUCH} THEN {_contact()} END) AS contacts"),
         )
     )
     return (

@@ -101,8 +101,8 @@ def _boxes(core: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
-def _cell_links(core: DataFrame, cells: DataFrame, grid: Grid, radius: float) -> DataFrame:
-    """Edges ``a``-``b`` between the cells with neighbouring core points, by their least ids."""
+def _nearby_cells(cells: DataFrame, grid: Grid, radius: float) -> DataFrame:
+    """Each pair of boxes, ``one`` and ``two``, whose cells are within the radius."""
     steps = math.floor(radius / grid.size) + 1
     offsets = ", ".join(
         f"struct(cell.x + {dx} AS x, cell.y + {dy} AS y)"
@@ -110,17 +110,22 @@ def _cell_links(core: DataFrame, cells: DataFrame, grid: Grid, radius: float) ->
         for dy in range(-steps, steps + 1)
         if (dx, dy) > (0, 0)
     )
-    pairs = join_cells(
-        cells.selectExpr("struct(*) AS two", "cell"),
-        cells.selectExpr("struct(*) AS one", f"explode(array({offsets})) AS cell"),
-        ["cell"],
-    ).selectExpr("one.first.id AS a", "two.first.id AS b", "one", "two")
+    seeking = cells.selectExpr("struct(*) AS one", f"explode(array({offsets})) AS cell")
+    pairs = join_cells(cells.selectExpr("struct(*) AS two", "cell"), seeking, ["cell"])
+    return pairs.selectExpr("one.first.id AS a", "two.first.id AS b", "one", "two")
+
 
+def _cell_links(core: DataFrame, cells: DataFrame, grid: Grid, radius: float) -> DataFrame:
+    """Edges ``a``-``b`` between the cells with neighbouring core points, by their least ids.
+
+    Most pairs of cells are settled by their bounds or their first points. The rest are compared
+    point by point if one side has few, and are otherwise split into finer boxes and tried again.
+    """
     gap = planar.box_distance(Box.named("one."), Box.named("two."))
     verdict = f"""CASE WHEN {_within("one.first.", "two.first.", radius)} THEN 'linked'
         WHEN least(one.points, two.points) <= {FEW_POINTS} THEN 'compare'
         ELSE 'split' END AS verdict"""
-    links = []
+    pairs, links = _nearby_cells(cells, grid, radius), []
     while True:
         possible = pairs.where(f"{gap} <= {double(radius)}").selectExpr("*", verdict)
         pairs = materialize(possible)

@@ -33,37 +33,55 @@ def segments(layer: DataFrame) -> DataFrame:
     ``path_no``, ``vertex_no`` and the ends ``x1``, ``y1``, ``x2``, ``y2``. Every path is connected,
     since each vertex of a point shape is numbered as a path of its own.
     """
-    is_point = "shape.kind = 'point'"
-    paths = f"if({is_point}, array({shapes.VERTICES}), shape.paths)"
+    return _segments(_unpacked(layer), attributes(layer))
+
+
+def _unpacked(layer: DataFrame) -> DataFrame:
+    """The rows whose shape is not void, with all its vertices as ``points``.
+
+    Exploding an array of one value keeps the optimiser from repeating that value's expression at
+    each use. The generated code is then less than half as long, and is compiled far sooner.
+    """
+    return (
+        layer.selectExpr("*", f"explode(array({shapes.VERTICES})) AS points")
+        .selectExpr("*", "explode(array(concat(points.x, points.y))) AS numbers")
+        .where(f"{shapes.HAS_KNOWN_KIND} AND size(points) > 0 AND {shapes.are_finite('numbers')}")
+        .selectExpr(
+            "*", "shape.kind <=> 'point' AS is_point", "shape.kind <=> 'polygon' AS on_ring"
+        )
+    )
+
+
+def _segments(unpacked: DataFrame, kept: list[str]) -> DataFrame:
     # No coordinate is null here; coalesce tells Spark so, and spares a check at every later use.
     ends = Segment(*(f"coalesce({name}, 0D)" for name in ("tail.x", "tail.y", "head.x", "head.y")))
     return (
-        layer.where(~shapes.is_void())
-        .selectExpr("*", f"posexplode({paths}) AS (path_no, path)")
+        unpacked.selectExpr(
+            "*", "posexplode(if(is_point, array(points), shape.paths)) AS (path_no, path)"
+        )
         .selectExpr("*", "posexplode(path) AS (vertex_no, tail)")
-        .selectExpr("*", f"{shapes.SEGMENT_END} AS head")
-        .where("head IS NOT NULL")
+        .where("is_point OR on_ring OR vertex_no = 0 OR vertex_no + 1 < size(path)")
+        .selectExpr("*", "get(path, if(is_point, vertex_no, (vertex_no + 1) % size(path))) AS head")
         .selectExpr(
-            *attributes(layer),
+            *kept,
             "shape.srid",
-            "shape.kind <=> 'polygon' AS on_ring",
-            f"if({is_point}, vertex_no, path_no) AS path_no",
-            f"if({is_point}, 0, vertex_no) AS vertex_no",
+            "on_ring",
+            "if(is_point, vertex_no, path_no) AS path_no",
+            "if(is_point, 0, vertex_no) AS vertex_no",
             *planar.as_columns(ends),
         )
     )
 
 
-def _spine() -> str:
-    """For a polygon, the segment from its lowest to its highest vertex."""
+def _with_spine(unpacked: DataFrame) -> DataFrame:
+    """Adds a polygon's ``lowest`` and ``highest`` vertex, between which its spine runs."""
 
-    def x_of_vertex_at(y: str) -> str:
-        return f"get({shapes.VERTICES}, int(array_position({shapes.VERTICES}.y, {y})) - 1).x"
+    def vertex_at(extreme: str) -> str:
+        return f"get(points, int(array_position(heights, {extreme}(heights))) - 1)"
 
-    low, high = shapes.EXTENT.min_y, shapes.EXTENT.max_y
-    spine = Segment(x_of_vertex_at(low), low, x_of_vertex_at(high), high)
-    fields = ", ".join(planar.as_columns(spine))
-    return f"CASE WHEN shape.kind = 'polygon' THEN struct({fields}) END"
+    return unpacked.selectExpr("*", "if(on_ring, points.y, NULL) AS heights").selectExpr(
+        "*", f"{vertex_at('array_min')} AS lowest", f"{vertex_at('array_max')} AS highest"
+    )
 
 
 @dataclass(frozen=True)
@@ -121,9 +139,11 @@ class Grid:
         left = f"greatest({segment.box.min_x}, least({at_bottom}, {at_top}) - {slack}) - {reach}"
         right = f"least({segment.box.max_x}, greatest({at_bottom}, {at_top}) + {slack}) + {reach}"
         leaves_by_top = f"on_ring AND (y1 >= {cell.max_y}) != (y2 >= {cell.max_y})"
-        spine_x = self.index(planar.x_at_height(Segment.named("spine."), cell.max_y))
+        spine = Segment(*Point.named("lowest."), *Point.named("highest."))
+        spine_x = self.index(planar.x_at_height(spine, cell.max_y))
+        edges = _segments(_with_spine(_unpacked(layer)), [*attributes(layer), "lowest", "highest"])
         return (
-            self.strips(segments(layer.selectExpr("*", f"{_spine()} AS spine")), margin)
+            self.strips(edges, margin)
             .selectExpr("*", f"CASE WHEN {leaves_by_top} THEN {spine_x} END AS spine_x")
             .selectExpr(
                 "*",
@@ -132,7 +152,8 @@ class Grid:
                     greatest({self.index(right)}, spine_x))) AS cell_x""",
             )
             .selectExpr(
-                "* EXCEPT (spine, spine_x)", "coalesce(cell_x > spine_x, false) AS past_spine"
+                "* EXCEPT (lowest, highest, spine_x)",
+                "coalesce(cell_x > spine_x, false) AS past_spine"
             )
         )
 

@@ -4,6 +4,9 @@ By Green's theorem, an area is a sum over the stretches of edge that bound it. S
 ever cut or merged. Each edge is compared with the others of its group in the same grid cell, which
 tells where along it the region begins or ends. That holds for holes, islands and rings that cross
 themselves, and a large group is spread over as many tasks as it has cells.
+
+The shapes of a group are its *members*. A *wall* is a stretch of a member's edge within one cell,
+taken upwards from the height ``low`` to ``high``. Level edges add nothing and make no walls.
 """
 
 from __future__ import annotations
@@ -45,9 +48,7 @@ def union_areas(
     Where many shapes are piled up, edges are first compared with a small random share of them,
     then with larger ones. Each share buries most of what is left, so the work is near linear.
     """
-    distinct = sites(_polygons(layer), member, by=tuple(keys)).withColumnRenamed(
-        "site_id", "member"
-    )
+    distinct = sites(_polygons(layer), member, by=keys, key="member")
     origins = _polygons(layer).groupBy(*keys).agg(F.expr(f"min({shapes.FIRST_VERTEX.x}) AS origin"))
     pieces = _upward_pieces(lookup(distinct, origins, keys, "inner"), keys, grid)
     piles = pieces.groupBy(*keys, *CELL).agg(F.count_distinct("member").alias("members"))
@@ -58,9 +59,8 @@ def union_areas(
     walls = _walls(pieces, grid)
     while done < tallest:
         share = pieces.where(chance.between(done, limit - 1))
-        walls = _classified(
-            materialize(walls) if done else walls, share, keys, grid
-        ).where("in_others = 0")
+        survivors = materialize(walls) if done else walls
+        walls = _classified(survivors, share, keys, grid).where("in_others = 0")
         done, limit = limit, limit * SHARE_GROWTH
     return _area(walls, keys)
 
@@ -71,19 +71,15 @@ def overlap_areas(
     """For ``pairs`` of the attributes of two layers, the ``area`` that lies in both shapes."""
     keys = attributes(left) + attributes(right)
     first = _polygons(left).selectExpr("* EXCEPT (shape)", "shape AS first", _ORIGIN)
-    both = lookup(
-        lookup(pairs, first, attributes(left), "inner"),
-        _polygons(right),
-        attributes(right),
-        "inner",
-    )
+    with_first = lookup(pairs, first, attributes(left), "inner")
+    both = lookup(with_first, _polygons(right), attributes(right), "inner")
     members = both.selectExpr(*keys, "origin", "posexplode(array(first, shape)) AS (member, shape)")
     pieces = _upward_pieces(members, keys, grid)
     return _area(_classified(_walls(pieces, grid), pieces, keys, grid).where("in_others = 1"), keys)
 
 
 def _polygons(layer: DataFrame) -> DataFrame:
-    return layer.where((F.col("shape.kind") == "polygon") & ~shapes.is_void())
+    return layer.where(shapes.is_polygon())
 
 
 def _upward_pieces(members: DataFrame, keys: Sequence[str], grid: Grid) -> DataFrame:
@@ -95,7 +91,7 @@ def _upward_pieces(members: DataFrame, keys: Sequence[str], grid: Grid) -> DataF
 
 
 def _walls(pieces: DataFrame, grid: Grid) -> DataFrame:
-    """The stretches over which edges rise within a cell, from the height ``low`` to ``high``."""
+    """One wall for each piece that rises within its own cell."""
     edge, cell = Segment.named(), grid.cell
     at_borders = f"{planar.height_at_x(edge, cell.min_x)}, {planar.height_at_x(edge, cell.max_x)}"
     return pieces.selectExpr(
@@ -111,6 +107,29 @@ def _classified(walls: DataFrame, pieces: DataFrame, keys: Sequence[str], grid:
 
     Each stretch says whether that point is ``in_own`` member, and ``in_others`` how many.
     """
+    wall = [*keys, *CELL, *EDGE, "low"]
+    bottoms = walls.withColumn("y", F.col("low"))
+    events = union_all([bottoms, _flips(walls, pieces, keys, grid)]).repartition(*wall)
+
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    per_member = Window.partitionBy(*wall, "flipped").orderBy("y")
+    upwards = Window.partitionBy(*wall).orderBy("y")
+    enters = F.row_number().over(per_member) % 2 * 2 - 1
+    own = F.expr("if(flipped = member, enters, 0)")
+    others = F.expr("if(flipped != member, enters, 0)")
+    stretches = events.withColumn("enters", enters).withColumns(
+        {
+            "in_own": F.col("in_own") + F.sum(own).over(upwards.rowsBetween(*so_far)),
+            "in_others": F.sum(others).over(upwards.rowsBetween(*so_far)),
+            "high": F.coalesce(F.lead("y").over(upwards), "high"),
+            "low": F.col("y"),
+        }
+    )
+    return stretches.where("low < high").select(*walls.drop("in_others").columns, "in_others")
+
+
+def _flips(walls: DataFrame, pieces: DataFrame, keys: Sequence[str], grid: Grid) -> DataFrame:
+    """Each wall with every height ``y`` at which it enters or leaves the member ``flipped``."""
     spans = (
         join_cells(pieces, walls, [*keys, *CELL])
         .selectExpr(
@@ -122,32 +141,13 @@ def _classified(walls: DataFrame, pieces: DataFrame, keys: Sequence[str], grid:
         .where("first IS NOT NULL AND greatest(first, low) < least(last, high)")
     )
     # Where one edge takes over from the next, two flips cancel and the wall stays in one stretch.
-    flips = (
+    return (
         spans.selectExpr("*", "explode(array(greatest(first, low), last)) AS y")
         .where("y < high")
         .groupBy(*walls.columns, "flipped", "y")
         .count()
         .where("count % 2 = 1")
     )
-    wall = [*keys, *CELL, *EDGE, "low"]
-    events = union_all([walls.withColumn("y", F.col("low")), flips]).repartition(*wall)
-
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    per_member = Window.partitionBy(*wall, "flipped").orderBy("y")
-    upwards = Window.partitionBy(*wall).orderBy("y")
-    enters = F.row_number().over(per_member) % 2 * 2 - 1
-    own, others = F.expr("if(flipped = member, enters, 0)"), F.expr(
-        "if(flipped != member, enters, 0)"
-    )
-    stretches = events.withColumn("enters", enters).withColumns(
-        {
-            "in_own": F.col("in_own") + F.sum(own).over(upwards.rowsBetween(*so_far)),
-            "in_others": F.sum(others).over(upwards.rowsBetween(*so_far)),
-            "high": F.coalesce(F.lead("y").over(upwards), "high"),
-            "low": F.col("y"),
-        }
-    )
-    return stretches.where("low < high").select(*walls.drop("in_others").columns, "in_others")
 
 
 def _area(boundary: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,6 +11,8 @@ shapes adds up that evidence. All of it is generated JVM code over fixed-width r
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from digzone.operators.grid import CELL, ROUNDING_SLACK, Grid, attributes, segme
 from digzone.operators.keyed import lookup
 
 LEFT, RIGHT = Segment.named("l."), Segment.named("r.")
+TOUCH = planar.segments_meet(LEFT, RIGHT)
 
 
 def join_cells(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
@@ -34,7 +37,7 @@ def join_cells(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
 
 def piece_pairs(left: DataFrame, right: DataFrame, grid: Grid, margin: float = 0.0) -> DataFrame:
     """The pieces of two layers that share a cell, those of ``right`` widened by ``margin``."""
-    return join_cells(grid.pieces(left), grid.pieces(right, margin), ["srid", *CELL])
+    return join_cells(grid.pieces(left), grid.pieces(right, margin), [*CELL, "srid"])
 
 
 def start_flips(own: str, other: str, grid: Grid | None) -> str:
@@ -50,29 +53,21 @@ def start_flips(own: str, other: str, grid: Grid | None) -> str:
     return f"({own}vertex_no = 0 AND {flips})"
 
 
-def any_start_enclosed(flips: str, path_no: str) -> str:
-    """Aggregate: whether the start of some path was flipped an odd number of times.
+def start_marks(own: str, other: str, grid: Grid | None) -> str:
+    """Aggregate: not 0 if the start of some path of ``own`` is flipped an odd number of times.
 
     Each flip XORs a 64-bit mark of its path, so even counts cancel. The marks of a shape's first
     60 paths cannot cancel each other; beyond that the odds are one in 2**64.
     """
-    return f"(bit_xor(if({flips}, xxhash64({path_no}), 0)) != 0)"
+    return f"bit_xor(if({start_flips(own, other, grid)}, xxhash64({own}path_no), 0))"
 
 
-def _evidence(grid: Grid | None) -> list[str]:
-    return [
-        f"{planar.segments_meet(LEFT, RIGHT)} AS touch",
-        f"{start_flips('l.', 'r.', grid)} AS left_flips",
-        f"{start_flips('r.', 'l.', grid)} AS right_flips",
-        "l.path_no AS left_path",
-        "r.path_no AS right_path",
-    ]
+def _either_flips(grid: Grid | None) -> str:
+    return f"{start_flips('r.', 'l.', grid)} OR {start_flips('l.', 'r.', grid)}"
 
 
-_ENCLOSED = (
-    f"{any_start_enclosed('left_flips', 'left_path')}"
-    f" OR {any_start_enclosed('right_flips', 'right_path')}"
-)
+def _either_enclosed(grid: Grid | None) -> str:
+    return f"{start_marks('r.', 'l.', grid)} != 0 OR {start_marks('l.', 'r.', grid)} != 0"
 
 
 def spatial_join(left: DataFrame, right: DataFrame, grid: Grid = Grid()) -> DataFrame:
@@ -89,10 +84,12 @@ def spatial_join(left: DataFrame, right: DataFrame, grid: Grid = Grid()) -> Data
 def meeting_shapes(pairs: DataFrame, keys: list[str], grid: Grid) -> DataFrame:
     """Adds up ``piece_pairs`` to one row, with ``edges_meet``, per pair of shapes that meet."""
     return (
-        pairs.selectExpr(*keys, *_evidence(grid))
-        .where("touch OR right_flips OR left_flips")
+        pairs.where(f"{TOUCH} OR {_either_flips(grid)}")
         .groupBy(keys)
-        .agg(F.bool_or("touch").alias("edges_meet"), F.expr(_ENCLOSED).alias("enclosed"))
+        .agg(
+            F.expr(f"bool_or({TOUCH}) AS edges_meet"),
+            F.expr(f"{_either_enclosed(grid)} AS enclosed"),
+        )
         .where("edges_meet OR enclosed")
         .drop("enclosed")
     )
@@ -136,29 +133,30 @@ def pair_distances(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataF
     """
     left_keys, right_keys = attributes(left), attributes(right)
     right_segments = lookup(pairs, segments(right), right_keys, "inner")
-    both = join_cells(segments(left), right_segments, ["srid", *left_keys])
+    both = join_cells(segments(left), right_segments, [*left_keys, "srid"])
     return _distances(both, left_keys + right_keys, grid=None, in_reach="true")
 
 
 def _distances(pairs: DataFrame, keys: list[str], grid: Grid | None, in_reach: str) -> DataFrame:
     gaps = planar.end_distances(LEFT, RIGHT)
     return (
-        pairs.selectExpr(*keys, *LEFT, *RIGHT, *_evidence(grid), f"{in_reach} AS in_reach")
-        .where("in_reach OR right_flips OR left_flips")
+        pairs.where(f"{in_reach} OR {_either_flips(grid)}")
         .groupBy(keys)
         .agg(
-            F.expr(f"bool_or(touch) OR {_ENCLOSED}").alias("meets"),
+            F.expr(f"bool_or({TOUCH}) OR {_either_enclosed(grid)}").alias("meets"),
             F.least(*(F.expr(f"min({gap})") for gap in gaps)).alias("gap"),
         )
         .selectExpr(*keys, "meets", "if(meets, 0D, gap) AS distance")
     )
 
 
-def sites(rows: DataFrame, record: str, *measures: Column, by: tuple[str, ...] = ()) -> DataFrame:
+def sites(
+    rows: DataFrame, record: str, *measures: Column, by: Sequence[str] = (), key: str = "site_id"
+) -> DataFrame:
     """A layer with one row per distinct shape and ``by``, aggregated by ``measures``.
 
     However many rows share a shape, its geometry is then tested once, and the rows are combined
-    before they are shuffled. ``site_id`` is the least ``record`` of the group; it is unique as
+    before they are shuffled. The ``key`` is the least ``record`` of the group; it is unique as
     long as rows with the same record number are copies.
     """
-    return rows.groupBy("shape", *by).agg(F.min(record).alias("site_id"), *measures)
+    return rows.groupBy("shape", *by).agg(F.min(record).alias(key), *measures)

@@ -47,7 +47,7 @@ def _components(links: DataFrame) -> DataFrame:
 
 
 def _links_between_groups(members: DataFrame, grid: Grid) -> DataFrame:
-    pieces, cell = grid.pieces(members), ["srid", *CELL]
+    pieces, cell = grid.pieces(members), [*CELL, "srid"]
     largest = (
         pieces.groupBy(*cell, "group")
         .count()
@@ -55,7 +55,5 @@ def _links_between_groups(members: DataFrame, grid: Grid) -> DataFrame:
         .agg(F.max_by("group", "count").alias("group"))
     )
     outsiders = lookup(pieces, materialize(largest), [*cell, "group"], "left_anti")
-    pairs = join_cells(outsiders, pieces.withColumnRenamed("a", "b"), cell).where(
-        "l.group != r.group"
-    )
-    return meeting_shapes(pairs, ["a", "b"], grid).select("a", "b")
+    pairs = join_cells(outsiders, pieces.withColumnRenamed("a", "b"), cell)
+    return meeting_shapes(pairs.where("l.group != r.group"), ["a", "b"], grid).select("a", "b")

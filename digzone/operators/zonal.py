@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -14,27 +14,43 @@ from digzone.operators.spatial_join import sites, spatial_join
 
 
 def zonal_tally(
-    zones: DataFrame, key: str, layers: Mapping[str, DataFrame], grid: Grid = Grid()
+    zones: DataFrame,
+    key: str,
+    layers: Mapping[str, DataFrame],
+    repeating: Collection[str] = (),
+    grid: Grid = Grid(),
 ) -> DataFrame:
     """One row per zone, layer and category, with the totals of the features that the zone meets.
 
-    Each layer has ``feature_id`` and ``shape``, and may repeat rows, which all count. Its other
-    numeric columns are measures to sum; the rest are categories to group by. The result has the
-    attributes of ``zones``, the ``layer`` name, the categories, the measures and the number of
-    ``features``. A zone that meets nothing of a layer has one row for it, with null categories
-    and totals of 0.
+    Each layer has ``feature_id`` and ``shape``. Its other numeric columns are measures to sum; the
+    rest are categories to group by. The layers named in ``repeating`` may repeat rows, which all
+    count, and are combined by shape first. In the others the id is unique.
+
+    The result has the attributes of ``zones``, the ``layer`` name, the categories, the measures and
+    the number of ``features``. A zone that meets nothing of a layer has one row for it, with null
+    categories and totals of 0.
     """
-    features = union_all(layer.withColumn("layer", F.lit(name)) for name, layer in layers.items())
-    described = features.drop("feature_id", "shape").schema
-    measures = [c.name for c in described if isinstance(c.dataType, NumericType)]
-    categories = tuple(name for name in described.names if name not in measures)
-    sums = [F.sum(name).alias(name) for name in measures]
-
-    places = sites(features, "feature_id", F.count("*").alias("features"), *sums, by=categories)
-    met = (
-        spatial_join(zones.select(key, "shape"), places, grid)
-        .groupBy(key, *categories)
-        .agg(F.sum("features").alias("features"), *sums)
-    )
+    named = {
+        name: rows.selectExpr("*", f"'{name}' AS layer", "1L AS features")
+        for name, rows in layers.items()
+    }
+    parts = [rows for name, rows in named.items() if name not in repeating]
+    if repeated := [rows for name, rows in named.items() if name in repeating]:
+        rows = union_all(repeated)
+        categories, sums = _categories_and_sums(rows)
+        parts.append(sites(rows, "feature_id", *sums.values(), by=categories, key="feature_id"))
+
+    features = union_all(parts)
+    categories, sums = _categories_and_sums(features)
+    pairs = spatial_join(zones.select(key, "shape"), features, grid)
+    met = pairs.groupBy(key, *categories).agg(*sums.values())
     every_layer = zones.drop("shape").withColumn("layer", F.explode(F.lit(list(layers))))
-    return every_layer.join(met, [key, "layer"], "left").fillna(0, ["features", *measures])
+    return every_layer.join(met, [key, "layer"], "left").fillna(0, list(sums))
+
+
+def _categories_and_sums(features: DataFrame) -> tuple[list[str], dict[str, Column]]:
+    columns = features.drop("feature_id", "shape").schema
+    sums = {
+        c.name: F.sum(c.name).alias(c.name) for c in columns if isinstance(c.dataType, NumericType)
+    }
+    return [name for name in columns.names if name not in sums], sums

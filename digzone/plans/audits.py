@@ -19,7 +19,7 @@ from digzone.plans.refresh.tallies import LAYERS
 from digzone.settings import EXTRACT, Settings
 from digzone.sources import views
 from digzone.sources.catalog import Catalog, Source
-from digzone.sources.schemas import SPATIAL_TABLES, record_column
+from digzone.sources.schemas import EVENT_TABLES, SPATIAL_TABLES, record_column
 from digzone.sources.views import PIPE
 
 
@@ -41,7 +41,7 @@ def srid_mismatch_losses(
     buffers = regardless_of_srid("project_buffers", "buffer_id", "buffer_srid")
     layers = {layer: regardless_of_srid(layer, "feature_id", "feature_srid") for layer in LAYERS}
     return (
-        zonal_tally(buffers, "buffer_id", layers, catalog.grid)
+        zonal_tally(buffers, "buffer_id", layers, EVENT_TABLES, catalog.grid)
         .groupBy("buffer_id", "layer")
         .agg(
             F.expr("sum(if(buffer_srid = feature_srid, features, 0)) AS matched_count"),
@@ -96,12 +96,8 @@ def polygon_validity_report(
 ) -> DataFrame:
     """Checks buffers and outlines for unclosed, too short and crossing rings."""
     catalog, key = Catalog(spark, source, settings), ["layer", "feature_id"]
-    polygons = union_all(
-        catalog.table(table).selectExpr(
-            f"'{table}' AS layer", f"{record_column(table)} AS feature_id", "shape"
-        )
-        for table in ("project_buffers", "project_boundaries")
-    ).where((F.col("shape.kind") == "polygon") & ~shapes.is_void())
+    tables = [_keyed(catalog, table) for table in ("project_buffers", "project_boundaries")]
+    polygons = union_all(tables).where(shapes.is_polygon())
 
     pieces = catalog.grid.pieces(polygons)
     crossed = (
@@ -110,9 +106,8 @@ def polygon_validity_report(
         .groupBy(key)
         .agg(F.count("*").alias("crossings"))
     )
-    rings = polygons.selectExpr(
-        *key, "filter(shape.paths, ring -> size(ring) > 0) AS rings"
-    ).selectExpr(
+    rings = polygons.withColumn("rings", F.expr("filter(shape.paths, ring -> size(ring) > 0)"))
+    counts = rings.selectExpr(
         *key,
         "size(rings) AS ring_count",
         "size(flatten(rings)) AS vertex_count",
@@ -121,8 +116,8 @@ def polygon_validity_report(
         """size(filter(transform(rings, ring -> array_remove(ring, ring[0])),
             rest -> size(rest) = 0 OR size(array_remove(rest, rest[0])) = 0)) AS short_rings""",
     )
-    return rings.join(crossed, key, "left").selectExpr(
-        *rings.columns, "crossings IS NOT NULL AS edges_cross"
+    return counts.join(crossed, key, "left").selectExpr(
+        *counts.columns, "crossings IS NOT NULL AS edges_cross"
     )
 
 
@@ -172,15 +167,10 @@ def duplicate_assets(
     """
     catalog, drawing = Catalog(spark, source, settings), ["layer", "drawing"]
     either_way = "least(shape.paths, reverse(transform(shape.paths, path -> reverse(path))))"
-    assets = union_all(
-        catalog.table(table)
+    assets = (
+        union_all(_keyed(catalog, table) for table in ASSET_TABLES.values())
         .where(shapes.is_placed())
-        .selectExpr(
-            f"'{table}' AS layer",
-            f"{record_column(table)} AS feature_id",
-            f"struct(shape.kind, shape.srid, {either_way} AS paths) AS drawing",
-        )
-        for table in ASSET_TABLES.values()
+        .withColumn("drawing", F.expr(f"struct(shape.kind, shape.srid, {either_way} AS paths)"))
     )
     repeated = (
         assets.groupBy(drawing)
@@ -228,3 +218,9 @@ def misplaced_inspections(
         )
         .where("problem IS NOT NULL")
     )
+
+
+def _keyed(catalog: Catalog, table: str) -> DataFrame:
+    """A table's shapes as stored, by ``layer`` name and ``feature_id``."""
+    feature_id = F.col(record_column(table)).alias("feature_id")
+    return catalog.table(table).select(F.lit(table).alias("layer"), feature_id, "shape")

@@ -85,18 +85,15 @@ def capital_project_call_effect(
         spatial_join(outlines, places, catalog.grid).drop("boundary_id", "edges_meet").distinct()
     )
 
-    year = "INTERVAL 365 DAYS"
+    before = "request_date >= start_date - INTERVAL 365 DAYS AND request_date < start_date"
+    after = "request_date > finish_date AND request_date <= finish_date + INTERVAL 365 DAYS"
     dated = calls.select("request_id", "request_date", "shape").distinct()
     counts = (
         lookup(dated, lookup(covered, places, ["site_id"], "inner"), ["shape"], "inner")
         .groupBy(key)
         .agg(
-            F.expr(
-                f"count_if(request_date >= start_date - {year} AND request_date < start_date)"
-            ).alias("calls_before"),
-            F.expr(
-                f"count_if(request_date > finish_date AND request_date <= finish_date + {year})"
-            ).alias("calls_after"),
+            F.count_if(F.expr(before)).alias("calls_before"),
+            F.count_if(F.expr(after)).alias("calls_after"),
         )
     )
     return finished.join(counts, key, "left").fillna(0, ["calls_before", "calls_after"])
@@ -183,19 +180,23 @@ def approx_distinct_call_addresses(
     places = sites(
         calls.withColumn("call_year", F.year("request_date")),
         "request_id",
-        F.count("*").alias("pair_count"),
-        by=("call_year", "address_id"),
+        F.count("*").alias("calls"),
+        by=["call_year", "address_id"],
     )
-    pair_count = F.sum("pair_count").alias("pair_count")
+    copies = F.count("*").alias("buffers")
+    zones = sites(buffers, "buffer_id", copies, by=["project_type"], key="zone_id")
+    yearly = ["project_type", "call_year"]
     return (
-        spatial_join(buffers, places, catalog.grid)
-        .groupBy("project_type", "call_year")
-        .agg(pair_count, F.hll_sketch_agg("address_id", SKETCH_BITS).alias("sketch"))
-        .groupingSets(
-            [["project_type", "call_year"], ["project_type"]], "project_type", "call_year"
+        spatial_join(zones, places, catalog.grid)
+        .groupBy(yearly)
+        .agg(
+            F.sum(F.col("buffers") * F.col("calls")).alias("pair_count"),
+            F.hll_sketch_agg("address_id", SKETCH_BITS).alias("sketch"),
         )
+        .groupingSets([yearly, ["project_type"]], *yearly)
         .agg(
-            pair_count, F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("addresses_estimate")
+            F.sum("pair_count").alias("pair_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("addresses_estimate"),
         )
     )
 

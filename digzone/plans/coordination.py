@@ -28,15 +28,11 @@ def project_need_ranking(
     severe = catalog.layer("sani_inspections").where(grade() >= LEAST_SEVERE_GRADE)
     signs = {
         "severe_inspections": views.record_sites(severe, "inspection_id"),
-        "high_conduits": _high_conduits(catalog).selectExpr(
-            "conduit_id AS site_id", "1L AS weight", "shape"
-        ),
+        "high_conduits": views.single_sites(_high_conduits(catalog), "conduit_id"),
         "recent_calls": views.record_sites(views.recent_calls(catalog), "request_id"),
     }
-    order = [*map(F.desc, signs), "project_id"]
-    ranked = top_per_group(
-        views.project_totals(catalog, signs), ["project_type"], order, count, "need_rank"
-    )
+    totals, order = views.project_totals(catalog, signs), [*map(F.desc, signs), "project_id"]
+    ranked = top_per_group(totals, ["project_type"], order, count, "need_rank")
     return ranked.select("project_type", "project_id", "need_rank", *signs)
 
 

@@ -13,6 +13,7 @@ from digzone.operators.keyed import union_all
 from digzone.operators.spatial_join import sites, spatial_join
 from digzone.settings import EXTRACT, Settings
 from digzone.sources.catalog import Catalog, Source
+from digzone.sources.views import pooled_shapes
 
 DEFAULT_YEARS = 4
 COUNTS = ("recent_call_count", "stale_inspection_count")
@@ -50,16 +51,14 @@ def lookback_counts(catalog: Catalog, moments: Sequence[datetime]) -> DataFrame:
     A row counts from one moment until another, so each pair adds to a running total once and is
     taken off once, however many moments there are.
     """
-    buffers = catalog.layer("project_buffers").where("project_id IS NOT NULL")
+    buffers = pooled_shapes(catalog)
     spans = sites(
         _counted_spans(catalog, moments).where("since < until"),
         "record",
         F.count("*").alias("weight"),
-        by=("is_call", "since", "until"),
+        by=["is_call", "since", "until"],
     )
-    changes = spatial_join(
-        buffers.select("buffer_id", "project_id", "shape"), spans, catalog.grid
-    ).selectExpr(
+    changes = spatial_join(buffers, spans, catalog.grid).selectExpr(
         "project_id", "is_call", "stack(2, since, weight, until, -weight) AS (step, change)"
     )
     every_step = F.explode(F.sequence(F.lit(0), F.lit(len(moments) - 1)))

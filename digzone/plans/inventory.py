@@ -102,9 +102,7 @@ def project_distinct_assets(
     """
     catalog = Catalog(spark, source, settings)
     layers = {
-        column: catalog.layer(table).selectExpr(
-            f"{record_column(table)} AS site_id", "1L AS weight", "shape"
-        )
+        column: views.single_sites(catalog.layer(table), record_column(table))
         for column, table in ASSET_TABLES.items()
     }
     layers["recent_calls"] = views.record_sites(views.recent_calls(catalog), "request_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from digzone.functions import shapes
 from digzone.functions.planar import as_columns
 from digzone.operators.clipping import length_inside
-from digzone.operators.keyed import lookup
+from digzone.operators.keyed import lookup, spread
 from digzone.operators.lineage import materialize
 from digzone.operators.offset import offset_shapes
 from digzone.operators.overlay import areas, overlap_areas, union_areas
@@ -93,15 +93,12 @@ def build_buffers_from_boundaries(
     """Draws and stores a buffer around each project outline, and returns its area and extent."""
     catalog = Catalog(spark, source, settings)
     # Drawing costs far more than reading, so the work is spread by row and not by file.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    outlines = catalog.layer("project_boundaries").repartition(tasks, "boundary_id")
+    outlines = spread(catalog.layer("project_boundaries"), "boundary_id")
     drawn = offset_shapes(outlines, distance_ft, tolerance_ft)
     written = catalog.output_table(output).replace(drawn)
-    extents = written.selectExpr("* EXCEPT (shape)", *as_columns(shapes.EXTENT))
-    return extents.join(
-        areas(written.select("boundary_id", "shape"), catalog.grid), "boundary_id"
-    ).selectExpr(
-        "boundary_id", "universal_project_id", "area AS area_sqft", *shapes.EXTENT._fields
+    measured = areas(written.select("boundary_id", "shape"), catalog.grid)
+    return written.join(measured, "boundary_id").selectExpr(
+        "boundary_id", "universal_project_id", "area AS area_sqft", *as_columns(shapes.EXTENT)
     )
 
 

@@ -45,9 +45,7 @@ def downstream_distance_to_plant(
     """Each sanitary structure's flow distance to a treatment plant; null if it is cut off."""
     catalog = Catalog(spark, source, settings)
     structures = catalog.table("sani_structures").withColumnRenamed("structure_id", "node")
-    plants = structures.where(
-        views.has_code("structure_type", views.TREATMENT_PLANT)
-    ).select("node")
+    plants = views.sanitary_structures(catalog, views.TREATMENT_PLANT).toDF("node", "shape")
     routes = shortest_routes(_sanitary_flows(catalog).withColumnRenamed("length", "cost"), plants)
     return structures.join(routes, "node", "left").selectExpr(
         "node AS structure_id", "cost AS distance_ft", "hops AS pipe_hops", "target AS plant_id"
@@ -76,9 +74,7 @@ def pump_station_catchments(
 ) -> DataFrame:
     """Sizes the sanitary network that drains to each pump station, and backs up if it stops."""
     catalog = Catalog(spark, source, settings)
-    stations = catalog.table("sani_structures").where(
-        views.has_code("structure_type", views.PUMP_STATION)
-    )
+    stations = views.sanitary_structures(catalog, views.PUMP_STATION)
     # Everything that reaches a station would reach a pipe that leaves it.
     outlets = stations.selectExpr(
         "structure_id", "structure_id AS node", "bigint(NULL) AS next", "0D AS length"

@@ -19,9 +19,7 @@ def buffer_structure_pairs(
 ) -> DataFrame:
     """Every structure in or on each buffer, and one empty row for a buffer that has none."""
     catalog = Catalog(spark, source, settings)
-    structures = views.both_networks(catalog, "structures").select(
-        "network", "structure_id", "shape"
-    )
+    structures = views.both_networks(catalog, "structures").drop("structure_type")
     return _with_buffers(catalog, structures).withColumnRenamed("edges_meet", "on_edge")
 
 
@@ -30,9 +28,8 @@ def buffer_line_pairs(
 ) -> DataFrame:
     """Every pipe inside, crossing or touching each buffer, and one empty row if there is none."""
     catalog = Catalog(spark, source, settings)
-    return _with_buffers(catalog, views.pipe_shapes(catalog)).withColumnRenamed(
-        "edges_meet", "meets_edge"
-    )
+    pairs = _with_buffers(catalog, views.pipe_shapes(catalog))
+    return pairs.withColumnRenamed("edges_meet", "meets_edge")
 
 
 def buffer_boundary_pairs(
@@ -57,16 +54,12 @@ def approx_buffer_pipe_counts(
     """
     catalog = Catalog(spark, source, settings)
     buffers = views.buffer_shapes(catalog)
-    counts = (
-        spatial_join(buffers, views.pipe_shapes(catalog), catalog.grid)
-        .groupBy("buffer_id")
-        .agg(
-            *(
-                F.count_if(F.col("network") == n).alias(f"{n}_pipes_estimate")
-                for n in views.NETWORKS
-            )
-        )
-    )
+    estimates = [
+        F.count_if(F.col("network") == network).alias(f"{network}_pipes_estimate")
+        for network in views.NETWORKS
+    ]
+    pairs = spatial_join(buffers, views.pipe_shapes(catalog), catalog.grid)
+    counts = pairs.groupBy("buffer_id").agg(*estimates)
     return buffers.drop("shape").join(counts, "buffer_id", "left").fillna(0)
 
 

@@ -42,15 +42,12 @@ def nearest_pipe_per_request(
     for network, line in views.BUSINESS_LINES.items():
         wanted = F.when(code("line_of_business") == line, network).otherwise(wanted)
     calls = catalog.layer("work_requests").select("request_id", wanted.alias("wanted"), "shape")
-    places = materialize(sites(calls, "request_id", by=("wanted",)))
-    pipes = sites(views.pipe_shapes(catalog), "line_id", by=("network",)).withColumnRenamed(
-        "site_id", "line_id"
-    )
+    places = materialize(sites(calls, "request_id", by=["wanted"]))
+    pipes = sites(views.pipe_shapes(catalog), "line_id", by=["network"], key="line_id")
 
     near = distance_join(pipes, places, within_ft, catalog.grid).where("wanted IN ('any', network)")
-    closest = top_per_group(
-        near, ["site_id"], [F.expr(planar.comparable("distance")), *PIPE], 1, "rank"
-    )
+    nearest_first = [F.expr(planar.comparable("distance")), *PIPE]
+    closest = top_per_group(near, ["site_id"], nearest_first, 1, "rank")
     answers = places.join(closest.drop("wanted"), "site_id")
     assigned = lookup(calls.distinct(), answers, ["shape", "wanted"])
     return assigned.selectExpr("request_id", *PIPE, "distance AS distance_ft")
@@ -61,12 +58,8 @@ def nearest_pump_stations(
 ) -> DataFrame:
     """The sanitary pump stations nearest to each buffer, however far, for planning a bypass."""
     catalog = Catalog(spark, source, settings)
-    stations = catalog.layer("sani_structures").where(
-        views.has_code("structure_type", views.PUMP_STATION)
-    )
-    found = nearest(
-        views.buffer_shapes(catalog), stations.select("structure_id", "shape"), count, catalog.grid
-    )
+    stations = views.sanitary_structures(catalog, views.PUMP_STATION)
+    found = nearest(views.buffer_shapes(catalog), stations, count, catalog.grid)
     return found.selectExpr(
         "buffer_id", "rank AS nearness_rank", "structure_id", "distance AS distance_ft"
     )

@@ -15,6 +15,7 @@ from digzone.plans.refresh.columns import pooled_columns, pooled_totals
 from digzone.plans.refresh.tallies import tally
 from digzone.settings import EXTRACT, EXTRACT_LAST_RUN, Settings
 from digzone.sources.catalog import Catalog, Source
+from digzone.sources.views import pooled_shapes
 
 LAYER = "sani_inspections"
 
@@ -61,8 +62,6 @@ def affected_projects(catalog: Catalog, last_run: datetime) -> DataFrame:
     aged_out = was_current & (date < timestamp(settings.inspection_cutoff))
     changed = catalog.layer(LAYER).where((F.col("loaded_at") > since) | aged_out)
 
-    buffers = catalog.layer("project_buffers").where("project_id IS NOT NULL")
-    zones = buffers.select("buffer_id", "project_id", "shape")
-    reached = spatial_join(zones, sites(changed, "inspection_id"), catalog.grid)
-    edited = buffers.where(F.col("edited_at") > since)
-    return reached.select("project_id").union(edited.select("project_id")).distinct()
+    reached = spatial_join(pooled_shapes(catalog), sites(changed, "inspection_id"), catalog.grid)
+    edited = catalog.table("project_buffers").where(F.col("edited_at") > since)
+    return reached.select("project_id").union(edited.select("project_id").dropna()).distinct()

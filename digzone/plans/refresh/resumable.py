@@ -33,27 +33,34 @@ SECTIONS = {
 class ResumableRefresh:
     """Opens the last run at ``output`` if its settings and inputs still hold, or else a new one.
 
-    Without an as-of time it takes that of the last run, and the clock only if there is none. So a
-    plain restart is always safe: it finishes a stopped run and leaves a finished one alone. To
-    begin the next refresh, give its as-of time.
+    Without an as-of time, a stopped run goes on with its own, even if it must start over. So a
+    plain restart is always safe: it finishes a stopped run, leaves a finished one alone, and
+    begins the next one as of now once the tables have changed.
     """
 
     def __init__(
         self, spark: SparkSession, source: Source, output: str, settings: Settings = Settings()
     ) -> None:
         self._target = SnapshotTable(spark, output)
-        runs = Journal(spark, f"{self._target.root}/_runs")
-        last = runs.latest()
-        if last and not settings.as_of:
-            settings = replace(settings, as_of=datetime.fromisoformat(last["settings"]["as_of"]))
         self._catalog = Catalog(spark, source, settings)
         self._catalog.check()
-        run = {"settings": self.settings.as_record(), "inputs": self._catalog.fingerprints()}
-        if last and all(last[name] == value for name, value in run.items()):
+        runs, inputs = Journal(spark, f"{self._target.root}/_runs"), self._catalog.fingerprints()
+
+        if last := runs.latest():
             self.run_id = last["run_id"]
-        else:
-            self.run_id = uuid.uuid4().hex
-            runs.append({"run_id": self.run_id, **run})
+            as_of = settings.as_of or datetime.fromisoformat(last["settings"]["as_of"])
+            continued = replace(settings, as_of=as_of)
+            if self.is_finished and self._catalog.locations.of("project_buffers") == output:
+                inputs["project_buffers"] = last["inputs"].get("project_buffers")
+            still_holds = last["settings"] == continued.as_record() and last["inputs"] == inputs
+            if still_holds or not self.is_finished:
+                self._catalog.settings = continued
+            if still_holds:
+                return
+        self.run_id = uuid.uuid4().hex
+        runs.append(
+            {"run_id": self.run_id, "settings": self.settings.as_record(), "inputs": inputs}
+        )
 
     @property
     def settings(self) -> Settings:

@@ -14,7 +14,7 @@ from digzone.operators.zonal import zonal_tally
 from digzone.settings import Settings
 from digzone.sources import views
 from digzone.sources.catalog import Catalog
-from digzone.sources.schemas import SPATIAL_TABLES, record_column
+from digzone.sources.schemas import EVENT_TABLES, SPATIAL_TABLES, record_column
 
 LAYERS = tuple(name for name in SPATIAL_TABLES if name != "project_buffers")
 
@@ -30,7 +30,7 @@ def tally_features(
     """``tally``, for a job that has cut the ``features`` down further."""
     buffers = catalog.layer("project_buffers") if buffers is None else buffers
     zones = buffers.select("buffer_id", "project_id", "shape")
-    return zonal_tally(zones, "buffer_id", layers, catalog.grid)
+    return zonal_tally(zones, "buffer_id", layers, EVENT_TABLES, catalog.grid)
 
 
 def features(catalog: Catalog, layer: str) -> DataFrame:

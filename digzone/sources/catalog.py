@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,7 +108,7 @@ class Catalog:
 
         def marks(name: str) -> DataFrame:
             rows = self.table(name)
-            if files := rows.inputFiles():
+            if files := [unquote(file) for file in rows.inputFiles()]:
                 rows = self.spark.read.format("binaryFile").load(files).drop("content")
             mark = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20, 0)")
             return rows.select(F.lit(name).alias("name"), mark.alias("mark"))

@@ -134,6 +134,9 @@ RELABELLED_TABLES = frozenset(
     }
 )
 
+# Logs of events: they repeat whole rows, and many of their records share one place.
+EVENT_TABLES = frozenset({"sani_inspections", "storm_inspections", "work_requests"})
+
 
 def record_column(table: str) -> str:
     """The row key or record number of a spatial table."""

@@ -44,6 +44,12 @@ def buffer_shapes(catalog: Catalog) -> DataFrame:
     return catalog.layer("project_buffers").select("buffer_id", "shape")
 
 
+def pooled_shapes(catalog: Catalog) -> DataFrame:
+    """The buffers that have a ``project_id`` to be pooled by."""
+    buffers = catalog.layer("project_buffers").where("project_id IS NOT NULL")
+    return buffers.select("buffer_id", "project_id", "shape")
+
+
 def pipe_shapes(catalog: Catalog) -> DataFrame:
     return both_networks(catalog, "lines").select(*PIPE, "shape")
 
@@ -101,6 +107,12 @@ def has_code(column: str, value: str) -> Column:
     return F.col(column).startswith(value) & (code(column) == value)
 
 
+def sanitary_structures(catalog: Catalog, kind: str) -> DataFrame:
+    """The ``structure_id`` and ``shape`` of the sanitary structures of one type."""
+    structures = catalog.layer("sani_structures").where(has_code("structure_type", kind))
+    return structures.select("structure_id", "shape")
+
+
 def capital_registry(catalog: Catalog) -> DataFrame:
     """The registry rows that flag an identified project as capital."""
     registry = catalog.table("project_registry").where("universal_project_id IS NOT NULL")
@@ -128,9 +140,14 @@ def recent_calls(catalog: Catalog) -> DataFrame:
     return catalog.layer("work_requests").where(is_recent_call(catalog.settings))
 
 
-def record_sites(rows: DataFrame, record: str, *by: str) -> DataFrame:
-    """A layer with one row per place and ``by``, whose ``weight`` is its distinct records."""
-    return sites(rows, record, F.count_distinct(record).alias("weight"), by=by)
+def record_sites(rows: DataFrame, record: str) -> DataFrame:
+    """A layer with one row per place, whose ``weight`` is the distinct records there."""
+    return sites(rows, record, F.count_distinct(record).alias("weight"))
+
+
+def single_sites(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``record_sites`` without its shuffle, for a table whose key is unique."""
+    return rows.selectExpr("shape", f"{key} AS site_id", "1L AS weight")
 
 
 def latest_inspection(settings: Settings) -> Column:

@@ -14,9 +14,13 @@ from digzone.plans.refresh.columns import CALL_COUNTS, call_count
 from digzone.settings import EXTRACT, Settings
 from digzone.sources import views
 from digzone.sources.catalog import Catalog, Source
-from digzone.streaming.runner import StreamOptions, append_to, run_streams
+from digzone.streaming.runner import StreamOptions, append_to, read_appended, run_streams
 from digzone.streaming.totals import RunningTotals
 
+# A batch is written in blocks of this many record numbers, so that a quiet month gets few files
+# and a busy one is spread over many tasks.
+RECORDS_PER_FILE = 1_000_000
+
 
 def stream_request_ingest(
     spark: SparkSession,
@@ -40,19 +44,18 @@ def stream_request_ingest(
     )
     arriving = catalog.stream("work_requests", options.files_per_batch).withColumn("status", status)
     usable = catalog.relabel(arriving.where("status = 'ok'").dropDuplicates(["request_id"]))
-    tables = {
-        "calls": usable.withColumn("request_month", month_text(F.col("request_date"))),
-        "quarantine": arriving.where("status != 'ok'").dropDuplicates(["request_id"]),
-    }
+    monthly = usable.withColumn("request_month", month_text(F.col("request_date"))).repartition(
+        "request_month", F.expr(f"request_id div {RECORDS_PER_FILE}")
+    )
+    set_aside = arriving.where("status != 'ok'").dropDuplicates(["request_id"])
+    calls, quarantine = f"{folder}/calls", f"{folder}/quarantine"
     run_streams(
         folder,
         options,
-        calls=append_to(tables["calls"], f"{folder}/calls").partitionBy("request_month"),
-        quarantine=append_to(tables["quarantine"], f"{folder}/quarantine"),
-    )
-    stored = union_all(
-        spark.read.schema(rows.schema).parquet(f"{folder}/{name}") for name, rows in tables.items()
+        calls=append_to(monthly, calls).partitionBy("request_month"),
+        quarantine=append_to(set_aside, quarantine),
     )
+    stored = union_all([read_appended(monthly, calls), read_appended(set_aside, quarantine)])
     return stored.select("request_id", "status", "request_month", "shape.srid")
 
 
@@ -69,7 +72,6 @@ def stream_work_request_counts(
     back on the last of them only until the first categorised call comes in.
     """
     catalog = Catalog(spark, source, settings)
-    buffers = catalog.layer("project_buffers").where("project_id IS NOT NULL")
     line = code("line_of_business")
     kinds = {name.lower(): line == name for name in CALL_COUNTS.values()} | {
         "uncategorised": line.isNull()
@@ -79,9 +81,7 @@ def stream_work_request_counts(
         places = sites(
             calls, "request_id", *(F.count_if(test).alias(kind) for kind, test in kinds.items())
         )
-        return spatial_join(
-            buffers.select("buffer_id", "project_id", "shape"), places, catalog.grid
-        )
+        return spatial_join(views.pooled_shapes(catalog), places, catalog.grid)
 
     totals = RunningTotals(
         catalog.output_table(output),
@@ -121,7 +121,7 @@ def stream_call_surges(
             F.count("*").alias("call_count"),
             F.min("request_date").alias("first_call"),
             F.max("request_date").alias("last_call"),
-            by=("call_day",),
+            by=["call_day"],
         )
         return spatial_join(views.buffer_shapes(catalog), places, catalog.grid)
 
@@ -179,4 +179,4 @@ def stream_call_followup_inspections(
         .select("request_id", "inspection_id", "line_id", "quick_rating", "wait_seconds")
     )
     run_streams(folder, options, matches=append_to(matches, f"{folder}/matches"))
-    return spark.read.schema(matches.schema).parquet(f"{folder}/matches")
+    return read_appended(matches, f"{folder}/matches")

@@ -49,6 +49,11 @@ def append_to(rows: DataFrame, folder: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", folder)
 
 
+def read_appended(rows: DataFrame, folder: str) -> DataFrame:
+    """What ``append_to`` has stored so far of the stream ``rows``."""
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that hands each batch and its number to ``handle``, as a frame of the main session.
 

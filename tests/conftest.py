@@ -10,6 +10,9 @@ from tests.support.tables import write_tables
 from tests.support.untidy import untidy_tables
 from tests.support.worked_example import TABLES
 
+# Jobs on tiny tables end before the optimising compiler could pay off.
+QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,7 +21,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"{QUICK_JIT} -Dderby.system.home={scratch}",
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving shows any arithmetic that leaves the local clock.
@@ -65,6 +68,11 @@ def untidy(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("untidy"), **untidy_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def districts(untidy, village, town) -> dict[str, str]:
+    return {"untidy": untidy, "village": village, "town": town}
+
+
 @pytest.fixture
 def example(tmp_path) -> str:
     return write_tables(tmp_path / "example", **TABLES)

@@ -18,8 +18,8 @@ CALLS_MET = f"(FROM ({statement('buffer_features')}) WHERE layer = 'work_request
 
 
 @pytest.mark.parametrize("district", ["untidy", "town"])
-def test_distinct_addresses(spark, request, district):
-    folder = request.getfixturevalue(district)
+def test_distinct_addresses(spark, districts, district):
+    folder = districts[district]
     exact = f"""
         SELECT rtrim(project_type, ' ') AS kind, year(request_date) AS call_year, count(*),
             count(DISTINCT address_id)
@@ -36,8 +36,8 @@ def test_distinct_addresses(spark, request, district):
 
 
 @pytest.mark.parametrize("district", ["untidy", "town"])
-def test_closing_time_quantiles(spark, request, district):
-    folder = request.getfixturevalue(district)
+def test_closing_time_quantiles(spark, districts, district):
+    folder = districts[district]
     exact = f"""
         SELECT rtrim(line_of_business, ' '), request_id IN (SELECT feature_id FROM {CALLS_MET}),
             list_sort(list((epoch_us(closed_date) - epoch_us(request_date)) / 3600e6))

@@ -55,8 +55,8 @@ def test_areas_follow_the_even_odd_rule(spark):
 
 
 @pytest.mark.parametrize(("district", "cell_size"), CASES)
-def test_capital_overlap_area(spark, request, district, cell_size):
-    folder = request.getfixturevalue(district)
+def test_capital_overlap_area(spark, districts, district, cell_size):
+    folder = districts[district]
     capital = {
         row["universal_project_id"]
         for row in read_table(folder, "project_registry")
@@ -80,8 +80,8 @@ def test_capital_overlap_area(spark, request, district, cell_size):
 
 
 @pytest.mark.parametrize(("district", "cell_size"), CASES)
-def test_project_footprint_area(spark, request, district, cell_size):
-    folder = request.getfixturevalue(district)
+def test_project_footprint_area(spark, districts, district, cell_size):
+    folder = districts[district]
     projects = defaultdict(list)
     for row in read_table(folder, "project_buffers"):
         figure = Figure(row["shape"])
@@ -107,8 +107,8 @@ def test_the_union_of_a_tall_pile(spark):
 
 
 @pytest.mark.parametrize(("district", "cell_size"), CASES)
-def test_pipe_length_inside_buffers(spark, request, district, cell_size):
-    folder = request.getfixturevalue(district)
+def test_pipe_length_inside_buffers(spark, districts, district, cell_size):
+    folder = districts[district]
     expected = []
     for network in ("sani", "storm"):
         pipes = figures(folder, f"{network}_lines", "line_id").values()
@@ -147,8 +147,8 @@ def distances(figure: Figure, points: np.ndarray) -> np.ndarray:
 
 
 @pytest.mark.parametrize("district", ["untidy", "village"])
-def test_drawn_buffers_keep_their_tolerance(spark, request, tmp_path, district):
-    folder, dice = request.getfixturevalue(district), random.Random(5)
+def test_drawn_buffers_keep_their_tolerance(spark, districts, tmp_path, district):
+    folder, dice = districts[district], random.Random(5)
     result = records(measures.build_buffers_from_boundaries(spark, folder, output=str(tmp_path)))
     stored = {
         row["boundary_id"]: row["shape"] for row in records(SnapshotTable(spark, tmp_path).read())

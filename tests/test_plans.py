@@ -49,7 +49,7 @@ def as_if_large(configure):
 def test_geometry_runs_as_a_compiled_equi_join(spark, village, executed, name):
     result = JOBS[name](spark, village)
     plan = executed(result)
-    assert re.search(r"\*\(\d+\) SortMergeJoin \[srid#\d+, cell_x#\d+L, cell_y#\d+L\]", plan)
+    assert re.search(r"\*\(\d+\) SortMergeJoin \[cell_x#\d+L, cell_y#\d+L, srid#\d+\]", plan)
     assert not re.search(
         "CartesianProduct|BroadcastNestedLoopJoin|EvalPython|SinglePartition", plan
     )

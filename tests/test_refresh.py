@@ -166,6 +166,17 @@ def test_sections_of_other_settings_or_inputs_are_not_reused(spark, example, out
     assert ResumableRefresh(spark, example, output).pending == list(SECTIONS)
 
 
+def test_a_finished_run_in_place_is_left_alone_until_a_table_changes(spark, example, output):
+    SnapshotTable(spark, output).replace(spark.read.parquet(f"{example}/project_buffers.parquet"))
+    in_place = Locations(example, {"project_buffers": output})
+    resumable.resumable_refresh(spark, in_place, output, EXTRACT)
+    assert ResumableRefresh(spark, in_place, output).is_finished
+
+    write_file(Path(example, "sani_lines.parquet"), "sani_lines", [])
+    next_run = ResumableRefresh(spark, in_place, output)
+    assert not next_run.is_finished and next_run.settings.as_of > EXTRACT.as_of
+
+
 def test_the_recovery_drill_ends_with_the_refreshed_table(spark, untidy):
     result = resumable.refresh_resume_after_stop(spark, untidy, stop_after=2)
     assert_matches_statement(result, untidy, "refresh_project_buffers")

@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state returns exactly that."""
+"""Every job whose result SQL can state returns exactly that, and every job copes with no rows."""
 
 from __future__ import annotations
 
@@ -6,17 +6,29 @@ import pytest
 
 from digzone.jobs import JOBS
 from digzone.statements import FILES
+from tests.support.parallel import side_by_side
 from tests.support.tables import assert_matches_statement, write_tables
 
 
+@pytest.fixture(scope="module")
+def empty(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.mark.parametrize("district", ["untidy", "village"])
 @pytest.mark.parametrize("name", [name for name in JOBS if name in FILES])
-def test_job_matches_its_statement(spark, request, name, district):
-    folder = request.getfixturevalue(district)
-    assert_matches_statement(JOBS[name](spark, folder), folder, name)
+def test_job_matches_its_statement(spark, request, districts, name, district):
+    def check(name: str, district: str) -> None:
+        folder = districts[district]
+        assert_matches_statement(JOBS[name](spark, folder), folder, name)
+
+    side_by_side(request, check)
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - {"resumable_refresh"}))
-def test_job_runs_on_empty_tables(spark, tmp_path, name):
-    grand_totals = name == "network_length_rollup"
-    assert JOBS[name](spark, write_tables(tmp_path)).toArrow().num_rows == grand_totals
+def test_job_runs_on_empty_tables(spark, request, empty, name):
+    def check(name: str) -> None:
+        grand_totals = name == "network_length_rollup"
+        assert JOBS[name](spark, empty).toArrow().num_rows == grand_totals
+
+    side_by_side(request, check)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -15,6 +16,7 @@ from digzone.sources.snapshots import SnapshotTable
 from digzone.streaming import calls, project_lists
 from digzone.streaming.runner import StreamOptions
 from digzone.streaming.totals import RunningTotals
+from tests.support.parallel import side_by_side
 from tests.support.tables import assert_matches_statement, point, read_table, rows, write_file
 
 STREAMED = ["work_requests", "sani_inspections", "storm_inspections", "project_lists"]
@@ -26,7 +28,7 @@ class Inbox:
     def __init__(self, district: str, folder: Path) -> None:
         self.district, self.folder, self.files = district, folder, 0
         for table in STREAMED:
-            (folder / table).mkdir()
+            (folder / table).mkdir(parents=True)
         self.locations = Locations(district, {table: str(folder / table) for table in STREAMED})
 
     def receive(self, table: str, records: list[dict]) -> None:
@@ -40,21 +42,21 @@ class Inbox:
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
 def test_a_stream_restarted_between_deliveries_ends_with_the_whole_result(
-    spark, untidy, tmp_path, output, name
+    spark, request, untidy, tmp_path, name
 ):
-    inbox = Inbox(untidy, tmp_path)
-
-    def run():
-        return JOBS[name](
-            spark, inbox.locations, output=output, options=StreamOptions(files_per_batch=1)
+    def check(name: str) -> None:
+        inbox, options = Inbox(untidy, tmp_path / name), StreamOptions(files_per_batch=1)
+        run = partial(
+            JOBS[name], spark, inbox.locations, output=f"{inbox.folder}/out", options=options
         )
-
-    assert run().isEmpty()
-    inbox.receive_third(2)
-    run()
-    inbox.receive_third(0)
-    inbox.receive_third(1)
-    assert_matches_statement(run(), untidy, name)
+        assert run().isEmpty()
+        inbox.receive_third(2)
+        run()
+        inbox.receive_third(0)
+        inbox.receive_third(1)
+        assert_matches_statement(run(), untidy, name)
+
+    side_by_side(request, check)
 
 
 def test_a_batch_replayed_after_a_crash_is_not_counted_twice(spark, untidy, output, monkeypatch):
