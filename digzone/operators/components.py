@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from digzone.operators.in_task import label_components
-from digzone.operators.keyed import lookup, union_all
+from digzone.operators.keyed import lookup, spread, union_all
 from digzone.operators.lineage import materialize
 
 # What one task may hold: of edges to label with NumPy, and of rows to trace in Python.
 EDGES_PER_TASK = 2_000_000
-ROWS_PER_TASK = 500_000
+ROWS_PER_TASK = 200_000
+
+BUCKETS_PER_CORE = 4
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -74,15 +76,14 @@ def solve_by_component(
     sizes = labelled.groupBy("component").count()
     total, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
 
-    buckets = max(
-        math.ceil(total / rows_per_task), rows.sparkSession.sparkContext.defaultParallelism
-    )
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    buckets = max(math.ceil(total / rows_per_task), BUCKETS_PER_CORE * cores)
     modest, results = labelled.withColumn("bucket", F.pmod(F.xxhash64("component"), buckets)), []
     if largest > rows_per_task:
         large = materialize(sizes.where(F.col("count") > rows_per_task))
         results.append(distributed(lookup(labelled, large, ["component"], "left_semi")))
         modest = lookup(modest, large, ["component"], "left_anti")
-    dealt = modest.repartition(2 * buckets, "bucket").groupBy("bucket")
+    dealt = spread(modest, "bucket").groupBy("bucket")
     return union_all([dealt.applyInArrow(in_task, schema), *results])
 
 

@@ -16,7 +16,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deals rows by a unique key over all shuffle partitions, however few bytes they take."""
+    """Deals rows by a key over all shuffle partitions, however few bytes they take."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
 
 

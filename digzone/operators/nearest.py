@@ -22,6 +22,9 @@ from digzone.operators.spatial_join import pair_distances
 # A cell of the pyramid is this many times as wide as those below it.
 FAN_OUT = 4
 
+# Enough to span the globe. A stray target beyond that only adds a cell to the top level.
+MAX_LEVELS = 10
+
 
 def nearest(origins: DataFrame, targets: DataFrame, count: int, grid: Grid = Grid()) -> DataFrame:
     """For each origin, the ``count`` nearest targets of its SRID, or all if there are fewer.
@@ -61,7 +64,7 @@ def _levels(boxes: DataFrame, grid: Grid) -> list[Grid]:
         "greatest(max(min_x) - min(min_x), max(min_y) - min(min_y), 0D)"
     ).first()[0]
     sizes = [grid.size * FAN_OUT**2]
-    while sizes[-1] * FAN_OUT < span:
+    while sizes[-1] * FAN_OUT < span and len(sizes) < MAX_LEVELS:
         sizes.append(sizes[-1] * FAN_OUT)
     return [Grid(size) for size in reversed(sizes)]
 

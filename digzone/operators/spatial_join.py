@@ -24,6 +24,9 @@ from digzone.operators.keyed import lookup
 LEFT, RIGHT = Segment.named("l."), Segment.named("r.")
 TOUCH = planar.segments_meet(LEFT, RIGHT)
 
+# Some 40 MB, for a layer with a handful of attributes.
+BROADCAST_PIECES = 250_000
+
 
 def join_cells(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     """Equi-joins rows that were filed under grid cells, with the aliases ``l`` and ``r``.
@@ -81,6 +84,19 @@ def spatial_join(left: DataFrame, right: DataFrame, grid: Grid = Grid()) -> Data
     )
 
 
+def probe_join(layer: DataFrame, probes: DataFrame, grid: Grid = Grid()) -> DataFrame:
+    """``spatial_join`` for ``probes`` that are usually few, such as the latest arrivals.
+
+    Their pieces are counted first. Up to ``BROADCAST_PIECES`` they are broadcast, so that the
+    layer is only read and not shuffled; beyond that this is the ordinary join.
+    """
+    pieces = grid.pieces(probes)
+    if pieces.count() > BROADCAST_PIECES:
+        return spatial_join(layer, probes, grid)
+    pairs = grid.pieces(layer).alias("l").join(F.broadcast(pieces.alias("r")), [*CELL, "srid"])
+    return meeting_shapes(pairs, attributes(layer) + attributes(probes), grid)
+
+
 def meeting_shapes(pairs: DataFrame, keys: list[str], grid: Grid) -> DataFrame:
     """Adds up ``piece_pairs`` to one row, with ``edges_meet``, per pair of shapes that meet."""
     return (

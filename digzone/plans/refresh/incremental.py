@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from digzone.functions.times import timestamp, years_before
 from digzone.operators.keyed import Update, apply_updates, lookup
 from digzone.operators.lineage import materialize
-from digzone.operators.spatial_join import sites, spatial_join
+from digzone.operators.spatial_join import probe_join, sites
 from digzone.plans.refresh.columns import pooled_columns, pooled_totals
 from digzone.plans.refresh.tallies import tally
 from digzone.settings import EXTRACT, EXTRACT_LAST_RUN, Settings
@@ -62,6 +62,8 @@ def affected_projects(catalog: Catalog, last_run: datetime) -> DataFrame:
     aged_out = was_current & (date < timestamp(settings.inspection_cutoff))
     changed = catalog.layer(LAYER).where((F.col("loaded_at") > since) | aged_out)
 
-    reached = spatial_join(pooled_shapes(catalog), sites(changed, "inspection_id"), catalog.grid)
+    reached = probe_join(
+        pooled_shapes(catalog), materialize(sites(changed, "inspection_id")), catalog.grid
+    )
     edited = catalog.table("project_buffers").where(F.col("edited_at") > since)
     return reached.select("project_id").union(edited.select("project_id").dropna()).distinct()

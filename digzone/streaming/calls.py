@@ -9,7 +9,7 @@ from digzone.functions import shapes
 from digzone.functions.codes import code
 from digzone.functions.times import HOUR, SECOND, micros, micros_between, month_text, period_number
 from digzone.operators.keyed import union_all
-from digzone.operators.spatial_join import sites, spatial_join
+from digzone.operators.spatial_join import probe_join, sites
 from digzone.plans.refresh.columns import CALL_COUNTS, call_count
 from digzone.settings import EXTRACT, Settings
 from digzone.sources import views
@@ -81,7 +81,7 @@ def stream_work_request_counts(
         places = sites(
             calls, "request_id", *(F.count_if(test).alias(kind) for kind, test in kinds.items())
         )
-        return spatial_join(views.pooled_shapes(catalog), places, catalog.grid)
+        return probe_join(views.pooled_shapes(catalog), places, catalog.grid)
 
     totals = RunningTotals(
         catalog.output_table(output),
@@ -123,7 +123,7 @@ def stream_call_surges(
             F.max("request_date").alias("last_call"),
             by=["call_day"],
         )
-        return spatial_join(views.buffer_shapes(catalog), places, catalog.grid)
+        return probe_join(views.buffer_shapes(catalog), places, catalog.grid)
 
     days = RunningTotals(
         catalog.output_table(output),

@@ -11,8 +11,8 @@ from digzone.functions import shapes
 from digzone.functions.planar import Point
 from digzone.jobs import JOBS
 from digzone.operators.keyed import Update, apply_updates
-from digzone.operators.spatial_join import spatial_join
-from tests.support.tables import box, layer
+from digzone.operators.spatial_join import probe_join, spatial_join
+from tests.support.tables import box, layer, point, rows
 
 # The JVM interprets any method that is longer than this.
 LONGEST_COMPILED_METHOD = 8000
@@ -83,3 +83,11 @@ def test_writing_a_summary_back_to_a_hot_key_is_split(spark, executed, as_if_lar
     )
     summary = target.groupBy("key").agg(F.count("*").alias("total"))
     assert "SortMergeJoin(skew=true)" in executed(apply_updates(target, "key", Update(summary)))
+
+
+@pytest.mark.parametrize(("limit", "join"), [(2, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+def test_probes_are_broadcast_only_up_to_a_counted_size(spark, executed, monkeypatch, limit, join):
+    monkeypatch.setattr("digzone.operators.spatial_join.BROADCAST_PIECES", limit)
+    probes = layer(spark, "id", [point(5, 5), point(95, 5)])
+    pairs = probe_join(layer(spark, "zone", [box(0, 0, 90, 90)]), probes)
+    assert join in executed(pairs) and rows(pairs) == [(0, 0, False)]
