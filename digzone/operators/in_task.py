@@ -68,30 +68,21 @@ def upstream_totals(rows: pa.Table) -> pa.Table:
     for group, node, following, length in _tuples(rows, "group", "node", "next", "length"):
         groups[group and tuple(group.values())].append((node, following, int(length)))
     spans, lengths, side_links = _walk_upstream(groups.pop(None, []))
-    length_before, joins_at = [0, *accumulate(lengths)], [position for position, _ in side_links]
+    length_before = [0, *accumulate(lengths)]
 
     found = []
     for group, chosen in groups.items():
-        nodes, reached, bounds = {node for node, *_ in chosen if node in spans}, 0, []
-        while len(nodes) > reached:
-            reached, bounds = len(nodes), _outermost(spans[node] for node in nodes)
-            for start, end in zip(bounds[::2], bounds[1::2]):
-                entering = side_links[bisect_left(joins_at, start) : bisect_left(joins_at, end)]
-                nodes.update(node for _, node in entering)
+        reached = _reached({node for node, *_ in chosen if node in spans}, spans, side_links)
+        # A chosen pipe that drains to a reached node lies in a span, and is taken out again.
+        bounds = [bound for span in reached for bound in span]
         own = [
-            size
-            for _, node, size in chosen
-            if node in spans and bisect_right(bounds, spans[node][0]) % 2
+            length
+            for _, following, length in chosen
+            if following in spans and bisect_right(bounds, spans[following][0]) % 2
         ]
-        pairs = list(zip(bounds[::2], bounds[1::2]))
-        pipes = sum(end - start for start, end in pairs) - len(own)
-        found.append(
-            (
-                group,
-                pipes,
-                sum(length_before[end] - length_before[start] for start, end in pairs) - sum(own),
-            )
-        )
+        pipes = sum(end - start for start, end in reached)
+        total = sum(length_before[end] - length_before[start] for start, end in reached)
+        found.append((group, pipes - len(own), total - sum(own)))
     return _table(found, group=rows["group"].type, pipes=pa.int64(), length=rows["length"].type)
 
 
@@ -122,13 +113,18 @@ def _walk_upstream(pipes: list[tuple]) -> tuple[dict, list, list]:
     return spans, lengths, side_links
 
 
-def _outermost(spans: Iterable[list[int]]) -> list[int]:
-    """The starts and ends in turn of those spans that lie in no other."""
-    bounds = []
-    for start, end in sorted(spans):
-        if not bounds or start >= bounds[-1]:
-            bounds += [start, end]
-    return bounds
+def _reached(nodes: set[int], spans: dict, side_links: list[tuple]) -> list[tuple[int, int]]:
+    """The outermost spans of the nodes, and of all nodes that reach them through side links."""
+    while True:
+        outermost, entering = [], set()
+        for start, end in sorted(spans[node] for node in nodes):
+            if not outermost or start >= outermost[-1][1]:
+                outermost.append((start, end))
+                first, last = bisect_left(side_links, (start,)), bisect_left(side_links, (end,))
+                entering.update(node for _, node in side_links[first:last])
+        if entering <= nodes:
+            return outermost
+        nodes = nodes | entering
 
 
 def _feeders(links: Iterable[tuple]) -> dict[int | None, list[tuple]]:

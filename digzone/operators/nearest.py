@@ -22,8 +22,11 @@ from digzone.operators.spatial_join import pair_distances
 # A cell of the pyramid is this many times as wide as those below it.
 FAN_OUT = 4
 
-# Enough to span the globe. A stray target beyond that only adds a cell to the top level.
-MAX_LEVELS = 10
+# Levels are added below until no cell holds more targets than this.
+TARGETS_PER_CELL = 256
+
+# The pyramid stops at the size of the globe and of a footprint. Only its speed depends on that.
+WIDEST_SPAN, FINEST_CELL = 2.0**28, 1.0
 
 
 def nearest(origins: DataFrame, targets: DataFrame, count: int, grid: Grid = Grid()) -> DataFrame:
@@ -59,14 +62,20 @@ def nearest(origins: DataFrame, targets: DataFrame, count: int, grid: Grid = Gri
 
 
 def _levels(boxes: DataFrame, grid: Grid) -> list[Grid]:
-    """The pyramid's grids from the top, where a few cells span all targets."""
-    span = boxes.selectExpr(
-        "greatest(max(min_x) - min(min_x), max(min_y) - min(min_y), 0D)"
-    ).first()[0]
-    sizes = [grid.size * FAN_OUT**2]
-    while sizes[-1] * FAN_OUT < span and len(sizes) < MAX_LEVELS:
-        sizes.append(sizes[-1] * FAN_OUT)
-    return [Grid(size) for size in reversed(sizes)]
+    """The pyramid's grids, from a few cells that span all targets to cells that each hold few."""
+    width, height = "max(min_x) - min(min_x)", "max(min_y) - min(min_y)"
+    span = boxes.selectExpr(f"greatest({width}, {height}, 0D)").first()[0]
+    levels = [Grid(grid.size * FAN_OUT**2)]
+    while levels[0].size * FAN_OUT < min(span, WIDEST_SPAN):
+        levels.insert(0, Grid(levels[0].size * FAN_OUT))
+    while levels[-1].size > FINEST_CELL and _is_crowded(boxes, levels[-1]):
+        levels.append(Grid(levels[-1].size / FAN_OUT))
+    return levels
+
+
+def _is_crowded(boxes: DataFrame, level: Grid) -> bool:
+    cells = boxes.groupBy(F.expr(level.index("min_x")), F.expr(level.index("min_y"))).count()
+    return not cells.where(F.col("count") > TARGETS_PER_CELL).isEmpty()
 
 
 def _promising(candidates: DataFrame, origin_keys: list[str], count: int) -> DataFrame:

@@ -37,7 +37,8 @@ def areas(layer: DataFrame, grid: Grid = Grid()) -> DataFrame:
     """The attributes and ``area`` of each shape. One that encloses nothing may have no row."""
     keys = attributes(layer)
     pieces = _upward_pieces(_polygons(layer).selectExpr("*", "0 AS member", _ORIGIN), keys, grid)
-    return _area(_classified(_walls(pieces, grid), pieces, keys, grid), keys)
+    walls = _classified(_walls(pieces, grid), pieces, keys, grid)
+    return walls.groupBy(keys).agg(_area().alias("area"))
 
 
 def union_areas(
@@ -62,20 +63,26 @@ def union_areas(
         survivors = materialize(walls) if done else walls
         walls = _classified(survivors, share, keys, grid).where("in_others = 0")
         done, limit = limit, limit * SHARE_GROWTH
-    return _area(walls, keys)
+    return walls.groupBy(*keys).agg(_area().alias("area"))
 
 
 def overlap_areas(
     pairs: DataFrame, left: DataFrame, right: DataFrame, grid: Grid = Grid()
 ) -> DataFrame:
-    """For ``pairs`` of the attributes of two layers, the ``area`` that lies in both shapes."""
+    """The ``area`` in both shapes, and the whole ``left_area``, for ``pairs`` of attributes.
+
+    A pair whose left shape encloses nothing may have no row.
+    """
     keys = attributes(left) + attributes(right)
     first = _polygons(left).selectExpr("* EXCEPT (shape)", "shape AS first", _ORIGIN)
     with_first = lookup(pairs, first, attributes(left), "inner")
-    both = lookup(with_first, _polygons(right), attributes(right), "inner")
+    both = lookup(with_first, _polygons(right), attributes(right))
     members = both.selectExpr(*keys, "origin", "posexplode(array(first, shape)) AS (member, shape)")
     pieces = _upward_pieces(members, keys, grid)
-    return _area(_classified(_walls(pieces, grid), pieces, keys, grid).where("in_others = 1"), keys)
+    walls = _classified(_walls(pieces, grid), pieces, keys, grid)
+    return walls.groupBy(keys).agg(
+        _area("in_others = 1").alias("area"), _area("member = 0").alias("left_area")
+    )
 
 
 def _polygons(layer: DataFrame) -> DataFrame:
@@ -150,13 +157,11 @@ def _flips(walls: DataFrame, pieces: DataFrame, keys: Sequence[str], grid: Grid)
     )
 
 
-def _area(boundary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Adds up what lies left of the walls where the region ends, less that where it begins."""
+def _area(bounds: str = "true") -> Column:
+    """Aggregate: what lies left of the walls where a region ends, less that where it begins."""
     from_origin = Segment("(x1 - origin)", "y1", "(x2 - origin)", "y2")
     middle = planar.x_at_height(from_origin, "(low + high) / 2")
-    return boundary.groupBy(*keys).agg(
-        F.expr(f"sum((2 * in_own - 1) * (high - low) * {middle}) AS area")
-    )
+    return F.expr(f"sum(if({bounds}, (2 * in_own - 1) * (high - low) * {middle}, 0D))")
 
 
 def _lead(wall_end: Point, other_end: Point, at_other_end: str) -> str:

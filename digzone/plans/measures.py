@@ -32,12 +32,10 @@ def capital_overlap_area(
     capital = views.capital_boundaries(catalog).select("boundary_id", "shape")
     pairs = materialize(spatial_join(buffers, capital, grid).drop("edges_meet"))
     outlines = catalog.layer("project_boundaries").select("boundary_id", "shape")
-    shared = overlap_areas(pairs, buffers, outlines, grid).withColumnRenamed("area", "overlap_sqft")
-    own = areas(buffers.join(pairs.select("buffer_id").distinct(), "buffer_id"), grid)
-    return lookup(pairs.join(shared, pairs.columns, "left"), own, ["buffer_id"]).select(
+    return pairs.join(overlap_areas(pairs, buffers, outlines, grid), pairs.columns, "left").select(
         *pairs.columns,
-        _or_zero("overlap_sqft", LEAST_AREA_SQFT),
-        _or_zero("area", LEAST_AREA_SQFT).alias("buffer_sqft"),
+        _or_zero("area", LEAST_AREA_SQFT).alias("overlap_sqft"),
+        _or_zero("left_area", LEAST_AREA_SQFT).alias("buffer_sqft"),
     )
 
 

@@ -14,7 +14,6 @@ from digzone.operators.lineage import new_folder
 from digzone.plans.refresh.columns import refreshed
 from digzone.plans.refresh.full import summary_columns
 from digzone.plans.refresh.tallies import tally
-from digzone.session import concurrently
 from digzone.settings import EXTRACT, Settings
 from digzone.sources.catalog import Catalog, Source
 from digzone.sources.files import Journal
@@ -76,8 +75,10 @@ class ResumableRefresh:
         return self._target.properties.get("run_id") == self.run_id
 
     def advance(self, sections: int | None = None) -> None:
-        """Does all pending sections, or only so many, and publishes nothing."""
-        concurrently(self._catalog.spark, self._do_section, self.pending[:sections])
+        """Does all pending sections, or only so many, one after another, and publishes nothing."""
+        for name in self.pending[:sections]:
+            self._section(name).replace(tally(self._catalog, SECTIONS[name]))
+            log.info("Run %s finished the section %s", self.run_id, name)
 
     def finish(self) -> DataFrame:
         """Does what is left, publishes the refreshed table in one step and returns it."""
@@ -97,10 +98,6 @@ class ResumableRefresh:
     def _section(self, name: str) -> SnapshotTable:
         return SnapshotTable(self._catalog.spark, f"{self._target.root}/_runs/{self.run_id}/{name}")
 
-    def _do_section(self, name: str) -> None:
-        self._section(name).replace(tally(self._catalog, SECTIONS[name]))
-        log.info("Run %s finished the section %s", self.run_id, name)
-
 
 def resumable_refresh(
     spark: SparkSession, source: Source, output: str, settings: Settings = Settings()

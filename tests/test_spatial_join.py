@@ -83,7 +83,8 @@ def test_cell_sizes_must_be_powers_of_two():
         Grid(500)
 
 
-def test_nearest_across_crowds_and_empty_country(spark):
+def test_nearest_across_crowds_and_empty_country(spark, monkeypatch):
+    monkeypatch.setattr("digzone.operators.nearest.TARGETS_PER_CELL", 40)
     dice = Untidy(6)
 
     def scattered(count: int) -> list[tuple]:
