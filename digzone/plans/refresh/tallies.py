@@ -48,11 +48,11 @@ def features(catalog: Catalog, layer: str) -> DataFrame:
 def _details(layer: str, settings: Settings) -> list[Column | str]:
     match layer:
         case "sani_lines":
-            return [*_pipe_details(), code("line_type").alias("category")]
+            return [*_pipe_details(), _category_if("line_type", views.FORCE_MAIN)]
         case "storm_lines":
             return _pipe_details()
         case "sani_structures":
-            return [code("structure_type").alias("category")]
+            return [_category_if("structure_type", views.PUMP_STATION)]
         case "sani_inspections":
             observations = ["ini_observation_count", "structural_observation_count"]
             return [*_inspection_details(settings), *observations]
@@ -67,6 +67,11 @@ def _details(layer: str, settings: Settings) -> list[Column | str]:
     return []
 
 
+def _category_if(column: str, value: str) -> Column:
+    """The one code of a column that matters, and null for all others."""
+    return F.when(code(column) == value, value).alias("category")
+
+
 def _pipe_details() -> list[Column]:
     return [
         code("maintenance").alias("maintenance"),
