@@ -60,18 +60,14 @@ def impute_pipe_material(
         for name, shared, weight in PEER_GROUPS
     )
     described = [*PIPE, "known_material"]
-    members = pipes.selectExpr(*described, f"inline(array_distinct(array({groups})))").where(
-        "peers IS NOT NULL"
-    )
+    memberships = pipes.selectExpr(*described, f"inline(array_distinct(array({groups})))")
+    score = F.col("score")
     winners = (
-        _votes_of_others(members)
+        _votes_of_others(memberships.where("peers IS NOT NULL"))
         .groupBy(*described, "material")
         .agg(F.round(F.sum("vote"), 9).alias("score"))
         .groupBy(described)
-        .agg(
-            best(F.col("score"), F.col("material"), where=F.col("score").isNotNull())
-            .alias("winner")
-        )
+        .agg(best(score, F.col("material"), where=score.isNotNull()).alias("winner"))
     )
     return winners.selectExpr(*described, "winner.label AS predicted_material")
 

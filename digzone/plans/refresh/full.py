@@ -77,9 +77,7 @@ def refresh_change_log(
         .select("buffer_id", F.inline(F.arrays_zip("column_name", "old_value", "new_value")))
         .where("old_value IS DISTINCT FROM new_value")
     )
-    log, run = catalog.output_table(output), f"{catalog.settings.as_of:%Y-%m-%dT%H-%M-%S.%f}"
-    log.replace_parts(changes, F.lit(run), emptied=[run])
-    return log.read([run])
+    return catalog.output_table(output).replace_part(changes, catalog.settings.as_of.isoformat())
 
 
 def _as_text(name: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from digzone.functions import shapes
 from digzone.functions.planar import Box, as_columns
-from digzone.operators.keyed import union_all
+from digzone.operators.keyed import lookup, union_all
 from digzone.session import concurrently
 from digzone.settings import EXTRACT, Settings
 from digzone.sources import views
@@ -76,11 +76,8 @@ def stage_capital_boundaries(
     The registry may be a table of a remote database; see ``Locations``.
     """
     catalog = Catalog(spark, source, settings)
-    layer = (
-        views.capital_boundaries(catalog)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "registry_rows")))
-        .select("boundary_id", "universal_project_id", "shape")
-    )
+    outlines, capital = catalog.layer("project_boundaries"), views.capital_registry(catalog)
+    layer = lookup(outlines, capital, ["universal_project_id"], "inner").select(outlines.columns)
     written = catalog.output_table(output).replace(layer)
     vertex_count = shapes.vertex_count().alias("vertex_count")
     return written.select("boundary_id", "universal_project_id", "shape.srid", vertex_count)

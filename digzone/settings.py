@@ -33,6 +33,12 @@ class Settings:
     report_root: str = "https://reports.example/?/"
     cell_size: float = Grid.size
 
+    def __post_init__(self) -> None:
+        if self.as_of and self.as_of.tzinfo:
+            raise ValueError("The as-of time is on the tables' local clock and takes no time zone")
+        if min(self.call_years, self.inspection_years) < 0:
+            raise ValueError("Look-backs count years into the past and cannot be negative")
+
     def pinned(self) -> Settings:
         """These settings with the clock read once, if no as-of time was given."""
         return self if self.as_of else replace(self, as_of=datetime.now())

@@ -89,8 +89,8 @@ class Catalog:
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A Parquet table as a stream of its present and future files."""
         path = self.locations.of(name)
-        if isinstance(path, JdbcTable):
-            raise ValueError(f"{name} lies in a database; only files can be streamed")
+        if isinstance(path, JdbcTable) or SnapshotTable(self.spark, path).version:
+            raise ValueError(f"{name} must be plain Parquet files to be streamed")
         if self.spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles():
             self.table(name)
         reader = self.spark.readStream.schema(SCHEMAS[name])

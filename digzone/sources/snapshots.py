@@ -55,6 +55,13 @@ class SnapshotTable:
         self._publish(rows.schema, {WHOLE: folder}, properties)
         return self.read()
 
+    def replace_part(self, rows: DataFrame, name: str, **properties) -> DataFrame:
+        """Makes ``rows`` the part ``name``, and returns them as written. Other parts stay."""
+        folder = _new_folder()
+        rows.write.parquet(f"{self.root}/{folder}")
+        self._publish(rows.schema, self._parts | {name: folder}, properties)
+        return self.read([name])
+
     def replace_parts(
         self, rows: DataFrame, part: Column, emptied: Collection[str] = (), **properties
     ) -> None:
@@ -64,8 +71,7 @@ class SnapshotTable:
         so there should be thousands of them at most.
         """
         fresh = _write_parts(rows.withColumn("part", part).hint("rebalance", "part"), self.root)
-        earlier = (self._journal.latest() or {}).get("parts", {})
-        kept = {name: folder for name, folder in earlier.items() if name not in emptied}
+        kept = {name: folder for name, folder in self._parts.items() if name not in emptied}
         self._publish(rows.schema, kept | fresh, properties)
 
     @classmethod
@@ -81,6 +87,10 @@ class SnapshotTable:
             )
         return tables
 
+    @property
+    def _parts(self) -> dict[str, str]:
+        return (self._journal.latest() or {}).get("parts", {})
+
     def _publish(self, schema: StructType, parts: dict[str, str], properties: dict) -> None:
         self._journal.append(
             {"properties": properties, "parts": parts, "schema": schema.jsonValue()}

@@ -69,13 +69,13 @@ def stream_work_request_counts(
     """Keeps each project id's sanitary and storm call counts current as calls arrive.
 
     The table holds the sanitary, storm and uncategorised totals, because a published count falls
-    back on the last of them only until the first categorised call comes in.
+    back on the last of them only until the first categorised call comes in. The look-back is
+    applied as calls arrive; only the batch refresh lets counted calls age out.
     """
     catalog = Catalog(spark, source, settings)
     line = code("line_of_business")
-    kinds = {name.lower(): line == name for name in CALL_COUNTS.values()} | {
-        "uncategorised": line.isNull()
-    }
+    kinds = {name.lower(): line == name for name in CALL_COUNTS.values()}
+    kinds["uncategorised"] = line.isNull()
 
     def pairs(calls: DataFrame) -> DataFrame:
         places = sites(

@@ -24,7 +24,8 @@ def stream_pipe_latest_condition(
 ) -> DataFrame:
     """Keeps each pipe's latest and worst rating current as inspections of both networks arrive.
 
-    Both are maxima, so an older inspection that arrives late never replaces a newer one.
+    Both are maxima, so an older inspection that arrives late never replaces a newer one. Without
+    an as-of time, each batch reads the clock to tell which dates lie in the future.
     """
     catalog = Catalog(spark, source, settings)
     arriving = union_all(
@@ -44,7 +45,7 @@ def stream_pipe_latest_condition(
         return inspections.groupBy(PIPE).agg(
             F.count("*").alias("inspection_count"),
             F.max("quick_rating").alias("worst"),
-            views.latest_inspection(catalog.settings).alias("last"),
+            views.latest_inspection(settings.pinned()).alias("last"),
         )
 
     condition = RunningTotals(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -83,6 +83,14 @@ def test_every_setting_takes_effect(spark, example, output):
     assert dict(rows(elsewhere))[1] == 0
 
 
+@pytest.mark.parametrize(
+    "wrong", [{"call_years": -5}, {"as_of": datetime(2024, 1, 15, tzinfo=UTC)}]
+)
+def test_settings_that_would_be_misread_are_refused(wrong):
+    with pytest.raises(ValueError):
+        Settings(**wrong)
+
+
 def test_a_failed_run_leaves_the_previous_table(spark, example, output, monkeypatch):
     started = datetime.now()
     before = values(full.run_refresh(spark, example, output))

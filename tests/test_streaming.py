@@ -11,10 +11,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from digzone.jobs import JOBS
-from digzone.sources.catalog import Locations
+from digzone.sources.catalog import Catalog, Locations
 from digzone.sources.snapshots import SnapshotTable
 from digzone.streaming import calls, project_lists
-from digzone.streaming.runner import StreamOptions
+from digzone.streaming.runner import StreamOptions, append_to, for_each_batch, run_streams
 from digzone.streaming.totals import RunningTotals
 from tests.support.parallel import side_by_side
 from tests.support.tables import assert_matches_statement, point, read_table, rows, write_file
@@ -114,3 +114,28 @@ def test_an_upsert_rewrites_only_the_parts_that_it_touches(spark, output):
     totals.add(spark.range(1).withColumn("n", F.lit(5)), 1, buckets=4)
     assert len(before & set(totals.table.read().inputFiles())) == 3
     assert dict(rows(totals.table.read())) == {number: 1 for number in range(100)} | {0: 6}
+
+
+def test_batches_of_a_stateful_stream_are_adaptive_and_a_failure_stops_all(
+    spark, example, output, capsys
+):
+    arriving = Catalog(spark, example).stream("work_requests").dropDuplicates(["request_id"])
+
+    def explain_then_fail(batch, number: int) -> None:
+        batch.groupBy("address_id").count().explain()
+        raise ConnectionError("made-up failure that ends a stream which would run for good")
+
+    with pytest.raises(StreamingQueryException):
+        run_streams(
+            output,
+            StreamOptions(interval="1 second"),
+            healthy=append_to(arriving, f"{output}/copy"),
+            failing=for_each_batch(arriving, explain_then_fail),
+        )
+    assert "AdaptiveSparkPlan" in capsys.readouterr().out and not spark.streams.active
+
+
+def test_a_published_table_is_refused_as_a_stream(spark, example, output):
+    SnapshotTable(spark, output).replace(Catalog(spark, example).table("work_requests"))
+    with pytest.raises(ValueError, match="plain Parquet"):
+        Catalog(spark, Locations(example, {"work_requests": output})).stream("work_requests")
