@@ -17,7 +17,7 @@ CONFIG = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # The generated geometry code is large and is shared by most jobs.
+    # Most jobs generate the same geometry code, which is slow to compile. Let them share it.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows planning severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
