@@ -37,13 +37,13 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     if "graph" not in edges.columns:
         edges = edges.withColumn("graph", F.lit(0))
     edges = materialize(edges.select("graph", "a", "b"))
-    cores = edges.sparkSession.sparkContext.defaultParallelism
-    tasks, passes = max(math.ceil(edges.count() / edges_per_task), cores), []
+    tasks, passes = max(math.ceil(edges.count() / edges_per_task), 1), []
     while tasks:
         labels = materialize(_label_locally(edges, tasks, seed=len(passes)))
-        passes.append(labels.groupBy("graph", "node").agg(F.min("label").alias("component")))
         if tasks == 1:
+            passes.append(labels.withColumnRenamed("label", "component"))
             break
+        passes.append(labels.groupBy("graph", "node").agg(F.min("label").alias("component")))
         edges = materialize(_disagreements(labels))
         tasks = math.ceil(edges.count() / edges_per_task)
 
@@ -94,11 +94,9 @@ def _label_locally(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     which usually shrinks it far more, and split the edges of a hub over several tasks.
     """
     swap = f"xxhash64(a, {seed}) > xxhash64(b, {seed})"
-    return (
-        edges.selectExpr("graph", f"if({swap}, b, a) AS a", f"if({swap}, a, b) AS b")
-        .repartitionByRange(tasks, "graph", "a", "b")
-        .mapInArrow(label_components, "graph int, node bigint, label bigint")
-    )
+    filed = edges.selectExpr("graph", f"if({swap}, b, a) AS a", f"if({swap}, a, b) AS b")
+    shares = filed.repartitionByRange(tasks, "graph", "a", "b") if tasks > 1 else filed.coalesce(1)
+    return shares.mapInArrow(label_components, "graph int, node bigint, label bigint")
 
 
 def _disagreements(labels: DataFrame) -> DataFrame:

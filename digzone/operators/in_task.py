@@ -26,11 +26,11 @@ def label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for graph in np.unique(graphs):
         ends = np.concatenate([a[graphs == graph], b[graphs == graph]])
         nodes, numbers = np.unique(ends, return_inverse=True)
-        labels = nodes[_least_connected(len(nodes), *np.split(numbers, 2))]
+        labels = nodes[least_connected(len(nodes), *np.split(numbers, 2))]
         yield pa.record_batch({"graph": np.full(len(nodes), graph), "node": nodes, "label": labels})
 
 
-def _least_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def least_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Hooks each root onto its least neighbour and flattens the trees, until no edge is left."""
     root = np.arange(count)
     while len(a):
