@@ -19,16 +19,22 @@ def cut(text: bytes, length: int, choices: int) -> tuple[np.ndarray, np.ndarray,
 
     Every string of ``length`` bytes lies in exactly one piece, and chooses its anchor among
     ``choices`` substrings. A piece holds about half that many strings, and never twice as many.
+    If a string occurs twice, at least two pieces have its anchor.
     """
     strings = len(text) - length + 1
     anchors, starts = [], []
     for first in range(0, strings, STRINGS_PER_STEP):
         stretch = text[first : first + STRINGS_PER_STEP + length - 1]
-        least = _sliding_minimum(_substring_hashes(stretch, length - choices + 1), choices)
+        hashes = _substring_hashes(stretch, length - choices + 1)
+        least = _sliding_minimum(hashes, choices)
         begins = np.ones(len(least), bool)
         np.not_equal(least[1:], least[:-1], out=begins[1:])
-        # Only in periodic text does an anchor last longer, and it would never end there.
-        begins[choices::choices] |= least[choices::choices] == least[:-choices:choices]
+        # In periodic text an anchor passes to its own next occurrence. Cutting there now and then
+        # keeps pieces short, and lets an anchor that repeats within one run be counted twice.
+        handovers = np.flatnonzero(hashes[: len(least) - 1] == least[1:]) + 1
+        if len(handovers):
+            section = np.cumsum(begins)[handovers] + handovers // choices
+            begins[handovers[np.diff(section, prepend=0) > 0]] = True
         anchors.append(least[begins])
         starts.append(first + begins.nonzero()[0])
     bounds = np.concatenate([*starts, [strings]])
