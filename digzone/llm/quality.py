@@ -42,6 +42,8 @@ VIEWS = ("content", "page")
 # Features are hashed into this many buckets, and a last one is set in every document.
 BUCKETS = 1 << 20
 ALWAYS = BUCKETS
+# Every feature is taken to have been seen this often besides, evenly in both classes.
+EVEN_SIGHTINGS = 10
 
 ONLY_SYMBOLS = bytes(byte if NORMAL_BYTES[byte] == 0x20 else 0x20 for byte in range(256))
 # The kinds of characters whose shares describe a page's layout.
@@ -60,20 +62,28 @@ class CoTraining:
     rounds: int = 2
     taught_per_round: int = 500
     confidence: float = 0.95
-    training: Training = Training(epochs=2, rate=0.5, smoothing=1.0, l1=1.0, l2=0.1)
+    training: Training = Training(epochs=2, rate=0.5, smoothing=1.0, l1=3.0, l2=0.1)
 
 
 class ViewClassifier:
-    """A yes-or-no classifier of one view, calibrated on labelled rows that it never learns."""
+    """A yes-or-no classifier of one view, calibrated on labelled rows that it never learns.
+
+    Each feature is scaled by how unevenly it falls on the classes (Wang and Manning, 2012), so that
+    a few telling words are not drowned by hundreds of ordinary ones.
+    """
 
     def __init__(self, labelled: Sequence[Example], training: Training) -> None:
         self._labelled, self.held_back = split_for_calibration(labelled)
-        self._learner = Ftrl(BUCKETS + 1, 2, training)
-        self.learn([], training.epochs)
-
-    def learn(self, taught: Sequence[Example], epochs: int = 1) -> None:
-        self._learner.learn([*self._labelled, *taught], epochs)
-        weights, labels = self._learner.weights(), [row.label for row in self.held_back]
+        self._training = training
+        self.learn([])
+
+    def learn(self, taught: Sequence[Example]) -> None:
+        """Fits the classifier anew, on the labelled rows and the taught ones."""
+        examples = [*self._labelled, *taught]
+        scale, learner = _unevenness(examples), Ftrl(BUCKETS + 1, 2, self._training)
+        scaled = [row._replace(values=scale[row.features]) for row in examples]
+        learner.learn(scaled, self._training.epochs)
+        weights, labels = learner.weights() * scale[:, None], [row.label for row in self.held_back]
         self.weights = weights / fit_temperature(logits_of(self.held_back, weights), labels)
 
     def log_odds(self, spark: SparkSession, features: str) -> Column:
@@ -154,6 +164,16 @@ def _lessons(unlabelled: DataFrame, count: int, share: float, confidence: float)
     )
 
 
+def _unevenness(examples: Sequence[Example]) -> np.ndarray:
+    """The absolute log ratio of each feature's rates in the two classes."""
+    counts = np.zeros((2, BUCKETS + 1), np.float32)
+    for row in examples:
+        counts[row.label, row.features] += 1
+    sizes = counts[:, [ALWAYS]] + 1
+    rates = counts / sizes + EVEN_SIGHTINGS / sizes.sum()
+    return np.append(np.abs(np.log(rates[1] / rates[0]))[:ALWAYS], np.float32(1))
+
+
 def _majority(labels: DataFrame, target: str) -> DataFrame:
     votes = labels.groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(
         F.avg(F.col(target).cast("int")).alias("vote")
