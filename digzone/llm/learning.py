@@ -32,7 +32,7 @@ class Training:
     """How a classifier is fitted. The sample is at most ``max_rows`` rows and ``max_bytes``."""
 
     max_rows: int = 8000
-    max_bytes: int = 32 << 20
+    max_bytes: int = 16 << 20
     epochs: int = 3
     rate: float = 1.0
     smoothing: float = 0.1
