@@ -10,22 +10,16 @@ Contractions" (2018).
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from digzone.operators.in_task import label_components
-from digzone.operators.keyed import lookup, spread, union_all
+from digzone.operators.keyed import lookup
 from digzone.operators.lineage import materialize
 
-# What one task may hold: of edges to label with NumPy, and of rows to trace in Python.
+# What one task may hold.
 EDGES_PER_TASK = 2_000_000
-ROWS_PER_TASK = 200_000
-
-BUCKETS_PER_CORE = 4
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -56,37 +50,6 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return result
 
 
-def solve_by_component(
-    rows: DataFrame,
-    in_task: Callable[[pa.Table], pa.Table],
-    schema: StructType | str,
-    distributed: Callable[[DataFrame], DataFrame],
-    rows_per_task: int,
-) -> DataFrame:
-    """Solves a problem on links from ``node`` to ``next`` for each connected component apart.
-
-    Most networks fall into many modest systems, which a task can trace at once where a cluster
-    would need dozens of shuffles. So components of up to ``rows_per_task`` rows are dealt into
-    buckets of about that size for ``in_task``, and only larger ones go to ``distributed``. Either
-    end of a row may be null; a row with neither is left out.
-    """
-    rows = materialize(rows.selectExpr("*", "coalesce(node, next) AS a").where("a IS NOT NULL"))
-    components = connected_components(rows.selectExpr("a", "coalesce(next, node) AS b"))
-    labelled = materialize(lookup(rows, components.selectExpr("node AS a", "component"), ["a"]))
-    sizes = labelled.groupBy("component").count()
-    total, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
-
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    buckets = max(math.ceil(total / rows_per_task), BUCKETS_PER_CORE * cores)
-    modest, results = labelled.withColumn("bucket", F.pmod(F.xxhash64("component"), buckets)), []
-    if largest > rows_per_task:
-        large = materialize(sizes.where(F.col("count") > rows_per_task))
-        results.append(distributed(lookup(labelled, large, ["component"], "left_semi")))
-        modest = lookup(modest, large, ["component"], "left_anti")
-    dealt = spread(modest, "bucket").groupBy("bucket")
-    return union_all([dealt.applyInArrow(in_task, schema), *results])
-
-
 def _label_locally(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     """Files each edge under one of its ends, chosen afresh in each pass, and labels each share.
 

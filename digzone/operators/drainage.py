@@ -13,8 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from digzone.operators import in_task
-from digzone.operators.components import ROWS_PER_TASK, solve_by_component
 from digzone.operators.keyed import lookup, union_all
 from digzone.operators.lineage import materialize
 from digzone.operators.routes import follow_chains
@@ -29,9 +27,7 @@ LENGTH_UNITS = 1e9
 EXACT = "decimal(38, 0)"
 
 
-def upstream_totals(
-    pipes: DataFrame, chosen: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
+def upstream_totals(pipes: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each group of ``chosen`` pipes, the other pipes from which water reaches one of them.
 
     A pipe flows from ``node`` to ``next``, either of which may be null, and has a ``length``.
@@ -40,20 +36,17 @@ def upstream_totals(
     counted once. A group with nothing upstream may have no row.
     """
     flow = ["node", "next", (F.col("length") * LENGTH_UNITS).cast(EXACT).alias("length")]
-    rows = union_all([pipes.select(*flow), chosen.select(*flow, F.struct(*keys).alias("group"))])
-    schema = rows.selectExpr("group", "next AS pipes", "length").schema.toNullable()
+    chosen = materialize(chosen.select(*flow, F.struct(*keys).alias("group")))
     return (
-        solve_by_component(rows, in_task.upstream_totals, schema, _totals_by_joins, rows_per_task)
+        _contributions(materialize(pipes.select(*flow)), chosen)
         .groupBy("group")
         .agg(F.sum("pipes").alias("pipes"), (F.sum("length") / LENGTH_UNITS).alias("length"))
         .select("group.*", "pipes", "length")
     )
 
 
-def _totals_by_joins(rows: DataFrame) -> DataFrame:
-    """Rows that add up to each group's totals. Chosen pipes are the rows that have a ``group``."""
-    rows = materialize(rows)
-    pipes, chosen = rows.where("group IS NULL"), rows.where("group IS NOT NULL")
+def _contributions(pipes: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Rows that add up to the totals of each ``group``."""
     links = pipes.where("node != next").select("node", "next")
     forest = materialize(_spanning_forest(links))
     intervals = materialize(_intervals(pipes, forest))
@@ -144,19 +137,24 @@ def _side_links(links: DataFrame, intervals: DataFrame) -> DataFrame:
 
 
 def _follow_side_links(seeds: DataFrame, side_links: DataFrame) -> DataFrame:
-    """The intervals of the seeds, and of all nodes that reach them through side links."""
-    frontier = materialize(seeds)
-    reached = [frontier]
+    """The intervals of the seeds, and of all nodes that reach them through side links.
+
+    A pass stores what it has newly reached, and what was known of the groups that are still
+    advancing. Groups that have come to an end cost later passes nothing.
+    """
+    known, reached = materialize(seeds.withColumn("is_new", F.lit(True))), []
     buckets = f"explode(sequence(start div {BUCKET_STEPS}, end div {BUCKET_STEPS})) AS bucket"
-    while not frontier.isEmpty():
+    while True:
+        frontier = known.where("is_new").drop("is_new")
+        reached.append(frontier)
+        if frontier.isEmpty():
+            return union_all(reached)
         entering = (
             join_cells(frontier.selectExpr("*", buckets), side_links, ["tree", "bucket"])
             .where("joins_at BETWEEN start AND end")
             .where("source.tree != tree OR source.start NOT BETWEEN start AND end")
-            .select("group", "source.*")
-            .distinct()
+            .selectExpr("group", "source.*", "true AS is_new")
         )
-        new = entering.join(union_all(reached), ["group", "node"], "left_anti")
-        frontier = materialize(new)
-        reached.append(frontier)
-    return union_all(reached)
+        advancing = lookup(known, frontier.select("group").distinct(), ["group"], "left_semi")
+        both = entering.unionByName(advancing.withColumn("is_new", F.lit(False)))
+        known = materialize(both.groupBy(frontier.columns).agg(F.min("is_new").alias("is_new")))

@@ -1,13 +1,9 @@
-"""The steps of the graph operators that run inside one task, on a share of bounded size."""
+"""The step of connected components that runs inside one task, on a share of bounded size."""
 
 from __future__ import annotations
 
-import heapq
 import sys
-from bisect import bisect_left, bisect_right
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,103 +36,3 @@ def least_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         apart = root[a] != root[b]
         a, b = root[a[apart]], root[b[apart]]
     return root
-
-
-def shortest_routes(rows: pa.Table) -> pa.Table:
-    """Dijkstra's search backwards from the targets, once by cost and once by hops."""
-    feeders = _feeders(_tuples(rows, "node", "next", "cost"))
-    targets = [node for node, _ in feeders.pop(None, [])]
-
-    def search(by_hops: bool) -> dict[int, tuple]:
-        best, waiting = {}, sorted((0, target, target) for target in targets)
-        while waiting:
-            so_far, target, node = heapq.heappop(waiting)
-            if node not in best:
-                best[node] = (so_far, target)
-                for feeder, cost in feeders.get(node, ()):
-                    heapq.heappush(waiting, (so_far + (1 if by_hops else cost), target, feeder))
-        return best
-
-    cheapest, shortest = search(by_hops=False), search(by_hops=True)
-    found = [(node, cheapest[node][0], *arrival) for node, arrival in shortest.items()]
-    return _table(found, node=pa.int64(), cost=pa.float64(), hops=pa.int32(), target=pa.int64())
-
-
-def upstream_totals(rows: pa.Table) -> pa.Table:
-    """For each group of chosen rows, the pipes upstream of them and their length."""
-    groups = defaultdict(list)
-    for group, node, following, length in _tuples(rows, "group", "node", "next", "length"):
-        groups[group and tuple(group.values())].append((node, following, int(length)))
-    spans, lengths, side_links = _walk_upstream(groups.pop(None, []))
-    length_before = [0, *accumulate(lengths)]
-
-    found = []
-    for group, chosen in groups.items():
-        reached = _reached({node for node, *_ in chosen if node in spans}, spans, side_links)
-        # A chosen pipe that drains to a reached node lies in a span, and is taken out again.
-        bounds = [bound for span in reached for bound in span]
-        own = [
-            length
-            for _, following, length in chosen
-            if following in spans and bisect_right(bounds, spans[following][0]) % 2
-        ]
-        pipes = sum(end - start for start, end in reached)
-        total = sum(length_before[end] - length_before[start] for start, end in reached)
-        found.append((group, pipes - len(own), total - sum(own)))
-    return _table(found, group=rows["group"].type, pipes=pa.int64(), length=rows["length"].type)
-
-
-def _walk_upstream(pipes: list[tuple]) -> tuple[dict, list, list]:
-    """Numbers the pipes depth first from the outlets.
-
-    Returns each node's span of numbers, the pipes' lengths in that order, and the number and
-    upstream node of each pipe that leads to a node walked before.
-    """
-    feeders = _feeders(pipe for pipe in pipes if pipe[1] is not None)
-    outlets = {node: following for node, following, _ in pipes if following is not None}
-    spans, lengths, side_links = {}, [], []
-    for root in (node for node in feeders if node not in spans):
-        while root in outlets:
-            root = outlets.pop(root)
-        spans[root], path = [len(lengths), None], [(root, iter(feeders[root]))]
-        while path:
-            for node, length in path[-1][1]:
-                lengths.append(length)
-                if node in spans:
-                    side_links.append((len(lengths) - 1, node))
-                elif node in feeders:
-                    spans[node] = [len(lengths), None]
-                    path.append((node, iter(feeders[node])))
-                    break
-            else:
-                spans[path.pop()[0]][1] = len(lengths)
-    return spans, lengths, side_links
-
-
-def _reached(nodes: set[int], spans: dict, side_links: list[tuple]) -> list[tuple[int, int]]:
-    """The outermost spans of the nodes, and of all nodes that reach them through side links."""
-    while True:
-        outermost, entering = [], set()
-        for start, end in sorted(spans[node] for node in nodes):
-            if not outermost or start >= outermost[-1][1]:
-                outermost.append((start, end))
-                first, last = bisect_left(side_links, (start,)), bisect_left(side_links, (end,))
-                entering.update(node for _, node in side_links[first:last])
-        if entering <= nodes:
-            return outermost
-        nodes = nodes | entering
-
-
-def _feeders(links: Iterable[tuple]) -> dict[int | None, list[tuple]]:
-    feeders = {}
-    for node, following, weight in links:
-        feeders.setdefault(following, []).append((node, weight))
-    return feeders
-
-
-def _tuples(rows: pa.Table, *columns: str) -> Iterator[tuple]:
-    return zip(*(rows[name].to_pylist() for name in columns))
-
-
-def _table(tuples: list[tuple], **columns: pa.DataType) -> pa.Table:
-    return pa.Table.from_struct_array(pa.array(tuples, pa.struct(columns)))

@@ -12,8 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from digzone.operators import in_task
-from digzone.operators.components import ROWS_PER_TASK, solve_by_component
 from digzone.operators.keyed import lookup, union_all
 from digzone.operators.lineage import materialize
 
@@ -47,29 +45,19 @@ def follow_chains(
     return rows
 
 
-def shortest_routes(
-    links: DataFrame, targets: DataFrame, rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
+def shortest_routes(links: DataFrame, targets: DataFrame) -> DataFrame:
     """The best routes to any of the ``targets`` along links ``node`` to ``next`` with a ``cost``.
 
     One row per ``node`` that has a route: the least total ``cost``, the fewest ``hops`` on any
     route, and the least ``target`` that is so few hops away. Costs must not be negative.
+
+    Each link stays one row, which holds the best arrival found through it. Its head jumps over
+    every node that has only one way on, so passes are spent on forks rather than on the length of
+    chains. A target is a row without a ``next``.
     """
     rows = union_all(
         [links.where("node != next").select("node", "next", "cost"), targets.select("node")]
     )
-    schema = "node bigint, cost double, hops int, target bigint"
-    return solve_by_component(
-        rows, in_task.shortest_routes, schema, _routes_by_jumping, rows_per_task
-    )
-
-
-def _routes_by_jumping(rows: DataFrame) -> DataFrame:
-    """Keeps each link as one row, which holds the best arrival found through it.
-
-    Its head jumps over every node that has only one way on, so passes are spent on forks rather
-    than on the length of chains. A target is a row without a ``next``.
-    """
     rows = materialize(
         rows.selectExpr(
             "node",
