@@ -33,23 +33,23 @@ def classify_request_business_line(
     line = code("line_of_business")
     test_from = timestamp(years_before(catalog.settings.as_of, test_years))
     role = F.when(F.col("loaded_at") < test_from, "train").otherwise("test")
-    calls = (
-        catalog.table("work_requests")
-        .select(
-            "request_id",
-            F.when(line.isin(LINES), line).alias("known_line"),
-            F.when(line.isin(LINES), role).otherwise("unlabelled").alias("data_role"),
-            "description",
-        )
-        .distinct()
+    calls = catalog.table("work_requests").select(
+        "request_id",
+        F.when(line.isin(LINES), line).alias("known_line"),
+        F.when(line.isin(LINES), role).otherwise("unlabelled").alias("data_role"),
+        "description",
     )
     text = F.lower(F.coalesce("description", F.lit("")))
     worded = calls.withColumn("words", F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0))
     hashing = HashingTF(
         inputCol="words", outputCol="features", numFeatures=WORD_FEATURES, binary=True
     )
-    predicted = _predict(hashing.transform(worded))
-    return predicted.select("request_id", "known_line", "data_role", "predicted_line", "confidence")
+    # Repeated rows are dropped after scoring, so that no description is shuffled.
+    return (
+        _predict(hashing.transform(worded))
+        .select("request_id", "known_line", "data_role", "predicted_line", "confidence")
+        .distinct()
+    )
 
 
 def _predict(calls: DataFrame) -> DataFrame:
@@ -61,7 +61,8 @@ def _predict(calls: DataFrame) -> DataFrame:
             {"predicted_line": F.lit(options[0]), "confidence": F.lit(1 / len(options))}
         )
     label = F.array_position(F.lit(seen), F.col("known_line")) - 1
-    model = NaiveBayes().fit(training.withColumn("label", label))
+    examples = training.select("request_id", "features", label.alias("label"))
+    model = NaiveBayes().fit(examples.dropDuplicates(["request_id"]))
     return model.transform(calls).withColumns(
         {
             "predicted_line": F.lit(seen)[F.col("prediction").cast("int")],

@@ -10,7 +10,7 @@ from digzone.functions.codes import UNKNOWN_MATERIAL, material_label
 from digzone.operators.grid import Grid
 from digzone.operators.keyed import lookup
 from digzone.operators.lineage import materialize
-from digzone.operators.ranking import best, top_per_group
+from digzone.operators.ranking import best
 from digzone.settings import EXTRACT, Settings
 from digzone.sources import views
 from digzone.sources.catalog import Catalog, Source
@@ -28,9 +28,6 @@ PEER_GROUPS = (
 ERA_YEARS = 5
 BLOCK = Grid(1024.0)
 
-# A group votes for this many of its commonest materials.
-VOTES_PER_GROUP = 3
-
 # Added to the size of every group, so that the vote of a small one counts for less.
 DOUBT = 2
 
@@ -73,36 +70,16 @@ def impute_pipe_material(
 
 
 def _votes_of_others(members: DataFrame) -> DataFrame:
-    """For each membership, the ``vote`` for each leading ``material`` among the group's others."""
+    """For each membership, the ``vote`` for every ``material`` among the group's others."""
     group = ["network", "peers"]
     counts = materialize(
         members.where("known_material IS NOT NULL")
         .groupBy(*group, F.col("known_material").alias("material"))
         .agg(F.count("*").alias("pipes"))
     )
-    # A reserve is kept, because leaving a pipe out can push its material out of the lead.
-    ranked = top_per_group(
-        counts, group, [F.desc("pipes"), "material"], VOTES_PER_GROUP + 1, "rank"
-    )
-    entries = F.sort_array(F.collect_list(F.expr("struct(-pipes AS minus_pipes, material)")))
-    leading = ranked.groupBy(group).agg(entries.alias("leading"))
-    sizes = counts.groupBy(group).agg(F.sum("pipes").alias("known"))
-
-    own_place = "int(array_position(leading.material, known_material)) - 1"
-    one_fewer = "get(leading, own_place).minus_pipes + 1"
-    without_own = f"struct({one_fewer} AS minus_pipes, known_material AS material)"
-    falls_out = f"own_place >= 0 AND {without_own} > get(leading, {VOTES_PER_GROUP})"
-    others = "nullif(-minus_pipes - int(place <=> own_place), 0)"
+    sized = counts.selectExpr("*", "sum(pipes) OVER (PARTITION BY network, peers) AS known")
+    others = "nullif(pipes - int(material <=> known_material), 0)"
     share = f"{others} / (known - int(known_material IS NOT NULL) + {DOUBT})"
-    return (
-        lookup(members, leading.join(sizes, group), group)
-        .selectExpr(
-            "*",
-            f"{own_place} AS own_place",
-            f"if({falls_out}, own_place, {VOTES_PER_GROUP}) AS left_out",
-        )
-        .selectExpr("*", "posexplode_outer(leading) AS (place, entry)")
-        .where("place IS DISTINCT FROM left_out")
-        .select("*", "entry.*")
-        .selectExpr(*members.columns, "material", f"weight * {share} AS vote")
+    return lookup(members, sized, group).selectExpr(
+        *members.columns, "material", f"weight * {share} AS vote"
     )

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from digzone.operators.keyed import spread
+from digzone.models.k_means import fit_centres, nearest_centre
 from digzone.operators.lineage import materialize
 from digzone.plans.refresh.columns import pooled_totals
 from digzone.plans.refresh.tallies import LAYERS, tally
@@ -29,7 +29,11 @@ FIGURES = {
 
 # A figure names a segment if it is this many standard deviations from the mean.
 NOTABLE = 0.5
-SEED = 7
+
+# Logarithms and scores are counted in millionths, which add up exactly in any order.
+UNIT = 1_000_000
+# The centres have settled once a step moves them less than this many standard deviations.
+TOLERANCE = 0.001
 
 
 def segment_projects(
@@ -39,48 +43,40 @@ def segment_projects(
 
     Figures are freshly computed, put on a log scale and standardised. One row per id has its
     ``segment``, numbered from the quietest to the busiest, the segment's ``profile`` in words, the
-    id's ``distance`` from the segment's centre, and the figures themselves.
+    id's ``distance`` from the segment's centre, and the figures themselves. The same tables give
+    the same segments on any cluster.
     """
     catalog = Catalog(spark, source, settings)
     totals = pooled_totals(tally(catalog, LAYERS), LAYERS).source.where("project_id IS NOT NULL")
     figures = [f"{formula} AS {name}" for name, formula in FIGURES.items()]
     projects = materialize(totals.selectExpr("project_id", *figures))
-    projects, centres = _cluster(
-        projects.withColumn("scores", _standard_scores(projects)), segments
-    )
-
-    def of_own_centre(values: list) -> Column:
-        return F.lit(values)[F.col("prediction")]
-
-    by_activity = sorted(centres, key=sum)
-    gaps = F.zip_with("scores", of_own_centre(centres), lambda a, b: (a - b) ** 2)
-    distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap))
-    return projects.select(
+    projects = projects.withColumn("scores", _standard_scores(projects))
+    if projects.isEmpty():
+        centres = np.zeros((1, len(FIGURES)))
+    else:
+        centres = fit_centres(projects, "project_id", segments, TOLERANCE * UNIT)
+    centres = centres[np.argsort(centres.sum(axis=1), kind="stable")]
+    profiles = F.lit([_profile(centre / UNIT) for centre in centres])
+    return projects.withColumn("own", nearest_centre(centres)).select(
         "project_id",
-        of_own_centre([by_activity.index(centre) + 1 for centre in centres]).alias("segment"),
-        of_own_centre([_profile(centre) for centre in centres]).alias("profile"),
-        F.round(distance, 6).alias("distance"),
+        (F.col("own.number") + 1).alias("segment"),
+        profiles[F.col("own.number")].alias("profile"),
+        F.round(F.sqrt("own.squared") / UNIT, 6).alias("distance"),
         *FIGURES,
     )
 
 
-def _cluster(projects: DataFrame, count: int) -> tuple[DataFrame, list[list[float]]]:
-    """The projects with the number of their centre as ``prediction``, and the centres."""
-    if projects.isEmpty():
-        return projects.withColumn("prediction", F.lit(0)), [[0.0] * len(FIGURES)]
-    vectors = projects.withColumn("features", array_to_vector("scores"))
-    # The seed picks starting points by position, so the rows are put in a fixed order.
-    ordered = spread(vectors, "project_id").sortWithinPartitions("project_id")
-    model = KMeans(k=count, seed=SEED, tol=0.01).fit(ordered)
-    return model.transform(vectors), [centre.tolist() for centre in model.clusterCenters()]
-
-
 def _standard_scores(projects: DataFrame) -> Column:
-    logs = [F.log1p(name) for name in FIGURES]
-    moments = projects.select(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    return F.array(
-        *((log - (mean or 0.0)) / (spread or 1.0) for log, (mean, spread) in zip(logs, moments))
-    )
+    logs = [F.floor(F.log1p(name) * UNIT) for name in FIGURES]
+    exact = "decimal(28, 0)"
+    sums = (F.array(F.sum(log.cast(exact)), F.sum((log * log).cast(exact))) for log in logs)
+    count, *moments = projects.select(F.greatest(F.count("*"), F.lit(1)), *sums).first()
+    scores = []
+    for log, (total, squares) in zip(logs, moments):
+        total, squares = int(total or 0), int(squares or 0)
+        deviation = math.sqrt(count * squares - total * total) / count or 1.0
+        scores.append(F.floor((log - total / count) * (UNIT / deviation)))
+    return F.array(*scores)
 
 
 def _profile(centre: Sequence[float]) -> str:

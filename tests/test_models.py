@@ -10,6 +10,7 @@ import numpy as np
 from digzone.models.business_line import LINES, classify_request_business_line
 from digzone.models.call_forecast import forecast_project_calls
 from digzone.models.defect_risk import predict_severe_pipe_defects
+from digzone.models.k_means import fit_centres
 from digzone.models.material import impute_pipe_material
 from digzone.models.segments import FIGURES, segment_projects
 from digzone.sources.catalog import Locations
@@ -114,6 +115,18 @@ def test_a_pipe_never_predicts_its_own_material(spark, tmp_path):
     assert [row[3] for row in found] == ["B", "A", "A", "A", "A", "A", None, "CMP"]
 
 
+def test_a_material_that_leads_no_group_can_win_the_vote(spark, tmp_path):
+    # At each end of pipe 0 three other materials are commoner than X, which alone is at both.
+    around = {1: "AAABBBCCCXX", 2: "DDDEEEFFFXX"}
+    pipes = [{"upstream_structure_id": 1, "downstream_structure_id": 2}] + [
+        {"upstream_structure_id": end, "material": material}
+        for end, materials in around.items()
+        for material in materials
+    ]
+    folder = write_tables(tmp_path, sani_lines=[p | {"line_id": n} for n, p in enumerate(pipes)])
+    assert min(rows(impute_pipe_material(spark, folder))) == ("sani", 0, None, "X")
+
+
 def test_the_forecast_beats_last_year_and_ignores_the_year_itself(spark, town, tmp_path):
     result = forecast_project_calls(spark, town)
     found = result.toPandas()
@@ -149,3 +162,17 @@ def test_segments_explain_much_of_how_projects_differ(spark, town):
     assert sorted(set(found.segment)) == [1, 2, 3, 4, 5]
     assert (found.distance**2).mean() < 0.6 * len(FIGURES)
     assert found[found.segment == 1].calls.mean() < found[found.segment == 5].calls.mean()
+
+
+def test_segments_do_not_depend_on_the_size_of_the_cluster(spark, town, configure):
+    found = []
+    for partitions in ("4", "8", "200"):
+        configure({"spark.sql.shuffle.partitions": partitions})
+        found.append(sorted(rows(segment_projects(spark, town))))
+    assert found[0] == found[1] == found[2]
+
+
+def test_centres_from_a_small_sample_settle_on_all_rows(spark):
+    points = spark.range(600).selectExpr("id", "array(id % 2 * 10000 + id div 2) AS scores")
+    centres = fit_centres(points, "id", count=2, tolerance=0, sample_rows=10)
+    assert sorted(centres.ravel()) == [149.5, 10149.5]
