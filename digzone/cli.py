@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, datetime
 from typing import get_args, get_type_hints
+from urllib.parse import parse_qsl
 
 from digzone.jobs import JOBS
 from digzone.session import build_session
@@ -63,7 +64,9 @@ def _parser() -> argparse.ArgumentParser:
             action="append",
             type=_location,
             metavar="NAME=LOCATION",
-            help="read a table from another path, or from a database as JDBC_URL#TABLE",
+            help="read a table from another path, or from a database as JDBC_URL#TABLE; options of"
+            " Spark's JDBC source may follow, as in"
+            " ?partitionColumn=id&lowerBound=0&upperBound=9000&numPartitions=8",
         )
         _add_options(command.add_argument_group("settings"), Settings)
         _add_options(command, job)
@@ -94,4 +97,5 @@ def _location(text: str) -> tuple[str, str | JdbcTable]:
     if not location.startswith("jdbc:"):
         return name, location
     login = {key: os.environ[var] for key, var in JDBC_VARIABLES.items() if var in os.environ}
-    return name, JdbcTable(url, table, login)
+    table, _, options = table.partition("?")
+    return name, JdbcTable(url, table, dict(parse_qsl(options, strict_parsing=True)) | login)

@@ -11,7 +11,7 @@ from digzone.plans.refresh.columns import pooled_totals, primary_attributes, ref
 from digzone.plans.refresh.tallies import LAYERS, tally
 from digzone.settings import EXTRACT, Settings
 from digzone.sources.catalog import Catalog, Source
-from digzone.sources.schemas import SPATIAL_TABLES, SUMMARY_COLUMNS, TIME
+from digzone.sources.schemas import BUFFERS, SPATIAL_TABLES, SUMMARY_COLUMNS, TIME
 from digzone.sources.views import NETWORKS
 
 
@@ -20,15 +20,13 @@ def run_refresh(
 ) -> DataFrame:
     """Refreshes the buffer table, by default as of now, and returns it whole as published.
 
-    ``output`` may be the buffer table's own location. Readers see the previous table until the
-    new one is complete, and go on seeing it if the run fails.
+    ``output`` may be the buffer table's own folder. Readers see the previous table until the new
+    one is complete, and go on seeing it if the run fails. Columns that no job knows are kept.
     """
     catalog = Catalog(spark, source, settings)
     catalog.check()
-    table = refreshed(
-        catalog, catalog.table("project_buffers"), materialize(tally(catalog, LAYERS))
-    )
-    return catalog.output_table(output).replace(table, **catalog.settings.as_record())
+    buffers, tallies = catalog.table_to_update(BUFFERS), materialize(tally(catalog, LAYERS))
+    return catalog.publish(BUFFERS, refreshed(catalog, buffers, tallies), output)
 
 
 def refresh_project_buffers(
@@ -39,7 +37,7 @@ def refresh_project_buffers(
 
 
 def summary_columns(buffers: DataFrame) -> DataFrame:
-    return buffers.drop("shape", "edited_at")
+    return buffers.selectExpr("buffer_id", "project_id", "project_type", *SUMMARY_COLUMNS)
 
 
 def unpooled_buffer_summary(
@@ -51,7 +49,7 @@ def unpooled_buffer_summary(
     """
     catalog = Catalog(spark, source, settings)
     catalog.check(SPATIAL_TABLES)
-    alone = catalog.table("project_buffers").withColumn("project_id", F.col("buffer_id"))
+    alone = catalog.table(BUFFERS).withColumn("project_id", F.col("buffer_id"))
     tallies = materialize(tally(catalog, LAYERS, alone))
     totals, primary = pooled_totals(tallies, LAYERS), primary_attributes(tallies, NETWORKS)
     return totals.source.join(primary.source, "project_id").withColumnRenamed(
@@ -70,7 +68,7 @@ def refresh_change_log(
     catalog = Catalog(spark, source, settings)
     catalog.check()
     values = F.array(*map(_as_text, SUMMARY_COLUMNS))
-    stored = catalog.table("project_buffers").withColumn("old_value", values)
+    stored = catalog.table(BUFFERS).withColumn("old_value", values)
     changes = (
         refreshed(catalog, stored, materialize(tally(catalog, LAYERS)))
         .withColumns({"column_name": F.lit(list(SUMMARY_COLUMNS)), "new_value": values})

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from digzone.functions.times import timestamp, years_before
 from digzone.operators.keyed import Update, apply_updates, lookup
 from digzone.operators.lineage import materialize
-from digzone.operators.spatial_join import probe_join, sites
+from digzone.operators.spatial_join import ProbedLayer, sites
 from digzone.plans.refresh.columns import pooled_columns, pooled_totals
 from digzone.plans.refresh.tallies import tally
 from digzone.settings import EXTRACT, EXTRACT_LAST_RUN, Settings
 from digzone.sources.catalog import Catalog, Source
+from digzone.sources.schemas import BUFFERS
 from digzone.sources.views import pooled_shapes
 
 LAYER = "sani_inspections"
@@ -25,32 +26,40 @@ def incremental_inspection_refresh(
     source: Source,
     settings: Settings = EXTRACT,
     output: str | None = None,
-    last_run: datetime = EXTRACT_LAST_RUN,
+    last_run: datetime | None = None,
 ) -> DataFrame:
     """Refreshes sanitary inspection summaries for the projects affected since the last run.
 
-    ``last_run`` matters only the first time. The as-of time is published in the same step as the
-    table, and the next run starts from it and from the values published then. A run that was
-    stopped has recorded nothing, and a run repeated for the same time covers the same period.
+    ``last_run`` is needed only the first time, and is known without it only for the extract. The
+    as-of time is published in the same step as the table and outlasts other jobs' writes, and the
+    next run starts from it and from the values published then. A run that was stopped has recorded
+    nothing, and a run repeated for the same time covers the same period.
     """
     catalog = Catalog(spark, source, settings)
     target, as_of = catalog.output_table(output), catalog.settings.as_of
-    buffers, summaries = catalog.table("project_buffers"), list(pooled_columns(LAYER))
+    buffers, summaries = catalog.table_to_update(BUFFERS), list(pooled_columns(LAYER))
     if period := target.properties.get("inspection_period"):
         since, until = map(datetime.fromisoformat, period)
         last_run = since if until == as_of else until
-        published = Update(target.read().select("buffer_id", *summaries))
-        buffers = apply_updates(buffers, "buffer_id", published)
+        if not catalog.is_stored_at(BUFFERS, target.root):
+            published = Update(target.read().select("buffer_id", *summaries))
+            buffers = apply_updates(buffers, "buffer_id", published)
+    elif last_run is None:
+        if settings is not EXTRACT:
+            raise ValueError(f"No run is recorded at {target.root}; give the time of the last run")
+        last_run = EXTRACT_LAST_RUN
     if as_of < last_run:
         raise ValueError(f"The as-of time {as_of} is before the last run at {last_run}")
 
     affected = materialize(affected_projects(catalog, last_run))
-    to_refresh = lookup(catalog.table("project_buffers"), affected, ["project_id"], "left_semi")
+    to_refresh = lookup(catalog.table(BUFFERS), affected, ["project_id"], "left_semi")
     totals = pooled_totals(tally(catalog, [LAYER], to_refresh), [LAYER])
-    written = target.replace(
+    written = catalog.publish(
+        BUFFERS,
         apply_updates(buffers, "project_id", totals),
+        target.root,
         inspection_period=[last_run.isoformat(), as_of.isoformat()],
-    )
+    ).select("buffer_id", "project_id", *summaries)
     marked = lookup(written, affected.withColumn("affected", F.lit(True)), ["project_id"])
     return marked.select("buffer_id", F.col("affected").isNotNull().alias("refreshed"), *summaries)
 
@@ -62,8 +71,7 @@ def affected_projects(catalog: Catalog, last_run: datetime) -> DataFrame:
     aged_out = was_current & (date < timestamp(settings.inspection_cutoff))
     changed = catalog.layer(LAYER).where((F.col("loaded_at") > since) | aged_out)
 
-    reached = probe_join(
-        pooled_shapes(catalog), materialize(sites(changed, "inspection_id")), catalog.grid
-    )
-    edited = catalog.table("project_buffers").where(F.col("edited_at") > since)
+    buffers = ProbedLayer(pooled_shapes(catalog), catalog.grid)
+    reached = buffers.join(sites(changed, "inspection_id"))
+    edited = catalog.table(BUFFERS).where(F.col("edited_at") > since)
     return reached.select("project_id").union(edited.select("project_id").dropna()).distinct()

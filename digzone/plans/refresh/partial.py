@@ -15,6 +15,7 @@ from digzone.plans.refresh import columns
 from digzone.plans.refresh.tallies import features, tally, tally_features
 from digzone.settings import EXTRACT, Settings
 from digzone.sources.catalog import Catalog, Source
+from digzone.sources.schemas import BUFFERS
 
 
 def sync_project_information(
@@ -23,7 +24,7 @@ def sync_project_information(
     """Copies names and planned dates from the county and storm project lists onto their buffers."""
     catalog = Catalog(spark, source, settings)
     updates = columns.listed_information(catalog)
-    merged = apply_updates(catalog.table("project_buffers"), "project_id", *updates)
+    merged = apply_updates(catalog.table_to_update(BUFFERS), "project_id", *updates)
     return _deliver(catalog, merged, columns.LISTED_COLUMNS["county"], output)
 
 
@@ -110,7 +111,7 @@ def pump_station_force_main_flags(
     """Flags the buffers that touch a sanitary pump station or a force main."""
     catalog = Catalog(spark, source, settings)
     tallies = tally_features(catalog, columns.flagged_features(catalog))
-    merged = columns.with_flags(catalog, catalog.table("project_buffers"), tallies)
+    merged = columns.with_flags(catalog, catalog.table_to_update(BUFFERS), tallies)
     return _deliver(catalog, merged, columns.FLAGS, output)
 
 
@@ -119,7 +120,7 @@ def detail_report_urls(
 ) -> DataFrame:
     """Rebuilds each buffer's four links to its pipe and structure detail reports."""
     catalog = Catalog(spark, source, settings)
-    merged = columns.with_report_links(catalog.table("project_buffers"), settings.report_root)
+    merged = columns.with_report_links(catalog.table_to_update(BUFFERS), settings.report_root)
     return _deliver(catalog, merged, columns.REPORTS, output)
 
 
@@ -140,7 +141,7 @@ def _refresh_primary(catalog: Catalog, network: str, output: str | None) -> Data
 
 
 def _merge(catalog: Catalog, update: Update, output: str | None) -> DataFrame:
-    merged = apply_updates(catalog.table("project_buffers"), "project_id", update)
+    merged = apply_updates(catalog.table_to_update(BUFFERS), "project_id", update)
     return _deliver(catalog, merged, update.source.drop("project_id").columns, output)
 
 
@@ -148,5 +149,5 @@ def _deliver(
     catalog: Catalog, merged: DataFrame, changed: Iterable[str], output: str | None
 ) -> DataFrame:
     if output:
-        merged = catalog.output_table(output).replace(merged, **catalog.settings.as_record())
+        merged = catalog.publish(BUFFERS, merged, output)
     return merged.select("buffer_id", *changed)

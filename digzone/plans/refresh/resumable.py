@@ -17,6 +17,7 @@ from digzone.plans.refresh.tallies import tally
 from digzone.settings import EXTRACT, Settings
 from digzone.sources.catalog import Catalog, Source
 from digzone.sources.files import Journal
+from digzone.sources.schemas import BUFFERS
 from digzone.sources.snapshots import SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -49,8 +50,8 @@ class ResumableRefresh:
             self.run_id = last["run_id"]
             as_of = settings.as_of or datetime.fromisoformat(last["settings"]["as_of"])
             continued = replace(settings, as_of=as_of)
-            if self.is_finished and self._catalog.locations.of("project_buffers") == output:
-                inputs["project_buffers"] = last["inputs"].get("project_buffers")
+            if self.is_finished and self._catalog.is_stored_at(BUFFERS, self._target.root):
+                inputs[BUFFERS] = last["inputs"].get(BUFFERS)
             still_holds = last["settings"] == continued.as_record() and last["inputs"] == inputs
             if still_holds or not self.is_finished:
                 self._catalog.settings = continued
@@ -72,6 +73,7 @@ class ResumableRefresh:
 
     @property
     def is_finished(self) -> bool:
+        """A run's id is published in one step with its table, and outlasts other jobs' writes."""
         return self._target.properties.get("run_id") == self.run_id
 
     def advance(self, sections: int | None = None) -> None:
@@ -85,15 +87,13 @@ class ResumableRefresh:
         if not self.is_finished:
             self.advance()
             tallies = union_all(self._section(name).read() for name in SECTIONS)
-            table = refreshed(self._catalog, self._catalog.table("project_buffers"), tallies)
-            self._target.replace(table, run_id=self.run_id, **self.settings.as_record())
+            table = refreshed(self._catalog, self._catalog.table_to_update(BUFFERS), tallies)
+            self._catalog.publish(BUFFERS, table, self._target.root, run_id=self.run_id)
         return self.current()
 
     def current(self) -> DataFrame:
         """What readers see: the table last published, or the stored buffers before the first."""
-        return (
-            self._target.read() if self._target.version else self._catalog.table("project_buffers")
-        )
+        return self._target.read() if self._target.version else self._catalog.whole_table(BUFFERS)
 
     def _section(self, name: str) -> SnapshotTable:
         return SnapshotTable(self._catalog.spark, f"{self._target.root}/_runs/{self.run_id}/{name}")

@@ -15,6 +15,7 @@ from digzone.operators.keyed import union_all
 from digzone.operators.lineage import new_folder
 from digzone.session import concurrently
 from digzone.settings import EXTRACT, Settings
+from digzone.sources.files import Folder
 from digzone.sources.schemas import RELABELLED_TABLES, SCHEMAS, check_schema
 from digzone.sources.snapshots import SnapshotTable
 
@@ -40,8 +41,8 @@ class JdbcTable:
 class Locations:
     """Where the tables are: at ``<root>/<name>.parquet``, unless listed in ``elsewhere``.
 
-    A location in ``elsewhere`` is a Parquet file or folder, the output of an earlier job, or a
-    ``JdbcTable``.
+    A location is a Parquet file or folder, or in ``elsewhere`` also a ``JdbcTable``. Once a job has
+    published a table in a folder, that table is what is read there.
     """
 
     root: str
@@ -58,6 +59,9 @@ class Locations:
 # What every job takes: one folder that holds all the tables, or their several locations.
 Source = str | Locations
 
+# The struct in which a refresh carries the buffer table's undeclared columns.
+FURTHER = "further_columns"
+
 
 class Catalog:
     """The tables as one run sees them: each checked and listed once, under one set of settings."""
@@ -70,11 +74,39 @@ class Catalog:
         self._opened: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        """A table as stored. Raises ``SchemaError`` if a declared column is missing or mistyped."""
+        """A table's declared columns. Raises ``SchemaError`` if one is missing or mistyped."""
+        return self.whole_table(name).selectExpr(*SCHEMAS[name].names)
+
+    def whole_table(self, name: str) -> DataFrame:
+        """Like ``table``, with any further columns that the table has."""
         if name not in self._opened:
             self._opened[name] = self._open(name)
         return self._opened[name]
 
+    def table_to_update(self, name: str) -> DataFrame:
+        """``table``, with any further columns in one struct, where their names disturb no job."""
+        whole, declared = self.whole_table(name), SCHEMAS[name].names
+        further = [_quoted(column) for column in whole.columns if column.lower() not in declared]
+        packed = [f"struct({', '.join(further)}) AS {FURTHER}"] if further else []
+        return whole.selectExpr(*declared, *packed)
+
+    def publish(self, name: str, updated: DataFrame, output: str | None, **properties) -> DataFrame:
+        """Publishes an updated ``table_to_update`` with all its columns in their stored order."""
+        columns = [
+            f"{'' if column.lower() in SCHEMAS[name].names else f'{FURTHER}.'}{_quoted(column)}"
+            for column in self.whole_table(name).columns
+        ]
+        properties = self.settings.as_record() | properties
+        return self.output_table(output).replace(updated.selectExpr(*columns), **properties)
+
+    def is_stored_at(self, name: str, folder: str) -> bool:
+        """Whether the table is read from this folder."""
+        location = self.locations.of(name)
+        return (
+            not isinstance(location, JdbcTable)
+            and Folder(self.spark, location).address == Folder(self.spark, folder).address
+        )
+
     def layer(self, name: str) -> DataFrame:
         """A spatial table, relabelled to the district's SRID if its own is not to be trusted."""
         return self.relabel(self.table(name)) if name in RELABELLED_TABLES else self.table(name)
@@ -84,7 +116,7 @@ class Catalog:
 
     def check(self, names: Iterable[str] = SCHEMAS) -> None:
         """Opens the tables at once, so that a bad one stops a job before it writes anything."""
-        concurrently(self.spark, self.table, names)
+        concurrently(self.spark, self.whole_table, names)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A Parquet table as a stream of its present and future files."""
@@ -124,14 +156,16 @@ class Catalog:
         return SnapshotTable(self.spark, self.output_folder(output))
 
     def _open(self, name: str) -> DataFrame:
-        location, declared = self.locations.of(name), SCHEMAS[name]
+        location = self.locations.of(name)
         if isinstance(location, JdbcTable):
             found = location.read(self.spark)
-        elif name in self.locations.elsewhere and SnapshotTable(self.spark, location).version:
-            found = SnapshotTable(self.spark, location).read()
+        elif (published := SnapshotTable(self.spark, location)).version:
+            found = published.read()
         else:
-            # Read with the declared schema alone, a missing column would pass as all null.
-            check_schema(name, self.spark.read.parquet(location).schema)
-            return self.spark.read.schema(declared).parquet(location)
+            found = self.spark.read.parquet(location)
         check_schema(name, found.schema)
-        return found.select(declared.names)
+        return found
+
+
+def _quoted(column: str) -> str:
+    return f"`{column.replace('`', '``')}`"

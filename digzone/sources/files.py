@@ -16,6 +16,11 @@ class Folder:
         self._folder = self._path(path)
         self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def address(self) -> str:
+        """The full path, which is the same however the folder was spelt."""
+        return self._files.makeQualified(self._folder).toString()
+
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern."""
         return [entry.getPath().getName() for entry in self._files.globStatus(self._at(pattern))]

@@ -27,6 +27,9 @@ INT, LONG, DOUBLE = IntegerType(), LongType(), DoubleType()
 TEXT, TIME = StringType(), TimestampNTZType()
 SHAPE = _struct(kind=TEXT, srid=INT, paths=ArrayType(ArrayType(_struct(x=DOUBLE, y=DOUBLE))))
 
+# The table that the refresh jobs update.
+BUFFERS = "project_buffers"
+
 # The columns of the buffer table that a refresh maintains.
 SUMMARY_COLUMNS = dict(
     project_name=TEXT,

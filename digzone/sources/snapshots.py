@@ -33,7 +33,7 @@ class SnapshotTable:
 
     @property
     def properties(self) -> dict:
-        """What the last write stored along with its rows."""
+        """What writes have stored along with their rows. Each holds until a write sets it anew."""
         return (self._journal.latest() or {}).get("properties", {})
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
@@ -55,11 +55,16 @@ class SnapshotTable:
         self._publish(rows.schema, {WHOLE: folder}, properties)
         return self.read()
 
-    def replace_part(self, rows: DataFrame, name: str, **properties) -> DataFrame:
-        """Makes ``rows`` the part ``name``, and returns them as written. Other parts stay."""
+    def replace_part(
+        self, rows: DataFrame, name: str, dropped: Collection[str] = (), **properties
+    ) -> DataFrame:
+        """Makes ``rows`` the part ``name``, and returns them as written.
+
+        The parts named in ``dropped`` go in the same step, and all others stay.
+        """
         folder = _new_folder()
         rows.write.parquet(f"{self.root}/{folder}")
-        self._publish(rows.schema, self._parts | {name: folder}, properties)
+        self._publish(rows.schema, self._parts_without(dropped) | {name: folder}, properties)
         return self.read([name])
 
     def replace_parts(
@@ -71,8 +76,7 @@ class SnapshotTable:
         so there should be thousands of them at most.
         """
         fresh = _write_parts(rows.withColumn("part", part).hint("rebalance", "part"), self.root)
-        kept = {name: folder for name, folder in self._parts.items() if name not in emptied}
-        self._publish(rows.schema, kept | fresh, properties)
+        self._publish(rows.schema, self._parts_without(emptied) | fresh, properties)
 
     @classmethod
     def replace_split(
@@ -87,11 +91,12 @@ class SnapshotTable:
             )
         return tables
 
-    @property
-    def _parts(self) -> dict[str, str]:
-        return (self._journal.latest() or {}).get("parts", {})
+    def _parts_without(self, names: Collection[str]) -> dict[str, str]:
+        parts = (self._journal.latest() or {}).get("parts", {})
+        return {name: folder for name, folder in parts.items() if name not in names}
 
     def _publish(self, schema: StructType, parts: dict[str, str], properties: dict) -> None:
+        properties = self.properties | properties
         self._journal.append(
             {"properties": properties, "parts": parts, "schema": schema.jsonValue()}
         )

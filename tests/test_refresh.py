@@ -16,7 +16,7 @@ from digzone.plans.refresh.incremental import incremental_inspection_refresh
 from digzone.plans.refresh.resumable import SECTIONS, ResumableRefresh
 from digzone.plans.refresh.tallies import LAYERS
 from digzone.settings import EXTRACT, Settings
-from digzone.sources.catalog import Locations
+from digzone.sources.catalog import Catalog, Locations
 from digzone.sources.schemas import SCHEMAS, SchemaError
 from digzone.sources.snapshots import SnapshotTable
 from digzone.statements import statement
@@ -214,6 +214,43 @@ def test_incremental_runs_build_on_each_other(spark, example, output):
         run(EXTRACT)
 
 
+def test_all_kinds_of_refresh_share_one_table_at_its_default_location(spark, example):
+    folder = Path(example, "project_buffers.parquet")
+    stored = pq.read_table(folder)
+    further = {"key_hash": [1, 2, None, 4, 5], "GIS `note`.x": [[{"a": 1.5}]] * 5}
+    for name, column in further.items():
+        stored = stored.add_column(1, name, [column])
+    folder.unlink()
+    pq.write_to_dataset(stored, folder)
+    place = f"file://{folder}/"
+
+    def as_of(*date: int) -> Settings:
+        return replace(EXTRACT, as_of=datetime(*date))
+
+    def seen() -> dict[str, list]:
+        return values(Catalog(spark, example).table("project_buffers"))
+
+    resumable.resumable_refresh(spark, example, place, EXTRACT)
+    assert seen() == EXPECTED
+    incremental_inspection_refresh(spark, example, EXTRACT, place)
+    partial.work_request_counts(spark, example, as_of(2040, 1, 1), place)
+    without_calls = EXPECTED | {"sani_fo_call_count": [0] * 5, "storm_fo_call_count": [0] * 5}
+    assert seen() == without_calls != EXPECTED
+
+    table = SnapshotTable(spark, place)
+    resumable.resumable_refresh(spark, example, place)
+    assert table.version == 3 and seen() == without_calls
+    full.run_refresh(spark, example, place, EXTRACT)
+    assert seen() == EXPECTED and ResumableRefresh(spark, example, place).is_finished
+    incremental_inspection_refresh(spark, example, as_of(2024, 1, 16), place)
+    assert table.properties["inspection_period"][0] == EXTRACT.as_of.isoformat()
+
+    whole = Catalog(spark, example).whole_table("project_buffers").toArrow().sort_by("buffer_id")
+    untouched = [*further, "shape", "edited_at"]
+    assert whole.column_names == stored.column_names
+    assert whole.select(untouched).to_pydict() == stored.select(untouched).to_pydict()
+
+
 def test_unpooled_figures_are_those_of_buffers_with_ids_of_their_own(spark, untidy, tmp_path):
     tables = untidy_tables(seed=1)
     alone = [buffer | {"project_id": buffer["buffer_id"]} for buffer in tables["project_buffers"]]

@@ -50,6 +50,25 @@ def test_filters_reach_the_database_and_its_rows_have_a_fingerprint(spark, remot
     assert set(catalog.fingerprints()) == set(SCHEMAS)
 
 
+def test_the_command_line_reads_a_database_table_in_parallel(spark, untidy, remote, monkeypatch):
+    table, partitions, read = remote.of("project_lists"), [], JdbcTable.read
+
+    def watched(*arguments):
+        partitions.append(read(*arguments).rdd.getNumPartitions())
+        return read(*arguments)
+
+    monkeypatch.setattr(JdbcTable, "read", watched)
+    options = "partitionColumn=project_id&lowerBound=0&upperBound=30&numPartitions=3"
+    location = f"project_lists={table.url}#{table.table}?{options}"
+    main(["sync_project_information", untidy, "--table", location])
+    assert partitions == [3]
+
+
+def test_the_command_line_asks_for_a_last_run_that_is_not_recorded(spark, example, output):
+    with pytest.raises(ValueError, match="last run"):
+        main(["incremental_inspection_refresh", example, "--output", output])
+
+
 def test_a_location_for_an_unknown_table_is_refused():
     with pytest.raises(ValueError, match="sani_line"):
         Locations("tables", {"sani_line": "elsewhere"})
