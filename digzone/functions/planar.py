@@ -35,6 +35,11 @@ class Box(NamedTuple):
         """The box in the columns or fields ``min_x`` to ``max_y``, each behind ``prefix``."""
         return cls(*(prefix + name for name in cls._fields))
 
+    @property
+    def span(self) -> str:
+        """The greater of width and height."""
+        return f"greatest({self.max_x} - {self.min_x}, {self.max_y} - {self.min_y})"
+
     def merged(self) -> Box:
         """Aggregate: the box around the boxes of a group."""
         return Box(

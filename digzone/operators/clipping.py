@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from digzone.functions import planar
 from digzone.functions.planar import Point, Segment
-from digzone.operators.grid import Grid, attributes
-from digzone.operators.spatial_join import TOUCH, piece_pairs, start_flips, start_marks
+from digzone.operators.grid import Grid
+from digzone.operators.spatial_join import TOUCH, measure_pairs, start_flips, start_marks
 
 EDGE, LINE = Segment.named("l."), Segment.named("r.")
 
@@ -33,11 +33,13 @@ def length_inside(zones: DataFrame, lines: DataFrame, grid: Grid = Grid()) -> Da
     Zones are closed, so a stretch along a ring is inside. Only the points where a segment meets
     one zone's edges are ever gathered in a list.
     """
-    keys = attributes(zones) + attributes(lines)
+    return measure_pairs(zones, lines, grid, _lengths_inside)
+
+
+def _lengths_inside(pairs: DataFrame, keys: list[str], grid: Grid) -> DataFrame:
     flips = f"{grid.flips('l.', LINE.start)} AND {grid.holds(LINE.start)}"
     by_segment = (
-        piece_pairs(zones, lines, grid)
-        .where(f"{TOUCH} OR {flips} OR {start_flips('l.', 'r.', grid)}")
+        pairs.where(f"{TOUCH} OR {flips} OR {start_flips('l.', 'r.', grid)}")
         .groupBy(*keys, "r.path_no", "r.vertex_no")
         .agg(
             F.expr(f"max({planar.point_distance(LINE.start, LINE.end)}) AS segment_length"),

@@ -1,0 +1,133 @@
+"""Where a layer has shapes, in a bitmap of fixed size that prepares a spatial join with it.
+
+One pass over the extents of the layer's shapes tells the join three things: which pieces of the
+other layer can meet nothing and need not be shuffled, which cells are so crowded that their work
+must be shared out, and how far a segment that runs off to a stray coordinate needs following.
+"""
+
+from __future__ import annotations
+
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from digzone.functions import planar, shapes
+from digzone.functions.planar import Box, Point, Segment, double
+from digzone.operators.bloom import WORDS
+from digzone.operators.grid import CELL, CellRange, Grid
+
+# The pieces of a cell are dealt into lanes of about this many.
+PIECES_PER_LANE = 2048
+# A layer that is spread over more columns or rows of cells than this has stray shapes itself.
+WIDEST_RANGE = 1 << 22
+
+_HASH = "xxhash64(srid, cell_x, cell_y)"
+_WORD = f"pmod(shiftright({_HASH}, 32), {WORDS})"
+_TAG = f"({_HASH} & {2**32 - 1})"
+_EXTENT = f"inline(array(struct({', '.join(planar.as_columns(shapes.EXTENT))})))"
+
+
+class Footprint:
+    """A layer's shapes as at most ``WORDS`` words, each with a bit for every 64th of a cell.
+
+    Cells are hashed to words. Where several share one, more pieces pass, and only the most crowded
+    of them gets lanes; no result changes. ``span`` is the greatest width or height of a shape.
+    ``is_compact`` says that the layer has no vast or stray shape, and ``grid`` then ends around it.
+    """
+
+    def __init__(self, layer: DataFrame, grid: Grid) -> None:
+        words = _words(layer, grid).toArrow()
+        covered = CellRange(
+            *(pc.min(words[name]).as_py() or 0 for name in CellRange._fields[:2]),
+            *(pc.max(words[name]).as_py() or 0 for name in CellRange._fields[2:]),
+        )
+        self.span = pc.max(words["span"]).as_py() or 0.0
+        self.is_compact = self.span <= grid.vast_span and covered.widest <= WIDEST_RANGE
+        self.is_crowded = (pc.max(words["crowd"]).as_py() or 0) >> 32 > 1
+        self.grid = grid.limited_to(covered) if self.is_compact else grid
+        self._words = layer.sparkSession.createDataFrame(words.select(["word", "bits", "crowd"]))
+
+    def near(self, layer: DataFrame) -> DataFrame:
+        """Another layer, less the shapes that lie within one cell and miss this layer there."""
+        if not self.is_compact:
+            return layer
+        box, grid = Box.named(), self.grid
+        boxed = grid.locate(layer.selectExpr("*", "shape.srid", _EXTENT), Point(*box[:2]))
+        return (
+            boxed.join(F.broadcast(self._words), _overlaps(_bits(box, grid)), "left")
+            .where(f"word IS NOT NULL OR NOT {grid.holds(Point(*box[2:]))}")
+            .select(layer.columns)
+        )
+
+    def reaching(self, pieces: DataFrame, margin: float = 0.0) -> DataFrame:
+        """The pieces of another layer that may lie within ``margin`` of this one.
+
+        If any cell is crowded, they come once for each ``lane`` of their cell. The edges of a ring
+        tell its inside only together, so they pass or fail by their whole cell.
+        """
+        box, reach = Segment.named().box, double(margin)
+        widened = Box(*(f"{edge} {sign} {reach}" for edge, sign in zip(box, "--++", strict=True)))
+        bits = f"if(on_ring, -1, {_bits(widened, self.grid)})"
+        if not self.is_crowded:
+            return self.reaching_bits(pieces, bits)
+        return pieces.join(F.broadcast(self._words), _overlaps(bits)).selectExpr(
+            *pieces.columns, f"explode(sequence(0, {_lanes()} - 1)) AS lane"
+        )
+
+    def reaching_bits(self, rows: DataFrame, bits: str) -> DataFrame:
+        """The rows, filed under cells, for which this layer may cover one of the given bits."""
+        return rows.join(F.broadcast(self._words), _overlaps(bits), "left_semi")
+
+    def in_lanes(self, pieces: DataFrame) -> DataFrame:
+        """This layer's own pieces, each in one ``lane`` of its cell if any cell is crowded."""
+        if not self.is_crowded:
+            return pieces
+        crowded = F.broadcast(self._words.where("shiftright(crowd, 32) > 1"))
+        return pieces.join(crowded, F.expr(f"word = {_WORD}"), "left").selectExpr(
+            *pieces.columns, f"pmod(xxhash64({', '.join(pieces.columns)}), {_lanes()}) AS lane"
+        )
+
+
+def _words(layer: DataFrame, grid: Grid) -> DataFrame:
+    """A vast shape marks only its first cell, since it is never joined on this grid."""
+    box = Box.named()
+    boxes = layer.where(shapes.is_placed()).selectExpr(
+        "shape.srid", f"size({shapes.VERTICES}) AS vertices", _EXTENT
+    )
+    for name, low, high in zip(CELL, box[:2], box[2:], strict=True):
+        last = grid.index(f"if({box.span} > {double(grid.vast_span)}, {low}, {high})")
+        boxes = boxes.selectExpr("*", f"explode(sequence({grid.index(low)}, {last})) AS {name}")
+    # A shape's vertices are taken to lie evenly along the cells that it spans.
+    pieces = f"1 + vertices / (1 + {box.span} / {double(grid.size)})"
+    cells = boxes.groupBy("srid", *CELL).agg(
+        F.expr(f"bit_or({_bits(box, grid)}) AS bits"),
+        F.expr(f"ceil(sum({pieces}) / {PIECES_PER_LANE}) AS lanes"),
+        F.expr(f"max({box.span}) AS span"),
+    )
+    covered = Box(*CELL, *CELL).merged()
+    return cells.groupBy(F.expr(f"{_WORD} AS word")).agg(
+        F.expr("bit_or(bits) AS bits"),
+        F.expr(f"max(shiftleft(lanes, 32) | {_TAG}) AS crowd"),
+        F.expr("max(span) AS span"),
+        *(F.expr(edge).alias(name) for edge, name in zip(covered, CellRange._fields, strict=True)),
+    )
+
+
+def _overlaps(bits: str) -> Column:
+    return F.expr(f"word = {_WORD} AND bits & {bits} != 0")
+
+
+def _lanes() -> str:
+    return f"if(crowd & {2**32 - 1} = {_TAG}, shiftright(crowd, 32), 1)"
+
+
+def _bits(box: Box, grid: Grid) -> str:
+    """The bits of the row's cell that a box covers, with a byte for each eighth of the height."""
+    corner = grid.cell[:2] * 2
+    left, bottom, right, top = (
+        f"int({planar.clamp(f'({edge} - {origin}) * {double(8 / grid.size)}', '0D', '7D')})"
+        for edge, origin in zip(box, corner, strict=True)
+    )
+    one_row = f"(shiftleft(2L, {right}) - shiftleft(1L, {left}))"
+    every_row = f"({one_row} * {0x01010101010101} | shiftleft({one_row}, 56))"
+    return f"({every_row} & shiftleft(-1L, 8 * {bottom}) & shiftrightunsigned(-1L, 56 - 8 * {top}))"

@@ -8,18 +8,40 @@ to decide everything in that cell, including which points a polygon encloses.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+import sys
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from digzone.functions import planar, shapes
 from digzone.functions.planar import Box, Point, Segment, double
+from digzone.operators.keyed import lookup
 
 CELL = ["cell_x", "cell_y"]
 
 # Widens a computed reach, so that rounding can add a candidate but never lose one.
 ROUNDING_SLACK = 1e-5
 
+# A shape that spans more cells than this is *vast*, as a rule through one stray coordinate. It is
+# handled on a coarser grid, where it spans at most the second number.
+VAST_CELLS, COARSE_CELLS = 2048, 64
+
+
+class CellRange(NamedTuple):
+    """The first and last column and row of a block of cells."""
+
+    first_x: int
+    first_y: int
+    last_x: int
+    last_y: int
+
+    @property
+    def widest(self) -> int:
+        return max(self.last_x - self.first_x, self.last_y - self.first_y) + 1
+
 
 def attributes(layer: DataFrame) -> list[str]:
     """The columns of a layer other than its shape."""
@@ -30,8 +52,8 @@ def segments(layer: DataFrame) -> DataFrame:
     """One row per segment of every shape that is not void.
 
     Beside the layer's attributes it has ``srid``, ``on_ring`` (the shape is a polygon),
-    ``path_no``, ``vertex_no`` and the ends ``x1``, ``y1``, ``x2``, ``y2``. Every path is connected,
-    since each vertex of a point shape is numbered as a path of its own.
+    ``path_no``, ``vertex_no``, ``starts_path`` and the ends ``x1``, ``y1``, ``x2``, ``y2``. Every
+    path is connected, since each vertex of a point shape is numbered as a path of its own.
     """
     return _segments(_unpacked(layer), attributes(layer))
 
@@ -68,6 +90,7 @@ def _segments(unpacked: DataFrame, kept: list[str]) -> DataFrame:
             "on_ring",
             "if(is_point, vertex_no, path_no) AS path_no",
             "if(is_point, 0, vertex_no) AS vertex_no",
+            "is_point OR vertex_no = 0 AS starts_path",
             *planar.as_columns(ends),
         )
     )
@@ -90,18 +113,51 @@ class Grid:
 
     The size changes the cost of an operator, never its result. It is best near the width of a
     typical polygon, and must be a power of two so that cell borders are exact in floating point.
+    A grid with a ``limit`` makes no pieces outside it.
     """
 
     size: float = 512.0
+    limit: CellRange | None = None
 
     def __post_init__(self) -> None:
         if math.frexp(self.size)[0] != 0.5:
             raise ValueError(f"The cell size must be a power of two, not {self.size}")
 
+    def limited_to(self, cells: CellRange) -> Grid:
+        return replace(self, limit=cells)
+
+    def subdivided(self, parts: int) -> Grid:
+        """The same ground with each cell cut into ``parts`` by ``parts``."""
+        if not self.limit:
+            return Grid(self.size / parts)
+        firsts = (parts * first for first in self.limit[:2])
+        lasts = (parts * (last + 1) - 1 for last in self.limit[2:])
+        return Grid(self.size / parts, CellRange(*firsts, *lasts))
+
+    @property
+    def vast_span(self) -> float:
+        return VAST_CELLS * self.size
+
+    def is_vast(self) -> Column:
+        """Whether a row's shape spans too many of these cells to be filed under them."""
+        return ~shapes.is_void() & F.expr(f"{shapes.EXTENT.span} > {double(self.vast_span)}")
+
+    def coarse_enough_for(self, *layers: DataFrame) -> Grid:
+        """A grid for the vast shapes of the layers, or this one if they have none."""
+        widest = F.max(F.expr(shapes.EXTENT.span))
+        span = max(layer.where(self.is_vast()).agg(widest).first()[0] or 0 for layer in layers)
+        if not span:
+            return self
+        return Grid(2.0 ** math.ceil(math.log2(min(span, sys.float_info.max) / COARSE_CELLS)))
+
     def index(self, coordinate: str) -> str:
         """The column or row of cells that holds a coordinate."""
         return f"floor(({coordinate}) * {double(1 / self.size)})"
 
+    def column(self, x: str) -> str:
+        """The ``index`` of an x, or of the column just outside the limit if it lies beyond."""
+        return self._limited_index(x, axis=0)
+
     @property
     def cell(self) -> Box:
         """The borders of the cell named by the columns ``cell_x`` and ``cell_y``."""
@@ -119,10 +175,32 @@ class Grid:
             rows = rows.selectExpr("*", f"{cells} AS {name}")
         return rows
 
-    def strips(self, segment_rows: DataFrame, margin: float = 0.0) -> DataFrame:
-        """Files each segment under every row of cells, ``cell_y``, that is within ``margin``."""
-        box = Segment.named().box
-        return segment_rows.selectExpr("*", f"{self._each(box.min_y, box.max_y, margin)} AS cell_y")
+    def spans(self, layer: DataFrame, margin: float = 0.0) -> DataFrame:
+        """The layer's ``segments``, each under every row of cells that it passes within ``margin``.
+
+        In the row ``cell_y`` it passes the columns from ``first_x`` to ``last_x``. A ring's edge
+        that leaves the row through the top has ``spine_x``, the column in which its polygon's
+        spine does so.
+        """
+        segment, cell, reach = Segment.named(), self.cell, double(margin)
+        at_bottom = planar.x_at_height(segment, f"{cell.min_y} - {reach}")
+        at_top = planar.x_at_height(segment, f"{cell.max_y} + {reach}")
+        box, slack = segment.box, double(ROUNDING_SLACK)
+        left = f"greatest({box.min_x}, least({at_bottom}, {at_top}) - {slack}) - {reach}"
+        right = f"least({box.max_x}, greatest({at_bottom}, {at_top}) + {slack}) + {reach}"
+        leaves_by_top = f"on_ring AND (y1 >= {cell.max_y}) != (y2 >= {cell.max_y})"
+        spine = Segment(*Point.named("lowest."), *Point.named("highest."))
+        bottom = self._limited_index(f"{box.min_y} - {reach}", axis=1)
+        top = self._limited_index(f"{box.max_y} + {reach}", axis=1)
+        edges = _segments(_with_spine(_unpacked(layer)), [*attributes(layer), "lowest", "highest"])
+        rows = edges.selectExpr("*", f"explode(sequence({bottom}, {top})) AS cell_y")
+        return self._within_limit(rows, axis=1).selectExpr(
+            "* EXCEPT (lowest, highest)",
+            f"{self.column(left)} AS first_x",
+            f"{self.column(right)} AS last_x",
+            f"if({leaves_by_top}, {self.column(planar.x_at_height(spine, cell.max_y))}, NULL)"
+            " AS spine_x",
+        )
 
     def pieces(self, layer: DataFrame, margin: float = 0.0) -> DataFrame:
         """The layer's ``segments``, each under every cell that it passes within ``margin``.
@@ -132,29 +210,10 @@ class Grid:
         ``past_spine`` to the right of the spine. So the number of pieces follows the ground that
         a shape covers, and a long diagonal one does not pay for its bounding box.
         """
-        segment, cell, reach = Segment.named(), self.cell, double(margin)
-        at_bottom = planar.x_at_height(segment, f"{cell.min_y} - {reach}")
-        at_top = planar.x_at_height(segment, f"{cell.max_y} + {reach}")
-        slack = double(ROUNDING_SLACK)
-        left = f"greatest({segment.box.min_x}, least({at_bottom}, {at_top}) - {slack}) - {reach}"
-        right = f"least({segment.box.max_x}, greatest({at_bottom}, {at_top}) + {slack}) + {reach}"
-        leaves_by_top = f"on_ring AND (y1 >= {cell.max_y}) != (y2 >= {cell.max_y})"
-        spine = Segment(*Point.named("lowest."), *Point.named("highest."))
-        spine_x = self.index(planar.x_at_height(spine, cell.max_y))
-        edges = _segments(_with_spine(_unpacked(layer)), [*attributes(layer), "lowest", "highest"])
-        return (
-            self.strips(edges, margin)
-            .selectExpr("*", f"CASE WHEN {leaves_by_top} THEN {spine_x} END AS spine_x")
-            .selectExpr(
-                "*",
-                f"""explode(sequence(
-                    least({self.index(left)}, spine_x + 1),
-                    greatest({self.index(right)}, spine_x))) AS cell_x""",
-            )
-            .selectExpr(
-                "* EXCEPT (lowest, highest, spine_x)",
-                "coalesce(cell_x > spine_x, false) AS past_spine"
-            )
+        columns = "sequence(least(first_x, try_add(spine_x, 1)), greatest(last_x, spine_x))"
+        filed = self.spans(layer, margin).selectExpr("*", f"explode({columns}) AS cell_x")
+        return self._within_limit(filed, axis=0).selectExpr(
+            "* EXCEPT (first_x, last_x, spine_x)", "coalesce(cell_x > spine_x, false) AS past_spine"
         )
 
     def flips(self, piece: str, point: Point) -> str:
@@ -180,7 +239,34 @@ class Grid:
         )
         return f"({piece}past_spine != ({start} != {end}))"
 
+    def _limited_index(self, coordinate: str, axis: int) -> str:
+        if not self.limit:
+            return self.index(coordinate)
+        first, last = self.limit[axis::2]
+        borders = (double(number * self.size) for number in (first - 1, last + 1))
+        return self.index(planar.clamp(coordinate, *borders))
+
+    def _within_limit(self, rows: DataFrame, axis: int) -> DataFrame:
+        return rows.where(F.col(CELL[axis]).between(*self.limit[axis::2])) if self.limit else rows
+
     def _each(self, low: str, high: str, margin: float) -> str:
         reach = double(margin)
         first, last = self.index(f"{low} - {reach}"), self.index(f"{high} + {reach}")
         return f"explode(sequence({first}, {last}))"
+
+
+def groups_by_scale(
+    rows: DataFrame, keys: Sequence[str], grid: Grid, *sources: DataFrame
+) -> list[tuple[DataFrame, Grid]]:
+    """The rows with their grid, for work within groups: those with a vast shape get a coarse one.
+
+    ``sources`` are the layers that the shapes come from, if they are cheaper to read than the rows.
+    """
+    coarse = grid.coarse_enough_for(*sources or [rows])
+    if coarse == grid:
+        return [(rows, grid)]
+    vast = rows.where(grid.is_vast()).select(*keys).distinct()
+    return [
+        (lookup(rows, vast, keys, "left_anti"), grid),
+        (lookup(rows, vast, keys, "left_semi"), coarse),
+    ]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from digzone.functions import planar, shapes
 from digzone.functions.planar import Point, Segment, as_columns
-from digzone.operators.grid import CELL, Grid, attributes
+from digzone.operators.grid import CELL, Grid, attributes, groups_by_scale
 from digzone.operators.keyed import lookup, union_all
 from digzone.operators.lineage import materialize
 from digzone.operators.spatial_join import join_cells, sites
@@ -36,8 +36,7 @@ _ORIGIN = f"{shapes.FIRST_VERTEX.x} AS origin"
 def areas(layer: DataFrame, grid: Grid = Grid()) -> DataFrame:
     """The attributes and ``area`` of each shape. One that encloses nothing may have no row."""
     keys = attributes(layer)
-    pieces = _upward_pieces(_polygons(layer).selectExpr("*", "0 AS member", _ORIGIN), keys, grid)
-    walls = _classified(_walls(pieces, grid), pieces, keys, grid)
+    walls = _all_walls(_polygons(layer).selectExpr("*", "0 AS member", _ORIGIN), keys, grid)
     return walls.groupBy(keys).agg(_area().alias("area"))
 
 
@@ -49,8 +48,13 @@ def union_areas(
     Where many shapes are piled up, edges are first compared with a small random share of them,
     then with larger ones. Each share buries most of what is left, so the work is near linear.
     """
-    distinct = sites(_polygons(layer), member, by=keys, key="member")
-    origins = _polygons(layer).groupBy(*keys).agg(F.expr(f"min({shapes.FIRST_VERTEX.x}) AS origin"))
+    parts = groups_by_scale(_polygons(layer), keys, grid)
+    return union_all(_union_areas(polygons, keys, member, cells) for polygons, cells in parts)
+
+
+def _union_areas(polygons: DataFrame, keys: Sequence[str], member: str, grid: Grid) -> DataFrame:
+    distinct = sites(polygons, member, by=keys, key="member")
+    origins = polygons.groupBy(*keys).agg(F.expr(f"min({shapes.FIRST_VERTEX.x}) AS origin"))
     pieces = _upward_pieces(lookup(distinct, origins, keys, "inner"), keys, grid)
     piles = pieces.groupBy(*keys, *CELL).agg(F.count_distinct("member").alias("members"))
     tallest = piles.selectExpr("greatest(max(members), 1)").first()[0]
@@ -78,8 +82,7 @@ def overlap_areas(
     with_first = lookup(pairs, first, attributes(left), "inner")
     both = lookup(with_first, _polygons(right), attributes(right))
     members = both.selectExpr(*keys, "origin", "posexplode(array(first, shape)) AS (member, shape)")
-    pieces = _upward_pieces(members, keys, grid)
-    walls = _classified(_walls(pieces, grid), pieces, keys, grid)
+    walls = _all_walls(members, keys, grid, left, right)
     return walls.groupBy(keys).agg(
         _area("in_others = 1").alias("area"), _area("member = 0").alias("left_area")
     )
@@ -89,6 +92,15 @@ def _polygons(layer: DataFrame) -> DataFrame:
     return layer.where(shapes.is_polygon())
 
 
+def _all_walls(members: DataFrame, keys: list[str], grid: Grid, *sources: DataFrame) -> DataFrame:
+    """The walls of all members, ``_classified`` against all of their group."""
+    walls = []
+    for part, cells in groups_by_scale(members, keys, grid, *sources):
+        pieces = _upward_pieces(part, keys, cells)
+        walls.append(_classified(_walls(pieces, cells), pieces, keys, cells))
+    return union_all(walls)
+
+
 def _upward_pieces(members: DataFrame, keys: Sequence[str], grid: Grid) -> DataFrame:
     upward = Segment(
         "if(y1 < y2, x1, x2)", "least(y1, y2)", "if(y1 < y2, x2, x1)", "greatest(y1, y2)"

@@ -7,19 +7,26 @@ shapes. The two layers of a join must not share an attribute name.
 Both layers are cut into grid pieces and equi-joined on SRID and cell. Two shapes meet if two of
 their pieces touch, or if a path of one starts inside the other, and one aggregation per pair of
 shapes adds up that evidence. All of it is generated JVM code over fixed-width rows.
+
+A join first takes the left layer's ``Footprint``, which runs a small job at once. Pass the sparser
+layer on the left, and store it first if it is costly to compute.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from digzone.functions import planar
+from digzone.functions import planar, shapes
 from digzone.functions.planar import Segment, double
+from digzone.operators.footprint import Footprint
 from digzone.operators.grid import CELL, ROUNDING_SLACK, Grid, attributes, segments
-from digzone.operators.keyed import lookup
+from digzone.operators.keyed import lookup, union_all
+from digzone.operators.lineage import materialize
 
 LEFT, RIGHT = Segment.named("l."), Segment.named("r.")
 TOUCH = planar.segments_meet(LEFT, RIGHT)
@@ -38,9 +45,54 @@ def join_cells(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     return right.alias("r").join(left.alias("l").hint("merge"), on)
 
 
-def piece_pairs(left: DataFrame, right: DataFrame, grid: Grid, margin: float = 0.0) -> DataFrame:
+def by_scale(
+    left: DataFrame, right: DataFrame, grid: Grid, footprint: Footprint | None = None
+) -> list[tuple[DataFrame, DataFrame, Footprint]]:
+    """Splits a join into parts of both layers, each with the footprint of its left part.
+
+    As a rule there is one part, whose grid ends around ``left``, so that a stray coordinate in
+    ``right`` costs nothing. If ``left`` has strays itself, the vast shapes of either layer are
+    joined apart, on a grid that is coarse enough. Every pair of shapes is in exactly one part.
+    """
+    footprint = footprint or Footprint(left, grid)
+    if footprint.is_compact or (coarse := grid.coarse_enough_for(left, right)) == grid:
+        return [(left, right, footprint)]
+    vast = grid.is_vast()
+    parts = [
+        (left.where(~vast), right.where(~vast), grid),
+        (left.where(~vast), right.where(vast), coarse),
+        (left.where(vast), right, coarse),
+    ]
+    return [(own, other, Footprint(own, cells)) for own, other, cells in parts]
+
+
+def piece_pairs(
+    left: DataFrame, right: DataFrame, footprint: Footprint, margin: float = 0.0
+) -> DataFrame:
     """The pieces of two layers that share a cell, those of ``right`` widened by ``margin``."""
-    return join_cells(grid.pieces(left), grid.pieces(right, margin), [*CELL, "srid"])
+    grid = footprint.grid
+    return _paired(Grid(grid.size).pieces(left), grid.pieces(right, margin), footprint, margin)
+
+
+def _paired(own: DataFrame, others: DataFrame, footprint: Footprint, margin: float) -> DataFrame:
+    on = [*CELL, "srid", "lane"] if footprint.is_crowded else [*CELL, "srid"]
+    return join_cells(footprint.in_lanes(own), footprint.reaching(others, margin), on)
+
+
+def measure_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    grid: Grid,
+    measure: Callable[[DataFrame, list[str], Grid], DataFrame],
+    margin: float = 0.0,
+    footprint: Footprint | None = None,
+) -> DataFrame:
+    """What ``measure`` makes of the ``piece_pairs``, given both layers' attributes and the grid."""
+    keys = attributes(left) + attributes(right)
+    return union_all(
+        measure(piece_pairs(own, other, covered, margin), keys, covered.grid)
+        for own, other, covered in by_scale(left, right, grid, footprint)
+    )
 
 
 def start_flips(own: str, other: str, grid: Grid | None) -> str:
@@ -53,7 +105,7 @@ def start_flips(own: str, other: str, grid: Grid | None) -> str:
         flips = f"{grid.flips(other, start)} AND {grid.holds(start)}"
     else:
         flips = f"{other}on_ring AND {planar.passes_left_of(Segment.named(other), start)}"
-    return f"({own}vertex_no = 0 AND {flips})"
+    return f"({own}starts_path AND {flips})"
 
 
 def start_marks(own: str, other: str, grid: Grid | None) -> str:
@@ -73,28 +125,43 @@ def _either_enclosed(grid: Grid | None) -> str:
     return f"{start_marks('r.', 'l.', grid)} != 0 OR {start_marks('l.', 'r.', grid)} != 0"
 
 
-def spatial_join(left: DataFrame, right: DataFrame, grid: Grid = Grid()) -> DataFrame:
+def spatial_join(
+    left: DataFrame, right: DataFrame, grid: Grid = Grid(), footprint: Footprint | None = None
+) -> DataFrame:
     """One row for each pair of shapes that share a point and an SRID. Touching counts.
 
     The result has the attributes of both layers and ``edges_meet``, which is false when one
-    shape lies inside the other without touching its rings. Pass the denser layer as ``right``.
+    shape lies inside the other without touching its rings. Pass the denser layer as ``right``,
+    and the ``footprint`` of ``left`` if it has been taken already.
     """
-    return meeting_shapes(
-        piece_pairs(left, right, grid), attributes(left) + attributes(right), grid
-    )
+    return measure_pairs(left, right, grid, meeting_shapes, footprint=footprint)
 
 
-def probe_join(layer: DataFrame, probes: DataFrame, grid: Grid = Grid()) -> DataFrame:
-    """``spatial_join`` for ``probes`` that are usually few, such as the latest arrivals.
+class ProbedLayer:
+    """The left layer of a ``spatial_join`` with probes that are usually few, like new arrivals.
 
-    Their pieces are counted first. Up to ``BROADCAST_PIECES`` they are broadcast, so that the
-    layer is only read and not shuffled; beyond that this is the ordinary join.
+    A layer that is ``reused`` for many joins is cut into pieces once, and those are stored.
     """
-    pieces = grid.pieces(probes)
-    if pieces.count() > BROADCAST_PIECES:
-        return spatial_join(layer, probes, grid)
-    pairs = grid.pieces(layer).alias("l").join(F.broadcast(pieces.alias("r")), [*CELL, "srid"])
-    return meeting_shapes(pairs, attributes(layer) + attributes(probes), grid)
+
+    def __init__(self, layer: DataFrame, grid: Grid = Grid(), reused: bool = False) -> None:
+        self._layer, self._grid, self._footprint = layer, grid, Footprint(layer, grid)
+        self._pieces = grid.pieces(layer)
+        if reused and self._footprint.is_compact:
+            self._pieces = materialize(self._pieces)
+
+    def join(self, probes: DataFrame) -> DataFrame:
+        """Counts the probes' pieces, and broadcasts them if there are up to ``BROADCAST_PIECES``.
+
+        The layer is then only read and not shuffled. Beyond that this is the ordinary join.
+        """
+        if not self._footprint.is_compact:
+            return spatial_join(self._layer, probes, self._grid)
+        pieces = self._footprint.grid.pieces(probes)
+        if pieces.count() > BROADCAST_PIECES:
+            pairs = _paired(self._pieces, pieces, self._footprint, margin=0.0)
+        else:
+            pairs = self._pieces.alias("l").join(F.broadcast(pieces.alias("r")), [*CELL, "srid"])
+        return meeting_shapes(pairs, attributes(self._layer) + attributes(probes), self._grid)
 
 
 def meeting_shapes(pairs: DataFrame, keys: list[str], grid: Grid) -> DataFrame:
@@ -114,9 +181,15 @@ def meeting_shapes(pairs: DataFrame, keys: list[str], grid: Grid) -> DataFrame:
 def spatial_left_join(
     left: DataFrame, right: DataFrame, key: str, grid: Grid = Grid()
 ) -> DataFrame:
-    """``spatial_join``, plus one row with nulls for each ``key`` of ``left`` that meets nothing."""
-    pairs = spatial_join(left.select(key, "shape"), right, grid)
-    return lookup(pairs, left.drop("shape"), [key], "right")
+    """``spatial_join``, plus one row with nulls for each ``key`` of ``left`` that meets nothing.
+
+    Only the distinct keys that met something are shuffled again, so the pairs of one huge shape
+    are never gathered in one task.
+    """
+    # The anti join infers this filter. With it on both uses, they share one shuffle of the pairs.
+    pairs = spatial_join(left.where(F.col(key).isNotNull()), right, grid)
+    unmatched = left.drop("shape").join(pairs.select(key).distinct(), key, "left_anti")
+    return union_all([pairs, unmatched])
 
 
 def spatial_anti_join(
@@ -136,12 +209,56 @@ def distance_join(
     between the nearest points of the two shapes, which is 0 if they meet.
     """
     reach = limit + ROUNDING_SLACK
-    in_reach = f"{planar.box_distance(LEFT.box, RIGHT.box)} <= {double(reach)}"
-    pairs = piece_pairs(left, right, grid, reach)
-    measured = _distances(pairs, attributes(left) + attributes(right), grid, in_reach)
+    measured = measure_pairs(left, right, grid, partial(_distances, in_reach=_within(reach)), reach)
     return measured.where(f"{planar.comparable('distance')} <= {double(limit)}")
 
 
+def nearest_join(
+    left: DataFrame, right: DataFrame, limit: float, grid: Grid = Grid(), where: str = "true"
+) -> DataFrame:
+    """For each shape of ``right``, the nearest of ``left`` within ``limit`` that suits ``where``.
+
+    The result has the attributes of both layers and the unrounded ``distance``; without such a
+    shape, all but those of ``right`` are null. Ties go to the least attributes, and ``right`` may
+    repeat rows. Each task keeps only its best candidate for a shape, so the pairs within reach are
+    never shuffled.
+    """
+    own, reach = attributes(right), limit + ROUNDING_SLACK
+    gap = f"if({TOUCH}, 0D, least({', '.join(planar.end_distances(LEFT, RIGHT))}))"
+
+    def between_segments(pairs: DataFrame, keys: list[str], _: Grid) -> DataFrame:
+        near = pairs.where(where).where(_within(reach))
+        return near.selectExpr(*keys, f"explode(array({gap})) AS distance")
+
+    # Cells several times as wide as the reach keep the copies of a widened shape few.
+    wide = Grid(2.0 ** math.ceil(math.log2(max(grid.size, 4 * reach))))
+    # Only a polygon can meet a shape whose segments are all apart from its own.
+    enclosures = (
+        spatial_join(outer.where(shapes.is_polygon()), inner, grid)
+        .where(where)
+        .withColumn("distance", F.lit(0.0))
+        for outer, inner in ((left, right.distinct()), (right.distinct(), left))
+    )
+    target = f"struct({', '.join(attributes(left))}) AS target"
+    candidates = (
+        union_all([measure_pairs(left, right, wide, between_segments, reach), *enclosures])
+        .where(f"distance <= {double(reach)}")
+        .selectExpr(*own, f"struct({planar.comparable('distance')}, {target}, distance) AS nearest")
+    )
+    nearest = F.min("nearest")
+    in_limit = F.expr(planar.comparable("min(nearest).distance")) <= limit
+    return (
+        union_all([candidates, right.select(own)])
+        .groupBy(own)
+        .agg(F.when(in_limit, nearest).alias("nearest"))
+        .select(*own, "nearest.target.*", "nearest.distance")
+    )
+
+
+def _within(reach: float) -> str:
+    return f"{planar.box_distance(LEFT.box, RIGHT.box)} <= {double(reach)}"
+
+
 def pair_distances(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     """``meets`` and ``distance`` as in ``distance_join``, for given pairs however far apart.
 

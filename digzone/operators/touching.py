@@ -1,4 +1,4 @@
-"""Groups shapes that touch, without pairing all those that lie on one spot."""
+"""Finds the shapes of one layer that touch, without pairing all those that lie on one spot."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from digzone.functions import shapes
 from digzone.operators.components import connected_components
 from digzone.operators.grid import CELL, Grid
-from digzone.operators.keyed import lookup
+from digzone.operators.keyed import lookup, union_all
 from digzone.operators.lineage import materialize
 from digzone.operators.ranking import top_per_group
 from digzone.operators.spatial_join import join_cells, meeting_shapes, spatial_join
@@ -20,17 +20,16 @@ LEADERS_PER_CELL = 24
 def touching_groups(layer: DataFrame, key: str, grid: Grid = Grid()) -> DataFrame:
     """For each shape, the least bigint ``key`` in its ``group`` of shapes chained by touching.
 
-    A few leaders per cell are joined with the whole layer, which outside of crowds is every shape,
-    and within a crowd links most of it. The shapes left over are then compared exactly, except
-    that a cell's largest group is never compared with itself. A shape that is void or has no SRID
-    has no row.
+    The vast shapes and a few leaders per cell are joined with the whole layer. Outside of crowds
+    that is every shape, and within a crowd it links most. The shapes left over are then compared
+    exactly, except that a cell's largest group is never compared with itself. A shape that is void
+    or has no SRID has no row.
     """
     placed = layer.where(shapes.is_placed()).selectExpr(f"{key} AS a", "shape")
     by_chance = [F.xxhash64("a"), "a"]
-    starts = grid.locate(placed, shapes.FIRST_VERTEX)
-    leaders = materialize(
-        top_per_group(starts, CELL, by_chance, LEADERS_PER_CELL, "rank").select("a", "shape")
-    )
+    starts = grid.locate(placed.where(~grid.is_vast()), shapes.FIRST_VERTEX)
+    chosen = top_per_group(starts, CELL, by_chance, LEADERS_PER_CELL, "rank").select("a", "shape")
+    leaders = materialize(chosen.union(placed.where(grid.is_vast())))
     links = spatial_join(leaders, placed.toDF("b", "shape"), grid).select("a", "b")
     groups = _components(links.union(placed.select("a", "a")))
 
@@ -42,6 +41,42 @@ def touching_groups(layer: DataFrame, key: str, grid: Grid = Grid()) -> DataFram
     return groups.withColumnRenamed("a", key)
 
 
+def touching_rivals(layer: DataFrame, key: str, grid: Grid = Grid()) -> DataFrame:
+    """The keys ``a`` <= ``b`` of shapes that meet, differ in ``owner`` and are close in time.
+
+    Close means that their integer ``period`` is at most one apart. A null owner differs from
+    every owner, even from itself. Time is part of the join key, and the owner with the most pieces
+    at a place and time is never compared with itself, so one owner's pile costs no pairs.
+    """
+    rows = layer.selectExpr(f"{key} AS a", "owner", "period", "shape")
+    # A shape is filed under its period and the next, and two meet under the later of their own.
+    pieces = grid.pieces(rows.where(~grid.is_vast()))
+    pieces, place = pieces.selectExpr("*", "stack(2, period, period + 1) AS slot"), [*CELL, "srid"]
+    owners = materialize(
+        pieces.groupBy(*place, "slot", "owner")
+        .count()
+        .groupBy(*place, "slot")
+        .agg(F.max_by("owner", "count").alias("largest"), F.count("*").alias("owners"))
+        .where("owners > 1 OR largest IS NULL")
+    )
+    contested = materialize(
+        lookup(pieces, owners, [*place, "slot"], "inner").selectExpr(
+            *pieces.columns, "(owner = largest) IS TRUE AS is_largest"
+        )
+    )
+    pairs = join_cells(
+        contested.where("NOT is_largest"), contested.withColumnRenamed("a", "b"), [*place, "slot"]
+    ).where(
+        "slot = greatest(l.period, r.period) AND (l.owner = r.owner) IS NOT TRUE"
+        " AND (r.is_largest OR a <= b)"
+    )
+    found = [meeting_shapes(pairs, ["a", "b"], grid)]
+    if not (vast := rows.where(grid.is_vast())).isEmpty():
+        met = spatial_join(vast, rows.toDF("b", "b_owner", "b_period", "shape"), grid)
+        found.append(met.where("abs(period - b_period) <= 1 AND (owner = b_owner) IS NOT TRUE"))
+    return union_all(found).selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
 def _components(links: DataFrame) -> DataFrame:
     return connected_components(links).selectExpr("node AS a", "component AS group")
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from digzone.operators.footprint import Footprint
 from digzone.operators.grid import Grid
 from digzone.operators.keyed import union_all
 from digzone.operators.spatial_join import sites, spatial_join
@@ -19,38 +20,57 @@ def zonal_tally(
     layers: Mapping[str, DataFrame],
     repeating: Collection[str] = (),
     grid: Grid = Grid(),
+    greatest: Collection[str] = (),
 ) -> DataFrame:
     """One row per zone, layer and category, with the totals of the features that the zone meets.
 
-    Each layer has ``feature_id`` and ``shape``. Its other numeric columns are measures to sum; the
-    rest are categories to group by. The layers named in ``repeating`` may repeat rows, which all
-    count, and are combined by shape first. In the others the id is unique.
+    Each layer has ``feature_id`` and ``shape``. Its other numeric columns are measures to sum, and
+    those named in ``greatest`` are measures to take the maximum of; the rest are categories to
+    group by. The layers named in ``repeating`` may repeat rows, which all count, and are combined
+    by shape first. In the others the id is unique.
 
     The result has the attributes of ``zones``, the ``layer`` name, the categories, the measures and
     the number of ``features``. A zone that meets nothing of a layer has one row for it, with null
-    categories and totals of 0.
+    categories and maxima, and totals of 0.
     """
-    named = {
-        name: rows.selectExpr("*", f"'{name}' AS layer", "1L AS features")
-        for name, rows in layers.items()
+
+    def split(features: DataFrame) -> tuple[list[str], list[Column]]:
+        """The categories of some features, and the aggregates of their measures."""
+        columns = features.drop("layer", "feature_id", "shape").schema
+        measures = {c.name: F.sum for c in columns if isinstance(c.dataType, NumericType)}
+        measures |= {name: F.max for name in greatest if name in columns.names}
+        categories = ["layer", *(name for name in columns.names if name not in measures)]
+        return categories, [merge(name).alias(name) for name, merge in measures.items()]
+
+    outlines = zones.select(key, "shape")
+    footprint = Footprint(outlines, grid)
+    # Layers go through the join by number, which is shorter than their name.
+    numbered = {
+        name: rows.selectExpr("*", f"{number} AS layer", "1L AS features")
+        for number, (name, rows) in enumerate(layers.items())
     }
-    parts = [rows for name, rows in named.items() if name not in repeating]
-    if repeated := [rows for name, rows in named.items() if name in repeating]:
-        rows = union_all(repeated)
-        categories, sums = _categories_and_sums(rows)
-        parts.append(sites(rows, "feature_id", *sums.values(), by=categories, key="feature_id"))
+    parts = [rows for name, rows in numbered.items() if name not in repeating]
+    if repeated := [rows for name, rows in numbered.items() if name in repeating]:
+        rows = footprint.near(union_all(repeated))
+        categories, measures = split(rows)
+        parts.append(sites(rows, "feature_id", *measures, by=categories, key="feature_id"))
 
     features = union_all(parts)
-    categories, sums = _categories_and_sums(features)
-    pairs = spatial_join(zones.select(key, "shape"), features, grid)
-    met = pairs.groupBy(key, *categories).agg(*sums.values())
-    every_layer = zones.drop("shape").withColumn("layer", F.explode(F.lit(list(layers))))
-    return every_layer.join(met, [key, "layer"], "left").fillna(0, list(sums))
+    categories, measures = split(features)
+    pairs = spatial_join(outlines, features, grid, footprint)
 
-
-def _categories_and_sums(features: DataFrame) -> tuple[list[str], dict[str, Column]]:
-    columns = features.drop("feature_id", "shape").schema
-    sums = {
-        c.name: F.sum(c.name).alias(c.name) for c in columns if isinstance(c.dataType, NumericType)
-    }
-    return [name for name in columns.names if name not in sums], sums
+    # One empty row for each zone and layer brings the zone's attributes, and stays if it is alone.
+    described, numbers = zones.drop(key, "shape").columns, F.lit(list(range(len(layers))))
+    empty = zones.drop("shape").withColumn("layer", F.explode(numbers))
+    alike = Window.partitionBy(key, "layer")
+    return (
+        union_all([pairs, empty])
+        .groupBy(key, *categories)
+        .agg(*measures, *(F.max(name).alias(name) for name in described))
+        .withColumns({name: F.max(name).over(alike) for name in described})
+        .withColumn("is_alone", F.count("features").over(alike) == 0)
+        .where("features IS NOT NULL OR is_alone")
+        .drop("is_alone")
+        .fillna(0, features.drop("feature_id", "shape", *categories, *greatest).columns)
+        .withColumn("layer", F.lit(list(layers))[F.col("layer")])
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from digzone.functions import planar, shapes
 from digzone.functions.codes import code
 from digzone.functions.planar import Point
-from digzone.operators.grid import CELL
+from digzone.operators.grid import CELL, groups_by_scale
 from digzone.operators.keyed import lookup, union_all
 from digzone.operators.lineage import materialize
 from digzone.operators.spatial_join import LEFT, RIGHT, join_cells, pair_distances
@@ -99,10 +99,11 @@ def polygon_validity_report(
     tables = [_keyed(catalog, table) for table in ("project_buffers", "project_boundaries")]
     polygons = union_all(tables).where(shapes.is_polygon())
 
-    pieces = catalog.grid.pieces(polygons)
+    edges = F.expr(planar.segments_cross(LEFT, RIGHT)).alias("edges_cross")
+    filed = (grid.pieces(part) for part, grid in groups_by_scale(polygons, key, catalog.grid))
     crossed = (
-        join_cells(pieces, pieces, [*key, *CELL])
-        .where(planar.segments_cross(LEFT, RIGHT))
+        union_all(join_cells(pieces, pieces, [*key, *CELL]).select(*key, edges) for pieces in filed)
+        .where("edges_cross")
         .groupBy(key)
         .agg(F.count("*").alias("crossings"))
     )

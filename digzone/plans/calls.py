@@ -117,14 +117,19 @@ def request_hotspot_grid(
             F.count("*").alias("call_count"), F.count_distinct("address_id").alias("address_count")
         )
     )
+    # A no-data coordinate lies in the first or last square that can be numbered.
+    east, north = (
+        f"explode(array(try_add({name}, -1), {name}, try_add({name}, 1))) AS {name}"
+        for name in square
+    )
     nearby = (
-        squares.selectExpr("explode(sequence(east - 1, east + 1)) AS east", "north", "call_count")
-        .selectExpr("east", "explode(sequence(north - 1, north + 1)) AS north", "call_count")
+        squares.selectExpr(east, "north", "call_count")
+        .selectExpr("east", north, "call_count")
         .groupBy(square)
         .agg(F.sum("call_count").alias("nearby_calls"))
     )
     corners = [
-        Point(f"(east + {dx}) * {size}", f"(north + {dy}) * {size}")
+        Point(f"(east + {dx}D) * {size}", f"(north + {dy}D) * {size}")
         for dx, dy in ((0, 0), (1, 0), (1, 1), (0, 1))
     ]
     outline = shapes.make_shape("polygon", F.lit(settings.srid), shapes.single_path(*corners))

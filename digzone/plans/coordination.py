@@ -10,8 +10,8 @@ from digzone.functions.codes import LEAST_SEVERE_GRADE, code, grade
 from digzone.operators.keyed import lookup, union_all
 from digzone.operators.lineage import materialize
 from digzone.operators.ranking import top_per_group
-from digzone.operators.spatial_join import sites, spatial_anti_join, spatial_join
-from digzone.operators.touching import touching_groups
+from digzone.operators.spatial_join import sites, spatial_anti_join
+from digzone.operators.touching import touching_groups, touching_rivals
 from digzone.settings import EXTRACT, Settings
 from digzone.sources import views
 from digzone.sources.catalog import Catalog, Source
@@ -53,36 +53,36 @@ def project_schedule_conflicts(
     """Buffers of different projects that touch and are to be built at about the same time."""
     catalog = Catalog(spark, source, settings)
     day = F.unix_date(F.col("anticipated_construction_start").cast("date"))
+    project = F.struct("project_id", code("project_type").alias("project_type"))
+    is_named = F.col("project_id").isNotNull() & F.col("project_type").isNotNull()
     scheduled = (
         catalog.layer("project_buffers")
         .where("anticipated_construction_start IS NOT NULL")
         .select(
             "buffer_id",
             "project_id",
-            code("project_type").alias("project_type"),
             day.alias("day"),
+            F.floor(day / (within_days + 1)).alias("period"),
+            F.when(is_named, project).alias("owner"),
             "shape",
         )
     )
-    places = materialize(sites(scheduled, "buffer_id"))
-    meeting = spatial_join(
-        places, places.withColumnRenamed("site_id", "other_site_id"), catalog.grid
-    )
-    touching = meeting.where("site_id <= other_site_id")
-
-    # Buffers drawn on the same ground are paired only with those of adjoining periods.
-    period = F.floor(F.col("day") / (within_days + 1))
-    located = (
-        lookup(scheduled, places, ["shape"], "inner").drop("shape").withColumn("period", period)
+    # Buffers of one project and period that are drawn on the same ground are tested as one.
+    places = materialize(sites(scheduled, "buffer_id", by=["owner", "period"]))
+    touching = touching_rivals(places, "site_id", catalog.grid).toDF("site_id", "other_site_id")
+    same = F.struct("owner", "period", "shape").alias("place")
+    located = materialize(
+        lookup(
+            scheduled.select("buffer_id", "project_id", "day", same),
+            places.select("site_id", same),
+            ["place"],
+            "inner",
+        ).drop("place")
     )
     others = located.toDF(*(f"other_{name}" for name in located.columns))
-    near = lookup(touching, located, ["site_id"], "inner").withColumn(
-        "other_period", F.expr("explode(sequence(period - 1, period + 1))")
-    )
     return (
-        lookup(near, others, ["other_site_id", "other_period"], "inner")
+        lookup(lookup(touching, located, ["site_id"], "inner"), others, ["other_site_id"], "inner")
         .where("site_id != other_site_id OR buffer_id < other_buffer_id")
-        .where("(project_id = other_project_id AND project_type = other_project_type) IS NOT TRUE")
         .selectExpr(
             "least(buffer_id, other_buffer_id) AS buffer_id",
             "greatest(buffer_id, other_buffer_id) AS other_buffer_id",

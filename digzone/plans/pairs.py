@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from digzone.operators.keyed import lookup
 from digzone.operators.lineage import materialize
+from digzone.operators.raster import near_join
 from digzone.operators.spatial_join import spatial_join, spatial_left_join
 from digzone.session import concurrently
 from digzone.settings import EXTRACT, Settings
@@ -45,12 +46,12 @@ def _with_buffers(catalog: Catalog, layer: DataFrame) -> DataFrame:
 
 
 def approx_buffer_pipe_counts(
-    spark: SparkSession, source: Source, settings: Settings = EXTRACT
+    spark: SparkSession, source: Source, settings: Settings = EXTRACT, tolerance_ft: float = 50.0
 ) -> DataFrame:
     """Screens buffers by their number of pipes in each network, without pooling.
 
-    Screening may count pipes up to 50 feet away as long as it misses none. The counts here are
-    exact, because a raster fine enough for that tolerance would shuffle more than the exact join.
+    Shapes are compared as pixels. No pipe that meets a buffer is missed, and one that passes
+    within ``tolerance_ft`` may be counted too.
     """
     catalog = Catalog(spark, source, settings)
     buffers = views.buffer_shapes(catalog)
@@ -58,7 +59,7 @@ def approx_buffer_pipe_counts(
         F.count_if(F.col("network") == network).alias(f"{network}_pipes_estimate")
         for network in views.NETWORKS
     ]
-    pairs = spatial_join(buffers, views.pipe_shapes(catalog), catalog.grid)
+    pairs = near_join(buffers, views.pipe_shapes(catalog), tolerance_ft)
     counts = pairs.groupBy("buffer_id").agg(*estimates)
     return buffers.drop("shape").join(counts, "buffer_id", "left").fillna(0)
 

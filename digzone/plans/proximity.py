@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from digzone.functions import planar
 from digzone.functions.codes import code
 from digzone.operators.keyed import lookup
 from digzone.operators.lineage import materialize
 from digzone.operators.matching import match_by_ends
 from digzone.operators.nearest import nearest
-from digzone.operators.ranking import top_per_group
-from digzone.operators.spatial_join import distance_join, sites
+from digzone.operators.spatial_join import distance_join, nearest_join, sites
 from digzone.settings import EXTRACT, Settings
 from digzone.sources import views
 from digzone.sources.catalog import Catalog, Source
@@ -33,24 +31,15 @@ def pipes_near_buffers(
 def nearest_pipe_per_request(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, within_ft: float = 200.0
 ) -> DataFrame:
-    """Assigns every call to the nearest pipe of its own network, or of either if it names none.
-
-    The search runs once per place and network, however many calls came from there.
-    """
+    """Assigns every call to the nearest pipe of its own network, or of either if it names none."""
     catalog = Catalog(spark, source, settings)
     wanted = F.lit("any")
     for network, line in views.BUSINESS_LINES.items():
         wanted = F.when(code("line_of_business") == line, network).otherwise(wanted)
     calls = catalog.layer("work_requests").select("request_id", wanted.alias("wanted"), "shape")
-    places = materialize(sites(calls, "request_id", by=["wanted"]))
-    pipes = sites(views.pipe_shapes(catalog), "line_id", by=["network"], key="line_id")
-
-    near = distance_join(pipes, places, within_ft, catalog.grid).where("wanted IN ('any', network)")
-    nearest_first = [F.expr(planar.comparable("distance")), *PIPE]
-    closest = top_per_group(near, ["site_id"], nearest_first, 1, "rank")
-    answers = places.join(closest.drop("wanted"), "site_id")
-    assigned = lookup(calls.distinct(), answers, ["shape", "wanted"])
-    return assigned.selectExpr("request_id", *PIPE, "distance AS distance_ft")
+    pipes = materialize(sites(views.pipe_shapes(catalog), "line_id", by=["network"], key="line_id"))
+    found = nearest_join(pipes, calls, within_ft, catalog.grid, "wanted IN ('any', network)")
+    return found.selectExpr("request_id", *PIPE, "distance AS distance_ft")
 
 
 def nearest_pump_stations(

@@ -105,7 +105,7 @@ def pooled_columns(layer: str) -> dict[str, Column]:
             uninspected = F.count_if(in_layer & (F.col("features") == 0))
             columns = {
                 f"{network}_max_quick_rating": F.coalesce(worst, F.lit(FAULTLESS_RATING)),
-                f"{network}_no_inspection_count": total(where=F.col("is_stale")) + uninspected,
+                f"{network}_no_inspection_count": total("stale") + uninspected,
             }
             if network == "sani":
                 columns["sani_observed_iandi_count"] = total("ini_observation_count")
@@ -120,7 +120,7 @@ def pooled_columns(layer: str) -> dict[str, Column]:
         case "work_requests":
             uncategorised = total(where=category.isNull())
             return {
-                name: call_count(total(where=category == line), uncategorised)
+                name: _call_count(total(where=category == line), uncategorised)
                 for name, line in CALL_COUNTS.items()
             }
         case "priority_lines":
@@ -131,7 +131,7 @@ def pooled_columns(layer: str) -> dict[str, Column]:
     raise ValueError(f"Unknown layer: {layer}")
 
 
-def call_count(categorised: Column, uncategorised: Column) -> Column:
+def _call_count(categorised: Column, uncategorised: Column) -> Column:
     """A network's calls. Calls without a line of business stand in only while it has none."""
     return F.when(categorised > 0, categorised).otherwise(uncategorised)
 

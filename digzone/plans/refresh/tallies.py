@@ -30,7 +30,7 @@ def tally_features(
     """``tally``, for a job that has cut the ``features`` down further."""
     buffers = catalog.layer("project_buffers") if buffers is None else buffers
     zones = buffers.select("buffer_id", "project_id", "shape")
-    return zonal_tally(zones, "buffer_id", layers, EVENT_TABLES, catalog.grid)
+    return zonal_tally(zones, "buffer_id", layers, EVENT_TABLES, catalog.grid, ["quick_rating"])
 
 
 def features(catalog: Catalog, layer: str) -> DataFrame:
@@ -83,4 +83,4 @@ def _pipe_details() -> list[Column]:
 def _inspection_details(settings: Settings) -> list[Column | str]:
     date = F.col("inspection_date")
     is_stale = date.isNull() | (date < timestamp(settings.inspection_cutoff))
-    return ["quick_rating", is_stale.alias("is_stale")]
+    return ["quick_rating", is_stale.cast("bigint").alias("stale")]

@@ -12,6 +12,8 @@ CONFIG = {
     "spark.ui.enabled": "false",
     # Split a skewed join even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Segment rows repeat most of their bytes, and shrink far more under Zstandard than under LZ4.
+    "spark.io.compression.codec": "zstd",
     # Streams remember every record number they have seen, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

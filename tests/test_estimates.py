@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import pytest
 
@@ -11,8 +12,9 @@ from digzone.plans.calls import (
     approx_closing_time_quantiles,
     approx_distinct_call_addresses,
 )
+from digzone.plans.pairs import approx_buffer_pipe_counts
 from digzone.statements import statement
-from tests.support.tables import rows, run_sql
+from tests.support.tables import read_table, rows, run_sql
 
 CALLS_MET = f"(FROM ({statement('buffer_features')}) WHERE layer = 'work_requests')"
 
@@ -53,3 +55,17 @@ def test_closing_time_quantiles(spark, districts, district):
             low = max(math.floor((share - 0.005) * count), 1)
             high = min(math.ceil((share + 0.005) * count), count)
             assert hours[low - 1] <= estimate <= hours[high - 1]
+
+
+@pytest.mark.parametrize("district", ["untidy", "town"])
+def test_screened_pipe_counts(spark, districts, district):
+    folder = districts[district]
+    met, missed = (
+        Counter(row[:2] for row in rows(run_sql(folder, statement(name))))
+        for name in ("buffer_line_pairs", "pipes_near_buffers")
+    )
+    found = rows(approx_buffer_pipe_counts(spark, folder))
+    assert len(found) == len(read_table(folder, "project_buffers"))
+    for buffer_id, *estimates in found:
+        for network, estimate in zip(("sani", "storm"), estimates):
+            assert 0 <= estimate - met[buffer_id, network] <= missed[buffer_id, network]

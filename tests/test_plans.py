@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +12,12 @@ from pyspark.sql import functions as F
 from digzone.functions import shapes
 from digzone.functions.planar import Point
 from digzone.jobs import JOBS
+from digzone.operators import touching
+from digzone.operators.footprint import Footprint
+from digzone.operators.grid import Grid
 from digzone.operators.keyed import Update, apply_updates
-from digzone.operators.spatial_join import probe_join, spatial_join
-from tests.support.tables import box, layer, point, rows
+from digzone.operators.spatial_join import ProbedLayer, piece_pairs, spatial_join, spatial_left_join
+from tests.support.tables import box, layer, point, rows, write_tables
 
 # The JVM interprets any method that is longer than this.
 LONGEST_COMPILED_METHOD = 8000
@@ -44,7 +49,14 @@ def as_if_large(configure):
 
 
 @pytest.mark.parametrize(
-    "name", ["buffer_line_pairs", "sani_inspection_summary", "pipes_near_buffers"]
+    "name",
+    [
+        "buffer_line_pairs",
+        "sani_inspection_summary",
+        "pipes_near_buffers",
+        "nearest_pipe_per_request",
+        "approx_buffer_pipe_counts",
+    ],
 )
 def test_geometry_runs_as_a_compiled_equi_join(spark, village, executed, name):
     result = JOBS[name](spark, village)
@@ -69,14 +81,63 @@ def test_a_ranking_is_cut_short_before_its_shuffle(spark, village, executed):
     )
 
 
+def points_along(spark, count: int, x: str):
+    shape = shapes.make_shape("point", F.lit(2913), shapes.single_path(Point(x, "5D")))
+    return spark.range(count, numPartitions=8).withColumn("shape", shape)
+
+
+def largest_share(frame) -> float:
+    """The share of a frame's rows that its fullest partition holds."""
+    sizes = Counter(row[-1] for row in rows(frame.withColumn("task", F.spark_partition_id())))
+    return max(sizes.values()) / sizes.total()
+
+
 def test_a_crowded_cell_is_split(spark, executed, as_if_large):
-    position = Point("if(id % 3 = 0, id / 100, id * 50D)", "5D")
-    shape = shapes.make_shape("point", F.lit(2913), shapes.single_path(position))
-    points = spark.range(30_000, numPartitions=8).withColumn("shape", shape)
+    points = points_along(spark, 30_000, "if(id % 3 = 0, id / 100, id * 50D)")
     pairs = spatial_join(layer(spark, "zone", [box(0, 0, 90, 90)]), points)
     assert "SortMergeJoin(skew=true)" in executed(pairs)
 
 
+def test_a_pile_of_few_bytes_is_dealt_into_lanes(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr("digzone.operators.footprint.PIECES_PER_LANE", 20)
+    zones = layer(spark, "zone", [box(0, 0, 90 + n, 90) for n in range(200)])
+    points, footprint = points_along(spark, 50, "id + 0.5D"), Footprint(zones, Grid())
+    assert largest_share(piece_pairs(zones, points, footprint).select("zone", "id")) < 0.3
+    assert spatial_join(zones, points, footprint=footprint).count() == 200 * 50
+
+
+def test_the_pairs_of_one_huge_zone_are_not_gathered(spark, as_if_large):
+    zones = layer(spark, "zone", [box(0, 0, 300_000, 90), box(0, 900, 9, 909)])
+    pairs = spatial_left_join(zones, points_along(spark, 6000, "id * 50D"), "zone")
+    assert largest_share(pairs) < 0.1 and pairs.count() == 6001
+
+
+def test_pieces_far_from_every_zone_are_dropped_before_the_shuffle(spark):
+    footprint = Footprint(layer(spark, "zone", [box(0, 0, 90, 90), box(9000, 0, 9010, 9)]), Grid())
+    pieces = footprint.grid.pieces(points_along(spark, 10_000, "id + 0.5D"))
+    assert 100 <= footprint.reaching(pieces).count() <= 3 * 64
+
+
+def test_a_pile_of_one_project_is_never_paired(spark, tmp_path, monkeypatch):
+    planned = {"project_type": "County", "anticipated_construction_start": datetime(2025, 1, 1)}
+    pile = [
+        planned | {"buffer_id": n, "project_id": 1, "shape": box(0, 0, 50 + n % 200, 50 + n // 200)}
+        for n in range(20_000)
+    ]
+    neighbour = planned | {"buffer_id": -1, "project_id": 2, "shape": box(400, 400, 410, 410)}
+    tested, meeting_shapes = [], touching.meeting_shapes
+
+    def counted(pairs, *others):
+        tested.append(pairs.count())
+        return meeting_shapes(pairs, *others)
+
+    monkeypatch.setattr(touching, "meeting_shapes", counted)
+    folder = write_tables(tmp_path, project_buffers=[*pile, neighbour])
+    assert JOBS["project_schedule_conflicts"](spark, folder).isEmpty()
+    assert tested == [25 * len(pile)]
+
+
 def test_writing_a_summary_back_to_a_hot_key_is_split(spark, executed, as_if_large):
     target = spark.range(30_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, 7, id) AS key", "xxhash64(id) AS total"
@@ -89,5 +150,5 @@ def test_writing_a_summary_back_to_a_hot_key_is_split(spark, executed, as_if_lar
 def test_probes_are_broadcast_only_up_to_a_counted_size(spark, executed, monkeypatch, limit, join):
     monkeypatch.setattr("digzone.operators.spatial_join.BROADCAST_PIECES", limit)
     probes = layer(spark, "id", [point(5, 5), point(95, 5)])
-    pairs = probe_join(layer(spark, "zone", [box(0, 0, 90, 90)]), probes)
+    pairs = ProbedLayer(layer(spark, "zone", [box(0, 0, 90, 90)])).join(probes)
     assert join in executed(pairs) and rows(pairs) == [(0, 0, False)]

@@ -10,11 +10,13 @@ import pytest
 from digzone.operators import touching
 from digzone.operators.grid import Grid
 from digzone.operators.nearest import nearest
-from digzone.operators.spatial_join import distance_join, spatial_join
+from digzone.operators.raster import near_join
+from digzone.operators.spatial_join import distance_join, nearest_join, spatial_join
 from tests.support.exact import Figure
 from tests.support.tables import assert_same_rows, box, layer, line, point, ring, rows, shape
 from tests.support.untidy import Untidy
 
+KINDS = ("point", "line", "polygon")
 HOLED = shape("polygon", ring(0, 0, 3000, 3000), ring(1000, 1000, 2000, 2000))
 
 
@@ -22,7 +24,7 @@ HOLED = shape("polygon", ring(0, 0, 3000, 3000), ring(1000, 1000, 2000, 2000))
 def test_any_mix_of_kinds_on_any_grid(spark, seed, cell_size):
     dice = Untidy(seed)
     left, right = (
-        [s for kind in ("point", "line", "polygon") for s in dice.shapes(kind, 45, reach=12)]
+        [s for kind in KINDS for s in dice.shapes(kind, 45, reach=12)]
         for _ in "lr"
     )
     figures = product(enumerate(map(Figure, left)), enumerate(map(Figure, right)))
@@ -32,6 +34,32 @@ def test_any_mix_of_kinds_on_any_grid(spark, seed, cell_size):
     assert_same_rows(rows(found), expected)
 
 
+@pytest.mark.parametrize("tolerance", [3, 50])
+def test_the_pixel_screen_misses_nothing_and_keeps_its_tolerance(spark, tolerance):
+    dice = Untidy(tolerance)
+    left, right = (
+        layer(spark, key, [s for kind in KINDS for s in dice.shapes(kind, 45, reach=12)])
+        for key in "ab"
+    )
+    near = rows(distance_join(left, right, tolerance))
+    found = rows(near_join(left, right, tolerance))
+    assert len(found) == len(set(found))
+    assert {(a, b) for a, b, meets, _ in near if meets} <= set(found) <= {row[:2] for row in near}
+
+
+def test_the_nearest_of_any_kind_is_that_of_the_distance_join(spark):
+    dice = Untidy(8)
+    left, right = (
+        layer(spark, key, [s for kind in KINDS for s in dice.shapes(kind, count, reach=40)])
+        for key, count in (("a", 12), ("b", 45))
+    )
+    expected = {b: (b, None, None) for b in range(right.count())}
+    near = rows(distance_join(left, right, 60))
+    for a, b, _, distance in sorted(near, key=lambda row: (round(row[3], 6), row[0]), reverse=True):
+        expected[b] = (b, a, distance)
+    assert_same_rows(rows(nearest_join(left, right.union(right), 60)), expected.values())
+
+
 def test_holes_touches_and_near_misses(spark):
     cases = [
         (point(1500, 1500), None),
