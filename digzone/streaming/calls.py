@@ -9,13 +9,13 @@ from digzone.functions import shapes
 from digzone.functions.codes import code
 from digzone.functions.times import HOUR, SECOND, micros, micros_between, month_text, period_number
 from digzone.operators.keyed import union_all
-from digzone.operators.spatial_join import probe_join, sites
-from digzone.plans.refresh.columns import CALL_COUNTS, call_count
+from digzone.operators.spatial_join import ProbedLayer, sites
+from digzone.plans.refresh.columns import CALL_COUNTS
 from digzone.settings import EXTRACT, Settings
 from digzone.sources import views
 from digzone.sources.catalog import Catalog, Source
 from digzone.streaming.runner import StreamOptions, append_to, read_appended, run_streams
-from digzone.streaming.totals import RunningTotals
+from digzone.streaming.totals import MergeRule, RunningTotals
 
 # A batch is written in blocks of this many record numbers, so that a quiet month gets few files
 # and a busy one is spread over many tasks.
@@ -76,23 +76,23 @@ def stream_work_request_counts(
     line = code("line_of_business")
     kinds = {name.lower(): line == name for name in CALL_COUNTS.values()}
     kinds["uncategorised"] = line.isNull()
+    buffers = ProbedLayer(views.pooled_shapes(catalog), catalog.grid, reused=True)
 
     def pairs(calls: DataFrame) -> DataFrame:
         places = sites(
             calls, "request_id", *(F.count_if(test).alias(kind) for kind, test in kinds.items())
         )
-        return probe_join(views.pooled_shapes(catalog), places, catalog.grid)
+        return buffers.join(places)
 
-    totals = RunningTotals(
-        catalog.output_table(output),
+    rule = MergeRule(
         keys=["project_id"],
-        prepare=pairs,
-        combine=dict.fromkeys(kinds, F.sum),
+        combine=dict.fromkeys(kinds, "sum"),
         derived={
-            column: call_count(F.col(name.lower()), F.col("uncategorised"))
+            column: f"coalesce(nullif({name.lower()}, 0), uncategorised)"
             for column, name in CALL_COUNTS.items()
         },
     )
+    totals = RunningTotals(catalog.output_table(output), pairs, rule)
     arriving = catalog.relabel(catalog.stream("work_requests", options.files_per_batch))
     recent = arriving.where(views.is_recent_call(catalog.settings))
     counts = totals.follow(recent.select("request_id", "line_of_business", "shape"), options)
@@ -113,6 +113,7 @@ def stream_call_surges(
     call can so raise or correct the alert of a day long past.
     """
     catalog = Catalog(spark, source, settings)
+    buffers = ProbedLayer(views.buffer_shapes(catalog), catalog.grid, reused=True)
 
     def pairs(calls: DataFrame) -> DataFrame:
         places = sites(
@@ -123,15 +124,14 @@ def stream_call_surges(
             F.max("request_date").alias("last_call"),
             by=["call_day"],
         )
-        return probe_join(views.buffer_shapes(catalog), places, catalog.grid)
+        return buffers.join(places)
 
-    days = RunningTotals(
-        catalog.output_table(output),
+    rule = MergeRule(
         keys=["buffer_id", "call_day"],
-        prepare=pairs,
-        combine={"call_count": F.sum, "first_call": F.min, "last_call": F.max},
-        derived={"is_alert": F.col("call_count") >= min_calls},
+        combine={"call_count": "sum", "first_call": "min", "last_call": "max"},
+        derived={"is_alert": f"call_count >= {min_calls}"},
     )
+    days = RunningTotals(catalog.output_table(output), pairs, rule)
     arriving = (
         catalog.relabel(catalog.stream("work_requests", options.files_per_batch))
         .where("request_date IS NOT NULL")
@@ -148,11 +148,14 @@ def stream_call_followup_inspections(
     output: str | None = None,
     options: StreamOptions = StreamOptions(),
     within_hours: int = 720,
+    lanes: int = 4,
 ) -> DataFrame:
     """Matches calls with the inspections of their pipe that follow soon after, as both arrive.
 
     The join key is the pipe and a period as long as the wait, so a call is compared with two
-    periods of its pipe's inspections instead of with their whole history.
+    periods of its pipe's inspections instead of with their whole history. The calls are also dealt
+    into ``lanes``, and every inspection goes to all of them, so that a pipe with very many calls
+    is shared by as many state partitions. Both numbers must stay the same when a stream restarts.
     """
     catalog, wait = Catalog(spark, source, settings), within_hours * HOUR
     folder = catalog.output_folder(output)
@@ -163,6 +166,7 @@ def stream_call_followup_inspections(
         .where("line_id IS NOT NULL AND request_date IS NOT NULL")
         .dropDuplicates(["request_id"])
         .withColumn("period", F.explode(F.array(period, period + 1)))
+        .withColumn("lane", F.pmod(F.hash("request_id"), lanes))
     )
     inspections = (
         catalog.stream("sani_inspections", options.files_per_batch)
@@ -170,10 +174,11 @@ def stream_call_followup_inspections(
         .where("line_id IS NOT NULL AND inspection_date IS NOT NULL")
         .dropDuplicates(["inspection_id"])
         .withColumn("period", period_number(F.col("inspection_date"), wait))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     )
     waited = micros_between(F.col("request_date"), F.col("inspection_date"))
     matches = (
-        calls.join(inspections, ["line_id", "period"])
+        calls.join(inspections, ["line_id", "period", "lane"])
         .where(waited.between(0, micros(wait)))
         .withColumn("wait_seconds", F.floor(waited / micros(SECOND)))
         .select("request_id", "inspection_id", "line_id", "quick_rating", "wait_seconds")

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from digzone.functions.codes import FAULTLESS_RATING
+from digzone.functions.times import timestamp
 from digzone.operators.keyed import union_all
 from digzone.settings import EXTRACT, Settings
-from digzone.sources import views
 from digzone.sources.catalog import Catalog, Source
 from digzone.sources.views import NETWORKS, PIPE
 from digzone.streaming.runner import StreamOptions
-from digzone.streaming.totals import RunningTotals
+from digzone.streaming.totals import MergeRule, RunningTotals
 
 
 def stream_pipe_latest_condition(
@@ -24,8 +24,9 @@ def stream_pipe_latest_condition(
 ) -> DataFrame:
     """Keeps each pipe's latest and worst rating current as inspections of both networks arrive.
 
-    Both are maxima, so an older inspection that arrives late never replaces a newer one. Without
-    an as-of time, each batch reads the clock to tell which dates lie in the future.
+    Both are maxima, so an older inspection that arrives late never replaces a newer one. One that
+    is dated in the future when it arrives is stored apart under the time when it is ``due``, and
+    counts as the latest from then on. ``pipe_condition`` reads the stored table at any time.
     """
     catalog = Catalog(spark, source, settings)
     arriving = union_all(
@@ -42,25 +43,38 @@ def stream_pipe_latest_condition(
     )
 
     def by_pipe(inspections: DataFrame) -> DataFrame:
-        return inspections.groupBy(PIPE).agg(
-            F.count("*").alias("inspection_count"),
-            F.max("quick_rating").alias("worst"),
-            views.latest_inspection(settings.pinned()).alias("last"),
+        date = F.col("inspection_date")
+        dated = F.when(date.isNotNull(), F.struct(date, "inspection_id", "quick_rating"))
+        return inspections.select(
+            *PIPE,
+            F.when(date > timestamp(settings.pinned().as_of), date).alias("due"),
+            F.lit(1).alias("inspection_count"),
+            F.col("quick_rating").alias("worst"),
+            dated.alias("last"),
         )
 
-    condition = RunningTotals(
-        catalog.output_table(output),
-        keys=PIPE,
-        prepare=by_pipe,
-        combine={"inspection_count": F.sum, "worst": F.max, "last": F.max},
-    )
-    return condition.follow(
-        arriving.dropDuplicates(["network", "inspection_id"]), options
-    ).selectExpr(
-        *PIPE,
-        "inspection_count",
-        f"coalesce(worst, '{FAULTLESS_RATING}') AS max_quick_rating",
-        "last.inspection_id AS last_inspection_id",
-        "last.inspection_date AS last_inspection_date",
-        "last.quick_rating AS last_quick_rating",
+    rule = MergeRule([*PIPE, "due"], {"inspection_count": "sum", "worst": "max", "last": "max"})
+    stored = RunningTotals(catalog.output_table(output), by_pipe, rule)
+    totals = stored.follow(arriving.dropDuplicates(["network", "inspection_id"]), options)
+    return pipe_condition(totals, settings)
+
+
+def pipe_condition(totals: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """One row per pipe, by default as of now, from what ``read_totals`` gives of the stream."""
+    has_happened = F.col("last.inspection_date") <= timestamp(settings.pinned().as_of)
+    return (
+        totals.groupBy(PIPE)
+        .agg(
+            F.sum("inspection_count").alias("inspection_count"),
+            F.max("worst").alias("worst"),
+            F.max(F.when(has_happened, F.col("last"))).alias("last"),
+        )
+        .selectExpr(
+            *PIPE,
+            "inspection_count",
+            f"coalesce(worst, '{FAULTLESS_RATING}') AS max_quick_rating",
+            "last.inspection_id AS last_inspection_id",
+            "last.inspection_date AS last_inspection_date",
+            "last.quick_rating AS last_quick_rating",
+        )
     )

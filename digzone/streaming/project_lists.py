@@ -9,7 +9,7 @@ from digzone.functions.codes import code
 from digzone.settings import EXTRACT, Settings
 from digzone.sources.catalog import Catalog, Source
 from digzone.streaming.runner import StreamOptions, append_to
-from digzone.streaming.totals import RunningTotals
+from digzone.streaming.totals import MergeRule, RunningTotals
 
 KEY = ["list_name", "project_id"]
 VALUES = ["project_name", "anticipated_design_start_date", "anticipated_construction_start_date"]
@@ -34,7 +34,8 @@ def stream_project_list_upsert(
         version = F.struct("modified_at", *VALUES).alias("version")
         return rows.select(code("list_name").alias("list_name"), "project_id", version)
 
-    entries = RunningTotals(catalog.output_table(output), KEY, versions, {"version": F.max})
+    rule = MergeRule(KEY, {"version": "max"})
+    entries = RunningTotals(catalog.output_table(output), versions, rule)
     quarantine = append_to(edits.where("project_id IS NULL"), f"{entries.table.root}/quarantine")
     newest = entries.follow(edits.where("project_id IS NOT NULL"), options, quarantine=quarantine)
     return newest.select(*KEY, *(f"version.{name}" for name in [*VALUES, "modified_at"]))

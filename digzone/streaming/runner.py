@@ -20,13 +20,10 @@ class StreamOptions:
     Attributes:
         files_per_batch: The most files of each table in one batch; all that are waiting if None.
         interval: Like ``"1 minute"``, to run on for good. If None, stop when caught up.
-        buckets: How many parts a new stored table has. A batch rewrites only the parts that it
-            touches, so choose enough to keep each to a few gigabytes.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
-    buckets: int = 16
 
 
 def run_streams(folder: str, options: StreamOptions, **writers: DataStreamWriter) -> None:

@@ -1,64 +1,108 @@
-"""Upserts the batches of a stream into a stored table."""
+"""Upserts the batches of a stream into a stored table, at a cost that follows the batch.
+
+Each batch is stored as a part of its own, and the parts are merged by key when the table is read.
+Now and then the newest parts are merged for good, once they outweigh the one before them. A row is
+therefore rewritten only a logarithmic number of times, and as few parts are ever read.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import ExitStack
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from digzone.sources.snapshots import SnapshotTable
 from digzone.streaming.runner import StreamOptions, cached, for_each_batch, no_rows, run_streams
 
+# Fewer parts than this are not worth merging.
+PARTS_PER_MERGE = 4
+
+
+@dataclass(frozen=True)
+class MergeRule:
+    """How rows become one for each key. It is stored with the table, for its readers.
+
+    Attributes:
+        keys: The key columns.
+        combine: For each value column, the name of the aggregate that merges it, like ``sum``.
+        derived: Further columns, as SQL over the merged values.
+    """
+
+    keys: Sequence[str]
+    combine: Mapping[str, str]
+    derived: Mapping[str, str] = field(default_factory=dict)
+
+    def merged(self, rows: DataFrame) -> DataFrame:
+        values = (F.expr(f"{how}({name}) AS {name}") for name, how in self.combine.items())
+        return rows.groupBy(*self.keys).agg(*values)
+
+    def completed(self, merged: DataFrame) -> DataFrame:
+        return merged.selectExpr("*", *(f"{sql} AS {name}" for name, sql in self.derived.items()))
+
+
+def read_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The current table of an upserting stream, with one row for each key."""
+    table = SnapshotTable(spark, folder)
+    parts, rule = table.read(), MergeRule(**table.properties["merge_rule"])
+    return rule.completed(rule.merged(parts))
+
 
 @dataclass(frozen=True)
 class RunningTotals:
-    """A stored table with one row per key, into which each batch is folded exactly once.
+    """A stored table into which each batch is folded exactly once.
 
     The batch number is published in the same step as the rows, so a batch that Spark replays
     after a stop is recognised and skipped.
 
     Attributes:
-        table: Where the rows are stored, in parts by a hash of the key.
-        keys: The key columns.
-        prepare: Turns a batch into rows with the key columns and those of ``combine``.
-        combine: For each value column the aggregate that merges its values, like sum or max.
-        derived: Further columns to store, computed from the merged values.
+        table: Where the parts are stored.
+        prepare: Turns a batch into rows with the columns of the rule.
+        rule: How those rows merge.
     """
 
     table: SnapshotTable
-    keys: Sequence[str]
     prepare: Callable[[DataFrame], DataFrame]
-    combine: Mapping[str, Callable[[str], Column]]
-    derived: Mapping[str, Column] = field(default_factory=dict)
+    rule: MergeRule
 
     def follow(
         self, stream: DataFrame, options: StreamOptions, **beside: DataStreamWriter
     ) -> DataFrame:
         """Runs the stream into the table, with any writers ``beside`` it, and returns the table."""
-        buckets = self.table.properties.get("buckets", options.buckets)
-        upsert = for_each_batch(stream, lambda batch, number: self.add(batch, number, buckets))
-        run_streams(self.table.root, options, upsert=upsert, **beside)
+        run_streams(self.table.root, options, upsert=for_each_batch(stream, self.add), **beside)
         if not self.table.version:
-            return self._fold(self.prepare(no_rows(stream.sparkSession, stream.schema)))
-        return self.table.read()
+            nothing = self.prepare(no_rows(stream.sparkSession, stream.schema))
+            return self.rule.completed(self.rule.merged(nothing))
+        return read_totals(stream.sparkSession, self.table.root)
 
-    def add(self, batch: DataFrame, number: int, buckets: int) -> None:
-        """Folds in one batch, rewriting only the parts that hold one of its keys."""
-        if number <= self.table.properties.get("batch", -1):
+    def add(self, batch: DataFrame, number: int) -> None:
+        """Stores one batch as a new part, and merges the newest parts if that is due."""
+        stored = self.table.properties
+        if number <= stored.get("batch", -1):
             return
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("string")
-        rows = self._fold(self.prepare(batch))
-        with ExitStack() as stack:
-            if self.table.version:
-                changes = stack.enter_context(cached(rows))
-                touched = changes.select(F.collect_set(bucket)).first()[0]
-                rows = self._fold(changes.unionByName(self.table.read(touched)))
-            self.table.replace_parts(rows, bucket, batch=number, buckets=buckets)
-
-    def _fold(self, rows: DataFrame) -> DataFrame:
-        merged = [aggregate(name).alias(name) for name, aggregate in self.combine.items()]
-        return rows.groupBy(*self.keys).agg(*merged).withColumns(dict(self.derived))
+        with cached(self.rule.merged(self.prepare(batch))) as changes:
+            weights = stored.get("part_weights", {}) | {f"batch-{number}": changes.count()}
+            self.table.replace_part(
+                changes,
+                f"batch-{number}",
+                batch=number,
+                part_weights=weights,
+                merge_rule=asdict(self.rule),
+            )
+        self._compact(weights)
+
+    def _compact(self, weights: dict[str, int]) -> None:
+        """``weights`` has the rows that have gone into each part, oldest part first."""
+        names, rows = list(weights), list(weights.values())
+        for first in range(len(names) - PARTS_PER_MERGE + 1):
+            if rows[first] <= sum(rows[first + 1 :]):
+                kept = {name: weights[name] for name in names[:first]}
+                self.table.replace_part(
+                    self.rule.merged(self.table.read(names[first:])),
+                    names[-1],
+                    dropped=names[first:],
+                    part_weights=kept | {names[-1]: sum(rows[first:])},
+                )
+                return

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections import Counter
+from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from digzone.jobs import JOBS
+from digzone.operators.grid import Grid
+from digzone.settings import Settings
 from digzone.sources.catalog import Catalog, Locations
 from digzone.sources.snapshots import SnapshotTable
-from digzone.streaming import calls, project_lists
+from digzone.streaming import calls, inspections, project_lists
 from digzone.streaming.runner import StreamOptions, append_to, for_each_batch, run_streams
-from digzone.streaming.totals import RunningTotals
+from digzone.streaming.totals import MergeRule, RunningTotals, read_totals
 from tests.support.parallel import side_by_side
 from tests.support.tables import assert_matches_statement, point, read_table, rows, write_file
 
@@ -107,13 +111,60 @@ def test_list_rows_without_an_id_are_set_aside(spark, untidy, output):
     assert spark.read.parquet(f"{output}/quarantine").count() == len(without_id) > 0
 
 
-def test_an_upsert_rewrites_only_the_parts_that_it_touches(spark, output):
-    totals = RunningTotals(SnapshotTable(spark, output), ["id"], lambda batch: batch, {"n": F.sum})
-    totals.add(spark.range(100).withColumn("n", F.lit(1)), 0, buckets=4)
-    before = set(totals.table.read().inputFiles())
-    totals.add(spark.range(1).withColumn("n", F.lit(5)), 1, buckets=4)
-    assert len(before & set(totals.table.read().inputFiles())) == 3
-    assert dict(rows(totals.table.read())) == {number: 1 for number in range(100)} | {0: 6}
+def test_a_batch_writes_rows_in_proportion_to_its_own_size(spark, output):
+    def written() -> int:
+        return sum(pq.read_metadata(file).num_rows for file in Path(output).rglob("*.parquet"))
+
+    rule = MergeRule(["id"], {"n": "sum"}, {"twice": "2 * n"})
+    totals = RunningTotals(SnapshotTable(spark, output), lambda batch: batch, rule)
+    totals.add(spark.range(100_000).withColumn("n", F.lit(1)), 0)
+    totals.add(spark.range(100).withColumn("n", F.lit(1)), 1)
+    assert written() == 100_000 + 100
+
+    for number in range(2, 10):
+        totals.add(spark.range(number, number + 100).withColumn("n", F.lit(1)), number)
+    assert written() < 100_000 + 2 * 900 and len(totals.table.properties["part_weights"]) <= 5
+    table = read_totals(spark, output)
+    assert rows(table.selectExpr("count(*)", "sum(n)", "max(twice)")) == [(100_000, 100_900, 20)]
+
+
+def test_the_buffers_are_cut_once_for_all_batches(spark, example, tmp_path, output, monkeypatch):
+    inbox, cut, pieces = Inbox(example, tmp_path), Counter(), Grid.pieces
+
+    def counted(grid, layer):
+        cut["buffers" if "buffer_id" in layer.columns else "calls"] += 1
+        return pieces(grid, layer)
+
+    for third in range(2):
+        inbox.receive_third(third)
+    monkeypatch.setattr(Grid, "pieces", counted)
+    options = StreamOptions(files_per_batch=1)
+    calls.stream_work_request_counts(spark, inbox.locations, output=output, options=options)
+    assert cut == {"buffers": 1, "calls": 2}
+
+
+def test_an_inspection_dated_after_its_batch_becomes_the_latest_when_due(
+    spark, example, tmp_path, output
+):
+    inbox, now, hour = Inbox(example, tmp_path), datetime.now(), timedelta(hours=1)
+    inbox.receive(
+        "sani_inspections",
+        [{"inspection_id": n, "line_id": 1, "inspection_date": now + n * hour} for n in (-1, 1, 9)],
+    )
+    live = inspections.stream_pipe_latest_condition(spark, inbox.locations, Settings(), output)
+    later = inspections.pipe_condition(read_totals(spark, output), Settings(now + 2 * hour))
+    found = [rows(each.select("inspection_count", "last_inspection_id")) for each in (live, later)]
+    assert found == [[(3, -1)], [(3, 1)]]
+
+
+def test_the_calls_of_one_pipe_are_matched_in_several_tasks(spark, example, tmp_path, output):
+    inbox, day = Inbox(example, tmp_path), datetime(2023, 5, 1)
+    call = {"sani_line_id": 1, "request_date": day}
+    inbox.receive("work_requests", [call | {"request_id": number} for number in range(200)])
+    inbox.receive("sani_inspections", [{"inspection_id": 1, "line_id": 1, "inspection_date": day}])
+    matches = calls.stream_call_followup_inspections(spark, inbox.locations, output=output)
+    sizes = [pq.read_metadata(file).num_rows for file in Path(output).glob("matches/*.parquet")]
+    assert matches.count() == 200 and max(sizes) < 150
 
 
 def test_batches_of_a_stateful_stream_are_adaptive_and_a_failure_stops_all(
