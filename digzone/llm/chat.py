@@ -104,8 +104,8 @@ class TokenCosts(PartVisitor):
         return F.coalesce(F.ceil(F.octet_length(part["text"]) / self.bytes_per_token), F.lit(0))
 
     def image(self, part: Column) -> Column:
-        across, down = (_at_least_one(part[side] / self.patch_pixels) for side in ("width", "height"))
-        return across * down
+        across, down = (part[side] / self.patch_pixels for side in ("width", "height"))
+        return _at_least_one(across) * _at_least_one(down)
 
     def audio(self, part: Column) -> Column:
         return _at_least_one(part["seconds"] * self.tokens_per_second)
@@ -162,12 +162,13 @@ def format_conversations(
         described = (part[name].alias(name) for name in ("type", "uri"))
         return F.struct("turn", *described, *shifted(part), part["tokens"].alias("tokens"))
 
+    attached = F.filter("placed", lambda part: part["attached"])
     trained = F.filter("placed", lambda part: ~part["attached"] & (F.col("role") == trained_role))
     entry = F.struct(
         "offset",
         text.alias("text"),
         F.transform(trained, lambda part: F.struct(*shifted(part))).alias("loss_spans"),
-        F.transform(F.filter("placed", lambda part: part["attached"]), attachment).alias("attached"),
+        F.transform(attached, attachment).alias("attached"),
     )
     tokens = F.aggregate("placed.tokens", F.lit(0).cast("bigint"), lambda a, b: a + b)
     return (

@@ -82,14 +82,16 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     as they occur. With no other rows the model knows no language.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(
-        F.col("lang").cast("string"), utf8("text").alias("text"), uniform("doc_id", "text").alias("u")
+        F.col("lang").cast("string"),
+        utf8("text").alias("text"),
+        uniform("doc_id", "text").alias("draw"),
     )
     sizes = labelled.groupBy("lang").count()
     if sizes.count() > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values")
     # Scaling the draw by a language's size gives each language the same share of the sample.
     ranked = labelled.join(F.broadcast(sizes), "lang").selectExpr(
-        "lang", "text", "u * count AS priority", "length(text) AS bytes"
+        "lang", "text", "draw * count AS priority", "length(text) AS bytes"
     )
     sample = bounded_sample(ranked, training.max_rows, training.max_bytes).toArrow()
     idf, counter = _inverse_document_frequencies(labelled), NgramCounter()
@@ -111,11 +113,12 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Every row with the language of its whole ``text``, ``lang_pred``, and its probability, ``score``.
+    """Every row with ``lang_pred``, the language of its whole ``text``, and its ``score``.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text if the model
-    knows no language. Ties go to the first language in the alphabet. Each row is judged by its
-    text alone. Columns with the two new names are replaced, and an empty table stays empty.
+    The score is a calibrated probability. A text that is null or has no letter is ``und`` with
+    score 0, as is every text if the model knows no language. Ties go to the first language in the
+    alphabet. Each row, repeated or not, is judged by its text alone, however long. Columns with the
+    two new names are replaced, and an empty table stays empty.
     """
     guessed = _guessed(docs, model)
     return unpacked(guessed, lang_pred=F.col("guess.language"), score=F.col("guess.score"))
@@ -139,7 +142,8 @@ def keep_identified(
 
 def _guessed(docs: DataFrame, model: LanguageModel) -> DataFrame:
     languages, counter = model.languages, NgramCounter()
-    shared = docs.sparkSession.sparkContext.broadcast((model.idf, model.weights / model.temperature))
+    calibrated = model.weights / model.temperature
+    shared = docs.sparkSession.sparkContext.broadcast((model.idf, calibrated))
 
     def guess(text: bytes) -> tuple[str, float]:
         buckets, counts = counter.count(text)

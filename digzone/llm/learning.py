@@ -116,7 +116,7 @@ def uniform(*columns: Column | str) -> Column:
 
 
 def bounded_sample(rows: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
-    """The rows of least ``priority``: at most ``max_rows``, with at most ``max_bytes`` of ``bytes``.
+    """The rows of least ``priority``: up to ``max_rows``, with up to ``max_bytes`` of ``bytes``.
 
     Only those two columns are ranked, so wide rows are not shuffled. A row that would take over a
     quarter of the bytes is passed over.

@@ -80,7 +80,7 @@ class MultiIndex:
 
     def steps_to(self, vector: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """How many cells the traversal for one vector has visited when it reaches each of these."""
-        first, second = (each[0] for each in map(_distances, _halves(vector[None]), self._codebooks))
+        (first,), (second,) = map(_distances, _halves(vector[None]), self._codebooks)
         distances = first[cells // self.side] + second[cells % self.side] + 1e-12
         return np.searchsorted(np.sort(second), distances[:, None] - first).sum(axis=1)
 

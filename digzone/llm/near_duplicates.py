@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from digzone.llm.batches import text_function
@@ -109,7 +109,7 @@ def _sketched(docs: DataFrame, words_per_shingle: int, search: ChosenPath) -> Da
 
 
 def _with_shingles(members: DataFrame, docs: DataFrame, words_per_shingle: int) -> DataFrame:
-    """The ``group``, ``n_shingles`` and whole set of each member, whose ``id`` is now its doc_id."""
+    """The ``group``, ``n_shingles`` and whole set of each member, with its doc_id as ``id``."""
 
     def shingle(text: bytes) -> tuple:
         shingles = shingle_set(text, words_per_shingle)
@@ -137,7 +137,7 @@ def _confirmed(members: DataFrame, similarity: float, block_shingles: int) -> Da
     test = partial(jaccard_test, similarity=similarity)
     weight = F.least(F.col("n_shingles") + SET_OVERHEAD, F.lit(block_shingles))
 
-    def blocks_of(which: str):
+    def blocks_of(which: str) -> Column:
         return F.ceil(F.sum(F.when(F.expr(which), weight).otherwise(0)) / block_shingles)
 
     large = members.groupBy("group").agg(blocks_of("true").alias("blocks")).where("blocks > 1")

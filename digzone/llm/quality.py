@@ -48,7 +48,7 @@ EVEN_SIGHTINGS = 10
 ONLY_SYMBOLS = bytes(byte if NORMAL_BYTES[byte] == 0x20 else 0x20 for byte in range(256))
 # The kinds of characters whose shares describe a page's layout.
 CHARACTER_KINDS = (string.ascii_uppercase, string.digits, string.punctuation, ".,?", " \t")
-KIND_OF_BYTE = np.array([[chr(byte) in kind for byte in range(256)] for kind in CHARACTER_KINDS], float)
+KIND_OF_BYTE = np.array([[chr(n) in kind for n in range(256)] for kind in CHARACTER_KINDS], float)
 
 
 @dataclass(frozen=True)
@@ -134,7 +134,8 @@ def _co_trained(features: DataFrame, labels: DataFrame, settings: CoTraining) ->
             "doc_id", "priority", *(views[view].log_odds(spark, view).alias(view) for view in VIEWS)
         )
         unlabelled = lookup(scored, labels, ["doc_id"], "left_anti")
-        lessons = _lessons(unlabelled, number * settings.taught_per_round, share, settings.confidence)
+        count = number * settings.taught_per_round
+        lessons = _lessons(unlabelled, count, share, settings.confidence)
         taught = _collected(features.join(F.broadcast(materialize(lessons)), "priority"), training)
         for view in VIEWS:
             from_other = taught.filter(pc.field("teacher") != view)

@@ -36,13 +36,14 @@ SHARD_BYTES = 1 << 20
 PIECES_PER_ANCHOR = 4000
 SLICE_BYTES = 1 << 20
 SPANS = "array<struct<start: bigint, end: bigint>>"
+REPEATS = "anchor bigint, digest bigint, start bigint, end bigint"
 END, SEPARATOR, FIRST_BYTE = 0, 1, 2
 
 
 def remove_repeated_passages(
     docs: DataFrame, length: int = 400, pieces_per_anchor: int = PIECES_PER_ANCHOR
 ) -> DataFrame:
-    """Every row with the spans ``removed`` from the UTF-8 bytes of its ``text``, and those ``kept``.
+    """Every row with the spans ``removed`` from its ``text`` as UTF-8, and the bytes ``kept``.
 
     A byte is removed if it lies in a string of ``length`` bytes that also starts anywhere else in
     the input, be it in the same document. All occurrences go. ``removed`` lists the maximal runs by
@@ -55,7 +56,8 @@ def remove_repeated_passages(
     if length < SHORTEST_ANCHOR:
         raise ValueError(f"Passages must have at least {SHORTEST_ANCHOR} bytes")
     # The hash tells apart the texts of a null or repeated id.
-    rows = packed(docs, doc=F.struct(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("hash")))
+    doc = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("hash"))
+    rows = packed(docs, doc=doc)
     texts = rows.select("doc", utf8("row.text").alias("text")).where(F.length("text") >= length)
     pieces = _candidate_pieces(texts, length, pieces_per_anchor)
 
@@ -63,9 +65,7 @@ def remove_repeated_passages(
     repeats = (
         spread(distinct, "anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(
-            partial(_repeats, length=length), "anchor bigint, digest bigint, start bigint, end bigint"
-        )
+        .mapInArrow(partial(_repeats, length=length), REPEATS)
     )
     span = F.expr("struct(offset + start AS start, offset + end AS end)")
     found = materialize(

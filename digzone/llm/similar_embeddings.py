@@ -25,7 +25,7 @@ from digzone.llm.batches import offsets_of, ranges, runs
 from digzone.llm.multi_index import MultiIndex, fit_codebooks, unit_vectors
 from digzone.operators.components import connected_components
 from digzone.operators.in_task import least_connected
-from digzone.operators.keyed import lookup, spread, union_all
+from digzone.operators.keyed import lookup, spread
 from digzone.operators.lineage import materialize
 
 ROWS_PER_STEP = 512
@@ -69,7 +69,7 @@ def find_similar_embeddings(vectors: DataFrame, search: IndexSearch = IndexSearc
         "vec_id IS NOT NULL AND exists(embedding, x -> x != 0)"
         " AND forall(embedding, x -> abs(x) < double('inf'))"
     )
-    digest = F.struct(F.xxhash64("embedding").alias("a"), F.xxhash64(F.lit(1), "embedding").alias("b"))
+    digest = F.expr("struct(xxhash64(embedding) AS a, xxhash64(1, embedding) AS b)")
     rows = vectors.select(
         F.col("vec_id").cast("bigint"), "embedding", F.when(usable, digest).alias("digest")
     )
@@ -99,10 +99,11 @@ def find_similar_embeddings(vectors: DataFrame, search: IndexSearch = IndexSearc
 
 
 def _verdicts(distinct: DataFrame, search: IndexSearch) -> DataFrame:
-    """Rows of a ``node``, some of its ``links``, and an edge from its id ``a`` to a linked ``b``."""
+    """Rows of a ``node``, some of its ``links``, and an edge from its id ``a`` to ``b``."""
     spark = distinct.sparkSession
     lengths = distinct.groupBy(F.size("vector").alias("dimensions")).count()
-    total, dimensions = lengths.selectExpr("sum(count)", "max((count, dimensions)).dimensions").first()
+    commonest = "max((count, dimensions)).dimensions"
+    total, dimensions = lengths.selectExpr("sum(count)", commonest).first()
     if not total:
         return spark.createDataFrame([], VERDICTS)
     drawn = distinct.orderBy("digest").limit(search.sample_rows).select("vector").toArrow()
@@ -188,9 +189,9 @@ def _tiles(filed: DataFrame, codebooks: Broadcast, probes: int, block_rows: int)
             visited = index.nearest_cells(unit_vectors(rows["vector"], index.dimensions), probes)
             visitor, block, visits = _visits_by_block(visited, starts, block_rows)
             sent = rows.take(np.concatenate([np.arange(len(rows)), visitor]))
-            yield sent.append_column("block", pa.array(np.concatenate([home, block]))).append_column(
-                "visits", pa.concat_arrays([pa.nulls(len(rows), visits.type), visits])
-            )
+            blocks = pa.array(np.concatenate([home, block]))
+            visits = pa.concat_arrays([pa.nulls(len(rows), visits.type), visits])
+            yield sent.append_column("block", blocks).append_column("visits", visits)
 
     drawn = filed.withColumn("draw", F.xxhash64("node"))
     schema = f"{drawn.schema.toNullable().toDDL()}, block bigint, visits array<int>"
@@ -219,7 +220,7 @@ def _visits_by_block(visited: np.ndarray, starts: np.ndarray, block_rows: int):
 
 
 def _verify(tile: pa.Table, cosine: float) -> pa.Table:
-    """Compares the residents of each cell with its visitors. The lesser node finds the link."""
+    """Compares the residents of each cell with its visitors. The lesser id finds the link."""
     vectors, visits = tile["vector"].combine_chunks(), tile["visits"].combine_chunks()
     vectors = unit_vectors(vectors, len(vectors[0]))
     nodes, ids, copies, cells = (tile[name].to_numpy() for name in ("node", "id", "copies", "cell"))
@@ -236,7 +237,8 @@ def _verify(tile: pa.Table, cosine: float) -> pa.Table:
         first, stop = np.searchsorted(visited, [cells[here[0]], cells[here[0]] + 1])
         for step in range(first, stop, ROWS_PER_STEP):
             guests = visitors[step : min(step + ROWS_PER_STEP, stop)]
-            linked = (vectors[guests] @ vectors[here].T >= cosine) & (rank[guests, None] < rank[here])
+            similar = vectors[guests] @ vectors[here].T >= cosine
+            linked = similar & (rank[guests, None] < rank[here])
             if linked.any():
                 links[guests] += linked @ copies[here]
                 links[here] += copies[guests] @ linked

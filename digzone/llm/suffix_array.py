@@ -124,5 +124,6 @@ def _differs_from_previous(text: np.ndarray, lms: np.ndarray, order: np.ndarray)
         step += 1
         differs[undecided[same & (lengths == step)]] = False
         longer = np.flatnonzero(same & (lengths > step))
-        undecided, here, there, lengths = (x.take(longer) for x in (undecided, here, there, lengths))
+        undecided, lengths = undecided.take(longer), lengths.take(longer)
+        here, there = here.take(longer), there.take(longer)
     return differs

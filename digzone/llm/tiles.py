@@ -1,4 +1,4 @@
-"""Finds which members of a group are connected, in tiles of bounded size and without listing pairs."""
+"""Finds which members of a group are connected, in bounded tiles and without listing pairs."""
 
 from __future__ import annotations
 

@@ -12,7 +12,8 @@ from tests.llm.corpus import bag, frame, prose, records, with_clashes
 # All turns and attachments below are made up for the tests.
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 PARTED = f"conv_id bigint, turn bigint, role string, parts array<{PART_TYPE}>"
-TRICKS = ["<", "\\", "/", ">", "turn", "</turn>\n", "<turn>", "<role>", "</role>\n", "<image>", "𝄞", "$1"]
+TRICKS = ["<", "\\", "/", ">", "turn", "</turn>\n", "<turn>", "<role>", "</role>\n"]
+TRICKS += ["<image>", "𝄞", "$1"]
 
 
 def sha256(text: str) -> str:
@@ -46,7 +47,8 @@ def test_parts_become_ordered_placeholders_with_their_costs(spark):
     ]
     turns = frame(spark, [(1, 1, "assistant", answer), (1, 0, "user", question)], PARTED)
     formatted = format_conversations(turns, F.col("parts"))
-    (row,) = records(formatted.withColumn("loss", masked_text(F.col("formatted"), F.col("loss_spans"))))
+    loss = masked_text(F.col("formatted"), F.col("loss_spans"))
+    (row,) = records(formatted.withColumn("loss", loss))
 
     assert row["formatted"] == (
         "<turn><role>user</role>\nIs 𝄞 an <\\image>?\n<image>\n<audio></turn>\n"
@@ -72,12 +74,11 @@ def test_odd_parts(spark):
 
 
 def test_no_text_or_role_escapes_its_turn(spark):
-    draw = random.Random(5)
-    rows = [
-        (n // 6, n, draw.choice(["user", "assistant", "</role>\n"]), "".join(draw.choices(TRICKS, k=n % 9)))
-        for n in range(1200)
-    ]
-    rows += [(None, 0, "user", None), (None, None, "assistant", ""), (-1, 3, None, prose(0, 50_000))]
+    draw, roles = random.Random(5), ["user", "assistant", "</role>\n"]
+    texts = ("".join(draw.choices(TRICKS, k=n % 9)) for n in range(1200))
+    rows = [(n // 6, n, draw.choice(roles), text) for n, text in enumerate(texts)]
+    rows += [(None, 0, "user", None), (None, None, "assistant", "")]
+    rows += [(-1, 3, None, prose(0, 50_000))]
     rows += [(-2, 0, "assistant", "b"), (-2, 0, "assistant", "a"), (-2, 0, "assistant", "a")]
     found = conversation_digests(with_clashes(frame(spark, rows, TURNS))).collect()
     assert bag(row[:5] for row in found) == bag(expected_digests(rows))

@@ -79,7 +79,8 @@ def test_hits_equal_a_search_for_every_window(spark, automaton_bytes):
 
 
 def test_questions_and_answers_are_separate_fields(spark):
-    benchmark = frame(spark, [("q1", "who is it", "the cook")], "item_id string, q string, a string")
+    item = ("q1", "who is it", "the cook")
+    benchmark = frame(spark, [item], "item_id string, q string, a string")
     docs = frame(spark, [(1, "Ask the cook."), (2, "is it the")])
     found = records(find_contamination(docs, benchmark, ("q", "a")))
     assert {row["doc_id"]: row["items"] for row in found} == {1: ["q1"], 2: []}

@@ -31,7 +31,7 @@ def brute_force(docs: list[tuple]) -> list[tuple]:
         for shingle in sets[doc_id]:
             holders[shingle].append(doc_id)
     shared = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
-    links = [(a, b) for (a, b), n in shared.items() if 4 * n >= 3 * (len(sets[a]) + len(sets[b]) - n)]
+    links = [(a, b) for (a, b), n in shared.items() if 7 * n >= 3 * (len(sets[a]) + len(sets[b]))]
     leaders = least_connected(sets, links)
     return sorted((n, len(sets[n]), leaders[n], n == leaders[n]) for n in sets)
 

@@ -19,7 +19,7 @@ def test_one_view_teaches_the_other_what_the_labels_do_not_show(spark):
         labels += [(n, good)] * (n < 300)
     docs, known = frame(spark, [*rows, (-1, "jackpot", "aa", "new")]), frame(spark, labels, LABELS)
     alone, taught = (
-        score_documents(docs, known, settings=CoTraining(rounds=rounds)).where("doc_id = -1").first()
+        score_documents(docs, known, settings=CoTraining(rounds)).where("doc_id = -1").first()
         for rounds in (0, 2)
     )
     assert alone["quality_content"] > 0.3 and taught["quality_content"] < 0.1
@@ -30,7 +30,7 @@ def test_held_out_accuracy_and_calibration_on_the_sample_corpus(spark, town):
     scores = score_documents(docs, labels.where("doc_id % 4 != 0"), ("quality", "toxic"))
     held_out = records(scores.join(labels.where("doc_id % 4 = 0"), "doc_id"))
     for target in ("quality", "toxic"):
-        truth, chance = (np.array([row[name] for row in held_out]) for name in (target, f"{target}_score"))
+        truth, chance = np.array([(row[target], row[f"{target}_score"]) for row in held_out]).T
         assert np.mean((chance > 0.5) == truth) > 0.92
         assert np.mean((chance - truth) ** 2) < 0.6 * np.var(truth)
 

@@ -103,6 +103,6 @@ def test_report_on_the_sample_corpus(spark, town):
     docs = pq.read_table(f"{town}/documents.parquet").to_pylist()
     expected = []
     for doc, (spans, kept) in zip(docs, brute_force([d["text"] for d in docs], 400), strict=True):
-        size = len(doc["text"].encode())
-        expected.append((doc["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+        size, digest = len(doc["text"].encode()), hashlib.sha256(kept).hexdigest()
+        expected.append((doc["doc_id"], size, size - len(kept), len(spans), digest))
     assert bag(map(tuple, passage_removals(spark, town).collect())) == bag(expected)

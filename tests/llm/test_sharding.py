@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from digzone.llm.reports import document_shards
+from digzone.llm.rows import read_table
 from digzone.llm.sharding import Placement, assign_shards, plan_placements
 from tests.llm.corpus import bag, frame, odd_documents, records, with_clashes
 
@@ -20,7 +21,7 @@ def shards_by_id(rows) -> dict[int, int]:
 
 def assert_balanced_and_gapless(rows: list[dict], shards: int) -> None:
     counts = Counter(row["shard"] for row in rows)
-    assert {counts[shard] for shard in range(shards)} <= {len(rows) // shards, -(-len(rows) // shards)}
+    assert all(abs(counts[shard] - len(rows) / shards) < 1 for shard in range(shards))
     assert sorted((row["shard"], row["slot"]) for row in rows) == [
         (shard, slot) for shard in range(shards) for slot in range(counts[shard])
     ]
@@ -44,7 +45,8 @@ def test_with_room_to_spare_a_key_goes_to_the_next_point_of_the_ring(spark):
         key: points[bisect_left(points, (position,)) % len(points)][1]
         for key, position in spark.range(2000).selectExpr("id", "xxhash64(id)").collect()
     }
-    assert shards_by_id(assign_shards(numbered(spark, 2000), 5, virtual_nodes=8, slack=9)) == expected
+    sharded = assign_shards(numbered(spark, 2000), 5, virtual_nodes=8, slack=9)
+    assert shards_by_id(sharded) == expected
 
 
 def test_one_more_shard_moves_few_rows(spark):
@@ -77,5 +79,5 @@ def test_an_empty_table_and_an_empty_ring(spark):
 def test_report_on_the_sample_corpus(spark, town):
     rows = records(document_shards(spark, town))
     assert_balanced_and_gapless(rows, 40)
-    sizes = spark.read.parquet(f"{town}/documents.parquet").selectExpr("doc_id", "octet_length(text)")
+    sizes = read_table(spark, town, "documents").selectExpr("doc_id", "octet_length(text)")
     assert {row["doc_id"]: row["size"] - 16 for row in rows} == dict(sizes.collect())
