@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from digzone.models import business_line, call_forecast, defect_risk, material, segments
+from digzone.models import business_line, call_forecast, defect_risk, material, segments, survival
 from digzone.plans import (
     audits,
     calls,
@@ -18,8 +18,11 @@ from digzone.plans import (
     network,
     pairs,
     proximity,
+    repair,
     reports,
+    schedules,
     staging,
+    web_map,
 )
 from digzone.plans.refresh import full, incremental, partial, resumable
 from digzone.streaming import calls as call_streams
@@ -51,6 +54,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         partial.detail_report_urls,
         staging.stage_spatial_layers,
         staging.stage_capital_boundaries,
+        repair.repair_pipe_connectivity,
+        web_map.publish_web_map_layers,
         pairs.buffer_structure_pairs,
         pairs.buffer_line_pairs,
         pairs.buffer_boundary_pairs,
@@ -66,6 +71,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         condition.pipe_condition_changes,
         condition.request_condition_as_of,
         history.lookback_backfill,
+        schedules.project_schedule_history,
         calls.request_counts_by_business_line,
         calls.repeat_call_episodes,
         calls.capital_project_call_effect,
@@ -95,6 +101,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         network.downstream_distance_to_plant,
         network.project_upstream_pipes,
         network.pump_station_catchments,
+        network.pipe_flow_order,
         network.pipe_constrictions,
         call_streams.stream_request_ingest,
         call_streams.stream_work_request_counts,
@@ -107,5 +114,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         material.impute_pipe_material,
         call_forecast.forecast_project_calls,
         segments.segment_projects,
+        survival.pipe_survival_by_material,
     )
 }

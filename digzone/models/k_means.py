@@ -41,7 +41,7 @@ def fit_centres(
 
 
 def nearest_centre(centres: np.ndarray) -> Column:
-    """A struct of the ``squared`` distance from ``scores`` to the nearest centre, and its ``number``."""
+    """The ``squared`` distance of ``scores`` to the nearest centre, and its ``number``."""
 
     def candidate(number: int) -> Column:
         gaps = (f"pow(scores[{axis}] - {double(x)}, 2)" for axis, x in enumerate(centres[number]))
@@ -66,5 +66,5 @@ def _settled(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
     least = np.inf
     while (cost := (gaps := _squared_distances(sample, centres)).min(axis=1).sum()) < least:
         least, nearest = cost, gaps.argmin(axis=1)
-        centres = np.array([sample[nearest == number].mean(axis=0) for number in np.unique(nearest)])
+        centres = np.array([sample[nearest == each].mean(axis=0) for each in np.unique(nearest)])
     return centres

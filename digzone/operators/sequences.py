@@ -22,8 +22,7 @@ def max_before(
     key and order, windows run within blocks, and what a key reached in its earlier blocks is
     carried in. Keys must not be null.
     """
-    in_order = rows.repartitionByRange(*keys, *order)
-    blocks = materialize(in_order.withColumn("block", F.spark_partition_id()))
+    blocks = _in_blocks(rows, keys, order)
     earlier_blocks = Window.partitionBy(*keys).orderBy("block")
     earlier_rows = Window.partitionBy("block", *keys).orderBy(*order)
     carried = (
@@ -40,6 +39,40 @@ def max_before(
     )
 
 
+def with_neighbours(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Adds each row's ``position`` from 1 in its key, and the ``previous`` and ``next`` value.
+
+    Rows are ordered by the column ``value``, in blocks as in ``max_before``.
+    """
+    blocks = _in_blocks(rows, keys, [value])
+    by_block = Window.partitionBy(*keys).orderBy("block")
+    by_row = Window.partitionBy("block", *keys).orderBy(value)
+    carried = (
+        blocks.groupBy("block", *keys)
+        .agg(F.count("*").alias("rows"), F.min(value).alias("first"), F.max(value).alias("last"))
+        .select(
+            "block",
+            *keys,
+            (F.sum("rows").over(by_block) - F.col("rows")).alias("position"),
+            F.lag("last").over(by_block).alias("previous"),
+            F.lead("first").over(by_block).alias("next"),
+        )
+        .where("previous IS NOT NULL OR next IS NOT NULL")
+    )
+    # Only a block's first and last key reach beyond it, so at most two rows of it are broadcast.
+    return blocks.join(F.broadcast(carried), ["block", *keys], "left").select(
+        *rows.columns,
+        (F.coalesce("position", F.lit(0)) + F.row_number().over(by_row)).alias("position"),
+        F.coalesce(F.lag(value).over(by_row), "previous").alias("previous"),
+        F.coalesce(F.lead(value).over(by_row), "next").alias("next"),
+    )
+
+
+def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    in_order = rows.repartitionByRange(*keys, *order)
+    return materialize(in_order.withColumn("block", F.spark_partition_id()))
+
+
 def _max_of_preceding(value: Column, window) -> Column:
     return F.max(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 

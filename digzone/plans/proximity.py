@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from digzone.functions.codes import code
-from digzone.operators.keyed import lookup
 from digzone.operators.lineage import materialize
 from digzone.operators.matching import match_by_ends
 from digzone.operators.nearest import nearest

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from digzone.sources.files import Folder, Journal
 
 WHOLE = "all"
+PARQUET = "parquet"
 
 
 class SnapshotTable:
@@ -46,7 +47,8 @@ class SnapshotTable:
             for part, folder in snapshot["parts"].items()
             if parts is None or part in parts
         ]
-        return self.spark.read.schema(StructType.fromJson(snapshot["schema"])).parquet(*folders)
+        reader = self.spark.read.schema(StructType.fromJson(snapshot["schema"]))
+        return reader.load(folders, snapshot.get("format", PARQUET))
 
     def replace(self, rows: DataFrame, **properties) -> DataFrame:
         """Makes ``rows`` the whole table, and returns them as written."""
@@ -80,25 +82,35 @@ class SnapshotTable:
 
     @classmethod
     def replace_split(
-        cls, rows: DataFrame, root: str, table: Column, names: Collection[str]
+        cls,
+        rows: DataFrame,
+        root: str,
+        table: Column,
+        names: Collection[str],
+        file_format: str = PARQUET,
     ) -> list[SnapshotTable]:
         """Replaces the tables ``names`` under ``root`` in one pass; ``table`` names each row's."""
-        written = _write_parts(rows.withColumn("part", table), root)
+        written = _write_parts(rows.withColumn("part", table), root, file_format)
         tables = [cls(rows.sparkSession, f"{root}/{name}") for name in names]
         for name, target in zip(names, tables):
-            target._publish(
-                rows.schema, {WHOLE: f"../{written[name]}"} if name in written else {}, {}
-            )
+            parts = {WHOLE: f"../{written[name]}"} if name in written else {}
+            target._publish(rows.drop("part").schema, parts, {}, file_format)
         return tables
 
     def _parts_without(self, names: Collection[str]) -> dict[str, str]:
         parts = (self._journal.latest() or {}).get("parts", {})
         return {name: folder for name, folder in parts.items() if name not in names}
 
-    def _publish(self, schema: StructType, parts: dict[str, str], properties: dict) -> None:
-        properties = self.properties | properties
+    def _publish(
+        self, schema: StructType, parts: dict, properties: dict, file_format: str = PARQUET
+    ) -> None:
         self._journal.append(
-            {"properties": properties, "parts": parts, "schema": schema.jsonValue()}
+            {
+                "properties": self.properties | properties,
+                "parts": parts,
+                "format": file_format,
+                "schema": schema.jsonValue(),
+            }
         )
 
 
@@ -106,9 +118,9 @@ def _new_folder() -> str:
     return f"data/{uuid.uuid4().hex}"
 
 
-def _write_parts(rows: DataFrame, root: str) -> dict[str, str]:
+def _write_parts(rows: DataFrame, root: str, file_format: str = PARQUET) -> dict[str, str]:
     """Writes rows by their column ``part``, and returns the folder of each part under ``root``."""
     folder = _new_folder()
-    rows.write.partitionBy("part").parquet(f"{root}/{folder}")
+    rows.write.partitionBy("part").save(f"{root}/{folder}", file_format)
     names = Folder(rows.sparkSession, f"{root}/{folder}").names("part=*")
     return {name.removeprefix("part="): f"{folder}/{name}" for name in names}

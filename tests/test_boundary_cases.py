@@ -38,11 +38,15 @@ def srid_mismatch_losses():
             "buffer_id shape", (1, box(0, 0, 9, 9)), (2, box(0, 0, 9, 9, srid=None))
         ),
         "sani_structures": table(
-            "structure_id shape", (1, point(9, 9)), (2, point(5, 5, srid=None)), (3, point(10, 5, 0))
+            "structure_id shape", (1, point(9, 9)), (2, point(5, 5, None)), (3, point(10, 5, 0))
         ),
         "work_requests": table("request_id shape", *[(1, point(5, 5, srid=0))] * 2),
     }
-    return tables, [(1, "sani_structures", 1, 1), (2, "sani_structures", 0, 2), (2, "work_requests", 0, 2)]
+    return tables, [
+        (1, "sani_structures", 1, 1),
+        (2, "sani_structures", 0, 2),
+        (2, "work_requests", 0, 2),
+    ]
 
 
 def project_key_audit():
@@ -54,7 +58,8 @@ def project_key_audit():
         ),
         "project_lists": table(
             "list_name project_id project_name anticipated_design_start_date",
-            *[("county", 1, "A", None), ("county ", 1, "A", AS_OF), ("county", 3), ("county", None)],
+            *[("county", 1, "A", None), ("county ", 1, "A", AS_OF)],
+            *[("county", 3), ("county", None)],
             *[("storm", 2, None, None), ("storm", 2, None, AS_OF), ("Storm", 4)],
         ),
     }
@@ -157,8 +162,9 @@ def capital_project_call_effect():
 
 
 def sani_storm_crossings():
+    with_gap = shape("line", [(0, 0), (4, 0)], [(6, 0), (9, 0)])
     tables = {
-        "sani_lines": table("line_id shape", (1, shape("line", [(0, 0), (4, 0)], [(6, 0), (9, 0)]))),
+        "sani_lines": table("line_id shape", (1, with_gap)),
         "storm_lines": table(
             "line_id shape",
             (1, line((1, -1), (2, 1), (3, -1))),
@@ -239,7 +245,8 @@ def pipe_end_topology_check():
     columns = "line_id upstream_structure_id downstream_structure_id shape"
     tables = {
         "sani_structures": table(
-            "structure_id shape", (1, point(0, 6)), (2, point(9, 6 + SIXTEENTH)), (3, point(0, 5, 0))
+            "structure_id shape",
+            *[(1, point(0, 6)), (2, point(9, 6 + SIXTEENTH)), (3, point(0, 5, srid=0))],
         ),
         "sani_lines": table(columns, (1, 1, 2, pipe(9)), (2, 3, None, pipe(9))),
         "storm_lines": table(columns, (1, None, 1, None)),
@@ -256,7 +263,7 @@ def pipe_end_topology_check():
 def duplicate_assets():
     drawings = [pipe(9), line((9, 5), (0, 5)), line((0, 5), (4, 5), (9, 5)), None, None]
     tables = {
-        "sani_lines": table("line_id shape", *enumerate(drawings), (9, line((0, 5), (9, 5), srid=0))),
+        "sani_lines": table("line_id shape", *enumerate(drawings), (9, pipe(9) | {"srid": 0})),
         "storm_lines": table("line_id shape", (8, pipe(9))),
         "storm_structures": table("structure_id shape", *[(n, point(1, 1)) for n in (5, 3, 4)]),
     }
@@ -295,6 +302,66 @@ def pipe_constrictions():
     return tables, [("sani", 2, 12, 10, 1)]
 
 
+def repair_pipe_connectivity():
+    tables = {
+        "sani_structures": table(
+            "structure_id shape",
+            *[(1, point(-6, 13)), (2, point(100, 6)), (3, point(100, 4)), (4, point(50, 15.0625))],
+        ),
+        "storm_structures": table("structure_id shape", (9, point(50, 5))),
+        "sani_lines": table(
+            "line_id upstream_structure_id downstream_structure_id shape",
+            *[(1, 3, 1, pipe(100)), (2, None, 9, pipe(100))],
+            *[(3, 4, 9, pipe(50)), (4, None, 1, None)],
+        ),
+    }
+    return tables, [
+        ("sani", 1, 1, 3, True, 0, 0),
+        ("sani", 2, 1, 2, False, 2, 0),
+        ("sani", 3, 4, 9, False, 0, 1),
+        ("sani", 4, None, 1, False, 0, 1),
+    ]
+
+
+def project_schedule_history():
+    days = [datetime(2023, 1, day) for day in range(1, 6)]
+    planned, slipped = datetime(2025, 1, 1, 23), datetime(2025, 1, 2, 1)
+    edits = [(0, "A", planned), (0, None, slipped), (1, "A", planned), (2, "A", slipped)]
+    edits += [(3, "A", planned), (4, "A ", None), (4, "A ", None)]
+    tables = {
+        "project_lists": table(
+            "list_name project_id modified_at project_name anticipated_construction_start_date",
+            *[("county" + " " * day, 1, days[day], *values) for day, *values in edits],
+            *[("county", 1, None, "undated"), ("county", None, AS_OF), ("storm", 1, AS_OF)],
+        )
+    }
+    return tables, [
+        ("county", 1, 1, days[0], days[2], "A", None, planned, None),
+        ("county", 1, 2, days[2], days[3], "A", None, slipped, 1),
+        ("county", 1, 3, days[3], days[4], "A", None, planned, -1),
+        ("county", 1, 4, days[4], None, "A ", None, None, None),
+        ("storm", 1, 1, AS_OF, None, None, None, None, None),
+    ]
+
+
+def pipe_survival_by_material():
+    findings = [(1, 2010, "4100"), (1, 2020, "5100"), (2, 1999, "5100"), (2, 2010, "3100")]
+    findings += [(3, 2015, "0000"), (3, 2020, "5"), (4, 2020, "N/A"), (4, 2030, "5")]
+    findings += [(5, 2020, "5")]
+    tables = {
+        "sani_lines": table(
+            "line_id material install_year",
+            *[(n, "PVC" + " " * n, 2000) for n in range(5)],
+            (5, "PVC", 0),
+        ),
+        "sani_inspections": table(
+            "inspection_id line_id inspection_date quick_rating",
+            *[(n, own, datetime(y, 1, 1), rating) for n, (own, y, rating) in enumerate(findings)],
+        ),
+    }
+    return tables, [("sani", "PVC", 10, 3, 1, 1, 2 / 3), ("sani", "PVC", 20, 1, 1, 0, 0.0)]
+
+
 CASES = {name: case for name, case in list(globals().items()) if name in JOBS}
 
 

@@ -12,7 +12,8 @@ import pytest
 from digzone.operators import drainage
 from digzone.operators.components import connected_components
 from digzone.operators.routes import follow_chains, shortest_routes
-from tests.support.tables import assert_same_rows, rows
+from digzone.plans.network import pipe_flow_order
+from tests.support.tables import assert_same_rows, rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -120,3 +121,28 @@ def test_upstream_totals_equal_a_search_from_every_group(spark, links, monkeypat
         (key, len(own), sum(pipes[n][2] for n in own)) for key, own in enumerate(above) if own
     ]
     assert_same_rows(rows(found.where("pipes != 0 OR length != 0")), expected)
+
+
+def test_flow_stages_and_loops_equal_a_search_from_every_pipe(spark, links, tmp_path):
+    dice = random.Random(5)
+    mesh = [tuple(dice.choice([None, *range(70)]) for _ in "ab") for _ in range(110)]
+    networks, expected = {"sani": [link[:2] for link in links], "storm": mesh}, []
+    for network, pipes in networks.items():
+        ending_at = defaultdict(list)
+        for number, (_, end) in enumerate(pipes):
+            ending_at[end].append(number)
+        feeders = [[] if start is None else ending_at[start] for start, _ in pipes]
+        above, stages = [reachable(own, feeders) for own in feeders], {}
+        for number in sorted(range(len(pipes)), key=lambda n: len(above[n] | {n})):
+            loop = {other for other in above[number] if number in above[other]}
+            stages[number] = 1 + max((stages[other] for other in above[number] - loop), default=0)
+            expected.append((network, number, min(loop, default=None), stages[number]))
+
+    tables = {
+        f"{network}_lines": [
+            {"line_id": number, "upstream_structure_id": start, "downstream_structure_id": end}
+            for number, (start, end) in enumerate(pipes)
+        ]
+        for network, pipes in networks.items()
+    }
+    assert_same_rows(rows(pipe_flow_order(spark, write_tables(tmp_path, **tables))), expected)

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from digzone.functions.times import month_ends, years_before
-from digzone.operators.sequences import as_of_join, max_before, sessions
+from digzone.operators.sequences import as_of_join, max_before, sessions, with_neighbours
 from tests.support.tables import assert_same_rows, rows
 
 
@@ -81,3 +81,15 @@ def test_calendar_years_and_month_ends():
         datetime(2020, 1, 31),
         datetime(2020, 2, 29),
     ]
+
+
+def test_neighbours_are_carried_between_the_blocks_of_a_hot_key(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    values = {0: range(5), 1: range(5, 395), 2: range(395, 400)}
+    table = spark.range(400).selectExpr("int(id >= 5) + int(id >= 395) AS key", "id")
+    expected = [
+        (key, n, n - own[0] + 1, n - 1 if n - 1 in own else None, n + 1 if n + 1 in own else None)
+        for key, own in values.items()
+        for n in own
+    ]
+    assert_same_rows(rows(with_neighbours(table, ["key"], "id")), expected)

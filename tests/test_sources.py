@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from digzone.cli import main
 from digzone.operators.lineage import materialize, shared_folder
-from digzone.plans import history, reports, staging
+from digzone.plans import history, repair, reports, staging
 from digzone.plans.refresh import partial
 from digzone.sources import views
 from digzone.sources.catalog import Catalog, JdbcTable, Locations
@@ -119,6 +119,17 @@ def test_a_report_replaces_one_table_per_network(spark, untidy, example, output)
     ] == [3, 1]
 
 
+def test_repaired_pipes_are_stored_whole_and_need_no_second_repair(spark, village, output):
+    def changes() -> int:
+        return SnapshotTable(spark, f"{output}/changes").read().count()
+
+    first = rows(repair.repair_pipe_connectivity(spark, village, output=output))
+    assert changes() == sum(2 * swapped + filled for *_, swapped, filled, _ in first) > 0
+    mended = Locations(village, {n: f"{output}/{n}" for n in ("sani_lines", "storm_lines")})
+    second = rows(repair.repair_pipe_connectivity(spark, mended, output=output))
+    assert changes() == 0 and {row[:4] for row in second} == {row[:4] for row in first}
+
+
 def test_backfilling_one_month_leaves_the_others(spark, untidy, example, output):
     history.lookback_backfill(spark, example, output=output)
     month = ["--first-month", "2020-02-01", "--last-month", "2020-02-01"]

@@ -66,6 +66,7 @@ def test_a_job_takes_stray_shapes_as_drawn(spark, request, tmp_path, name, stray
         result = JOBS[name](spark, write_tables(folder, project_buffers=buffers, **FEATURES))
         columns, expected = CASES[name, stray_buffers]
         found = result.toArrow()
-        assert_same_rows(set(rows(found if columns == "*" else found.select(columns.split()))), expected)
+        compared = found if columns == "*" else found.select(columns.split())
+        assert_same_rows(set(rows(compared)), expected)
 
     side_by_side(request, check)
