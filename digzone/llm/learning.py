@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 TEMPERATURES = np.geomspace(0.05, 20, 121)
 # One example in this many is held back from the learner, for calibration.
 CALIBRATION_STEP = 5
+BANDS_PER_OCTAVE = 32
 
 
 class Example(NamedTuple):
@@ -118,13 +119,17 @@ def uniform(*columns: Column | str) -> Column:
 def bounded_sample(rows: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """The rows of least ``priority``: up to ``max_rows``, with up to ``max_bytes`` of ``bytes``.
 
-    Only those two columns are ranked, so wide rows are not shuffled. A row that would take over a
-    quarter of the bytes is passed over.
+    The rows are first counted in narrow bands of priority, of which there are a few thousand at
+    most, so only the sample itself is ever moved. A row that would take over a quarter of the
+    bytes is passed over.
     """
     rows = rows.where(F.col("bytes") <= max_bytes // 4)
-    first = rows.select("priority", "bytes").orderBy("priority").limit(max_rows).toArrow()
-    count = int(np.searchsorted(np.cumsum(first["bytes"].to_numpy()), max_bytes, side="right"))
-    if not count:
-        return rows.limit(0)
-    chosen = rows.where(F.col("priority") <= first["priority"][count - 1].as_py())
-    return chosen.orderBy("priority").limit(count)
+    band = F.floor(F.log2(F.col("priority") + 2.0**-53) * BANDS_PER_OCTAVE)
+    bands = rows.groupBy(band).agg(F.count("*"), F.sum("bytes"), F.max("bytes"))
+    taken, last = 0, 0
+    for last, count, size, widest in sorted(bands.collect()):
+        fitting = min(count if size <= max_bytes else max_bytes // widest, max_rows - taken)
+        taken, max_bytes = taken + fitting, max_bytes - size
+        if fitting < count:
+            break
+    return rows.where(band <= last).orderBy("priority").limit(taken)

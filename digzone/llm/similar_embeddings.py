@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from digzone.llm.batches import offsets_of, ranges, runs
+from digzone.llm.learning import uniform
 from digzone.llm.multi_index import MultiIndex, fit_codebooks, unit_vectors
 from digzone.operators.components import connected_components
 from digzone.operators.in_task import least_connected
@@ -106,7 +107,8 @@ def _verdicts(distinct: DataFrame, search: IndexSearch) -> DataFrame:
     total, dimensions = lengths.selectExpr("sum(count)", commonest).first()
     if not total:
         return spark.createDataFrame([], VERDICTS)
-    drawn = distinct.orderBy("digest").limit(search.sample_rows).select("vector").toArrow()
+    drawn = distinct.where(uniform("digest") * total < 2 * search.sample_rows + 100)
+    drawn = drawn.orderBy("digest").limit(search.sample_rows).select("vector").toArrow()
     sample = unit_vectors(drawn["vector"].combine_chunks(), dimensions)
     side = min(math.isqrt(total // search.cell_rows) + 1, search.max_centroids, len(sample))
     codebooks = spark.sparkContext.broadcast(fit_codebooks(sample, side, search.seed))
