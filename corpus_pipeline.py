@@ -2,7 +2,8 @@
 
 Every stage is a function of the session, the documents that the stage before it kept, and the
 folder of tables. Its result is written as Parquet and read back for the next, so a lost executor
-never costs more than one stage. All but the last return the columns that they were given.
+never costs more than one stage. All but the last return the columns that they were given, whatever
+their names. Every stage reads whole texts, takes nulls in any column, and passes an empty table.
 
 Run it with ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
@@ -28,9 +29,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Keeps the documents that are more likely than not in one of the corpus's languages.
 
     The model learns from the documents that have a ``lang``, and judges all by their text. Null,
-    empty and letterless texts go. If no document has a ``lang``, none can be identified or stays.
+    empty and letterless texts go. If there is nothing to learn from, no document is rejected.
     """
-    return keep_identified(docs, train_language_model(docs))
+    model = train_language_model(docs)
+    return keep_identified(docs, model) if model.languages else docs
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
