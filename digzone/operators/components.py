@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from digzone.operators.in_task import label_components
 from digzone.operators.keyed import lookup
-from digzone.operators.lineage import materialize
+from digzone.operators.lineage import LoopState, materialize
 
 # What one task may hold.
 EDGES_PER_TASK = 2_000_000
@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """
     if "graph" not in edges.columns:
         edges = edges.withColumn("graph", F.lit(0))
-    edges = materialize(edges.select("graph", "a", "b"))
+    remaining = LoopState()
+    edges = remaining.advance(edges.select("graph", "a", "b"))
     tasks, passes = max(math.ceil(edges.count() / edges_per_task), 1), []
     while tasks:
         labels = materialize(_label_locally(edges, tasks, seed=len(passes)))
@@ -38,7 +39,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             passes.append(labels.withColumnRenamed("label", "component"))
             break
         passes.append(labels.groupBy("graph", "node").agg(F.min("label").alias("component")))
-        edges = materialize(_disagreements(labels))
+        edges = remaining.advance(_disagreements(labels))
         tasks = math.ceil(edges.count() / edges_per_task)
 
     result = passes.pop()

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from digzone.operators.keyed import lookup, union_all
-from digzone.operators.lineage import materialize
+from digzone.operators.lineage import LoopState, materialize
 from digzone.session import concurrently
 
 # Each pass of a flood ends with a write, so several steps share one.
@@ -94,14 +94,14 @@ def _with_shortcuts(links: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _flood(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """Only the nodes whose value rose in the last pass push it on."""
-    state = seeds.selectExpr("node", "value", "true AS rose")
+    state, passes = seeds.selectExpr("node", "value", "true AS rose"), LoopState()
     while True:
         wave, offers = state.where("rose"), [state.selectExpr("node", "value", "value AS before")]
         for _ in range(STEPS_PER_PASS):
             pushed = lookup(wave, links, ["node"], "inner").groupBy(F.col("next").alias("node"))
             wave = pushed.agg(F.max(F.col("value") + F.col("weight")).alias("value"))
             offers.append(wave)
-        state = materialize(
+        state = passes.advance(
             union_all(offers)
             .groupBy("node")
             .agg(F.max("value").alias("value"), F.expr("NOT max(value) <=> max(before) AS rose"))

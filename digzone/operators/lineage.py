@@ -35,7 +35,26 @@ def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     A written table gives later joins its true size and lets them prune columns. ``checkpoint()``
     would pass on the old plan's size estimate, which squares with every self-join of a loop.
     """
-    spark = frame.sparkSession
-    path = new_folder(spark, "stage")
+    return _written(frame, new_folder(frame.sparkSession, "stage"), compression)
+
+
+class LoopState:
+    """``materialize`` for the passes of a loop, of which only the last is kept on disk."""
+
+    def __init__(self) -> None:
+        self._own_folder: str | None = None
+
+    def advance(self, frame: DataFrame) -> DataFrame:
+        """Stores the next state. The frame that the call before returned can then not be read."""
+        spark, earlier = frame.sparkSession, self._own_folder
+        self._own_folder = new_folder(spark, "pass")
+        stored = _written(frame, self._own_folder)
+        if earlier:
+            path = spark._jvm.org.apache.hadoop.fs.Path(earlier)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        return stored
+
+
+def _written(frame: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     frame.write.parquet(path, compression=compression)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from digzone.operators.keyed import lookup, union_all
-from digzone.operators.lineage import materialize
+from digzone.operators.lineage import LoopState
 
 # Each pass ends with a write, so several jumps share one.
 JUMPS_PER_PASS = 3
@@ -36,12 +36,13 @@ def follow_chains(
         *(f"coalesce({name} + onward_{name}, {name}) AS {name}" for name in summed),
         *(f"least({name}, onward_{name}) AS {name}" for name in least),
     ]
-    rows, open_before = materialize(steps.withColumn("last", F.col("node"))), 0
+    state = LoopState()
+    rows, open_before = state.advance(steps.withColumn("last", F.col("node"))), 0
     while (still_open := rows.where("next IS NOT NULL").count()) not in (0, open_before):
         onward = rows.selectExpr("node AS next", *(f"{name} AS onward_{name}" for name in carried))
         for _ in range(JUMPS_PER_PASS):
             rows = lookup(rows, onward, ["next"]).selectExpr(*advanced)
-        rows, open_before = materialize(rows), still_open
+        rows, open_before = state.advance(rows), still_open
     return rows
 
 
@@ -58,7 +59,8 @@ def shortest_routes(links: DataFrame, targets: DataFrame) -> DataFrame:
     rows = union_all(
         [links.where("node != next").select("node", "next", "cost"), targets.select("node")]
     )
-    rows = materialize(
+    state, summary = LoopState(), LoopState()
+    rows = state.advance(
         rows.selectExpr(
             "node",
             "next",
@@ -70,11 +72,11 @@ def shortest_routes(links: DataFrame, targets: DataFrame) -> DataFrame:
     )
     settled = False
     while not settled:
-        ahead = materialize(_ways_on(rows))
+        ahead = summary.advance(_ways_on(rows))
         rows = rows.withColumn("improved", F.lit(False))
         for _ in range(JUMPS_PER_PASS):
             rows = _jump(rows, ahead)
-        rows = materialize(rows)
+        rows = state.advance(rows)
         settled = rows.where("improved").isEmpty()
     reached = ahead.where("onward_cost IS NOT NULL")
     return reached.selectExpr("next AS node", "onward_cost AS cost", "onward_arrival.*")
