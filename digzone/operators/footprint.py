@@ -11,10 +11,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from digzone.functions import planar, shapes
+from digzone.functions import planar
 from digzone.functions.planar import Box, Point, Segment, double
 from digzone.operators.bloom import WORDS
-from digzone.operators.grid import CELL, CellRange, Grid
+from digzone.operators.grid import CELL, CellRange, Grid, with_points
 
 # The pieces of a cell are dealt into lanes of about this many.
 PIECES_PER_LANE = 2048
@@ -24,7 +24,6 @@ WIDEST_RANGE = 1 << 22
 _HASH = "xxhash64(srid, cell_x, cell_y)"
 _WORD = f"pmod(shiftright({_HASH}, 32), {WORDS})"
 _TAG = f"({_HASH} & {2**32 - 1})"
-_EXTENT = f"inline(array(struct({', '.join(planar.as_columns(shapes.EXTENT))})))"
 
 
 class Footprint:
@@ -48,11 +47,11 @@ class Footprint:
         self._words = layer.sparkSession.createDataFrame(words.select(["word", "bits", "crowd"]))
 
     def near(self, layer: DataFrame) -> DataFrame:
-        """Another layer, less the shapes that lie within one cell and miss this layer there."""
+        """Another layer, less the shapes that are void, or lie in one cell and miss this layer."""
         if not self.is_compact:
             return layer
         box, grid = Box.named(), self.grid
-        boxed = grid.locate(layer.selectExpr("*", "shape.srid", _EXTENT), Point(*box[:2]))
+        boxed = grid.locate(_with_extent(layer), Point(*box[:2]))
         return (
             boxed.join(F.broadcast(self._words), _overlaps(_bits(box, grid)), "left")
             .where(f"word IS NOT NULL OR NOT {grid.holds(Point(*box[2:]))}")
@@ -88,17 +87,22 @@ class Footprint:
         )
 
 
+def _with_extent(layer: DataFrame) -> DataFrame:
+    """The rows whose shape can meet anything, with its ``points``, ``srid`` and box."""
+    extent = Box(*(f"array_{end}(points.{axis})" for end in ("min", "max") for axis in "xy"))
+    return with_points(layer.where("shape.srid IS NOT NULL")).selectExpr(
+        "*", "shape.srid", f"inline(array(struct({', '.join(planar.as_columns(extent))})))"
+    )
+
+
 def _words(layer: DataFrame, grid: Grid) -> DataFrame:
     """A vast shape marks only its first cell, since it is never joined on this grid."""
-    box = Box.named()
-    boxes = layer.where(shapes.is_placed()).selectExpr(
-        "shape.srid", f"size({shapes.VERTICES}) AS vertices", _EXTENT
-    )
+    box, boxes = Box.named(), _with_extent(layer)
     for name, low, high in zip(CELL, box[:2], box[2:], strict=True):
         last = grid.index(f"if({box.span} > {double(grid.vast_span)}, {low}, {high})")
         boxes = boxes.selectExpr("*", f"explode(sequence({grid.index(low)}, {last})) AS {name}")
     # A shape's vertices are taken to lie evenly along the cells that it spans.
-    pieces = f"1 + vertices / (1 + {box.span} / {double(grid.size)})"
+    pieces = f"1 + size(points) / (1 + {box.span} / {double(grid.size)})"
     cells = boxes.groupBy("srid", *CELL).agg(
         F.expr(f"bit_or({_bits(box, grid)}) AS bits"),
         F.expr(f"ceil(sum({pieces}) / {PIECES_PER_LANE}) AS lanes"),

@@ -55,10 +55,10 @@ def segments(layer: DataFrame) -> DataFrame:
     ``path_no``, ``vertex_no``, ``starts_path`` and the ends ``x1``, ``y1``, ``x2``, ``y2``. Every
     path is connected, since each vertex of a point shape is numbered as a path of its own.
     """
-    return _segments(_unpacked(layer), attributes(layer))
+    return _segments(with_points(layer), attributes(layer))
 
 
-def _unpacked(layer: DataFrame) -> DataFrame:
+def with_points(layer: DataFrame) -> DataFrame:
     """The rows whose shape is not void, with all its vertices as ``points``.
 
     Exploding an array of one value keeps the optimiser from repeating that value's expression at
@@ -192,7 +192,8 @@ class Grid:
         spine = Segment(*Point.named("lowest."), *Point.named("highest."))
         bottom = self._limited_index(f"{box.min_y} - {reach}", axis=1)
         top = self._limited_index(f"{box.max_y} + {reach}", axis=1)
-        edges = _segments(_with_spine(_unpacked(layer)), [*attributes(layer), "lowest", "highest"])
+        kept = [*attributes(layer), "lowest", "highest"]
+        edges = _segments(_with_spine(with_points(layer)), kept)
         rows = edges.selectExpr("*", f"explode(sequence({bottom}, {top})) AS cell_y")
         return self._within_limit(rows, axis=1).selectExpr(
             "* EXCEPT (lowest, highest)",

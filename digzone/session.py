@@ -14,6 +14,11 @@ CONFIG = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Segment rows repeat most of their bytes, and shrink far more under Zstandard than under LZ4.
     "spark.io.compression.codec": "zstd",
+    # Joining them is much work for few bytes, so small partitions still deserve their own tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Deriving constraints from geometric tests, and printing them in full, only slows planning.
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     # Streams remember every record number they have seen, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

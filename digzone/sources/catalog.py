@@ -75,7 +75,8 @@ class Catalog:
 
     def table(self, name: str) -> DataFrame:
         """A table's declared columns. Raises ``SchemaError`` if one is missing or mistyped."""
-        return self.whole_table(name).selectExpr(*SCHEMAS[name].names)
+        whole, declared = self.whole_table(name), SCHEMAS[name].names
+        return whole if whole.columns == declared else whole.selectExpr(*declared)
 
     def whole_table(self, name: str) -> DataFrame:
         """Like ``table``, with any further columns that the table has."""
@@ -87,8 +88,9 @@ class Catalog:
         """``table``, with any further columns in one struct, where their names disturb no job."""
         whole, declared = self.whole_table(name), SCHEMAS[name].names
         further = [_quoted(column) for column in whole.columns if column.lower() not in declared]
-        packed = [f"struct({', '.join(further)}) AS {FURTHER}"] if further else []
-        return whole.selectExpr(*declared, *packed)
+        if not further:
+            return self.table(name)
+        return whole.selectExpr(*declared, f"struct({', '.join(further)}) AS {FURTHER}")
 
     def publish(self, name: str, updated: DataFrame, output: str | None, **properties) -> DataFrame:
         """Publishes an updated ``table_to_update`` with all its columns in their stored order."""
