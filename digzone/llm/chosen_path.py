@@ -42,12 +42,12 @@ class ChosenPath:
 
     similarity: float = 0.75
     recall: float = 0.99
-    leaf_rows: int = 256
+    leaf_rows: int = 2048
     seed: int = 0
 
     def __post_init__(self) -> None:
         if not (0 < self.similarity <= 1 and 0 < self.recall < 1 and self.leaf_rows > 0):
-            raise ValueError("Similarity and recall must lie between 0 and 1, and a leaf hold a row")
+            raise ValueError("Similarity and recall must lie between 0 and 1; leaves need a row")
 
     @property
     def branching(self) -> float:
@@ -111,7 +111,8 @@ def _judged(members: DataFrame, sketches: DataFrame, search: ChosenPath) -> Data
     def agreement(one: pa.Array, other: pa.Array) -> pa.Array:
         return pa.array((sketch_matrix(one) == sketch_matrix(other)).mean(axis=1))
 
-    pivots = sketches.toDF("pivot", "pivot_sketch").join(members.select("pivot").distinct(), "pivot")
+    chosen = members.select("pivot").distinct()
+    pivots = sketches.toDF("pivot", "pivot_sketch").join(chosen, "pivot")
     compared = materialize(
         lookup(members.join(sketches, "id"), pivots, ["pivot"], "inner")
         .withColumn("agreement", F.arrow_udf(agreement, "double")("sketch", "pivot_sketch"))

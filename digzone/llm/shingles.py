@@ -41,7 +41,7 @@ def fingerprint(shingles: np.ndarray) -> list[int]:
 
 
 class MinHasher:
-    """Minwise tokens of a set: one of 64 bits for each tree's root, and a sketch of single bytes."""
+    """Minwise tokens of a set: one of 64 bits for each tree's root, and a sketch of bytes."""
 
     def __init__(self, trees: int, seed: int) -> None:
         random = np.random.default_rng(seed)
@@ -65,8 +65,8 @@ def sketch_test(values: np.ndarray, offsets: np.ndarray, agreement: float) -> Li
     sketches, least = values.reshape(len(offsets) - 1, SKETCH_BYTES), agreement * SKETCH_BYTES
 
     def linked(one: int, others: np.ndarray) -> np.ndarray:
-        equal = (sketches.take(others, 0) == sketches[one]).view(np.uint8)
-        return equal.sum(axis=1, dtype=np.uint8) >= least
+        equal = (sketches.take(others, 0) == sketches[one]).view(np.uint64)
+        return np.bitwise_count(equal).sum(axis=1, dtype=np.uint8) >= least
 
     return linked
 
