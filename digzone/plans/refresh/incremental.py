@@ -72,6 +72,6 @@ def affected_projects(catalog: Catalog, last_run: datetime) -> DataFrame:
     changed = catalog.layer(LAYER).where((F.col("loaded_at") > since) | aged_out)
 
     buffers = ProbedLayer(pooled_shapes(catalog), catalog.grid)
-    reached = buffers.join(sites(changed, "inspection_id"))
+    reached = buffers.join(materialize(sites(changed, "inspection_id")))
     edited = catalog.table(BUFFERS).where(F.col("edited_at") > since)
     return reached.select("project_id").union(edited.select("project_id").dropna()).distinct()
