@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -16,9 +18,15 @@ from tokenizers import Tokenizer
 
 from digzone.llm.batches import binary_column, offsets_of, slices
 
-SLICE_BYTES = 4 << 20
-CACHED_WORDS = 1 << 19
-WORDS_PER_CALL = 1 << 10
+SLICE_BYTES = 8 << 20
+CACHED_PIECES = 1 << 20
+PIECES_PER_CALL = 1 << 9
+
+# Normalisation leaves each Latin-1 letter one letter, so punctuation after one is a word apart.
+PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+PLAIN_LETTERS = "".join(letter for letter in map(chr, range(256)) if re.match(PLAIN_WORD, letter))
+# Apostrophes and brackets are left out, since they can belong to contractions and special tokens.
+PUNCTUATION = '.,;:!?"#$%&*+-='
 
 
 @dataclass(frozen=True)
@@ -44,39 +52,73 @@ class TextEncoder:
 
 
 class WordEncoder(TextEncoder):
-    """Encodes each distinct word once, and remembers the words that it has used last."""
+    """Gives the tokenizer each distinct piece once, and remembers a bounded number of them.
+
+    A plain word is two pieces, its letters in lower case and its punctuation, so all its spellings
+    share their work. Any other word is one piece.
+    """
 
     def __init__(self, definition: str, dtype: str) -> None:
         super().__init__(definition, dtype)
-        self._words = pa.array([], pa.string())
-        self._ids = self._encode_words(self._words)
+        vocabulary = self._tokenizer.get_vocab()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+        self._pieces = pa.array([], pa.string())
+        self._ids = self._encoded(self._pieces, self._encode_apart)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.flatten().dictionary_encode()
-        ids = self._ids_of(words.dictionary).take(words.indices)
+        ids = self._word_ids(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()]
 
-    def _ids_of(self, words: pa.Array) -> pa.Array:
-        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        letters = pc.ascii_rtrim(words, PUNCTUATION)
+        plain = pc.match_substring_regex(letters, PLAIN_WORD)
+        heads = pc.if_else(plain, pc.ascii_lower(letters), words)
+        tails = pc.if_else(plain, pc.utf8_ltrim(words, PLAIN_LETTERS), "")
+        pieces = pa.concat_arrays([heads, tails]).dictionary_encode()
+        in_turn = pieces.indices.to_numpy().reshape(2, len(words)).T.ravel()
+        ids = self._piece_ids(pieces.dictionary).take(in_turn)
+        return pa.LargeListArray.from_arrays(ids.offsets.to_numpy()[::2].copy(), ids.values)
+
+    def _piece_ids(self, pieces: pa.Array) -> pa.Array:
+        asked = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
+        places = np.full(len(pieces), -1)
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._encode_words(words.take(new))]).take(places)
-        older = np.flatnonzero(asked < 0)[: max(CACHED_WORDS - len(words), 0)]
-        self._words = pa.concat_arrays([words, self._words.take(older)])
-        self._ids = pa.concat_arrays([ids, self._ids.take(older)])
+        plain = np.array(pc.match_substring_regex(pieces.take(new), PLAIN_WORD), bool)
+        for some, encode in ((new[plain], self._encode_joined), (new[~plain], self._encode_apart)):
+            places[some] = len(self._pieces) + np.arange(len(some))
+            self._pieces = pa.concat_arrays([self._pieces, pieces.take(some)])
+            self._ids = pa.concat_arrays([self._ids, self._encoded(pieces.take(some), encode)])
+        ids = self._ids.take(places)
+        if len(self._pieces) > CACHED_PIECES:
+            self._pieces, self._ids = pieces, ids
         return ids
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        ids, sizes = [], []
-        for start in range(0, len(words), WORDS_PER_CALL):
-            some = words[start : start + WORDS_PER_CALL].to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            sizes += np.bincount(np.array(encoding.word_ids, int), minlength=len(some)).tolist()
-        return pa.LargeListArray.from_arrays(offsets_of(sizes), np.array(ids, self._dtype))
+    def _encoded(self, pieces: pa.Array, encode: Callable) -> pa.Array:
+        ids, sizes = [np.empty(0, self._dtype)], [np.empty(0, int)]
+        for start in range(0, len(pieces), PIECES_PER_CALL):
+            more, counts = encode(pieces[start : start + PIECES_PER_CALL].to_pylist())
+            ids.append(more)
+            sizes.append(counts)
+        return pa.LargeListArray.from_arrays(offsets_of(np.concatenate(sizes)), np.concatenate(ids))
+
+    def _encode_apart(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces end to end, and how many each has."""
+        encoding = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(encoding.word_ids, int), minlength=len(pieces))
+        return np.array(encoding.ids, self._dtype), sizes
+
+    def _encode_joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same at half the cost, if the ids themselves show where each word ends."""
+        (encoding,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, self._dtype)
+        sizes = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+        return (ids, sizes) if len(sizes) == len(words) else self._encode_apart(words)
 
 
 def tokenize(
@@ -84,8 +126,9 @@ def tokenize(
 ) -> TokenizedCorpus:
     """The ids of every whole ``text``, without special tokens but followed by ``end_id``.
 
-    Set ``by_word`` for a tokenizer that drops white space and encodes each word by itself, as
-    WordPiece and BPE with word ends do. The ids are then the same at a fraction of the cost.
+    Set ``by_word`` for a tokenizer that lower-cases, drops white space and encodes words apart from
+    each other and from punctuation, as uncased WordPiece and BPE with word ends do. The ids are
+    then the same at a fraction of the cost.
 
     A null or empty text is just the end id. Every row is kept, whatever its ``doc_id``, and other
     columns are ignored. The file is read here and sent to the executors.
@@ -99,6 +142,8 @@ def tokenize(
         # A worker keeps a broadcast value between tasks, and with it the words that it knows.
         held = shared.value
         if "encoder" not in held:
+            # A task has one core, so the tokenizer is not to start threads of its own.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
             held["encoder"] = (WordEncoder if by_word else TextEncoder)(held["definition"], dtype)
         for batch in batches:
             for rows in slices(batch, "text", SLICE_BYTES):

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -63,25 +63,29 @@ def test_any_block_decodes_by_itself(vocabulary, limit):
 
 
 def test_encoding_by_word_equals_encoding_whole_texts(monkeypatch):
-    monkeypatch.setattr(tokenizing, "CACHED_WORDS", 40)
+    monkeypatch.setattr(tokenizing, "CACHED_PIECES", 40)
     definition = Tokenizer.from_file(tokenizer_file()).to_str()
-    by_word, whole = tokenizing.WordEncoder(definition, "<u2"), tokenizing.TextEncoder(definition, "<u2")
-    awkward = ["<|endoftext|>", "it's", " ", "\n\x0b", "\x1c", " ", "́", "ΟΔΟΣ", "İ", "12"]
+    by_word = tokenizing.WordEncoder(definition, "<u2")
+    whole = tokenizing.TextEncoder(definition, "<u2")
+    awkward = "<|endoftext|> <|ENDOFTEXT|> it 's ' ΟΔΟΣ İ J Éß 12 . !? \u0301 \u030c".split()
+    awkward += [" ", " ", "\n\x0b", "\x1c", "\xa0"]
     pieces = st.lists(st.sampled_from(awkward) | st.text(max_size=4), max_size=12).map("".join)
 
-    @settings(deadline=None)
-    @given(st.lists(pieces, min_size=1, max_size=5))
+    @settings(deadline=None, max_examples=300)
+    @given(st.lists(pieces, min_size=1, max_size=5).map(pa.array))
+    @example(pa.array([" ".join(a + b for a in awkward for b in awkward)]))
     def check(texts):
-        assert all(map(np.array_equal, by_word.encode(pa.array(texts)), whole.encode(pa.array(texts))))
+        assert all(map(np.array_equal, by_word.encode(texts), whole.encode(texts)))
 
     check()
 
 
-@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
-def test_files_round_trip_in_id_order(spark, output, name, by_word):
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_files_round_trip_in_id_order(spark, output, name):
     rows = [(n * 37 % 50, prose(n, n, "cc")) for n in range(50)] + odd_documents()
     docs = with_clashes(frame(spark, rows))
-    write_token_files(tokenizing.tokenize(docs, tokenizer_file(name), 70_000, by_word), output, 12, 16)
+    corpus = tokenizing.tokenize(docs, tokenizer_file(name), 70_000, name.startswith("word"))
+    write_token_files(corpus, output, max_bits=12, block_ids=16)
 
     read = sorted(records(read_token_files(spark, output)), key=lambda row: row["start"])
     found = [(row["doc_id"], np.frombuffer(row["ids"], "<u4").tolist()) for row in read]
@@ -90,7 +94,8 @@ def test_files_round_trip_in_id_order(spark, output, name, by_word):
         (doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 70_000])
         for doc_id, text, *_ in rows
     )
-    assert [doc_id for doc_id, _ in found] == [*sorted(r[0] for r in rows if r[0] is not None), None, None]
+    in_order = sorted(row[0] for row in rows if row[0] is not None)
+    assert [doc_id for doc_id, _ in found] == [*in_order, None, None]
     assert [row["start"] for row in read] == [0, *accumulate(len(ids) for _, ids in found)][:-1]
 
 
