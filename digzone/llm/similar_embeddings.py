@@ -5,7 +5,8 @@ vector is filed in its cell. A brute-force search for some of the sample then me
 cells a traversal must visit to reach the target recall. Finally every vector visits that many.
 
 The cells are packed into blocks of bounded size, a crowded cell taking several, and a vector is
-sent once to each block that it visits. A block with many visitors is repeated in several lanes.
+sent once to each block that it visits. A pair needs to meet only once, so a vector leaves out the
+cells that are numbered below its own. A block with many visitors is repeated in several lanes.
 Tasks return counts of links and a spanning forest, never the pairs.
 """
 
@@ -189,7 +190,7 @@ def _tiles(filed: DataFrame, codebooks: Broadcast, probes: int, block_rows: int)
             cell, draw = rows["cell"].to_numpy(), rows["draw"].to_numpy()
             home = (starts[cell] + draw % (starts[cell + 1] - starts[cell])) // block_rows
             visited = index.nearest_cells(unit_vectors(rows["vector"], index.dimensions), probes)
-            visitor, block, visits = _visits_by_block(visited, starts, block_rows)
+            visitor, block, visits = _visits_by_block(cell, visited, starts, block_rows)
             sent = rows.take(np.concatenate([np.arange(len(rows)), visitor]))
             blocks = pa.array(np.concatenate([home, block]))
             visits = pa.concat_arrays([pa.nulls(len(rows), visits.type), visits])
@@ -209,12 +210,13 @@ def _tiles(filed: DataFrame, codebooks: Broadcast, probes: int, block_rows: int)
     )
 
 
-def _visits_by_block(visited: np.ndarray, starts: np.ndarray, block_rows: int):
-    """Groups each vector's cells by the blocks that they lie in. Empty cells lie in none."""
+def _visits_by_block(own: np.ndarray, visited: np.ndarray, starts: np.ndarray, block_rows: int):
+    """Groups each vector's cells, from its own up, by their blocks. Empty cells lie in none."""
     visitor = np.repeat(np.arange(len(visited)), visited.shape[1])
     cell = np.sort(visited, axis=1).ravel()
     first, last = starts[cell] // block_rows, (starts[cell + 1] - 1) // block_rows
-    blocks = np.where(starts[cell + 1] > starts[cell], last - first + 1, 0)
+    wanted = (cell >= own[visitor]) & (starts[cell + 1] > starts[cell])
+    blocks = np.where(wanted, last - first + 1, 0)
     visitor, cell, block = visitor.repeat(blocks), cell.repeat(blocks), ranges(first, blocks)
     begins = np.flatnonzero(np.diff(visitor, prepend=-1) | np.diff(block, prepend=-1))
     visits = pa.ListArray.from_arrays(np.append(begins, len(cell)), cell.astype(np.int32))
@@ -222,11 +224,11 @@ def _visits_by_block(visited: np.ndarray, starts: np.ndarray, block_rows: int):
 
 
 def _verify(tile: pa.Table, cosine: float) -> pa.Table:
-    """Compares the residents of each cell with its visitors. The lesser id finds the link."""
+    """Compares the residents of each cell with the visitors that precede them by cell and id."""
     vectors, visits = tile["vector"].combine_chunks(), tile["visits"].combine_chunks()
     vectors = unit_vectors(vectors, len(vectors[0]))
     nodes, ids, copies, cells = (tile[name].to_numpy() for name in ("node", "id", "copies", "cell"))
-    rank = np.unique(np.column_stack([ids, nodes]), axis=0, return_inverse=True)[1]
+    rank = np.unique(np.column_stack([cells, ids, nodes]), axis=0, return_inverse=True)[1]
     residents = np.flatnonzero(visits.is_null().to_numpy(zero_copy_only=False))
     residents = residents[np.argsort(cells[residents])]
     order = np.argsort(visits.flatten().to_numpy())
