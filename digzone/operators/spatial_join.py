@@ -292,4 +292,6 @@ def sites(
     before they are shuffled. The ``key`` is the least ``record`` of the group; it is unique as
     long as rows with the same record number are copies.
     """
-    return rows.groupBy("shape", *by).agg(F.min(record).alias(key), *measures)
+    # A measure of strings makes Spark sort the groups, which a leading hash keeps cheap.
+    groups = rows.groupBy(F.xxhash64("shape").alias("shape_hash"), "shape", *by)
+    return groups.agg(F.min(record).alias(key), *measures).drop("shape_hash")
