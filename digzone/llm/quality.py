@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from digzone.llm.batches import offsets_of, text_function
 from digzone.llm.decontamination import NORMAL_BYTES, normal_words
 from digzone.llm.learning import (
+    BANDS_PER_OCTAVE,
     Example,
     Ftrl,
     Training,
@@ -53,7 +54,7 @@ KIND_OF_BYTE = np.array([[chr(n) in kind for n in range(256)] for kind in CHARAC
 
 @dataclass(frozen=True)
 class CoTraining:
-    """In each of the ``rounds``, a view teaches ``taught_per_round`` more documents than before.
+    """In each of the ``rounds``, a view teaches about ``taught_per_round`` more rows than before.
 
     It must give them at least the probability ``confidence``. ``training`` bounds the sample of
     labelled documents, and by the same figures all that is taught in one round.
@@ -135,7 +136,7 @@ def _co_trained(features: DataFrame, labels: DataFrame, settings: CoTraining) ->
         )
         unlabelled = lookup(scored, labels, ["doc_id"], "left_anti")
         count = number * settings.taught_per_round
-        lessons = _lessons(unlabelled, count, share, settings.confidence)
+        lessons = surest_rows(unlabelled, count, share, settings.confidence)
         taught = _collected(features.join(F.broadcast(materialize(lessons)), "priority"), training)
         for view in VIEWS:
             from_other = taught.filter(pc.field("teacher") != view)
@@ -149,17 +150,31 @@ def _co_trained(features: DataFrame, labels: DataFrame, settings: CoTraining) ->
     return {"score": (log_odds["content"] + log_odds["page"] - prior) / temperature, **log_odds}
 
 
-def _lessons(unlabelled: DataFrame, count: int, share: float, confidence: float) -> DataFrame:
-    """The ``count`` rows that each view is surest of, with the classes in their labelled shares."""
-    opinions = unlabelled.unpivot("priority", list(VIEWS), "teacher", "log_odds")
-    sure = opinions.where(F.abs("log_odds") >= math.log(confidence / (1 - confidence)))
-    surest = Window.partitionBy("teacher", "label").orderBy(F.abs("log_odds").desc(), "priority")
-    quota = F.when(F.col("label") == 1, share).otherwise(1 - share) * count
-    # The constant bound lets every task drop all but its own best rows before the shuffle.
+def surest_rows(scored: DataFrame, count: int, share: float, confidence: float) -> DataFrame:
+    """The ``priority`` and ``label`` of about ``count`` rows that each ``teacher`` is surest of.
+
+    ``scored`` has a uniform ``priority`` and the log odds of each view. The class 1 gets ``share``
+    of the count. Rows are only counted in narrow bands of sureness, never ranked, and the band in
+    which a quota ends is drawn from by priority. So any number of equal scores costs nothing more.
+    """
+    opinions = scored.unpivot("priority", list(VIEWS), "teacher", "log_odds")
+    sure = materialize(
+        opinions.where(F.abs("log_odds") >= math.log(confidence / (1 - confidence))).selectExpr(
+            "priority",
+            "teacher",
+            "int(log_odds > 0) AS label",
+            f"floor(log2(1 + abs(log_odds)) * {BANDS_PER_OCTAVE}) AS band",
+        )
+    )
+    bands = sure.groupBy("teacher", "label", "band").count()
+    surest_first = Window.partitionBy("teacher", "label").orderBy(F.desc("band"))
+    surer = F.sum("count").over(surest_first) - F.col("count")
+    quota = F.ceil(F.when(F.col("label") == 1, share).otherwise(1 - share) * count)
+    drawn = bands.withColumn("drawn", (quota - surer) / F.col("count")).where("drawn > 0")
+    # Every band that is drawn from holds a row of a quota, which bounds the broadcast.
     return (
-        sure.withColumn("label", (F.col("log_odds") > 0).cast("int"))
-        .withColumn("place", F.row_number().over(surest))
-        .where((F.col("place") <= count) & (F.col("place") <= F.ceil(quota)))
+        sure.join(F.broadcast(drawn), ["teacher", "label", "band"])
+        .where("priority < drawn")
         .select("priority", "teacher", "label")
         .distinct()
     )

@@ -2,7 +2,8 @@ from __future__ import annotations
 
 import numpy as np
 
-from digzone.llm.quality import CoTraining, score_documents
+from digzone.llm.learning import uniform
+from digzone.llm.quality import CoTraining, score_documents, surest_rows
 from digzone.llm.rows import read_table
 from tests.llm.corpus import bag, frame, odd_documents, prose, records, with_clashes
 
@@ -25,6 +26,20 @@ def test_one_view_teaches_the_other_what_the_labels_do_not_show(spark):
     assert alone["quality_content"] > 0.3 and taught["quality_content"] < 0.1
 
 
+def test_the_surest_rows_fill_their_quotas_even_among_equal_scores(spark):
+    scored = spark.range(30_000).withColumn("priority", uniform("id"))
+    scored = scored.selectExpr("*", "(id - 15000) / 1000 AS content", "if(id < 20, -9, 5D) AS page")
+    lessons = records(surest_rows(scored, 1000, 0.7, 0.95).join(scored, "priority"))
+
+    def taught(teacher: str, label: int) -> list[int]:
+        return [row["id"] for row in lessons if (row["teacher"], row["label"]) == (teacher, label)]
+
+    assert abs(len(taught("content", 1)) - 700) < 50 and min(taught("content", 1)) > 28_900
+    assert abs(len(taught("content", 0)) - 300) < 50 and max(taught("content", 0)) < 700
+    assert abs(len(taught("page", 1)) - 700) < 100
+    assert sorted(taught("page", 0)) == list(range(20))
+
+
 def test_held_out_accuracy_and_calibration_on_the_sample_corpus(spark, town):
     docs, labels = (read_table(spark, town, name) for name in ("documents", "labels"))
     scores = score_documents(docs, labels.where("doc_id % 4 != 0"), ("quality", "toxic"))
