@@ -26,6 +26,9 @@ CONFIG = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Most jobs generate the same geometry code, which is slow to compile. Let them share it.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # With a class loader per session, every name that the compiler tries is a remote request.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows planning severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
