@@ -10,6 +10,8 @@ from digzone.functions.codes import code
 from digzone.functions.planar import Point, as_columns, double
 from digzone.functions.times import HOUR, micros, micros_between, timestamp, years_before
 from digzone.operators.density import density_clusters
+from digzone.operators.footprint import Footprint
+from digzone.operators.grid import Grid
 from digzone.operators.keyed import lookup
 from digzone.operators.lineage import materialize
 from digzone.operators.sequences import sessions
@@ -26,6 +28,8 @@ SKETCH_BITS = 16
 QUANTILE_ACCURACY = 10_000
 QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 
+PLACE = ["at_point", "place_x", "place_y", "own_place"]
+
 
 def request_counts_by_business_line(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
@@ -78,18 +82,15 @@ def capital_project_call_effect(
         .where("start_date <= finish_date")
         .where(F.col("finish_date") <= timestamp(years_before(catalog.settings.as_of, 1)))
     )
-    calls = catalog.layer("work_requests").where("request_date IS NOT NULL")
-    places = materialize(sites(calls, "request_id"))
-    outlines = lookup(catalog.layer("project_boundaries"), finished, [key], "inner")
-    covered = (
-        spatial_join(outlines, places, catalog.grid).drop("boundary_id", "edges_meet").distinct()
-    )
+    calls = _with_place(catalog.layer("work_requests").where("request_date IS NOT NULL"))
+    outlines = materialize(lookup(catalog.layer("project_boundaries"), finished, [key], "inner"))
+    covered = _places_met(outlines, calls, catalog.grid).drop("boundary_id").distinct()
 
     before = "request_date >= start_date - INTERVAL 365 DAYS AND request_date < start_date"
     after = "request_date > finish_date AND request_date <= finish_date + INTERVAL 365 DAYS"
-    dated = calls.select("request_id", "request_date", "shape").distinct()
+    dated = calls.select("request_id", "request_date", *PLACE).distinct()
     counts = (
-        lookup(dated, lookup(covered, places, ["site_id"], "inner"), ["shape"], "inner")
+        lookup(dated, covered, PLACE, "inner")
         .groupBy(key)
         .agg(
             F.count_if(F.expr(before)).alias("calls_before"),
@@ -212,7 +213,7 @@ def approx_closing_time_quantiles(
     """Estimates typical and worst hours to close a call, by line of business and place."""
     catalog = Catalog(spark, source, settings)
     hours = micros_between(F.col("request_date"), F.col("closed_date")) / micros(HOUR)
-    closed = (
+    closed = _with_place(
         catalog.layer("work_requests")
         .where("closed_date >= request_date")
         .select(
@@ -222,18 +223,35 @@ def approx_closing_time_quantiles(
             "shape",
         )
     )
-    places = materialize(sites(closed, "request_id"))
-    met = (
-        spatial_join(views.buffer_shapes(catalog), places, catalog.grid)
-        .select("site_id")
-        .distinct()
-    )
+    met = _places_met(views.buffer_shapes(catalog), closed, catalog.grid).groupBy(PLACE).count()
     quantiles = F.percentile_approx("hours", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        lookup(closed.distinct(), places.join(met, "site_id"), ["shape"])
-        .groupBy("line_of_business", F.col("site_id").isNotNull().alias("in_buffer"))
+        lookup(closed.drop("shape").distinct(), met, PLACE)
+        .groupBy("line_of_business", F.col("count").isNotNull().alias("in_buffer"))
         .agg(
             F.count("*").alias("call_count"),
             *(quantiles[number].alias(name) for number, name in enumerate(QUANTILES)),
         )
     )
+
+
+def _with_place(calls: DataFrame) -> DataFrame:
+    """Adds ``PLACE``, a flat key without nulls that stands in for the shape of calls of one SRID.
+
+    All calls at one plain point share their place. A call of any other shape has its own.
+    """
+    one_vertex = "shape.kind = 'point' AND size(shape.paths) = 1 AND size(get(shape.paths, 0)) = 1"
+    at_point = F.coalesce(~shapes.is_void() & F.expr(one_vertex), F.lit(False))
+    return calls.withColumn("at_point", at_point).selectExpr(
+        "*",
+        f"if(at_point, {shapes.FIRST_VERTEX.x}, 0D) AS place_x",
+        f"if(at_point, {shapes.FIRST_VERTEX.y}, 0D) AS place_y",
+        "if(at_point, 0, request_id) AS own_place",
+    )
+
+
+def _places_met(zones: DataFrame, calls: DataFrame, grid: Grid) -> DataFrame:
+    """Each zone's attributes with every ``PLACE`` that it meets. A busy place is tested once."""
+    footprint = Footprint(zones, grid)
+    places = footprint.near(calls.select(*PLACE, "shape")).distinct()
+    return spatial_join(zones, places, grid, footprint).drop("edges_meet")
