@@ -29,6 +29,8 @@ SET_OVERHEAD = 500
 # One member of a block in this many is also compared with the next block.
 OVERLAP_STEP = 8
 
+DOCUMENT = ["doc_id", "text_hash"]
+
 
 def find_near_duplicates(
     docs: DataFrame,
@@ -46,6 +48,13 @@ def find_near_duplicates(
     text are grouped by their texts, and the id may connect those groups. Other columns are
     ignored, and an empty table gives an empty result.
     """
+    return _grouped(docs, words_per_shingle, search, block_shingles).drop("text_hash")
+
+
+def _grouped(
+    docs: DataFrame, words_per_shingle: int, search: ChosenPath, block_shingles: int
+) -> DataFrame:
+    """``find_near_duplicates``, with a ``text_hash`` that tells apart the rows of a repeated id."""
     docs = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
     sketched = materialize(_sketched(docs, words_per_shingle, search))
     searched = "n_shingles > 0 AND doc_id IS NOT NULL"
@@ -64,10 +73,10 @@ def find_near_duplicates(
     classes = sets.join(components, "doc_id", "left").selectExpr(
         "id", "check", "true AS searched", "coalesce(component, doc_id) AS component"
     )
-    rows = sketched.selectExpr("doc_id", "n_shingles", "id", "check", f"{searched} AS searched")
+    rows = sketched.selectExpr(*DOCUMENT, "n_shingles", "id", "check", f"{searched} AS searched")
     return (
         lookup(rows, classes, ["id", "check", "searched"])
-        .selectExpr("doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id")
+        .selectExpr(*DOCUMENT, "n_shingles", "coalesce(component, doc_id) AS component_id")
         .withColumn("kept", F.expr("doc_id <=> component_id"))
     )
 
@@ -77,20 +86,21 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, with their columns as they are.
 
-    Of the rows that repeat both a kept id and a text, one stays. Rows without an id all stay. Only
-    the documents that may be affected are shuffled.
+    Of the rows that repeat both a kept id and a text, one stays. Different texts under one id stay
+    or go each by itself. Rows without an id all stay. Only the documents that may be affected are
+    shuffled.
     """
     affected = materialize(
-        find_near_duplicates(docs, words_per_shingle, search)
+        _grouped(docs, words_per_shingle, search, SHINGLES_PER_BLOCK)
         .where("doc_id IS NOT NULL")
-        .groupBy("doc_id")
+        .groupBy(DOCUMENT)
         .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
         .where("NOT kept OR rows > 1")
     )
-    rows = packed(docs, doc_id=F.col("doc_id").cast("bigint"))
-    named, suspects = rows.where("doc_id IS NOT NULL"), BloomFilter(affected, "doc_id")
-    judged = lookup(suspects.passing(named), affected, ["doc_id"]).where("kept IS NOT FALSE")
-    repeats = Window.partitionBy("doc_id", F.xxhash64("row.text")).orderBy("doc_id")
+    rows = packed(docs, doc_id=F.col("doc_id").cast("bigint"), text_hash=F.xxhash64(utf8("text")))
+    named, suspects = rows.where("doc_id IS NOT NULL"), BloomFilter(affected, *DOCUMENT)
+    judged = lookup(suspects.passing(named), affected, DOCUMENT).where("kept IS NOT FALSE")
+    repeats = Window.partitionBy(DOCUMENT).orderBy("doc_id")
     spared = judged.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
     untouched = suspects.failing(named).union(rows.where("doc_id IS NULL"))
     return unpacked(untouched.select("row").union(spared.select("row")))
@@ -105,7 +115,8 @@ def _sketched(docs: DataFrame, words_per_shingle: int, search: ChosenPath) -> Da
 
     fields = "n_shingles: bigint, id: bigint, check: bigint, roots: array<bigint>, sketch: binary"
     sketched = text_function(sketch, f"struct<{fields}>")(F.col("text"))
-    return docs.select("doc_id", sketched.alias("set")).select("doc_id", "set.*")
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sketched.alias("set"))
+    return hashed.select(*DOCUMENT, "set.*")
 
 
 def _with_shingles(members: DataFrame, docs: DataFrame, words_per_shingle: int) -> DataFrame:

@@ -88,6 +88,13 @@ def test_odd_rows_are_kept_and_repeats_are_dropped(spark):
     assert bag(records(drop_near_duplicates(docs))) == sorted(expected)
 
 
+def test_a_copy_goes_even_if_another_text_under_its_id_stays(spark):
+    original, other = prose("original", 200), prose("other", 200)
+    rows = [(1, original), (2, original), (2, other), (3, edited(original, 0, 1)), (3, None)]
+    kept = drop_near_duplicates(frame(spark, rows)).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept)) == [(1, original), (2, other), (3, None)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(frame(spark, [])).count() == 0
 
