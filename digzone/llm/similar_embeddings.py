@@ -31,6 +31,8 @@ from digzone.operators.keyed import lookup, spread
 from digzone.operators.lineage import materialize
 
 ROWS_PER_STEP = 512
+# A lane takes this many visitors for each resident, so repeating the residents adds little.
+VISITORS_PER_RESIDENT = 4
 # Imagined neighbours that lie exactly at the threshold count as this many measured queries. They
 # decide the number of cells where the sample finds few real neighbours.
 PRIOR_QUERIES = 5
@@ -43,7 +45,7 @@ class IndexSearch:
 
     The codebooks have up to ``max_centroids`` entries, to leave about ``cell_rows`` vectors in a
     cell. They are fitted on at most ``sample_rows`` vectors, of which ``recall_queries`` are
-    searched by brute force. A task compares about ``block_rows`` vectors with as many visitors.
+    searched by brute force. A task compares about ``block_rows`` vectors with a lane of visitors.
     """
 
     cosine: float = 0.9
@@ -199,12 +201,14 @@ def _tiles(filed: DataFrame, codebooks: Broadcast, probes: int, block_rows: int)
     drawn = filed.withColumn("draw", F.xxhash64("node"))
     schema = f"{drawn.schema.toNullable().toDDL()}, block bigint, visits array<int>"
     routed = materialize(drawn.mapInArrow(route, schema))
-    lanes = routed.groupBy("block").agg(F.ceil(F.count("visits") / block_rows).alias("lanes"))
+    needed = F.ceil(F.count("visits") / (VISITORS_PER_RESIDENT * block_rows)).alias("lanes")
+    # Stored, the lanes have a known size, and while that is small no vector moves to meet them.
+    lanes = materialize(routed.groupBy("block").agg(needed).where("lanes > 0"))
     lane = F.when(F.col("visits").isNull(), F.sequence(F.lit(0), F.col("lanes") - 1)).otherwise(
         F.array(F.pmod("draw", "lanes"))
     )
     return (
-        lookup(routed, lanes.where("lanes > 0"), ["block"], "inner")
+        lookup(routed, lanes, ["block"], "inner")
         .withColumn("lane", F.explode(lane))
         .select(*filed.columns, "visits", F.xxhash64("block", "lane").alias("tile"))
     )
