@@ -1,4 +1,4 @@
-"""Each operator applied to a folder of corpus tables, with one row of figures for each input row.
+"""Each operator applied to a folder of corpus tables, with its result as rows of plain figures.
 
 The folder holds ``documents``, ``benchmark``, ``labels``, ``embeddings`` and ``conversations`` as
 ``<name>.parquet``. Texts, spans and ids are reported by counts and digests, so that two runs are
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from digzone.llm.chat import format_conversations, masked_text, parse_turns
 from digzone.llm.decontamination import find_contamination
 from digzone.llm.language import identify_languages, train_language_model
+from digzone.llm.lexical_search import search_documents
+from digzone.llm.license_texts import COMMON_NAMES, TEMPLATES
+from digzone.llm.licenses import find_licenses
 from digzone.llm.mixing import cyclic_weights, plan_mix, word_count
 from digzone.llm.near_duplicates import find_near_duplicates
 from digzone.llm.quality import score_documents
@@ -131,6 +134,32 @@ def passage_removals(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """The licenses of each document, and where it names one of the four most common.
+
+    Those names give the base columns. ``labels`` adds all other templates that match, and
+    ``score`` is the best containment of any, or 0.
+    """
+    found = find_licenses(read_table(spark, tables, "documents"), TEMPLATES)
+    base = F.filter("licenses", lambda entry: entry["template"] < len(COMMON_NAMES))
+    return found.withColumn("base", base).selectExpr(
+        "doc_id",
+        "n_words",
+        "aggregate(base.places, 0L, (total, places) -> total + places) AS n_base",
+        "array_min(base.first_word) AS first_word",
+        "array_max(base.last_word) AS last_word",
+        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(sort_array(array_distinct(licenses.label)), ',') AS labels",
+        "coalesce(array_max(licenses.score), 0D) AS score",
+    )
+
+
+def benchmark_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The twenty documents that best match each benchmark item by BM25."""
+    docs, items = (read_table(spark, tables, name) for name in ("documents", "benchmark"))
+    return search_documents(docs, items)
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Formats conversations, and digests the turns and the masked text that the output holds."""
     formatted = F.col("formatted")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable, Sequence
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,24 @@ def bag(rows: Iterable) -> list[str]:
     return sorted(map(repr, rows))
 
 
+def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
+    """Compares names, types and rows with a DuckDB statement over a folder's corpus tables."""
+    with duckdb.connect() as database:
+        for name in ("documents", "benchmark", "embeddings"):
+            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        expected = database.sql(sql).to_arrow_table()
+    found = result.toArrow()
+    assert found.column_names == expected.column_names
+    assert found.schema.types == expected.schema.types
+    assert len(expected) and bag(found.to_pylist()) == bag(expected.to_pylist())
+
+
+def plain_words(text: str | None) -> list[str]:
+    """The runs of letters, digits and characters beyond ASCII, with only A-Z lower-cased."""
+    kept = (c if not c.isascii() else c.lower() if c.isalnum() else " " for c in text or "")
+    return [word for word in "".join(kept).split(" ") if word]
+
+
 def with_clashes(docs: DataFrame) -> DataFrame:
     names = [name for name in [*CLASHING, "with.dot"] if name not in docs.columns]
     return docs.select("*", *(F.lit(f"my {name}").alias(name) for name in names))
