@@ -4,7 +4,8 @@ A geometric test has some hundred terms. Written as text it reaches the JVM in o
 same test built from ``Column`` operators costs about a second of planning for every join.
 
 Predicates subtract before they multiply and never divide, so they are exact while the products
-fit a double. For coordinates in sixteenths of a foot that holds up to 800 miles apart.
+fit a double. For coordinates in sixteenths of a foot that holds up to 800 miles apart. The module
+``orientation`` has the test that is exact for any coordinates.
 """
 
 from __future__ import annotations
@@ -149,6 +150,16 @@ def x_at_height(segment: Segment, y: str) -> str:
     return f"({segment.x1} + try_divide({segment.dx} * ({y} - {segment.y1}), {segment.dy}))"
 
 
+def x_near_height(segment: Segment, y: str, if_level: float = 0, rise: str | None = None) -> str:
+    """The x of the segment's point that is nearest to height ``y``; it cannot overflow.
+
+    If the segment's ``rise`` is 0, that point lies the share ``if_level`` along it.
+    """
+    unbounded = f"try_divide({y} - {segment.y1}, {rise or segment.dy})"
+    share = clamp(f"coalesce({unbounded}, {double(if_level)})", "0D", "1D")
+    return f"({segment.x1} * (1D - {share}) + {segment.x2} * {share})"
+
+
 def height_at_x(segment: Segment, x: str) -> str:
     """The height of the segment's line at ``x``; null if the segment is vertical."""
     return f"({segment.y1} + try_divide({segment.dy} * ({x} - {segment.x1}), {segment.dx}))"

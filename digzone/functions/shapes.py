@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 from digzone.functions import planar
 from digzone.functions.planar import Box, Point, Segment
 
+
+def extent(vertices: str) -> Box:
+    """The box around an array of vertices."""
+    return Box(*(f"array_{end}({vertices}.{axis})" for end in ("min", "max") for axis in "xy"))
+
+
 VERTICES = "flatten(shape.paths)"
 FIRST_VERTEX = Point.named(f"get({VERTICES}, 0).")
 LAST_VERTEX = Point.named(f"try_element_at({VERTICES}, -1).")
-EXTENT = Box(
-    f"array_min({VERTICES}.x)",
-    f"array_min({VERTICES}.y)",
-    f"array_max({VERTICES}.x)",
-    f"array_max({VERTICES}.y)",
-)
+EXTENT = extent(VERTICES)
 HAS_KNOWN_KIND = "shape.kind IN ('point', 'line', 'polygon')"
 
 # What the formula given to `each_segment` is written in.
@@ -35,10 +36,13 @@ def are_finite(values: str) -> str:
     return f"NOT arrays_overlap({values}, {not_finite})"
 
 
+_IS_FINITE = are_finite(f"concat({VERTICES}.x, {VERTICES}.y)")
+IS_VOID = f"(({HAS_KNOWN_KIND} AND size({VERTICES}) > 0 AND {_IS_FINITE}) IS NOT TRUE)"
+
+
 def is_void() -> Column:
     """Whether the shape is null, of unknown kind, empty, or has a missing or non-finite part."""
-    finite = are_finite(f"concat({VERTICES}.x, {VERTICES}.y)")
-    return F.expr(f"({HAS_KNOWN_KIND} AND size({VERTICES}) > 0 AND {finite}) IS NOT TRUE")
+    return F.expr(IS_VOID)
 
 
 def is_placed() -> Column:

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from digzone.operators.in_task import label_components
 from digzone.operators.keyed import lookup
-from digzone.operators.lineage import LoopState, materialize
+from digzone.operators.lineage import LoopState, materialize, scoped
 
 # What one task may hold.
 EDGES_PER_TASK = 2_000_000
 
 
+@scoped
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For every ``node`` of the undirected edges ``a``-``b``, the least node of its ``component``.
 

@@ -18,7 +18,7 @@ from digzone.operators.components import connected_components
 from digzone.operators.grid import CELL, ROUNDING_SLACK, Grid
 from digzone.operators.keyed import lookup, union_all
 from digzone.operators.lineage import materialize
-from digzone.operators.spatial_join import join_cells
+from digzone.operators.pairing import join_cells
 
 # Two boxes are compared point by point once one of them has at most this many points.
 FEW_POINTS = 32

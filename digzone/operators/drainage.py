@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from digzone.operators.keyed import lookup, union_all
-from digzone.operators.lineage import materialize
+from digzone.operators.lineage import materialize, scoped
+from digzone.operators.pairing import join_cells
 from digzone.operators.routes import follow_chains
 from digzone.operators.sequences import max_before
-from digzone.operators.spatial_join import join_cells
 
 # Intervals are matched with side links in buckets of this many steps.
 BUCKET_STEPS = 1024
@@ -27,6 +27,7 @@ LENGTH_UNITS = 1e9
 EXACT = "decimal(38, 0)"
 
 
+@scoped
 def upstream_totals(pipes: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each group of ``chosen`` pipes, the other pipes from which water reaches one of them.
 

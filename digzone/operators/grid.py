@@ -10,8 +10,7 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,26 +20,29 @@ from digzone.functions.planar import Box, Point, Segment, double
 from digzone.operators.keyed import lookup
 
 CELL = ["cell_x", "cell_y"]
-
-# Widens a computed reach, so that rounding can add a candidate but never lose one.
-ROUNDING_SLACK = 1e-5
-
-# A shape that spans more cells than this is *vast*, as a rule through one stray coordinate. It is
-# handled on a coarser grid, where it spans at most the second number.
-VAST_CELLS, COARSE_CELLS = 2048, 64
-
-
-class CellRange(NamedTuple):
-    """The first and last column and row of a block of cells."""
-
-    first_x: int
-    first_y: int
-    last_x: int
-    last_y: int
-
-    @property
-    def widest(self) -> int:
-        return max(self.last_x - self.first_x, self.last_y - self.first_y) + 1
+PLACE = [*CELL, "srid"]
+# What a piece may have beside the attributes of its layer.
+PIECE_COLUMNS = [
+    *PLACE,
+    *Segment._fields,
+    *("on_ring", "path_no", "vertex_no", "starts_path", "past_spine", "xs", "ys", "lane"),
+]
+# A polygon's spine runs between these two of its vertices.
+SPINE = ["lowest", "highest"]
+SPINE_SEGMENT = Segment(*Point.named("lowest."), *Point.named("highest."))
+
+# These widen a computed reach, in feet and in cells, so that rounding never loses a candidate.
+ROUNDING_SLACK, CELL_SLACK = 1e-5, 2.0**-16
+
+# A shape is *vast* if it spans more cells than the first number, as a rule through one stray
+# coordinate, or lies further out than the second, where doubles soon cannot tell cells apart.
+VAST_CELLS, FAR_CELLS = 256, 2**31
+# Pieces of one cell lie within 2**26 such steps of each other, so their products fit a double.
+LATTICE_STEPS = 2**26 // (2 * VAST_CELLS)
+# Work within a group that has a vast shape is done on a grid where it spans this many cells.
+COARSE_CELLS = 64
+# No shape is vast on cells of this size.
+WIDEST_CELL = 2**1016
 
 
 def attributes(layer: DataFrame) -> list[str]:
@@ -55,7 +57,7 @@ def segments(layer: DataFrame) -> DataFrame:
     ``path_no``, ``vertex_no``, ``starts_path`` and the ends ``x1``, ``y1``, ``x2``, ``y2``. Every
     path is connected, since each vertex of a point shape is numbered as a path of its own.
     """
-    return _segments(with_points(layer), attributes(layer))
+    return each_segment(with_points(layer), attributes(layer))
 
 
 def with_points(layer: DataFrame) -> DataFrame:
@@ -74,13 +76,18 @@ def with_points(layer: DataFrame) -> DataFrame:
     )
 
 
-def _segments(unpacked: DataFrame, kept: list[str]) -> DataFrame:
+def each_path(unpacked: DataFrame) -> DataFrame:
+    """A row of ``with_points`` for each ``path``. All vertices of a point shape count as one."""
+    paths = "if(is_point, array(points), shape.paths)"
+    return unpacked.selectExpr("*", f"posexplode({paths}) AS (path_no, path)")
+
+
+def each_segment(unpacked: DataFrame, kept: list[str]) -> DataFrame:
+    """The ``segments`` of rows ``with_points``, with the columns ``kept``."""
     # No coordinate is null here; coalesce tells Spark so, and spares a check at every later use.
     ends = Segment(*(f"coalesce({name}, 0D)" for name in ("tail.x", "tail.y", "head.x", "head.y")))
     return (
-        unpacked.selectExpr(
-            "*", "posexplode(if(is_point, array(points), shape.paths)) AS (path_no, path)"
-        )
+        each_path(unpacked)
         .selectExpr("*", "posexplode(path) AS (vertex_no, tail)")
         .where("is_point OR on_ring OR vertex_no = 0 OR vertex_no + 1 < size(path)")
         .selectExpr("*", "get(path, if(is_point, vertex_no, (vertex_no + 1) % size(path))) AS head")
@@ -96,7 +103,7 @@ def _segments(unpacked: DataFrame, kept: list[str]) -> DataFrame:
     )
 
 
-def _with_spine(unpacked: DataFrame) -> DataFrame:
+def with_spine(unpacked: DataFrame) -> DataFrame:
     """Adds a polygon's ``lowest`` and ``highest`` vertex, between which its spine runs."""
 
     def vertex_at(extreme: str) -> str:
@@ -107,56 +114,71 @@ def _with_spine(unpacked: DataFrame) -> DataFrame:
     )
 
 
+def _bulk(vertices: str) -> str:
+    """The span of a shape, or more if it lies so far out that it needs wider cells."""
+    first = Point.named(f"get({vertices}, 0).")
+    distance = f"greatest(abs({first.x}), abs({first.y})) * {double(VAST_CELLS / FAR_CELLS)}"
+    return planar.clamp(shapes.extent(vertices).span, distance, double(sys.float_info.max))
+
+
+def _power_of_two(at_least: float) -> float:
+    return 2.0 ** math.ceil(math.log2(at_least))
+
+
 @dataclass(frozen=True)
 class Grid:
     """Square cells that hold their left and lower borders.
 
     The size changes the cost of an operator, never its result. It is best near the width of a
     typical polygon, and must be a power of two so that cell borders are exact in floating point.
-    A grid with a ``limit`` makes no pieces outside it.
+    ``on_lattice`` says that all coordinates are known to be whole ``LATTICE_STEPS`` of a cell.
     """
 
     size: float = 512.0
-    limit: CellRange | None = None
+    on_lattice: bool = False
 
     def __post_init__(self) -> None:
         if math.frexp(self.size)[0] != 0.5:
             raise ValueError(f"The cell size must be a power of two, not {self.size}")
 
-    def limited_to(self, cells: CellRange) -> Grid:
-        return replace(self, limit=cells)
-
-    def subdivided(self, parts: int) -> Grid:
-        """The same ground with each cell cut into ``parts`` by ``parts``."""
-        if not self.limit:
-            return Grid(self.size / parts)
-        firsts = (parts * first for first in self.limit[:2])
-        lasts = (parts * (last + 1) - 1 for last in self.limit[2:])
-        return Grid(self.size / parts, CellRange(*firsts, *lasts))
-
-    @property
-    def vast_span(self) -> float:
-        return VAST_CELLS * self.size
-
     def is_vast(self) -> Column:
-        """Whether a row's shape spans too many of these cells to be filed under them."""
-        return ~shapes.is_void() & F.expr(f"{shapes.EXTENT.span} > {double(self.vast_span)}")
+        """Whether a row's shape spans too many of these cells to be filed under them all."""
+        return F.expr(self._is_vast(shapes.VERTICES)) & ~shapes.is_void()
+
+    def ordinary(self, layer: DataFrame) -> DataFrame:
+        """The rows ``with_points`` whose shape is not vast."""
+        return with_points(layer).where(f"NOT {self._is_vast('points')}")
+
+    def irregularity(self, layer: DataFrame) -> str | None:
+        """``vast`` if a shape of the layer is that, else ``off_lattice`` if a vertex is that."""
+        is_vast = f"{self._is_vast('points')} AND NOT {shapes.IS_VOID}"
+        steps = (f"{axis} * {double(LATTICE_STEPS / self.size)}" for axis in Point.named())
+        worst = (
+            layer.selectExpr("shape", f"{shapes.VERTICES} AS points")
+            .selectExpr("points", f"if({is_vast}, 'vast', 'off_lattice') AS fault")
+            .selectExpr("fault", "inline_outer(points)")
+            .where(" OR ".join(["fault = 'vast'", *(f"{each} != rint({each})" for each in steps)]))
+            .orderBy(F.desc("fault"))
+            .first()
+        )
+        return worst and worst.fault
 
-    def coarse_enough_for(self, *layers: DataFrame) -> Grid:
-        """A grid for the vast shapes of the layers, or this one if they have none."""
-        widest = F.max(F.expr(shapes.EXTENT.span))
-        span = max(layer.where(self.is_vast()).agg(widest).first()[0] or 0 for layer in layers)
-        if not span:
-            return self
-        return Grid(2.0 ** math.ceil(math.log2(min(span, sys.float_info.max) / COARSE_CELLS)))
+    def coarser(self, factor: int, *vast: DataFrame) -> Grid:
+        """A grid at least ``factor`` times as coarse, that suits the least of some vast shapes."""
+        least = min(rows.selectExpr(f"min({_bulk(shapes.VERTICES)})").first()[0] for rows in vast)
+        grown = min(math.ceil(self.size) * factor, WIDEST_CELL)
+        return Grid(_power_of_two(max(least / VAST_CELLS, grown)))
 
-    def index(self, coordinate: str) -> str:
-        """The column or row of cells that holds a coordinate."""
-        return f"floor(({coordinate}) * {double(1 / self.size)})"
+    def coarse_enough_for(self, *layers: DataFrame) -> Grid:
+        """A grid that suits all vast shapes of the layers, or this one if they have none."""
+        greatest = F.max(F.expr(_bulk(shapes.VERTICES)))
+        bulk = max(layer.where(self.is_vast()).agg(greatest).first()[0] or 0 for layer in layers)
+        return Grid(_power_of_two(bulk / COARSE_CELLS)) if bulk else self
 
-    def column(self, x: str) -> str:
-        """The ``index`` of an x, or of the column just outside the limit if it lies beyond."""
-        return self._limited_index(x, axis=0)
+    def index(self, coordinate: str, shift: float = 0.0) -> str:
+        """The column or row of cells that holds a coordinate, once moved by ``shift`` cells."""
+        cells = f"({coordinate}) * {double(1 / self.size)}"
+        return f"floor({cells} + {double(shift)})" if shift else f"floor({cells})"
 
     @property
     def cell(self) -> Box:
@@ -175,46 +197,54 @@ class Grid:
             rows = rows.selectExpr("*", f"{cells} AS {name}")
         return rows
 
-    def spans(self, layer: DataFrame, margin: float = 0.0) -> DataFrame:
-        """The layer's ``segments``, each under every row of cells that it passes within ``margin``.
+    @property
+    def leaves_by_top(self) -> str:
+        """Whether the row's segment is a ring's edge that passes the top of its row of cells."""
+        return f"(on_ring AND (y1 >= {self.cell.max_y}) != (y2 >= {self.cell.max_y}))"
+
+    def pieces(self, layer: DataFrame, margin: float = 0.0) -> DataFrame:
+        """The ``segments`` of the shapes that are not vast, ``filed`` under their cells."""
+        return self.filed(self.edges(layer), margin)
+
+    def edges(self, layer: DataFrame) -> DataFrame:
+        """The ``segments`` of the shapes that are not vast, with their ``SPINE``."""
+        return each_segment(with_spine(self.ordinary(layer)), [*attributes(layer), *SPINE])
 
-        In the row ``cell_y`` it passes the columns from ``first_x`` to ``last_x``. A ring's edge
-        that leaves the row through the top has ``spine_x``, the column in which its polygon's
-        spine does so.
+    def spans(self, edges: DataFrame, margin: float = 0.0, is_straight: str = "true") -> DataFrame:
+        """Each of the ``edges`` under every row of cells that it passes within ``margin``.
+
+        In the row ``cell_y`` it passes the columns from ``first_x`` to ``last_x``; one that is not
+        straight may pass anywhere in its box. A ring's edge that leaves the row through the top has
+        ``spine_x``, the column in which its polygon's spine does so.
         """
         segment, cell, reach = Segment.named(), self.cell, double(margin)
-        at_bottom = planar.x_at_height(segment, f"{cell.min_y} - {reach}")
-        at_top = planar.x_at_height(segment, f"{cell.max_y} + {reach}")
-        box, slack = segment.box, double(ROUNDING_SLACK)
-        left = f"greatest({box.min_x}, least({at_bottom}, {at_top}) - {slack}) - {reach}"
-        right = f"least({box.max_x}, greatest({at_bottom}, {at_top}) + {slack}) + {reach}"
-        leaves_by_top = f"on_ring AND (y1 >= {cell.max_y}) != (y2 >= {cell.max_y})"
-        spine = Segment(*Point.named("lowest."), *Point.named("highest."))
-        bottom = self._limited_index(f"{box.min_y} - {reach}", axis=1)
-        top = self._limited_index(f"{box.max_y} + {reach}", axis=1)
-        kept = [*attributes(layer), "lowest", "highest"]
-        edges = _segments(_with_spine(with_points(layer)), kept)
-        rows = edges.selectExpr("*", f"explode(sequence({bottom}, {top})) AS cell_y")
-        return self._within_limit(rows, axis=1).selectExpr(
-            "* EXCEPT (lowest, highest)",
-            f"{self.column(left)} AS first_x",
-            f"{self.column(right)} AS last_x",
-            f"if({leaves_by_top}, {self.column(planar.x_at_height(spine, cell.max_y))}, NULL)"
-            " AS spine_x",
+        rise, widening = f"if({is_straight}, {segment.dy}, 0D)", margin / self.size + CELL_SLACK
+        at_bottom = planar.x_near_height(segment, f"{cell.min_y} - {reach}", 0, rise)
+        at_top = planar.x_near_height(segment, f"{cell.max_y} + {reach}", 1, rise)
+        on_spine = self.index(planar.x_near_height(SPINE_SEGMENT, cell.max_y))
+        rows = self._each(segment.box.min_y, segment.box.max_y, margin)
+        return edges.selectExpr("*", f"{rows} AS cell_y").selectExpr(
+            f"* EXCEPT ({', '.join(SPINE)})",
+            f"{self.index(f'least({at_bottom}, {at_top})', -widening)} AS first_x",
+            f"{self.index(f'greatest({at_bottom}, {at_top})', widening)} AS last_x",
+            f"if({self.leaves_by_top}, {on_spine}, NULL) AS spine_x",
         )
 
-    def pieces(self, layer: DataFrame, margin: float = 0.0) -> DataFrame:
-        """The layer's ``segments``, each under every cell that it passes within ``margin``.
+    def filed(self, edges: DataFrame, margin: float = 0.0, is_straight: str = "true") -> DataFrame:
+        """Each of the ``edges`` under every cell of its ``spans``.
 
         A ring's edge that leaves a row of cells through the top also stands in for the polygon's
         interior: it is filed under the cells from itself to the polygon's spine, and is marked
         ``past_spine`` to the right of the spine. So the number of pieces follows the ground that
-        a shape covers, and a long diagonal one does not pay for its bounding box.
+        a shape covers, and a long diagonal one does not pay for its bounding box. ``starts_path``
+        stays true only in the cell that holds the start.
         """
-        columns = "sequence(least(first_x, try_add(spine_x, 1)), greatest(last_x, spine_x))"
-        filed = self.spans(layer, margin).selectExpr("*", f"explode({columns}) AS cell_x")
-        return self._within_limit(filed, axis=0).selectExpr(
-            "* EXCEPT (first_x, last_x, spine_x)", "coalesce(cell_x > spine_x, false) AS past_spine"
+        columns = "sequence(least(first_x, spine_x + 1L), greatest(last_x, spine_x))"
+        spans = self.spans(edges, margin, is_straight)
+        return spans.selectExpr("*", f"explode({columns}) AS cell_x").selectExpr(
+            "* EXCEPT (first_x, last_x, spine_x, starts_path)",
+            f"starts_path AND {self.holds(Segment.named().start)} <=> true AS starts_path",
+            "coalesce(cell_x > spine_x, false) AS past_spine",
         )
 
     def flips(self, piece: str, point: Point) -> str:
@@ -240,15 +270,8 @@ class Grid:
         )
         return f"({piece}past_spine != ({start} != {end}))"
 
-    def _limited_index(self, coordinate: str, axis: int) -> str:
-        if not self.limit:
-            return self.index(coordinate)
-        first, last = self.limit[axis::2]
-        borders = (double(number * self.size) for number in (first - 1, last + 1))
-        return self.index(planar.clamp(coordinate, *borders))
-
-    def _within_limit(self, rows: DataFrame, axis: int) -> DataFrame:
-        return rows.where(F.col(CELL[axis]).between(*self.limit[axis::2])) if self.limit else rows
+    def _is_vast(self, vertices: str) -> str:
+        return f"({_bulk(vertices)} * {double(1 / self.size)} > {double(VAST_CELLS)})"
 
     def _each(self, low: str, high: str, margin: float) -> str:
         reach = double(margin)

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The tables that the innermost running ``scoped`` call has to answer for.
+_scope: ContextVar[list[_Staged] | None] = ContextVar("scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The application's own folder under ``spark.checkpoint.dir``.
@@ -29,32 +35,77 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scoped[**P, R](job: Callable[P, R]) -> Callable[P, R]:
+    """Removes the intermediate tables that a call has made, except those that its result reads.
+
+    Those pass to the enclosing scoped call, if there is one. A call that fails, or that returns
+    something other than a frame, leaves none. Tables made before the call are never touched.
+    """
+
+    @wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> R:
+        enclosing, made, result = _scope.get(), [], None
+        entered = _scope.set(made)
+        try:
+            result = job(*args, **kwargs)
+            return result
+        finally:
+            _scope.reset(entered)
+            needed = _read_by(result, made) if made and isinstance(result, DataFrame) else []
+            for table in set(made).difference(needed):
+                table.remove()
+            if enclosing is not None:
+                enclosing += needed
+
+    return run
+
+
 def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Writes a frame to the shared folder and reads it back, for reuse or to cut its lineage.
 
     A written table gives later joins its true size and lets them prune columns. ``checkpoint()``
     would pass on the old plan's size estimate, which squares with every self-join of a loop.
+    Within a ``scoped`` call the table lasts as long as it is needed, and else for good.
     """
-    return _written(frame, new_folder(frame.sparkSession, "stage"), compression)
+    return _Staged(frame.sparkSession, "stage").filled(frame, compression)
 
 
 class LoopState:
     """``materialize`` for the passes of a loop, of which only the last is kept on disk."""
 
     def __init__(self) -> None:
-        self._own_folder: str | None = None
+        self._current: _Staged | None = None
 
     def advance(self, frame: DataFrame) -> DataFrame:
         """Stores the next state. The frame that the call before returned can then not be read."""
-        spark, earlier = frame.sparkSession, self._own_folder
-        self._own_folder = new_folder(spark, "pass")
-        stored = _written(frame, self._own_folder)
+        earlier, self._current = self._current, _Staged(frame.sparkSession, "pass")
+        stored = self._current.filled(frame)
         if earlier:
-            path = spark._jvm.org.apache.hadoop.fs.Path(earlier)
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            earlier.remove()
         return stored
 
 
-def _written(frame: DataFrame, path: str, compression: str | None = None) -> DataFrame:
-    frame.write.parquet(path, compression=compression)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+class _Staged:
+    """A table in a folder of its own making, which is the only thing that it can remove."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark, self._folder = spark, new_folder(spark, purpose)
+        self.name = self._folder.rpartition("/")[2]
+        if (made := _scope.get()) is not None:
+            made.append(self)
+
+    def filled(self, frame: DataFrame, compression: str | None = None) -> DataFrame:
+        """The rows as written. The alias makes the table known in every plan that reads it."""
+        frame.write.parquet(self._folder, compression=compression)
+        return self._spark.read.schema(frame.schema).parquet(self._folder).alias(self.name)
+
+    def remove(self) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _read_by(result: DataFrame, tables: list[_Staged]) -> list[_Staged]:
+    """Goes by the analysed plan, since ``inputFiles`` overlooks subqueries and cached frames."""
+    plan = result._jdf.queryExecution().analyzed().toString()
+    is_cut_short = plan.endswith(" characters")
+    return [table for table in tables if is_cut_short or table.name in plan]

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from digzone.functions import planar, shapes
 from digzone.functions.planar import Segment, as_columns, double
 from digzone.operators.grid import CELL, ROUNDING_SLACK, Grid
+from digzone.operators.pairing import join_cells
 from digzone.operators.ranking import best
-from digzone.operators.spatial_join import LEFT, RIGHT, join_cells
+from digzone.operators.spatial_join import LEFT, RIGHT
 
 START_CELL = ["start_x", "start_y"]
 

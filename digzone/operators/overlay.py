@@ -20,8 +20,9 @@ from digzone.functions import planar, shapes
 from digzone.functions.planar import Point, Segment, as_columns
 from digzone.operators.grid import CELL, Grid, attributes, groups_by_scale
 from digzone.operators.keyed import lookup, union_all
-from digzone.operators.lineage import materialize
-from digzone.operators.spatial_join import join_cells, sites
+from digzone.operators.lineage import materialize, scoped
+from digzone.operators.pairing import join_cells
+from digzone.operators.spatial_join import sites
 
 WALL, OTHER = Segment.named("r."), Segment.named("l.")
 EDGE = ["member", "path_no", "vertex_no"]
@@ -40,6 +41,7 @@ def areas(layer: DataFrame, grid: Grid = Grid()) -> DataFrame:
     return walls.groupBy(keys).agg(_area().alias("area"))
 
 
+@scoped
 def union_areas(
     layer: DataFrame, keys: Sequence[str], member: str, grid: Grid = Grid()
 ) -> DataFrame:

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from digzone.functions import planar
 from digzone.functions.planar import Segment
-from digzone.operators.grid import CELL, Grid, attributes
+from digzone.operators.grid import PLACE, Grid, attributes
 from digzone.operators.keyed import union_all
-from digzone.operators.spatial_join import by_scale, join_cells, meeting_shapes, piece_pairs
+from digzone.operators.pairing import join_cells
+from digzone.operators.spatial_join import spatial_join
+from digzone.session import concurrently
 
 
 def near_join(left: DataFrame, right: DataFrame, tolerance: float) -> DataFrame:
@@ -23,17 +25,15 @@ def near_join(left: DataFrame, right: DataFrame, tolerance: float) -> DataFrame:
 
     Shapes too vast to be drawn are tested exactly instead.
     """
-    pixel = 2.0 ** math.floor(math.log2(tolerance / 1.5))
-    keys, found = attributes(left) + attributes(right), []
-    for own, other, footprint in by_scale(left, right, Grid(8 * pixel)):
-        tiles = footprint.grid
-        if tiles.size != 8 * pixel:
-            found.append(meeting_shapes(piece_pairs(own, other, footprint), keys, tiles))
-            continue
-        drawn = _merged(_strokes(own, tiles), attributes(own))
-        others = footprint.reaching_bits(_strokes(other, tiles), "if(on_ring, -1, outline)")
-        pairs = join_cells(drawn, _merged(others, attributes(other)), [*CELL, "srid"])
-        found.append(pairs.where("l.pixels & r.pixels != 0"))
+    tiles = Grid(8 * 2.0 ** math.floor(math.log2(tolerance / 1.5)))
+    drawn = (_merged(_strokes(layer, tiles), attributes(layer)) for layer in (left, right))
+    found = [join_cells(*drawn, PLACE).where("l.pixels & r.pixels != 0")]
+    of_left, of_right = concurrently(left.sparkSession, tiles.irregularity, [left, right])
+    if of_left == "vast":
+        found.append(spatial_join(left.where(tiles.is_vast()), right))
+    if of_right == "vast":
+        found.append(spatial_join(right.where(tiles.is_vast()), left.where(~tiles.is_vast())))
+    keys = attributes(left) + attributes(right)
     return union_all(pairs.select(keys) for pairs in found).distinct()
 
 
@@ -43,8 +43,8 @@ def _strokes(layer: DataFrame, tiles: Grid) -> DataFrame:
     An edge that leaves a row through the top flips the pixels between itself and its polygon's
     spine. Those flipped an odd number of times have their top left corner inside the polygon.
     """
-    pixels = tiles.subdivided(8)
-    crossing = pixels.column(planar.x_at_height(Segment.named(), pixels.cell.max_y))
+    pixels = Grid(tiles.size / 8)
+    crossing = pixels.index(planar.x_at_height(Segment.named(), pixels.cell.max_y))
 
     def after(column: str) -> str:
         return f"shiftleft(255L, int({planar.clamp(f'{column} - 8D * cell_x + 1', '0D', '8D')}))"
@@ -54,7 +54,7 @@ def _strokes(layer: DataFrame, tiles: Grid) -> DataFrame:
 
     reached = "shiftright(least(first_x, spine_x), 3), shiftright(greatest(last_x, spine_x), 3)"
     return (
-        pixels.spans(layer)
+        pixels.spans(tiles.edges(layer))
         .selectExpr("*", f"explode(sequence({reached})) AS cell_x")
         .selectExpr(
             *attributes(layer),
@@ -69,6 +69,6 @@ def _strokes(layer: DataFrame, tiles: Grid) -> DataFrame:
 
 
 def _merged(strokes: DataFrame, keys: list[str]) -> DataFrame:
-    return strokes.groupBy(*CELL, "srid", *keys).agg(
+    return strokes.groupBy(*PLACE, *keys).agg(
         F.expr("bit_or(outline) | bit_xor(fill) AS pixels")
     )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from digzone.functions import planar, shapes
 from digzone.operators.grid import CELL, Grid, attributes, groups_by_scale
 from digzone.operators.keyed import union_all
-from digzone.operators.spatial_join import LEFT, RIGHT, TOUCH, join_cells, start_flips
+from digzone.operators.pairing import join_cells
+from digzone.operators.spatial_join import LEFT, RIGHT, TOUCH, start_flips
 
 # A polygon's rings without empty paths, and with no vertex equal to the next, also round the end.
 OPEN_RINGS = """transform(

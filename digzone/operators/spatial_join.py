@@ -4,18 +4,18 @@ A *layer* is a DataFrame with a ``shape`` column. Its other columns, the attribu
 into the result and must tell its rows apart; ``sites`` prepares a table that repeats rows or
 shapes. The two layers of a join must not share an attribute name.
 
-Both layers are cut into grid pieces and equi-joined on SRID and cell. Two shapes meet if two of
-their pieces touch, or if a path of one starts inside the other, and one aggregation per pair of
-shapes adds up that evidence. All of it is generated JVM code over fixed-width rows.
+Both layers are cut into grid pieces and equi-joined on SRID and cell (``pairing``), and one
+aggregation per pair of shapes adds up what their pieces show (``meeting``).
 
-A join first takes the left layer's ``Footprint``, which runs a small job at once. Pass the sparser
-layer on the left, and store it first if it is costly to compute.
+A join first scans the shapes of both layers, for vast ones and for crowded cells, which runs jobs
+at once. Pass the sparser layer on the left, and store a layer first if it is costly to compute.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -23,76 +23,25 @@ from pyspark.sql import functions as F
 
 from digzone.functions import planar, shapes
 from digzone.functions.planar import Segment, double
-from digzone.operators.footprint import Footprint
-from digzone.operators.grid import CELL, ROUNDING_SLACK, Grid, attributes, segments
+from digzone.operators.crowds import Crowds
+from digzone.operators.grid import PLACE, ROUNDING_SLACK, Grid, attributes, segments
 from digzone.operators.keyed import lookup, union_all
 from digzone.operators.lineage import materialize
+from digzone.operators.meeting import meeting_shapes, odd_starts
+from digzone.operators.pairing import CutLayer, Measure, Pairing, join_cells
 
 LEFT, RIGHT = Segment.named("l."), Segment.named("r.")
 TOUCH = planar.segments_meet(LEFT, RIGHT)
 
-# Some 40 MB, for a layer with a handful of attributes.
+# Some 40 MB for a layer with a handful of attributes, and at most 90 MB if all are full chains.
 BROADCAST_PIECES = 250_000
 
 
-def join_cells(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-    """Equi-joins rows that were filed under grid cells, with the aliases ``l`` and ``r``.
-
-    Spark sizes exploded rows by the files they came from, so the hint rules out a broadcast on
-    that estimate. A sort-merge join spills, and adaptive execution splits its crowded cells. It
-    streams ``right`` and buffers one cell of ``left`` at a time.
-    """
-    return right.alias("r").join(left.alias("l").hint("merge"), on)
-
-
-def by_scale(
-    left: DataFrame, right: DataFrame, grid: Grid, footprint: Footprint | None = None
-) -> list[tuple[DataFrame, DataFrame, Footprint]]:
-    """Splits a join into parts of both layers, each with the footprint of its left part.
-
-    As a rule there is one part, whose grid ends around ``left``, so that a stray coordinate in
-    ``right`` costs nothing. If ``left`` has strays itself, the vast shapes of either layer are
-    joined apart, on a grid that is coarse enough. Every pair of shapes is in exactly one part.
-    """
-    footprint = footprint or Footprint(left, grid)
-    if footprint.is_compact or (coarse := grid.coarse_enough_for(left, right)) == grid:
-        return [(left, right, footprint)]
-    vast = grid.is_vast()
-    parts = [
-        (left.where(~vast), right.where(~vast), grid),
-        (left.where(~vast), right.where(vast), coarse),
-        (left.where(vast), right, coarse),
-    ]
-    return [(own, other, Footprint(own, cells)) for own, other, cells in parts]
-
-
-def piece_pairs(
-    left: DataFrame, right: DataFrame, footprint: Footprint, margin: float = 0.0
-) -> DataFrame:
-    """The pieces of two layers that share a cell, those of ``right`` widened by ``margin``."""
-    grid = footprint.grid
-    return _paired(Grid(grid.size).pieces(left), grid.pieces(right, margin), footprint, margin)
-
-
-def _paired(own: DataFrame, others: DataFrame, footprint: Footprint, margin: float) -> DataFrame:
-    on = [*CELL, "srid", "lane"] if footprint.is_crowded else [*CELL, "srid"]
-    return join_cells(footprint.in_lanes(own), footprint.reaching(others, margin), on)
-
-
 def measure_pairs(
-    left: DataFrame,
-    right: DataFrame,
-    grid: Grid,
-    measure: Callable[[DataFrame, list[str], Grid], DataFrame],
-    margin: float = 0.0,
-    footprint: Footprint | None = None,
+    left: DataFrame, right: DataFrame, grid: Grid, measure: Measure, margin: float = 0.0
 ) -> DataFrame:
-    """What ``measure`` makes of the ``piece_pairs``, given both layers' attributes and the grid."""
-    keys = attributes(left) + attributes(right)
-    return union_all(
-        measure(piece_pairs(own, other, covered, margin), keys, covered.grid)
-        for own, other, covered in by_scale(left, right, grid, footprint)
-    )
+    """What ``measure`` makes of the segments that share a cell, widening those of ``right``."""
+    return Pairing(grid, margin).join(left, right, measure)
 
 
 def start_flips(own: str, other: str, grid: Grid | None) -> str:
@@ -102,19 +51,15 @@ def start_flips(own: str, other: str, grid: Grid | None) -> str:
     """
     start = Segment.named(own).start
     if grid:
-        flips = f"{grid.flips(other, start)} AND {grid.holds(start)}"
+        flips = grid.flips(other, start)
     else:
         flips = f"{other}on_ring AND {planar.passes_left_of(Segment.named(other), start)}"
     return f"({own}starts_path AND {flips})"
 
 
 def start_marks(own: str, other: str, grid: Grid | None) -> str:
-    """Aggregate: not 0 if the start of some path of ``own`` is flipped an odd number of times.
-
-    Each flip XORs a 64-bit mark of its path, so even counts cancel. The marks of a shape's first
-    60 paths cannot cancel each other; beyond that the odds are one in 2**64.
-    """
-    return f"bit_xor(if({start_flips(own, other, grid)}, xxhash64({own}path_no), 0))"
+    """Aggregate: not 0 if the start of some path of ``own`` is flipped an odd number of times."""
+    return odd_starts(start_flips(own, other, grid), f"{own}path_no")
 
 
 def _either_flips(grid: Grid | None) -> str:
@@ -125,16 +70,14 @@ def _either_enclosed(grid: Grid | None) -> str:
     return f"{start_marks('r.', 'l.', grid)} != 0 OR {start_marks('l.', 'r.', grid)} != 0"
 
 
-def spatial_join(
-    left: DataFrame, right: DataFrame, grid: Grid = Grid(), footprint: Footprint | None = None
-) -> DataFrame:
-    """One row for each pair of shapes that share a point and an SRID. Touching counts.
+def spatial_join(left: DataFrame, right: DataFrame | CutLayer, grid: Grid = Grid()) -> DataFrame:
+    """One row for each pair of shapes that share a point and an SRID, decided without rounding.
 
     The result has the attributes of both layers and ``edges_meet``, which is false when one
-    shape lies inside the other without touching its rings. Pass the denser layer as ``right``,
-    and the ``footprint`` of ``left`` if it has been taken already.
+    shape lies inside the other without touching its rings. Pass the denser layer as ``right``.
+    If that comes from a ``PieceStore`` of the same grid, it is joined where it lies.
     """
-    return measure_pairs(left, right, grid, meeting_shapes, footprint=footprint)
+    return Pairing(grid).join(left, right, meeting_shapes)
 
 
 class ProbedLayer:
@@ -144,38 +87,23 @@ class ProbedLayer:
     """
 
     def __init__(self, layer: DataFrame, grid: Grid = Grid(), reused: bool = False) -> None:
-        self._layer, self._grid, self._footprint = layer, grid, Footprint(layer, grid)
-        self._pieces = grid.pieces(layer)
-        if reused and self._footprint.is_compact:
-            self._pieces = materialize(self._pieces)
+        self._pairing, self._crowds = Pairing(grid), Crowds.of(layer, grid)
+        self._own = self._pairing.cut(layer)
+        if reused:
+            self._own = replace(self._own, pieces=materialize(self._own.pieces))
 
     def join(self, probes: DataFrame) -> DataFrame:
         """Counts the probes' pieces, and broadcasts them if there are up to ``BROADCAST_PIECES``.
 
-        The layer is then only read and not shuffled. Beyond that this is the ordinary join.
+        The layer is then only read and not shuffled. Beyond that, and if either has a vast shape,
+        this is the ordinary join.
         """
-        if not self._footprint.is_compact:
-            return spatial_join(self._layer, probes, self._grid)
-        pieces = self._footprint.grid.pieces(probes)
-        if pieces.count() > BROADCAST_PIECES:
-            pairs = _paired(self._pieces, pieces, self._footprint, margin=0.0)
-        else:
-            pairs = self._pieces.alias("l").join(F.broadcast(pieces.alias("r")), [*CELL, "srid"])
-        return meeting_shapes(pairs, attributes(self._layer) + attributes(probes), self._grid)
-
-
-def meeting_shapes(pairs: DataFrame, keys: list[str], grid: Grid) -> DataFrame:
-    """Adds up ``piece_pairs`` to one row, with ``edges_meet``, per pair of shapes that meet."""
-    return (
-        pairs.where(f"{TOUCH} OR {_either_flips(grid)}")
-        .groupBy(keys)
-        .agg(
-            F.expr(f"bool_or({TOUCH}) AS edges_meet"),
-            F.expr(f"{_either_enclosed(grid)} AS enclosed"),
-        )
-        .where("edges_meet OR enclosed")
-        .drop("enclosed")
-    )
+        own, others = self._own, self._pairing.cut(probes)
+        if own.vast is None and others.vast is None and others.pieces.count() <= BROADCAST_PIECES:
+            pairs = own.pieces.alias("l").join(F.broadcast(others.pieces.alias("r")), PLACE)
+            grid = replace(self._pairing.grid, on_lattice=own.on_lattice and others.on_lattice)
+            return meeting_shapes(pairs, own.attributes + others.attributes, grid)
+        return self._pairing.measured(own, others, self._crowds, meeting_shapes)
 
 
 def spatial_left_join(

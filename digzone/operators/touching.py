@@ -9,14 +9,17 @@ from digzone.functions import shapes
 from digzone.operators.components import connected_components
 from digzone.operators.grid import CELL, Grid
 from digzone.operators.keyed import lookup, union_all
-from digzone.operators.lineage import materialize
+from digzone.operators.lineage import materialize, scoped
+from digzone.operators.meeting import meeting_shapes
+from digzone.operators.pairing import join_cells
 from digzone.operators.ranking import top_per_group
-from digzone.operators.spatial_join import join_cells, meeting_shapes, spatial_join
+from digzone.operators.spatial_join import spatial_join
 
 # Of the shapes that start in one cell, this many are compared with everything around them.
 LEADERS_PER_CELL = 24
 
 
+@scoped
 def touching_groups(layer: DataFrame, key: str, grid: Grid = Grid()) -> DataFrame:
     """For each shape, the least bigint ``key`` in its ``group`` of shapes chained by touching.
 
@@ -41,6 +44,7 @@ def touching_groups(layer: DataFrame, key: str, grid: Grid = Grid()) -> DataFram
     return groups.withColumnRenamed("a", key)
 
 
+@scoped
 def touching_rivals(layer: DataFrame, key: str, grid: Grid = Grid()) -> DataFrame:
     """The keys ``a`` <= ``b`` of shapes that meet, differ in ``owner`` and are close in time.
 
@@ -50,7 +54,7 @@ def touching_rivals(layer: DataFrame, key: str, grid: Grid = Grid()) -> DataFram
     """
     rows = layer.selectExpr(f"{key} AS a", "owner", "period", "shape")
     # A shape is filed under its period and the next, and two meet under the later of their own.
-    pieces = grid.pieces(rows.where(~grid.is_vast()))
+    pieces = grid.pieces(rows)
     pieces, place = pieces.selectExpr("*", "stack(2, period, period + 1) AS slot"), [*CELL, "srid"]
     owners = materialize(
         pieces.groupBy(*place, "slot", "owner")
@@ -70,7 +74,7 @@ def touching_rivals(layer: DataFrame, key: str, grid: Grid = Grid()) -> DataFram
         "slot = greatest(l.period, r.period) AND (l.owner = r.owner) IS NOT TRUE"
         " AND (r.is_largest OR a <= b)"
     )
-    found = [meeting_shapes(pairs, ["a", "b"], grid)]
+    found = [meeting_shapes(pairs, ["a", "b"], grid, chained=False)]
     if not (vast := rows.where(grid.is_vast())).isEmpty():
         met = spatial_join(vast, rows.toDF("b", "b_owner", "b_period", "shape"), grid)
         found.append(met.where("abs(period - b_period) <= 1 AND (owner = b_owner) IS NOT TRUE"))
@@ -91,4 +95,5 @@ def _links_between_groups(members: DataFrame, grid: Grid) -> DataFrame:
     )
     outsiders = lookup(pieces, materialize(largest), [*cell, "group"], "left_anti")
     pairs = join_cells(outsiders, pieces.withColumnRenamed("a", "b"), cell)
-    return meeting_shapes(pairs.where("l.group != r.group"), ["a", "b"], grid).select("a", "b")
+    between_groups = pairs.where("l.group != r.group")
+    return meeting_shapes(between_groups, ["a", "b"], grid, chained=False).select("a", "b")

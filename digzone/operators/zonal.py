@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructType
 
-from digzone.operators.footprint import Footprint
 from digzone.operators.grid import Grid
 from digzone.operators.keyed import union_all
+from digzone.operators.pairing import CutLayer
 from digzone.operators.spatial_join import sites, spatial_join
 
 
@@ -33,44 +34,87 @@ def zonal_tally(
     the number of ``features``. A zone that meets nothing of a layer has one row for it, with null
     categories and maxima, and totals of 0.
     """
+    numbered = {name: _numbered(rows, number) for number, (name, rows) in enumerate(layers.items())}
+    parts = [
+        counted(union_all(alike), repeats, greatest)
+        for repeats in (False, True)
+        if (alike := [rows for name, rows in numbered.items() if (name in repeating) == repeats])
+    ]
+    return _totals(zones, key, union_all(parts), list(layers), grid, greatest)
 
-    def split(features: DataFrame) -> tuple[list[str], list[Column]]:
-        """The categories of some features, and the aggregates of their measures."""
-        columns = features.drop("layer", "feature_id", "shape").schema
-        measures = {c.name: F.sum for c in columns if isinstance(c.dataType, NumericType)}
-        measures |= {name: F.max for name in greatest if name in columns.names}
-        categories = ["layer", *(name for name in columns.names if name not in measures)]
-        return categories, [merge(name).alias(name) for name, merge in measures.items()]
-
-    outlines = zones.select(key, "shape")
-    footprint = Footprint(outlines, grid)
-    # Layers go through the join by number, which is shorter than their name.
-    numbered = {
-        name: rows.selectExpr("*", f"{number} AS layer", "1L AS features")
-        for number, (name, rows) in enumerate(layers.items())
-    }
-    parts = [rows for name, rows in numbered.items() if name not in repeating]
-    if repeated := [rows for name, rows in numbered.items() if name in repeating]:
-        rows = footprint.near(union_all(repeated))
-        categories, measures = split(rows)
-        parts.append(sites(rows, "feature_id", *measures, by=categories, key="feature_id"))
-
-    features = union_all(parts)
-    categories, measures = split(features)
-    pairs = spatial_join(outlines, features, grid, footprint)
+
+def stored_zonal_tally(
+    zones: DataFrame,
+    key: str,
+    layers: Mapping[str, CutLayer],
+    grid: Grid = Grid(),
+    greatest: Collection[str] = (),
+) -> DataFrame:
+    """``zonal_tally`` for layers that were ``counted`` and then put in a ``PieceStore``."""
+    numbered = [
+        layer.transform(partial(_numbered, number=number))
+        for number, layer in enumerate(layers.values())
+    ]
+    return _totals(zones, key, CutLayer.stacked(numbered), list(layers), grid, greatest)
+
+
+def counted(features: DataFrame, repeats: bool, greatest: Collection[str] = ()) -> DataFrame:
+    """A layer with the number of ``features`` in each row. One that ``repeats`` is combined."""
+    rows = features.selectExpr("*", "1L AS features")
+    if not repeats:
+        return rows
+    categories, merges = _split(rows.schema, ["feature_id", "shape"], greatest)
+    return sites(rows, "feature_id", *_merged(merges), by=categories, key="feature_id")
+
+
+def _numbered(rows: DataFrame, number: int) -> DataFrame:
+    """Layers go through the join by number, which is shorter than their name."""
+    return rows.selectExpr("*", f"{number} AS layer")
+
+
+def _split(
+    schema: StructType, others: list[str], greatest: Collection[str]
+) -> tuple[list[str], dict[str, str]]:
+    """The categories among some columns, and for each measure the aggregate that merges it."""
+    columns = [column for column in schema if column.name not in others]
+    merges = {c.name: "sum" for c in columns if isinstance(c.dataType, NumericType)}
+    merges |= {c.name: "max" for c in columns if c.name in greatest}
+    merges.pop("layer", None)
+    return [column.name for column in columns if column.name not in merges], merges
+
+
+def _merged(merges: Mapping[str, str]) -> list[Column]:
+    return [F.expr(f"{merge}({name}) AS {name}") for name, merge in merges.items()]
+
+
+def _totals(
+    zones: DataFrame,
+    key: str,
+    features: DataFrame | CutLayer,
+    layers: list[str],
+    grid: Grid,
+    greatest: Collection[str],
+) -> DataFrame:
+    pairs = spatial_join(zones.select(key, "shape"), features, grid)
+    categories, merges = _split(pairs.schema, [key, "feature_id", "edges_meet"], greatest)
+    described = [name for name in zones.columns if name not in (key, "shape")]
 
     # One empty row for each zone and layer brings the zone's attributes, and stays if it is alone.
-    described, numbers = zones.drop(key, "shape").columns, F.lit(list(range(len(layers))))
-    empty = zones.drop("shape").withColumn("layer", F.explode(numbers))
-    alike = Window.partitionBy(key, "layer")
+    numbers, names = ", ".join(map(str, range(len(layers)))), ", ".join(map(repr, layers))
+    empty = zones.selectExpr(key, *described, f"explode(array({numbers})) AS layer")
+    alike = f"OVER (PARTITION BY {key}, layer)"
     return (
         union_all([pairs, empty])
         .groupBy(key, *categories)
-        .agg(*measures, *(F.max(name).alias(name) for name in described))
-        .withColumns({name: F.max(name).over(alike) for name in described})
-        .withColumn("is_alone", F.count("features").over(alike) == 0)
-        .where("features IS NOT NULL OR is_alone")
-        .drop("is_alone")
-        .fillna(0, features.drop("feature_id", "shape", *categories, *greatest).columns)
-        .withColumn("layer", F.lit(list(layers))[F.col("layer")])
+        .agg(*_merged(merges | dict.fromkeys(described, "max")))
+        .selectExpr(
+            key,
+            f"get(array({names}), layer) AS layer",
+            *(name for name in categories if name != "layer"),
+            *(name if name in greatest else f"coalesce({name}, 0) AS {name}" for name in merges),
+            *(f"max({name}) {alike} AS {name}" for name in described),
+            f"features IS NOT NULL OR count(features) {alike} = 0 AS stays",
+        )
+        .where("stays")
+        .drop("stays")
     )

@@ -10,8 +10,9 @@ from digzone.functions.codes import code
 from digzone.functions.planar import Point
 from digzone.operators.grid import CELL, groups_by_scale
 from digzone.operators.keyed import lookup, union_all
-from digzone.operators.lineage import materialize
-from digzone.operators.spatial_join import LEFT, RIGHT, join_cells, pair_distances
+from digzone.operators.lineage import materialize, scoped
+from digzone.operators.pairing import join_cells
+from digzone.operators.spatial_join import LEFT, RIGHT, pair_distances
 from digzone.operators.zonal import zonal_tally
 from digzone.plans.inventory import ASSET_TABLES
 from digzone.plans.refresh.columns import LISTED_COLUMNS, own_list
@@ -23,6 +24,7 @@ from digzone.sources.schemas import EVENT_TABLES, SPATIAL_TABLES, record_column
 from digzone.sources.views import PIPE
 
 
+@scoped
 def srid_mismatch_losses(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
 ) -> DataFrame:
@@ -51,6 +53,7 @@ def srid_mismatch_losses(
     )
 
 
+@scoped
 def project_key_audit(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
 ) -> DataFrame:
@@ -91,6 +94,7 @@ def project_key_audit(
     )
 
 
+@scoped
 def polygon_validity_report(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
 ) -> DataFrame:
@@ -122,6 +126,7 @@ def polygon_validity_report(
     )
 
 
+@scoped
 def pipe_end_topology_check(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, tolerance_ft: float = 1.0
 ) -> DataFrame:
@@ -158,6 +163,7 @@ def pipe_end_topology_check(
     )
 
 
+@scoped
 def duplicate_assets(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
 ) -> DataFrame:
@@ -182,6 +188,7 @@ def duplicate_assets(
     return copies.select("layer", "feature_id", "original_id", "drawings")
 
 
+@scoped
 def misplaced_inspections(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, tolerance_ft: float = 10.0
 ) -> DataFrame:

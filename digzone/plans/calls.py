@@ -10,10 +10,9 @@ from digzone.functions.codes import code
 from digzone.functions.planar import Point, as_columns, double
 from digzone.functions.times import HOUR, micros, micros_between, timestamp, years_before
 from digzone.operators.density import density_clusters
-from digzone.operators.footprint import Footprint
 from digzone.operators.grid import Grid
 from digzone.operators.keyed import lookup
-from digzone.operators.lineage import materialize
+from digzone.operators.lineage import materialize, scoped
 from digzone.operators.sequences import sessions
 from digzone.operators.spatial_join import sites, spatial_join
 from digzone.plans.refresh.tallies import tally
@@ -31,6 +30,7 @@ QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 PLACE = ["at_point", "place_x", "place_y", "own_place"]
 
 
+@scoped
 def request_counts_by_business_line(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
 ) -> DataFrame:
@@ -42,6 +42,7 @@ def request_counts_by_business_line(
     )
 
 
+@scoped
 def repeat_call_episodes(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, gap_hours: int = 168
 ) -> DataFrame:
@@ -67,6 +68,7 @@ def repeat_call_episodes(
     )
 
 
+@scoped
 def capital_project_call_effect(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
 ) -> DataFrame:
@@ -100,6 +102,7 @@ def capital_project_call_effect(
     return finished.join(counts, key, "left").fillna(0, ["calls_before", "calls_after"])
 
 
+@scoped
 def request_hotspot_grid(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, square_ft: float = 500.0
 ) -> DataFrame:
@@ -151,6 +154,7 @@ def request_hotspot_grid(
     )
 
 
+@scoped
 def request_density_clusters(
     spark: SparkSession,
     source: Source,
@@ -169,6 +173,7 @@ def request_density_clusters(
     return clustered.selectExpr("id AS request_id", "is_core", "cluster AS cluster_id")
 
 
+@scoped
 def approx_distinct_call_addresses(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
 ) -> DataFrame:
@@ -207,6 +212,7 @@ def approx_distinct_call_addresses(
     )
 
 
+@scoped
 def approx_closing_time_quantiles(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
 ) -> DataFrame:
@@ -252,6 +258,4 @@ def _with_place(calls: DataFrame) -> DataFrame:
 
 def _places_met(zones: DataFrame, calls: DataFrame, grid: Grid) -> DataFrame:
     """Each zone's attributes with every ``PLACE`` that it meets. A busy place is tested once."""
-    footprint = Footprint(zones, grid)
-    places = footprint.near(calls.select(*PLACE, "shape")).distinct()
-    return spatial_join(zones, places, grid, footprint).drop("edges_meet")
+    return spatial_join(zones, calls.select(*PLACE, "shape").distinct(), grid).drop("edges_meet")

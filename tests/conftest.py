@@ -81,3 +81,15 @@ def example(tmp_path) -> str:
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def executed(capsys):
+    """Runs a frame and returns its final plan as text."""
+
+    def explain(frame, mode: str = "simple") -> str:
+        frame.toArrow()
+        frame.explain(mode)
+        return capsys.readouterr().out
+
+    return explain

@@ -13,28 +13,16 @@ from digzone.functions import shapes
 from digzone.functions.planar import Point
 from digzone.jobs import JOBS
 from digzone.operators import touching
-from digzone.operators.footprint import Footprint
 from digzone.operators.grid import Grid
 from digzone.operators.keyed import Update, apply_updates
-from digzone.operators.spatial_join import ProbedLayer, piece_pairs, spatial_join, spatial_left_join
+from digzone.operators.pairing import Pairing
+from digzone.operators.spatial_join import ProbedLayer, spatial_join, spatial_left_join
 from tests.support.tables import box, layer, point, rows, write_tables
 
 # The JVM interprets any method that is longer than this.
 LONGEST_COMPILED_METHOD = 8000
 
 
-@pytest.fixture
-def executed(capsys):
-    """Runs a frame and returns its final plan as text."""
-
-    def explain(frame, mode: str = "simple") -> str:
-        frame.toArrow()
-        frame.explain(mode)
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.fixture
 def as_if_large(configure):
     configure(
@@ -100,11 +88,12 @@ def test_a_crowded_cell_is_split(spark, executed, as_if_large):
 
 def test_a_pile_of_few_bytes_is_dealt_into_lanes(spark, configure, monkeypatch):
     configure({"spark.sql.adaptive.enabled": "false"})
-    monkeypatch.setattr("digzone.operators.footprint.PIECES_PER_LANE", 20)
+    monkeypatch.setattr("digzone.operators.crowds.PIECES_PER_LANE", 20)
     zones = layer(spark, "zone", [box(0, 0, 90 + n, 90) for n in range(200)])
-    points, footprint = points_along(spark, 50, "id + 0.5D"), Footprint(zones, Grid())
-    assert largest_share(piece_pairs(zones, points, footprint).select("zone", "id")) < 0.3
-    assert spatial_join(zones, points, footprint=footprint).count() == 200 * 50
+    points = points_along(spark, 50, "id + 0.5D")
+    paired = Pairing(Grid()).join(zones, points, lambda pairs, keys, _: pairs.select(keys))
+    assert largest_share(paired) < 0.3
+    assert spatial_join(zones, points).count() == 200 * 50
 
 
 def test_the_pairs_of_one_huge_zone_are_not_gathered(spark, as_if_large, configure):
@@ -114,12 +103,6 @@ def test_the_pairs_of_one_huge_zone_are_not_gathered(spark, as_if_large, configu
     assert largest_share(pairs) < 0.1 and pairs.count() == 6001
 
 
-def test_pieces_far_from_every_zone_are_dropped_before_the_shuffle(spark):
-    footprint = Footprint(layer(spark, "zone", [box(0, 0, 90, 90), box(9000, 0, 9010, 9)]), Grid())
-    pieces = footprint.grid.pieces(points_along(spark, 10_000, "id + 0.5D"))
-    assert 100 <= footprint.reaching(pieces).count() <= 3 * 64
-
-
 def test_a_pile_of_one_project_is_never_paired(spark, tmp_path, monkeypatch):
     planned = {"project_type": "County", "anticipated_construction_start": datetime(2025, 1, 1)}
     pile = [
@@ -129,9 +112,9 @@ def test_a_pile_of_one_project_is_never_paired(spark, tmp_path, monkeypatch):
     neighbour = planned | {"buffer_id": -1, "project_id": 2, "shape": box(400, 400, 410, 410)}
     tested, meeting_shapes = [], touching.meeting_shapes
 
-    def counted(pairs, *others):
+    def counted(pairs, *others, **options):
         tested.append(pairs.count())
-        return meeting_shapes(pairs, *others)
+        return meeting_shapes(pairs, *others, **options)
 
     monkeypatch.setattr(touching, "meeting_shapes", counted)
     folder = write_tables(tmp_path, project_buffers=[*pile, neighbour])
