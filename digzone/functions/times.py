@@ -26,6 +26,12 @@ def years_before(moment: datetime, years: int) -> datetime:
     )
 
 
+def quarter_of(moment: datetime) -> tuple[datetime, datetime]:
+    """The start of the calendar quarter that holds a moment, and the start of the next."""
+    first = moment.year * 12 + (moment.month - 1) // 3 * 3
+    return tuple(datetime(months // 12, months % 12 + 1, 1) for months in (first, first + 3))
+
+
 def month_ends(first: date, last: date) -> list[datetime]:
     """00:00 on the last day of every month from that of ``first`` to that of ``last``."""
     ends = []
@@ -68,6 +74,12 @@ def month_text(moment: Column) -> Column:
     return F.substring_index(moment.cast("date").cast("string"), "-", 2)
 
 
+def month_may_follow(month: Column, moment: datetime) -> Column:
+    """False only for a ``month_text`` of a month that was over at the moment."""
+    is_over = month.rlike(r"^\d{4}-\d\d$") & (month < f"{moment.year:04}-{moment.month:02}")
+    return ~is_over.eqNullSafe(True)
+
+
 def timestamp_text(moment: Column) -> Column:
     """Like ``2024-03-01 00:00:00.000000``, always with six decimals."""
     text, point = moment.cast("string"), F.lit(".")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from digzone.functions.codes import code
 from digzone.functions.times import timestamp, years_before
+from digzone.operators.lineage import scoped
 from digzone.settings import EXTRACT, Settings
 from digzone.sources.catalog import Catalog, Source
 from digzone.sources.views import BUSINESS_LINES
@@ -20,6 +21,7 @@ LINES = [*BUSINESS_LINES.values(), "Other"]
 WORD_FEATURES = 1 << 16
 
 
+@scoped
 def classify_request_business_line(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, test_years: int = 2
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from digzone.operators.lineage import materialize
+from digzone.operators.lineage import materialize, scoped
 from digzone.operators.spatial_join import sites
 from digzone.settings import EXTRACT, Settings
 from digzone.sources import views
@@ -16,6 +16,7 @@ from digzone.sources.views import PROJECT
 YEARLY_DECAY = 0.8
 
 
+@scoped
 def forecast_project_calls(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, year: int | None = None
 ) -> DataFrame:

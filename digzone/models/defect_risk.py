@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from digzone.functions.codes import LEAST_SEVERE_GRADE, grade
 from digzone.functions.times import timestamp, years_before
-from digzone.operators.lineage import materialize
+from digzone.operators.lineage import materialize, scoped
 from digzone.settings import EXTRACT, Settings
 from digzone.sources import views
 from digzone.sources.catalog import Catalog, Source
@@ -22,6 +22,7 @@ CATEGORIES = ["material", "line_type", "size_class", "age_unknown", "last_grade"
 CATEGORY_FEATURES = 1 << 9
 
 
+@scoped
 def predict_severe_pipe_defects(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, horizon_years: int = 3
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from digzone.functions import shapes
 from digzone.functions.codes import UNKNOWN_MATERIAL, material_label
 from digzone.operators.grid import Grid
 from digzone.operators.keyed import lookup
-from digzone.operators.lineage import materialize
+from digzone.operators.lineage import materialize, scoped
 from digzone.operators.ranking import best
 from digzone.settings import EXTRACT, Settings
 from digzone.sources import views
@@ -32,6 +32,7 @@ BLOCK = Grid(1024.0)
 DOUBT = 2
 
 
+@scoped
 def impute_pipe_material(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from digzone.models.k_means import fit_centres, nearest_centre
-from digzone.operators.lineage import materialize
+from digzone.operators.lineage import materialize, scoped
 from digzone.plans.refresh.columns import pooled_totals
 from digzone.plans.refresh.tallies import LAYERS, tally
 from digzone.settings import EXTRACT, Settings
@@ -36,6 +36,7 @@ UNIT = 1_000_000
 TOLERANCE = 0.001
 
 
+@scoped
 def segment_projects(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, segments: int = 5
 ) -> DataFrame:

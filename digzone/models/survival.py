@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from digzone.functions.codes import LEAST_SEVERE_GRADE, grade, material_label
 from digzone.functions.times import timestamp
+from digzone.operators.lineage import scoped
 from digzone.settings import EXTRACT, Settings
 from digzone.sources import views
 from digzone.sources.catalog import Catalog, Source
 from digzone.sources.views import PIPE
 
 
+@scoped
 def pipe_survival_by_material(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from digzone.functions import shapes
 from digzone.functions.codes import LEAST_SEVERE_GRADE, code, grade
 from digzone.operators.keyed import lookup, union_all
-from digzone.operators.lineage import materialize
+from digzone.operators.lineage import materialize, scoped
 from digzone.operators.ranking import top_per_group
 from digzone.operators.spatial_join import sites, spatial_anti_join
 from digzone.operators.touching import touching_groups, touching_rivals
@@ -17,6 +17,7 @@ from digzone.sources import views
 from digzone.sources.catalog import Catalog, Source
 
 
+@scoped
 def project_need_ranking(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, count: int = 20
 ) -> DataFrame:
@@ -36,6 +37,7 @@ def project_need_ranking(
     return ranked.select("project_type", "project_id", "need_rank", *signs)
 
 
+@scoped
 def priority_lines_outside_projects(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
 ) -> DataFrame:
@@ -47,6 +49,7 @@ def priority_lines_outside_projects(
     return outside.select("conduit_id", shapes.length().alias("length_ft"))
 
 
+@scoped
 def project_schedule_conflicts(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, within_days: int = 365
 ) -> DataFrame:
@@ -94,6 +97,7 @@ def project_schedule_conflicts(
     )
 
 
+@scoped
 def overlapping_buffer_groups(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from digzone.functions.times import moments_before, month_ends, month_text, years_before
 from digzone.operators.keyed import union_all
+from digzone.operators.lineage import scoped
 from digzone.operators.spatial_join import sites, spatial_join
 from digzone.settings import EXTRACT, Settings
 from digzone.sources.catalog import Catalog, Source
@@ -19,6 +20,7 @@ DEFAULT_YEARS = 4
 COUNTS = ("recent_call_count", "stale_inspection_count")
 
 
+@scoped
 def lookback_backfill(
     spark: SparkSession,
     source: Source,

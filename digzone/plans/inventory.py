@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from digzone.functions import planar
 from digzone.functions.codes import maintainer_label, material_label
 from digzone.operators.keyed import union_all
+from digzone.operators.lineage import scoped
 from digzone.operators.ranking import best
 from digzone.plans.refresh.columns import pipe_groups
 from digzone.plans.refresh.tallies import tally
@@ -32,6 +33,7 @@ def labelled_pipes(catalog: Catalog) -> DataFrame:
     return views.pipes(catalog).select(*PIPE, *labels, "length_ft", "shape")
 
 
+@scoped
 def network_length_rollup(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
 ) -> DataFrame:
@@ -50,6 +52,7 @@ def network_length_rollup(
     return union_all([subtotals, groups.agg(*sums)]).fillna(0)
 
 
+@scoped
 def pipe_length_by_attributes(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
 ) -> DataFrame:
@@ -61,6 +64,7 @@ def pipe_length_by_attributes(
     return pipe_groups(tallies, NETWORKS)
 
 
+@scoped
 def primary_attributes_by_pipe(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
 ) -> DataFrame:
@@ -93,6 +97,7 @@ def primary_attributes_by_pipe(
     )
 
 
+@scoped
 def project_distinct_assets(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from digzone.functions import shapes
 from digzone.functions.planar import as_columns
 from digzone.operators.clipping import length_inside
 from digzone.operators.keyed import lookup, spread
-from digzone.operators.lineage import materialize
+from digzone.operators.lineage import materialize, scoped
 from digzone.operators.offset import offset_shapes
 from digzone.operators.overlay import areas, overlap_areas, union_areas
 from digzone.operators.spatial_join import spatial_join
@@ -23,6 +23,7 @@ LEAST_AREA_SQFT = 0.001
 LEAST_LENGTH_FT = 0.000001
 
 
+@scoped
 def capital_overlap_area(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
 ) -> DataFrame:
@@ -39,6 +40,7 @@ def capital_overlap_area(
     )
 
 
+@scoped
 def project_footprint_area(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
 ) -> DataFrame:
@@ -62,6 +64,7 @@ def project_footprint_area(
     )
 
 
+@scoped
 def pipe_length_inside_buffers(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
 ) -> DataFrame:
@@ -80,6 +83,7 @@ def pipe_length_inside_buffers(
     )
 
 
+@scoped
 def build_buffers_from_boundaries(
     spark: SparkSession,
     source: Source,

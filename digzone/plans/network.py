@@ -10,7 +10,7 @@ from digzone.operators.components import connected_components
 from digzone.operators.drainage import upstream_totals
 from digzone.operators.flow_order import find_loops, longest_chains
 from digzone.operators.keyed import lookup
-from digzone.operators.lineage import materialize
+from digzone.operators.lineage import materialize, scoped
 from digzone.operators.routes import shortest_routes
 from digzone.operators.spatial_join import spatial_join
 from digzone.settings import EXTRACT, Settings
@@ -19,6 +19,7 @@ from digzone.sources.catalog import Catalog, Source
 from digzone.sources.views import NETWORKS, PIPE, PROJECT
 
 
+@scoped
 def pipe_network_components(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
 ) -> DataFrame:
@@ -40,6 +41,7 @@ def pipe_network_components(
     )
 
 
+@scoped
 def downstream_distance_to_plant(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
 ) -> DataFrame:
@@ -53,6 +55,7 @@ def downstream_distance_to_plant(
     )
 
 
+@scoped
 def project_upstream_pipes(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
 ) -> DataFrame:
@@ -70,6 +73,7 @@ def project_upstream_pipes(
     )
 
 
+@scoped
 def pump_station_catchments(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
 ) -> DataFrame:
@@ -88,6 +92,7 @@ def pump_station_catchments(
     )
 
 
+@scoped
 def pipe_flow_order(spark: SparkSession, source: Source, settings: Settings = EXTRACT) -> DataFrame:
     """Orders the pipes from the top of each network downstream, and shows where flow would circle.
 
@@ -125,6 +130,7 @@ def pipe_flow_order(spark: SparkSession, source: Source, settings: Settings = EX
     )
 
 
+@scoped
 def pipe_constrictions(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
 ) -> DataFrame:

@@ -6,45 +6,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from digzone.operators.keyed import lookup
-from digzone.operators.lineage import materialize
+from digzone.operators.lineage import materialize, scoped
 from digzone.operators.raster import near_join
 from digzone.operators.spatial_join import spatial_join, spatial_left_join
 from digzone.session import concurrently
 from digzone.settings import EXTRACT, Settings
 from digzone.sources import views
 from digzone.sources.catalog import Catalog, Source
+from digzone.sources.schemas import BUFFERS, SPATIAL_TABLES
 
 
+@scoped
 def buffer_structure_pairs(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
 ) -> DataFrame:
     """Every structure in or on each buffer, and one empty row for a buffer that has none."""
-    catalog = Catalog(spark, source, settings)
+    catalog = _around_buffers(Catalog(spark, source, settings), "structures")
     structures = views.both_networks(catalog, "structures").drop("structure_type")
     return _with_buffers(catalog, structures).withColumnRenamed("edges_meet", "on_edge")
 
 
+@scoped
 def buffer_line_pairs(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
 ) -> DataFrame:
     """Every pipe inside, crossing or touching each buffer, and one empty row if there is none."""
-    catalog = Catalog(spark, source, settings)
+    catalog = _around_buffers(Catalog(spark, source, settings), "lines")
     pairs = _with_buffers(catalog, views.pipe_shapes(catalog))
     return pairs.withColumnRenamed("edges_meet", "meets_edge")
 
 
+@scoped
 def buffer_boundary_pairs(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
 ) -> DataFrame:
     """Every project outline that meets each buffer, and one empty row if there is none."""
-    catalog = Catalog(spark, source, settings)
+    catalog = _around_buffers(Catalog(spark, source, settings), "boundaries")
     return _with_buffers(catalog, catalog.layer("project_boundaries"))
 
 
+def _around_buffers(catalog: Catalog, kind: str) -> Catalog:
+    catalog.check([BUFFERS, *(name for name in SPATIAL_TABLES if name.endswith(kind))])
+    return views.around_buffers(catalog)
+
+
 def _with_buffers(catalog: Catalog, layer: DataFrame) -> DataFrame:
     return spatial_left_join(views.buffer_shapes(catalog), layer, "buffer_id", catalog.grid)
 
 
+@scoped
 def approx_buffer_pipe_counts(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, tolerance_ft: float = 50.0
 ) -> DataFrame:
@@ -53,7 +63,7 @@ def approx_buffer_pipe_counts(
     Shapes are compared as pixels. No pipe that meets a buffer is missed, and one that passes
     within ``tolerance_ft`` may be counted too.
     """
-    catalog = Catalog(spark, source, settings)
+    catalog = _around_buffers(Catalog(spark, source, settings), "lines")
     buffers = views.buffer_shapes(catalog)
     estimates = [
         F.count_if(F.col("network") == network).alias(f"{network}_pipes_estimate")
@@ -64,6 +74,7 @@ def approx_buffer_pipe_counts(
     return buffers.drop("shape").join(counts, "buffer_id", "left").fillna(0)
 
 
+@scoped
 def sani_storm_crossings(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
 ) -> DataFrame:

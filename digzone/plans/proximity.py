@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from digzone.functions.codes import code
-from digzone.operators.lineage import materialize
+from digzone.operators.lineage import materialize, scoped
 from digzone.operators.matching import match_by_ends
 from digzone.operators.nearest import nearest
 from digzone.operators.spatial_join import distance_join, nearest_join, sites
@@ -16,6 +16,7 @@ from digzone.sources.catalog import Catalog, Source
 from digzone.sources.views import PIPE
 
 
+@scoped
 def pipes_near_buffers(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, within_ft: float = 50.0
 ) -> DataFrame:
@@ -27,6 +28,7 @@ def pipes_near_buffers(
     return near.where("NOT meets").selectExpr("buffer_id", *PIPE, "distance AS distance_ft")
 
 
+@scoped
 def nearest_pipe_per_request(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, within_ft: float = 200.0
 ) -> DataFrame:
@@ -41,6 +43,7 @@ def nearest_pipe_per_request(
     return found.selectExpr("request_id", *PIPE, "distance AS distance_ft")
 
 
+@scoped
 def nearest_pump_stations(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, count: int = 3
 ) -> DataFrame:
@@ -53,6 +56,7 @@ def nearest_pump_stations(
     )
 
 
+@scoped
 def match_conduits_to_pipes(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, within_ft: float = 10.0
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from digzone.functions.times import timestamp_text
-from digzone.operators.lineage import materialize
+from digzone.operators.lineage import materialize, scoped
 from digzone.plans.refresh.columns import pooled_totals, primary_attributes, refreshed
 from digzone.plans.refresh.tallies import LAYERS, tally
 from digzone.settings import EXTRACT, Settings
@@ -15,6 +15,7 @@ from digzone.sources.schemas import BUFFERS, SPATIAL_TABLES, SUMMARY_COLUMNS, TI
 from digzone.sources.views import NETWORKS
 
 
+@scoped
 def run_refresh(
     spark: SparkSession, source: Source, output: str | None, settings: Settings = Settings()
 ) -> DataFrame:
@@ -22,13 +23,15 @@ def run_refresh(
 
     ``output`` may be the buffer table's own folder. Readers see the previous table until the new
     one is complete, and go on seeing it if the run fails. Columns that no job knows are kept.
+    The layers are kept there as bucketed pieces, so the next run shuffles only those that changed.
     """
-    catalog = Catalog(spark, source, settings)
+    catalog = Catalog(spark, source, settings, output)
     catalog.check()
     buffers, tallies = catalog.table_to_update(BUFFERS), materialize(tally(catalog, LAYERS))
     return catalog.publish(BUFFERS, refreshed(catalog, buffers, tallies), output)
 
 
+@scoped
 def refresh_project_buffers(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, output: str | None = None
 ) -> DataFrame:
@@ -40,6 +43,7 @@ def summary_columns(buffers: DataFrame) -> DataFrame:
     return buffers.selectExpr("buffer_id", "project_id", "project_type", *SUMMARY_COLUMNS)
 
 
+@scoped
 def unpooled_buffer_summary(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
 ) -> DataFrame:
@@ -57,6 +61,7 @@ def unpooled_buffer_summary(
     )
 
 
+@scoped
 def refresh_change_log(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, output: str | None = None
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from digzone.functions.times import timestamp, years_before
 from digzone.operators.keyed import Update, apply_updates, lookup
-from digzone.operators.lineage import materialize
+from digzone.operators.lineage import materialize, scoped
 from digzone.operators.spatial_join import ProbedLayer, sites
 from digzone.plans.refresh.columns import pooled_columns, pooled_totals
 from digzone.plans.refresh.tallies import tally
@@ -21,6 +21,7 @@ from digzone.sources.views import pooled_shapes
 LAYER = "sani_inspections"
 
 
+@scoped
 def incremental_inspection_refresh(
     spark: SparkSession,
     source: Source,
@@ -34,16 +35,18 @@ def incremental_inspection_refresh(
     as-of time is published in the same step as the table and outlasts other jobs' writes, and the
     next run starts from it and from the values published then. A run that was stopped has recorded
     nothing, and a run repeated for the same time covers the same period.
+
+    Where ``output`` is the buffer table's own folder, only the ranges of project ids that hold an
+    affected one are rewritten.
     """
     catalog = Catalog(spark, source, settings)
     target, as_of = catalog.output_table(output), catalog.settings.as_of
-    buffers, summaries = catalog.table_to_update(BUFFERS), list(pooled_columns(LAYER))
+    published, summaries = None, list(pooled_columns(LAYER))
     if period := target.properties.get("inspection_period"):
         since, until = map(datetime.fromisoformat, period)
         last_run = since if until == as_of else until
         if not catalog.is_stored_at(BUFFERS, target.root):
             published = Update(target.read().select("buffer_id", *summaries))
-            buffers = apply_updates(buffers, "buffer_id", published)
     elif last_run is None:
         if settings is not EXTRACT:
             raise ValueError(f"No run is recorded at {target.root}; give the time of the last run")
@@ -54,12 +57,15 @@ def incremental_inspection_refresh(
     affected = materialize(affected_projects(catalog, last_run))
     to_refresh = lookup(catalog.table(BUFFERS), affected, ["project_id"], "left_semi")
     totals = pooled_totals(tally(catalog, [LAYER], to_refresh), [LAYER])
-    written = catalog.publish(
-        BUFFERS,
-        apply_updates(buffers, "project_id", totals),
-        target.root,
-        inspection_period=[last_run.isoformat(), as_of.isoformat()],
-    ).select("buffer_id", "project_id", *summaries)
+
+    def merged(buffers: DataFrame) -> DataFrame:
+        if published:
+            buffers = apply_updates(buffers, "buffer_id", published)
+        return apply_updates(buffers, "project_id", totals)
+
+    period = [last_run.isoformat(), as_of.isoformat()]
+    written = catalog.publish_projects(affected, merged, target.root, inspection_period=period)
+    written = written.select("buffer_id", "project_id", *summaries)
     marked = lookup(written, affected.withColumn("affected", F.lit(True)), ["project_id"])
     return marked.select("buffer_id", F.col("affected").isNotNull().alias("refreshed"), *summaries)
 

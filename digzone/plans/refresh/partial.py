@@ -11,110 +11,128 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from digzone.operators.keyed import Update, apply_updates
+from digzone.operators.lineage import scoped
 from digzone.plans.refresh import columns
 from digzone.plans.refresh.tallies import features, tally, tally_features
 from digzone.settings import EXTRACT, Settings
 from digzone.sources.catalog import Catalog, Source
 from digzone.sources.schemas import BUFFERS
+from digzone.sources.views import around_buffers
 
 
+@scoped
 def sync_project_information(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, output: str | None = None
 ) -> DataFrame:
     """Copies names and planned dates from the county and storm project lists onto their buffers."""
     catalog = Catalog(spark, source, settings)
+    catalog.check([BUFFERS, "project_lists"])
     updates = columns.listed_information(catalog)
     merged = apply_updates(catalog.table_to_update(BUFFERS), "project_id", *updates)
     return _deliver(catalog, merged, columns.LISTED_COLUMNS["county"], output)
 
 
+@scoped
 def sani_inspection_summary(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, output: str | None = None
 ) -> DataFrame:
     """Each project's worst sanitary rating, stale or missing inspections, leaks and defects."""
-    return _refresh_totals(Catalog(spark, source, settings), "sani_inspections", output)
+    return _refresh_totals(Catalog(spark, source, settings, output), "sani_inspections", output)
 
 
+@scoped
 def storm_inspection_summary(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, output: str | None = None
 ) -> DataFrame:
     """Each project's worst storm pipe rating and its stale or missing inspections."""
-    return _refresh_totals(Catalog(spark, source, settings), "storm_inspections", output)
+    return _refresh_totals(Catalog(spark, source, settings, output), "storm_inspections", output)
 
 
+@scoped
 def sani_line_count(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, output: str | None = None
 ) -> DataFrame:
     """How many sanitary pipes each project's buffers touch."""
-    return _refresh_count(Catalog(spark, source, settings), "sani_lines", output)
+    return _refresh_count(Catalog(spark, source, settings, output), "sani_lines", output)
 
 
+@scoped
 def sani_structure_count(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, output: str | None = None
 ) -> DataFrame:
     """How many sanitary structures each project's buffers touch."""
-    return _refresh_count(Catalog(spark, source, settings), "sani_structures", output)
+    return _refresh_count(Catalog(spark, source, settings, output), "sani_structures", output)
 
 
+@scoped
 def storm_line_count(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, output: str | None = None
 ) -> DataFrame:
     """How many storm pipes each project's buffers touch."""
-    return _refresh_count(Catalog(spark, source, settings), "storm_lines", output)
+    return _refresh_count(Catalog(spark, source, settings, output), "storm_lines", output)
 
 
+@scoped
 def storm_structure_count(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, output: str | None = None
 ) -> DataFrame:
     """How many storm structures each project's buffers touch."""
-    return _refresh_count(Catalog(spark, source, settings), "storm_structures", output)
+    return _refresh_count(Catalog(spark, source, settings, output), "storm_structures", output)
 
 
+@scoped
 def capital_project_count(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, output: str | None = None
 ) -> DataFrame:
     """How many outlines of capital projects each project's buffers touch."""
-    return _refresh_totals(Catalog(spark, source, settings), "project_boundaries", output)
+    return _refresh_totals(Catalog(spark, source, settings, output), "project_boundaries", output)
 
 
+@scoped
 def work_request_counts(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, output: str | None = None
 ) -> DataFrame:
     """Each project's recent sanitary and storm service calls; 0 for a buffer without an id."""
-    return _refresh_totals(Catalog(spark, source, settings), "work_requests", output)
+    return _refresh_totals(Catalog(spark, source, settings, output), "work_requests", output)
 
 
+@scoped
 def priority_line_counts(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, output: str | None = None
 ) -> DataFrame:
     """How many high-priority and low-priority conduits each project's buffers touch."""
-    return _refresh_totals(Catalog(spark, source, settings), "priority_lines", output)
+    return _refresh_totals(Catalog(spark, source, settings, output), "priority_lines", output)
 
 
+@scoped
 def sani_primary_attributes(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, output: str | None = None
 ) -> DataFrame:
     """The main maintainer and material of the sanitary pipes that each project touches."""
-    return _refresh_primary(Catalog(spark, source, settings), "sani", output)
+    return _refresh_primary(Catalog(spark, source, settings, output), "sani", output)
 
 
+@scoped
 def storm_primary_attributes(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, output: str | None = None
 ) -> DataFrame:
     """The main maintainer and material of the storm pipes that each project touches."""
-    return _refresh_primary(Catalog(spark, source, settings), "storm", output)
+    return _refresh_primary(Catalog(spark, source, settings, output), "storm", output)
 
 
+@scoped
 def pump_station_force_main_flags(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, output: str | None = None
 ) -> DataFrame:
     """Flags the buffers that touch a sanitary pump station or a force main."""
     catalog = Catalog(spark, source, settings)
-    tallies = tally_features(catalog, columns.flagged_features(catalog))
+    catalog.check([BUFFERS, *(layer for layer, *_ in columns.FLAGS.values())])
+    tallies = tally_features(catalog, columns.flagged_features(around_buffers(catalog)))
     merged = columns.with_flags(catalog, catalog.table_to_update(BUFFERS), tallies)
     return _deliver(catalog, merged, columns.FLAGS, output)
 
 
+@scoped
 def detail_report_urls(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, output: str | None = None
 ) -> DataFrame:
@@ -129,9 +147,12 @@ def _refresh_totals(catalog: Catalog, layer: str, output: str | None) -> DataFra
 
 
 def _refresh_count(catalog: Catalog, layer: str, output: str | None) -> DataFrame:
-    tallies = tally_features(
-        catalog, {layer: features(catalog, layer).select("feature_id", "shape")}
-    )
+    """Leaves the layer's details out of the join, unless it is stored with them anyway."""
+    if catalog.pieces:
+        return _refresh_totals(catalog, layer, output)
+    catalog.check([BUFFERS, layer])
+    shapes = features(around_buffers(catalog), layer).selectExpr("feature_id", "shape")
+    tallies = tally_features(catalog, {layer: shapes})
     return _merge(catalog, columns.pooled_totals(tallies, [layer]), output)
 
 

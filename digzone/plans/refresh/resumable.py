@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from digzone.operators.keyed import union_all
-from digzone.operators.lineage import new_folder
+from digzone.operators.lineage import new_folder, scoped
 from digzone.plans.refresh.columns import refreshed
 from digzone.plans.refresh.full import summary_columns
 from digzone.plans.refresh.tallies import tally
@@ -42,7 +42,7 @@ class ResumableRefresh:
         self, spark: SparkSession, source: Source, output: str, settings: Settings = Settings()
     ) -> None:
         self._target = SnapshotTable(spark, output)
-        self._catalog = Catalog(spark, source, settings)
+        self._catalog = Catalog(spark, source, settings, self._target.root)
         self._catalog.check()
         runs, inputs = Journal(spark, f"{self._target.root}/_runs"), self._catalog.fingerprints()
 
@@ -99,6 +99,7 @@ class ResumableRefresh:
         return SnapshotTable(self._catalog.spark, f"{self._target.root}/_runs/{self.run_id}/{name}")
 
 
+@scoped
 def resumable_refresh(
     spark: SparkSession, source: Source, output: str, settings: Settings = Settings()
 ) -> DataFrame:
@@ -106,6 +107,7 @@ def resumable_refresh(
     return summary_columns(ResumableRefresh(spark, source, output, settings).finish())
 
 
+@scoped
 def refresh_resume_after_stop(
     spark: SparkSession,
     source: Source,

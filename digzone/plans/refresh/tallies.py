@@ -3,49 +3,116 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from digzone.functions import shapes
 from digzone.functions.codes import code
-from digzone.functions.times import timestamp
-from digzone.operators.zonal import zonal_tally
+from digzone.functions.times import SECOND, quarter_of, timestamp
+from digzone.operators.pairing import CutLayer
+from digzone.operators.zonal import counted, stored_zonal_tally, zonal_tally
+from digzone.session import concurrently
 from digzone.settings import Settings
 from digzone.sources import views
 from digzone.sources.catalog import Catalog
-from digzone.sources.schemas import EVENT_TABLES, SPATIAL_TABLES, record_column
+from digzone.sources.schemas import BUFFERS, EVENT_TABLES, SPATIAL_TABLES, record_column
 
-LAYERS = tuple(name for name in SPATIAL_TABLES if name != "project_buffers")
+LAYERS = tuple(name for name in SPATIAL_TABLES if name != BUFFERS)
+# The measures of which a tally takes the maximum.
+GREATEST = ["quick_rating"]
 
 
 def tally(catalog: Catalog, layers: Iterable[str], buffers: DataFrame | None = None) -> DataFrame:
-    """The ``zonal_tally`` of the named layers, for all buffers or for the given ones."""
-    return tally_features(catalog, {layer: features(catalog, layer) for layer in layers}, buffers)
+    """The ``zonal_tally`` of the named layers, for all buffers or for the given ones.
+
+    If the catalog keeps pieces, only the layers that have changed since its last run are cut and
+    shuffled. Otherwise all are, but they are read only around the buffers where that is possible.
+    """
+    layers = list(layers)
+    catalog.check([BUFFERS, *_tables_behind(layers)])
+    zones = _zones(catalog, buffers)
+    if catalog.pieces is None:
+        nearby = catalog.around(zones)
+        return tally_features(catalog, {name: features(nearby, name) for name in layers}, buffers)
+    store = partial(_stored, catalog, catalog.fingerprints(_tables_behind(layers)))
+    stored = dict(zip(layers, concurrently(catalog.spark, store, layers), strict=True))
+    return stored_zonal_tally(zones, "buffer_id", stored, catalog.grid, GREATEST)
 
 
 def tally_features(
     catalog: Catalog, layers: Mapping[str, DataFrame], buffers: DataFrame | None = None
 ) -> DataFrame:
     """``tally``, for a job that has cut the ``features`` down further."""
-    buffers = catalog.layer("project_buffers") if buffers is None else buffers
-    zones = buffers.select("buffer_id", "project_id", "shape")
-    return zonal_tally(zones, "buffer_id", layers, EVENT_TABLES, catalog.grid, ["quick_rating"])
+    zones = _zones(catalog, buffers)
+    return zonal_tally(zones, "buffer_id", layers, EVENT_TABLES, catalog.grid, GREATEST)
 
 
 def features(catalog: Catalog, layer: str) -> DataFrame:
     """The rows of a layer that count in a refresh, cut down to what the summaries need."""
+    dated = _dated_features(catalog, layer, catalog.settings.call_cutoff)
+    return _as_of(dated, layer, catalog.settings, weight=F.lit(1).cast("bigint"))
+
+
+def _zones(catalog: Catalog, buffers: DataFrame | None) -> DataFrame:
+    buffers = catalog.layer(BUFFERS) if buffers is None else buffers
+    return buffers.selectExpr("buffer_id", "project_id", "shape")
+
+
+def _tables_behind(layers: list[str]) -> list[str]:
+    return layers + ["project_registry"] * ("project_boundaries" in layers)
+
+
+def _stored(catalog: Catalog, fingerprints: Mapping[str, str], layer: str) -> CutLayer:
+    """A layer's ``features`` from the catalog's pieces, which are cut anew if they are out of date.
+
+    Events are combined by place, except those dated in the calendar quarter of the cutoff. So the
+    same pieces serve every run whose cutoff lies in that quarter.
+    """
+    settings = catalog.settings
+    first, last = quarter_of(_cutoff(layer, settings))
+    version = {name: fingerprints.get(name) for name in _tables_behind([layer])}
+    version |= {"srid": settings.srid, "quarter": layer in EVENT_TABLES and first.isoformat()}
+
+    def rows() -> DataFrame:
+        dated, date = _dated_features(catalog, layer, first), F.col("date")
+        if layer in EVENT_TABLES:
+            within = F.least(F.greatest(date, timestamp(first - SECOND)), timestamp(last))
+            dated = dated.withColumn("date", within)
+        return counted(dated, layer in EVENT_TABLES, GREATEST)
+
+    cut = catalog.pieces.layer(layer, version, rows)
+    return cut.transform(partial(_as_of, layer=layer, settings=settings, weight=F.col("features")))
+
+
+def _cutoff(layer: str, settings: Settings) -> datetime:
+    return settings.call_cutoff if layer == "work_requests" else settings.inspection_cutoff
+
+
+def _dated_features(catalog: Catalog, layer: str, calls_after: datetime) -> DataFrame:
+    """``features``, in which events still have their ``date``."""
     if layer == "project_boundaries":
         rows = views.capital_boundaries(catalog)
     elif layer == "work_requests":
-        rows = views.recent_calls(catalog)
+        rows = catalog.calls_after(calls_after)
     else:
         rows = catalog.layer(layer)
-    feature_id = F.col(record_column(layer)).alias("feature_id")
-    return rows.select(feature_id, "shape", *_details(layer, catalog.settings))
+    return rows.select(F.col(record_column(layer)).alias("feature_id"), "shape", *_details(layer))
+
+
+def _as_of(dated: DataFrame, layer: str, settings: Settings, weight: Column) -> DataFrame:
+    """Keeps the recent calls, and counts the inspections that are ``stale`` or have no date."""
+    if layer not in EVENT_TABLES:
+        return dated
+    date, cutoff = F.col("date"), timestamp(_cutoff(layer, settings))
+    if layer == "work_requests":
+        return dated.where(date > cutoff).drop("date")
+    return dated.withColumn("stale", F.when(date >= cutoff, 0).otherwise(weight)).drop("date")
 
 
-def _details(layer: str, settings: Settings) -> list[Column | str]:
+def _details(layer: str) -> list[Column | str]:
     match layer:
         case "sani_lines":
             return [*_pipe_details(), _category_if("line_type", views.FORCE_MAIN)]
@@ -55,13 +122,13 @@ def _details(layer: str, settings: Settings) -> list[Column | str]:
             return [_category_if("structure_type", views.PUMP_STATION)]
         case "sani_inspections":
             observations = ["ini_observation_count", "structural_observation_count"]
-            return [*_inspection_details(settings), *observations]
+            return [*_inspection_details(), *observations]
         case "storm_inspections":
-            return _inspection_details(settings)
+            return _inspection_details()
         case "project_boundaries":
             return ["registry_rows"]
         case "work_requests":
-            return [code("line_of_business").alias("category")]
+            return [code("line_of_business").alias("category"), F.col("request_date").alias("date")]
         case "priority_lines":
             return [code("priority").alias("category")]
     return []
@@ -80,7 +147,5 @@ def _pipe_details() -> list[Column]:
     ]
 
 
-def _inspection_details(settings: Settings) -> list[Column | str]:
-    date = F.col("inspection_date")
-    is_stale = date.isNull() | (date < timestamp(settings.inspection_cutoff))
-    return ["quick_rating", is_stale.cast("bigint").alias("stale")]
+def _inspection_details() -> list[Column | str]:
+    return ["quick_rating", F.col("inspection_date").alias("date")]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from digzone.functions import planar, shapes
 from digzone.functions.planar import Point
 from digzone.operators.keyed import Update, apply_updates, lookup
-from digzone.operators.lineage import materialize
+from digzone.operators.lineage import materialize, scoped
 from digzone.operators.spatial_join import nearest_join, sites
 from digzone.session import concurrently
 from digzone.settings import EXTRACT, Settings
@@ -19,6 +19,7 @@ from digzone.sources.views import NETWORKS, PIPE, STRUCTURE
 END = [*PIPE, "flows_in"]
 
 
+@scoped
 def repair_pipe_connectivity(
     spark: SparkSession,
     source: Source,

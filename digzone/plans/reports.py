@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from digzone.operators.keyed import lookup, union_all
+from digzone.operators.lineage import scoped
 from digzone.plans.inventory import labelled_pipes
 from digzone.settings import EXTRACT, Settings
 from digzone.sources import views
@@ -14,6 +15,7 @@ from digzone.sources.snapshots import SnapshotTable
 from digzone.sources.views import NETWORKS, PIPE, PROJECT, STRUCTURE
 
 
+@scoped
 def line_detail_report(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, output: str | None = None
 ) -> DataFrame:
@@ -39,6 +41,7 @@ def line_detail_report(
     return _publish(catalog, report, output)
 
 
+@scoped
 def structure_detail_report(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, output: str | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from digzone.functions.codes import code
+from digzone.operators.lineage import scoped
 from digzone.operators.sequences import with_neighbours
 from digzone.plans.refresh.columns import LISTED_COLUMNS
 from digzone.settings import EXTRACT, Settings
@@ -14,6 +15,7 @@ from digzone.sources.catalog import Catalog, Source
 ENTRY = ["list_name", "project_id"]
 
 
+@scoped
 def project_schedule_history(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, output: str | None = None
 ) -> DataFrame:

@@ -6,24 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from digzone.functions import shapes
-from digzone.functions.planar import Box, as_columns
+from digzone.functions.planar import as_columns
 from digzone.operators.keyed import lookup, union_all
+from digzone.operators.lineage import scoped
 from digzone.session import concurrently
 from digzone.settings import EXTRACT, Settings
 from digzone.sources import views
+from digzone.sources.boxes import BOX, WRITE_OPTIONS, in_spatial_order
 from digzone.sources.catalog import Catalog, Source
 from digzone.sources.schemas import RELABELLED_TABLES, SPATIAL_TABLES
-from digzone.sources.snapshots import SnapshotTable
+from digzone.sources.snapshots import PART, SnapshotTable
 
 
+@scoped
 def stage_spatial_layers(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, output: str | None = None
 ) -> DataFrame:
     """Relabels and validates the ten spatial tables, setting aside what a refresh would miss.
 
-    Each table is read once. Its usable rows go to ``<output>/<table>/ok`` and the others, with
-    their status, to ``<output>/<table>/quarantine``. Returns the counts and extent of what was
-    written, by table and status.
+    Each table's usable rows go to ``<output>/<table>/ok`` and the others, with their status, to
+    ``<output>/<table>/quarantine``. They are stored in spatial order and with their boxes, so that
+    a job on a few buffers reads only the pages around them. Returns the counts and extent of what
+    was written, by table and status.
     """
     catalog = Catalog(spark, source, settings)
     catalog.check(SPATIAL_TABLES)
@@ -31,23 +35,20 @@ def stage_spatial_layers(
 
     def stage(name: str) -> DataFrame:
         destination = F.expr("if(status = 'ok', 'ok', 'quarantine')")
-        rows = _with_status(catalog, name)
+        rows = in_spatial_order(_with_status(catalog, name).withColumn(PART, destination), PART)
         tables = SnapshotTable.replace_split(
-            rows, f"{folder}/{name}", destination, ["ok", "quarantine"]
+            rows, f"{folder}/{name}", F.col(PART), ["ok", "quarantine"], **WRITE_OPTIONS
         )
         written = union_all(table.read() for table in tables)
-        return written.selectExpr(f"'{name}' AS layer", "status", "was_relabelled", "shape")
+        return written.selectExpr(f"'{name}' AS layer", "status", "was_relabelled", *BOX)
 
-    extent = Box(
-        *(f"if(status IN ('ok', 'foreign_srid'), {bound}, NULL)" for bound in shapes.EXTENT)
-    )
     return (
         union_all(concurrently(spark, stage, SPATIAL_TABLES))
         .groupBy("layer", "status")
         .agg(
             F.count("*").alias("row_count"),
             F.count_if("was_relabelled").alias("relabelled_count"),
-            *map(F.expr, as_columns(extent.merged())),
+            *map(F.expr, as_columns(BOX.merged())),
         )
     )
 
@@ -68,6 +69,7 @@ def _with_status(catalog: Catalog, name: str) -> DataFrame:
     ).withColumn("status", status)
 
 
+@scoped
 def stage_capital_boundaries(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, output: str | None = None
 ) -> DataFrame:

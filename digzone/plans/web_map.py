@@ -9,19 +9,20 @@ from digzone.functions import planar, shapes
 from digzone.functions.planar import Point, Segment
 from digzone.functions.projection import PROJECTIONS, LambertConic
 from digzone.operators.keyed import lookup, union_all
-from digzone.operators.lineage import materialize
+from digzone.operators.lineage import materialize, scoped
 from digzone.operators.rings import OPEN_RINGS, ring_nesting
 from digzone.session import concurrently
 from digzone.settings import EXTRACT, Settings
 from digzone.sources.catalog import Catalog, Source
 from digzone.sources.schemas import RELABELLED_TABLES, SPATIAL_TABLES, record_column
-from digzone.sources.snapshots import SnapshotTable
+from digzone.sources.snapshots import PART, SnapshotTable
 
 FEATURE = ["layer", "feature_id"]
 EXTENT = ("min_lon", "min_lat", "max_lon", "max_lat")
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+@scoped
 def publish_web_map_layers(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, output: str | None = None
 ) -> DataFrame:
@@ -64,7 +65,7 @@ def publish_web_map_layers(
     described = union_all(rows.withColumn("stored", properties) for rows in layers.values())
     lines = _features(judged(described).where("status = 'published'"), PROJECTIONS[settings.srid])
     quarantined = concurrently(spark, set_aside, SPATIAL_TABLES)
-    maps = SnapshotTable.replace_split(lines, folder, F.col("part"), SPATIAL_TABLES, "text")
+    maps = SnapshotTable.replace_split(lines, folder, F.col(PART), SPATIAL_TABLES, "text")
     written = union_all(
         table.read().withColumn("layer", F.lit(name)) for name, table in zip(SPATIAL_TABLES, maps)
     )
@@ -118,7 +119,7 @@ def _features(rows: DataFrame, projection: LambertConic) -> DataFrame:
         "stored",
     )
     return rows.withColumn("paths", F.expr(projected)).select(
-        text.alias("value"), F.col("layer").alias("part")
+        text.alias("value"), F.col("layer").alias(PART)
     )
 
 

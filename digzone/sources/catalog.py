@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from copy import copy
 from dataclasses import dataclass, field
+from datetime import datetime
+from functools import cache
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from digzone.functions import shapes
+from digzone.functions.times import month_may_follow, timestamp
 from digzone.operators.grid import Grid
 from digzone.operators.keyed import union_all
 from digzone.operators.lineage import new_folder
 from digzone.session import concurrently
 from digzone.settings import EXTRACT, Settings
+from digzone.sources.boxes import has_boxes, may_meet
 from digzone.sources.files import Folder
-from digzone.sources.schemas import RELABELLED_TABLES, SCHEMAS, check_schema
+from digzone.sources.pieces import PieceStore
+from digzone.sources.ranges import RangedTable
+from digzone.sources.schemas import BUFFERS, RELABELLED_TABLES, SCHEMAS, check_schema
 from digzone.sources.snapshots import SnapshotTable
 
 
@@ -61,22 +68,43 @@ Source = str | Locations
 
 # The struct in which a refresh carries the buffer table's undeclared columns.
 FURTHER = "further_columns"
+# The column by which calls are stored in one folder for each month.
+CALL_MONTH = "request_month"
 
 
 class Catalog:
-    """The tables as one run sees them: each checked and listed once, under one set of settings."""
+    """The tables as one run sees them: each checked and listed once, under one set of settings.
 
-    def __init__(self, spark: SparkSession, source: Source, settings: Settings = EXTRACT) -> None:
+    A run with an ``output`` that outlasts it keeps its layers there as ``pieces``, for the next.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: Source,
+        settings: Settings = EXTRACT,
+        output: str | None = None,
+    ) -> None:
         self.spark = spark
         self.locations = source if isinstance(source, Locations) else Locations(str(source))
         self.settings = settings.pinned()
         self.grid = Grid(settings.cell_size)
+        self.pieces = PieceStore(spark, f"{output}/_pieces", self.grid) if output else None
         self._opened: dict[str, DataFrame] = {}
+        self._is_near: Callable[[], Column] | None = None
+
+    def around(self, zones: DataFrame, margin: float = 0.0) -> Catalog:
+        """The same tables, for a job that needs only the shapes within ``margin`` of some zones.
+
+        A layer that is stored with boxes is then read only there. Any other is read whole.
+        """
+        nearby = copy(self)
+        nearby._is_near = cache(lambda: may_meet(zones, self.grid, margin))
+        return nearby
 
     def table(self, name: str) -> DataFrame:
         """A table's declared columns. Raises ``SchemaError`` if one is missing or mistyped."""
-        whole, declared = self.whole_table(name), SCHEMAS[name].names
-        return whole if whole.columns == declared else whole.selectExpr(*declared)
+        return self._declared(name, self.whole_table(name))
 
     def whole_table(self, name: str) -> DataFrame:
         """Like ``table``, with any further columns that the table has."""
@@ -86,20 +114,33 @@ class Catalog:
 
     def table_to_update(self, name: str) -> DataFrame:
         """``table``, with any further columns in one struct, where their names disturb no job."""
-        whole, declared = self.whole_table(name), SCHEMAS[name].names
-        further = [_quoted(column) for column in whole.columns if column.lower() not in declared]
-        if not further:
-            return self.table(name)
-        return whole.selectExpr(*declared, f"struct({', '.join(further)}) AS {FURTHER}")
+        return _for_update(name, self.whole_table(name))
 
     def publish(self, name: str, updated: DataFrame, output: str | None, **properties) -> DataFrame:
-        """Publishes an updated ``table_to_update`` with all its columns in their stored order."""
-        columns = [
-            f"{'' if column.lower() in SCHEMAS[name].names else f'{FURTHER}.'}{_quoted(column)}"
-            for column in self.whole_table(name).columns
-        ]
-        properties = self.settings.as_record() | properties
-        return self.output_table(output).replace(updated.selectExpr(*columns), **properties)
+        """Publishes an updated ``table_to_update`` with all its columns in their stored order.
+
+        At an ``output`` that outlasts the run, buffers are laid out by ranges of their project id.
+        """
+        rows, target = self._as_stored(name, updated), self.output_table(output)
+        writer = RangedTable(target, "project_id") if output and name == BUFFERS else target
+        return writer.replace(rows, **self.settings.as_record() | properties)
+
+    def publish_projects(
+        self, ids: DataFrame, change: Callable[[DataFrame], DataFrame], output: str, **properties
+    ) -> DataFrame:
+        """Like ``publish``, for a ``change`` that touches only the buffers of some project ids.
+
+        If the buffers are read from ``output``, only the ranges with such an id are rewritten.
+        """
+        ranged = RangedTable(self.output_table(output), "project_id")
+        if not (self.is_stored_at(BUFFERS, output) and ranged.is_laid_out):
+            whole = change(self.table_to_update(BUFFERS))
+            return self.publish(BUFFERS, whole, output, **properties)
+
+        def changed(rows: DataFrame) -> DataFrame:
+            return self._as_stored(BUFFERS, change(_for_update(BUFFERS, rows)))
+
+        return ranged.update(ids, changed, **self.settings.as_record() | properties)
 
     def is_stored_at(self, name: str, folder: str) -> bool:
         """Whether the table is read from this folder."""
@@ -113,12 +154,20 @@ class Catalog:
         """A spatial table, relabelled to the district's SRID if its own is not to be trusted."""
         return self.relabel(self.table(name)) if name in RELABELLED_TABLES else self.table(name)
 
+    def calls_after(self, moment: datetime) -> DataFrame:
+        """The layer of the calls dated after a moment. Folders of earlier months are not read."""
+        calls = self.whole_table("work_requests")
+        if (CALL_MONTH, "string") in calls.dtypes and _is_folder_name(calls, CALL_MONTH):
+            calls = calls.where(month_may_follow(F.col(CALL_MONTH), moment))
+        later = calls.where(F.col("request_date") > timestamp(moment))
+        return self.relabel(self._declared("work_requests", later))
+
     def relabel(self, layer: DataFrame) -> DataFrame:
         return layer.withColumn("shape", shapes.relabelled(self.settings.srid))
 
     def check(self, names: Iterable[str] = SCHEMAS) -> None:
         """Opens the tables at once, so that a bad one stops a job before it writes anything."""
-        concurrently(self.spark, self.whole_table, names)
+        concurrently(self.spark, self.whole_table, sorted(set(names) - set(self._opened)))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A Parquet table as a stream of its present and future files."""
@@ -134,7 +183,7 @@ class Catalog:
         folder, slash, last = path.rstrip("/").rpartition("/")
         return reader.parquet(f"{folder}{slash}{{{last}}}")
 
-    def fingerprints(self) -> dict[str, str]:
+    def fingerprints(self, names: Iterable[str] = SCHEMAS) -> dict[str, str]:
         """For each table with content, a text that changes when the table does.
 
         Files are known by name, size and time of change, database tables by their rows.
@@ -147,7 +196,7 @@ class Catalog:
             mark = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20, 0)")
             return rows.select(F.lit(name).alias("name"), mark.alias("mark"))
 
-        totals = union_all(map(marks, SCHEMAS)).groupBy("name").agg(F.sum("mark").cast("string"))
+        totals = union_all(map(marks, names)).groupBy("name").agg(F.sum("mark").cast("string"))
         return dict(totals.collect())
 
     def output_folder(self, output: str | None) -> str:
@@ -157,6 +206,19 @@ class Catalog:
     def output_table(self, output: str | None) -> SnapshotTable:
         return SnapshotTable(self.spark, self.output_folder(output))
 
+    def _declared(self, name: str, rows: DataFrame) -> DataFrame:
+        if self._is_near and has_boxes(rows):
+            rows = rows.where(self._is_near())
+        declared = SCHEMAS[name].names
+        return rows if rows.columns == declared else rows.selectExpr(*declared)
+
+    def _as_stored(self, name: str, updated: DataFrame) -> DataFrame:
+        columns = (
+            f"{'' if column.lower() in SCHEMAS[name].names else f'{FURTHER}.'}{_quoted(column)}"
+            for column in self.whole_table(name).columns
+        )
+        return updated.selectExpr(*columns)
+
     def _open(self, name: str) -> DataFrame:
         location = self.locations.of(name)
         if isinstance(location, JdbcTable):
@@ -169,5 +231,16 @@ class Catalog:
         return found
 
 
+def _for_update(name: str, whole: DataFrame) -> DataFrame:
+    columns = list(SCHEMAS[name].names)
+    if further := [_quoted(column) for column in whole.columns if column.lower() not in columns]:
+        columns.append(f"struct({', '.join(further)}) AS {FURTHER}")
+    return whole if whole.columns == columns else whole.selectExpr(*columns)
+
+
+def _is_folder_name(rows: DataFrame, column: str) -> bool:
+    return all(f"/{column}=" in file for file in rows.inputFiles())
+
+
 def _quoted(column: str) -> str:
     return f"`{column.replace('`', '``')}`"

@@ -12,6 +12,8 @@ from digzone.sources.files import Folder, Journal
 
 WHOLE = "all"
 PARQUET = "parquet"
+# The column by which rows are written to the folders of their parts.
+PART = "snapshot_part"
 
 
 class SnapshotTable:
@@ -37,6 +39,11 @@ class SnapshotTable:
         """What writes have stored along with their rows. Each holds until a write sets it anew."""
         return (self._journal.latest() or {}).get("properties", {})
 
+    @property
+    def parts(self) -> list[str]:
+        """The names of the current parts."""
+        return list(self._parts_without(()))
+
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of the named parts."""
         snapshot = self._journal.latest()
@@ -77,7 +84,7 @@ class SnapshotTable:
         Parts named in ``emptied`` are replaced even if no row falls in them. Parts are folders,
         so there should be thousands of them at most.
         """
-        fresh = _write_parts(rows.withColumn("part", part).hint("rebalance", "part"), self.root)
+        fresh = _write_parts(rows.withColumn(PART, part).hint("rebalance", PART), self.root)
         self._publish(rows.schema, self._parts_without(emptied) | fresh, properties)
 
     @classmethod
@@ -88,13 +95,14 @@ class SnapshotTable:
         table: Column,
         names: Collection[str],
         file_format: str = PARQUET,
+        **options: str,
     ) -> list[SnapshotTable]:
         """Replaces the tables ``names`` under ``root`` in one pass; ``table`` names each row's."""
-        written = _write_parts(rows.withColumn("part", table), root, file_format)
+        written = _write_parts(rows.withColumn(PART, table), root, file_format, **options)
         tables = [cls(rows.sparkSession, f"{root}/{name}") for name in names]
         for name, target in zip(names, tables):
             parts = {WHOLE: f"../{written[name]}"} if name in written else {}
-            target._publish(rows.drop("part").schema, parts, {}, file_format)
+            target._publish(rows.drop(PART).schema, parts, {}, file_format)
         return tables
 
     def _parts_without(self, names: Collection[str]) -> dict[str, str]:
@@ -118,9 +126,11 @@ def _new_folder() -> str:
     return f"data/{uuid.uuid4().hex}"
 
 
-def _write_parts(rows: DataFrame, root: str, file_format: str = PARQUET) -> dict[str, str]:
-    """Writes rows by their column ``part``, and returns the folder of each part under ``root``."""
+def _write_parts(
+    rows: DataFrame, root: str, file_format: str = PARQUET, **options: str
+) -> dict[str, str]:
+    """Writes rows by their column ``PART``, and returns the folder of each part under ``root``."""
     folder = _new_folder()
-    rows.write.partitionBy("part").save(f"{root}/{folder}", file_format)
-    names = Folder(rows.sparkSession, f"{root}/{folder}").names("part=*")
-    return {name.removeprefix("part="): f"{folder}/{name}" for name in names}
+    rows.write.partitionBy(PART).save(f"{root}/{folder}", file_format, **options)
+    names = Folder(rows.sparkSession, f"{root}/{folder}").names(f"{PART}=*")
+    return {name.removeprefix(f"{PART}="): f"{folder}/{name}" for name in names}

@@ -34,8 +34,9 @@ EARLIEST_INSTALL_YEAR = 1800
 
 def both_networks(catalog: Catalog, kind: str) -> DataFrame:
     """All ``lines``, ``structures`` or ``inspections``, each with its ``network``."""
+    catalog.check(f"{network}_{kind}" for network in NETWORKS)
     return union_all(
-        catalog.layer(f"{network}_{kind}").select(F.lit(network).alias("network"), "*")
+        catalog.layer(f"{network}_{kind}").selectExpr(f"'{network}' AS network", "*")
         for network in NETWORKS
     )
 
@@ -44,6 +45,11 @@ def buffer_shapes(catalog: Catalog) -> DataFrame:
     return catalog.layer("project_buffers").select("buffer_id", "shape")
 
 
+def around_buffers(catalog: Catalog, margin: float = 0.0) -> Catalog:
+    """The catalog for a job that looks no further than ``margin`` from the buffers."""
+    return catalog.around(buffer_shapes(catalog), margin)
+
+
 def pooled_shapes(catalog: Catalog) -> DataFrame:
     """The buffers that have a ``project_id`` to be pooled by."""
     buffers = catalog.layer("project_buffers").where("project_id IS NOT NULL")
@@ -137,7 +143,7 @@ def is_recent_call(settings: Settings) -> Column:
 
 def recent_calls(catalog: Catalog) -> DataFrame:
     """The service calls within the look-back, repeated rows included."""
-    return catalog.layer("work_requests").where(is_recent_call(catalog.settings))
+    return catalog.calls_after(catalog.settings.call_cutoff)
 
 
 def record_sites(rows: DataFrame, record: str) -> DataFrame:

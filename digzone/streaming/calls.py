@@ -9,11 +9,12 @@ from digzone.functions import shapes
 from digzone.functions.codes import code
 from digzone.functions.times import HOUR, SECOND, micros, micros_between, month_text, period_number
 from digzone.operators.keyed import union_all
+from digzone.operators.lineage import scoped
 from digzone.operators.spatial_join import ProbedLayer, sites
 from digzone.plans.refresh.columns import CALL_COUNTS
 from digzone.settings import EXTRACT, Settings
 from digzone.sources import views
-from digzone.sources.catalog import Catalog, Source
+from digzone.sources.catalog import CALL_MONTH, Catalog, Source
 from digzone.streaming.runner import StreamOptions, append_to, read_appended, run_streams
 from digzone.streaming.totals import MergeRule, RunningTotals
 
@@ -22,6 +23,7 @@ from digzone.streaming.totals import MergeRule, RunningTotals
 RECORDS_PER_FILE = 1_000_000
 
 
+@scoped
 def stream_request_ingest(
     spark: SparkSession,
     source: Source,
@@ -44,21 +46,22 @@ def stream_request_ingest(
     )
     arriving = catalog.stream("work_requests", options.files_per_batch).withColumn("status", status)
     usable = catalog.relabel(arriving.where("status = 'ok'").dropDuplicates(["request_id"]))
-    monthly = usable.withColumn("request_month", month_text(F.col("request_date"))).repartition(
-        "request_month", F.expr(f"request_id div {RECORDS_PER_FILE}")
+    monthly = usable.withColumn(CALL_MONTH, month_text(F.col("request_date"))).repartition(
+        CALL_MONTH, F.expr(f"request_id div {RECORDS_PER_FILE}")
     )
     set_aside = arriving.where("status != 'ok'").dropDuplicates(["request_id"])
     calls, quarantine = f"{folder}/calls", f"{folder}/quarantine"
     run_streams(
         folder,
         options,
-        calls=append_to(monthly, calls).partitionBy("request_month"),
+        calls=append_to(monthly, calls).partitionBy(CALL_MONTH),
         quarantine=append_to(set_aside, quarantine),
     )
     stored = union_all([read_appended(monthly, calls), read_appended(set_aside, quarantine)])
-    return stored.select("request_id", "status", "request_month", "shape.srid")
+    return stored.select("request_id", "status", CALL_MONTH, "shape.srid")
 
 
+@scoped
 def stream_work_request_counts(
     spark: SparkSession,
     source: Source,
@@ -99,6 +102,7 @@ def stream_work_request_counts(
     return counts.select("project_id", *CALL_COUNTS)
 
 
+@scoped
 def stream_call_surges(
     spark: SparkSession,
     source: Source,
@@ -141,6 +145,7 @@ def stream_call_surges(
     return days.follow(arriving, options).where("is_alert").drop("is_alert")
 
 
+@scoped
 def stream_call_followup_inspections(
     spark: SparkSession,
     source: Source,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from digzone.functions.codes import FAULTLESS_RATING
 from digzone.functions.times import timestamp
 from digzone.operators.keyed import union_all
+from digzone.operators.lineage import scoped
 from digzone.settings import EXTRACT, Settings
 from digzone.sources.catalog import Catalog, Source
 from digzone.sources.views import NETWORKS, PIPE
@@ -15,6 +16,7 @@ from digzone.streaming.runner import StreamOptions
 from digzone.streaming.totals import MergeRule, RunningTotals
 
 
+@scoped
 def stream_pipe_latest_condition(
     spark: SparkSession,
     source: Source,

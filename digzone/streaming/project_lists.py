@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from digzone.functions.codes import code
+from digzone.operators.lineage import scoped
 from digzone.settings import EXTRACT, Settings
 from digzone.sources.catalog import Catalog, Source
 from digzone.streaming.runner import StreamOptions, append_to
@@ -15,6 +16,7 @@ KEY = ["list_name", "project_id"]
 VALUES = ["project_name", "anticipated_design_start_date", "anticipated_construction_start_date"]
 
 
+@scoped
 def stream_project_list_upsert(
     spark: SparkSession,
     source: Source,

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from digzone.operators.lineage import scoped
 from digzone.sources.snapshots import SnapshotTable
 from digzone.streaming.runner import StreamOptions, cached, for_each_batch, no_rows, run_streams
 
@@ -77,6 +78,7 @@ class RunningTotals:
             return self.rule.completed(self.rule.merged(nothing))
         return read_totals(stream.sparkSession, self.table.root)
 
+    @scoped
     def add(self, batch: DataFrame, number: int) -> None:
         """Stores one batch as a new part, and merges the newest parts if that is due."""
         stored = self.table.properties
