@@ -9,81 +9,80 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import repeat
+from collections.abc import Callable, Iterator, Sequence
 
-import ahocorasick
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from digzone.llm.batches import text_function
+from digzone.llm.automaton import GAP, WindowAutomaton
+from digzone.llm.batches import runs as equal_runs
+from digzone.llm.batches import slices
 from digzone.llm.rows import packed, unpacked, utf8
+from digzone.llm.words import Words, split_words
 from digzone.operators.lineage import materialize
 
 WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
-NORMAL_BYTES = bytes(byte if WORD.match(chr(byte)) else 0x20 for byte in range(256)).lower()
 
-# An automaton takes about 150 times the bytes of its items in each Python worker.
-AUTOMATON_BYTES = 2 << 20
+# The automaton of so many bytes of prose takes about four times as many in each Python worker.
+AUTOMATON_BYTES = 64 << 20
+SLICE_BYTES = 4 << 20
 
-Item = tuple[str | None, bytes]
 # A run of hit words: their numbers from first up to stop, and their code points.
 RUNS = "array<struct<first: bigint, stop: bigint, start: bigint, end: bigint>>"
 SCAN = f"struct<n_words: bigint, items: array<string>, runs: {RUNS}>"
 
 
-def normal_words(text: bytes) -> list[bytes]:
-    return text.translate(NORMAL_BYTES).split()
+class BenchmarkScanner:
+    """One automaton of the windows of all items, with their ids and the words that it knows."""
 
+    def __init__(self, ids: pa.Array, vocabulary: pa.Array, tables: dict) -> None:
+        self._ids, self._vocabulary = ids, vocabulary
+        self._automaton = WindowAutomaton.from_tables(tables)
 
-class WindowAutomaton:
-    """Finds the windows of many items in one pass over a text.
+    @staticmethod
+    def compile(items: pa.Table, window: int) -> tuple[pa.Array, pa.Array, dict]:
+        """The arguments for a scanner. They are plain arrays, which any worker can unpickle."""
+        worded = [words for batch in items.to_batches() for _, words in _sliced(batch["text"])]
+        vocabulary = pa.chunked_array([words.spellings for words in worded], pa.binary()).unique()
+        worded = np.concatenate([np.empty(0, np.int32), *(_numbers(w, vocabulary) for w in worded)])
+        return items["item_id"].combine_chunks(), vocabulary, WindowAutomaton(worded, window).tables
+
+    def scan(self, texts: pa.Array) -> Iterator[tuple[int, list[str], list[tuple]]]:
+        """For each text: its number of words, the items that occur, and its runs of hit words."""
+        for some, words in _sliced(texts):
+            scans = [(count, [], []) for count in words.counts.tolist()]
+            firsts = words.offsets[:-1] + np.arange(len(some))
+            matches = np.stack(self._automaton.find(_numbers(words, self._vocabulary)))
+            stops, lengths, states = matches[:, np.argsort(matches[0])]
+            owners = np.searchsorted(firsts, stops) - 1
+            for start, end in equal_runs(owners):
+                row, own = owners[start], slice(start, end)
+                ids = self._ids.take(self._automaton.holders(states[own])).drop_null().unique()
+                runs = _hit_runs(some[row].as_py(), stops[own] - firsts[row], lengths[own])
+                scans[row] = (scans[row][0], sorted(ids.to_pylist()), runs)
+            yield from scans
+
+
+def _numbers(words: Words, vocabulary: pa.Array) -> np.ndarray:
+    return np.insert(words.numbers(vocabulary), words.offsets[1:], GAP)
+
+
+def _sliced(texts: pa.Array) -> Iterator[tuple[pa.Array, Words]]:
+    for rows in slices(pa.record_batch({"text": texts}), "text", SLICE_BYTES):
+        yield rows["text"], split_words(rows["text"])
 
-    The automaton reads words, not letters. Each word of the items is spelt as two symbols from
-    separate alphabets, which keeps the trie small and narrow, and matches on word boundaries.
-    """
 
-    UNKNOWN_WORD = "\0\0"
-
-    def __init__(self, items: Iterable[Item], window: int) -> None:
-        worded = [(item_id, words) for item_id, text in items if (words := normal_words(text))]
-        vocabulary = sorted({word for _, words in worded for word in words})
-        base = math.isqrt(len(vocabulary)) + 1
-        self._symbols = {
-            word: chr(1 + number // base) + chr(1 + base + number % base)
-            for number, word in enumerate(vocabulary)
-        }
-        holders = defaultdict(set)
-        for item_id, words in worded:
-            for first in range(max(len(words) - window, 0) + 1):
-                holders[self._spelt(words[first : first + window])].add(item_id)
-        self._automaton = ahocorasick.Automaton()
-        for pattern, item_ids in holders.items():
-            self._automaton.add_word(pattern, (len(pattern) // 2, frozenset(item_ids - {None})))
-        self._automaton.make_automaton()
-
-    def scan(self, text: bytes) -> tuple[int, list[str], list[tuple[int, int, int, int]]]:
-        """The number of words, the items that occur, and the maximal runs of hit words."""
-        words = normal_words(text)
-        runs: list[tuple[int, int]] = []
-        found = set()
-        matches = self._automaton.iter(self._spelt(words)) if self._symbols else ()
-        for last_symbol, (length, item_ids) in matches:
-            stop = last_symbol // 2 + 1
-            first = stop - length
-            while runs and runs[-1][1] >= first:
-                first = min(first, runs.pop()[0])
-            runs.append((first, stop))
-            found.add(item_ids)
-        if not runs:
-            return len(words), [], []
-        places = [word.span() for word in WORD.finditer(text.decode(errors="replace"))]
-        mapped = [(first, stop, places[first][0], places[stop - 1][1]) for first, stop in runs]
-        return len(words), sorted(frozenset().union(*found)), mapped
-
-    def _spelt(self, words: list[bytes]) -> str:
-        return "".join(map(self._symbols.get, words, repeat(self.UNKNOWN_WORD)))
+def _hit_runs(text: bytes, stops: np.ndarray, lengths: np.ndarray) -> list[tuple]:
+    """Merges the matches in a text, given in order of their stops, and maps them to code points."""
+    firsts = np.minimum.accumulate((stops - lengths)[::-1])[::-1]
+    opens = np.append(True, firsts[1:] > stops[:-1])
+    places = [word.span() for word in WORD.finditer(text.decode(errors="replace"))]
+    merged = zip(firsts[opens].tolist(), stops[np.roll(opens, -1)].tolist(), strict=True)
+    return [(first, stop, places[first][0], places[stop - 1][1]) for first, stop in merged]
 
 
 def find_contamination(
@@ -105,9 +104,10 @@ def find_contamination(
     The benchmark's size is checked before it is broadcast. Beyond ``automaton_bytes`` it is dealt
     into shares of about that size, which scan the corpus in turn, with the same result.
 
-    A null or empty text has no words, in a document or an item. An item without an id hits words
-    but is not listed, and a repeated id is listed once. Each row is judged by itself, whatever its
-    id. Columns with the four new names are replaced. An empty benchmark hits nothing.
+    A null or empty text has no words, in a document or an item, and a long one is read to its end.
+    An item without an id hits words but is not listed, and a repeated id is listed once. Each row
+    is judged by itself, whatever its id. Columns with the four new names are replaced. An empty
+    benchmark hits nothing, and an empty table stays empty.
     """
     scanned = _scanned(docs, benchmark, fields, window, automaton_bytes)
     return unpacked(
@@ -147,27 +147,23 @@ def _scanned(
     return rows
 
 
-def _shares(benchmark: DataFrame, fields: Sequence[str], share_bytes: int) -> Iterator[list[Item]]:
+def _shares(benchmark: DataFrame, fields: Sequence[str], share_bytes: int) -> Iterator[pa.Table]:
     texts = F.explode(F.array(*map(utf8, fields))).alias("text")
     items = benchmark.select(F.col("item_id").cast("string"), texts).distinct()
     total = items.agg(F.sum(F.length("text") + 1)).first()[0] or 1
     count = math.ceil(total / share_bytes)
     for share in range(count):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), count) == share)
-        yield [(item_id, bytes(text)) for item_id, text in chosen.collect()]
+        yield items.where(F.pmod(F.xxhash64("item_id", "text"), count) == share).toArrow()
 
 
-def _scanner(spark: SparkSession, items: list[Item], window: int) -> Callable[[Column], Column]:
-    shared = spark.sparkContext.broadcast({"items": items})
+def _scanner(spark: SparkSession, items: pa.Table, window: int) -> Callable[[Column], Column]:
+    shared = spark.sparkContext.broadcast(BenchmarkScanner.compile(items, window))
+    scan_type = to_arrow_type(DataType.fromDDL(SCAN))
 
-    def scan(text: bytes):
-        # A worker keeps a broadcast value between tasks, and with it the automaton.
-        held = shared.value
-        if "automaton" not in held:
-            held["automaton"] = WindowAutomaton(held["items"], window)
-        return held["automaton"].scan(text)
+    def scan(texts: pa.Array) -> pa.Array:
+        return pa.array(list(BenchmarkScanner(*shared.value).scan(texts)), scan_type)
 
-    return text_function(scan, SCAN)
+    return F.arrow_udf(scan, SCAN)
 
 
 def _merged(scan: Column, more: Column) -> Column:

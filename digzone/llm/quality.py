@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from digzone.llm.batches import offsets_of, text_function
-from digzone.llm.decontamination import NORMAL_BYTES, normal_words
+from digzone.llm.words import NORMAL_BYTES, normal_words
 from digzone.llm.learning import (
     BANDS_PER_OCTAVE,
     Example,

@@ -1,4 +1,4 @@
-"""Splits a batch of texts into words without a Python object for each.
+"""Splits texts into words, one text at a time or a whole batch at once.
 
 A word is a maximal run of ASCII letters, digits and characters beyond ASCII. Only A-Z is
 lower-cased, so the rule can work on UTF-8 bytes.
@@ -14,8 +14,9 @@ import pyarrow.compute as pc
 
 from digzone.llm.batches import binary_column, binary_values, offsets_of
 
-# What each byte is inside a word, and 0 for those that separate words.
-FOLDED = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0 for byte in range(256)).lower()
+# What each byte is inside a word, and a space for those that separate words.
+SPACE = 0x20
+NORMAL_BYTES = bytes(n if n > 0x7F or chr(n).isalnum() else SPACE for n in range(256)).lower()
 
 
 class Words(NamedTuple):
@@ -39,11 +40,16 @@ class Words(NamedTuple):
         return pc.index_in(self.spellings, vocabulary).fill_null(-1).to_numpy()
 
 
+def normal_words(text: bytes) -> list[bytes]:
+    """The words of one text."""
+    return text.translate(NORMAL_BYTES).split()
+
+
 def split_words(texts: pa.Array) -> Words:
     """The words of a binary column without nulls."""
     data, borders = binary_values(texts)
-    letters = np.frombuffer(data.tobytes().translate(FOLDED), np.uint8)
-    inside = letters != 0
+    letters = np.frombuffer(data.tobytes().translate(NORMAL_BYTES), np.uint8)
+    inside = letters != SPACE
     continues = np.zeros(len(letters) + 1, bool)
     np.logical_and(inside[1:], inside[:-1], out=continues[1:-1])
     continues[borders] = False

@@ -1,12 +1,18 @@
 from __future__ import annotations
 
 import hashlib
+import pickle
 import re
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from digzone.llm.decontamination import drop_contaminated, find_contamination
+from digzone.llm.decontamination import BenchmarkScanner, drop_contaminated, find_contamination
 from digzone.llm.reports import benchmark_overlap
 from tests.llm.corpus import bag, frame, odd_documents, prose, records, with_clashes
 
@@ -29,12 +35,12 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
 
 
-def brute_force(benchmark: list[tuple]):
+def brute_force(benchmark: list[tuple], window: int = 10):
     windows: dict[tuple, set] = {}
     for item_id, text in benchmark:
         words = words_of(text)
-        for first in range(max(len(words) - 9, 1) if words else 0):
-            windows.setdefault(tuple(words[first : first + 10]), set()).add(item_id)
+        for first in range(max(len(words) - window + 1, 1) if words else 0):
+            windows.setdefault(tuple(words[first : first + window]), set()).add(item_id)
     lengths = set(map(len, windows))
 
     def judge(text: str | None) -> tuple[int, int, list[str]]:
@@ -78,6 +84,41 @@ def test_hits_equal_a_search_for_every_window(spark, automaton_bytes):
     assert passages[3] == passages[5] == []
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("abc", max_size=12)), st.lists(st.text("abcd")), st.integers(1, 6))
+def test_the_automaton_finds_every_window_of_few_words(items, texts, window):
+    items = [(str(number), " ".join(item)) for number, item in enumerate(items)]
+    texts = [" ".join(text * 9) for text in texts]
+    schema = pa.schema({"item_id": pa.string(), "text": pa.binary()})
+    table = pa.Table.from_pylist([dict(zip(schema.names, item)) for item in items], schema)
+    scanner = BenchmarkScanner(*BenchmarkScanner.compile(table, window))
+    found = [
+        (words, sum(stop - first for first, stop, *_ in runs), ids)
+        for words, ids, runs in scanner.scan(pa.array(texts, pa.binary()))
+    ]
+    assert found == list(map(brute_force(items, window), texts))
+
+
+def test_a_benchmark_of_fifty_megabytes_takes_one_scan(spark, tmp_path, monkeypatch):
+    draws = np.random.default_rng(0).zipf(1.1, 7_500_000) % 200_000
+    words = pa.array([f"wrd{number}" for number in range(200_000)]).take(draws)
+    texts = pc.binary_join(pa.ListArray.from_arrays(range(0, len(words) + 1, 50), words), " ")
+    pq.write_table(pa.table({"item_id": range(len(texts)), "text": texts}), tmp_path / "items")
+    sizes, broadcast = [], spark.sparkContext.broadcast
+
+    def measured(value):
+        sizes.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measured)
+    docs = frame(spark, [(1, f"See {texts[149_999]}."), (2, QUESTION)])
+    found = find_contamination(docs, spark.read.parquet(str(tmp_path / "items")))
+    assert texts.nbytes > 50e6 and len(sizes) == 1 and sizes[0] < 4 * texts.nbytes
+    assert found.inputFiles() == []
+    hits = {row["doc_id"]: (row["n_hit"], row["items"]) for row in records(found)}
+    assert hits == {1: (50, ["149999"]), 2: (0, [])}
+
+
 def test_questions_and_answers_are_separate_fields(spark):
     item = ("q1", "who is it", "the cook")
     benchmark = frame(spark, [item], "item_id string, q string, a string")
