@@ -29,13 +29,16 @@ from digzone.llm.learning import (
     uniform,
 )
 from digzone.llm.rows import packed, unpacked, utf8
+from digzone.operators.keyed import lookup
+from digzone.operators.lineage import materialize
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
 BUCKET_BITS = 17
 BUCKETS = 1 << BUCKET_BITS
-# The model is broadcast, and has half a megabyte of weights for each language.
-MAX_LANGUAGES = 512
+# The model is broadcast. However many languages it has, it keeps to this many weights: buckets
+# share a row where there are too few for each to have its own.
+WEIGHTS = 1 << 24
 # A long text is counted in stretches of this many characters.
 STRETCH = 1 << 20
 GOLDEN_RATIO = np.uint32(0x9E3779B1)
@@ -43,7 +46,7 @@ GOLDEN_RATIO = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a row for each bucket of n-grams and a column for each language."""
+    """``weights`` has a column for each language. A bucket's row is its number modulo the rows."""
 
     languages: tuple[str, ...]
     idf: np.ndarray
@@ -79,18 +82,17 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     """Learns the values of ``lang`` from ``text``; ``doc_id`` only helps to draw the sample.
 
     Rows with a null ``lang`` or without a letter teach nothing, and repeated rows count as often
-    as they occur. With no other rows the model knows no language.
+    as they occur. With no other rows the model knows no language. It knows every language that
+    the sample holds, however many those are.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string"),
         utf8("text").alias("text"),
         uniform("doc_id", "text").alias("draw"),
     )
-    sizes = labelled.groupBy("lang").count()
-    if sizes.count() > MAX_LANGUAGES:
-        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values")
+    sizes = materialize(labelled.groupBy("lang").count())
     # Scaling the draw by a language's size gives each language the same share of the sample.
-    ranked = labelled.join(F.broadcast(sizes), "lang").selectExpr(
+    ranked = lookup(labelled, sizes, ["lang"], "inner").selectExpr(
         "lang", "text", "draw * count AS priority", "length(text) AS bytes"
     )
     sample = bounded_sample(ranked, training.max_rows, training.max_bytes).toArrow()
@@ -102,10 +104,12 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
         if len(buckets):
             vectors.append((buckets, _tf_idf(counts, idf[buckets]), language))
     languages = tuple(sorted({language for *_, language in vectors}))
+    numbers = {language: number for number, language in enumerate(languages)}
+    rows = min(WEIGHTS // max(len(languages), 1), BUCKETS)
     learned, held_back = split_for_calibration(
-        [Example(*vector, languages.index(language)) for *vector, language in vectors]
+        [Example(*_folded(*vector, rows), numbers[language]) for *vector, language in vectors]
     )
-    learner = Ftrl(BUCKETS, len(languages), training)
+    learner = Ftrl(rows, len(languages), training)
     learner.learn(learned, training.epochs)
     weights = learner.weights()
     temperature = fit_temperature(logits_of(held_back, weights), [row.label for row in held_back])
@@ -150,7 +154,7 @@ def _guessed(docs: DataFrame, model: LanguageModel) -> DataFrame:
         if not len(buckets) or not languages:
             return UNDETERMINED, 0.0
         idf, weights = shared.value
-        chances = softmax(_tf_idf(counts, idf.take(buckets)) @ weights.take(buckets, 0))
+        chances = softmax(_tf_idf(counts, idf.take(buckets)) @ weights.take(buckets, 0, mode="wrap"))
         return languages[chances.argmax()], float(chances.max())
 
     guess_of = text_function(guess, "struct<language: string, score: double>")
@@ -167,6 +171,12 @@ def _buckets(codes: np.ndarray) -> np.ndarray:
     return np.concatenate([each[:STRETCH] for each in hashes]) >> (32 - BUCKET_BITS)
 
 
+def _folded(buckets: np.ndarray, values: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the weights that some buckets fall in, and the sum of the values in each."""
+    used, places = np.unique(buckets % rows, return_inverse=True)
+    return used, np.bincount(places, values).astype(np.float32)
+
+
 def _tf_idf(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """Logarithmic term frequencies times the inverse document frequencies, of unit length."""
     values = (1 + np.log(counts.astype(np.float32))) * idf

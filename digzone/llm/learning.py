@@ -97,7 +97,7 @@ def fit_temperature(logits: np.ndarray, labels: Sequence[int]) -> float:
     count, classes = logits.shape
     if not count:
         return 1.0
-    targets = (np.eye(classes)[labels] * count + 1 / classes) / (count + 1)
+    targets = (np.equal.outer(labels, range(classes)) * count + 1 / classes) / (count + 1)
     losses = [-(targets * np.log(softmax(logits / t) + 1e-300)).sum() for t in TEMPERATURES]
     return float(TEMPERATURES[np.argmin(losses)])
 

@@ -1,6 +1,9 @@
 from __future__ import annotations
 
+import math
 import zlib
+from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -58,6 +61,70 @@ def test_a_model_without_examples_knows_nothing(spark, model):
     assert identify_languages(frame(spark, []), model).count() == 0
 
 
+def test_six_hundred_languages_are_learned(spark):
+    def text(number: int, seed: int) -> str:
+        """Each made-up language has a script of its own."""
+        return "".join(c if c == " " else chr(0x4E00 + 26 * number + ord(c)) for c in prose(seed, 6))
+
+    rows = [(n, text(n % 600, n), f"l{n % 600}") for n in range(1800)]
+    many = train_language_model(frame(spark, rows[:1200]))
+    found = records(identify_languages(frame(spark, rows[1200:]), many))
+    assert len(many.languages) == 600 and many.weights.size <= language.WEIGHTS
+    assert np.mean([row["lang_pred"] == row["lang"] for row in found]) > 0.97
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    undecided = replace(model, weights=np.zeros_like(model.weights))
+    row = identify_languages(frame(spark, [(1, prose(1, 9, "cc"))]), undecided).first()
+    assert (row["lang_pred"], row["score"]) == ("aa", pytest.approx(1 / 3))
+
+
+def test_scores_equal_a_plain_tf_idf_and_softmax(spark):
+    def buckets(text: str) -> Counter:
+        codes, found = [ord(c) * c.isalpha() for c in f" {text.lower()} "], Counter()
+        for start in range(len(codes)):
+            hashed = 1
+            for code in codes[start : start + 3]:
+                hashed = ((hashed ^ hashed >> 15) + code) * 0x9E3779B1 % 2**32
+                found[hashed >> 15] += 1
+        return found
+
+    rows = [(n, prose(n, 5, name).title(), name) for n, name in enumerate(["aa", "bb", "cc"] * 3)]
+    small = train_language_model(frame(spark, rows))
+    holders = Counter(bucket for _, text, _ in rows for bucket in buckets(text))
+    for row in records(identify_languages(frame(spark, rows), small)):
+        vector = {
+            bucket: (1 + math.log(count)) * (1 + math.log((1 + len(rows)) / (1 + holders[bucket])))
+            for bucket, count in buckets(row["text"]).items()
+        }
+        logits = sum(value * small.weights[bucket] for bucket, value in vector.items())
+        odds = np.exp(logits / math.hypot(*vector.values()) / small.temperature)
+        assert row["score"] == pytest.approx(odds.max() / odds.sum(), rel=1e-4)
+
+
+def test_the_learner_follows_the_published_update_rule():
+    draw, how = np.random.default_rng(3), Training(l1=0.3, l2=0.2)
+    learner, z, n = Ftrl(6, 3, how), defaultdict(float), defaultdict(float)
+
+    def weight(*key: int) -> float:
+        shrunk = -math.copysign(max(abs(z[key]) - how.l1, 0), z[key])
+        return shrunk / ((how.smoothing + math.sqrt(n[key])) / how.rate + how.l2)
+
+    for _ in range(60):
+        example = Example(draw.permutation(6)[:3], draw.random(3), draw.integers(3))
+        learner.learn([example])
+        given = list(zip(example.features, example.values, strict=True))
+        odds = [math.exp(sum(value * weight(f, c) for f, value in given)) for c in range(3)]
+        for c in range(3):
+            for f, value in given:
+                gradient = (odds[c] / sum(odds) - (c == example.label)) * value
+                sigma = (math.sqrt(n[f, c] + gradient**2) - math.sqrt(n[f, c])) / how.rate
+                z[f, c] += gradient - sigma * weight(f, c)
+                n[f, c] += gradient**2
+    expected = [[weight(f, c) for c in range(3)] for f in range(6)]
+    assert np.allclose(learner.weights(), expected, atol=1e-4)
+
+
 def test_the_lasso_penalty_zeroes_noise():
     draw, learner = np.random.default_rng(1), Ftrl(202, 2, Training(l1=2.0))
     rows = [(np.array([n % 2, 2 + draw.integers(200)]), np.ones(2), n % 2) for n in range(300)]
