@@ -60,6 +60,18 @@ def test_every_source_comes_within_a_document_of_its_target(spark, configure):
     assert bag(records(plan_mix(docs.repartition(5), weights))) == bag(plan)
 
 
+def test_copies_equal_the_integers_that_a_plain_prefix_sum_crosses(spark):
+    docs = frame(spark, documents())
+    plan = plan_mix(docs, cyclic_weights(docs, (5, 2, 1))).selectExpr(
+        "*", "xxhash64(doc_id, 0) AS draw", "pmod(xxhash64(struct(source), 0), 65536) AS offset"
+    )
+    reached = {}
+    for row in sorted(records(plan), key=lambda row: (row["size"], row["draw"])):
+        before = reached.get(row["source"], Fraction(row["offset"], 65536))
+        reached[row["source"]] = before + Fraction(row["target"]) / row["source_size"]
+        assert row["copies"] == math.floor(reached[row["source"]]) - math.floor(before)
+
+
 def test_odd_rows_are_emitted_as_often_as_planned(spark):
     docs = with_clashes(frame(spark, documents()[:60] + odd_documents()))
     weights = cyclic_weights(docs, (5, 2, 1))

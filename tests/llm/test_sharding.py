@@ -49,6 +49,30 @@ def test_with_room_to_spare_a_key_goes_to_the_next_point_of_the_ring(spark):
     assert shards_by_id(sharded) == expected
 
 
+def test_overflow_equals_carrying_single_keys_round_the_ring(spark):
+    points = sorted(
+        spark.range(40).selectExpr("xxhash64('ring', id div 8, id % 8)", "id div 8").collect()
+    )
+    keys = spark.range(2000).selectExpr("xxhash64('order', id, string(id))", "id", "xxhash64(id)")
+    waiting, expected, room = [[] for _ in points], {}, [400] * 5
+    for _, key, position in sorted(keys.collect(), reverse=True):
+        waiting[bisect_left(points, (position,)) % len(points)].append(key)
+
+    def set_down(pile: list[int], shard: int) -> None:
+        while pile and room[shard]:
+            expected[pile.pop()] = shard
+            room[shard] -= 1
+
+    for pile, (_, shard) in zip(waiting, points, strict=True):
+        set_down(pile, shard)
+    assert sum(room) > 100
+    carried = []
+    for pile, (_, shard) in zip(waiting + [[]] * len(points), points * 2, strict=True):
+        carried += pile
+        set_down(carried, shard)
+    assert shards_by_id(assign_shards(numbered(spark, 2000), 5, virtual_nodes=8)) == expected
+
+
 def test_one_more_shard_moves_few_rows(spark):
     before, after = (shards_by_id(assign_shards(numbered(spark, 30_000), n)) for n in (20, 21))
     assert sum(before[key] != after[key] for key in before) < 2 * 30_000 / 21
