@@ -33,7 +33,7 @@ from digzone.operators.lineage import materialize
 
 SHARD_BYTES = 1 << 20
 # An anchor with more distinct pieces than this is replaced by longer ones.
-PIECES_PER_ANCHOR = 4000
+PIECES_PER_ANCHOR = 500
 SLICE_BYTES = 1 << 20
 SPANS = "array<struct<start: bigint, end: bigint>>"
 REPEATS = "anchor bigint, digest bigint, start bigint, end bigint"
@@ -49,9 +49,9 @@ def remove_repeated_passages(
     the input, be it in the same document. All occurrences go. ``removed`` lists the maximal runs by
     ``start`` and ``end``. ``kept`` is binary, since a run may end inside a character.
 
-    A null text is empty, and a text shorter than ``length`` loses nothing. Repeated rows repeat
-    their text and so lose it, whether their ``doc_id`` is equal, different or null. Columns with
-    the two new names are replaced, and an empty table stays empty.
+    A null text is empty, a text shorter than ``length`` loses nothing, and a long one is searched
+    whole. Repeated rows repeat their text and so lose it, whether their ``doc_id`` is equal,
+    different or null. Columns with the two new names are replaced, and an empty table stays empty.
     """
     if length < SHORTEST_ANCHOR:
         raise ValueError(f"Passages must have at least {SHORTEST_ANCHOR} bytes")
