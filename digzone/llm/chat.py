@@ -14,6 +14,7 @@ fake an attachment, and all other text stays as it is.
 
 from __future__ import annotations
 
+import codecs
 import re
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from digzone.operators.sequences import with_neighbours
+
 # The fields of a part. Each type uses those that concern it.
 PART_FIELDS = {
     "type": "string",
@@ -126,29 +129,33 @@ def format_conversations(
     parts: Column | None = None,
     costs: PartVisitor = TokenCosts(),
     trained_role: str = "assistant",
-    turns_per_record: int = 256,
+    turns_per_record: int | None = None,
 ) -> DataFrame:
     """Formats rows of ``conv_id``, ``turn`` and ``role`` as one record for each conversation.
 
-    ``parts`` is an array of ``PART_TYPE`` and defaults to the column ``text``. A conversation goes
-    on in a further ``record`` every ``turns_per_record`` turn numbers, so a runaway one is spread
-    over rows and tasks. Offsets count code points from 0, ends excluded. A record has:
+    ``parts`` is an array of ``PART_TYPE`` and defaults to the column ``text``. A record is one
+    value, which must fit a task. So for logs with runaway conversations, give ``turns_per_record``:
+    a conversation then goes on in a further ``record`` after that many turns, or one more if that
+    keeps a reply with its prompt. Offsets count code points from 0, ends excluded. A record has:
 
     - ``formatted``: the text;
     - ``loss_spans``: where the text parts of the trained role lie in it;
     - ``attachments``: turn, type, uri, place and token count of each placeholder, in order;
     - ``content_tokens``: what all its parts expand to.
 
-    Null roles, texts, parts and lists of parts are empty. Rows without a ``conv_id`` form one
-    conversation, and those without a ``turn`` follow the others in a record numbered null. Rows
-    with the same turn number are all kept, ordered by role and then text. Other columns are
+    Null roles, texts, parts and lists of parts are empty, and long texts are kept whole. Rows
+    without a ``conv_id`` form one conversation, and those without a ``turn`` follow the others.
+    Rows with the same turn number are all kept, ordered by role and then text. Other columns are
     ignored, and an empty table gives no record.
     """
     rendered = _rendered_turns(turns, text_parts() if parts is None else parts, costs)
-    rendered = rendered.withColumn("record", F.expr(f"turn div {int(turns_per_record)}"))
+    rendered = rendered.select("conv_id", "turn", "role", "body", "placed")
+    key = ["conv_id"]
+    if turns_per_record:
+        rendered, key = _in_records(rendered, turns_per_record, trained_role), [*key, "record"]
     earlier = (
-        Window.partitionBy("conv_id", "record")
-        .orderBy("turn", "role", "body", "placed")
+        Window.partitionBy(key)
+        .orderBy(*_turn_order())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     head = F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(ROLE_END))
@@ -173,11 +180,10 @@ def format_conversations(
     tokens = F.aggregate("placed.tokens", F.lit(0).cast("bigint"), lambda a, b: a + b)
     return (
         rendered.withColumn("offset", offset)
-        .groupBy("conv_id", "record")
+        .groupBy(key)
         .agg(F.sort_array(F.collect_list(entry)).alias("turns"), F.sum(tokens).alias("tokens"))
         .select(
-            "conv_id",
-            "record",
+            *key,
             F.array_join("turns.text", "").alias("formatted"),
             F.flatten("turns.loss_spans").alias("loss_spans"),
             F.flatten("turns.attached").alias("attachments"),
@@ -199,11 +205,39 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def masked_text(formatted: Column, spans: Column) -> Column:
-    """All text under a loss mask, unescaped and joined."""
-    pieces = F.transform(
-        spans, lambda span: F.substr(formatted, span["start"] + 1, span["end"] - span["start"])
+    """All text under a loss mask, unescaped and joined.
+
+    In UTF-32 a span is found without counting the characters before it.
+    """
+
+    def under_mask(wide: Column) -> Column:
+        def piece(span: Column) -> Column:
+            cut = F.substr(wide, 4 * span["start"] + 1, 4 * (span["end"] - span["start"]))
+            return unescape(F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), cut), "UTF-32"))
+
+        return F.array_join(F.transform(spans, piece), "")
+
+    return F.transform(F.array(F.encode(formatted, "UTF-32")), under_mask)[0]
+
+
+def _turn_order() -> list[Column | str]:
+    return [F.col("turn").isNull(), "turn", "role", "body", "placed"]
+
+
+def _in_records(rendered: DataFrame, turns_per_record: int, trained_role: str) -> DataFrame:
+    """Adds each turn's ``record``. Turns are counted in blocks, so no task holds a conversation."""
+    lined_up = rendered.select(
+        F.struct("conv_id").alias("conversation"),
+        F.struct(*_turn_order(), F.monotonically_increasing_id().alias("row")).alias("entry"),
+    )
+    is_reply = (F.col("entry.role") == trained_role) & F.col("previous").isNotNull()
+    is_reply &= ~F.col("previous.role").eqNullSafe(trained_role)
+    before = F.col("position") - F.when(is_reply, 2).otherwise(1)
+    return with_neighbours(lined_up, ["conversation"], "entry").select(
+        "conversation.*",
+        *(f"entry.{name}" for name in rendered.columns[1:]),
+        F.call_function("div", before, F.lit(turns_per_record)).alias("record"),
     )
-    return F.array_join(F.transform(pieces, unescape), "")
 
 
 def _rendered_turns(turns: DataFrame, parts: Column, costs: PartVisitor) -> DataFrame:

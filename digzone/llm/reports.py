@@ -122,7 +122,10 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def passage_removals(spark: SparkSession, tables: str) -> DataFrame:
-    """What each document loses when all repeated strings of 400 bytes are removed."""
+    """What each document loses when all repeated strings of 400 bytes are removed.
+
+    ``has_repeats`` marks those that lose anything, and ``removed_spans`` says which bytes.
+    """
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     size = F.length(utf8("text")).cast("bigint")
     return remove_repeated_passages(docs).select(
@@ -131,6 +134,8 @@ def passage_removals(spark: SparkSession, tables: str) -> DataFrame:
         (size - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("removed") > 0).alias("has_repeats"),
+        F.col("removed").alias("removed_spans"),
     )
 
 
@@ -165,30 +170,13 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     formatted = F.col("formatted")
     records = format_conversations(turns).withColumn("turns", parse_turns(formatted))
     lines = F.expr(r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '')")
-    read_back = F.struct(
-        F.col("record").isNull(),
-        "record",
-        lines.alias("lines"),
-        masked_text(formatted, F.col("loss_spans")).alias("loss"),
-    )
-    loss = F.array_join("records.loss", "")
-    return (
-        records.groupBy("conv_id")
-        .agg(
-            F.sort_array(F.collect_list(read_back)).alias("records"),
-            F.sum(F.size("turns")).alias("n_turns"),
-            F.sum(F.length(formatted)).alias("formatted_chars"),
-            F.sum(F.size("attachments")).alias("n_attachments"),
-            F.sum("content_tokens").alias("content_tokens"),
-        )
-        .select(
-            "conv_id",
-            "n_turns",
-            F.sha2(F.array_join("records.lines", ""), 256).alias("turns_sha256"),
-            F.length(loss).cast("bigint").alias("loss_chars"),
-            F.sha2(loss, 256).alias("loss_sha256"),
-            "formatted_chars",
-            "n_attachments",
-            "content_tokens",
-        )
+    return records.withColumn("loss", masked_text(formatted, F.col("loss_spans"))).select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(lines, 256).alias("turns_sha256"),
+        F.length("loss").cast("bigint").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length(formatted).cast("bigint").alias("formatted_chars"),
+        F.size("attachments").cast("bigint").alias("n_attachments"),
+        "content_tokens",
     )

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from digzone.llm.chat import PART_TYPE, format_conversations, masked_text
+from digzone.llm.chat import PART_TYPE, format_conversations, masked_text, parse_turns
 from digzone.llm.reports import conversation_digests
 from tests.llm.corpus import bag, frame, prose, records, with_clashes
 
@@ -13,7 +13,7 @@ from tests.llm.corpus import bag, frame, prose, records, with_clashes
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 PARTED = f"conv_id bigint, turn bigint, role string, parts array<{PART_TYPE}>"
 TRICKS = ["<", "\\", "/", ">", "turn", "</turn>\n", "<turn>", "<role>", "</role>\n"]
-TRICKS += ["<image>", "𝄞", "$1"]
+TRICKS += ["<image>", "𝄞", "$1", "\ufeff"]
 
 
 def sha256(text: str) -> str:
@@ -84,10 +84,24 @@ def test_no_text_or_role_escapes_its_turn(spark):
     assert bag(row[:5] for row in found) == bag(expected_digests(rows))
 
 
-def test_a_runaway_conversation_is_split_into_records(spark):
-    turns = frame(spark, [(1, n, "assistant", str(n)) for n in range(25)], TURNS)
-    split = records(format_conversations(turns, turns_per_record=10))
-    assert {row["record"]: len(row["loss_spans"]) for row in split} == {0: 10, 1: 10, 2: 5}
+def test_a_long_conversation_is_one_record_and_is_shuffled_once(spark):
+    rows = [(1, n, ("assistant", "user")[n % 2], str(n)) for n in range(1, 3000)]
+    digests = conversation_digests(frame(spark, rows, TURNS))
+    assert digests._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert [row[:5] for row in digests.collect()] == expected_digests(rows)
+
+
+def test_splitting_counts_turns_and_keeps_a_reply_with_its_prompt(spark):
+    rows = [(1, n, "assistant", str(n)) for n in range(25)]
+    rows += [(2, 100 * n, ("assistant", "user")[n % 2], str(n)) for n in range(25)]
+    rows += [(None, None, "assistant", "again")] * 12 + [(None, 7, "user", "again")] * 13
+    split = format_conversations(frame(spark, rows, TURNS), turns_per_record=10)
+    found = records(split.withColumn("turns", parse_turns(F.col("formatted"))))
+    assert {(row["conv_id"], row["record"]): len(row["turns"]) for row in found} == {
+        (conv_id, record): turns
+        for conv_id, counts in {1: (10, 10, 5), 2: (11, 10, 4), None: (10, 10, 5)}.items()
+        for record, turns in enumerate(counts)
+    }
 
 
 def test_an_empty_table_gives_no_record(spark):

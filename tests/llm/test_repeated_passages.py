@@ -105,4 +105,8 @@ def test_report_on_the_sample_corpus(spark, town):
     for doc, (spans, kept) in zip(docs, brute_force([d["text"] for d in docs], 400), strict=True):
         size, digest = len(doc["text"].encode()), hashlib.sha256(kept).hexdigest()
         expected.append((doc["doc_id"], size, size - len(kept), len(spans), digest))
-    assert bag(map(tuple, passage_removals(spark, town).collect())) == bag(expected)
+    found = passage_removals(spark, town).collect()
+    assert bag(row[:5] for row in found) == bag(expected)
+    for row in found:
+        assert sum(end - start for start, end in row.removed_spans) == row.n_removed
+        assert row.has_repeats == (row.n_removed > 0)
