@@ -11,6 +11,7 @@ Run it with ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,7 @@ from digzone.llm.near_duplicates import drop_near_duplicates
 from digzone.llm.reports import SHARDS, SOURCE_WEIGHTS
 from digzone.llm.rows import read_table
 from digzone.llm.sharding import assign_shards
-from digzone.operators.lineage import materialize
+from digzone.operators.lineage import LoopState, scoped
 from digzone.session import build_session
 
 
@@ -30,6 +31,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     The model learns from the documents that have a ``lang``, and judges all by their text. Null,
     empty and letterless texts go. If there is nothing to learn from, no document is rejected.
+    Repeated rows stay or go together, and a text that ties between two languages at 0.5 stays.
     """
     model = train_language_model(docs)
     return keep_identified(docs, model) if model.languages else docs
@@ -54,7 +56,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents or takes them twice, until each source gives its share of the words.
 
-    Null is a source like any other, and a null or empty text counts no words.
+    Null is a source like any other, and a null or empty text counts no words. Repeated rows are
+    sampled each by itself, and documents of equal size are lined up by a hash of their id.
     """
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
@@ -73,11 +76,20 @@ STAGES = [
 ]
 
 
+@scoped
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies the stages to the folder's ``documents``. An empty table stays empty."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Applies the stages to the folder's ``documents``. An empty table stays empty.
+
+    A stage's intermediate tables and its input are removed as soon as its result is stored.
+    """
+    docs, stored = read_table(spark, sf_dir, "documents"), LoopState()
+
+    @scoped
+    def after(stage: Callable[..., DataFrame], docs: DataFrame) -> DataFrame:
+        return stored.advance(stage(spark, docs, sf_dir))
+
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = after(stage, docs)
     return docs
 
 

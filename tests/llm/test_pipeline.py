@@ -1,9 +1,12 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import partial
 from itertools import pairwise
+from pathlib import Path
 
 import corpus_pipeline
+from digzone.operators.lineage import shared_folder
 from tests.llm.corpus import edited, frame, odd_documents, prose, records, with_clashes
 
 QUESTION = prose("question", 30)
@@ -27,22 +30,26 @@ def test_each_stage_removes_its_own_cases_and_takes_odd_rows(spark, tmp_path, mo
         (102, f"{prose('before', 50)} {QUESTION} {prose('after', 50)}", "aa", "web"),
     ]
     documents = clean + planted + odd_documents()
-    results, materialize = [], corpus_pipeline.materialize
+    inputs = []
 
-    def recorded(docs):
-        results.append(materialize(docs))
-        return results[-1]
+    def recorded(stage, spark, docs, folder):
+        inputs.append(docs.toArrow())
+        return stage(spark, docs, folder)
 
-    monkeypatch.setattr(corpus_pipeline, "materialize", recorded)
+    stages = [(name, partial(recorded, stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(shared.iterdir())
     final = records(corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents)))
+    assert len(set(shared.iterdir()) - earlier) == 1
 
-    ids = [Counter(row[0] for row in documents)]
-    ids += [Counter(row["doc_id"] for row in records(result)) for result in results]
+    ids = [Counter(docs["doc_id"].to_pylist()) for docs in inputs]
+    ids.append(Counter(row["doc_id"] for row in final))
     no_language, copies, leaked, _, unsharded = (before - after for before, after in pairwise(ids))
     assert set(no_language) - {9006} == {9001, 9002, 9003, 9004, None}
     assert copies == {100: 1, 101: 1, 9007: 1} and leaked == {102: 1} and not unsharded
     assert ids[4] != ids[3] and ids[4] <= ids[3] + ids[3]
-    assert all(result.columns == with_clashes(frame(spark, [])).columns for result in results[:-1])
+    assert all(docs.column_names == with_clashes(frame(spark, [])).columns for docs in inputs)
     assert len({(row["shard"], row["slot"]) for row in final}) == len(final) == ids[4].total()
     assert {row["rank"] for row in final} == {"my rank"}
 
