@@ -111,13 +111,25 @@ def spatial_left_join(
 ) -> DataFrame:
     """``spatial_join``, plus one row with nulls for each ``key`` of ``left`` that meets nothing.
 
-    Only the distinct keys that met something are shuffled again, so the pairs of one huge shape
-    are never gathered in one task.
+    Each pair also yields a mark for its key. The marks are combined within each task and then meet
+    the key's own row, so the pairs of one huge shape are never gathered in one task.
     """
-    # The anti join infers this filter. With it on both uses, they share one shuffle of the pairs.
-    pairs = spatial_join(left.where(F.col(key).isNotNull()), right, grid)
-    unmatched = left.drop("shape").join(pairs.select(key).distinct(), key, "left_anti")
-    return union_all([pairs, unmatched])
+    own, pairs = attributes(left), spatial_join(left.where(F.col(key).isNotNull()), right, grid)
+    found = [name for name in pairs.columns if name not in own]
+    marked = pairs.selectExpr("*", "explode(array(true, false)) AS is_pair").selectExpr(
+        *own,
+        *(f"if(is_pair, {name}, NULL) AS {name}" for name in found),
+        "is_pair",
+        "NOT is_pair AS is_mark",
+    )
+    unmarked = left.selectExpr(*own, "false AS is_pair", "false AS is_mark")
+    return (
+        union_all([marked, unmarked])
+        .groupBy(*pairs.columns, "is_pair")
+        .agg(F.expr("bool_or(is_mark) AS is_mark"))
+        .where("NOT is_mark")
+        .drop("is_pair", "is_mark")
+    )
 
 
 def spatial_anti_join(

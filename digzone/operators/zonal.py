@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from digzone.operators.grid import Grid
+from digzone.operators.grid import Grid, attributes
 from digzone.operators.keyed import union_all
 from digzone.operators.pairing import CutLayer
 from digzone.operators.spatial_join import sites, spatial_join
@@ -34,13 +34,29 @@ def zonal_tally(
     the number of ``features``. A zone that meets nothing of a layer has one row for it, with null
     categories and maxima, and totals of 0.
     """
-    numbered = {name: _numbered(rows, number) for number, (name, rows) in enumerate(layers.items())}
-    parts = [
-        counted(union_all(alike), repeats, greatest)
-        for repeats in (False, True)
-        if (alike := [rows for name, rows in numbered.items() if (name in repeating) == repeats])
-    ]
-    return _totals(zones, key, union_all(parts), list(layers), grid, greatest)
+    features = _stacked(layers, repeating, greatest)
+    return _totals(zones, key, features, list(layers), grid, greatest)
+
+
+def zonal_matches(
+    zones: DataFrame,
+    layers: Mapping[str, DataFrame],
+    repeating: Collection[str] = (),
+    grid: Grid = Grid(),
+) -> DataFrame:
+    """Rows that add up to the ``zonal_tally``, a shuffle sooner, for a job that only sums them.
+
+    A zone has a row for each feature that it meets, and in any case an empty one for each layer.
+    """
+    pairs = spatial_join(zones, _stacked(layers, repeating, ()), grid)
+    others = [*attributes(zones), "layer", "feature_id", "edges_meet"]
+    categories, measures = _split(pairs.schema, others, ())
+    return union_all([pairs, _empty_rows(zones, list(layers))]).selectExpr(
+        *attributes(zones),
+        _layer_name(list(layers)),
+        *categories,
+        *(f"coalesce({name}, 0) AS {name}" for name in measures),
+    )
 
 
 def stored_zonal_tally(
@@ -67,6 +83,26 @@ def counted(features: DataFrame, repeats: bool, greatest: Collection[str] = ())
     return sites(rows, "feature_id", *_merged(merges), by=categories, key="feature_id")
 
 
+def _stacked(
+    layers: Mapping[str, DataFrame], repeating: Collection[str], greatest: Collection[str]
+) -> DataFrame:
+    numbered = {name: _numbered(rows, number) for number, (name, rows) in enumerate(layers.items())}
+    return union_all(
+        counted(union_all(alike), repeats, greatest)
+        for repeats in (False, True)
+        if (alike := [rows for name, rows in numbered.items() if (name in repeating) == repeats])
+    )
+
+
+def _empty_rows(zones: DataFrame, layers: list[str]) -> DataFrame:
+    numbers = ", ".join(map(str, range(len(layers))))
+    return zones.selectExpr(*attributes(zones), f"explode(array({numbers})) AS layer")
+
+
+def _layer_name(layers: list[str]) -> str:
+    return f"get(array({', '.join(map(repr, layers))}), layer) AS layer"
+
+
 def _numbered(rows: DataFrame, number: int) -> DataFrame:
     """Layers go through the join by number, which is shorter than their name."""
     return rows.selectExpr("*", f"{number} AS layer")
@@ -100,16 +136,14 @@ def _totals(
     described = [name for name in zones.columns if name not in (key, "shape")]
 
     # One empty row for each zone and layer brings the zone's attributes, and stays if it is alone.
-    numbers, names = ", ".join(map(str, range(len(layers)))), ", ".join(map(repr, layers))
-    empty = zones.selectExpr(key, *described, f"explode(array({numbers})) AS layer")
     alike = f"OVER (PARTITION BY {key}, layer)"
     return (
-        union_all([pairs, empty])
+        union_all([pairs, _empty_rows(zones, layers)])
         .groupBy(key, *categories)
         .agg(*_merged(merges | dict.fromkeys(described, "max")))
         .selectExpr(
             key,
-            f"get(array({names}), layer) AS layer",
+            _layer_name(layers),
             *(name for name in categories if name != "layer"),
             *(name if name in greatest else f"coalesce({name}, 0) AS {name}" for name in merges),
             *(f"max({name}) {alike} AS {name}" for name in described),

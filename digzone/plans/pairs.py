@@ -13,7 +13,10 @@ from digzone.session import concurrently
 from digzone.settings import EXTRACT, Settings
 from digzone.sources import views
 from digzone.sources.catalog import Catalog, Source
-from digzone.sources.schemas import BUFFERS, SPATIAL_TABLES
+from digzone.sources.schemas import BUFFERS
+
+LINE_TABLES = ["sani_lines", "storm_lines"]
+STRUCTURE_TABLES = ["sani_structures", "storm_structures"]
 
 
 @scoped
@@ -21,7 +24,7 @@ def buffer_structure_pairs(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
 ) -> DataFrame:
     """Every structure in or on each buffer, and one empty row for a buffer that has none."""
-    catalog = _around_buffers(Catalog(spark, source, settings), "structures")
+    catalog = _around_buffers(Catalog(spark, source, settings), STRUCTURE_TABLES)
     structures = views.both_networks(catalog, "structures").drop("structure_type")
     return _with_buffers(catalog, structures).withColumnRenamed("edges_meet", "on_edge")
 
@@ -31,7 +34,7 @@ def buffer_line_pairs(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
 ) -> DataFrame:
     """Every pipe inside, crossing or touching each buffer, and one empty row if there is none."""
-    catalog = _around_buffers(Catalog(spark, source, settings), "lines")
+    catalog = _around_buffers(Catalog(spark, source, settings), LINE_TABLES)
     pairs = _with_buffers(catalog, views.pipe_shapes(catalog))
     return pairs.withColumnRenamed("edges_meet", "meets_edge")
 
@@ -41,12 +44,12 @@ def buffer_boundary_pairs(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
 ) -> DataFrame:
     """Every project outline that meets each buffer, and one empty row if there is none."""
-    catalog = _around_buffers(Catalog(spark, source, settings), "boundaries")
+    catalog = _around_buffers(Catalog(spark, source, settings), ["project_boundaries"])
     return _with_buffers(catalog, catalog.layer("project_boundaries"))
 
 
-def _around_buffers(catalog: Catalog, kind: str) -> Catalog:
-    catalog.check([BUFFERS, *(name for name in SPATIAL_TABLES if name.endswith(kind))])
+def _around_buffers(catalog: Catalog, tables: list[str]) -> Catalog:
+    catalog.check([BUFFERS, *tables])
     return views.around_buffers(catalog)
 
 
@@ -63,7 +66,7 @@ def approx_buffer_pipe_counts(
     Shapes are compared as pixels. No pipe that meets a buffer is missed, and one that passes
     within ``tolerance_ft`` may be counted too.
     """
-    catalog = _around_buffers(Catalog(spark, source, settings), "lines")
+    catalog = _around_buffers(Catalog(spark, source, settings), LINE_TABLES)
     buffers = views.buffer_shapes(catalog)
     estimates = [
         F.count_if(F.col("network") == network).alias(f"{network}_pipes_estimate")

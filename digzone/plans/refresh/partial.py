@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from digzone.operators.keyed import Update, apply_updates
 from digzone.operators.lineage import scoped
 from digzone.plans.refresh import columns
-from digzone.plans.refresh.tallies import features, tally, tally_features
+from digzone.plans.refresh.tallies import features, matches, tally
 from digzone.settings import EXTRACT, Settings
 from digzone.sources.catalog import Catalog, Source
 from digzone.sources.schemas import BUFFERS
@@ -85,7 +85,8 @@ def capital_project_count(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, output: str | None = None
 ) -> DataFrame:
     """How many outlines of capital projects each project's buffers touch."""
-    return _refresh_totals(Catalog(spark, source, settings, output), "project_boundaries", output)
+    catalog = Catalog(spark, source, settings, output)
+    return _refresh_count(catalog, "project_boundaries", output, "registry_rows")
 
 
 @scoped
@@ -93,7 +94,8 @@ def work_request_counts(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, output: str | None = None
 ) -> DataFrame:
     """Each project's recent sanitary and storm service calls; 0 for a buffer without an id."""
-    return _refresh_totals(Catalog(spark, source, settings, output), "work_requests", output)
+    catalog = Catalog(spark, source, settings, output)
+    return _refresh_count(catalog, "work_requests", output, "category")
 
 
 @scoped
@@ -101,7 +103,8 @@ def priority_line_counts(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT, output: str | None = None
 ) -> DataFrame:
     """How many high-priority and low-priority conduits each project's buffers touch."""
-    return _refresh_totals(Catalog(spark, source, settings, output), "priority_lines", output)
+    catalog = Catalog(spark, source, settings, output)
+    return _refresh_count(catalog, "priority_lines", output, "category")
 
 
 @scoped
@@ -127,7 +130,7 @@ def pump_station_force_main_flags(
     """Flags the buffers that touch a sanitary pump station or a force main."""
     catalog = Catalog(spark, source, settings)
     catalog.check([BUFFERS, *(layer for layer, *_ in columns.FLAGS.values())])
-    tallies = tally_features(catalog, columns.flagged_features(around_buffers(catalog)))
+    tallies = matches(catalog, columns.flagged_features(around_buffers(catalog)))
     merged = columns.with_flags(catalog, catalog.table_to_update(BUFFERS), tallies)
     return _deliver(catalog, merged, columns.FLAGS, output)
 
@@ -146,14 +149,14 @@ def _refresh_totals(catalog: Catalog, layer: str, output: str | None) -> DataFra
     return _merge(catalog, columns.pooled_totals(tally(catalog, [layer]), [layer]), output)
 
 
-def _refresh_count(catalog: Catalog, layer: str, output: str | None) -> DataFrame:
-    """Leaves the layer's details out of the join, unless it is stored with them anyway."""
+def _refresh_count(catalog: Catalog, layer: str, output: str | None, *details: str) -> DataFrame:
+    """For columns that are plain sums. Only their ``details`` of a layer go through the join."""
     if catalog.pieces:
         return _refresh_totals(catalog, layer, output)
     catalog.check([BUFFERS, layer])
-    shapes = features(around_buffers(catalog), layer).selectExpr("feature_id", "shape")
-    tallies = tally_features(catalog, {layer: shapes})
-    return _merge(catalog, columns.pooled_totals(tallies, [layer]), output)
+    needed = features(around_buffers(catalog), layer).selectExpr("feature_id", "shape", *details)
+    totals = columns.pooled_totals(matches(catalog, {layer: needed}), [layer])
+    return _merge(catalog, totals, output)
 
 
 def _refresh_primary(catalog: Catalog, network: str, output: str | None) -> DataFrame:

@@ -13,7 +13,7 @@ from digzone.functions import shapes
 from digzone.functions.codes import code
 from digzone.functions.times import SECOND, quarter_of, timestamp
 from digzone.operators.pairing import CutLayer
-from digzone.operators.zonal import counted, stored_zonal_tally, zonal_tally
+from digzone.operators.zonal import counted, stored_zonal_tally, zonal_matches, zonal_tally
 from digzone.session import concurrently
 from digzone.settings import Settings
 from digzone.sources import views
@@ -36,18 +36,16 @@ def tally(catalog: Catalog, layers: Iterable[str], buffers: DataFrame | None = N
     zones = _zones(catalog, buffers)
     if catalog.pieces is None:
         nearby = catalog.around(zones)
-        return tally_features(catalog, {name: features(nearby, name) for name in layers}, buffers)
+        read = {name: features(nearby, name) for name in layers}
+        return zonal_tally(zones, "buffer_id", read, EVENT_TABLES, catalog.grid, GREATEST)
     store = partial(_stored, catalog, catalog.fingerprints(_tables_behind(layers)))
     stored = dict(zip(layers, concurrently(catalog.spark, store, layers), strict=True))
     return stored_zonal_tally(zones, "buffer_id", stored, catalog.grid, GREATEST)
 
 
-def tally_features(
-    catalog: Catalog, layers: Mapping[str, DataFrame], buffers: DataFrame | None = None
-) -> DataFrame:
-    """``tally``, for a job that has cut the ``features`` down further."""
-    zones = _zones(catalog, buffers)
-    return zonal_tally(zones, "buffer_id", layers, EVENT_TABLES, catalog.grid, GREATEST)
+def matches(catalog: Catalog, layers: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``zonal_matches`` of all buffers with some ``features``."""
+    return zonal_matches(_zones(catalog, None), layers, EVENT_TABLES, catalog.grid)
 
 
 def features(catalog: Catalog, layer: str) -> DataFrame:
