@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from digzone.models import business_line, call_forecast, defect_risk, material, segments, survival
 from digzone.plans import (
     audits,
+    call_locations,
     calls,
     condition,
     coordination,
@@ -18,9 +19,11 @@ from digzone.plans import (
     network,
     pairs,
     proximity,
+    renewal,
     repair,
     reports,
     schedules,
+    spellings,
     staging,
     web_map,
 )
@@ -55,6 +58,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         staging.stage_spatial_layers,
         staging.stage_capital_boundaries,
         repair.repair_pipe_connectivity,
+        call_locations.repair_request_locations,
+        spellings.standardize_hand_typed_codes,
         web_map.publish_web_map_layers,
         pairs.buffer_structure_pairs,
         pairs.buffer_line_pairs,
@@ -69,6 +74,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         reports.structure_detail_report,
         condition.project_inspection_coverage,
         condition.pipe_condition_changes,
+        condition.pipe_condition_by_stretch,
         condition.request_condition_as_of,
         history.lookback_backfill,
         schedules.project_schedule_history,
@@ -83,6 +89,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         coordination.project_need_ranking,
         coordination.project_schedule_conflicts,
         coordination.overlapping_buffer_groups,
+        renewal.propose_renewal_projects,
         measures.capital_overlap_area,
         measures.pipe_length_inside_buffers,
         measures.project_footprint_area,
