@@ -16,8 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from digzone.llm.batches import (
+    binary_column,
     binary_values,
     runs,
     slices,
@@ -27,9 +29,10 @@ from digzone.llm.batches import (
 from digzone.llm.minimizers import SHORTEST_ANCHOR, cut
 from digzone.llm.rows import packed, unpacked, utf8
 from digzone.llm.suffix_array import permuted_lcp, suffix_array
+from digzone.llm.words import split_words
 from digzone.operators.bloom import BloomFilter
 from digzone.operators.keyed import lookup, spread, union_all
-from digzone.operators.lineage import materialize
+from digzone.operators.lineage import materialize, scoped
 
 SHARD_BYTES = 1 << 20
 # An anchor with more distinct pieces than this is replaced by longer ones.
@@ -53,14 +56,49 @@ def remove_repeated_passages(
     whole. Repeated rows repeat their text and so lose it, whether their ``doc_id`` is equal,
     different or null. Columns with the two new names are replaced, and an empty table stays empty.
     """
-    if length < SHORTEST_ANCHOR:
-        raise ValueError(f"Passages must have at least {SHORTEST_ANCHOR} bytes")
-    # The hash tells apart the texts of a null or repeated id.
+    rows = _keyed(docs)
+    found = _repeated_spans(_texts(rows), length, pieces_per_anchor)
+    return unpacked(_without(rows, found), removed=F.col("removed"), kept=F.col("kept"))
+
+
+@scoped
+def review_repeated_passages(docs: DataFrame, length: int = 400, words: int = 51) -> DataFrame:
+    """``remove_repeated_passages``, with ``has_repeats`` for a reviewer; odd rows fare as there.
+
+    That marks the rows that lose bytes, and also those with a run of ``words`` words that starts
+    anywhere else. Such a run may be too short in bytes to be removed, or differ in case and
+    punctuation. It is found by the same search, over texts with a 16-bit code for each word, so
+    one that falls a word short is marked too with odds of 1 in 30,000 for each repetition.
+    """
+    rows = _keyed(docs)
+    found = _repeated_spans(_texts(rows), length, PIECES_PER_ANCHOR)
+    coded = materialize(_texts(rows).withColumn("text", F.arrow_udf(_word_codes, "binary")("text")))
+    worded = _repeated_spans(coded, 2 * words, PIECES_PER_ANCHOR, settled=found.select("doc"))
+    marked = materialize(found.join(worded.select("doc"), "doc", "full"))
+    added = {"removed": F.col("removed"), "kept": F.col("kept"), "has_repeats": F.col("is_listed")}
+    return unpacked(_without(rows, marked), **added)
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The hash in ``doc`` tells apart the texts of a null or repeated id."""
     doc = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("hash"))
-    rows = packed(docs, doc=doc)
-    texts = rows.select("doc", utf8("row.text").alias("text")).where(F.length("text") >= length)
-    pieces = _candidate_pieces(texts, length, pieces_per_anchor)
+    return packed(docs, doc=doc)
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    return rows.select("doc", utf8("row.text").alias("text"))
 
+
+@scoped
+def _repeated_spans(
+    texts: DataFrame, length: int, pieces_per_anchor: int, settled: DataFrame | None = None
+) -> DataFrame:
+    """The ``spans`` of each ``doc`` that has any. Those among ``settled`` ones may be missing."""
+    if length < SHORTEST_ANCHOR:
+        raise ValueError(f"Passages must have at least {SHORTEST_ANCHOR} bytes")
+    pieces = _candidate_pieces(
+        texts.where(F.length("text") >= length), length, pieces_per_anchor, settled
+    )
     distinct = pieces.groupBy("anchor", "digest", "text").count()
     repeats = (
         spread(distinct, "anchor")
@@ -68,21 +106,23 @@ def remove_repeated_passages(
         .mapInArrow(partial(_repeats, length=length), REPEATS)
     )
     span = F.expr("struct(offset + start AS start, offset + end AS end)")
-    found = materialize(
+    return materialize(
         lookup(pieces.drop("text"), repeats, ["anchor", "digest"], "inner")
         .groupBy("doc")
         .agg(F.sort_array(F.collect_set(span)).alias("spans"))
     )
 
-    touched = BloomFilter(found, "doc")
-    nothing = F.array().cast(SPANS)
+
+def _without(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """Each ``row`` with what is ``removed`` and ``kept``, and whether it ``is_listed`` as found."""
+    touched, nothing = BloomFilter(found, "doc"), F.array().cast(SPANS)
     strip = F.arrow_udf(_stripped, f"struct<removed: {SPANS}, kept: binary>")
-    stripped = lookup(touched.passing(rows), found, ["doc"]).withColumn(
-        "rest", strip(utf8("row.text"), F.coalesce("spans", nothing))
-    )
-    return unpacked(touched.failing(rows), removed=nothing, kept=utf8("row.text")).union(
-        unpacked(stripped, removed=F.col("rest.removed"), kept=F.col("rest.kept"))
+    stripped = (
+        lookup(touched.passing(rows), found.withColumn("listed", F.lit(True)), ["doc"])
+        .withColumn("rest", strip(utf8("row.text"), F.coalesce("spans", nothing)))
+        .selectExpr("row", "rest.*", "listed IS NOT NULL AS is_listed")
     )
+    return stripped.union(touched.failing(rows).select("row", nothing, utf8("row.text"), F.lit(False)))
 
 
 def repeated_starts(pieces: np.ndarray, offsets: np.ndarray, counts: np.ndarray, length: int):
@@ -107,7 +147,9 @@ def repeated_starts(pieces: np.ndarray, offsets: np.ndarray, counts: np.ndarray,
     return piece, firsts - bounds[piece], stops - bounds[piece] + length - 1
 
 
-def _candidate_pieces(texts: DataFrame, length: int, pieces_per_anchor: int) -> DataFrame:
+def _candidate_pieces(
+    texts: DataFrame, length: int, pieces_per_anchor: int, settled: DataFrame | None
+) -> DataFrame:
     """The pieces whose anchor occurs more than once, with no anchor too crowded for a shard.
 
     A passage that many documents share gives one anchor as many distinct pieces as it has
@@ -117,8 +159,13 @@ def _candidate_pieces(texts: DataFrame, length: int, pieces_per_anchor: int) ->
     choices = min(length * 2 // 3, length - SHORTEST_ANCHOR + 1)
     anchors_of = text_function(partial(_anchors, length=length, choices=choices), "array<bigint>")
     anchored = materialize(texts.select("doc", anchors_of(F.col("text")).alias("anchors")))
-    anchors = anchored.select("doc", F.explode("anchors").alias("anchor"))
-    shared = materialize(anchors.groupBy("anchor").count().where("count > 1"))
+    is_open = F.lit(True)
+    if settled is not None:
+        anchored = lookup(anchored, settled.withColumn("is_settled", F.lit(True)), ["doc"])
+        is_open = F.col("is_settled").isNull()
+    anchors = anchored.select("doc", is_open.alias("is_open"), F.explode("anchors").alias("anchor"))
+    matters = F.expr("count(*) > 1 AND bool_or(is_open) AS matters")
+    shared = materialize(anchors.groupBy("anchor").agg(matters).where("matters"))
     wanted = materialize(
         lookup(BloomFilter(shared, "anchor").passing(anchors), shared, ["anchor"], "left_semi")
         .groupBy("doc")
@@ -140,6 +187,16 @@ def _candidate_pieces(texts: DataFrame, length: int, pieces_per_anchor: int) ->
         uncut, choices = lookup(pieces, crowded, ["anchor"], "left_semi"), max(choices // 4, 1)
 
 
+def _word_codes(texts: pa.Array) -> pa.Array:
+    coded = [pa.array([], pa.binary())]
+    for rows in slices(pa.record_batch({"text": texts}), "text", 4 * SLICE_BYTES):
+        words = split_words(rows["text"])
+        spelt = words.spellings.dictionary_encode()
+        hashes = np.fromiter(map(xxh3_64_intdigest, spelt.dictionary.to_numpy(False)), np.uint64)
+        coded.append(binary_column(hashes.astype(np.uint16)[spelt.indices], words.offsets))
+    return pa.concat_arrays(coded)
+
+
 def _anchors(text: bytes, length: int, choices: int) -> np.ndarray:
     return cut(text, length, choices)[0]
 

@@ -21,7 +21,7 @@ from digzone.llm.licenses import find_licenses
 from digzone.llm.mixing import cyclic_weights, plan_mix, word_count
 from digzone.llm.near_duplicates import find_near_duplicates
 from digzone.llm.quality import score_documents
-from digzone.llm.repeated_passages import remove_repeated_passages
+from digzone.llm.repeated_passages import review_repeated_passages
 from digzone.llm.rows import read_table, utf8
 from digzone.llm.sharding import assign_shards
 from digzone.llm.similar_embeddings import find_similar_embeddings
@@ -124,17 +124,18 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 def passage_removals(spark: SparkSession, tables: str) -> DataFrame:
     """What each document loses when all repeated strings of 400 bytes are removed.
 
-    ``has_repeats`` marks those that lose anything, and ``removed_spans`` says which bytes.
+    ``removed_spans`` says which bytes. ``has_repeats`` marks those documents, and also the ones
+    with a repeated passage of over 50 words that is too short to be removed.
     """
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     size = F.length(utf8("text")).cast("bigint")
-    return remove_repeated_passages(docs).select(
+    return review_repeated_passages(docs).select(
         "doc_id",
         size.alias("n_bytes"),
         (size - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
-        (F.size("removed") > 0).alias("has_repeats"),
+        "has_repeats",
         F.col("removed").alias("removed_spans"),
     )
 

@@ -11,10 +11,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from digzone.llm.minimizers import cut
-from digzone.llm.repeated_passages import remove_repeated_passages
+from digzone.llm.repeated_passages import remove_repeated_passages, review_repeated_passages
 from digzone.llm.reports import passage_removals
 from digzone.llm.suffix_array import permuted_lcp, suffix_array
-from tests.llm.corpus import bag, edited, frame, odd_documents, prose, records, with_clashes
+from tests.llm.corpus import (
+    bag,
+    edited,
+    frame,
+    odd_documents,
+    plain_words,
+    prose,
+    records,
+    with_clashes,
+)
 
 
 def brute_force(texts: list[str | None], length: int) -> list[tuple[list[dict], bytes]]:
@@ -109,4 +118,24 @@ def test_report_on_the_sample_corpus(spark, town):
     assert bag(row[:5] for row in found) == bag(expected)
     for row in found:
         assert sum(end - start for start, end in row.removed_spans) == row.n_removed
-        assert row.has_repeats == (row.n_removed > 0)
+    words = {
+        doc["doc_id"]: plain_words(doc["text"])
+        for doc in pq.read_table(f"{town}/documents.parquet").to_pylist()
+    }
+    runs = {n: [hash(tuple(w[k : k + 51])) for k in range(len(w) - 50)] for n, w in words.items()}
+    seen = Counter(run for own in runs.values() for run in own)
+    for row in found:
+        assert row.has_repeats == (row.n_removed > 0 or any(seen[r] > 1 for r in runs[row.doc_id]))
+
+
+def test_passages_of_many_short_words_are_marked_but_stay(spark):
+    def passage(letter: str, count: int) -> str:
+        return " ".join(f"{letter}{n}" for n in range(count))
+
+    copied = prose("copied", 200)
+    rows = [(1, f"{prose(1, 99)} one {passage('a', 51)} one"), (2, f"{copied} {passage('A', 51)}!")]
+    rows += [(3, copied), *((n, f"x{n} {passage('b', 50)} y{n}") for n in (4, 5))]
+    found = records(review_repeated_passages(with_clashes(frame(spark, rows + odd_documents()))))
+    assert len(found) == len(rows + odd_documents())
+    assert sorted(row["doc_id"] for row in found if row["removed"]) == [2, 3, 9007, 9007]
+    assert sorted(row["doc_id"] for row in found if row["has_repeats"]) == [1, 2, 3, 9007, 9007]
