@@ -93,7 +93,8 @@ class Pairing:
         """
 
         def planned(of_left=None, of_right=None, crowds=Crowds()) -> DataFrame:
-            cut = self._cut(left, False, of_left), self._cut(right, True, of_right)
+            sides = [(left, False, of_left), (right, True, of_right)]
+            cut = concurrently(left.sparkSession, lambda side: self._cut(*side), sides)
             return self.measured(*cut, crowds, measure)
 
         steps = [

@@ -106,15 +106,13 @@ class ProbedLayer:
         return self._pairing.measured(own, others, self._crowds, meeting_shapes)
 
 
-def spatial_left_join(
-    left: DataFrame, right: DataFrame, key: str, grid: Grid = Grid()
-) -> DataFrame:
-    """``spatial_join``, plus one row with nulls for each ``key`` of ``left`` that meets nothing.
+def spatial_left_join(left: DataFrame, right: DataFrame, grid: Grid = Grid()) -> DataFrame:
+    """``spatial_join``, plus one row with nulls for each row of ``left`` that meets nothing.
 
-    Each pair also yields a mark for its key. The marks are combined within each task and then meet
-    the key's own row, so the pairs of one huge shape are never gathered in one task.
+    Each pair also yields a mark for its left row. The marks are combined within each task and then
+    meet that row, so the pairs of one huge shape are never gathered in one task.
     """
-    own, pairs = attributes(left), spatial_join(left.where(F.col(key).isNotNull()), right, grid)
+    own, pairs = attributes(left), spatial_join(left, right, grid)
     found = [name for name in pairs.columns if name not in own]
     marked = pairs.selectExpr("*", "explode(array(true, false)) AS is_pair").selectExpr(
         *own,

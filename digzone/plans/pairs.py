@@ -54,7 +54,7 @@ def _around_buffers(catalog: Catalog, tables: list[str]) -> Catalog:
 
 
 def _with_buffers(catalog: Catalog, layer: DataFrame) -> DataFrame:
-    return spatial_left_join(views.buffer_shapes(catalog), layer, "buffer_id", catalog.grid)
+    return spatial_left_join(views.buffer_shapes(catalog), layer, catalog.grid)
 
 
 @scoped

@@ -99,7 +99,7 @@ def test_a_pile_of_few_bytes_is_dealt_into_lanes(spark, configure, monkeypatch):
 def test_the_pairs_of_one_huge_zone_are_not_gathered(spark, as_if_large, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     zones = layer(spark, "zone", [box(0, 0, 300_000, 90), box(0, 900, 9, 909)])
-    pairs = spatial_left_join(zones, points_along(spark, 6000, "id * 50D"), "zone")
+    pairs = spatial_left_join(zones, points_along(spark, 6000, "id * 50D"))
     assert largest_share(pairs) < 0.1 and pairs.count() == 6001
 
 
