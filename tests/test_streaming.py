@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from digzone.jobs import JOBS
-from digzone.operators.grid import Grid
+from digzone.operators import pairing
 from digzone.settings import Settings
 from digzone.sources.catalog import Catalog, Locations
 from digzone.sources.snapshots import SnapshotTable
@@ -129,15 +129,15 @@ def test_a_batch_writes_rows_in_proportion_to_its_own_size(spark, output):
 
 
 def test_the_buffers_are_cut_once_for_all_batches(spark, example, tmp_path, output, monkeypatch):
-    inbox, cut, pieces = Inbox(example, tmp_path), Counter(), Grid.pieces
+    inbox, cut, pieces = Inbox(example, tmp_path), Counter(), pairing.chain_pieces
 
-    def counted(grid, layer):
+    def counted(layer, grid):
         cut["buffers" if "buffer_id" in layer.columns else "calls"] += 1
-        return pieces(grid, layer)
+        return pieces(layer, grid)
 
     for third in range(2):
         inbox.receive_third(third)
-    monkeypatch.setattr(Grid, "pieces", counted)
+    monkeypatch.setattr(pairing, "chain_pieces", counted)
     options = StreamOptions(files_per_batch=1)
     calls.stream_work_request_counts(spark, inbox.locations, output=output, options=options)
     assert cut == {"buffers": 1, "calls": 2}
