@@ -27,7 +27,7 @@ def hilbert_position(column: str, row: str) -> Column:
 def _step_table() -> list[int]:
     """By the curve's orientation and a digit of each axis: the cells passed, and its next one.
 
-    An orientation is two bits, which say whether the axes are swapped and whether both are mirrored.
+    An orientation is two bits: whether the axes are swapped, and whether both are mirrored.
     """
     table = []
     for swapped, mirrored, x, y in product((0, 1), (0, 1), *[range(1 << STEP_BITS)] * 2):

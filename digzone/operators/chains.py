@@ -58,6 +58,8 @@ def chain_pieces(layer: DataFrame, grid: Grid) -> DataFrame:
 
 def _rising(values: str) -> str:
     """A number whose bit n says that a run's values do not fall along its segment n."""
-    steps = range(RUN_SEGMENTS)
-    bits = " | ".join(f"if(get({values}, {n}) <= get({values}, {n + 1}), {1 << n}, 0)" for n in steps)
+    bits = " | ".join(
+        f"if(get({values}, {n}) <= get({values}, {n + 1}), {1 << n}, 0)"
+        for n in range(RUN_SEGMENTS)
+    )
     return f"if(size({values}) > 2, {bits}, 0)"

@@ -31,7 +31,9 @@ _FLIPS_FROM_AFAR = " OR ".join(
 )
 
 
-def meeting_shapes(pairs: DataFrame, keys: list[str], grid: Grid, chained: bool = True) -> DataFrame:
+def meeting_shapes(
+    pairs: DataFrame, keys: list[str], grid: Grid, chained: bool = True
+) -> DataFrame:
     """Adds up pairs of pieces to one row, with ``edges_meet``, per pair of shapes that meet.
 
     The pieces have the aliases ``l`` and ``r``, and are chains or plain segments.

@@ -141,7 +141,9 @@ class Pairing:
                 cut = coarser.cut(own.vast), coarser.cut(others.vast, widened=True)
                 yield from coarser.pairs(*cut, Crowds.of(own.vast, coarser.grid), growth**2)
 
-    def _cut(self, layer: DataFrame | CutLayer, widened: bool, irregularity: str | None) -> CutLayer:
+    def _cut(
+        self, layer: DataFrame | CutLayer, widened: bool, irregularity: str | None
+    ) -> CutLayer:
         if isinstance(layer, CutLayer):
             return layer
         if self.margin is None:

@@ -36,7 +36,9 @@ _PARENT = ["parent_x", "parent_y"]
 _EDGE, _SPINE = Segment.named("edge."), Segment.named("spine.")
 
 
-def refined_pieces(vast: DataFrame, others: DataFrame, grid: Grid, margin: float = 0.0) -> DataFrame:
+def refined_pieces(
+    vast: DataFrame, others: DataFrame, grid: Grid, margin: float = 0.0
+) -> DataFrame:
     """The ``Grid.pieces`` of shapes of any size, under the cells that hold one of ``others``."""
     occupied = materialize(others.select(PLACE).distinct())
     widths = ", ".join(f"max({axis}) - min({axis})" for axis in CELL)
@@ -52,7 +54,7 @@ def refined_pieces(vast: DataFrame, others: DataFrame, grid: Grid, margin: float
     for level in reversed(range(0, levels, LEVELS_PER_STEP)):
         nodes = occupied.selectExpr("srid", *_shifted(level, CELL)).distinct()
         nodes = nodes.selectExpr("*", *_shifted(LEVELS_PER_STEP, _PARENT))
-        above = spread(rows, *rows.columns).withColumnsRenamed(dict(zip(CELL, _PARENT, strict=True)))
+        above = spread(rows, *rows.columns).withColumnsRenamed(dict(zip(CELL, _PARENT)))
         rows = lookup(above, nodes, parent, "inner").select(*carried, *CELL)
         rows, parent = rows.where(_concerns(Grid(grid.size * 2**level), margin)), ["srid", *_PARENT]
 
@@ -65,7 +67,7 @@ def refined_pieces(vast: DataFrame, others: DataFrame, grid: Grid, margin: float
 
 
 def _shifted(levels: int, names: list[str]) -> list[str]:
-    return [f"shiftright({axis}, {levels}) AS {name}" for axis, name in zip(CELL, names, strict=True)]
+    return [f"shiftright({axis}, {levels}) AS {name}" for axis, name in zip(CELL, names)]
 
 
 def _from_nearer_end(segment: Segment) -> str:

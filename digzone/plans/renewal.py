@@ -69,8 +69,8 @@ def _severe_pipes(catalog: Catalog) -> DataFrame:
 def _ranked(members: DataFrame) -> DataFrame:
     """One row for each ``bundle``. Of equally long ones, that with the least pipe comes first."""
     totals = F.expr(
-        f"""struct(-{planar.comparable("sum(length_ft)")} AS order, min((network, line_id)) AS first,
-            bundle, count(*) AS pipes, sum(length_ft) AS length_ft) AS totals"""
+        f"""struct(-{planar.comparable("sum(length_ft)")} AS order, min((network, line_id)),
+            count(*) AS pipes, sum(length_ft) AS length_ft) AS totals"""
     )
     return with_neighbours(members.groupBy("bundle").agg(totals), [], "totals").selectExpr(
         "bundle",

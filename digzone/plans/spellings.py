@@ -56,9 +56,9 @@ def standardize_hand_typed_codes(
         changes = report.where(F.col("table_name") == table).where("stored_value != standard_value")
         for column in CODED_TABLES[table]:
             own = changes.where(F.col("column_name") == column)
-            rows = lookup(rows, own.selectExpr(f"stored_value AS {column}", "standard_value"), [column])
-            rows = rows.withColumn(column, F.coalesce("standard_value", column))
-            rows = rows.drop("standard_value")
+            own = own.selectExpr(f"stored_value AS {column}", "standard_value")
+            standard = F.coalesce("standard_value", column)
+            rows = lookup(rows, own, [column]).withColumn(column, standard).drop("standard_value")
         catalog.publish(table, rows, f"{folder}/{table}")
 
     concurrently(spark, publish, CODED_TABLES)

@@ -135,7 +135,8 @@ def test_calls_stored_by_month_are_read_from_the_cutoff_on(spark, untidy, output
     calls = Catalog(spark, untidy).table("work_requests")
     monthly = calls.withColumn("request_month", month_text(F.col("request_date")))
     monthly.write.partitionBy("request_month").parquet(f"{output}/monthly")
-    found = partial.work_request_counts(spark, Locations(untidy, {"work_requests": f"{output}/monthly"}))
+    by_month = Locations(untidy, {"work_requests": f"{output}/monthly"})
+    found = partial.work_request_counts(spark, by_month)
     plan = executed(found, "formatted")
     assert re.search(r"PartitionFilters: .*request_month#\d+ < 2019-01\b", plan)
     assert_matches_statement(found, untidy, "work_request_counts")
@@ -143,7 +144,8 @@ def test_calls_stored_by_month_are_read_from_the_cutoff_on(spark, untidy, output
     # A column of that name that is no folder may mean anything.
     calls.withColumn("request_month", F.lit("1999-01")).write.parquet(f"{output}/flat")
     flat = Catalog(spark, Locations(untidy, {"work_requests": f"{output}/flat"}))
-    assert views.recent_calls(flat).count() == views.recent_calls(Catalog(spark, untidy)).count() > 0
+    recent = views.recent_calls(Catalog(spark, untidy))
+    assert views.recent_calls(flat).count() == recent.count() > 0
 
 
 def test_ranges_take_any_keys_and_an_update_of_none(spark, output, monkeypatch):
@@ -175,7 +177,7 @@ def test_an_increment_of_one_project_rewrites_only_its_range(spark, tmp_path, ou
     ]
     arrived = {"inspection_id": 1, "quick_rating": "4100", "loaded_at": datetime(2024, 1, 1)}
     inspections = [arrived | {"shape": line((20_010, 5), (20_020, 5))}]
-    folder = write_tables(tmp_path / "tables", project_buffers=buffers, sani_inspections=inspections)
+    folder = write_tables(tmp_path, project_buffers=buffers, sani_inspections=inspections)
     partial.detail_report_urls(spark, folder, output=output)
     before = set(SnapshotTable(spark, output).read().inputFiles())
 

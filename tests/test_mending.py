@@ -47,9 +47,10 @@ def test_calls_move_to_their_address_and_the_rest_are_set_aside(spark, tmp_path,
 
 
 def test_codes_get_one_spelling_across_tables_and_then_keep_it(spark, tmp_path, output):
+    codes = {"material": "Pvc", "line_type": " force MAIN", "maintenance": " "}
     folder = write_tables(
         tmp_path,
-        sani_lines=[{"line_id": 1, "material": "Pvc", "line_type": " force MAIN", "maintenance": " "}],
+        sani_lines=[{"line_id": 1, **codes}],
         storm_lines=[{"line_id": n, "material": m} for n, m in enumerate(["pvc", "pvc ", "pvc\t"])],
     )
     standardize_hand_typed_codes(spark, folder, output=output)
@@ -90,14 +91,15 @@ def test_proposals_chain_bad_pipes_of_both_networks(spark, tmp_path, output):
 
 
 def test_a_later_inspection_cuts_an_earlier_one_in_two(spark, tmp_path):
-    covered = {2015: line((10, 3), (510, 0)), 2018: line((60, -9), (40, 0)), 2030: line((0, 0), (9, 0))}
-    covered |= {2012: line((20, 0), (30, 0)), 2020: point(70, 0)}
+    covered = {2015: line((10, 3), (510, 0)), 2018: line((60, -9), (40, 0))}
+    covered |= {2012: line((20, 0), (30, 0)), 2020: point(70, 0), 2030: line((0, 0), (9, 0))}
+    with_gap = shape("line", [(0, 0), (80, 0)], [(500, 0), (520, 0)])
     folder = write_tables(
         tmp_path,
-        sani_lines=[{"line_id": 1, "shape": shape("line", [(0, 0), (80, 0)], [(500, 0), (520, 0)])}],
+        sani_lines=[{"line_id": 1, "shape": with_gap}],
         sani_inspections=[
-            {"inspection_id": year, "line_id": 1, "inspection_date": datetime(year, 1, 1), "shape": s}
-            for year, s in covered.items()
+            {"inspection_id": n, "line_id": 1, "inspection_date": datetime(n, 1, 1), "shape": s}
+            for n, s in covered.items()
         ],
     )
     assert_same_rows(

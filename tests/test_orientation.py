@@ -40,7 +40,7 @@ def test_sides_equal_those_of_exact_fractions(spark):
         cases.append((far, far, 0.1, 0.1, -700.3, -700.3 + nudge))
 
     expected = [sign_of_side(*map(Fraction, case)) for case in cases]
-    assert sum(sign_of_side(*case) != sign for case, sign in zip(cases, expected, strict=True)) > 500
+    assert sum(sign_of_side(*case) != sign for case, sign in zip(cases, expected)) > 500
     table = spark.createDataFrame(cases, [*Segment._fields, *Point._fields])
     found = table.selectExpr(f"{exact_sides([(Segment.named(), Point.named())])}[0]")
     assert [sign for (sign,) in rows(found)] == expected
