@@ -122,7 +122,8 @@ def _without(rows: DataFrame, found: DataFrame) -> DataFrame:
         .withColumn("rest", strip(utf8("row.text"), F.coalesce("spans", nothing)))
         .selectExpr("row", "rest.*", "listed IS NOT NULL AS is_listed")
     )
-    return stripped.union(touched.failing(rows).select("row", nothing, utf8("row.text"), F.lit(False)))
+    untouched = touched.failing(rows).select("row", nothing, utf8("row.text"), F.lit(False))
+    return stripped.union(untouched)
 
 
 def repeated_starts(pieces: np.ndarray, offsets: np.ndarray, counts: np.ndarray, length: int):
@@ -228,10 +229,22 @@ def _pieces(
 
 
 def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Packs whole anchors into shards, and finds the repeated spans of their pieces."""
+    """Packs whole anchors into shards, and finds the repeated spans of their pieces.
+
+    A piece that occurs twice is repeated from end to end. An anchor with only such pieces, or with
+    a single piece, leaves nothing for a suffix array to decide.
+    """
+
+    def spans(pieces: pa.RecordBatch, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+        return pieces.append_column("start", pa.array(start)).append_column("end", pa.array(end))
+
     for batch in whole_groups(batches, "anchor"):
         _, group = np.unique(batch["anchor"].to_numpy(), return_inverse=True)
-        batch = batch.filter(np.bincount(group, batch["count"].to_numpy())[group] > 1)
+        is_open = np.bincount(group, batch["count"].to_numpy() == 1)[group] > 0
+        ends = np.diff(binary_values(batch["text"])[1])[~is_open]
+        yield spans(batch.select(["anchor", "digest"]).filter(~is_open), np.zeros_like(ends), ends)
+
+        batch = batch.filter(is_open & (np.bincount(group)[group] > 1))
         anchors = batch["anchor"].to_numpy()
         before_anchor = binary_values(batch["text"])[1][np.searchsorted(anchors, anchors)]
         for first, stop in runs(before_anchor // SHARD_BYTES):
@@ -239,8 +252,7 @@ def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             piece, start, end = repeated_starts(
                 *binary_values(shard["text"]), shard["count"].to_numpy(), length
             )
-            names = shard.select(["anchor", "digest"]).take(piece)
-            yield names.append_column("start", pa.array(start)).append_column("end", pa.array(end))
+            yield spans(shard.select(["anchor", "digest"]).take(piece), start, end)
 
 
 def _stripped(texts: pa.Array, spans: pa.Array) -> pa.Array:
