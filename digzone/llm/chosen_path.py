@@ -29,7 +29,7 @@ from digzone.operators.lineage import materialize
 SURVIVING_CHILDREN = 1.125
 # How many standard deviations a sketch may underestimate a similarity before the pair is missed.
 SKETCH_DEVIATIONS = 3.7
-SKETCHES_PER_BLOCK = 2048
+SKETCHES_PER_BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -89,11 +89,13 @@ def candidate_links(sets: DataFrame, search: ChosenPath) -> DataFrame:
         if members.where(~small).isEmpty():
             break
         judged = _judged(members.where(~small), sketches, search)
-        settled = judged.where("settled")
-        stars.append(settled.where("NOT loose AND id != pivot").selectExpr("id AS a", "pivot AS b"))
-        blocks = (F.ceil(F.expr(rows) / SKETCHES_PER_BLOCK) for rows in ("far", "size - far"))
-        tiles.append(tiles_around_core(settled, *blocks).select("id", "tile", "sketch"))
-        members = _children(judged.where("NOT settled"), search)
+        with_pivot = "(is_crowd AND NOT loose OR is_alike) AND id != pivot"
+        stars.append(judged.where(with_pivot).selectExpr("id AS a", "pivot AS b"))
+        # The few loose members go to every block of a crowd, which is at least as large as they.
+        core_blocks = F.expr(f"ceil((size - far) / greatest(far, {SKETCHES_PER_BLOCK}))")
+        around = tiles_around_core(judged.where("is_crowd"), F.expr("least(far, 1)"), core_blocks)
+        tiles.append(around.select("id", "tile", "sketch"))
+        members = _children(judged.where("NOT is_crowd AND NOT is_alike"), search)
 
     compared = union_all([union_all(leaves).join(sketches, "id"), *tiles])
     links = link_tiles(compared, "sketch", partial(sketch_test, agreement=search.agreement))
@@ -103,9 +105,9 @@ def candidate_links(sets: DataFrame, search: ChosenPath) -> DataFrame:
 def _judged(members: DataFrame, sketches: DataFrame, search: ChosenPath) -> DataFrame:
     """Compares the members of large nodes with their node's pivot, to see if branching can help.
 
-    Members that resemble the pivot are its candidates, and the others are ``loose``. A node is
-    ``settled`` if few are loose, or if those too are so alike that its children would together
-    outgrow it. That keeps a crowd of near copies from being branched without end.
+    Members that resemble the pivot are its candidates, and the others are ``loose``. A node
+    ``is_crowd`` if few are loose. Else it ``is_alike`` if those too are so alike that its children
+    would together outgrow it. Sketches cannot part such members, so they go on as one family.
     """
 
     def agreement(one: pa.Array, other: pa.Array) -> pa.Array:
@@ -121,8 +123,9 @@ def _judged(members: DataFrame, sketches: DataFrame, search: ChosenPath) -> Data
     )
     far = F.count_if("loose")
     alike = F.avg(F.when(F.col("loose"), F.col("agreement"))) >= 1 / (2 * search.branching - 1)
+    is_crowd = far <= search.leaf_rows
     verdicts = compared.groupBy("group").agg(
-        far.alias("far"), ((far <= search.leaf_rows) | alike).alias("settled")
+        far.alias("far"), is_crowd.alias("is_crowd"), (~is_crowd & alike).alias("is_alike")
     )
     return lookup(compared, materialize(verdicts), ["group"], "inner")
 

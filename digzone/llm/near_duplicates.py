@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from digzone.llm.batches import text_function
 from digzone.llm.chosen_path import ChosenPath, candidate_links
+from digzone.llm.prefix_filter import split_by_rare_shingles
 from digzone.llm.rows import packed, unpacked, utf8
 from digzone.llm.shingles import MinHasher, fingerprint, jaccard_test, shingle_set
 from digzone.llm.tiles import link_tiles, tiles_around_core
 from digzone.operators.bloom import BloomFilter
 from digzone.operators.components import connected_components
-from digzone.operators.keyed import lookup
+from digzone.operators.keyed import lookup, union_all
 from digzone.operators.lineage import materialize
 
 # A block of sets that are compared exactly holds about this many shingles. Each set counts for
@@ -44,9 +45,9 @@ def find_near_duplicates(
     of the search. ``component_id`` is the least id that links lead to, and that document is kept.
 
     A null or wordless text has no shingles and is linked with nothing, and so is a row without an
-    id; both are kept. Repeated rows each get their result row. Rows that share an id but not their
-    text are grouped by their texts, and the id may connect those groups. Other columns are
-    ignored, and an empty table gives an empty result.
+    id; both are kept. A long text counts with all its shingles. Repeated rows each get their result
+    row. Rows that share an id but not their text are grouped by their texts, and the id may connect
+    those groups. Other columns are ignored, and an empty table gives an empty result.
     """
     return _grouped(docs, words_per_shingle, search, block_shingles).drop("text_hash")
 
@@ -143,14 +144,24 @@ def _confirmed(members: DataFrame, similarity: float, block_shingles: int) -> Da
 
     A family is dealt into blocks, each of which is compared within itself and with a part of the
     next. That settles a family of one block, and unites most of a larger crowd. Whatever then lies
-    outside a family's largest component is compared with the whole family.
+    outside a family's largest component is compared with the whole family. If that is more than a
+    block, the family is first split by its rare shingles.
     """
-    test = partial(jaccard_test, similarity=similarity)
+    test, is_loose = partial(jaccard_test, similarity=similarity), F.expr("component != core")
     weight = F.least(F.col("n_shingles") + SET_OVERHEAD, F.lit(block_shingles))
 
     def blocks_of(which: str) -> Column:
         return F.ceil(F.sum(F.when(F.expr(which), weight).otherwise(0)) / block_shingles)
 
+    def layout_of(labelled: DataFrame) -> DataFrame:
+        sizes = labelled.groupBy("group", "component").count()
+        cores = sizes.groupBy("group").agg(F.expr("max((count, component)).component AS core"))
+        marked = lookup(labelled, cores, ["group"]).withColumn("loose", is_loose)
+        layout = marked.groupBy("group", "core").agg(
+            blocks_of("loose").alias("loose_blocks"), blocks_of("NOT loose").alias("core_blocks")
+        )
+        return materialize(layout)
+
     large = members.groupBy("group").agg(blocks_of("true").alias("blocks")).where("blocks > 1")
     large = materialize(large)
     hashed, blocks = F.xxhash64("id"), F.coalesce("blocks", F.lit(1))
@@ -170,15 +181,13 @@ def _confirmed(members: DataFrame, similarity: float, block_shingles: int) -> Da
             .join(components.selectExpr("node AS id", "component"), "id", "left")
             .withColumn("component", F.coalesce("component", "id"))
         )
-        sizes = labelled.groupBy("group", "component").count()
-        cores = sizes.groupBy("group").agg(F.expr("max((count, component)).component AS core"))
-        marked = lookup(labelled, cores, ["group"]).withColumn("loose", F.expr("component != core"))
-        layout = marked.groupBy("group", "core").agg(
-            blocks_of("loose").alias("loose_blocks"), blocks_of("NOT loose").alias("core_blocks")
-        )
-        marked = lookup(labelled, materialize(layout), ["group"], "inner").withColumn(
-            "loose", F.expr("component != core")
-        )
+        layout = layout_of(labelled)
+        tangled = layout.where("loose_blocks > 1")
+        if not tangled.isEmpty():
+            split = split_by_rare_shingles(lookup(labelled, tangled, ["group"], "semi"), similarity)
+            labelled = materialize(union_all([lookup(labelled, tangled, ["group"], "anti"), split]))
+            layout = layout_of(labelled)
+        marked = lookup(labelled, layout, ["group"], "inner").withColumn("loose", is_loose)
         tiles = tiles_around_core(marked, F.col("loose_blocks"), F.col("core_blocks"))
         known = components.selectExpr("node AS a", "component AS b")
         components = connected_components(known.union(link_tiles(tiles, "shingles", test)))

@@ -7,10 +7,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from digzone.llm import chosen_path, near_duplicates
 from digzone.llm.chosen_path import ChosenPath
 from digzone.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from digzone.llm.reports import near_duplicate_groups
 from digzone.llm.shingles import MinHasher, shingle_set
+from digzone.llm.tiles import link_tiles
 from tests.llm.corpus import (
     bag,
     edited,
@@ -80,6 +82,28 @@ def test_crowds_and_shared_passages_are_split_without_losing_links(spark):
     assert found == brute_force(docs)
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    def words(name: object, count: int) -> str:
+        return " ".join(f"{name}.{n}" for n in range(count))
+
+    template = words("template", 56)
+    pages = [f"{template} {words(n, 18)}" for n in range(400)]
+    # With 8 of its own words a page is exactly at the threshold, and with 7 just below.
+    pages += [f"{template} {words(n, 7 + n % 2)} {words(-n, 11 - n % 2)}" for n in range(1, 41)]
+    sent = []
+
+    def counted(members, *others):
+        sent.append(members.count())
+        return link_tiles(members, *others)
+
+    for module in (chosen_path, near_duplicates):
+        monkeypatch.setattr(module, "link_tiles", counted)
+    docs = list(enumerate(pages))
+    found = found_in(spark, docs, search=ChosenPath(leaf_rows=20), block_shingles=10_000)
+    assert found == brute_force(docs) and sum(not kept for *_, kept in found) == 20
+    assert sum(sent) < 3 * len(docs)
+
+
 def test_odd_rows_are_kept_and_repeats_are_dropped(spark):
     text = prose("original", 200)
     rows = [(5, text), (3, edited(text, 0, 1)), (8, text), (None, text), *odd_documents()]
