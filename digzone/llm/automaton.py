@@ -92,7 +92,7 @@ class WindowAutomaton:
         self._targets = np.concatenate([*targets, [0]], dtype=np.int32)
 
     def _mark_outputs(self) -> None:
-        """Lists short items and repeated windows, and notes the shortest match that ends at a word."""
+        """Lists short items and repeated windows, and the shortest match that ends at each word."""
         lengths = np.diff(self._item_ends, prepend=-1) - 1
         short = np.flatnonzero((lengths > 0) & (lengths < self._window))
         whole = self._first_equal((self._item_ends - lengths)[short], lengths[short])
@@ -114,7 +114,7 @@ class WindowAutomaton:
             self._shortest[np.flatnonzero(starts) + length - 1] = length
 
     def _read(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The state after each word. A lane starts a window early, and so needs none handed over."""
+        """The state after each word. A lane starts a window early, and so needs no other."""
         lead, lanes = self._window - 1, len(words) // LANE_WORDS + 1
         padded = np.pad(words, (lead, lanes * LANE_WORDS - len(words)), constant_values=GAP)
         state, states = np.zeros((2, lanes), np.int32), np.empty((2, lanes, LANE_WORDS), np.int32)

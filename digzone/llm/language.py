@@ -154,7 +154,8 @@ def _guessed(docs: DataFrame, model: LanguageModel) -> DataFrame:
         if not len(buckets) or not languages:
             return UNDETERMINED, 0.0
         idf, weights = shared.value
-        chances = softmax(_tf_idf(counts, idf.take(buckets)) @ weights.take(buckets, 0, mode="wrap"))
+        rows = weights.take(buckets, 0, mode="wrap")
+        chances = softmax(_tf_idf(counts, idf.take(buckets)) @ rows)
         return languages[chances.argmax()], float(chances.max())
 
     guess_of = text_function(guess, "struct<language: string, score: double>")

@@ -46,7 +46,7 @@ def test_packed_products_are_exact_at_any_field_width(size):
 def test_triples_equal_brute_force(spark, block_rows):
     draw = np.random.default_rng(3)
     # Coarse components make many scores tie, and many fall on the ends of a band.
-    rows = [(n, (draw.integers(-5, 6, 4) / 256).tolist(), "abcd"[n % 7 % 4]) for n in range(-9, 240)]
+    rows = [(n, list(draw.integers(-5, 6, 4) / 256), "abcd"[n % 7 % 4]) for n in range(-9, 240)]
     rows += [(n, [0.02, 0.01, -0.003, 0.0], "ab"[n % 3 // 2]) for n in range(300, 420)]
     rows += [
         (500, None, "a"),

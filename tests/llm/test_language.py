@@ -64,7 +64,8 @@ def test_a_model_without_examples_knows_nothing(spark, model):
 def test_six_hundred_languages_are_learned(spark):
     def text(number: int, seed: int) -> str:
         """Each made-up language has a script of its own."""
-        return "".join(c if c == " " else chr(0x4E00 + 26 * number + ord(c)) for c in prose(seed, 6))
+        script = 0x4E00 + 26 * number
+        return "".join(c if c == " " else chr(script + ord(c)) for c in prose(seed, 6))
 
     rows = [(n, text(n % 600, n), f"l{n % 600}") for n in range(1800)]
     many = train_language_model(frame(spark, rows[:1200]))

@@ -21,7 +21,7 @@ def folders(tmp_path_factory) -> dict[str, str]:
     draw, found = np.random.default_rng(0), {"sample": f"{os.environ['TEST_DATA_DIR']}/sf0.1"}
     for name, crowd in {"scattered": 0, "crowded": 1500}.items():
         found[name] = str(tmp_path_factory.mktemp(name))
-        vectors = draw.normal(size=(10, 64))[np.arange(6000) % 10] / 2 + draw.normal(size=(6000, 64))
+        vectors = draw.normal(size=(10, 64)).repeat(600, 0) / 2 + draw.normal(size=(6000, 64))
         copied = np.concatenate([draw.integers(6000, size=1500), np.zeros(crowd, int)])
         noise = draw.normal(size=(len(copied), 64)) * draw.uniform(0, 0.55, (len(copied), 1))
         vectors = np.vstack([vectors, vectors[copied] + noise, vectors[[1] * crowd]])
@@ -31,7 +31,7 @@ def folders(tmp_path_factory) -> dict[str, str]:
     original, passage = prose("original", 200), prose("passage", 120)
     texts = [prose(n, 150) for n in range(2000)] + [prose("copied", 150)] * 2000
     texts += [edited(original, n, 2) for n in range(2000)]
-    texts += [f"{prose(('before', n), 30)} {passage} {prose(('after', n), 30)}" for n in range(2000)]
+    texts += [f"{prose((n, 0), 30)} {passage} {prose((n, 1), 30)}" for n in range(2000)]
     documents = pa.table({"doc_id": range(len(texts)), "text": texts})
     pq.write_table(documents, f"{found['crowded']}/documents.parquet")
     return found
