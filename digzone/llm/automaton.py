@@ -16,7 +16,7 @@ from digzone.llm.batches import ranges
 # This stands between two items or texts, and for every word that no item has.
 GAP = -1
 # A text is read in many lanes at once, each this many words long.
-LANE_WORDS = 128
+LANE_WORDS = 64
 
 
 class WindowAutomaton:
