@@ -93,6 +93,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         measures.capital_overlap_area,
         measures.pipe_length_inside_buffers,
         measures.project_footprint_area,
+        measures.buffer_runoff_by_inlet,
         measures.build_buffers_from_boundaries,
         proximity.pipes_near_buffers,
         proximity.nearest_pipe_per_request,
@@ -109,6 +110,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         network.project_upstream_pipes,
         network.pump_station_catchments,
         network.pipe_flow_order,
+        network.pipe_closure_impact,
         network.pipe_constrictions,
         call_streams.stream_request_ingest,
         call_streams.stream_work_request_counts,

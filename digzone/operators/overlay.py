@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from digzone.functions import planar, shapes
@@ -90,6 +90,54 @@ def overlap_areas(
     )
 
 
+def areas_within_rings(
+    pairs: DataFrame, polygons: DataFrame, rings: DataFrame, grid: Grid = Grid()
+) -> DataFrame:
+    """The ``area`` in both shapes for ``pairs`` of attributes; a pair without any may have no row.
+
+    Each shape of ``rings`` is one anticlockwise ring of a few edges that does not cross itself.
+    A polygon is then cut into walls once, however many rings it is paired with: either shape is a
+    signed sum of what lies left of its walls, and their overlap is the product of the two sums.
+    """
+    keys, ring_keys = attributes(polygons), attributes(rings)
+    members = _polygons(polygons).selectExpr("*", "0 AS member", _ORIGIN)
+    walls = _all_walls(members, keys, grid).selectExpr(
+        *keys, "struct(x1, y1, x2, y2, low, high, 2 * in_own - 1 AS sign) AS r"
+    )
+    edges = shapes.each_segment(f"struct({', '.join(as_columns(shapes.SEGMENT))})")
+    outlines = rings.selectExpr(*ring_keys, *as_columns(shapes.EXTENT), f"{edges} AS edges")
+
+    def from_ring(edge: Segment, y: str) -> str:
+        shifted = Segment(f"({edge.x1} - min_x)", edge.y1, f"({edge.x2} - min_x)", edge.y2)
+        return planar.x_at_height(shifted, y)
+
+    # The mean of how far the ring's edge lies right of the wall, where it does.
+    overhang = """CASE WHEN below >= 0 AND above >= 0 THEN (below + above) / 2
+        WHEN below <= 0 AND above <= 0 THEN 0D
+        ELSE pow(greatest(below, above), 2) / (2 * abs(below - above)) END"""
+    return (
+        lookup(lookup(pairs, outlines, ring_keys, "inner"), materialize(walls), keys, "inner")
+        .where("r.low < max_y AND r.high > min_y AND greatest(r.x1, r.x2) > min_x")
+        .selectExpr(*keys, *ring_keys, "min_x", "r", "explode(edges) AS l")
+        .selectExpr(
+            "*",
+            "greatest(r.low, least(l.y1, l.y2)) AS bottom",
+            "least(r.high, greatest(l.y1, l.y2)) AS top",
+        )
+        .where("bottom < top")
+        .selectExpr(
+            *keys,
+            *ring_keys,
+            "r.sign * sign(l.y2 - l.y1) * (top - bottom) AS height",
+            f"({from_ring(OTHER, 'bottom')} + {from_ring(OTHER, 'top')}) / 2 AS width",
+            f"{from_ring(OTHER, 'bottom')} - {from_ring(WALL, 'bottom')} AS below",
+            f"{from_ring(OTHER, 'top')} - {from_ring(WALL, 'top')} AS above",
+        )
+        .groupBy(*keys, *ring_keys)
+        .agg(F.expr(f"sum(height * (width - {overhang})) AS area"))
+    )
+
+
 def _polygons(layer: DataFrame) -> DataFrame:
     return layer.where(shapes.is_polygon())
 

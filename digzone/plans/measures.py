@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from digzone.functions import shapes
+from digzone.functions.codes import code
 from digzone.functions.planar import as_columns
 from digzone.operators.clipping import length_inside
 from digzone.operators.keyed import lookup, spread
@@ -13,6 +14,7 @@ from digzone.operators.lineage import materialize, scoped
 from digzone.operators.offset import offset_shapes
 from digzone.operators.overlay import areas, overlap_areas, union_areas
 from digzone.operators.spatial_join import spatial_join
+from digzone.operators.territories import areas_by_nearest
 from digzone.settings import EXTRACT, Settings
 from digzone.sources import views
 from digzone.sources.catalog import Catalog, Source
@@ -83,6 +85,25 @@ def pipe_length_inside_buffers(
     )
 
 
+@scoped
+def buffer_runoff_by_inlet(
+    spark: SparkSession, source: Source, settings: Settings = EXTRACT, least_sqft: float = 1.0
+) -> DataFrame:
+    """Divides each buffer's ground among the nearest storm inlets, which take the site's runoff.
+
+    Those inlets need protecting during the work, and may lie outside the buffer at any distance.
+    Shares of less than ``least_sqft``, to three decimals, are not reported.
+    """
+    catalog, is_local = Catalog(spark, source, settings), F.col("shape.srid") == settings.srid
+    inlets = catalog.layer("storm_structures").where(code("structure_type").isin(*views.INLETS))
+    shares = areas_by_nearest(
+        views.buffer_shapes(catalog).where(is_local),
+        inlets.where(is_local).select("structure_id", "shape"),
+        catalog.grid,
+    )
+    return shares.where(F.round("area", 3) >= least_sqft).withColumnRenamed("area", "area_sqft")
+
+
 @scoped
 def build_buffers_from_boundaries(
     spark: SparkSession,

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from digzone.functions import shapes
+from digzone.operators.closures import closure_impact
 from digzone.operators.components import connected_components
 from digzone.operators.drainage import upstream_totals
 from digzone.operators.flow_order import find_loops, longest_chains
@@ -99,13 +100,7 @@ def pipe_flow_order(spark: SparkSession, source: Source, settings: Settings = EX
     Pipes that feed each other both ways are a loop, named by its least pipe, and share one
     ``flow_stage``. A stage is one more than the greatest of the pipes that feed it from outside.
     """
-
-    def structure(end: str) -> str:
-        return f"if({end}_structure_id IS NULL, NULL, struct(network, {end}_structure_id AS id))"
-
-    pipes = views.both_networks(Catalog(spark, source, settings), "lines").selectExpr(
-        *PIPE, f"{structure('upstream')} AS node", f"{structure('downstream')} AS next"
-    )
+    pipes = _pipe_links(Catalog(spark, source, settings))
     # Each loop shrinks to one node, and the pipes from a node to itself are then the loop's own.
     loops = find_loops(pipes)
     for end in ("node", "next"):
@@ -130,6 +125,27 @@ def pipe_flow_order(spark: SparkSession, source: Source, settings: Settings = EX
     )
 
 
+@scoped
+def pipe_closure_impact(
+    spark: SparkSession, source: Source, settings: Settings = EXTRACT
+) -> DataFrame:
+    """Counts the structures that lose every route to a plant or outfall while one pipe is closed.
+
+    Work on a pipe that cuts off any needs bypass pumping. A second pipe between the same
+    structures, a way round or a route to another outlet is enough to spare a structure.
+    """
+    catalog = Catalog(spark, source, settings)
+    is_outlet = F.lit(False)
+    for network, kind in views.OUTLETS.items():
+        is_outlet |= (F.col("network") == network) & views.has_code("structure_type", kind)
+    structures = views.both_networks(catalog, "structures").select(
+        _node("structure_id").alias("node"), F.expr("1L AS weight"), is_outlet.alias("is_outlet")
+    )
+    return closure_impact(_pipe_links(catalog), structures).selectExpr(
+        *PIPE, "reaches_outlet", "cut_off AS cut_off_structures"
+    )
+
+
 @scoped
 def pipe_constrictions(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
@@ -156,6 +172,19 @@ def pipe_constrictions(
     )
 
 
+def _node(structure: str) -> Column:
+    """A structure's id together with its network, since the two series of ids overlap."""
+    return F.expr(f"if({structure} IS NULL, NULL, struct(network, {structure} AS id))")
+
+
+def _pipe_links(catalog: Catalog) -> DataFrame:
+    return views.both_networks(catalog, "lines").select(
+        *PIPE,
+        _node("upstream_structure_id").alias("node"),
+        _node("downstream_structure_id").alias("next"),
+    )
+
+
 def _sanitary_flows(catalog: Catalog) -> DataFrame:
     return catalog.layer("sani_lines").select(
         "line_id",

@@ -28,6 +28,8 @@ CAPITAL = "Y"
 HIGH_PRIORITY, LOW_PRIORITY = "HIGH", "LOW"
 FORCE_MAIN = "Force Main"
 PUMP_STATION, TREATMENT_PLANT = "Pump Station", "Treatment Plant"
+OUTLETS = {"sani": TREATMENT_PLANT, "storm": "Outfall"}
+INLETS = ("Catch Basin", "Inlet")
 
 EARLIEST_INSTALL_YEAR = 1800
 
