@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import pairwise
 
 import pytest
 
+from digzone.operators.overlay import areas
 from digzone.plans.measures import buffer_runoff_by_inlet
 from tests.support.exact import Figure, Vertex, area
 from tests.support.parallel import side_by_side
@@ -18,6 +20,7 @@ from tests.support.tables import (
     box,
     line,
     point,
+    read_table,
     ring,
     rows,
     shape,
@@ -110,3 +113,33 @@ def test_shares_equal_those_of_whole_territories(spark, request, tmp_path, scene
         assert_same_rows(found, exact_shares(buffers, inlets), tolerance=1e-6)
 
     side_by_side(request, check)
+
+
+def test_a_districts_shares_add_up_and_are_exact_for_its_plainest_buffers(spark, town):
+    found = rows(buffer_runoff_by_inlet(spark, town, least_sqft=0))
+    layer = spark.read.parquet(f"{town}/project_buffers.parquet").where(f"shape.srid = {SRID}")
+    whole, summed = dict(rows(areas(layer.select("buffer_id", "shape")))), Counter()
+    for key, _, share in found:
+        summed[key] += share
+    assert summed.keys() <= whole.keys()
+    assert {key: summed[key] for key in whole} == pytest.approx(whole, rel=1e-9, abs=1e-4)
+
+    inlets = {
+        row["structure_id"]: Figure(row["shape"])
+        for row in read_table(town, "storm_structures")
+        if (row["structure_type"] or "").rstrip(" ") in ("Catch Basin", "Inlet")
+    }
+    places = {key: at.edges[0][0] for key, at in inlets.items() if at.edges and at.srid == SRID}
+    buffers = {row["buffer_id"]: row["shape"] for row in read_table(town, "project_buffers")}
+    for key in sorted(whole, key=lambda key: (len(Figure(buffers[key]).edges), key))[:20]:
+        first, *others = (start for start, _ in Figure(buffers[key]).edges)
+        # By the triangle inequality, no inlet beyond this reach is nearest to any of the buffer.
+        reach = min(math.dist(first, place) for place in places.values())
+        reach += 2 * max(math.dist(first, other) for other in others)
+        near = sorted(inlet for inlet in places if math.dist(first, places[inlet]) <= reach)
+        exact = exact_shares([buffers[key]], [point(*places[inlet]) for inlet in near])
+        assert_same_rows(
+            [row for row in found if row[0] == key and round(row[2], 3) >= 1],
+            [(key, near[number], share) for _, number, share in exact],
+            tolerance=1e-5,
+        )
