@@ -65,7 +65,8 @@ def territories(sites: DataFrame, ground: DataFrame) -> DataFrame:
     candidates = lookup(points, materialize(_frames(ground)), ["srid"], "inner").selectExpr(
         "tile", "site", "x", "y", "named_struct('x', 0D, 'y', 0D) AS leader"
     )
-    tiles = spread(_narrowed(materialize(candidates)), "tile").groupBy("tile")
+    candidates = _narrowed(materialize(spread(candidates, "x", "y")))
+    tiles = spread(candidates, "tile").groupBy("tile")
     return (
         tiles.agg(F.sort_array(F.collect_list(F.struct("x", "y", "site"))).alias("rivals"))
         .selectExpr("*", "inline(rivals)")
@@ -99,7 +100,9 @@ def _narrowed(candidates: DataFrame) -> DataFrame:
     best_corner = _excess("leader", *corner)
     is_speck = f"(tile.max_x - tile.min_x) * (tile.max_y - tile.min_y) < {double(SPECK)}"
     may_win = f"(x = leader.x AND y = leader.y) OR ({best_corner} < 0 AND NOT {is_speck})"
-    leader, settled = F.expr(f"min(struct({middle} AS excess, x, y))").dropFields("excess"), []
+    # Two plain minima aggregate without a sort, and in a tie both take the same row.
+    leader = F.expr(f"struct(min_by(x, {middle}) AS x, min_by(y, {middle}) AS y)")
+    settled = []
     while True:
         cuts = materialize(_cuts(candidates))
         if cuts.isEmpty():
