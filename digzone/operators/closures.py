@@ -5,7 +5,8 @@ A node's *gate* is the first node that all its routes to an outlet pass. The gat
 link cuts off that subtree if it is the node's only *exit*: the only link that does not lead back
 into the subtree. Any other link cuts off nothing.
 
-The forest starts as that of the shortest routes, which is already right except at forks. Every
+Systems that fit in a task are traced there. For the others, the forest is built with joins.
+It starts as that of the shortest routes, which is already right except at forks. Every
 fork then moves up to the common ancestor of the nodes that it leads to, until none moves
 (Georgiadis, Tarjan and Werneck, "Finding Dominators in Practice", 2006). Another round is needed
 only where one bypass opens the way for another, never for the length of a route.
@@ -20,6 +21,8 @@ from digzone.operators.forests import Forest
 from digzone.operators.keyed import lookup, union_all
 from digzone.operators.lineage import LoopState, materialize, scoped
 from digzone.operators.routes import shortest_routes
+from digzone.operators.systems import trace_systems
+from digzone.operators.traces import cut_offs
 
 LINK = ["node", "next"]
 
@@ -31,7 +34,19 @@ def closure_impact(pipes: DataFrame, nodes: DataFrame) -> DataFrame:
     A pipe leads from ``node`` to ``next``, and nowhere if either is null. ``nodes`` has at most
     one row per ``node``, with its ``weight`` and whether it ``is_outlet``. Routes may pass nodes
     that have no row. A node is cut off if it has a route to an outlet only through the pipe.
+    Weights are whole numbers, and nodes are as in ``trace_systems``.
     """
+    weighted = nodes.selectExpr("node", "weight", "is_outlet", "false AS is_pipe")
+    rows = union_all([pipes.selectExpr("*", "true AS is_pipe"), weighted])
+    result = rows.selectExpr(*pipes.columns, "true AS reaches_outlet", "0L AS cut_off")
+
+    def with_joins(large: DataFrame) -> DataFrame:
+        return _with_joins(large.where("is_pipe").select(pipes.columns), large.where("NOT is_pipe"))
+
+    return trace_systems(rows, pipes, cut_offs, with_joins, result.schema)
+
+
+def _with_joins(pipes: DataFrame, nodes: DataFrame) -> DataFrame:
     outlets = nodes.where("is_outlet").select("node")
     links = materialize(pipes.where("node != next").groupBy(LINK).count())
     routes = shortest_routes(links.withColumn("cost", F.lit(0.0)), outlets).select("node", "hops")

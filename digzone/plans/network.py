@@ -25,10 +25,9 @@ def pipe_network_components(
     spark: SparkSession, source: Source, settings: Settings = EXTRACT
 ) -> DataFrame:
     """Splits each network into connected systems, named by their least pipe, to show fragments."""
-    graph = F.array_position(F.lit(list(NETWORKS)), F.col("network")).cast("int")
     edges = views.both_networks(Catalog(spark, source, settings), "lines").select(
         *PIPE,
-        graph.alias("graph"),
+        _graph(),
         F.coalesce("upstream_structure_id", "downstream_structure_id").alias("a"),
         F.coalesce("downstream_structure_id", "upstream_structure_id").alias("b"),
     )
@@ -172,9 +171,14 @@ def pipe_constrictions(
     )
 
 
+def _graph() -> Column:
+    """The number of a row's network."""
+    return F.array_position(F.lit(list(NETWORKS)), F.col("network")).cast("int").alias("graph")
+
+
 def _node(structure: str) -> Column:
     """A structure's id together with its network, since the two series of ids overlap."""
-    return F.expr(f"if({structure} IS NULL, NULL, struct(network, {structure} AS id))")
+    return F.when(F.col(structure).isNotNull(), F.struct(_graph(), F.col(structure).alias("id")))
 
 
 def _pipe_links(catalog: Catalog) -> DataFrame:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -93,3 +94,12 @@ def executed(capsys):
         return capsys.readouterr().out
 
     return explain
+
+
+@pytest.fixture
+def jobs_run(spark):
+    """Returns the number of Spark jobs that the test has started so far."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    yield lambda: len(context.statusTracker().getJobIdsForGroup(group))
+    context.setLocalProperty("spark.jobGroup.id", None)

@@ -8,6 +8,7 @@ from itertools import pairwise
 
 import pytest
 
+from digzone.operators import systems
 from digzone.plans.network import pipe_closure_impact
 from tests.support.parallel import side_by_side
 from tests.support.tables import assert_same_rows, read_table, rows, write_tables
@@ -88,3 +89,15 @@ def test_impact_equals_closing_each_pipe_in_turn(spark, request, tmp_path, town,
         assert_same_rows(rows(pipe_closure_impact(spark, folder)), closed_one_by_one(folder))
 
     side_by_side(request, check)
+
+
+def test_small_systems_take_few_jobs_however_tangled(spark, tmp_path, jobs_run):
+    folder = write_tables(tmp_path, **tangled_tables())
+    assert_same_rows(rows(pipe_closure_impact(spark, folder)), closed_one_by_one(folder))
+    assert jobs_run() < 40
+
+
+def test_a_system_too_large_for_a_task_has_the_same_impact(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(systems, "ROWS_PER_SHARE", 60)
+    folder = write_tables(tmp_path, **tangled_tables())
+    assert_same_rows(rows(pipe_closure_impact(spark, folder)), closed_one_by_one(folder))
