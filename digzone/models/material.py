@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from digzone.functions import shapes
 from digzone.functions.codes import UNKNOWN_MATERIAL, material_label
 from digzone.operators.grid import Grid
-from digzone.operators.keyed import lookup
+from digzone.operators.keyed import lookup, spread, tasks_for, union_all
 from digzone.operators.lineage import materialize, scoped
 from digzone.operators.ranking import best
 from digzone.settings import EXTRACT, Settings
@@ -17,14 +17,17 @@ from digzone.sources.catalog import Catalog, Source
 from digzone.sources.views import PIPE
 
 # What pipes must share to be peers, and the weight of those peers' vote.
-PEER_GROUPS = (
+BROAD_GROUPS = (
     ("era_and_size", ("era", "diameter_in", "line_type"), 1.0),
     ("size", ("diameter_in", "line_type"), 0.1),
+    ("network", ("network",), 0.01),
+)
+LOCAL_GROUPS = (
     ("block", ("block",), 1.0),
     ("structure", ("upstream_structure_id",), 1.0),
     ("structure", ("downstream_structure_id",), 1.0),
-    ("network", ("network",), 0.01),
 )
+GROUP = ["network", "peers"]
 ERA_YEARS = 5
 BLOCK = Grid(1024.0)
 
@@ -52,35 +55,71 @@ def impute_pipe_material(
             "block": F.when(~shapes.is_void(), block),
         }
     )
-    groups = ", ".join(
-        f"""CASE WHEN {" AND ".join(f"{column} IS NOT NULL" for column in shared)}
-        THEN struct(xxhash64('{name}', {", ".join(shared)}) AS peers, {weight}D AS weight) END"""
-        for name, shared, weight in PEER_GROUPS
-    )
     described = [*PIPE, "known_material"]
-    memberships = pipes.selectExpr(*described, f"inline(array_distinct(array({groups})))")
-    score = F.col("score")
-    winners = (
-        _votes_of_others(memberships.where("peers IS NOT NULL"))
+    pipes = materialize(
+        pipes.selectExpr(
+            *described, f"{_groups(BROAD_GROUPS)} AS broad", f"{_groups(LOCAL_GROUPS)} AS local"
+        ).withColumn("kind", F.xxhash64("network", "known_material", "broad"))
+    )
+    tasks = tasks_for(pipes.count() * len(BROAD_GROUPS + LOCAL_GROUPS))
+    counts, score = _material_counts(pipes, tasks), F.round("score", 9)
+    winner = best(score, F.col("material"), where=score.isNotNull())["label"]
+
+    # Broad groups hold most materials, but vote alike for all pipes of a kind, so they vote once.
+    kinds = pipes.select("kind", "network", "known_material", "broad").distinct()
+    priors = materialize(
+        _votes_of_others(_members(kinds, "broad", "kind"), counts)
+        .groupBy("kind", "material")
+        .agg(F.sum("vote").alias("score"))
+    )
+    # Of the materials that no local group holds, only the favourite of the broad ones can win.
+    favourites = materialize(priors.groupBy("kind").agg(winner.alias("material")))
+    votes = union_all(
+        [
+            _votes_of_others(_members(pipes, "local", "line_id", "kind"), counts),
+            lookup(pipes.select(*described, "kind"), favourites, ["kind"]),
+        ]
+    )
+    return (
+        spread(lookup(votes, priors, ["kind", "material"]), *PIPE, at_least=tasks)
         .groupBy(*described, "material")
-        .agg(F.round(F.sum("vote"), 9).alias("score"))
+        .agg(F.expr("coalesce(sum(vote) + max(score), sum(vote), max(score)) AS score"))
         .groupBy(described)
-        .agg(best(score, F.col("material"), where=score.isNotNull()).alias("winner"))
+        .agg(winner.alias("predicted_material"))
     )
-    return winners.selectExpr(*described, "winner.label AS predicted_material")
 
 
-def _votes_of_others(members: DataFrame) -> DataFrame:
-    """For each membership, the ``vote`` for every ``material`` among the group's others."""
-    group = ["network", "peers"]
-    counts = materialize(
-        members.where("known_material IS NOT NULL")
-        .groupBy(*group, F.col("known_material").alias("material"))
+def _groups(groups: tuple) -> str:
+    """An array with the ``peers`` and ``weight`` of each of the groups that a pipe is in."""
+    listed = ", ".join(
+        f"""CASE WHEN {" AND ".join(f"{column} IS NOT NULL" for column in shared)}
+        THEN struct(xxhash64('{name}', {", ".join(shared)}) AS peers, {weight}D AS weight) END"""
+        for name, shared, weight in groups
+    )
+    return f"array_distinct(array({listed}))"
+
+
+def _members(pipes: DataFrame, groups: str, *kept: str) -> DataFrame:
+    """A row for each membership of a pipe in the array ``groups``."""
+    members = pipes.selectExpr("network", "known_material", *kept, f"inline({groups})")
+    return members.where("peers IS NOT NULL")
+
+
+def _material_counts(pipes: DataFrame, tasks: int) -> DataFrame:
+    """For each group and ``material``, its ``pipes`` among the group's ``known`` ones."""
+    counts = (
+        _members(pipes.where("known_material IS NOT NULL"), "concat(broad, local)")
+        .groupBy(*GROUP, F.col("known_material").alias("material"))
         .agg(F.count("*").alias("pipes"))
     )
-    sized = counts.selectExpr("*", "sum(pipes) OVER (PARTITION BY network, peers) AS known")
+    known = "sum(pipes) OVER (PARTITION BY network, peers) AS known"
+    return materialize(spread(counts, *GROUP, at_least=tasks).selectExpr("*", known))
+
+
+def _votes_of_others(members: DataFrame, counts: DataFrame) -> DataFrame:
+    """For each membership, the ``vote`` for every ``material`` among the group's others."""
     others = "nullif(pipes - int(material <=> known_material), 0)"
     share = f"{others} / (known - int(known_material IS NOT NULL) + {DOUBT})"
-    return lookup(members, sized, group).selectExpr(
+    return lookup(members, counts, GROUP).selectExpr(
         *members.columns, "material", f"weight * {share} AS vote"
     )

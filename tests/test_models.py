@@ -7,6 +7,7 @@ from datetime import datetime
 
 import numpy as np
 
+from digzone.models import material as material_model
 from digzone.models.business_line import LINES, classify_request_business_line
 from digzone.models.call_forecast import forecast_project_calls
 from digzone.models.defect_risk import predict_severe_pipe_defects
@@ -176,3 +177,19 @@ def test_centres_from_a_small_sample_settle_on_all_rows(spark):
     points = spark.range(600).selectExpr("id", "array(id % 2 * 10000 + id div 2) AS scores")
     centres = fit_centres(points, "id", count=2, tolerance=0, sample_rows=10)
     assert sorted(centres.ravel()) == [149.5, 10149.5]
+
+
+def test_votes_do_not_multiply_pipes_by_all_materials(spark, tmp_path, monkeypatch):
+    cast, votes_of_others = [], material_model._votes_of_others
+
+    def counted(*tables):
+        votes = votes_of_others(*tables)
+        cast.append(votes.count())
+        return votes
+
+    monkeypatch.setattr(material_model, "_votes_of_others", counted)
+    materials = [f"M{n % 30}" for n in range(900)] + ["PVC"] * 100
+    pipes = [{"line_id": n, "material": material} for n, material in enumerate(materials)]
+    found = rows(impute_pipe_material(spark, write_tables(tmp_path, sani_lines=pipes)))
+    assert_same_rows(found, [("sani", n, material, "PVC") for n, material in enumerate(materials)])
+    assert sum(cast) < 2 * len(pipes)
