@@ -1,11 +1,12 @@
 """Loops and longest chains in directed graphs whose chains are long, such as pipe networks.
 
-Both rest on a *flood*, which pushes the greatest value along the links until nothing changes. One
-link a step would take as many steps as the longest chain has links. So each node first picks one
-way on, and that is doubled again and again into shortcuts. A flood then needs a logarithmic number
-of steps for each fork at which its best way leaves the picked one.
+Systems that fit in a task are traced there. For the others, both rest on a *flood*, which pushes
+the greatest value along the links until nothing changes. One link a step would take as many steps
+as the longest chain has links. So each node first picks one way on, and that is doubled again and
+again into shortcuts. A flood then needs a logarithmic number of steps for each fork at which its
+best way leaves the picked one.
 
-Links run from ``node`` to ``next``. A node is a struct with a bigint ``id``; its other fields keep
+Links run from ``node`` to ``next``. A node is a struct with a bigint ``id``; its int ``graph`` keeps
 apart several graphs whose ids overlap.
 """
 
@@ -18,12 +19,49 @@ from pyspark.sql import functions as F
 
 from digzone.operators.keyed import lookup, union_all
 from digzone.operators.lineage import LoopState, materialize
+from digzone.operators.systems import trace_systems
+from digzone.operators.traces import stages
 from digzone.session import concurrently
 
 # Each pass of a flood ends with a write, so several steps share one.
 STEPS_PER_PASS = 4
 
 
+def flow_stages(pipes: DataFrame) -> DataFrame:
+    """Each pipe with its ``loop_id`` and ``flow_stage``, in place of its ``node`` and ``next``.
+
+    A loop is named by its least ``line_id``. Either end of a pipe may be null.
+    """
+    kept = pipes.drop("node", "next").columns
+    result = pipes.selectExpr(*kept, "0L AS loop_id", "0 AS flow_stage")
+    return trace_systems(pipes, pipes, stages, partial(_with_joins, kept=kept), result.schema)
+
+
+def _with_joins(pipes: DataFrame, kept: list[str]) -> DataFrame:
+    # Each loop shrinks to one node, and the pipes from a node to itself are then the loop's own.
+    loops = find_loops(pipes)
+    for end in ("node", "next"):
+        pipes = lookup(pipes, loops.toDF(end, "loop"), [end])
+        pipes = pipes.withColumn(end, F.coalesce("loop", end)).drop("loop")
+    pipes = materialize(pipes)
+    names = pipes.where("node = next").groupBy("node").agg(F.min("line_id").alias("loop_id"))
+    pipes = materialize(
+        lookup(pipes, names, ["node"]).selectExpr(
+            "*",
+            "(node = next) IS TRUE AS circles",
+            # A pipe that leaves a loop comes after the loop's own stage.
+            "if(loop_id IS NULL OR circles, 1, 2) AS weight",
+        )
+    )
+    feeding = pipes.where("next IS NOT NULL AND NOT circles")
+    arrivals = longest_chains(
+        feeding.where("node IS NOT NULL"), feeding.selectExpr("next AS node", "weight AS value")
+    )
+    return lookup(pipes, arrivals, ["node"]).selectExpr(
+        *kept, "if(circles, loop_id, NULL) AS loop_id", "coalesce(value, 0) + weight AS flow_stage"
+    )
+
+
 def find_loops(links: DataFrame) -> DataFrame:
     """The strongly connected components: for some nodes, the one node that is their ``loop``.
 

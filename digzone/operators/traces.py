@@ -57,6 +57,25 @@ def cut_offs(rows: pa.Table, a: np.ndarray, b: np.ndarray, count: int) -> pa.Tab
     )
 
 
+def stages(rows: pa.Table, a: np.ndarray, b: np.ndarray, count: int) -> pa.Table:
+    """A search down and one up find the loops, in the order of flow (Kosaraju and Sharir)."""
+    place, _, end = _search(count, a, b, range(count))
+    last_finished_first = np.lexsort([place, -np.array(end)[place]])
+    place, parent, _ = _search(count, b, a, last_finished_first.tolist())
+    group = (np.cumsum(np.array(parent) < 0) - 1)[place]
+    above, below = group[a], group[b]
+
+    circles, names = above == below, np.full(count, np.iinfo(np.int64).max)
+    np.minimum.at(names, above[circles], rows["line_id"].to_numpy()[circles])
+    # A pipe that leaves a loop comes after the loop's own stage.
+    weight, arrival = 1 + (np.isin(above, above[circles]) & ~circles), [0] * count
+    for tail, head, step in zip(*np.stack([above, below, weight])[:, np.argsort(above)].tolist()):
+        if tail != head:
+            arrival[head] = max(arrival[head], arrival[tail] + step)
+    rows = rows.append_column("loop_id", pa.array(names[above], mask=~circles))
+    return rows.append_column("flow_stage", pa.array(np.array(arrival)[above] + weight, pa.int32()))
+
+
 def _adjacent(count: int, tails: np.ndarray, heads: np.ndarray) -> tuple[list[int], list[int]]:
     """Where the links of each node begin, and the heads of all links in that order."""
     first = np.concatenate([[0], np.bincount(tails, minlength=count).cumsum()])

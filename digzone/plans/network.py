@@ -9,7 +9,7 @@ from digzone.functions import shapes
 from digzone.operators.closures import closure_impact
 from digzone.operators.components import connected_components
 from digzone.operators.drainage import upstream_totals
-from digzone.operators.flow_order import find_loops, longest_chains
+from digzone.operators.flow_order import flow_stages
 from digzone.operators.keyed import lookup
 from digzone.operators.lineage import materialize, scoped
 from digzone.operators.routes import shortest_routes
@@ -100,28 +100,7 @@ def pipe_flow_order(spark: SparkSession, source: Source, settings: Settings = EX
     ``flow_stage``. A stage is one more than the greatest of the pipes that feed it from outside.
     """
     pipes = _pipe_links(Catalog(spark, source, settings))
-    # Each loop shrinks to one node, and the pipes from a node to itself are then the loop's own.
-    loops = find_loops(pipes)
-    for end in ("node", "next"):
-        pipes = lookup(pipes, loops.toDF(end, "loop"), [end])
-        pipes = pipes.withColumn(end, F.coalesce("loop", end)).drop("loop")
-    pipes = materialize(pipes)
-    names = pipes.where("node = next").groupBy("node").agg(F.min("line_id").alias("loop_id"))
-    pipes = materialize(
-        lookup(pipes, names, ["node"]).selectExpr(
-            "*",
-            "(node = next) IS TRUE AS circles",
-            # A pipe that leaves a loop comes after the loop's own stage.
-            "if(loop_id IS NULL OR circles, 1, 2) AS weight",
-        )
-    )
-    feeding = pipes.where("next IS NOT NULL AND NOT circles")
-    arrivals = longest_chains(
-        feeding.where("node IS NOT NULL"), feeding.selectExpr("next AS node", "weight AS value")
-    )
-    return lookup(pipes, arrivals, ["node"]).selectExpr(
-        *PIPE, "if(circles, loop_id, NULL) AS loop_id", "coalesce(value, 0) + weight AS flow_stage"
-    )
+    return flow_stages(pipes).select(*PIPE, "loop_id", "flow_stage")
 
 
 @scoped

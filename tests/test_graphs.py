@@ -9,7 +9,7 @@ from itertools import pairwise
 
 import pytest
 
-from digzone.operators import drainage
+from digzone.operators import drainage, systems
 from digzone.operators.components import connected_components
 from digzone.operators.routes import follow_chains, shortest_routes
 from digzone.plans.network import pipe_flow_order
@@ -146,3 +146,13 @@ def test_flow_stages_and_loops_equal_a_search_from_every_pipe(spark, links, tmp_
         for network, pipes in networks.items()
     }
     assert_same_rows(rows(pipe_flow_order(spark, write_tables(tmp_path, **tables))), expected)
+
+
+def test_flow_order_of_small_systems_takes_few_jobs(spark, links, tmp_path, jobs_run):
+    test_flow_stages_and_loops_equal_a_search_from_every_pipe(spark, links, tmp_path)
+    assert jobs_run() < 40
+
+
+def test_flow_order_of_systems_too_large_for_a_task(spark, links, tmp_path, monkeypatch):
+    monkeypatch.setattr(systems, "ROWS_PER_SHARE", 25)
+    test_flow_stages_and_loops_equal_a_search_from_every_pipe(spark, links, tmp_path)
