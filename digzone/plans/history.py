@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from digzone.functions.times import moments_before, month_ends, month_text, years_before
-from digzone.operators.keyed import union_all
-from digzone.operators.lineage import scoped
+from digzone.operators.keyed import spread, tasks_for, union_all
+from digzone.operators.lineage import materialize, scoped
 from digzone.operators.spatial_join import sites, spatial_join
 from digzone.settings import EXTRACT, Settings
 from digzone.sources.catalog import Catalog, Source
@@ -51,7 +51,8 @@ def lookback_counts(catalog: Catalog, moments: Sequence[datetime]) -> DataFrame:
     """The pooled counts at each of the sorted ``moments``, from one spatial join.
 
     A row counts from one moment until another, so each pair adds to a running total once and is
-    taken off once, however many moments there are.
+    taken off once, however many moments there are. A total is repeated for the moments until its
+    next change only at the end, so those rows are never grouped or sorted.
     """
     buffers = pooled_shapes(catalog)
     spans = sites(
@@ -60,24 +61,28 @@ def lookback_counts(catalog: Catalog, moments: Sequence[datetime]) -> DataFrame:
         F.count("*").alias("weight"),
         by=["is_call", "since", "until"],
     )
-    changes = spatial_join(buffers, spans, catalog.grid).selectExpr(
+    changes = spatial_join(buffers, materialize(spans), catalog.grid).selectExpr(
         "project_id", "is_call", "stack(2, since, weight, until, -weight) AS (step, change)"
     )
-    every_step = F.explode(F.sequence(F.lit(0), F.lit(len(moments) - 1)))
-    calendar = buffers.select("project_id").distinct().withColumn("step", every_step)
-
-    so_far = Window.partitionBy("project_id").orderBy("step")
-    as_of = F.lit([str(moment) for moment in moments]).cast("array<timestamp_ntz>")[F.col("step")]
-    return (
-        union_all([changes.where(F.col("step") < len(moments)), calendar])
+    totals = (
+        union_all([changes, buffers.selectExpr("project_id", "0 AS step")])
+        .where(F.col("step") < len(moments))
         .groupBy("project_id", "step")
         .agg(
             F.expr("sum(if(is_call, change, 0)) AS recent_call_count"),
             F.expr("sum(if(NOT is_call, change, 0)) AS stale_inspection_count"),
         )
-        .select(
-            "project_id", as_of.alias("as_of"), *(F.sum(c).over(so_far).alias(c) for c in COUNTS)
-        )
+    )
+
+    so_far = Window.partitionBy("project_id").orderBy("step")
+    running = [F.sum(name).over(so_far).alias(name) for name in COUNTS]
+    next_change = F.lead("step", default=len(moments)).over(so_far).alias("until")
+    as_of = F.lit([str(moment) for moment in moments]).cast("array<timestamp_ntz>")[F.col("step")]
+    return (
+        spread(totals, "project_id", at_least=tasks_for(buffers.count() * len(moments)))
+        .select("project_id", "step", next_change, *running)
+        .withColumn("step", F.expr("explode(sequence(step, until - 1))"))
+        .select("project_id", as_of.alias("as_of"), *COUNTS)
     )
 
 
