@@ -4,6 +4,7 @@ Listing the pipes above each of many places is quadratic in a large network. Ins
 keeps one way downstream, which makes a forest. On a walk around a tree, all that drains to a node
 is one interval of steps, and running totals give its size (the Euler tour technique; Tarjan and
 Vishkin, 1985). Only the few *side links* outside the forest, from splits and loops, are traced.
+That is done within a task for the systems that fit in one, and with joins for the others.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from digzone.operators.lineage import materialize, scoped
 from digzone.operators.pairing import join_cells
 from digzone.operators.routes import follow_chains
 from digzone.operators.sequences import max_before
+from digzone.operators.systems import trace_systems
+from digzone.operators.traces import upstream_sums
 
 # Intervals are matched with side links in buckets of this many steps.
 BUCKET_STEPS = 1024
@@ -37,9 +40,16 @@ def upstream_totals(pipes: DataFrame, chosen: DataFrame, keys: Sequence[str]) ->
     counted once. A group with nothing upstream may have no row.
     """
     flow = ["node", "next", (F.col("length") * LENGTH_UNITS).cast(EXACT).alias("length")]
-    chosen = materialize(chosen.select(*flow, F.struct(*keys).alias("group")))
+    pipes = materialize(pipes.select(*flow))
+    rows = union_all([pipes, chosen.select(*flow, F.struct(*keys).alias("group"))])
+    result = rows.selectExpr("group", "0L AS pipes", "length")
+
+    def with_joins(large: DataFrame) -> DataFrame:
+        is_pipe = F.col("group").isNull()
+        return _contributions(large.where(is_pipe).drop("group"), large.where(~is_pipe))
+
     return (
-        _contributions(materialize(pipes.select(*flow)), chosen)
+        trace_systems(rows, pipes, upstream_sums, with_joins, result.schema)
         .groupBy("group")
         .agg(F.sum("pipes").alias("pipes"), (F.sum("length") / LENGTH_UNITS).alias("length"))
         .select("group.*", "pipes", "length")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import sys
+from bisect import bisect
 from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -76,6 +78,60 @@ def stages(rows: pa.Table, a: np.ndarray, b: np.ndarray, count: int) -> pa.Table
     return rows.append_column("flow_stage", pa.array(np.array(arrival)[above] + weight, pa.int32()))
 
 
+def upstream_sums(rows: pa.Table, a: np.ndarray, b: np.ndarray, count: int) -> pa.Table:
+    """What drains to the rows of each ``group``, of the pipes, which are the rows without one."""
+    is_pipe = rows["group"].is_null().to_numpy()
+    # No root leads to a later one, so in reverse order they span the share with the fewest trees.
+    place, parent, _ = _search(count, b[is_pipe], a[is_pipe], range(count))
+    roots = np.argsort(place)[np.array(parent) < 0]
+    place, _, end = _search(count, b[is_pipe], a[is_pipe], roots[::-1].tolist())
+    a, b = place[a], place[b]
+    is_side = is_pipe & ((a < b) | (a >= np.array(end)[b]))
+    side_links = _adjacent(count, b[is_side], a[is_side])
+
+    lengths = np.array([int(length or 0) for length in rows["length"].to_pylist()], object)
+    counted = is_pipe & rows["length"].is_valid().to_numpy()
+    pipes_before, inflows = _adjacent(count, b[counted], lengths[counted])
+    length_before = [0, *accumulate(inflows)]
+
+    keys = rows.select(["group"]).filter(~is_pipe).flatten()
+    chosen = keys.append_column("row", pa.array(np.flatnonzero(~is_pipe)))
+    groups = chosen.group_by(keys.column_names).aggregate([("row", "list")])["row_list"].to_pylist()
+    a, b, pipes, length = a.tolist(), b.tolist(), [], []
+    for members in groups:
+        bounds = _reached({a[row] for row in members}, end, *side_links)
+        own = [lengths[row] for row in members if bisect(bounds, b[row]) % 2]
+        marks = [(pipes_before[bound], n % 2 * 2 - 1) for n, bound in enumerate(bounds)]
+        pipes.append(sum(sign * mark for mark, sign in marks) - len(own))
+        length.append(sum(sign * length_before[mark] for mark, sign in marks) - sum(own))
+    return pa.table(
+        {
+            "group": rows["group"].take(np.array([members[0] for members in groups], np.int64)),
+            "pipes": pa.array(pipes, pa.int64()),
+            "length": pa.array(length, rows["length"].type),
+        }
+    )
+
+
+def _reached(seeds: set[int], end: list[int], first: list[int], sources: list[int]) -> list[int]:
+    """The ascending bounds of the disjoint intervals of places that drain to the seeds."""
+    reached, waiting, followed_to = set(seeds), list(seeds), {}
+    while waiting:
+        top = waiting.pop()
+        link, last = first[top], first[end[top]]
+        while link < last:
+            if sources[link] not in reached:
+                reached.add(sources[link])
+                waiting.append(sources[link])
+            onward = followed_to.get(link, link + 1)
+            followed_to[link], link = max(onward, last), onward
+    bounds = []
+    for top in sorted(reached):
+        if not bounds or top >= bounds[-1]:
+            bounds += [top, end[top]]
+    return bounds
+
+
 def _adjacent(count: int, tails: np.ndarray, heads: np.ndarray) -> tuple[list[int], list[int]]:
     """Where the links of each node begin, and the heads of all links in that order."""
     first = np.concatenate([[0], np.bincount(tails, minlength=count).cumsum()])

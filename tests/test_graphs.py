@@ -156,3 +156,13 @@ def test_flow_order_of_small_systems_takes_few_jobs(spark, links, tmp_path, jobs
 def test_flow_order_of_systems_too_large_for_a_task(spark, links, tmp_path, monkeypatch):
     monkeypatch.setattr(systems, "ROWS_PER_SHARE", 25)
     test_flow_stages_and_loops_equal_a_search_from_every_pipe(spark, links, tmp_path)
+
+
+def test_upstream_totals_of_small_systems_take_few_jobs(spark, links, monkeypatch, jobs_run):
+    test_upstream_totals_equal_a_search_from_every_group(spark, links, monkeypatch)
+    assert jobs_run() < 40
+
+
+def test_upstream_totals_of_systems_too_large_for_a_task(spark, links, monkeypatch):
+    monkeypatch.setattr(systems, "ROWS_PER_SHARE", 100)
+    test_upstream_totals_equal_a_search_from_every_group(spark, links, monkeypatch)
