@@ -20,11 +20,16 @@ from digzone.sources.snapshots import PART, SnapshotTable
 FEATURE = ["layer", "feature_id"]
 EXTENT = ("min_lon", "min_lat", "max_lon", "max_lat")
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
 
 
 @scoped
 def publish_web_map_layers(
-    spark: SparkSession, source: Source, settings: Settings = EXTRACT, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = EXTRACT,
+    output: str | None = None,
+    compression: str = "gzip",
 ) -> DataFrame:
     """Writes every spatial table as GeoJSON in longitude and latitude, one feature to a line.
 
@@ -32,6 +37,9 @@ def publish_web_map_layers(
     shape is void, in another coordinate system, or has rings that GeoJSON does not allow go
     unchanged, with their status, to ``<output>/<table>/quarantine``. Returns each feature's status,
     and the extent and number of holes of what was written.
+
+    The text is many times as large as the tables, so its files are gzipped, as web servers send
+    them. With the ``compression`` "none" they are plain.
     """
     if settings.srid not in PROJECTIONS:
         raise ValueError(f"No projection is known for SRID {settings.srid}")
@@ -65,7 +73,9 @@ def publish_web_map_layers(
     described = union_all(rows.withColumn("stored", properties) for rows in layers.values())
     lines = _features(judged(described).where("status = 'published'"), PROJECTIONS[settings.srid])
     quarantined = concurrently(spark, set_aside, SPATIAL_TABLES)
-    maps = SnapshotTable.replace_split(lines, folder, F.col(PART), SPATIAL_TABLES, "text")
+    maps = SnapshotTable.replace_split(
+        lines, folder, F.col(PART), SPATIAL_TABLES, "text", compression=compression, **FAST_GZIP
+    )
     written = union_all(
         table.read().withColumn("layer", F.lit(name)) for name, table in zip(SPATIAL_TABLES, maps)
     )

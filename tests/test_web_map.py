@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import math
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import pytest
 
@@ -106,3 +108,13 @@ def test_rings_are_checked_and_nested_and_a_rerun_replaces_all(spark, untidy, tm
     assert call["geometry"]["type"] == "Point" and call["properties"]["description"] == 'a\n"b"'
     (pipe,) = features(spark, f"{output}/sani_lines")
     assert list(map(len, pipe["geometry"]["coordinates"])) == [2, 2]
+
+
+def test_features_are_stored_in_a_fraction_of_their_text(spark, tmp_path, output):
+    calls = [{"request_id": n, "shape": point(ORIGIN_FT + n, n)} for n in range(500)]
+    folder = write_tables(tmp_path / "tables", work_requests=calls)
+    publish_web_map_layers(spark, folder, output=output)
+    stored = [file.read_bytes() for file in Path(output).glob("data/*/*=work_requests/part-*")]
+    text = b"".join(map(gzip.decompress, stored))
+    assert sorted(json.loads(feature)["id"] for feature in text.splitlines()) == list(range(500))
+    assert 4 * sum(map(len, stored)) < len(text)
