@@ -11,7 +11,7 @@ they gathered, and each clips the tile by its borders with the others.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from digzone.functions import shapes
@@ -20,6 +20,7 @@ from digzone.operators.grid import Grid, attributes
 from digzone.operators.keyed import lookup, spread, union_all
 from digzone.operators.lineage import materialize, scoped
 from digzone.operators.overlay import areas_within_rings
+from digzone.operators.plots import clip_tiles
 from digzone.operators.spatial_join import spatial_join
 
 SITES_PER_TILE = 24
@@ -67,10 +68,10 @@ def territories(sites: DataFrame, ground: DataFrame) -> DataFrame:
     )
     candidates = _narrowed(materialize(spread(candidates, "x", "y")))
     tiles = spread(candidates, "tile").groupBy("tile")
+    ring = "CAST(NULL AS array<struct<x: double, y: double>>) AS ring"
     return (
         tiles.agg(F.sort_array(F.collect_list(F.struct("x", "y", "site"))).alias("rivals"))
-        .selectExpr("*", "inline(rivals)")
-        .select("tile", "site", F.explode(F.array(_clipped_tile())).alias("ring"))
+        .mapInArrow(clip_tiles, candidates.selectExpr("tile", "site", ring).schema.toNullable())
         .where("size(ring) > 2")
         .select(
             "site.*",
@@ -145,28 +146,6 @@ def _cuts(candidates: DataFrame) -> DataFrame:
     return cuts.where("part.min_x < part.max_x AND part.min_y < part.max_y AND part != tile")
 
 
-def _clipped_tile() -> Column:
-    """The ring around the part of the tile that no rival is nearer to (Sutherland and Hodgman)."""
-    corners = ", ".join(
-        f"named_struct('x', tile.{x}_x, 'y', tile.{y}_y)"
-        for x, y in (("min", "min"), ("max", "min"), ("max", "max"), ("min", "max"))
-    )
-    crossing = ", ".join(
-        f"'{axis}', a.{axis} + (b.{axis} - a.{axis}) * (a.excess / (a.excess - b.excess))"
-        for axis in "xy"
-    )
-    excess = _excess("rival", "v.x", "v.y")
-    judged = f"transform(ring, v -> struct(v.x AS x, v.y AS y, {excess} AS excess))"
-    kept = f"""array_compact(flatten(zip_with(
-        path, array_append(slice(path, 2, size(path)), path[0]), (a, b) -> array(
-            if(a.excess <= 0, named_struct('x', a.x, 'y', a.y), NULL),
-            if(sign(a.excess) * sign(b.excess) < 0, named_struct({crossing}), NULL)))))"""
-    is_cut = f"exists(ring, v -> {excess} > 0)"
-    clipped = f"if({is_cut}, transform(array({judged}), path -> {kept})[0], ring)"
-    whole = f"CAST(array({corners}) AS array<struct<x: double, y: double>>)"
-    return F.expr(f"aggregate(rivals, {whole}, (ring, rival) -> {clipped})")
-
-
 def _excess(rival: str, at_x: str, at_y: str) -> str:
     """A place's squared distance from the site at ``x`` and ``y``, less that from a rival.
 

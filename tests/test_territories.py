@@ -11,6 +11,7 @@ from itertools import pairwise
 import pytest
 
 from digzone.operators.overlay import areas
+from digzone.operators.territories import territories
 from digzone.plans.measures import buffer_runoff_by_inlet
 from tests.support.exact import Figure, Vertex, area
 from tests.support.parallel import side_by_side
@@ -18,6 +19,7 @@ from tests.support.tables import (
     SRID,
     assert_same_rows,
     box,
+    layer,
     line,
     point,
     read_table,
@@ -143,3 +145,12 @@ def test_a_districts_shares_add_up_and_are_exact_for_its_plainest_buffers(spark,
             [(key, near[number], share) for _, number, share in exact],
             tolerance=1e-5,
         )
+
+
+def test_tiles_are_clipped_a_batch_at_a_time(spark, executed):
+    inlets = layer(spark, "inlet", [point(2, 5), point(6, 5), point(90, 5)])
+    plots = territories(inlets, layer(spark, "zone", [box(0, 0, 10, 10)]))
+    found = rows(plots.selectExpr("inlet", "inline(shape.paths[0])"))
+    expected = {0: [(0, 0), (4, 0), (4, 10), (0, 10)], 1: [(4, 0), (10, 0), (10, 10), (4, 10)]}
+    assert found == [(inlet, *corner) for inlet in expected for corner in expected[inlet]]
+    assert "MapInArrow" in executed(plots)
