@@ -8,13 +8,15 @@ nearest, which are few wherever it lies (branch and bound; Roussopoulos, Kelley
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from digzone.functions import planar, shapes
 from digzone.functions.planar import Box, Point, as_columns, double
 from digzone.operators.grid import ROUNDING_SLACK, Grid, attributes
-from digzone.operators.keyed import lookup
+from digzone.operators.keyed import lookup, spread, tasks_for
 from digzone.operators.lineage import materialize
 from digzone.operators.ranking import top_per_group
 from digzone.operators.spatial_join import pair_distances
@@ -25,6 +27,9 @@ FAN_OUT = 4
 # Levels are added below until no cell holds more targets than this.
 TARGETS_PER_CELL = 256
 
+# An origin keeps a handful of cells, and so weighs about this many at the next level.
+CELLS_PER_ORIGIN = 8 * FAN_OUT**2
+
 # The pyramid stops at the size of the globe and of a footprint. Only its speed depends on that.
 WIDEST_SPAN, FINEST_CELL = 2.0**28, 1.0
 
@@ -44,6 +49,17 @@ def nearest(origins: DataFrame, targets: DataFrame, count: int, grid: Grid = Gri
     outline = ", ".join(as_columns(shapes.FIRST_VERTEX) + as_columns(shapes.EXTENT))
     search = origins.selectExpr(*origin_keys, "shape.srid", f"struct({outline}) AS origin")
     state, parent = search.columns, ["srid"]
+    tasks = tasks_for(origins.count() * CELLS_PER_ORIGIN)
+
+    def narrowed(search: DataFrame, cells: DataFrame, parent: list[str]) -> DataFrame:
+        """Rows are dealt by their number, since they repeat most of their bytes.
+
+        Spark drops the second shuffle if it broadcasts the cells.
+        """
+        deal = partial(spread, at_least=tasks)
+        candidates = lookup(deal(search, *origin_keys), cells, parent, "inner")
+        return _promising(deal(candidates, *origin_keys), origin_keys, count)
+
     for number, level in enumerate(_levels(boxes, grid)):
         cell = [f"x_{number}", f"y_{number}"]
         boxes = boxes.withColumns(
@@ -51,11 +67,12 @@ def nearest(origins: DataFrame, targets: DataFrame, count: int, grid: Grid = Gri
         )
         summary = [F.expr(bound) for bound in as_columns(Box.named().merged())]
         cells = boxes.groupBy(*parent, *cell).agg(F.count("*").alias("members"), *summary)
-        search = _promising(lookup(search, cells, parent, "inner"), origin_keys, count)
-        search, parent = search.select(*state, *cell), ["srid", *cell]
+        # Storing each level keeps one task from holding the joins and sorts of them all.
+        search = materialize(narrowed(search, cells, parent).select(*state, *cell))
+        parent = ["srid", *cell]
 
-    single = lookup(search, boxes.withColumn("members", F.lit(1)), parent, "inner")
-    pairs = _promising(single, origin_keys, count).select(*origin_keys, *target_keys)
+    single = boxes.withColumn("members", F.lit(1))
+    pairs = narrowed(search, single, parent).select(*origin_keys, *target_keys)
     measured = pair_distances(pairs, origins, targets.drop("copy")).drop("meets")
     order = [F.expr(planar.comparable("distance")), *target_keys]
     return top_per_group(measured, origin_keys, order, count, "rank")
