@@ -25,7 +25,7 @@ from digzone.functions import planar, shapes
 from digzone.functions.planar import Segment, double
 from digzone.operators.crowds import Crowds
 from digzone.operators.grid import PLACE, ROUNDING_SLACK, Grid, attributes, segments
-from digzone.operators.keyed import lookup, union_all
+from digzone.operators.keyed import lookup, spread, tasks_for, union_all
 from digzone.operators.lineage import materialize
 from digzone.operators.meeting import meeting_shapes, odd_starts
 from digzone.operators.pairing import CutLayer, Measure, Pairing, join_cells
@@ -36,12 +36,20 @@ TOUCH = planar.segments_meet(LEFT, RIGHT)
 # Some 40 MB for a layer with a handful of attributes, and at most 90 MB if all are full chains.
 BROADCAST_PIECES = 250_000
 
+# About so many pieces and candidates are sorted in the search for one shape's nearest.
+ROWS_PER_SEARCH = 8
+
 
 def measure_pairs(
-    left: DataFrame, right: DataFrame, grid: Grid, measure: Measure, margin: float = 0.0
+    left: DataFrame,
+    right: DataFrame,
+    grid: Grid,
+    measure: Measure,
+    margin: float = 0.0,
+    tasks: int = 1,
 ) -> DataFrame:
     """What ``measure`` makes of the segments that share a cell, widening those of ``right``."""
-    return Pairing(grid, margin).join(left, right, measure)
+    return Pairing(grid, margin, tasks).join(left, right, measure)
 
 
 def start_flips(own: str, other: str, grid: Grid | None) -> str:
@@ -159,9 +167,29 @@ def nearest_join(
     The result has the attributes of both layers and the unrounded ``distance``; without such a
     shape, all but those of ``right`` are null. Ties go to the least attributes, and ``right`` may
     repeat rows. Each task keeps only its best candidate for a shape, so the pairs within reach are
-    never shuffled.
+    never shuffled. Rows that share a shape and all that ``where`` names are searched for once.
     """
-    own, reach = attributes(right), limit + ROUNDING_SLACK
+    own = attributes(right)
+    named = [name for name in own if name.lower() in where.lower()]
+    asking = right.select(*own, F.struct(*named, "shape").alias("spot"))
+    spots = asking.select("spot").distinct()
+    spots = materialize(spots.withColumn("spot_id", F.monotonically_increasing_id()))
+    found = _nearest_to_spots(left, spots.select("spot_id", "spot.*"), limit, grid, where)
+    answers = lookup(asking, spots.join(found, "spot_id"), ["spot"])
+    in_limit = F.expr(planar.comparable("min(nearest).distance")) <= limit
+    return (
+        spread(answers, *own, at_least=tasks_for(right.count()))
+        .groupBy(own)
+        .agg(F.when(in_limit, F.min("nearest")).alias("nearest"))
+        .select(*own, "nearest.target.*", "nearest.distance")
+    )
+
+
+def _nearest_to_spots(
+    left: DataFrame, right: DataFrame, limit: float, grid: Grid, where: str
+) -> DataFrame:
+    """The ``nearest`` candidate for each ``spot_id`` of ``right`` that has one within reach."""
+    reach = limit + ROUNDING_SLACK
     gap = f"if({TOUCH}, 0D, least({', '.join(planar.end_distances(LEFT, RIGHT))}))"
 
     def between_segments(pairs: DataFrame, keys: list[str], _: Grid) -> DataFrame:
@@ -175,21 +203,16 @@ def nearest_join(
         spatial_join(outer.where(shapes.is_polygon()), inner, grid)
         .where(where)
         .withColumn("distance", F.lit(0.0))
-        for outer, inner in ((left, right.distinct()), (right.distinct(), left))
+        for outer, inner in ((left, right), (right, left))
     )
     target = f"struct({', '.join(attributes(left))}) AS target"
-    candidates = (
-        union_all([measure_pairs(left, right, wide, between_segments, reach), *enclosures])
-        .where(f"distance <= {double(reach)}")
-        .selectExpr(*own, f"struct({planar.comparable('distance')}, {target}, distance) AS nearest")
-    )
-    nearest = F.min("nearest")
-    in_limit = F.expr(planar.comparable("min(nearest).distance")) <= limit
+    candidate = f"struct({planar.comparable('distance')}, {target}, distance)"
+    tasks = tasks_for(left.count() + right.count() * ROWS_PER_SEARCH)
     return (
-        union_all([candidates, right.select(own)])
-        .groupBy(own)
-        .agg(F.when(in_limit, nearest).alias("nearest"))
-        .select(*own, "nearest.target.*", "nearest.distance")
+        union_all([measure_pairs(left, right, wide, between_segments, reach, tasks), *enclosures])
+        .where(f"distance <= {double(reach)}")
+        .groupBy("spot_id")
+        .agg(F.expr(f"min({candidate}) AS nearest"))
     )
 
 
