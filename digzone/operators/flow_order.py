@@ -6,8 +6,8 @@ as the longest chain has links. So each node first picks one way on, and that is
 again into shortcuts. A flood then needs a logarithmic number of steps for each fork at which its
 best way leaves the picked one.
 
-Links run from ``node`` to ``next``. A node is a struct with a bigint ``id``; its int ``graph`` keeps
-apart several graphs whose ids overlap.
+Links run from ``node`` to ``next``. A node is a struct with a bigint ``id``; its int ``graph``
+keeps apart several graphs whose ids overlap.
 """
 
 from __future__ import annotations
