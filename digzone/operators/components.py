@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from digzone.operators.in_task import label_components
-from digzone.operators.keyed import lookup
+from digzone.operators.keyed import sized_lookup, spread, tasks_for
 from digzone.operators.lineage import LoopState, materialize, scoped
 
 # What one task may hold.
@@ -33,20 +33,23 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         edges = edges.withColumn("graph", F.lit(0))
     remaining = LoopState()
     edges = remaining.advance(edges.select("graph", "a", "b"))
-    tasks, passes = max(math.ceil(edges.count() / edges_per_task), 1), []
+    tasks, passes, counts = max(math.ceil(edges.count() / edges_per_task), 1), [], []
     while tasks:
         labels = materialize(_label_locally(edges, tasks, seed=len(passes)))
         if tasks == 1:
             passes.append(labels.withColumnRenamed("label", "component"))
             break
+        # A share names each node once, so grouping before the shuffle would only fill memory.
+        counts.append(labels.count())
+        labels = spread(labels, "graph", "node", at_least=tasks_for(counts[-1]))
         passes.append(labels.groupBy("graph", "node").agg(F.min("label").alias("component")))
         edges = remaining.advance(_disagreements(labels))
         tasks = math.ceil(edges.count() / edges_per_task)
 
     result = passes.pop()
-    for earlier in reversed(passes):
+    for earlier, count in reversed(list(zip(passes, counts))):
         merged = result.selectExpr("graph", "node AS component", "component AS merged")
-        result = lookup(earlier, merged, ["graph", "component"]).selectExpr(
+        result = sized_lookup(earlier, merged, ["graph", "component"], 2 * count).selectExpr(
             "graph", "node", "coalesce(merged, component) AS component"
         )
     return result

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from digzone.operators.keyed import lookup, union_all
+from digzone.operators.keyed import lookup, sized_lookup, union_all
 from digzone.operators.lineage import LoopState
 
 # Each pass ends with a write, so several jumps share one.
@@ -38,10 +38,11 @@ def follow_chains(
     ]
     state = LoopState()
     rows, open_before = state.advance(steps.withColumn("last", F.col("node"))), 0
+    count = rows.count()
     while (still_open := rows.where("next IS NOT NULL").count()) not in (0, open_before):
         onward = rows.selectExpr("node AS next", *(f"{name} AS onward_{name}" for name in carried))
         for _ in range(JUMPS_PER_PASS):
-            rows = lookup(rows, onward, ["next"]).selectExpr(*advanced)
+            rows = sized_lookup(rows, onward, ["next"], 2 * count).selectExpr(*advanced)
         rows, open_before = state.advance(rows), still_open
     return rows
 

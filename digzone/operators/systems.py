@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from digzone.operators.components import connected_components
-from digzone.operators.keyed import lookup, spread
+from digzone.operators.keyed import sized_lookup, spread
 from digzone.operators.lineage import materialize, scoped
 from digzone.operators.traces import Trace, trace_share
 
@@ -43,17 +43,18 @@ def trace_systems(
     """
     edges = _with_plain_ends(links).where("a != b")
     components = connected_components(edges).withColumnRenamed("node", "anchor")
-    anchored = _with_plain_ends(rows).withColumn("anchor", F.coalesce("a", "b"))
-    system = F.coalesce("component", "anchor", F.xxhash64(*rows.columns)).alias("system")
+    anchor, count = F.coalesce("a", "b", F.xxhash64(*rows.columns)), rows.count()
+    anchored = _with_plain_ends(rows).withColumn("anchor", anchor)
+    system = F.coalesce("component", "anchor").alias("system")
     placed = materialize(
-        lookup(anchored, components, ["graph", "anchor"]).select(
+        sized_lookup(anchored, components, ["graph", "anchor"], 2 * count).select(
             *rows.columns, "graph", "a", "b", system
         )
     )
     large = materialize(placed.groupBy(SYSTEM).count().where(F.col("count") > ROWS_PER_SHARE))
     # There are fewer large systems than shares, so they can be broadcast.
     small = placed.join(F.broadcast(large), SYSTEM, "left_anti")
-    shares = spread(small, *SYSTEM, at_least=math.ceil(placed.count() / ROWS_PER_SHARE))
+    shares = spread(small, *SYSTEM, at_least=math.ceil(count / ROWS_PER_SHARE))
     traced = shares.mapInArrow(partial(trace_share, in_task, schema.names), schema.toNullable())
     if large.isEmpty():
         return traced

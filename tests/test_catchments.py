@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import pairwise
 
+from pyspark.sql import functions as F
+
+from digzone.operators import keyed, systems
+from digzone.operators.components import connected_components
+from digzone.operators.lineage import materialize
 from digzone.plans.network import pump_station_catchments
 from tests.support.tables import assert_same_rows, line, rows, write_tables
 
@@ -24,3 +30,31 @@ def test_stations_on_a_long_chain_take_no_passes_of_joins(spark, tmp_path, jobs_
     expected = [(0, 1, 5.0), (70, 71, 355.0), (1995, 2001, 10005.0), (5000, 0, 0.0)]
     assert_same_rows(rows(pump_station_catchments(spark, folder)), expected)
     assert jobs_run() < 40
+
+
+def test_pipes_find_their_systems_in_tasks_of_bounded_size(spark, tmp_path, jobs_run, monkeypatch):
+    sizes = []
+
+    def measured(frame):
+        stored = materialize(frame)
+        sizes.extend(size for _, size in stored.groupBy(F.input_file_name()).count().collect())
+        return stored
+
+    monkeypatch.setattr(keyed, "ROWS_PER_TASK", 200)
+    monkeypatch.setattr(systems, "materialize", measured)
+    test_stations_on_a_long_chain_take_no_passes_of_joins(spark, tmp_path, jobs_run)
+    assert 0 < max(sizes) <= 200
+
+
+def test_the_labels_of_several_passes_are_merged_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_TASK", 200)
+    edges = spark.range(2000).selectExpr("id AS a", "id % 500 AS b")
+    found = rows(connected_components(edges, 1000).withColumn("task", F.spark_partition_id()))
+    assert sorted(row[1:3] for row in found) == [(node, node % 500) for node in range(2000)]
+    assert max(Counter(row[3] for row in found).values()) <= 200
+
+
+def test_a_table_of_many_rows_in_few_bytes_is_not_broadcast(spark, executed, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_TASK", 200)
+    joined = keyed.sized_lookup(spark.range(300), spark.range(200), ["id"], 500)
+    assert "Broadcast" not in executed(joined) and joined.count() == 300
