@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from digzone.functions import planar, shapes
 from digzone.functions.planar import Segment, double
-from digzone.operators.crowds import Crowds
 from digzone.operators.grid import PLACE, ROUNDING_SLACK, Grid, attributes, segments
 from digzone.operators.keyed import lookup, spread, tasks_for, union_all
 from digzone.operators.lineage import materialize
@@ -78,12 +77,15 @@ def _either_enclosed(grid: Grid | None) -> str:
     return f"{start_marks('r.', 'l.', grid)} != 0 OR {start_marks('l.', 'r.', grid)} != 0"
 
 
-def spatial_join(left: DataFrame, right: DataFrame | CutLayer, grid: Grid = Grid()) -> DataFrame:
+def spatial_join(
+    left: DataFrame | CutLayer, right: DataFrame | CutLayer, grid: Grid = Grid()
+) -> DataFrame:
     """One row for each pair of shapes that share a point and an SRID, decided without rounding.
 
     The result has the attributes of both layers and ``edges_meet``, which is false when one
     shape lies inside the other without touching its rings. Pass the denser layer as ``right``.
-    If that comes from a ``PieceStore`` of the same grid, it is joined where it lies.
+    If that comes from a ``PieceStore`` of the same grid, it is joined where it lies. The ``zones``
+    of such a store can be passed as ``left``, and are then neither scanned nor cut again.
     """
     return Pairing(grid).join(left, right, meeting_shapes)
 
@@ -94,9 +96,11 @@ class ProbedLayer:
     A layer that is ``reused`` for many joins is cut into pieces once, and those are stored.
     """
 
-    def __init__(self, layer: DataFrame, grid: Grid = Grid(), reused: bool = False) -> None:
-        self._pairing, self._crowds = Pairing(grid), Crowds.of(layer, grid)
-        self._own = self._pairing.cut(layer)
+    def __init__(
+        self, layer: DataFrame | CutLayer, grid: Grid = Grid(), reused: bool = False
+    ) -> None:
+        self._pairing = Pairing(grid)
+        self._own = self._pairing.cut_left(layer)
         if reused:
             self._own = replace(self._own, pieces=materialize(self._own.pieces))
 
@@ -111,7 +115,7 @@ class ProbedLayer:
             pairs = own.pieces.alias("l").join(F.broadcast(others.pieces.alias("r")), PLACE)
             grid = replace(self._pairing.grid, on_lattice=own.on_lattice and others.on_lattice)
             return meeting_shapes(pairs, own.attributes + others.attributes, grid)
-        return self._pairing.measured(own, others, self._crowds, meeting_shapes)
+        return self._pairing.measured(own, others, own.crowds, meeting_shapes)
 
 
 def spatial_left_join(left: DataFrame, right: DataFrame, grid: Grid = Grid()) -> DataFrame:

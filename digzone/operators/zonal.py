@@ -34,8 +34,8 @@ def zonal_tally(
     the number of ``features``. A zone that meets nothing of a layer has one row for it, with null
     categories and maxima, and totals of 0.
     """
-    features = _stacked(layers, repeating, greatest)
-    return _totals(zones, key, features, list(layers), grid, greatest)
+    pairs = spatial_join(zones.select(key, "shape"), _stacked(layers, repeating, greatest), grid)
+    return _totals(zones, key, pairs, list(layers), greatest)
 
 
 def zonal_matches(
@@ -65,13 +65,18 @@ def stored_zonal_tally(
     layers: Mapping[str, CutLayer],
     grid: Grid = Grid(),
     greatest: Collection[str] = (),
+    cut_zones: CutLayer | None = None,
 ) -> DataFrame:
-    """``zonal_tally`` for layers that were ``counted`` and then put in a ``PieceStore``."""
+    """``zonal_tally`` for layers that were ``counted`` and then put in a ``PieceStore``.
+
+    ``cut_zones`` are the stored pieces of the zones, with ``key`` as their only attribute.
+    """
     numbered = [
         layer.transform(partial(_numbered, number=number))
         for number, layer in enumerate(layers.values())
     ]
-    return _totals(zones, key, CutLayer.stacked(numbered), list(layers), grid, greatest)
+    pairs = spatial_join(cut_zones or zones.select(key, "shape"), CutLayer.stacked(numbered), grid)
+    return _totals(zones, key, pairs, list(layers), greatest)
 
 
 def counted(features: DataFrame, repeats: bool, greatest: Collection[str] = ()) -> DataFrame:
@@ -124,14 +129,8 @@ def _merged(merges: Mapping[str, str]) -> list[Column]:
 
 
 def _totals(
-    zones: DataFrame,
-    key: str,
-    features: DataFrame | CutLayer,
-    layers: list[str],
-    grid: Grid,
-    greatest: Collection[str],
+    zones: DataFrame, key: str, pairs: DataFrame, layers: list[str], greatest: Collection[str]
 ) -> DataFrame:
-    pairs = spatial_join(zones.select(key, "shape"), features, grid)
     categories, merges = _split(pairs.schema, [key, "feature_id", "edges_meet"], greatest)
     described = [name for name in zones.columns if name not in (key, "shape")]
 

@@ -12,7 +12,7 @@ from digzone.operators.keyed import Update, apply_updates, lookup
 from digzone.operators.lineage import materialize, scoped
 from digzone.operators.spatial_join import ProbedLayer, sites
 from digzone.plans.refresh.columns import pooled_columns, pooled_totals
-from digzone.plans.refresh.tallies import tally
+from digzone.plans.refresh.tallies import has_pieces, tally
 from digzone.settings import EXTRACT, EXTRACT_LAST_RUN, Settings
 from digzone.sources.catalog import Catalog, Source
 from digzone.sources.schemas import BUFFERS
@@ -37,9 +37,12 @@ def incremental_inspection_refresh(
     nothing, and a run repeated for the same time covers the same period.
 
     Where ``output`` is the buffer table's own folder, only the ranges of project ids that hold an
-    affected one are rewritten.
+    affected one are rewritten. If another job keeps current pieces of the inspections there, they
+    are used; storing new ones would cost more than an increment.
     """
-    catalog = Catalog(spark, source, settings)
+    catalog = Catalog(spark, source, settings, output)
+    if not has_pieces(catalog, LAYER):
+        catalog.pieces = None
     target, as_of = catalog.output_table(output), catalog.settings.as_of
     published, summaries = None, list(pooled_columns(LAYER))
     if period := target.properties.get("inspection_period"):
@@ -77,7 +80,11 @@ def affected_projects(catalog: Catalog, last_run: datetime) -> DataFrame:
     aged_out = was_current & (date < timestamp(settings.inspection_cutoff))
     changed = catalog.layer(LAYER).where((F.col("loaded_at") > since) | aged_out)
 
-    buffers = ProbedLayer(pooled_shapes(catalog), catalog.grid)
-    reached = buffers.join(materialize(sites(changed, "inspection_id")))
+    pooled, probes = pooled_shapes(catalog), materialize(sites(changed, "inspection_id"))
+    if catalog.pieces:
+        met = ProbedLayer(catalog.cut_buffers, catalog.grid).join(probes)
+        reached = pooled.join(met.select("buffer_id").distinct(), "buffer_id", "left_semi")
+    else:
+        reached = ProbedLayer(pooled, catalog.grid).join(probes)
     edited = catalog.table(BUFFERS).where(F.col("edited_at") > since)
     return reached.select("project_id").union(edited.select("project_id").dropna()).distinct()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from digzone.functions import shapes
 from digzone.functions.codes import code
 from digzone.functions.times import SECOND, quarter_of, timestamp
+from digzone.operators.lineage import materialize
 from digzone.operators.pairing import CutLayer
 from digzone.operators.zonal import counted, stored_zonal_tally, zonal_matches, zonal_tally
 from digzone.session import concurrently
@@ -26,7 +27,7 @@ GREATEST = ["quick_rating"]
 
 
 def tally(catalog: Catalog, layers: Iterable[str], buffers: DataFrame | None = None) -> DataFrame:
-    """The ``zonal_tally`` of the named layers, for all buffers or for the given ones.
+    """The ``zonal_tally`` of the named layers, for all buffers or for the given ones of them.
 
     If the catalog keeps pieces, only the layers that have changed since its last run are cut and
     shuffled. Otherwise all are, but they are read only around the buffers where that is possible.
@@ -40,7 +41,19 @@ def tally(catalog: Catalog, layers: Iterable[str], buffers: DataFrame | None = N
         return zonal_tally(zones, "buffer_id", read, EVENT_TABLES, catalog.grid, GREATEST)
     store = partial(_stored, catalog, catalog.fingerprints(_tables_behind(layers)))
     stored = dict(zip(layers, concurrently(catalog.spark, store, layers), strict=True))
-    return stored_zonal_tally(zones, "buffer_id", stored, catalog.grid, GREATEST)
+    cut = catalog.cut_buffers
+    if buffers is not None:
+        chosen = zones.select("buffer_id")
+        cut = cut.transform(lambda rows: rows.join(chosen, "buffer_id", "left_semi"))
+    return stored_zonal_tally(zones, "buffer_id", stored, catalog.grid, GREATEST, cut)
+
+
+def has_pieces(catalog: Catalog, layer: str) -> bool:
+    """Whether the catalog keeps pieces of a layer that a ``tally`` can use as they are."""
+    if catalog.pieces is None or not catalog.pieces.version(layer):
+        return False
+    fingerprints = catalog.fingerprints(_tables_behind([layer]))
+    return catalog.pieces.has_layer(layer, _version(catalog, fingerprints, layer))
 
 
 def matches(catalog: Catalog, layers: Mapping[str, DataFrame]) -> DataFrame:
@@ -66,25 +79,45 @@ def _tables_behind(layers: list[str]) -> list[str]:
 def _stored(catalog: Catalog, fingerprints: Mapping[str, str], layer: str) -> CutLayer:
     """A layer's ``features`` from the catalog's pieces, which are cut anew if they are out of date.
 
-    Events are combined by place, except those dated in the calendar quarter of the cutoff. So the
-    same pieces serve every run whose cutoff lies in that quarter.
+    Events are combined by place, except those dated in the ``_exact_period``. So the same pieces
+    serve every run whose cutoff lies in that period.
     """
-    settings = catalog.settings
-    first, last = quarter_of(_cutoff(layer, settings))
-    version = {name: fingerprints.get(name) for name in _tables_behind([layer])}
-    version |= {"srid": settings.srid, "quarter": layer in EVENT_TABLES and first.isoformat()}
+    settings, version = catalog.settings, _version(catalog, fingerprints, layer)
+    first, last = _exact_period(catalog, layer)
 
     def rows() -> DataFrame:
         dated, date = _dated_features(catalog, layer, first), F.col("date")
         if layer in EVENT_TABLES:
             within = F.least(F.greatest(date, timestamp(first - SECOND)), timestamp(last))
             dated = dated.withColumn("date", within)
-        return counted(dated, layer in EVENT_TABLES, GREATEST)
+        combined = counted(dated, layer in EVENT_TABLES, GREATEST)
+        is_shuffled = layer in EVENT_TABLES or layer == "project_boundaries"
+        return combined if dated.inputFiles() and not is_shuffled else materialize(combined)
 
     cut = catalog.pieces.layer(layer, version, rows)
     return cut.transform(partial(_as_of, layer=layer, settings=settings, weight=F.col("features")))
 
 
+def _version(catalog: Catalog, fingerprints: Mapping[str, str], layer: str) -> dict:
+    version = {name: fingerprints.get(name) for name in _tables_behind([layer])}
+    period = layer in EVENT_TABLES and [end.isoformat() for end in _exact_period(catalog, layer)]
+    return version | {"srid": catalog.settings.srid, "period": period}
+
+
+def _exact_period(catalog: Catalog, layer: str) -> tuple[datetime, datetime]:
+    """That of the stored pieces if it holds the cutoff, else the cutoff's quarter and the next.
+
+    Pieces so last for three months at least, however late in a quarter they were cut.
+    """
+    cutoff = _cutoff(layer, catalog.settings)
+    if stored := catalog.pieces.version(layer).get("period"):
+        first, last = map(datetime.fromisoformat, stored)
+        if first <= cutoff < last:
+            return first, last
+    first, middle = quarter_of(cutoff)
+    return first, quarter_of(middle)[1]
+
+
 def _cutoff(layer: str, settings: Settings) -> datetime:
     return settings.call_cutoff if layer == "work_requests" else settings.inspection_cutoff
 

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from digzone.functions.hilbert import hilbert_position
 from digzone.functions.times import month_text
+from digzone.operators import pairing
 from digzone.operators.grid import Grid
 from digzone.operators.spatial_join import spatial_join
 from digzone.plans import pairs, staging
 from digzone.plans.refresh import full, partial
 from digzone.plans.refresh.incremental import incremental_inspection_refresh
-from digzone.plans.refresh.tallies import LAYERS, tally
-from digzone.settings import EXTRACT
+from digzone.plans.refresh.tallies import LAYERS, has_pieces, tally
+from digzone.settings import EXTRACT, EXTRACT_LAST_RUN
 from digzone.sources import boxes, views
 from digzone.sources.catalog import Catalog, Locations
 from digzone.sources.pieces import PieceStore
@@ -33,6 +34,7 @@ from tests.support.tables import (
     point,
     read_table,
     rows,
+    shape,
     write_file,
     write_tables,
 )
@@ -131,6 +133,38 @@ def test_stored_pieces_take_crowds_and_strays_on_both_sides(spark, output, monke
     assert_same_rows(rows(spatial_join(left, stored)), rows(spatial_join(left, right, Grid(2**14))))
 
 
+def test_an_increment_a_quarter_later_cuts_only_what_changed(spark, untidy, output, monkeypatch):
+    first = replace(EXTRACT, as_of=datetime(2023, 10, 15))
+    partial.sani_inspection_summary(spark, untidy, first, output)
+    in_place = Locations(untidy, {"project_buffers": output})
+    afresh = rows(incremental_inspection_refresh(spark, in_place))
+
+    cut, chain_pieces = [], pairing.chain_pieces
+
+    def noted(shapes, grid):
+        cut.append(sorted(shapes.columns))
+        return chain_pieces(shapes, grid)
+
+    monkeypatch.setattr(pairing, "chain_pieces", noted)
+    found = incremental_inspection_refresh(spark, in_place, EXTRACT, output, EXTRACT_LAST_RUN)
+    assert_same_rows(rows(found), afresh)
+    assert any(row[1] for row in afresh) and cut == [["shape", "site_id"]]
+    for as_of in (datetime(2023, 9, 30), datetime(2024, 4, 1)):
+        outside = Catalog(spark, in_place, replace(EXTRACT, as_of=as_of), output)
+        assert not has_pieces(outside, "sani_inspections")
+
+
+def test_zones_are_cut_anew_only_when_a_shape_changes(spark, output):
+    def files(*paths) -> list[str]:
+        zones = layer(spark, "zone", [shape("line", *paths)])
+        return PieceStore(spark, output, Grid()).zones("zones", zones, "zone").pieces.inputFiles()
+
+    path = [(x, 0) for x in range(4)]
+    whole = files(path)
+    assert whole and set(files(path)) == set(whole)
+    assert set(files(path[:2], path[2:])).isdisjoint(whole)
+
+
 def test_calls_stored_by_month_are_read_from_the_cutoff_on(spark, untidy, output, executed):
     calls = Catalog(spark, untidy).table("work_requests")
     monthly = calls.withColumn("request_month", month_text(F.col("request_date")))
@@ -169,6 +203,12 @@ def test_ranges_take_any_keys_and_an_update_of_none(spark, output, monkeypatch):
     assert not ranged.is_laid_out
 
 
+def test_a_growing_table_fills_its_ranges_before_it_gets_more(spark, output):
+    table = SnapshotTable(spark, output)
+    assert RangedTable(table, "id").replace(spark.range(100_000)).count() == 100_000
+    assert len(table.parts) == 31
+
+
 def test_an_increment_of_one_project_rewrites_only_its_range(spark, tmp_path, output, monkeypatch):
     monkeypatch.setattr("digzone.sources.ranges.ROWS_PER_RANGE", 20)
     buffers = [
